@@ -1,0 +1,132 @@
+"""The step that all searches share: compare the queries and candidates of each bucket, in tiles of bounded size.
+
+A search puts rows into buckets so that every pair it could need shares one. Here a hot bucket is cut into a grid of
+tiles and small buckets are packed together. A task scores a tile with matrix products and emits only the winners.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tabulark.operators.ranking import top_per_group
+from tabulark.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint, local_frame, parallelism
+
+MAX_PAIRS_PER_TASK = 500_000_000
+
+TileScorer = Callable[[pa.Table, pa.Table], pa.Table]
+
+_TILE = ("_grid", "_query_chunk", "_candidate_chunk")
+
+
+@dataclass(frozen=True)
+class TileSize:
+    """The rows that a tile should hold. A search whose candidates fit one tile needs no buckets."""
+
+    queries: int = 512
+    candidates: int = 4096
+
+
+def score_in_tiles(
+    queries: DataFrame, candidates: DataFrame, score: TileScorer, schema: str, tile: TileSize
+) -> DataFrame:
+    """Apply `score` to tiles in which each query meets each candidate with the same `bucket` exactly once."""
+    layout = checkpoint(_bucket_layout(queries, candidates, tile))
+    totals = layout.selectExpr(
+        "count(*) AS buckets",
+        "sum(if(_is_small, _queries + _candidates, 0)) AS packed_rows",
+        "sum(if(_is_small, 0, _query_chunks * _candidate_chunks)) AS tiles",
+        "sum(double(_queries) * _candidates) AS pairs",
+    ).first()
+    if not totals.buckets:
+        return local_frame(queries.sparkSession, [], schema)
+    packs = math.ceil(totals.packed_rows / tile.queries)
+    pairs = totals.pairs + packs * (tile.queries / 2) ** 2
+    tasks = max(min(totals.tiles + packs, parallelism(queries)) * 2, math.ceil(pairs / MAX_PAIRS_PER_TASK))
+    layout = layout.withColumn("_grid", F.expr(f"if(_is_small, xxhash64(pmod(hash(bucket), {packs or 1})), bucket)"))
+    if totals.buckets <= MAX_BROADCAST_ROWS:
+        layout = F.broadcast(layout)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            rows.join(layout, "bucket")
+            .withColumn(f"_{own}_chunk", F.pmod(F.xxhash64("id"), f"_{own}_chunks"))
+            .withColumn(f"_{other}_chunk", F.expr(f"explode(sequence(0L, _{other}_chunks - 1))"))
+            # Fresh names keep the two sides apart when both come from one table.
+            .selectExpr(*(f"{name} AS {name}" for name in (*_TILE, *rows.columns)))
+            .repartition(tasks, *_TILE)
+            .groupBy(*_TILE)
+        )
+
+    both_sides = tiled(queries, "query", "candidate").cogroup(tiled(candidates, "candidate", "query"))
+    return both_sides.applyInArrow(score, schema)
+
+
+def within_reach(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Drop rows that no row of the other side needs. A pair is needed only if `floor` is at most `reach`."""
+    both = queries.select("bucket", "reach").unionByName(candidates.select("bucket", "floor"), allowMissingColumns=True)
+    extremes = both.groupBy("bucket").agg(F.max("reach").alias("_max_reach"), F.min("floor").alias("_min_floor"))
+    bounds = broadcast_if_small(extremes.where("_min_floor <= _max_reach"))
+    return (
+        queries.join(bounds, "bucket").where("reach >= _min_floor").select(*queries.columns),
+        candidates.join(bounds, "bucket").where("floor <= _max_reach").select(*candidates.columns),
+    )
+
+
+def in_one_bucket(rows: DataFrame) -> DataFrame:
+    """For searches whose candidates were counted and fit one tile."""
+    return rows.withColumn("bucket", F.lit(0).cast("long"))
+
+
+def only_ids(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
+    """The rows whose `id` is in `ids`, or all rows without it."""
+    return rows if ids is None else rows.join(ids.select("id").distinct(), "id", "left_semi")
+
+
+def without_spare_copies(rows: DataFrame, content: Sequence[Column | str], k: int) -> DataFrame:
+    """Of rows with equal content, only the k + 1 lowest ids can be among anyone's k nearest."""
+    return top_per_group(rows, content, ["id"], k + 1, "_copy_no").drop("_copy_no")
+
+
+def neighbor_schema(rows: DataFrame) -> str:
+    """What `scoring.nearest_pairs` returns for rows like these."""
+    kind = rows.schema["id"].dataType.simpleString()
+    return f"id {kind}, neighbor {kind}, distance double"
+
+
+def rank_neighbors(found: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """The k nearest per `id` and `by`. A pair that several tiles found counts with its smallest distance."""
+    pairs = found.repartition("id").groupBy("id", *by, "neighbor").agg(F.min("distance").alias("distance"))
+    return top_per_group(pairs, ["id", *by], ["distance", "neighbor"], k)
+
+
+def with_radius(queries: DataFrame, found: DataFrame, k: int, otherwise: float, name: str = "radius") -> DataFrame:
+    """Add the distance of the k-th neighbour found so far. Nothing further away can be a result."""
+    kth = rank_neighbors(found, k).where(F.col("rank_no") == k).select("id", F.col("distance").alias(name))
+    return queries.join(kth, "id", "left").fillna(otherwise, [name])
+
+
+def lowest_ids_as_neighbors(queries: DataFrame, candidates: DataFrame, k: int, distance: float) -> DataFrame:
+    """Give each query the lowest ids as neighbours: they win wherever all remaining candidates tie at `distance`."""
+    lowest = candidates.select("id").orderBy("id").limit(k + 1).agg(F.collect_list("id")).scalar()
+    pairs = queries.select("id", lowest.alias("lowest")).select("id", F.explode("lowest").alias("neighbor"))
+    return pairs.where("id != neighbor").withColumn("distance", F.lit(distance))
+
+
+def _bucket_layout(queries: DataFrame, candidates: DataFrame, tile: TileSize) -> DataFrame:
+    """For each bucket with rows on both sides: its sizes, and its grid unless it is small enough to be packed."""
+    sides = queries.select("bucket", F.lit(True).alias("is_query")).union(candidates.select("bucket", F.lit(False)))
+    return (
+        sides.groupBy("bucket")
+        .agg(F.expr("count_if(is_query) AS _queries"), F.expr("count_if(NOT is_query) AS _candidates"))
+        .where("_queries > 0 AND _candidates > 0")
+        .selectExpr(
+            "*",
+            f"_queries + _candidates <= {min(tile.queries // 2, tile.candidates)} AS _is_small",
+            f"ceil(_queries / {tile.queries}) AS _query_chunks",
+            f"ceil(_candidates / {tile.candidates}) AS _candidate_chunks",
+        )
+    )
