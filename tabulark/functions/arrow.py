@@ -1,8 +1,12 @@
 """Conversions between Arrow columns and NumPy matrices that never touch single values in Python."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -35,3 +39,16 @@ def list_entries(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     column = contiguous(column)
     rows = np.repeat(np.arange(len(column)), pc.list_value_length(column).to_numpy())
     return rows, column.flatten().to_numpy(zero_copy_only=False)
+
+
+def in_slices(function: Callable[..., pa.Array], return_type: str, *columns: Column | str, rows: int) -> Column:
+    """A column that `function` computes from Arrow arrays of at most `rows` values each, for wide or costly rows."""
+
+    @F.arrow_udf(return_type)
+    def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), rows):
+                yield function(*batch[start : start + rows].flatten())
+
+    # The flag only stops the optimiser from evaluating the function again for each use of its result.
+    return sliced.asNondeterministic()(F.struct(*columns))

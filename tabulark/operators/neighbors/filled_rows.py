@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import list_entries, to_matrix
 from tabulark.operators.filled_matrix import FilledMatrix
-from tabulark.operators.neighbors import tiles
+from tabulark.operators.neighbors import common
 from tabulark.operators.neighbors.scoring import TIE_WIDTH, SparseRows, nearest_pairs, sparse_products
-from tabulark.operators.neighbors.tiles import TileSize
 from tabulark.operators.partials import reduce_partitions
 from tabulark.operators.ranking import top_per_group
+from tabulark.operators.tiles import TileSize, score_in_tiles
 from tabulark.runtime import checkpoint, local_frame
 
 MAX_GROUPS = 100
@@ -53,25 +53,25 @@ def nearest_filled_rows(
     members, items, n_groups = _base_vectors(matrix, long_row_cells)
     bases = _measure_bases(items, n_groups)
     rows = checkpoint(_deviations(members, matrix.own_cells, items, bases))
-    candidates = checkpoint(tiles.without_spare_copies(rows, ["group", "codes", "deltas"], k))
-    score, schema = partial(_score_tile, gaps=bases.gaps, k=k), f"{tiles.neighbor_schema(rows)}, metric string"
+    candidates = checkpoint(common.without_spare_copies(rows, ["group", "codes", "deltas"], k))
+    score, schema = partial(_score_tile, gaps=bases.gaps, k=k), f"{common.neighbor_schema(rows)}, metric string"
     if candidates.count() <= tile.candidates:
-        found = tiles.score_in_tiles(tiles.in_one_bucket(rows), tiles.in_one_bucket(candidates), score, schema, tile)
-        return tiles.rank_neighbors(found, k, ["metric"])
+        found = score_in_tiles(common.in_one_bucket(rows), common.in_one_bucket(candidates), score, schema, tile)
+        return common.rank_neighbors(found, k, ["metric"])
 
     def search(*postings: DataFrame) -> DataFrame:
         left, right = (side.select("id", "bucket").join(rows, "id") for side in postings)
-        return tiles.score_in_tiles(left, right, score, schema, tile)
+        return score_in_tiles(left, right, score, schema, tile)
 
     in_own_group = {"bucket": F.xxhash64("group", "group"), "floor": F.lit(0.0)}
     ranked = _by_item(candidates.withColumns(in_own_group), "floor", 1)
     leaders = checkpoint(top_per_group(ranked, ["bucket"], ["floor", "id"], max(tile.queries, k + 1)))
     found = checkpoint(search(_by_item(rows.withColumns(in_own_group), "floor", 1), leaders))
 
-    queries, others = tiles.within_reach(*_by_group_pair(rows, candidates, found, bases, k))
+    queries, others = common.within_reach(*_by_group_pair(rows, candidates, found, bases, k))
     others = checkpoint(_by_item(others, "floor", 1).join(leaders, ["bucket", "id"], "left_anti"))
-    rest = search(*tiles.within_reach(_by_item(queries, "reach", -1), others))
-    return tiles.rank_neighbors(found.unionByName(rest), k, ["metric"])
+    rest = search(*common.within_reach(_by_item(queries, "reach", -1), others))
+    return common.rank_neighbors(found.unionByName(rest), k, ["metric"])
 
 
 def _base_vectors(matrix: FilledMatrix, long_row_cells: int) -> tuple[DataFrame, DataFrame, int]:
@@ -141,7 +141,7 @@ def _by_group_pair(
         "group int, other int, gap double, shortest double, longest double",
     )
     for metric in ("euclidean", "cosine"):
-        rows = tiles.with_radius(rows, found.where(F.col("metric") == metric), k, math.inf, metric)
+        rows = common.with_radius(rows, found.where(F.col("metric") == metric), k, math.inf, metric)
     # A cosine distance c between rows of lengths a and b is a squared distance of 2abc + (a - b)^2.
     squares = [f"pow(euclidean + {TIE_WIDTH}, 2)"] + [
         f"2 * length * {other} * least(cosine + {TIE_WIDTH}, 2) + pow(length - {other}, 2)"

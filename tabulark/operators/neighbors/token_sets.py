@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import list_entries
-from tabulark.operators.neighbors import tiles
+from tabulark.operators.neighbors import common
 from tabulark.operators.neighbors.scoring import (
     TIE_WIDTH,
     SparseRows,
@@ -24,7 +24,7 @@ from tabulark.operators.neighbors.scoring import (
     same_bucket,
     sparse_products,
 )
-from tabulark.operators.neighbors.tiles import TileSize
+from tabulark.operators.tiles import TileSize, score_in_tiles
 from tabulark.runtime import broadcast_if_small, checkpoint
 
 # A first look in the buckets of this many of a query's rarest tokens bounds the distance of its k-th neighbour.
@@ -35,22 +35,22 @@ def nearest_sets(rows: DataFrame, k: int, query_ids: DataFrame | None = None, ti
     """The k nearest sets of every set, or of those in `query_ids`. Two empty sets are at distance 0."""
     # With one token of their own, empty sets are equal to each other and share nothing with the rest.
     sets = _rarest_first(rows.withColumn("tokens", F.expr("if(size(tokens) > 0, tokens, array(''))")))
-    queries, candidates = tiles.only_ids(sets, query_ids), checkpoint(tiles.without_spare_copies(sets, ["codes"], k))
+    queries, candidates = common.only_ids(sets, query_ids), checkpoint(common.without_spare_copies(sets, ["codes"], k))
 
     def search(left: DataFrame, right: DataFrame) -> DataFrame:
-        return tiles.score_in_tiles(left, right, partial(_nearest_in_tile, k=k), tiles.neighbor_schema(sets), tile)
+        return score_in_tiles(left, right, partial(_nearest_in_tile, k=k), common.neighbor_schema(sets), tile)
 
     if candidates.count() <= tile.candidates:
-        found = search(tiles.in_one_bucket(queries), tiles.in_one_bucket(candidates))
+        found = search(common.in_one_bucket(queries), common.in_one_bucket(candidates))
     else:
         postings = _from_bucket_on(_postings(candidates, F.col("size")))
         scouted = search(_from_bucket_on(_postings(queries, F.lit(_SCOUTING_TOKENS))), postings)
-        bounded = checkpoint(tiles.with_radius(queries, scouted, k, 1.0))
+        bounded = checkpoint(common.with_radius(queries, scouted, k, 1.0))
         # A neighbour that lacks a query's first i tokens is at least i / size away.
         leading = F.floor((F.col("radius") + TIE_WIDTH) * F.col("size")) + 1
         found = search(_from_bucket_on(_postings(bounded, leading)), postings)
-    strangers = tiles.lowest_ids_as_neighbors(queries, candidates, k, 1.0)
-    return tiles.rank_neighbors(found.unionByName(strangers), k)
+    strangers = common.lowest_ids_as_neighbors(queries, candidates, k, 1.0)
+    return common.rank_neighbors(found.unionByName(strangers), k)
 
 
 def similar_set_pairs(rows: DataFrame, min_similarity: float = 0.5, tile: TileSize = TileSize()) -> DataFrame:
@@ -65,7 +65,7 @@ def similar_set_pairs(rows: DataFrame, min_similarity: float = 0.5, tile: TileSi
         return F.col("size") - F.ceil(F.col("size").cast("long") * shared.numerator / shared.denominator) + 1
 
     kind = sets.schema["id"].dataType.simpleString()
-    pairs = tiles.score_in_tiles(
+    pairs = score_in_tiles(
         _postings(sets, leading(threshold)),
         _postings(sets, leading(2 * threshold / (1 + threshold))),
         partial(_similar_in_tile, threshold=threshold),

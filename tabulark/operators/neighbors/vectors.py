@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tabulark.functions.arrow import to_matrix
 from tabulark.functions.geometry import in_blocks, nearest_centre, recentre, squared_distances, squared_lengths
 from tabulark.functions.splits import uniform_draw
-from tabulark.operators.neighbors import tiles
+from tabulark.operators.neighbors import common
 from tabulark.operators.neighbors.scoring import TIE_WIDTH, nearest_pairs
-from tabulark.operators.neighbors.tiles import TileSize
+from tabulark.operators.tiles import TileSize, score_in_tiles
 from tabulark.runtime import MAX_BROADCAST_BYTES, checkpoint
 
 METRICS = ("euclidean", "cosine")
@@ -52,12 +52,12 @@ def nearest_vectors(
     if metric == "cosine":
         points = _on_unit_sphere(points)
     index = _CellIndex(points, k, metric, tile)
-    queries = tiles.only_ids(points, query_ids).select("id", "vector")
+    queries = common.only_ids(points, query_ids).select("id", "vector")
     if metric == "euclidean":
-        return tiles.rank_neighbors(index.search_exactly(queries), k)
+        return common.rank_neighbors(index.search_exactly(queries), k)
     is_zero = F.element_at("vector", -1) == 1
-    ties = tiles.lowest_ids_as_neighbors(queries.where(is_zero), index.candidates, k, 1.0)
-    return tiles.rank_neighbors(index.search_exactly(queries.where(~is_zero)).unionByName(ties), k)
+    ties = common.lowest_ids_as_neighbors(queries.where(is_zero), index.candidates, k, 1.0)
+    return common.rank_neighbors(index.search_exactly(queries.where(~is_zero)).unionByName(ties), k)
 
 
 def approximate_nearest_vectors(
@@ -65,7 +65,7 @@ def approximate_nearest_vectors(
 ) -> DataFrame:
     """For every point, k points with their true Euclidean distances, of which about `recall` are the k nearest."""
     index = _CellIndex(points, k, "euclidean", tile)
-    return tiles.rank_neighbors(index.search_nearby_cells(points.select("id", "vector"), recall), k)
+    return common.rank_neighbors(index.search_nearby_cells(points.select("id", "vector"), recall), k)
 
 
 class _Cells(NamedTuple):
@@ -85,11 +85,11 @@ class _CellIndex:
 
     def __init__(self, points: DataFrame, k: int, metric: str, tile: TileSize):
         self.k, self.metric, self.tile = k, metric, tile
-        candidates = checkpoint(tiles.without_spare_copies(points.select("id", "vector"), ["vector"], k))
+        candidates = checkpoint(common.without_spare_copies(points.select("id", "vector"), ["vector"], k))
         self.size = candidates.count()
         self.cells = None
         if self.size <= tile.candidates:
-            self.candidates = tiles.in_one_bucket(candidates)
+            self.candidates = common.in_one_bucket(candidates)
             return
         context = points.sparkSession.sparkContext
         pivots = _choose_pivots(candidates, self.size, tile)
@@ -102,10 +102,10 @@ class _CellIndex:
 
     def search_exactly(self, queries: DataFrame) -> DataFrame:
         if self.cells is None:
-            return self._search(tiles.in_one_bucket(queries))
+            return self._search(common.in_one_bucket(queries))
         queries = checkpoint(queries.withColumn("bucket", self.home["bucket"]))
         at_home = checkpoint(self._search(queries))
-        bounded = tiles.with_radius(queries, at_home, self.k, math.inf)
+        bounded = common.with_radius(queries, at_home, self.k, math.inf)
         radius = F.col("radius") + TIE_WIDTH
         reach = F.sqrt(2 * radius) if self.metric == "cosine" else radius
         others = F.array_remove(_cells_by_rule(self.cells, _not_ruled_out, reach), F.col("bucket"))
@@ -113,14 +113,14 @@ class _CellIndex:
 
     def search_nearby_cells(self, queries: DataFrame, recall: float) -> DataFrame:
         if self.cells is None:
-            return self._search(tiles.in_one_bucket(queries))
+            return self._search(common.in_one_bucket(queries))
         rule = partial(_nearest_cells, min_rows=self.k + 1)
         return self._search_cells(queries, _cells_by_rule(self.cells, rule, F.lit(self._probes_for(recall))))
 
     def _probes_for(self, recall: float) -> int:
         """How many of its nearest cells hold `recall` of a query's true neighbours, measured on a few candidates."""
         sample = checkpoint(_draw(self.candidates, self.size, CALIBRATION_QUERIES, seed=1).drop("bucket"))
-        truth = tiles.rank_neighbors(self.search_exactly(sample), self.k)
+        truth = common.rank_neighbors(self.search_exactly(sample), self.k)
         homes = self.candidates.select(F.col("id").alias("neighbor"), "bucket")
         pairs = homes.join(F.broadcast(truth.join(sample, "id")), "neighbor").toArrow()
         cells, vectors, buckets = _Cells(*self.cells.value), to_matrix(pairs["vector"]), pairs["bucket"].to_numpy()
@@ -136,7 +136,7 @@ class _CellIndex:
 
     def _search(self, queries: DataFrame) -> DataFrame:
         score = partial(_score_tile, k=self.k, metric=self.metric)
-        return tiles.score_in_tiles(queries, self.candidates, score, tiles.neighbor_schema(queries), self.tile)
+        return score_in_tiles(queries, self.candidates, score, common.neighbor_schema(queries), self.tile)
 
 
 def _on_unit_sphere(points: DataFrame) -> DataFrame:

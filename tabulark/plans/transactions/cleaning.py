@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.functions.columns import melt
+from tabulark.functions.columns import all_present, melt
 from tabulark.functions.dates import parse_date, parse_month, parse_timestamp, time_of_day, time_range
+from tabulark.operators.ordering import number_rows
 from tabulark.operators.profiling import empty_columns
-from tabulark.runtime import cached
+from tabulark.runtime import cached, checkpoint
 from tabulark.sources.tables import Output, load
 
 # The date columns of the export, each with the name of its parsed form and its parser.
@@ -83,3 +84,9 @@ def transaction_cleaning(spark: SparkSession, data_dir: str, output_dir: str | N
         tables = {"clean_transactions": derived.drop(*unused), "date_problems": date_problems(derived)}
         stored = Output(spark, output_dir, "transaction_cleaning").write_all(tables)
     return stored["clean_transactions"].select("txn_id", *DERIVED_COLUMNS)
+
+
+def transaction_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop transactions without a time or an amount, and number the rest from 1 in file order, without gaps."""
+    usable = load(spark, data_dir, "card_transactions").where(all_present(["transaction_time", "transaction_amount"]))
+    return number_rows(checkpoint(usable.select("txn_id").distinct()), ["txn_id"])

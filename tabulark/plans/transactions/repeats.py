@@ -82,7 +82,7 @@ def time_of_day_counts(transactions: DataFrame, repeats: DataFrame) -> DataFrame
     """Distinct transactions per label and part of the day, in the scopes 'all' and 'repeats', with zero counts."""
     timed = transactions.select("txn_id", "is_fraud", transaction_ts().alias("transaction_ts")).distinct()
     scoped = timed.withColumn("scope", F.lit("all")).union(repeats.select(*timed.columns, F.lit("repeats")))
-    ranged = scoped.withColumn("time_range", time_range(F.col("transaction_ts")))
+    ranged = scoped.withColumn("time_range", time_range(F.col("transaction_ts"))).dropna()
     cells = local_frame(
         transactions.sparkSession,
         product(("all", "repeats"), (False, True), TIME_RANGES),

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import islice
 from typing import TypeVar
 
 import pyarrow as pa
@@ -84,8 +85,23 @@ def parallelism(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """For costly work per row on a plain scan: shuffle only if the scan has too few partitions to use the cluster."""
+    return df.repartition(parallelism(df)) if df.rdd.getNumPartitions() < parallelism(df) else df
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def prefetched(spark: SparkSession, items: Iterator[T]) -> Iterator[T]:
+    """The items of an iterator that runs Spark jobs, each one produced while the caller works on the one before."""
+    fetch = inheritable_thread_target(spark)(lambda: list(islice(items, 1)))
+    with ThreadPoolExecutor(1) as pool:
+        upcoming = pool.submit(fetch)
+        while current := upcoming.result():
+            upcoming = pool.submit(fetch)
+            yield from current

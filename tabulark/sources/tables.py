@@ -30,10 +30,13 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return df.withColumns(casts) if casts else df
 
 
-def load_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in `landing_dir`, as a stream with the table's declared columns."""
+def load_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that arrive in the folder `<table>.parquet` of `data_dir`, as a stream with the declared columns."""
     reader = spark.readStream.schema(ddl(SCHEMAS[table]))
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing_dir)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # As a pattern, the path may also be a single file.
+    return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{table}.parquet}}")
 
 
 class Output:
