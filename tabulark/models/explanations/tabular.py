@@ -5,8 +5,10 @@ depend on which of the row's bins they share. The samples' distribution is the s
 serves them all: the model scores each row and each sample once, not thousands of samples per row.
 """
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import in_slices, to_lists, to_matrix
-from tabulark.functions.columns import sql_double
+from tabulark.functions.columns import sql_double, sql_sum
 from tabulark.models.explanations.surrogate import surrogate_weights
 from tabulark.operators.quantiles import numeric_series, summarize_exactly
 from tabulark.runtime import parallelism
@@ -34,12 +36,16 @@ class _FeatureBins:
     mean: np.ndarray
     deviation: np.ndarray
 
-    def draw(self, count: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Bins by their share, and for each a value from the bin's normal distribution, truncated to the bin."""
-        bins = random.choice(len(self.share), count, p=self.share)
-        low, high, values = self.limits[bins], self.limits[bins + 1], np.full(count, np.nan)
-        while (again := ~((low <= values) & (values <= high))).any():
-            values[again] = random.normal(self.mean[bins].clip(low, high)[again], self.deviation[bins][again])
+    def at(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bins and values at these quantiles, if each bin's values follow its normal, truncated to the bin."""
+        ends = np.cumsum(self.share)
+        bins = np.searchsorted(ends, positions * ends[-1], side="right")
+        within, values = (positions - ends[bins]) / self.share[bins] + 1, self.mean[bins]
+        for number in np.flatnonzero(self.deviation):
+            normal = NormalDist(self.mean[number], self.deviation[number])
+            low, high = map(normal.cdf, self.limits[number : number + 2])
+            chances = (low + within[bins == number] * (high - low)).clip(1e-15, 1 - 1e-15)
+            values[bins == number] = [normal.inv_cdf(chance) for chance in chances]
         return bins, values
 
 
@@ -51,8 +57,8 @@ def explain_rows(
     `predict` maps rows of `id` and `features` to rows of `id` and `prediction`. `training` must not be empty.
     """
     bins, bin_numbers = _fit_bins(training, n_features)
-    random = np.random.default_rng(seed)
-    sample_bins, values = map(np.column_stack, zip(*(feature.draw(n_samples - 1, random) for feature in bins)))
+    positions = _even_draws(n_samples - 1, n_features, seed)
+    sample_bins, values = map(np.column_stack, zip(*map(_FeatureBins.at, bins, positions)))
     samples = rows.sparkSession.createDataFrame(pa.table({"id": np.arange(len(values)), "features": to_lists(values)}))
     sample_predictions = predict(samples).toArrow().sort_by("id")["prediction"].to_numpy()
     closeness = np.exp(-np.arange(n_features + 1) / (2 * KERNEL_WIDTH_PER_ROOT_FEATURE**2 * n_features))
@@ -74,12 +80,22 @@ def explain_rows(
     )
 
 
+def _even_draws(count: int, dimensions: int, seed: int) -> list[np.ndarray]:
+    """Uniform draws that fill the unit cube more evenly than independent ones: randomly shifted multiples of roots.
+
+    All rows share the samples, so their sampling error would not average out over the rows and has to be small.
+    """
+    primes = (n for n in itertools.count(2) if all(n % divisor for divisor in range(2, n)))
+    shifts = np.random.default_rng(seed).random(dimensions)
+    return [(shift + np.arange(count) * np.sqrt(prime)) % 1 for shift, prime in zip(shifts, primes)]
+
+
 def _fit_bins(training: DataFrame, n_features: int) -> tuple[list[_FeatureBins], str]:
     """Every feature's bins, and the SQL for a row's bin numbers: how many distinct quartiles lie below each value."""
     summaries = summarize_exactly(numeric_series(training, {str(i): F.col("features")[i] for i in range(n_features)}))
     limits = [np.r_[s.low, np.unique(s.quantiles), s.high] for s in (summaries[str(i)] for i in range(n_features))]
-    counts = (" + ".join(f"int(features[{i}] > {sql_double(cut)})" for cut in cuts[1:-1]) for i, cuts in enumerate(limits))
-    bin_numbers = f"array({', '.join(counts)})"
+    passed = [[f"int(features[{i}] > {sql_double(cut)})" for cut in cuts[1:-1]] for i, cuts in enumerate(limits)]
+    bin_numbers = f"array({', '.join(map(sql_sum, passed))})"
     statistics = [np.zeros((3, len(cuts) - 1)) for cuts in limits]
     per_bin = (
         training.selectExpr("features", f"posexplode({bin_numbers}) AS (feature_no, bin_no)")

@@ -1,5 +1,6 @@
 """Growing the trees of one task. Splits are exact and minimise squared error; for a 0/1 target that equals Gini."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -98,8 +99,8 @@ class TreeGrower:
             gain, feature, threshold = self._choose_splits(level, mean, is_open, rules)
             splits, n_nodes = gain >= 0, n_nodes + len(tree)
             left = np.where(splits, n_nodes + 2 * (np.cumsum(splits) - 1), LEAF)
-            depths = np.full(len(tree), depth)
-            levels.append(Trees(tree, depths, level.sizes, mean.clip(low, high), feature, threshold, gain.clip(0), left))
+            depths, value = np.full(len(tree), depth), mean.clip(low, high)
+            levels.append(Trees(tree, depths, level.sizes, value, feature, threshold, gain.clip(0), left))
             level = self._children(level.only(splits), feature[splits], threshold[splits])
             tree, depth = np.repeat(tree[splits], 2), depth + 1
         return Trees(*map(np.concatenate, zip(*levels)))
@@ -108,9 +109,8 @@ class TreeGrower:
         """Gain (-1 without a split), feature and threshold per node. A node draws features until some can split it."""
         n_nodes, n_features = len(mean), self.features.shape[1]
         gain, feature, threshold = np.full(n_nodes, -1.0), np.zeros(n_nodes, int), np.zeros(n_nodes)
-        order = np.zeros((n_nodes, n_features), int)
-        order[is_open] = self.random.permuted(np.tile(np.arange(n_features), (is_open.sum(), 1)), axis=1)
-        width = rules.features_per_split or n_features
+        order, width = np.zeros((n_nodes, n_features), int), rules.features_per_split or n_features
+        order[is_open] = self._feature_orders(is_open.sum(), width)
         for first in range(0, n_features, width):
             if not (nodes := is_open & (gain < 0)).any():
                 break
@@ -118,6 +118,14 @@ class TreeGrower:
             gain[nodes], feature[nodes], threshold[nodes] = best
         return gain, feature, threshold
 
+    def _feature_orders(self, count: int, width: int) -> np.ndarray:
+        """A random order of the features for each node. Among the nodes, all features lead about equally often."""
+        n_features = self.features.shape[1]
+        turns = max(n_features // width, 1)
+        decks = self.random.permuted(np.tile(np.arange(n_features), (math.ceil(count / turns), 1)), axis=1)
+        orders = np.concatenate([np.roll(decks, -turn * width, axis=1) for turn in range(turns)])
+        return orders[self.random.permutation(len(orders))[:count]]
+
     def _best_of(self, level: _Level, mean: np.ndarray, tried: np.ndarray, rules: TreeRules) -> tuple:
         """The best split of each node among its row of `tried` features.
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.sources.tables import load
 
 METRICS = ("train_accuracy", "validation_accuracy", "train_loss", "validation_loss")
 
 
+@job
 def learning_curves(spark: SparkSession, data_dir: str, epochs: int = 20) -> DataFrame:
     """Line up the accuracy and loss of all runs for their first `epochs` epochs. Nothing is filled in or smoothed."""
     early = _epochs(spark, data_dir).where(F.col("epoch_no").between(0, epochs - 1))
@@ -15,6 +17,7 @@ def learning_curves(spark: SparkSession, data_dir: str, epochs: int = 20) -> Dat
     return curves.select("run_id", "epoch_no", "metric", "model_name", "metric_value")
 
 
+@job
 def best_training_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the checkpoint to keep from every validated run: the earliest epoch with its best validation accuracy."""
     merit = F.struct("validation_accuracy", (-F.col("epoch_no").cast("long")).alias("earliness"))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.functions.columns import all_present
 from tabulark.functions.splits import is_held_out
 from tabulark.models.explanations.tabular import N_SAMPLES, explain_rows
@@ -28,6 +29,7 @@ def screenings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.toDF("id", "features", "target")
 
 
+@job
 def diabetes_lasso_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the measurements by their weight in a cross-validated lasso for the outcome."""
     holdout, rows = Holdout.measure(screenings(spark, data_dir), "id", F.col("features"), "target"), []
@@ -38,6 +40,7 @@ def diabetes_lasso_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, "feature string, weight double, rank_no int, alpha double")
 
 
+@job
 def diabetes_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a random forest and give each held-out patient a probability.
 
@@ -52,6 +55,7 @@ def diabetes_forest(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+@job
 def diabetes_forest_importance(spark: SparkSession, data_dir: str, forest_dir: str | None = None) -> DataFrame:
     """Rank the measurements by their mean share of the trees' decrease in impurity, with the spread across trees.
 
@@ -64,6 +68,7 @@ def diabetes_forest_importance(spark: SparkSession, data_dir: str, forest_dir: s
     return local_frame(spark, rows, "feature string, importance double, importance_std double, rank_no int")
 
 
+@job
 def diabetes_local_explanations(
     spark: SparkSession,
     data_dir: str,

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.operators.profiling import MISSING_LABEL, compare_columns, missing_values, value_shares
 from tabulark.sources.image_records import RecordLayout
 from tabulark.sources.tables import load
@@ -20,6 +21,7 @@ SUSPECTED_DUPLICATES = (
 )
 
 
+@job
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the missing values of every column of the transaction, review and restaurant tables."""
     profiles = (
@@ -29,11 +31,13 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
+@job
 def duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether suspected pairs of transaction columns are equal, and point to the first row where they differ."""
     return compare_columns(load(spark, data_dir, "card_transactions"), SUSPECTED_DUPLICATES, "txn_id")
 
 
+@job
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the labels of each labelled table and how unbalanced they are. Rows without one count as 'None'."""
     labels = {

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.functions.columns import all_present, comparable, melt
 from tabulark.functions.text import tokens
 from tabulark.operators.embeddings import TextEncoder, word_vector_encoder
@@ -52,6 +53,7 @@ def embedding_vectors(restaurants: DataFrame, encoder: TextEncoder) -> DataFrame
     return checkpoint(encoder(descriptions(restaurants).select("id", "text")).selectExpr("id", "embedding AS vector"))
 
 
+@job
 def restaurant_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the catalogue as numeric vectors. Writes what each position means as `feature_names`."""
     vectors, encoding = place_vectors(load(spark, data_dir, "restaurants"))
@@ -59,18 +61,21 @@ def restaurant_features(spark: SparkSession, data_dir: str, output_dir: str | No
     return vectors.toDF("restaurant_name", "features")
 
 
+@job
 def top_terms(spark: SparkSession, data_dir: str, n_terms: int = N_TERMS) -> DataFrame:
     """Find the most frequent words of the catalogue. No stop words are removed."""
     terms = frequent_terms(descriptions(load(spark, data_dir, "restaurants")), n_terms)
     return terms.withColumnRenamed("n_documents", "n_restaurants")
 
 
+@job
 def tfidf_matrix(spark: SparkSession, data_dir: str, n_terms: int = N_TERMS) -> DataFrame:
     """Build the sparse TF-IDF matrix of restaurants by the commonest words."""
     weighed = _with_frequent_term_weights(load(spark, data_dir, "restaurants"), n_terms)
     return weighed.selectExpr("id AS restaurant_name", "inline_outer(weights)").where("n_occurrences > 0")
 
 
+@job
 def keyword_tfidf(spark: SparkSession, data_dir: str, keywords: Sequence[str] = ("cozy", "Chinese")) -> DataFrame:
     """Score every restaurant for each keyword by TF-IDF, whatever the case, and mark the best match."""
     documents = descriptions(load(spark, data_dir, "restaurants"))
@@ -86,6 +91,7 @@ def keyword_tfidf(spark: SparkSession, data_dir: str, keywords: Sequence[str] =
     return scores.join(one_per_keyword, "keyword").selectExpr(*scores.columns, "restaurant_name = best AS is_best")
 
 
+@job
 def similar_description_pairs(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
     """List all pairs of restaurants that share at least `min_similarity` of their distinct words."""
     pairs = similar_set_pairs(descriptions(load(spark, data_dir, "restaurants")), min_similarity)
@@ -93,6 +99,7 @@ def similar_description_pairs(spark: SparkSession, data_dir: str, min_similarity
     return named.withColumn("distance", F.expr("1 - n_shared / n_either"))
 
 
+@job
 def approx_description_neighbors(
     spark: SparkSession, data_dir: str, k: int = 10, encoder: TextEncoder | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.functions.columns import all_present
 from tabulark.models.kmeans import assignments, fit_kmeans, mean_silhouettes
 from tabulark.operators.encoding import with_standard_vector
@@ -25,6 +26,7 @@ def with_clusters(reviews: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame
     return vectors.select(*reviews.columns, F.inline(assignments(fit_kmeans(points, [n_clusters])))).drop("k")
 
 
+@job
 def reviewer_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_clusters: int = N_CLUSTERS
 ) -> DataFrame:
@@ -34,6 +36,7 @@ def reviewer_clusters(
     return Output(spark, output_dir, "reviewer_clusters").write("review_clusters", table)
 
 
+@job
 def silhouette_sweep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_clusters: int = 10
 ) -> DataFrame:
@@ -48,6 +51,7 @@ def silhouette_sweep(
     return local_frame(spark, rows, "k int, n_points bigint, within_sum double, silhouette double")
 
 
+@job
 def cluster_ratings(spark: SparkSession, data_dir: str, n_clusters: int = N_CLUSTERS) -> DataFrame:
     """Show how each demographic cluster rates, overall and per restaurant."""
     sums = checkpoint(
@@ -64,6 +68,7 @@ def cluster_ratings(spark: SparkSession, data_dir: str, n_clusters: int = N_CLUS
     )
 
 
+@job
 def cluster_demographics(spark: SparkSession, data_dir: str, n_clusters: int = N_CLUSTERS) -> DataFrame:
     """Describe who is in each cluster: its size, its mean rating, and the mean and spread of each numeric answer."""
     clustered = with_clusters(complete_reviews(spark, data_dir), n_clusters)

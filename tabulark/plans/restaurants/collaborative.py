@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.operators.filled_matrix import FilledMatrix
 from tabulark.operators.neighbors.filled_rows import nearest_filled_rows
 from tabulark.operators.neighbors.vectors import nearest_vectors
@@ -21,6 +22,7 @@ from tabulark.sources.tables import Output
 MIN_REVIEWS = 4
 
 
+@job
 def rating_matrix(spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Build the sparse matrix of regulars by restaurants from the mean ratings in their complete reviews."""
     ratings = _ratings(complete_reviews(spark, data_dir))
@@ -39,6 +41,7 @@ def filled_ratings(spark: SparkSession, data_dir: str, min_reviews: int = MIN_RE
     )
 
 
+@job
 def rating_matrix_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the unrated cells of regulars from their demographic cluster, and summarise each filled row.
 
@@ -50,6 +53,7 @@ def rating_matrix_fill(spark: SparkSession, data_dir: str, output_dir: str | Non
     return summaries.select("id.*", *summaries.columns[1:]).withColumnsRenamed(names)
 
 
+@job
 def collab_demographic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, metric: str = "euclidean"
 ) -> DataFrame:
@@ -62,6 +66,7 @@ def collab_demographic(
     return _write_recommendations(nearest, reviews, Output(spark, output_dir, "collab_demographic"))
 
 
+@job
 def collab_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
     """Recommend to every regular the favourites of the `k` regulars with the most similar filled ratings.
 
@@ -72,6 +77,7 @@ def collab_scores(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _write_recommendations(nearest, load_reviews(spark, data_dir), output, "metric")
 
 
+@job
 def hit_rate_collab(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Compare the two recommenders by the share of each regular's other restaurants that they find.
 

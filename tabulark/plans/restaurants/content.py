@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.operators.embeddings import TextEncoder
 from tabulark.operators.neighbors.token_sets import nearest_sets
 from tabulark.operators.neighbors.vectors import METRICS, nearest_vectors
@@ -58,6 +59,7 @@ class ContentRecommender:
         )
 
 
+@job
 def content_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """Recommend by place, cost, cuisine and late opening, in both metrics. Writes `recommendations`."""
     recommender = ContentRecommender(spark, data_dir)
@@ -66,18 +68,21 @@ def content_recommend(spark: SparkSession, data_dir: str, output_dir: str | None
     return Output(spark, output_dir, "content_recommend").write("recommendations", recommendations)
 
 
+@job
 def jaccard_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
     """Recommend by the share of words that two descriptions have in common. Writes `recommendations`."""
     recommendations = ContentRecommender(spark, data_dir).by_shared_words(k)
     return Output(spark, output_dir, "jaccard_recommend").write("recommendations", recommendations)
 
 
+@job
 def tfidf_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
     """Recommend by the TF-IDF weights of the commonest words, in both metrics. Writes `recommendations`."""
     recommendations = ContentRecommender(spark, data_dir).by_tfidf(k, METRICS)
     return Output(spark, output_dir, "tfidf_recommend").write("recommendations", recommendations)
 
 
+@job
 def embedding_recommend(
     spark: SparkSession,
     data_dir: str,
@@ -91,6 +96,7 @@ def embedding_recommend(
     return Output(spark, output_dir, "embedding_recommend").write("recommendations", recommendations)
 
 
+@job
 def hit_rate_content(spark: SparkSession, data_dir: str, k: int = 10, encoder: TextEncoder | None = None) -> DataFrame:
     """Compare the three text recommenders by the share of each diner's other restaurants that they find."""
     recommender = ContentRecommender(spark, data_dir)
@@ -107,6 +113,7 @@ def hit_rate_content(spark: SparkSession, data_dir: str, k: int = 10, encoder: T
     return hit_rates(targets, offers).withColumnRenamed("n_users", "n_reviewers")
 
 
+@job
 def reviewer_favourites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the favourite of each diner with several reviews, and count the other places that they visited.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.operators.profiling import value_shares
 from tabulark.sources.tables import Output, load
 
@@ -41,6 +42,7 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.replace(MARITAL_STATUS_TYPOS, subset=["marital_status"])
 
 
+@job
 def review_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the review and catalogue exports into the tables `reviews` and `restaurants`, and return the reviews.
 
@@ -58,6 +60,7 @@ def review_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return output.write("reviews", cleaned.select(*CLEAN_REVIEW_COLUMNS))
 
 
+@job
 def review_attribute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for imbalance: count the reviews per value of every personal answer, and the restaurants per cuisine."""
     answers = {name: F.col(name) for name in PERSON_CATEGORIES} | {name: F.floor(name) for name in PERSON_NUMBERS}

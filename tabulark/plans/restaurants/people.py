@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.functions.columns import all_present
 from tabulark.operators.encoding import Encoding, with_standard_vector
 from tabulark.operators.neighbors.vectors import approximate_nearest_vectors
@@ -37,6 +38,7 @@ def profiles(reviews: DataFrame) -> tuple[DataFrame, Encoding]:
     return scaled.select(person().alias("id"), "review_id", "vector"), encoding
 
 
+@job
 def reviewer_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build one standardised demographic vector per person. Writes what each position means as `feature_names`."""
     vectors, encoding = profiles(load_reviews(spark, data_dir))
@@ -44,6 +46,7 @@ def reviewer_profiles(spark: SparkSession, data_dir: str, output_dir: str | None
     return vectors.selectExpr("id.*", "review_id", "vector AS features")
 
 
+@job
 def reviewer_name_search(spark: SparkSession, data_dir: str, texts: Sequence[str] = ("Ba", "ra Z", "ë")) -> DataFrame:
     """Find the people with a profile whose name contains one of `texts`. Case and accents matter."""
     return (
@@ -56,6 +59,7 @@ def reviewer_name_search(spark: SparkSession, data_dir: str, texts: Sequence[str
     )
 
 
+@job
 def approx_reviewer_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find about the demographically nearest people of each person, among too many people for an exact search."""
     vectors, _ = profiles(load_reviews(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.functions.columns import comparable, melt
 from tabulark.operators.distributions import histograms
 from tabulark.operators.quantiles import numeric_series, summarize_exactly
@@ -12,6 +13,7 @@ from tabulark.runtime import checkpoint, local_frame
 from tabulark.sources.tables import Output, load
 
 
+@job
 def restaurant_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set mean ratings beside the whole catalogue, and mark the best-rated and the most-rated restaurants.
 
@@ -43,11 +45,13 @@ def restaurant_scores(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored
 
 
+@job
 def shrinkage_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the mean rating of rarely rated restaurants towards the overall mean."""
     return shrink_scores(_scores(spark, data_dir)).withColumn("score_change", F.expr("shrunk_rating - mean_rating"))
 
 
+@job
 def shrinkage_top_movers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """List the restaurants that shrinkage helps most and those that it hurts most."""
     movers = (
@@ -60,12 +64,14 @@ def shrinkage_top_movers(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     return ranked.select("direction", "rank_no", *movers.columns)
 
 
+@job
 def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the restaurants' mean ratings, their shrunk ratings and the change between the two."""
     series = {name: comparable(name) for name in ("mean_rating", "shrunk_rating", "score_change")}
     return histograms(numeric_series(checkpoint(shrinkage_scores(spark, data_dir)), series))
 
 
+@job
 def popularity_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recommend the best-rated restaurant of every cuisine, by raw and by shrunk rating. Writes `best_per_cuisine`."""
     cuisines = load(spark, data_dir, "restaurants").where("cuisine IS NOT NULL").select("restaurant_name", "cuisine")

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.functions.columns import RANKING_DECIMALS, all_present
 from tabulark.functions.splits import is_held_out, plain_fold
 from tabulark.models.holdout import Holdout, fit_and_test
@@ -39,6 +40,7 @@ def rated_visits(
     return checkpoint(visits.where(all_present(["rating", *predictors])).select("review_id", "rating", *predictors))
 
 
+@job
 def rating_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the ratings of held-out reviews from their author's demographics and the cuisine.
 
@@ -51,6 +53,7 @@ def rating_regression(spark: SparkSession, data_dir: str, output_dir: str | None
     return scored.select("review_id", "rating", "prediction", "test_mse")
 
 
+@job
 def rating_ols_summary(
     spark: SparkSession,
     data_dir: str,
@@ -65,11 +68,13 @@ def rating_ols_summary(
     return regression_summary(spark, moments, encoding.names)
 
 
+@job
 def coffee_ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the significance of a small coffee rating model: age, weight, height, children and student status."""
     return rating_ols_summary(spark, data_dir, categories=("has_children", "student"), cuisine=COFFEE)
 
 
+@job
 def rating_coefficient_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set the plain and the cross-validated lasso coefficients of the rating model side by side.
 
@@ -93,6 +98,7 @@ def rating_coefficient_report(spark: SparkSession, data_dir: str, output_dir: st
     return report
 
 
+@job
 def review_embeddings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: TextEncoder | None = None
 ) -> DataFrame:
@@ -101,6 +107,7 @@ def review_embeddings(
     return Output(spark, output_dir, "review_embeddings").write("embeddings", embeddings)
 
 
+@job
 def rating_text_regression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: TextEncoder | None = None
 ) -> DataFrame:
@@ -129,12 +136,14 @@ def rating_text_regression(
     return local_frame(spark, rows, "model_name string, n_train bigint, n_test bigint, test_mse double")
 
 
+@job
 def cuisine_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a separate demographic rating model for every cuisine."""
     visits = rated_visits(spark, data_dir)
     return least_squares_per_group(visits, "cuisine", Encoding.fit(visits, PERSON_NUMBERS, PERSON_CATEGORIES), "rating")
 
 
+@job
 def coffee_feature_selection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuisine: str = COFFEE
 ) -> DataFrame:
@@ -155,6 +164,7 @@ def coffee_feature_selection(
     return local_frame(spark, rows, "term string, coefficient double, is_selected boolean, refit_coefficient double")
 
 
+@job
 def coffee_l1_fit(spark: SparkSession, data_dir: str, cuisine: str = COFFEE) -> DataFrame:
     """Fit a sparse coffee rating model in which the constant is penalised too, with a cross-validated penalty."""
     names, folds = _cuisine_folds(spark, data_dir, cuisine)

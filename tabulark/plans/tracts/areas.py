@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.functions.columns import all_present
 from tabulark.functions.splits import is_held_out
 from tabulark.operators.encoding import Encoding, Scaler
@@ -25,6 +26,7 @@ def examples(spark: SparkSession, data_dir: str, dataset: str = "tracts") -> Dat
     return rows.toDF("id", "features", "target")
 
 
+@job
 def tract_split_and_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split tracts repeatably into training and test rows, and standardise both by the training rows.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.operators.distributions import density_curves, histograms
 from tabulark.operators.outliers import box_statistics, fence_outliers, quartile_fences, zscore_outliers
 from tabulark.operators.profiling import count_with_zeros
@@ -16,6 +17,7 @@ TAIL_THRESHOLDS = (500, 1200)
 _RESULT_NAMES = {"series": "column_name", "value": "amount"}
 
 
+@job
 def outliers_zscore(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 3.0
 ) -> DataFrame:
@@ -28,6 +30,7 @@ def outliers_zscore(
     return _write_outliers(flagged, Output(spark, output_dir, "outliers_zscore"))
 
 
+@job
 def outliers_iqr(spark: SparkSession, data_dir: str, output_dir: str | None = None, spread: float = 1.5) -> DataFrame:
     """Flag money values more than `spread` interquartile ranges outside their column's exact quartiles.
 
@@ -38,12 +41,14 @@ def outliers_iqr(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _write_outliers(flagged, Output(spark, output_dir, "outliers_iqr"))
 
 
+@job
 def zscore_outlier_counts(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Count the values of each money column that lie more than `threshold` standard deviations from its mean."""
     values = _money_values(spark, data_dir)
     return _count_per_column(zscore_outliers(values, summarize(values), threshold).withColumnsRenamed(_RESULT_NAMES))
 
 
+@job
 def money_box_stats(spark: SparkSession, data_dir: str, spread: float = 1.5) -> DataFrame:
     """Summarise each money column: count, mean, spread, exact quartiles, box plot whiskers and outlier count."""
     values = _money_values(spark, data_dir)
@@ -52,6 +57,7 @@ def money_box_stats(spark: SparkSession, data_dir: str, spread: float = 1.5) ->
     return boxes.drop("low_fence", "high_fence").withColumnsRenamed(_RESULT_NAMES)
 
 
+@job
 def approx_outlier_fences(spark: SparkSession, data_dir: str, rank_error: float = 0.0005) -> DataFrame:
     """Get quartiles from a one-pass sketch, the fences that they give and the exact number of values outside them."""
     values = _money_values(spark, data_dir)
@@ -61,6 +67,7 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str, rank_error: float
     return fences.withColumnsRenamed(_RESULT_NAMES)
 
 
+@job
 def amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin transaction amounts with an automatic bin width, overall and for the two tails that one chart would hide."""
     amount = F.col("transaction_amount")
@@ -69,6 +76,7 @@ def amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms(values).withColumnRenamed("series", "scope")
 
 
+@job
 def density_by_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of each money column separately for fraudulent and honest transactions."""
     return money_densities(load(spark, data_dir, "card_transactions"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.functions.columns import all_present, melt
 from tabulark.functions.dates import parse_date, parse_month, parse_timestamp, time_of_day, time_range
 from tabulark.operators.ordering import number_rows
@@ -72,6 +73,7 @@ def date_problems(derived: DataFrame) -> DataFrame:
     return totals.select(melt({name: F.col(name) for name in counts}, "column_name", "n")).select("column_name", "n.*")
 
 
+@job
 def transaction_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw export: drop copies and empty columns, parse dates, and derive time and card flags.
 
@@ -86,6 +88,7 @@ def transaction_cleaning(spark: SparkSession, data_dir: str, output_dir: str | N
     return stored["clean_transactions"].select("txn_id", *DERIVED_COLUMNS)
 
 
+@job
 def transaction_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop transactions without a time or an amount, and number the rest from 1 in file order, without gaps."""
     usable = load(spark, data_dir, "card_transactions").where(all_present(["transaction_time", "transaction_amount"]))

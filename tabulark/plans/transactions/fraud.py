@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.operators.ordering import number_rows
 from tabulark.operators.rates import in_both_null_modes, label_rates, label_rates_by_attribute, with_totals
 from tabulark.plans.transactions.cleaning import card_checks
@@ -14,6 +15,7 @@ CATEGORY_PAIR = ("merchant_category", "transaction_type")
 FRAUD_RATE_NAMES = {"n_positive": "n_fraud", "rate": "fraud_rate"}
 
 
+@job
 def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the fraud rate for every value of the categorical columns, with missing values dropped and kept."""
     attributes = {name: F.col(name) for name in CATEGORY_COLUMNS}
@@ -21,12 +23,14 @@ def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_both_null_modes(rates, ["category"]).withColumnsRenamed(FRAUD_RATE_NAMES)
 
 
+@job
 def fraud_rate_by_category_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the fraud rate per merchant category and transaction type, with missing values dropped and kept."""
     rates = label_rates(load(spark, data_dir, "card_transactions"), CATEGORY_PAIR, "is_fraud")
     return in_both_null_modes(rates, CATEGORY_PAIR).withColumnsRenamed(FRAUD_RATE_NAMES)
 
 
+@job
 def card_check_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross the card code checks with the fraud label, with totals and the fraud rate per result."""
     rates = label_rates_by_attribute(load(spark, data_dir, "card_transactions"), card_checks(), "is_fraud")
@@ -40,6 +44,7 @@ def card_check_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def card_suffix_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank card suffixes by their fraudulent transactions, and mark those that are not four digits long."""
     counts = checkpoint(

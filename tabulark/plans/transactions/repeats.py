@@ -10,6 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.functions.columns import all_present
 from tabulark.functions.dates import TIME_RANGES, seconds_between, time_range
 from tabulark.operators.ordering import with_previous
@@ -91,6 +92,7 @@ def time_of_day_counts(transactions: DataFrame, repeats: DataFrame) -> DataFrame
     return count_with_zeros(ranged, cells, "n_transactions")
 
 
+@job
 def multi_swipe_export(
     spark: SparkSession,
     data_dir: str,
@@ -107,22 +109,26 @@ def multi_swipe_export(
     return read_csv(spark, path, REPEAT_COLUMNS)
 
 
+@job
 def previous_charge_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every charge its time and amount difference from the previous charge on the same account and merchant."""
     compared = with_gaps(charges(load(spark, data_dir, "card_transactions")))
     return compared.select("txn_id", "previous_txn_id", "gap_seconds", "amount_gap")
 
 
+@job
 def multi_swipe_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where repeated charges are fraudulent: their fraud rate by each category."""
     return repeat_fraud_rates(repeated_charges(load(spark, data_dir, "card_transactions"), CATEGORY_COLUMNS))
 
 
+@job
 def multi_swipe_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how limits, balances and amounts are distributed between fraudulent and honest repeated charges."""
     return money_densities(checkpoint(repeated_charges(load(spark, data_dir, "card_transactions"), MONEY_COLUMNS)))
 
 
+@job
 def fraud_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count fraudulent and honest transactions per part of the day, for all transactions and for repeated charges."""
     transactions = load(spark, data_dir, "card_transactions")

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.functions.columns import all_present
 from tabulark.operators.profiling import empty_columns, missing_values
 from tabulark.plans.quality import duplicate_columns
@@ -27,6 +28,7 @@ _STANDALONE_SECTIONS = {
 }
 
 
+@job
 def fraud_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the transaction study from raw rows to a folder of report tables, and return its headline figures.
 

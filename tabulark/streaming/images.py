@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.models.networks import log_probabilities
 from tabulark.operators.evaluation import likeliest_class
 from tabulark.operators.pixels import ChannelStatistics
@@ -17,6 +18,7 @@ from tabulark.sources.tables import Output, load_stream
 from tabulark.streaming.sinks import BatchTable, run_stream
 
 
+@job
 def image_scoring_stream(
     spark: SparkSession,
     data_dir: str,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulark.jobs import job
 from tabulark.operators.recommending import item_scores, shrink_scores
 from tabulark.sources.tables import Output, load_stream
 from tabulark.streaming.sinks import KeyedTable, run_stream
@@ -9,6 +10,7 @@ from tabulark.streaming.sinks import KeyedTable, run_stream
 _SCORE_SCHEMA = "restaurant_name string, n_ratings bigint, mean_rating double"
 
 
+@job
 def restaurant_scores_stream(
     spark: SparkSession,
     data_dir: str,

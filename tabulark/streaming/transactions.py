@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.jobs import job
 from tabulark.functions.dates import seconds_between
 from tabulark.operators.profiling import MISSING_LABEL
 from tabulark.operators.rates import label_rates
@@ -29,6 +30,7 @@ _RATE_KEYS = ("transaction_date", "merchant_category")
 _RATE_SCHEMA = "transaction_date date, merchant_category string, n_transactions bigint, n_fraud bigint, fraud_rate double"
 
 
+@job
 def fraud_rate_stream(
     spark: SparkSession,
     data_dir: str,
@@ -54,6 +56,7 @@ def fraud_rate_stream(
     return table.read()
 
 
+@job
 def multi_swipe_stream(
     spark: SparkSession,
     data_dir: str,

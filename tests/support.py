@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -31,6 +32,13 @@ def write_table(path: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
+def charge(txn_id: int, seconds: int, amount: float | None = 10.0, **changes) -> dict:
+    """A made-up transaction, `seconds` into the year 2023."""
+    time = (datetime(2023, 1, 1) + timedelta(seconds=seconds)).isoformat()
+    row = {"txn_id": txn_id, "account_number": 1, "merchant_name": "Shop", "is_fraud": False}
+    return row | {"transaction_time": time, "transaction_amount": amount} | changes
+
+
 def read_table(data_dir: str, table: str) -> pd.DataFrame:
     """An input table in order of its first column."""
     frame = pd.read_parquet(f"{data_dir}/{table}.parquet")
