@@ -12,8 +12,8 @@ from tabulark.session import build_session
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    function = all_jobs()[options.job]
-    result = function(build_session(f"tabulark {options.job}", options.master), options.data_dir, **_values(function, options))
+    function, spark = all_jobs()[options.job], build_session(f"tabulark {options.job}", options.master)
+    result = function(spark, options.data_dir, **_values(function, options))
     if options.result_dir:
         result.write.parquet(options.result_dir)
     else:
@@ -52,7 +52,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
     elif kind in (int, float, str):
-        command.add_argument(flag, type=kind, nargs="+" if typing.get_origin(annotation) is Sequence else None, **shared)
+        is_list = typing.get_origin(annotation) is Sequence
+        command.add_argument(flag, type=kind, nargs="+" if is_list else None, **shared)
 
 
 def _values(function: Callable, options: argparse.Namespace) -> dict[str, object]:

@@ -22,7 +22,8 @@ def to_matrix(column: ArrowColumn) -> np.ndarray:
     if len(column) == 0:
         return np.empty((0, 0))
     if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
-        _, offsets, data = column.cast(pa.large_binary()).buffers()
+        column = column.cast(pa.large_binary())
+        _, offsets, data = column.buffers()
         start, stop = np.frombuffer(offsets, np.int64)[[column.offset, column.offset + len(column)]]
         return np.frombuffer(data, np.uint8)[start:stop].reshape(len(column), -1)
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)

@@ -34,14 +34,10 @@ def all_present(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
-def as_vector(names: Iterable[str]) -> Column:
-    """The columns as one `array<double>`."""
-    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})").cast("array<double>")
-
-
 def melt(columns: Mapping[str, Column], name: str, value: str) -> Column:
     """A generator of one (`name`, `value`) row per entry of `columns`."""
-    return F.inline(F.array(*(F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in columns.items())))
+    entries = (F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in columns.items())
+    return F.inline(F.array(*entries))
 
 
 def comparable(score: Column | str) -> Column:

@@ -1,5 +1,8 @@
 """Word tokens."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +18,10 @@ def tokens(text: Column) -> Column:
 def occurrences(words: Column, word: Column | str) -> Column:
     """How often `word` occurs in the array `words`."""
     return F.size(words) - F.size(F.array_remove(words, word))
+
+
+def known_words(documents: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For task code: the row and the vocabulary position of every known word in lists of words."""
+    rows = np.repeat(np.arange(len(documents)), pc.list_value_length(documents).fill_null(0).to_numpy())
+    positions = pc.index_in(documents.flatten(), vocabulary).fill_null(-1).to_numpy()
+    return rows[positions >= 0], positions[positions >= 0]

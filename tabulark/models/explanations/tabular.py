@@ -73,7 +73,7 @@ def explain_rows(
 
     binned = rows.selectExpr("id", f"{bin_numbers} AS bin_no").join(predict(rows), "id")
     return (
-        binned.repartition(parallelism(rows), "id")
+        binned.repartition(parallelism(rows))
         .withColumn("weight", in_slices(explain, "array<double>", "bin_no", "prediction", rows=1_000))
         .selectExpr("id", "posexplode(arrays_zip(bin_no, weight)) AS (feature_no, entry)")
         .select("id", "feature_no", "entry.*")
@@ -81,13 +81,19 @@ def explain_rows(
 
 
 def _even_draws(count: int, dimensions: int, seed: int) -> list[np.ndarray]:
-    """Uniform draws that fill the unit cube more evenly than independent ones: randomly shifted multiples of roots.
+    """Uniform draws that fill the unit cube more evenly than independent ones: Halton's, with scrambled digits.
 
     All rows share the samples, so their sampling error would not average out over the rows and has to be small.
     """
+    random, draws = np.random.default_rng(seed), []
     primes = (n for n in itertools.count(2) if all(n % divisor for divisor in range(2, n)))
-    shifts = np.random.default_rng(seed).random(dimensions)
-    return [(shift + np.arange(count) * np.sqrt(prime)) % 1 for shift, prime in zip(shifts, primes)]
+    for base in itertools.islice(primes, dimensions):
+        rest, position, width = np.arange(count), np.zeros(count), 1.0
+        while rest.any():
+            (rest, digit), width = np.divmod(rest, base), width / base
+            position += width * random.permutation(base)[digit]
+        draws.append(position + width * random.random(count))
+    return draws
 
 
 def _fit_bins(training: DataFrame, n_features: int) -> tuple[list[_FeatureBins], str]:

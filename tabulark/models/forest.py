@@ -29,7 +29,7 @@ from tabulark.runtime import local_frame
 from tabulark.sources.tables import Output
 
 GROVES = 8
-PLOT_ROWS = 50_000
+PLOT_ROWS = 30_000
 MAX_TRUNK_SAMPLE = 131_072
 
 _SAMPLED_ROWS_PER_PLOT = 4_096
@@ -64,7 +64,8 @@ class _Trunks:
         grower = TreeGrower(to_matrix(sample["features"]), sample["target"].to_numpy(), np.random.default_rng(seed))
         # A bootstrap sample holds 1 - 1/e of the rows that it is drawn from.
         sampled_per_plot = len(sample) * (1 - 1 / math.e) * plot_rows / n_rows
-        trees = grower.grow(GROVES, replace(rules, min_split_rows=max(math.ceil(sampled_per_plot), rules.min_split_rows)))
+        min_split_rows = max(math.ceil(sampled_per_plot), rules.min_split_rows)
+        trees = grower.grow(GROVES, replace(rules, min_split_rows=min_split_rows))
         n_plots = np.where(trees.left == LEAF, np.ceil(trees.rows / sampled_per_plot), 0).astype(int)
         return cls(trees._replace(gain=trees.gain * n_rows / len(sample)), n_plots)
 
@@ -75,20 +76,19 @@ class _Trunks:
         @F.arrow_udf("array<bigint>")
         def plots(features: pa.Array, lots: pa.Array) -> pa.Array:
             leaves = self.trees.leaves(to_matrix(features))
-            return to_lists(first_plots[leaves] + (lots.to_numpy()[:, None] >> 3 * np.arange(GROVES)) % self.n_plots[leaves])
+            lot_per_grove = lots.to_numpy()[:, None] >> 3 * np.arange(GROVES)
+            return to_lists(first_plots[leaves] + lot_per_grove % self.n_plots[leaves])
 
         if self.n_plots.sum() == GROVES == len(self.n_plots):
             return rows.withColumn("bucket", F.expr(f"explode(sequence(0L, {GROVES - 1}L))"))
         return rows.withColumn("bucket", F.explode(plots("features", lot)))
 
-    def by_plot(self, rows: DataFrame, lot: Column) -> GroupedData:
-        return self.route(rows, lot).withColumn("plot", F.col("bucket").cast("int")).repartitionById(
-            int(self.n_plots.sum()), "plot"
-        ).groupBy("plot")
+    def by_plot(self, rows: DataFrame) -> GroupedData:
+        """The rows grouped by `plot`, with a task for each."""
+        routed = self.route(rows, F.xxhash64("id")).withColumn("plot", F.col("bucket").cast("int"))
+        return routed.repartitionById(int(self.n_plots.sum()), "plot").groupBy("plot")
 
-    def finish(
-        self, plot: pa.Table, n_trees: int, rules: TreeRules, seed: int
-    ) -> Iterator[tuple[np.ndarray, Trees]]:
+    def finish(self, plot: pa.Table, n_trees: int, rules: TreeRules, seed: int) -> Iterator[tuple[np.ndarray, Trees]]:
         """Grow a plot's part of the trees of its grove, a few at a time, with their numbers in the forest."""
         number = plot["plot"][0].as_py()
         leaf = np.searchsorted(np.cumsum(self.n_plots), number, side="right")
@@ -120,13 +120,13 @@ class Forest:
             plot = pa.Table.from_batches(list(batches))
             n_features = len(plot["features"][0])
             for tree_nos, trees in trunks.finish(plot, settings.n_trees, settings.rules, seed):
-                about = {"bucket": [plot["bucket"][0]], "tree_nos": [tree_nos], "gains": [list(trees.gains(n_features))]}
-                yield pa.record_batch(about | _as_row(trees))
+                about = {"tree_nos": [tree_nos], "gains": [list(trees.gains(n_features))]}
+                yield pa.record_batch({"bucket": [plot["bucket"][0]], **about, **_as_row(trees)})
 
         schema = f"bucket bigint, tree_nos array<bigint>, gains array<array<double>>, {_NODE_SCHEMA}"
         trunk_row = pa.table({"n_plots": [trunks.n_plots], **_as_row(trunks.trees)})
         tables = {
-            "branches": trunks.by_plot(rows, F.xxhash64("id")).applyInArrow(grow, schema),
+            "branches": trunks.by_plot(rows).applyInArrow(grow, schema),
             "trunks": rows.sparkSession.createDataFrame(trunk_row),
         }
         return cls(trunks, output.write_all(tables)["branches"])
@@ -182,10 +182,10 @@ def held_out_predictions(
     in when they stop share their trees: a smaller forest is a prefix, and a stricter tree the top of a laxer one.
     Without training rows the result is empty.
     """
-    train = rows.where(~is_test)
-    if not (n_rows := train.count()):
+    training = rows.where(~is_test)
+    if not (n_rows := training.count()):
         return local_frame(rows.sparkSession, [], "id bigint, target double, predictions array<double>")
-    trunks = _Trunks.grow(train, n_rows, _strictest([settings.rules for settings in candidates]), plot_rows, seed)
+    trunks = _Trunks.grow(training, n_rows, _strictest([settings.rules for settings in candidates]), plot_rows, seed)
     families = {}
     for position, settings in enumerate(candidates):
         families.setdefault(settings.rules.min_leaf_rows, {})[position] = settings
@@ -205,9 +205,10 @@ def held_out_predictions(
                 for position, settings in family.items():
                     totals[:, position] += values[settings.rules] @ (tree_nos < settings.n_trees)
                     votes[:, position] += np.sum(tree_nos < settings.n_trees)
-        return pa.table({"id": test["id"], "target": test["target"], "totals": to_lists(totals), "votes": to_lists(votes)})
+        columns = [test["id"], test["target"], to_lists(totals), to_lists(votes)]
+        return pa.table(columns, ["id", "target", "totals", "votes"])
 
-    plots = trunks.by_plot(rows.select("id", "features", "target", is_test.alias("is_test")), F.xxhash64("id"))
+    plots = trunks.by_plot(rows.select("id", "features", "target", is_test.alias("is_test")))
     votes = plots.applyInArrow(grow_and_vote, "id bigint, target double, totals array<double>, votes array<double>")
     means = ", ".join(f"sum(totals[{i}]) / sum(votes[{i}])" for i in range(len(candidates)))
     return votes.groupBy("id", "target").agg(F.expr(f"array({means}) AS predictions"))

@@ -24,6 +24,7 @@ from tabulark.functions.geometry import (
 )
 from tabulark.functions.splits import uniform_draw
 from tabulark.operators.partials import merge_by_key, reduce_partitions
+from tabulark.runtime import spread
 
 SEEDING_POINTS = 2_048
 SEEDING_STARTS = 10
@@ -112,7 +113,7 @@ def mean_silhouettes(
                 sums[k] = sums[k] + distances @ (membership * weights[rows, None])
         return sums
 
-    totals = reduce_partitions(points.select("vector", "weight"), distance_sums, merge_by_key(np.add), {})
+    totals = reduce_partitions(spread(points.select("vector", "weight")), distance_sums, merge_by_key(np.add), {})
     scores = {k: _silhouettes(probes, totals[k], clustering) for k, clustering in clusterings.items()}
     return {k: float(np.average(score, weights=probe_weights)) for k, score in scores.items()}
 

@@ -158,7 +158,9 @@ def losses(outputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.nda
         return errors[:, 0] ** 2, 2 * errors
     log_probabilities, true_class = log_softmax(outputs), (np.arange(len(targets)), targets)
     gradient = np.exp(log_probabilities)
-    gradient[true_class] -= 1
+    # p - 1 as minus the other probabilities, which keeps its digits when p is close to 1.
+    gradient[true_class] = 0
+    gradient[true_class] = -gradient.sum(axis=1)
     return -log_probabilities[true_class], gradient
 
 

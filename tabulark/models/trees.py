@@ -78,12 +78,43 @@ class _Level(NamedTuple):
         return _Level(self.sizes[nodes], self.row[entries], self.weight[entries])
 
 
+class _NodeSorter:
+    """Orders the entries within all nodes at once, by sorting integers that pack (node, rank, offset in the node)."""
+
+    def __init__(self, level: _Level, n_ranks: int):
+        offset_bits = np.frexp(level.sizes - 1)[1].astype(np.int64)
+        spans = 1 << (offset_bits + n_ranks.bit_length())
+        kind = np.uint32 if spans.sum() <= 1 << 32 else np.int64
+        self.starts = np.repeat(level.starts, level.sizes)
+        self.offsets = np.arange(len(self.starts)) - self.starts
+        self.frame = (np.repeat(np.cumsum(spans) - spans, level.sizes) + self.offsets).astype(kind)
+        self.shift = np.repeat(offset_bits.astype(kind), level.sizes)
+        self.mask = (1 << self.shift) - 1
+
+    def sort(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries in order, and for each whether the next one has another rank."""
+        keys = np.sort(self.frame + (ranks << self.shift))
+        return self.starts + (keys & self.mask), (keys ^ np.roll(keys, -1)) > self.mask
+
+
+def _best_per_node(scores: np.ndarray, is_valid: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The position of each node's highest valid score, or -1.
+
+    Non-negative floats order like their bits, so the lowest bits can carry the position through one maximum.
+    """
+    mask = (1 << len(scores).bit_length()) - 1
+    packed = np.where(is_valid, scores.view(np.int64) & ~mask | np.arange(len(scores)), -1)
+    winners = np.maximum.reduceat(packed, starts)
+    return np.where(winners >= 0, winners & mask, -1)
+
+
 class TreeGrower:
     """Grows trees on bootstrap samples of one set of rows, all nodes of a level at once."""
 
     def __init__(self, features: np.ndarray, target: np.ndarray, random: np.random.Generator):
         self.features, self.target, self.random = features, target, random
-        self.ranks = np.concatenate([np.unique(column, return_inverse=True)[1] for column in features.T])
+        ranks = [np.unique(column, return_inverse=True)[1] for column in features.T]
+        self.ranks = np.concatenate(ranks).astype(np.uint32)
 
     def grow(self, count: int, rules: TreeRules, depth: int = 0) -> Trees:
         """`count` trees whose roots lie at `depth`."""
@@ -106,7 +137,7 @@ class TreeGrower:
         return Trees(*map(np.concatenate, zip(*levels)))
 
     def _choose_splits(self, level: _Level, mean: np.ndarray, is_open: np.ndarray, rules: TreeRules) -> tuple:
-        """Gain (-1 without a split), feature and threshold per node. A node draws features until some can split it."""
+        """Gain (negative without a split), feature and threshold per node. Features are drawn until one splits."""
         n_nodes, n_features = len(mean), self.features.shape[1]
         gain, feature, threshold = np.full(n_nodes, -1.0), np.zeros(n_nodes, int), np.zeros(n_nodes)
         order, width = np.zeros((n_nodes, n_features), int), rules.features_per_split or n_features
@@ -127,39 +158,30 @@ class TreeGrower:
         return orders[self.random.permutation(len(orders))[:count]]
 
     def _best_of(self, level: _Level, mean: np.ndarray, tried: np.ndarray, rules: TreeRules) -> tuple:
-        """The best split of each node among its row of `tried` features.
-
-        One sort of integers that pack (node, rank of the value, entry) orders all nodes at once. The residuals of a
-        node add up to 0, so their running sum starts afresh at every node.
-        """
-        sizes, starts, entries = level.sizes, level.starts, np.arange(len(level.row))
-        entry_bits, n = len(entries).bit_length(), len(self.target)
-        entry_mask = (1 << entry_bits) - 1
-        frame = np.repeat(np.arange(len(sizes)) << (entry_bits + n.bit_length()), sizes) | entries
-        residual = level.weight * (self.target[level.row] - np.repeat(mean, sizes))
+        """The best split of each node among its row of `tried` features."""
+        sizes, starts, n = level.sizes, level.starts, len(self.target)
+        sorter = _NodeSorter(level, n)
+        # One complex running sum serves weights and residuals. Residuals add up to 0 per node, so they need no reset.
+        amounts = level.weight * (1 + 1j * (self.target[level.row] - np.repeat(mean, sizes)))
         totals = np.add.reduceat(level.weight, starts)
         before, through = np.repeat(np.cumsum(totals) - totals, sizes), np.repeat(np.cumsum(totals), sizes)
-        rows_left = entries - np.repeat(starts, sizes) + 1
-        leaves_enough = np.minimum(rows_left, np.repeat(sizes, sizes) - rows_left)[:-1] >= rules.min_leaf_rows
-        gain, feature, edges = np.full(len(sizes), -1.0), np.zeros(len(sizes), int), np.zeros((2, len(sizes)), int)
+        smaller_side = np.minimum(sorter.offsets + 1, np.repeat(sizes, sizes) - sorter.offsets - 1)
+        is_allowed = smaller_side >= rules.min_leaf_rows
+        best, feature, edges = np.full(len(sizes), -1.0), np.zeros(len(sizes), int), np.zeros((2, len(sizes)), int)
         for candidate in tried.T:
-            keys = np.sort(frame | self.ranks[np.repeat(candidate * n, sizes) + level.row] << entry_bits)
-            order = keys & entry_mask
-            weight, lead = np.cumsum(level.weight[order]), np.cumsum(residual[order])
-            is_gap = np.append(leaves_enough & ((keys[1:] ^ keys[:-1]) > entry_mask), False)
-            scores = lead * lead / np.maximum((weight - before) * (through - weight), 1)
-            # Non-negative floats order like their bits, so the low bits can carry the position through the maximum.
-            packed = np.where(is_gap, scores.view(np.int64) & ~entry_mask | entries, -1)
-            winner = np.maximum.reduceat(packed, starts)
-            position = np.maximum(winner, 0) & entry_mask
-            better = (winner >= 0) & (scores[position] * totals > gain)
-            gain[better], feature[better] = (scores[position] * totals)[better], candidate[better]
-            edges[:, better] = level.row[order[position[better] + [[0], [1]]]]
-        below, above = self.features[edges, feature]
-        return gain, feature, np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
+            order, value_changes = sorter.sort(self.ranks.take(np.repeat(candidate * n, sizes) + level.row))
+            left = np.cumsum(amounts.take(order))
+            scores = left.imag**2 / np.maximum((left.real - before) * (through - left.real), 1)
+            cuts = _best_per_node(scores, value_changes & is_allowed, starts)
+            better = np.flatnonzero((cuts >= 0) & (scores[cuts] > best))
+            best[better], feature[better] = scores[cuts[better]], candidate[better]
+            edges[:, better] = order[cuts[better] + [[0], [1]]]
+        below, above = self.features[level.row[edges], feature]
+        return best * totals, feature, np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
 
     def _children(self, level: _Level, feature: np.ndarray, threshold: np.ndarray) -> _Level:
         parent = np.repeat(np.arange(len(feature)), level.sizes)
-        child = 2 * parent + (self.features[level.row, feature[parent]] > threshold[parent])
+        values = self.features.take(level.row * self.features.shape[1] + feature[parent])
+        child = 2 * parent + (values > threshold[parent])
         order = np.argsort(child, kind="stable")
         return _Level(np.bincount(child, minlength=2 * len(feature)), level.row[order], level.weight[order])

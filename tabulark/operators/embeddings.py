@@ -1,41 +1,34 @@
 """Text encoders: functions from rows with a unique `id` and a `text` to rows with `id` and `embedding`."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.arrow import to_lists
-from tabulark.functions.columns import sql_sum
-from tabulark.functions.text import tokens
-from tabulark.runtime import broadcast_if_small
+from tabulark.functions.arrow import contiguous, in_slices, to_lists, to_matrix
+from tabulark.functions.text import known_words, tokens
+from tabulark.runtime import MAX_BROADCAST_ROWS, fetch_if_small
 
 TextEncoder = Callable[[DataFrame], DataFrame]
 SentenceModel = Callable[[Sequence[str]], np.ndarray]
 
 
-def word_vector_encoder(word_vectors: DataFrame) -> TextEncoder:
+def word_vector_encoder(word_vectors: DataFrame, max_shared_words: int = MAX_BROADCAST_ROWS) -> TextEncoder:
     """Sum the vectors of all known words of a text and scale the sum to length 1; zero stays zero.
 
-    `word_vectors` has `token` and `embedding`. The result also counts each text's `n_known_tokens`.
+    `word_vectors` has `token` and `embedding`. The result also counts each text's `n_known_tokens`. A small vocabulary
+    is sent to the texts, which need no shuffle then; a large one is joined to their words.
     """
-    shortest, size = word_vectors.selectExpr("min(size(embedding))", "max(size(embedding))").first()
-    if not size or shortest != size:
+    vectors = word_vectors.select("token", "embedding")
+    if (small := fetch_if_small(vectors, max_shared_words)) is None:
+        return partial(_encode_by_join, vectors, len(vectors.first().embedding))
+    if len(set(pc.list_value_length(small["embedding"]).to_pylist())) != 1:
         raise ValueError("word vectors must exist and all have the same length")
-    vectors = broadcast_if_small(word_vectors.select("token", "embedding"))
-    sums = F.expr(f"array({', '.join(f'coalesce(sum(double(embedding[{i}])), 0D)' for i in range(size))})")
-    length = F.sqrt(F.expr(sql_sum([f"total[{i}] * total[{i}]" for i in range(size)])))
-    unit = F.expr("if(length = 0, total, transform(total, x -> x / length))")
-
-    def encode(texts: DataFrame) -> DataFrame:
-        words = texts.select("id", F.explode_outer(tokens(F.col("text"))).alias("token"))
-        known = F.count("embedding").cast("int").alias("n_known_tokens")
-        totals = words.join(vectors, "token", "left").groupBy("id").agg(known, sums.alias("total"))
-        return totals.withColumn("length", length).select("id", "n_known_tokens", unit.alias("embedding"))
-
-    return encode
+    return partial(_encode_by_lookup, contiguous(small["token"]), to_matrix(small["embedding"]).T.copy())
 
 
 def sentence_model_encoder(load_model: Callable[[], SentenceModel], batch_size: int = 256) -> TextEncoder:
@@ -49,3 +42,27 @@ def sentence_model_encoder(load_model: Callable[[], SentenceModel], batch_size:
                 yield to_lists(np.asarray(model(texts[start : start + batch_size].to_pylist()), float))
 
     return lambda texts: texts.select("id", embed("text").alias("embedding"))
+
+
+def _encode_by_lookup(vocabulary: pa.Array, dimensions: np.ndarray, texts: DataFrame) -> DataFrame:
+    def embed(documents: pa.Array) -> pa.Array:
+        rows, words = known_words(documents, vocabulary)
+        totals = np.column_stack([np.bincount(rows, values[words], len(documents)) for values in dimensions])
+        lengths = np.linalg.norm(totals, axis=1, keepdims=True)
+        counts, unit = np.bincount(rows, minlength=len(documents)), totals / np.where(lengths > 0, lengths, 1)
+        return pa.StructArray.from_arrays([counts.astype(np.int32), to_lists(unit)], ["n_known_tokens", "embedding"])
+
+    encoded = in_slices(embed, "n_known_tokens int, embedding array<double>", tokens(F.col("text")), rows=10_000)
+    return texts.select("id", encoded.alias("encoded")).select("id", "encoded.*")
+
+
+def _encode_by_join(vectors: DataFrame, size: int, texts: DataFrame) -> DataFrame:
+    sums = ", ".join(f"coalesce(sum(double(embedding[{i}])), 0D)" for i in range(size))
+    return (
+        texts.select("id", F.explode_outer(tokens(F.col("text"))).alias("token"))
+        .join(vectors, "token", "left")
+        .groupBy("id")
+        .agg(F.count("embedding").cast("int").alias("n_known_tokens"), F.expr(f"array({sums}) AS total"))
+        .withColumn("length", F.expr("sqrt(aggregate(total, 0D, (sum, x) -> sum + x * x))"))
+        .selectExpr("id", "n_known_tokens", "if(length = 0, total, transform(total, x -> x / length)) AS embedding")
+    )

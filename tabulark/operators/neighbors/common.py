@@ -1,12 +1,13 @@
 """Steps that all searches share. Each puts rows into buckets so that every pair it could need shares one."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.operators.ranking import top_per_group
-from tabulark.runtime import broadcast_if_small
+from tabulark.runtime import broadcast_if_small, checkpoint, concurrently
 
 
 def within_reach(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -20,19 +21,24 @@ def within_reach(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame,
     )
 
 
-def in_one_bucket(rows: DataFrame) -> DataFrame:
-    """For searches whose candidates were counted and fit one tile."""
-    return rows.withColumn("bucket", F.lit(0).cast("long"))
-
-
 def only_ids(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
     """The rows whose `id` is in `ids`, or all rows without it."""
     return rows if ids is None else rows.join(ids.select("id").distinct(), "id", "left_semi")
 
 
-def without_spare_copies(rows: DataFrame, content: Sequence[Column | str], k: int) -> DataFrame:
-    """Of rows with equal content, only the k + 1 lowest ids can be among anyone's k nearest."""
-    return top_per_group(rows, content, ["id"], k + 1, "_copy_no").drop("_copy_no")
+class Candidates(NamedTuple):
+    """The `rows` that can be someone's neighbour, their number, and the number of rows that they were taken from."""
+
+    rows: DataFrame
+    size: int
+    n_points: int
+
+    @classmethod
+    def among(cls, points: DataFrame, content: Sequence[str], k: int) -> "Candidates":
+        """Of points with equal `content`, only the k + 1 lowest ids can be among anyone's k nearest."""
+        # The hash comes first so that sorting rarely has to compare whole arrays.
+        rows = checkpoint(top_per_group(points, [F.xxhash64(*content), *content], ["id"], k + 1).drop("rank_no"))
+        return cls(rows, *concurrently(points.sparkSession, [rows.count, points.count]))
 
 
 def neighbor_schema(rows: DataFrame) -> str:

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from tabulark.functions.arrow import list_entries, to_matrix
 from tabulark.operators.filled_matrix import FilledMatrix
 from tabulark.operators.neighbors import common
+from tabulark.operators.neighbors.common import Candidates
 from tabulark.operators.neighbors.scoring import TIE_WIDTH, SparseRows, nearest_pairs, sparse_products
 from tabulark.operators.partials import reduce_partitions
 from tabulark.operators.ranking import top_per_group
-from tabulark.operators.tiles import TileSize, score_in_tiles
+from tabulark.operators.tiles import TileSize, score_against_few, score_in_tiles
 from tabulark.runtime import checkpoint, local_frame
 
 MAX_GROUPS = 100
@@ -53,11 +54,10 @@ def nearest_filled_rows(
     members, items, n_groups = _base_vectors(matrix, long_row_cells)
     bases = _measure_bases(items, n_groups)
     rows = checkpoint(_deviations(members, matrix.own_cells, items, bases))
-    candidates = checkpoint(common.without_spare_copies(rows, ["group", "codes", "deltas"], k))
+    candidates, n_candidates, n_rows = Candidates.among(rows, ["group", "codes", "deltas"], k)
     score, schema = partial(_score_tile, gaps=bases.gaps, k=k), f"{common.neighbor_schema(rows)}, metric string"
-    if candidates.count() <= tile.candidates:
-        found = score_in_tiles(common.in_one_bucket(rows), common.in_one_bucket(candidates), score, schema, tile)
-        return common.rank_neighbors(found, k, ["metric"])
+    if n_candidates <= tile.candidates:
+        return common.rank_neighbors(score_against_few(rows, candidates, n_rows, score, schema, tile), k, ["metric"])
 
     def search(*postings: DataFrame) -> DataFrame:
         left, right = (side.select("id", "bucket").join(rows, "id") for side in postings)

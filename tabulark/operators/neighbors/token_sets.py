@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import list_entries
 from tabulark.operators.neighbors import common
+from tabulark.operators.neighbors.common import Candidates
 from tabulark.operators.neighbors.scoring import (
     TIE_WIDTH,
     SparseRows,
@@ -24,7 +25,7 @@ from tabulark.operators.neighbors.scoring import (
     same_bucket,
     sparse_products,
 )
-from tabulark.operators.tiles import TileSize, score_in_tiles
+from tabulark.operators.tiles import TileSize, score_against_few, score_in_tiles
 from tabulark.runtime import broadcast_if_small, checkpoint
 
 # A first look in the buckets of this many of a query's rarest tokens bounds the distance of its k-th neighbour.
@@ -35,21 +36,19 @@ def nearest_sets(rows: DataFrame, k: int, query_ids: DataFrame | None = None, ti
     """The k nearest sets of every set, or of those in `query_ids`. Two empty sets are at distance 0."""
     # With one token of their own, empty sets are equal to each other and share nothing with the rest.
     sets = _rarest_first(rows.withColumn("tokens", F.expr("if(size(tokens) > 0, tokens, array(''))")))
-    queries, candidates = common.only_ids(sets, query_ids), checkpoint(common.without_spare_copies(sets, ["codes"], k))
-
-    def search(left: DataFrame, right: DataFrame) -> DataFrame:
-        return score_in_tiles(left, right, partial(_nearest_in_tile, k=k), common.neighbor_schema(sets), tile)
-
-    if candidates.count() <= tile.candidates:
-        found = search(common.in_one_bucket(queries), common.in_one_bucket(candidates))
-    else:
-        postings = _from_bucket_on(_postings(candidates, F.col("size")))
-        scouted = search(_from_bucket_on(_postings(queries, F.lit(_SCOUTING_TOKENS))), postings)
-        bounded = checkpoint(common.with_radius(queries, scouted, k, 1.0))
-        # A neighbour that lacks a query's first i tokens is at least i / size away.
-        leading = F.floor((F.col("radius") + TIE_WIDTH) * F.col("size")) + 1
-        found = search(_from_bucket_on(_postings(bounded, leading)), postings)
-    strangers = common.lowest_ids_as_neighbors(queries, candidates, k, 1.0)
+    queries, candidates = common.only_ids(sets, query_ids), Candidates.among(sets, ["codes"], k)
+    scoring = partial(_nearest_in_tile, k=k), common.neighbor_schema(sets), tile
+    if candidates.size <= tile.candidates:
+        return common.rank_neighbors(score_against_few(queries, candidates.rows, candidates.n_points, *scoring), k)
+
+    def search(chosen: DataFrame, leading: Column) -> DataFrame:
+        sides = _postings(chosen, leading), _postings(candidates.rows, F.col("size"))
+        return score_in_tiles(*map(_from_bucket_on, sides), *scoring)
+
+    bounded = checkpoint(common.with_radius(queries, search(queries, F.lit(_SCOUTING_TOKENS)), k, 1.0))
+    # A neighbour that lacks a query's first i tokens is at least i / size away.
+    found = search(bounded, F.floor((F.col("radius") + TIE_WIDTH) * F.col("size")) + 1)
+    strangers = common.lowest_ids_as_neighbors(bounded.where("radius = 1"), candidates.rows, k, 1.0)
     return common.rank_neighbors(found.unionByName(strangers), k)
 
 
@@ -79,7 +78,7 @@ def similar_set_pairs(rows: DataFrame, min_similarity: float = 0.5, tile: TileSi
 def _rarest_first(rows: DataFrame) -> DataFrame:
     """The non-empty sets with their `size` and their tokens as integer `codes`, the rarest first."""
     members = rows.select("id", F.explode(F.array_distinct("tokens")).alias("token"))
-    vocabulary = checkpoint(members.groupBy("token").count().withColumn("code", F.monotonically_increasing_id()))
+    vocabulary = members.groupBy("token").count().withColumn("code", F.monotonically_increasing_id())
     ordered = F.sort_array(F.collect_list(F.struct("count", "code")))
     sets = members.join(broadcast_if_small(vocabulary), "token").groupBy("id").agg(ordered["code"].alias("codes"))
     return checkpoint(sets.withColumn("size", F.size("codes")))

@@ -21,8 +21,9 @@ from tabulark.functions.arrow import to_matrix
 from tabulark.functions.geometry import in_blocks, nearest_centre, recentre, squared_distances, squared_lengths
 from tabulark.functions.splits import uniform_draw
 from tabulark.operators.neighbors import common
+from tabulark.operators.neighbors.common import Candidates
 from tabulark.operators.neighbors.scoring import TIE_WIDTH, nearest_pairs
-from tabulark.operators.tiles import TileSize, score_in_tiles
+from tabulark.operators.tiles import TileSize, score_against_few, score_in_tiles
 from tabulark.runtime import MAX_BROADCAST_BYTES, checkpoint
 
 METRICS = ("euclidean", "cosine")
@@ -85,16 +86,15 @@ class _CellIndex:
 
     def __init__(self, points: DataFrame, k: int, metric: str, tile: TileSize):
         self.k, self.metric, self.tile = k, metric, tile
-        candidates = checkpoint(common.without_spare_copies(points.select("id", "vector"), ["vector"], k))
-        self.size = candidates.count()
+        self.score, self.schema = partial(_score_tile, k=k, metric=metric), common.neighbor_schema(points)
+        self.candidates, self.size, self.n_points = Candidates.among(points.select("id", "vector"), ["vector"], k)
         self.cells = None
         if self.size <= tile.candidates:
-            self.candidates = common.in_one_bucket(candidates)
             return
         context = points.sparkSession.sparkContext
-        pivots = _choose_pivots(candidates, self.size, tile)
+        pivots = _choose_pivots(self.candidates, self.size, tile)
         self.home = _home_cell(context.broadcast(pivots))
-        placed = checkpoint(candidates.withColumn("home", self.home).select("id", "vector", "home.*"))
+        placed = checkpoint(self.candidates.withColumn("home", self.home).select("id", "vector", "home.*"))
         measured = placed.groupBy("bucket").agg(F.count("*"), F.max("offset")).toArrow().sort_by("bucket")
         buckets, sizes, radii = (column.to_numpy() for column in measured.columns)
         self.candidates = placed.drop("offset")
@@ -102,7 +102,7 @@ class _CellIndex:
 
     def search_exactly(self, queries: DataFrame) -> DataFrame:
         if self.cells is None:
-            return self._search(common.in_one_bucket(queries))
+            return score_against_few(queries, self.candidates, self.n_points, self.score, self.schema, self.tile)
         queries = checkpoint(queries.withColumn("bucket", self.home["bucket"]))
         at_home = checkpoint(self._search(queries))
         bounded = common.with_radius(queries, at_home, self.k, math.inf)
@@ -113,7 +113,7 @@ class _CellIndex:
 
     def search_nearby_cells(self, queries: DataFrame, recall: float) -> DataFrame:
         if self.cells is None:
-            return self._search(common.in_one_bucket(queries))
+            return self.search_exactly(queries)
         rule = partial(_nearest_cells, min_rows=self.k + 1)
         return self._search_cells(queries, _cells_by_rule(self.cells, rule, F.lit(self._probes_for(recall))))
 
@@ -135,8 +135,7 @@ class _CellIndex:
         return self._search(routed.withColumn("bucket", F.explode("bucket")))
 
     def _search(self, queries: DataFrame) -> DataFrame:
-        score = partial(_score_tile, k=self.k, metric=self.metric)
-        return score_in_tiles(queries, self.candidates, score, common.neighbor_schema(queries), self.tile)
+        return score_in_tiles(queries, self.candidates, self.score, self.schema, self.tile)
 
 
 def _on_unit_sphere(points: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ all rows simply spans a third of the slices. The sample only decides which task
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulark.runtime import local_frame, parallelism
+from tabulark.runtime import cached, local_frame, parallelism
 
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 20_000
 MAX_BOUNDARIES = 65_535
 
 
@@ -25,12 +27,9 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`, a struct of the `order` and `carry` columns of the row before it with the same `keys`.
 
-    Rows that agree in `keys` and `order` are copies and come out once. The whole operator is a single shuffle.
+    Rows that agree in `keys` and `order` are copies and come out once. The rows are shuffled once.
     """
-    rows = df.withColumns({"_slice": F.lit(0), "_is_context": F.lit(False)})
-    boundaries, n_boundaries = _sample_boundaries(df, [*keys, *order], 1 / rows_per_slice)
-    if n_boundaries:
-        rows = _with_context(df, boundaries, n_boundaries, [*keys, *order])
+    rows = _Slices(df, [*keys, *order], 1 / rows_per_slice).with_context(df)
     previous = F.lag(F.struct(*order, *carry)).over(Window.partitionBy("_slice", *keys).orderBy(*order))
     is_copy = F.struct(*order).eqNullSafe(F.struct(*(F.col("previous")[name].alias(name) for name in order)))
     is_wanted = ~F.col("_is_context") & (F.col("previous").isNull() | ~is_copy)
@@ -42,8 +41,7 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows from 1 by ascending `order`, which must identify a row. `df` is read more than once."""
     fraction = max(1 / rows_per_slice, 2 * parallelism(df) / max(df.count(), 1))
-    boundaries, n_boundaries = _sample_boundaries(df.select(*order), order, fraction)
-    sliced = _with_slice(df, boundaries, n_boundaries, order).drop("_is_boundary")
+    sliced = _Slices(df.select(*order), order, fraction).locate(df)
     sizes = sorted(sliced.groupBy("_slice").count().collect())
     starts = accumulate((size for _, size in sizes), initial=0)
     offsets = local_frame(df.sparkSession, zip((number for number, _ in sizes), starts), "_slice int, _offset bigint")
@@ -52,43 +50,53 @@ def number_rows(
 
 
 def with_block_fold(df: DataFrame, order: Sequence[str], folds: int, name: str = "fold") -> DataFrame:
-    """Cut the ordered rows into consecutive folds, numbered from 0. The first folds take the spare rows."""
-    size, spare = divmod(df.count(), folds)
-    ends = accumulate(size + (fold < spare) for fold in range(folds - 1))
-    fold = sum(((F.col("_row_no") > end).cast("int") for end in ends), F.lit(0))
-    return number_rows(df, order, "_row_no").withColumn(name, fold).drop("_row_no")
-
-
-def _sample_boundaries(df: DataFrame, order: Sequence[str], fraction: float) -> tuple[DataFrame, int]:
-    """At most `MAX_BOUNDARIES` distinct rows. They are fixed here so that a retried task cuts in the same places."""
-    sample = df.sample(min(fraction, 1.0), seed=0).dropDuplicates(list(order))
-    rows = sample.orderBy(F.xxhash64(*order)).limit(MAX_BOUNDARIES).toArrow()
-    return df.sparkSession.createDataFrame(rows, df.schema), rows.num_rows
-
+    """Cut the ordered rows into consecutive folds, numbered from 0. The first folds take the spare rows.
 
-def _with_slice(df: DataFrame, boundaries: DataFrame, n_boundaries: int, order: Sequence[str]) -> DataFrame:
-    """Add `_slice`, the number of boundaries before the row, by a binary search that stays in generated code."""
-    position = F.struct(*order)
-    cuts = boundaries.coalesce(1).agg(F.sort_array(F.collect_list(position))).scalar()
-    rows = df.withColumns({"_cuts": cuts, "_position": position, "_slice": F.lit(0)})
-    for power in reversed(range(n_boundaries.bit_length())):
-        probe = f"_slice + {1 << power}"
-        rows = rows.withColumn("_slice", F.expr(f"if(try_element_at(_cuts, {probe}) < _position, {probe}, _slice)"))
-    return rows.select(*df.columns, "_slice", F.expr("get(_cuts, _slice) <=> _position").alias("_is_boundary"))
-
-
-def _with_context(df: DataFrame, boundaries: DataFrame, n_boundaries: int, order: Sequence[str]) -> DataFrame:
-    """Slice the rows so that each boundary closes its own slice and opens the next as context.
-
-    Copies of a boundary are left out before the shuffle. A row with very many copies is certain to be a boundary, so
-    its copies never reach one task.
+    Only the `order` columns are numbered, to find where each fold ends; the rows themselves are not shuffled.
     """
-    # A generator rather than a filter: a filter would be pushed below the search and inline it exponentially.
-    unless_boundary = F.explode(F.when(~F.col("_is_boundary"), F.array(F.lit(False))))
-    inner = _with_slice(df, boundaries, n_boundaries, order).withColumn("_is_context", unless_boundary)
-    edges = (
-        _with_slice(boundaries, boundaries, n_boundaries, order)
-        .withColumn("_is_context", F.explode(F.lit([False, True])))
-        .withColumn("_slice", F.col("_slice") + F.col("_is_context").cast("int"))
-    )
-    return inner.unionByName(edges)
+    size, spare = divmod(df.count(), folds)
+    ends = set(accumulate(size + (fold < spare) for fold in range(folds - 1)))
+    last_rows = number_rows(df.select(*order), order).where(F.col("row_no").isin(ends)).select(*order).collect()
+    is_past = (F.struct(*order) > F.struct(*(F.lit(row[key]).alias(key) for key in order)) for row in last_rows)
+    return df.withColumn(name, sum((test.cast("int") for test in is_past), F.lit(0)))
+
+
+class _Slices:
+    """At most `MAX_BOUNDARIES` sampled rows in order. They are fixed here, so that retried tasks cut alike."""
+
+    def __init__(self, df: DataFrame, order: Sequence[str], fraction: float):
+        self.spark, self.order = df.sparkSession, list(order)
+        with cached(df.sample(min(fraction, 1.0), seed=0)) as sample:
+            size = sample.count()
+            thinned = sample.sample(min(MAX_BOUNDARIES / 2 / max(size, 1), 1.0), seed=1 << 32)
+            ordered = thinned.dropDuplicates(self.order).orderBy(self.order)
+            self.boundaries = ordered.limit(min(size, MAX_BOUNDARIES)).toArrow()
+
+    def locate(self, df: DataFrame) -> DataFrame:
+        """Add `_slice`, the number of boundaries before the row, by a binary search that stays in generated code."""
+        positions = self.boundaries.select(self.order).to_pylist()
+        cuts = local_frame(self.spark, [(positions,)], f"cuts array<struct<{df.select(self.order).schema.toDDL()}>>")
+        rows = df.withColumns({"_cuts": cuts.scalar(), "_position": F.struct(self.order), "_slice": F.lit(0)})
+        for power in reversed(range(len(positions).bit_length())):
+            probe = f"_slice + {1 << power}"
+            rows = rows.withColumn("_slice", F.expr(f"if(try_element_at(_cuts, {probe}) < _position, {probe}, _slice)"))
+        return rows.select(*df.columns, "_slice", F.expr("get(_cuts, _slice) <=> _position AS _is_boundary"))
+
+    def with_context(self, df: DataFrame) -> DataFrame:
+        """Slice the rows so that each boundary closes its own slice and, marked `_is_context`, opens the next.
+
+        Copies of a boundary are left out before the shuffle. A row with very many copies is certain to be sampled, so
+        its copies never meet in one task.
+        """
+        if not (count := len(self.boundaries)):
+            return df.withColumns({"_slice": F.lit(0), "_is_context": F.lit(False)})
+        # A generator rather than a filter: a filter would be pushed below the search and inline it exponentially.
+        unless_boundary = F.expr("explode(if(_is_boundary, NULL, array(false))) AS _is_context")
+        inner = self.locate(df).select(*df.columns, "_slice", unless_boundary)
+        is_context = np.repeat([False, True], count)
+        edges = (
+            pa.concat_tables([self.boundaries] * 2)
+            .append_column("_slice", pa.array(np.tile(np.arange(count), 2) + is_context))
+            .append_column("_is_context", pa.array(is_context))
+        )
+        return inner.union(self.spark.createDataFrame(edges, inner.schema))

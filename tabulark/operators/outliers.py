@@ -63,8 +63,9 @@ def box_statistics(
 ) -> DataFrame:
     """The numbers of a box plot for each of `series`. A series without values has zero counts and otherwise nulls."""
     inside = F.when(F.col("is_inside"), F.col("value"))
-    reach = _with_fences(values, fences).groupBy("series")
-    whiskers = {row[0]: row[1:] for row in reach.agg(F.min(inside), F.max(inside), F.count_if(inside.isNull())).collect()}
+    by_series = _with_fences(values, fences).groupBy("series")
+    reach = by_series.agg(F.min(inside), F.max(inside), F.count_if(inside.isNull()))
+    whiskers = {row[0]: row[1:] for row in reach.collect()}
 
     def box(name: str) -> tuple:
         if name not in summaries:

@@ -36,7 +36,7 @@ def empty_columns(df: DataFrame) -> list[str]:
 
 
 def compare_columns(df: DataFrame, pairs: Sequence[tuple[str, str]], key: str) -> DataFrame:
-    """Per pair of columns, the number of rows where they differ and the lowest `key` among them. Two nulls are equal."""
+    """Per pair of columns, in how many rows they differ and the lowest `key` among those. Two nulls are equal."""
 
     def comparison(left: str, right: str) -> Column:
         differs = ~F.col(quoted(left)).eqNullSafe(F.col(quoted(right)))

@@ -7,7 +7,7 @@ are still too full are sketched again, and every pass narrows them more than a h
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -87,8 +87,8 @@ def summarize_exactly(
         return below + (above - below) * (position % 1)
 
     return {
-        series: Summary(s.n, s.mean, s.std, s.low, s.high, tuple(interpolate(series, p * (s.n - 1)) for p in probabilities))
-        for series, s in sketched.items()
+        series: replace(summary, quantiles=tuple(interpolate(series, p * (summary.n - 1)) for p in probabilities))
+        for series, summary in sketched.items()
     }
 
 

@@ -7,12 +7,15 @@ The chosen terms are few, so weighing the documents is a pass without a shuffle.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.columns import sql_double, sql_string
-from tabulark.functions.text import occurrences
+from tabulark.functions.arrow import in_slices, to_lists
+from tabulark.functions.text import known_words, occurrences
 from tabulark.operators.ranking import top_overall
+from tabulark.runtime import local_frame
 
 
 def frequent_terms(documents: DataFrame, n_terms: int) -> DataFrame:
@@ -23,8 +26,8 @@ def frequent_terms(documents: DataFrame, n_terms: int) -> DataFrame:
 
 def frequent_term_rarities(documents: DataFrame, n_terms: int) -> dict[str, float]:
     """The inverse document frequency of each of the `n_terms` commonest terms, the commonest first."""
-    total = documents.count()
-    return {row.term: math.log(total / row.n_documents) for row in frequent_terms(documents, n_terms).collect()}
+    total, leaders = documents.count(), _term_counts(documents).orderBy(F.desc("n_occurrences"), "term").limit(n_terms)
+    return {row.term: math.log(total / row.n_documents) for row in leaders.collect()}
 
 
 def term_rarities(documents: DataFrame, terms: Sequence[str]) -> dict[str, float]:
@@ -33,21 +36,28 @@ def term_rarities(documents: DataFrame, terms: Sequence[str]) -> dict[str, float
     return {term: math.log(total / count) if count else 0.0 for term, count in zip(terms, having)}
 
 
-def with_term_weights(documents: DataFrame, rarities: Mapping[str, float]) -> DataFrame:
-    """Add `weights`: for every term in order, present or not, a struct of `term`, `n_occurrences` and `weight`."""
-    listed = ", ".join(f"struct({sql_string(term)}, {sql_double(rarity)})" for term, rarity in rarities.items())
-    vocabulary = F.expr(f"array({listed})").cast("array<struct<term: string, rarity: double>>")
-    counted = F.transform(vocabulary, lambda entry: entry.withField("n", occurrences(F.col("tokens"), entry["term"])))
-    length = F.greatest(F.size("tokens"), F.lit(1))
-    weights = F.transform(
-        counted,
-        lambda entry: F.struct(
-            entry["term"].alias("term"),
-            entry["n"].alias("n_occurrences"),
-            (entry["n"] / length * entry["rarity"]).alias("weight"),
-        ),
+def term_weights(documents: DataFrame, rarities: Mapping[str, float], keep_absent: bool = False) -> DataFrame:
+    """Rows of `id`, `term`, `n_occurrences`, `n_tokens` and `weight`, for the terms that occur or for all of them."""
+    vocabulary = local_frame(documents.sparkSession, rarities.items(), "term string, rarity double")
+    terms = F.lit(list(rarities)) if keep_absent else F.array_distinct("tokens")
+    return (
+        documents.select("id", "tokens", F.explode(terms).alias("term"))
+        .join(F.broadcast(vocabulary), "term")
+        .withColumns({"n_occurrences": occurrences(F.col("tokens"), F.col("term")), "n_tokens": F.size("tokens")})
+        .selectExpr("id", "term", "n_occurrences", "n_tokens", "n_occurrences / greatest(n_tokens, 1) * rarity weight")
     )
-    return documents.withColumn("weights", weights)
+
+
+def term_weight_vector(rarities: Mapping[str, float]) -> Column:
+    """The weights of all the terms in order, as one array per document."""
+    vocabulary, factors = pa.array(list(rarities), pa.string()), np.array(list(rarities.values()))
+
+    def weigh(documents: pa.Array, lengths: pa.Array) -> pa.Array:
+        counts = np.zeros((len(documents), len(factors)))
+        np.add.at(counts, known_words(documents, vocabulary), 1)
+        return to_lists(counts / np.maximum(lengths.to_numpy(), 1)[:, None] * factors)
+
+    return in_slices(weigh, "array<double>", "tokens", F.size("tokens"), rows=10_000)
 
 
 def _term_counts(documents: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tabulark.runtime import MAX_BROADCAST_ROWS, checkpoint, local_frame, parallelism
+from tabulark.runtime import broadcast_if_small, local_frame, parallelism
 
 MAX_PAIRS_PER_TASK = 500_000_000
 
@@ -36,38 +36,55 @@ def score_in_tiles(
 
     Both sides need an `id` that is unique within a bucket. They are read twice: once to count, once to score.
     """
-    layout = checkpoint(_bucket_layout(queries, candidates, tile))
-    totals = layout.selectExpr(
-        "count(*) AS buckets",
-        "sum(if(_is_small, _queries + _candidates, 0)) AS packed_rows",
-        "sum(if(_is_small, 0, _query_chunks * _candidate_chunks)) AS tiles",
-        "sum(double(_queries) * _candidates) AS pairs",
+    layout = broadcast_if_small(_bucket_layout(queries, candidates, tile))
+    packed_rows, tiles, pairs = layout.selectExpr(
+        "sum(if(_is_small, _queries + _candidates, 0))",
+        "sum(if(_is_small, 0, _query_chunks * _candidate_chunks))",
+        "sum(double(_queries) * _candidates)",
     ).first()
-    if not totals.buckets:
+    if not pairs:
         return local_frame(queries.sparkSession, [], schema)
-    packs = math.ceil(totals.packed_rows / tile.queries)
-    pairs = totals.pairs + packs * (tile.queries / 2) ** 2
-    tasks = max(min(totals.tiles + packs, parallelism(queries)) * 2, math.ceil(pairs / MAX_PAIRS_PER_TASK))
-    layout = layout.withColumn("_grid", F.expr(f"if(_is_small, xxhash64(pmod(hash(bucket), {packs or 1})), bucket)"))
-    if totals.buckets <= MAX_BROADCAST_ROWS:
-        layout = F.broadcast(layout)
+    packs = math.ceil(packed_rows / tile.queries)
+    work = pairs + packs * (tile.queries / 2) ** 2
+    tasks = max(min(tiles + packs, 2 * parallelism(queries)), math.ceil(work / MAX_PAIRS_PER_TASK))
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        return (
-            rows.join(layout, "bucket")
-            .withColumn(f"_{own}_chunk", F.pmod(F.xxhash64("id"), f"_{own}_chunks"))
-            .withColumn(f"_{other}_chunk", F.expr(f"explode(sequence(0L, _{other}_chunks - 1))"))
-            # Fresh names keep the two sides apart when both come from one table.
-            .selectExpr(*(f"{name} AS {name}" for name in (*_TILE, *rows.columns)))
-            .repartition(tasks, *_TILE)
-            .groupBy(*_TILE)
+        placed = rows.join(layout, "bucket").selectExpr(
+            f"if(_is_small, xxhash64(pmod(hash(bucket), {packs or 1})), bucket) AS _grid",
+            f"pmod(xxhash64(id), _{own}_chunks) AS _{own}_chunk",
+            f"explode(sequence(0L, _{other}_chunks - 1)) AS _{other}_chunk",
+            *_fresh_columns(rows),
         )
+        return placed.repartition(tasks, *_TILE).groupBy(*_TILE)
 
+    return _score(tiled(queries, "query", "candidate"), tiled(candidates, "candidate", "query"), score, schema)
+
+
+def score_against_few(
+    queries: DataFrame, candidates: DataFrame, n_queries: int, score: TileScorer, schema: str, tile: TileSize
+) -> DataFrame:
+    """For candidates that were counted and fit one tile: apply `score` to each chunk of queries with all of them."""
+    chunks = max(math.ceil(n_queries / tile.queries), 1)
+    tasks = max(min(chunks, parallelism(queries)), math.ceil(n_queries * tile.candidates / MAX_PAIRS_PER_TASK))
+
+    def chunked(rows: DataFrame, chunk: str) -> GroupedData:
+        placed = rows.selectExpr(f"{chunk} AS _chunk", "0L AS bucket", *_fresh_columns(rows))
+        return placed.repartitionById(tasks, "_chunk").groupBy("_chunk")
+
+    left = chunked(queries, f"int(pmod(xxhash64(id), {chunks}))")
+    return _score(left, chunked(candidates, f"explode(sequence(0, {chunks - 1}))"), score, schema)
+
+
+def _score(queries: GroupedData, candidates: GroupedData, score: TileScorer, schema: str) -> DataFrame:
     def score_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         return score(left, right) if len(left) and len(right) else pa.table({})
 
-    both_sides = tiled(queries, "query", "candidate").cogroup(tiled(candidates, "candidate", "query"))
-    return both_sides.applyInArrow(score_tile, schema)
+    return queries.cogroup(candidates).applyInArrow(score_tile, schema)
+
+
+def _fresh_columns(rows: DataFrame) -> list[str]:
+    """Aliases keep the two sides of a tile apart when both come from one table."""
+    return [f"{name} AS {name}" for name in rows.columns]
 
 
 def _bucket_layout(queries: DataFrame, candidates: DataFrame, tile: TileSize) -> DataFrame:

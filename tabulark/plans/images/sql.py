@@ -1,4 +1,4 @@
-"""What the image jobs without a network return, stated in DuckDB's SQL. The tests compare each job with its statement."""
+"""What the image jobs without a network return, in DuckDB's SQL. The tests compare each job with its statement."""
 
 _DECODED = """
 checked AS (
@@ -16,7 +16,8 @@ images AS (
 DECODED_RECORDS = f"""
 WITH {_DECODED}
 SELECT record_no, status, image_id, images.label, pixels,
-       if(status = 'ok', [list_sum(bytes[c * 4096 + 1 : (c + 1) * 4096])::BIGINT FOR c IN range(3)], NULL) AS channel_sums
+       if(status = 'ok', [list_sum(bytes[c * 4096 + 1 : (c + 1) * 4096])::BIGINT FOR c IN range(3)], NULL)
+           AS channel_sums
 FROM checked LEFT JOIN images USING (record_no)
 """
 

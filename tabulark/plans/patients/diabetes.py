@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.jobs import job
 from tabulark.functions.columns import all_present
 from tabulark.functions.splits import is_held_out
+from tabulark.jobs import job
 from tabulark.models.explanations.tabular import N_SAMPLES, explain_rows
 from tabulark.models.forest import Forest, ForestSettings
 from tabulark.models.holdout import Holdout
@@ -85,7 +85,8 @@ def diabetes_local_explanations(
     if forest := _saved_or_new_forest(rows, forest_dir):
         test, train = rows.where(is_held_out("id")), rows.where(~is_held_out("id"))
         weights = explain_rows(test, train, forest.predict, len(MEASUREMENTS), n_samples)
-        table = weights.select("id", F.lit(list(MEASUREMENTS))[F.col("feature_no")], "bin_no", "weight").toDF(*table.columns)
+        feature = F.lit(list(MEASUREMENTS))[F.col("feature_no")]
+        table = weights.select("id", feature, "bin_no", "weight").toDF(*table.columns)
     return Output(spark, output_dir, "diabetes_local_explanations").write("explanations", table)
 
 

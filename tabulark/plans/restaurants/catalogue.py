@@ -8,16 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.jobs import job
-from tabulark.functions.columns import all_present, comparable, melt
+from tabulark.functions.columns import all_present, comparable
 from tabulark.functions.text import tokens
+from tabulark.jobs import job
 from tabulark.operators.embeddings import TextEncoder, word_vector_encoder
 from tabulark.operators.encoding import Encoding
 from tabulark.operators.neighbors.token_sets import similar_set_pairs
 from tabulark.operators.neighbors.vectors import approximate_nearest_vectors
 from tabulark.operators.ranking import first_per_group
-from tabulark.operators.terms import frequent_term_rarities, frequent_terms, term_rarities, with_term_weights
-from tabulark.runtime import checkpoint
+from tabulark.operators.terms import (
+    frequent_term_rarities,
+    frequent_terms,
+    term_rarities,
+    term_weight_vector,
+    term_weights,
+)
+from tabulark.runtime import checkpoint, local_frame
 from tabulark.sources.tables import Output, load
 
 PLACE_NUMBERS = ("latitude", "longitude", "average_cost")
@@ -45,7 +51,9 @@ def place_vectors(restaurants: DataFrame) -> tuple[DataFrame, Encoding]:
 
 def tfidf_vectors(restaurants: DataFrame, n_terms: int = N_TERMS) -> DataFrame:
     """Every restaurant as the vector of its weights for the commonest words."""
-    return checkpoint(_with_frequent_term_weights(restaurants, n_terms).selectExpr("id", "weights.weight AS vector"))
+    documents = descriptions(restaurants)
+    vector = term_weight_vector(frequent_term_rarities(documents, n_terms))
+    return checkpoint(documents.select("id", vector.alias("vector")))
 
 
 def embedding_vectors(restaurants: DataFrame, encoder: TextEncoder) -> DataFrame:
@@ -71,20 +79,20 @@ def top_terms(spark: SparkSession, data_dir: str, n_terms: int = N_TERMS) -> Dat
 @job
 def tfidf_matrix(spark: SparkSession, data_dir: str, n_terms: int = N_TERMS) -> DataFrame:
     """Build the sparse TF-IDF matrix of restaurants by the commonest words."""
-    weighed = _with_frequent_term_weights(load(spark, data_dir, "restaurants"), n_terms)
-    return weighed.selectExpr("id AS restaurant_name", "inline_outer(weights)").where("n_occurrences > 0")
+    documents = descriptions(load(spark, data_dir, "restaurants"))
+    weights = term_weights(documents, frequent_term_rarities(documents, n_terms))
+    return weights.selectExpr("id AS restaurant_name", "term", "n_occurrences", "weight")
 
 
 @job
 def keyword_tfidf(spark: SparkSession, data_dir: str, keywords: Sequence[str] = ("cozy", "Chinese")) -> DataFrame:
     """Score every restaurant for each keyword by TF-IDF, whatever the case, and mark the best match."""
     documents = descriptions(load(spark, data_dir, "restaurants"))
-    terms = sorted({keyword.lower() for keyword in keywords})
-    by_keyword = {keyword: F.col("weights")[terms.index(keyword.lower())] for keyword in keywords}
+    terms = {keyword: keyword.lower() for keyword in keywords}
     scores = (
-        with_term_weights(documents, term_rarities(documents, terms))
-        .select("id", F.size("tokens").alias("n_tokens"), melt(by_keyword, "keyword", "match"))
-        .selectExpr("keyword", "id AS restaurant_name", "match.n_occurrences", "n_tokens", "match.weight")
+        term_weights(documents, term_rarities(documents, sorted(set(terms.values()))), keep_absent=True)
+        .join(F.broadcast(local_frame(spark, terms.items(), "keyword string, term string")), "term")
+        .selectExpr("keyword", "id AS restaurant_name", "n_occurrences", "n_tokens", "weight")
     )
     best = first_per_group(scores, ["keyword"], [comparable("weight").desc(), "restaurant_name"])
     one_per_keyword = F.broadcast(best.selectExpr("keyword", "restaurant_name AS best"))
@@ -107,8 +115,3 @@ def approx_description_neighbors(
     vectors = embedding_vectors(load(spark, data_dir, "restaurants"), text_encoder(spark, data_dir, encoder))
     nearest = approximate_nearest_vectors(vectors, k)
     return nearest.selectExpr("id AS restaurant_name", "rank_no", "neighbor AS neighbor_name", "distance")
-
-
-def _with_frequent_term_weights(restaurants: DataFrame, n_terms: int) -> DataFrame:
-    documents = descriptions(restaurants)
-    return with_term_weights(documents, frequent_term_rarities(documents, n_terms))

@@ -12,7 +12,9 @@ scores AS (
 ),
 shrunk AS (
     SELECT restaurant_name, n_ratings, mean_rating, trust * mean_rating + (1 - trust) * overall AS shrunk_rating
-    FROM (SELECT *, least(1, n_ratings / avg(n_ratings) OVER ()) AS trust, avg(mean_rating) OVER () AS overall FROM scores)
+    FROM (
+        SELECT *, least(1, n_ratings / avg(n_ratings) OVER ()) AS trust, avg(mean_rating) OVER () AS overall FROM scores
+    )
     WHERE n_ratings > 0
 )"""
 
@@ -69,7 +71,8 @@ components AS (
     GROUP BY ALL
 ),
 embeddings AS (
-    SELECT id, n_known_tokens::INT AS n_known_tokens, list(if(length = 0, 0, total / length) ORDER BY dimension) AS vector
+    SELECT id, n_known_tokens::INT AS n_known_tokens,
+           list(if(length = 0, 0, total / length) ORDER BY dimension) AS vector
     FROM (SELECT *, sqrt(sum(total * total) OVER (PARTITION BY id)) AS length FROM components) GROUP BY ALL
 )"""
 
@@ -137,7 +140,8 @@ def _recommendations(nearest: str, *labels: str) -> str:
 
 
 _BY_JACCARD = _ranked(
-    "SELECT 'jaccard' AS metric, id, neighbor, if(n_either = 0, 0, 1 - n_shared / n_either) AS exact FROM word_overlaps",
+    """SELECT 'jaccard' AS metric, id, neighbor, if(n_either = 0, 0, 1 - n_shared / n_either) AS exact
+       FROM word_overlaps""",
     10,
 )
 
@@ -260,7 +264,10 @@ SELECT method, count(*) AS n_reviewers, sum(n_hits)::BIGINT AS n_hits, avg(diner
 FROM diners GROUP BY method
 """
 
-PERSON_PROFILES = f"WITH {_PROFILES} SELECT id.reviewer_name, id.birth_year, review_id, vector AS features FROM profiles"
+PERSON_PROFILES = f"""
+WITH {_PROFILES}
+SELECT id.reviewer_name, id.birth_year, review_id, vector AS features FROM profiles
+"""
 
 DEMOGRAPHIC_RECOMMENDATIONS = f"""
 WITH {_PROFILES},

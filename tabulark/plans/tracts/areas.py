@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.jobs import job
 from tabulark.functions.columns import all_present
 from tabulark.functions.splits import is_held_out
+from tabulark.jobs import job
 from tabulark.operators.encoding import Encoding, Scaler
 from tabulark.sources.schemas import TRACT_FEATURES, TRACT_TARGET
 from tabulark.sources.tables import Output, load
@@ -32,7 +32,7 @@ def tract_split_and_scale(spark: SparkSession, data_dir: str, output_dir: str |
 
     Writes `scaler`, which `Scaler.from_table` turns back into a scaler for other tables.
     """
-    rows = examples(spark, data_dir).select(F.col("id").alias("tract_id"), is_held_out("id").alias("is_test"), "features")
+    rows = examples(spark, data_dir).select("id", is_held_out("id"), "features").toDF("tract_id", "is_test", "features")
     scaler = Scaler.fit(rows.where(~F.col("is_test")), "features", len(TRACT_FEATURES))
     if not scaler:
         return rows.limit(0)

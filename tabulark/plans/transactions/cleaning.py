@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.jobs import job
-from tabulark.functions.columns import all_present, melt
+from tabulark.functions.columns import all_present
 from tabulark.functions.dates import parse_date, parse_month, parse_timestamp, time_of_day, time_range
+from tabulark.jobs import job
 from tabulark.operators.ordering import number_rows
 from tabulark.operators.profiling import empty_columns
-from tabulark.runtime import cached, checkpoint
+from tabulark.runtime import checkpoint
 from tabulark.sources.tables import Output, load
 
 # The date columns of the export, each with the name of its parsed form and its parser.
@@ -60,17 +60,19 @@ def with_derived_columns(transactions: DataFrame) -> DataFrame:
     )
 
 
-def date_problems(derived: DataFrame) -> DataFrame:
+def date_problems(clean: DataFrame) -> DataFrame:
     """Per date column, the number of missing values and of values that could not be parsed."""
-    counts = {
-        source: F.struct(
-            F.count_if(F.col(source).isNull()).alias("n_missing"),
-            (F.count(source) - F.count(name)).alias("n_unparsable"),
-        ).alias(source)
-        for source, (name, _) in DATE_COLUMNS.items()
-    }
-    totals = derived.agg(*counts.values())
-    return totals.select(melt({name: F.col(name) for name in counts}, "column_name", "n")).select("column_name", "n.*")
+
+    def problems(source: str, parsed: str) -> Column:
+        n_present = F.count(source if source in clean.columns else F.lit(None))
+        return F.struct(
+            F.lit(source).alias("column_name"),
+            (F.count("*") - n_present).alias("n_missing"),
+            (n_present - F.count(parsed)).alias("n_unparsable"),
+        )
+
+    columns = F.array(*(problems(source, parsed) for source, (parsed, _) in DATE_COLUMNS.items()))
+    return clean.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
 @job
@@ -79,13 +81,11 @@ def transaction_cleaning(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Writes `clean_transactions` and `date_problems`, and returns the derived columns of every transaction.
     """
-    raw = load(spark, data_dir, "card_transactions")
-    with cached(raw.distinct()) as transactions:
-        unused = [name for name in empty_columns(transactions) if name != "txn_id"]
-        derived = with_derived_columns(transactions)
-        tables = {"clean_transactions": derived.drop(*unused), "date_problems": date_problems(derived)}
-        stored = Output(spark, output_dir, "transaction_cleaning").write_all(tables)
-    return stored["clean_transactions"].select("txn_id", *DERIVED_COLUMNS)
+    raw, output = load(spark, data_dir, "card_transactions"), Output(spark, output_dir, "transaction_cleaning")
+    unused = [name for name in empty_columns(raw) if name != "txn_id"]
+    clean = output.write("clean_transactions", with_derived_columns(raw.distinct()).drop(*unused))
+    output.write("date_problems", date_problems(clean))
+    return clean.select("txn_id", *DERIVED_COLUMNS)
 
 
 @job

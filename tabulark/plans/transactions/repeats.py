@@ -10,9 +10,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.jobs import job
 from tabulark.functions.columns import all_present
 from tabulark.functions.dates import TIME_RANGES, seconds_between, time_range
+from tabulark.jobs import job
 from tabulark.operators.ordering import with_previous
 from tabulark.operators.profiling import MISSING_LABEL, count_with_zeros
 from tabulark.operators.rates import label_rates_by_attribute
@@ -44,9 +44,9 @@ def charges(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return timed.where(all_present(needed)).select(*dict.fromkeys([*needed, *keep]))
 
 
-def with_gaps(charges: DataFrame) -> DataFrame:
+def with_gaps(charges: DataFrame, keys: Sequence[str] = CHARGE_KEYS) -> DataFrame:
     """Each charge once, with `previous_txn_id`, `gap_seconds` and `amount_gap`; they are null for a first charge."""
-    paired = with_previous(charges, CHARGE_KEYS, ["transaction_ts", "txn_id"], ["transaction_amount"])
+    paired = with_previous(charges, keys, ["transaction_ts", "txn_id"], ["transaction_amount"])
     return paired.select(
         *charges.columns,
         F.col("previous.txn_id").alias("previous_txn_id"),

@@ -72,12 +72,17 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A join side marked for broadcast if it measures small, and otherwise left to a shuffle join."""
+def fetch_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
+    """The rows, if they measure small enough to send to every task."""
     head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    return head if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES else None
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A join side that is computed only once: broadcast if it measures small, and otherwise left to a shuffle join."""
+    stored = checkpoint(df)
+    rows = fetch_if_small(stored, max_rows)
+    return stored if rows is None else F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def parallelism(df: DataFrame) -> int:

@@ -11,21 +11,22 @@ from tabulark.sources.csv_files import read_csv
 from tabulark.sources.files import matching
 from tabulark.sources.schemas import HEADING_ALIASES, SCHEMAS, MissingColumnsError, ddl
 
+_SUFFIXES = (".parquet", ".csv")
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read `<table>.parquet`, or else `<table>.csv`, from `data_dir` and check it against its declared columns.
 
-    Each may be one file or a folder of files. Columns beyond the declared ones are kept.
+    Each may be one file or a folder of files, and for a job with a single input `data_dir` may be that path itself.
+    Columns beyond the declared ones are kept.
     """
-    columns, stem = SCHEMAS[table], f"{str(data_dir).rstrip('/')}/{table}"
-    if not matching(spark, f"{stem}.parquet"):
-        if not matching(spark, f"{stem}.csv"):
-            raise FileNotFoundError(f"{data_dir} holds neither {table}.parquet nor {table}.csv")
-        return read_csv(spark, f"{stem}.csv", columns, HEADING_ALIASES.get(table))
-    df = spark.read.parquet(f"{stem}.parquet")
+    path, columns = _locate(spark, str(data_dir).rstrip("/"), table), SCHEMAS[table]
+    if path.endswith(".csv"):
+        return read_csv(spark, path, columns, HEADING_ALIASES.get(table))
+    df = spark.read.parquet(path)
     found = dict(df.dtypes)
     if missing := [name for name in columns if name not in found]:
-        raise MissingColumnsError(f"{stem}.parquet", missing)
+        raise MissingColumnsError(path, missing)
     casts = {name: F.col(name).cast(kind) for name, kind in columns.items() if found[name] != kind}
     return df.withColumns(casts) if casts else df
 
@@ -61,3 +62,12 @@ class Output:
         """Write independent tables side by side."""
         stored = concurrently(self.spark, (partial(self.write, name, df) for name, df in tables.items()))
         return dict(zip(tables, stored))
+
+
+def _locate(spark: SparkSession, data_dir: str, table: str) -> str:
+    if data_dir.endswith(_SUFFIXES):
+        return data_dir
+    for path in (f"{data_dir}/{table}{suffix}" for suffix in _SUFFIXES):
+        if matching(spark, path):
+            return path
+    raise FileNotFoundError(f"{data_dir} holds neither {table}.parquet nor {table}.csv")

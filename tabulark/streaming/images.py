@@ -17,6 +17,9 @@ from tabulark.sources.image_records import broken_records, valid_images
 from tabulark.sources.tables import Output, load_stream
 from tabulark.streaming.sinks import BatchTable, run_stream
 
+_PREDICTION_SCHEMA = "record_no bigint, predicted_label int, confidence double"
+_QUARANTINE_SCHEMA = "record_no bigint, status string, payload binary"
+
 
 @job
 def image_scoring_stream(
@@ -34,8 +37,8 @@ def image_scoring_stream(
     """
     output, model_dir = Output(spark, output_dir, "image_scoring_stream"), model_dir or data_dir
     network = saved_classifier(spark, model_dir, _frozen_statistics(spark, model_dir, output))
-    predictions = BatchTable(spark, output.path("predictions"), "record_no bigint, predicted_label int, confidence double")
-    quarantine = BatchTable(spark, output.path("quarantine"), "record_no bigint, status string, payload binary")
+    predictions = BatchTable(spark, output.path("predictions"), _PREDICTION_SCHEMA)
+    quarantine = BatchTable(spark, output.path("quarantine"), _QUARANTINE_SCHEMA)
 
     def process_batch(arrived: DataFrame, batch_id: int) -> None:
         with cached(spread(arrived)) as records:

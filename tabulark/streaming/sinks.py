@@ -27,7 +27,7 @@ def run_stream(
 
 
 class BatchTable:
-    """A table with one sub-folder per batch. A repeated batch replaces its own rows, and a half-written one is unseen."""
+    """A table with a sub-folder per batch. A repeated batch replaces its own rows; a half-written one is unseen."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark, self.folder, self.schema = spark, folder, schema
@@ -40,7 +40,8 @@ class BatchTable:
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of all batches, or of the given ones, with their `batch_id`."""
-        paths = [f"{self.folder}/batch_id={number}" for number in (self.batch_ids() if batch_ids is None else batch_ids)]
+        numbers = self.batch_ids() if batch_ids is None else batch_ids
+        paths = [f"{self.folder}/batch_id={number}" for number in numbers]
         schema = f"{self.schema}, batch_id bigint"
         if not paths:
             return local_frame(self.spark, [], schema)

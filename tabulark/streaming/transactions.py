@@ -1,10 +1,10 @@
 """Fraud rates and repeated charges from a stream of transactions, which may arrive late or twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.jobs import job
 from tabulark.functions.dates import seconds_between
+from tabulark.jobs import job
 from tabulark.operators.profiling import MISSING_LABEL
 from tabulark.operators.rates import label_rates
 from tabulark.plans.transactions.cleaning import transaction_ts
@@ -17,7 +17,8 @@ from tabulark.plans.transactions.repeats import (
     is_repeat,
     with_gaps,
 )
-from tabulark.runtime import cached, collect_bounded
+from tabulark.runtime import checkpoint, collect_bounded, concurrently
+from tabulark.sources.files import finished_tables
 from tabulark.sources.schemas import ddl
 from tabulark.sources.tables import Output, load_stream
 from tabulark.streaming.sinks import KeyedTable, run_stream
@@ -27,7 +28,9 @@ MAX_DAYS_PER_BATCH = 100_000
 
 _SLOTS_PER_DAY = 24 * 60 * 60 // MAX_GAP_SECONDS
 _RATE_KEYS = ("transaction_date", "merchant_category")
-_RATE_SCHEMA = "transaction_date date, merchant_category string, n_transactions bigint, n_fraud bigint, fraud_rate double"
+_RATE_SCHEMA = (
+    "transaction_date date, merchant_category string, n_transactions bigint, n_fraud bigint, fraud_rate double"
+)
 
 
 @job
@@ -72,10 +75,13 @@ def multi_swipe_stream(
     table = KeyedTable(spark, output.path("repeated_charges"), ddl(REPEAT_COLUMNS), ["txn_id"])
 
     def process_batch(arrived: DataFrame, batch_id: int) -> None:
-        with cached(_with_slot(arrived).withColumn("batch_id", F.lit(batch_id).cast("long"))) as new:
-            _append_to_history(new, output.path("charges"))
-            with cached(_nearby_history(new, output.path("charges"))) as nearby:
-                table.upsert(_changed_repeats(nearby.where(F.col("batch_id") < batch_id), nearby), batch_id)
+        new = _with_slot(arrived).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        earlier = _nearby_history(new, output.path("charges")).where(F.col("batch_id") < batch_id)
+        steps = (
+            lambda: _append_to_history(new, output.path("charges")),
+            lambda: table.upsert(_changed_repeats(earlier, new), batch_id),
+        )
+        concurrently(spark, steps)
 
     stream = charges(load_stream(spark, data_dir, "card_transactions", files_per_batch), ["is_fraud"])
     run_stream(stream, process_batch, output, every_seconds)
@@ -85,37 +91,42 @@ def multi_swipe_stream(
 def _with_slot(charges: DataFrame) -> DataFrame:
     """Slots are as long as the longest gap of a repeat, so a charge only matters to its own slot and the next."""
     seconds = seconds_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("transaction_ts"))
-    slotted = charges.withColumn("slot", F.floor(seconds / MAX_GAP_SECONDS))
-    return slotted.selectExpr("*", f"floor(slot / {_SLOTS_PER_DAY}) AS day", f"floor(day / {DAYS_PER_FOLDER}) AS period")
+    slot = F.floor(seconds / MAX_GAP_SECONDS)
+    day = F.floor(slot / _SLOTS_PER_DAY)
+    return charges.withColumns({"slot": slot, "day": day, "period": F.floor(day / DAYS_PER_FOLDER)})
 
 
 def _append_to_history(new: DataFrame, folder: str) -> None:
     """A batch that is run again appends its rows again. That is harmless, because copies count once."""
-    ordered = new.hint("rebalance", "period").sortWithinPartitions("period", "slot")
+    ordered = new.distinct().hint("rebalance", "period").sortWithinPartitions("period", "slot")
     ordered.write.partitionBy("period").parquet(folder, mode="append")
 
 
 def _nearby_history(new: DataFrame, folder: str) -> DataFrame:
-    """The stored charges, old and new, in or beside a slot in which their account and merchant have a new one."""
+    """The stored charges in or beside a slot in which their account and merchant have a new one."""
+    if not finished_tables(new.sparkSession, folder):
+        return new.limit(0)
     slots = new.select(*CHARGE_KEYS, F.expr("explode(array(slot - 1, slot, slot + 1)) AS slot"))
     touched = slots.select(F.floor(F.col("slot") / _SLOTS_PER_DAY)).distinct()
-    days = sorted(day for (day,) in collect_bounded(touched, MAX_DAYS_PER_BATCH, "days in one batch"))
-    if not days:
-        return new
-    periods = sorted({day // DAYS_PER_FOLDER for day in days})
+    days = {day for (day,) in collect_bounded(touched, MAX_DAYS_PER_BATCH, "days in one batch")}
     history = new.sparkSession.read.schema(new.schema).parquet(folder)
-    pruned = history.where(f"period IN ({str(periods)[1:-1]}) AND day IN ({str(days)[1:-1]})")
+    pruned = history.where(_is_in("period", {day // DAYS_PER_FOLDER for day in days}) & _is_in("day", days))
     return pruned.join(slots.distinct(), [*CHARGE_KEYS, "slot"], "left_semi")
 
 
-def _changed_repeats(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The repeats that the new charges make and, marked `is_withdrawn`, those that they undo.
+def _is_in(column: str, numbers: set[int]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")
 
-    A charge at the edge of the loaded slots may miss its predecessor, but it does so both times and cancels out.
-    """
 
-    def repeats(rows: DataFrame, sign: int) -> DataFrame:
-        return with_gaps(rows.select(*REPEAT_COLUMNS)).where(is_repeat()).withColumn("change", F.lit(sign))
+def _changed_repeats(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The repeats that the new charges make and, marked `is_withdrawn`, those that they undo.
 
-    net = repeats(after, 1).union(repeats(before, -1)).groupBy(*REPEAT_COLUMNS).agg(F.sum("change").alias("change"))
-    return net.where("change != 0").select(*REPEAT_COLUMNS, F.expr("change < 0 AS is_withdrawn"))
+    Repeats are found without the new charges (change -1) and with them (change +1). A charge at the edge of the loaded
+    slots may miss its predecessor, but it does so both times and cancels out.
+    """
+    versions = earlier.selectExpr(*REPEAT_COLUMNS, "explode(array(-1, 1)) AS change").union(
+        new.selectExpr(*REPEAT_COLUMNS, "1 AS change")
+    )
+    repeats = with_gaps(checkpoint(versions), [*CHARGE_KEYS, "change"]).where(is_repeat())
+    net = repeats.groupBy(*REPEAT_COLUMNS).agg(F.sum("change").alias("change"))
+    return net.where("change != 0").selectExpr(*REPEAT_COLUMNS, "change < 0 AS is_withdrawn")
