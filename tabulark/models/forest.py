@@ -25,7 +25,7 @@ from tabulark.functions.geometry import in_blocks
 from tabulark.functions.splits import uniform_draw
 from tabulark.models.trees import LEAF, TreeGrower, TreeRules, Trees
 from tabulark.operators.tiles import TileSize, score_in_tiles
-from tabulark.runtime import local_frame
+from tabulark.runtime import local_frame, parallelism
 from tabulark.sources.tables import Output
 
 GROVES = 8
@@ -33,7 +33,9 @@ PLOT_ROWS = 30_000
 MAX_TRUNK_SAMPLE = 131_072
 
 _SAMPLED_ROWS_PER_PLOT = 4_096
+_MIN_SAMPLED_ROWS_TO_SPLIT = 32
 _ROWS_PER_GROWTH_STEP = 100_000
+_MAX_TASKS_PER_CORE = 64
 _NODE_SCHEMA = (
     "tree array<bigint>, depth array<bigint>, rows array<bigint>, value array<double>, "
     "feature array<bigint>, threshold array<double>, gain array<double>, left array<bigint>"
@@ -64,7 +66,7 @@ class _Trunks:
         grower = TreeGrower(to_matrix(sample["features"]), sample["target"].to_numpy(), np.random.default_rng(seed))
         # A bootstrap sample holds 1 - 1/e of the rows that it is drawn from.
         sampled_per_plot = len(sample) * (1 - 1 / math.e) * plot_rows / n_rows
-        min_split_rows = max(math.ceil(sampled_per_plot), rules.min_split_rows)
+        min_split_rows = max(math.ceil(sampled_per_plot), _MIN_SAMPLED_ROWS_TO_SPLIT, rules.min_split_rows)
         trees = grower.grow(GROVES, replace(rules, min_split_rows=min_split_rows))
         n_plots = np.where(trees.left == LEAF, np.ceil(trees.rows / sampled_per_plot), 0).astype(int)
         return cls(trees._replace(gain=trees.gain * n_rows / len(sample)), n_plots)
@@ -84,9 +86,10 @@ class _Trunks:
         return rows.withColumn("bucket", F.explode(plots("features", lot)))
 
     def by_plot(self, rows: DataFrame) -> GroupedData:
-        """The rows grouped by `plot`, with a task for each."""
+        """The rows grouped by `plot`, with the plots dealt evenly to the tasks."""
         routed = self.route(rows, F.xxhash64("id")).withColumn("plot", F.col("bucket").cast("int"))
-        return routed.repartitionById(int(self.n_plots.sum()), "plot").groupBy("plot")
+        tasks = min(int(self.n_plots.sum()), _MAX_TASKS_PER_CORE * parallelism(rows))
+        return routed.repartitionById(tasks, "plot").groupBy("plot")
 
     def finish(self, plot: pa.Table, n_trees: int, rules: TreeRules, seed: int) -> Iterator[tuple[np.ndarray, Trees]]:
         """Grow a plot's part of the trees of its grove, a few at a time, with their numbers in the forest."""

@@ -129,7 +129,9 @@ def _silhouettes(probes: np.ndarray, distance_sums: np.ndarray, clustering: Clus
 def _weighted_sample(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """At most `size` points with weights that give unbiased sums (Duffield et al., "Priority sampling", 2007)."""
     drawn = points.withColumn("priority", F.col("weight") / uniform_draw("first_id", seed=seed))
-    sample = drawn.orderBy(F.desc("priority"), "first_id").limit(size + 1).toArrow()
+    # Weights are at least 1, so about twice as many points as needed pass this, and only they are ranked.
+    contenders = drawn.where(F.col("priority") >= points.count() / (2 * size))
+    sample = contenders.orderBy(F.desc("priority"), "first_id").limit(size + 1).toArrow()
     threshold = sample["priority"][size].as_py() if len(sample) > size else 0.0
     return to_matrix(sample["vector"])[:size], np.maximum(sample["weight"].to_numpy()[:size], threshold)
 

@@ -62,34 +62,59 @@ class Dense:
 
 
 class ConvolutionAndPool:
-    """One application of 3x3 cross-correlation with zero padding and then 2x2 max pooling, remembered likewise."""
+    """One application of 3x3 cross-correlation with zero padding and then 2x2 max pooling, remembered likewise.
+
+    A pooling window sees a 4x4 patch. Its four corners come from one product with four shifted copies of the kernel.
+    """
 
     def __init__(self, inputs: np.ndarray, weight: np.ndarray, bias: np.ndarray):
         n, channels, height, width = self.shape = inputs.shape
+        kernels = np.zeros((len(_POOL_CORNERS), len(weight), channels, 4, 4), weight.dtype)
+        for kernel, (row, column) in zip(kernels, _POOL_CORNERS):
+            kernel[:, :, row : row + 3, column : column + 3] = weight
         padded = np.zeros((n, channels, height + 2, width + 2), inputs.dtype)
         padded[:, :, 1:-1, 1:-1] = inputs
-        self.patches = sliding_window_view(padded, (height, width), axis=(2, 3)).reshape(n, -1, height * width)
-        self.weight = weight.reshape(len(weight), -1)
-        responses = (self.weight @ self.patches).reshape(n, -1, height, width)
-        self.corners = np.stack([responses[:, :, row::2, column::2] for row, column in _POOL_CORNERS])
-        self.peaks = self.corners.max(axis=0)
+        windows = sliding_window_view(padded, (4, 4), axis=(2, 3))[:, :, ::2, ::2]
+        self.patches = windows.transpose(0, 1, 4, 5, 2, 3).reshape(n, 16 * channels, -1)
+        self.kernels = kernels.reshape(-1, 16 * channels)
+        self.corners = (self.kernels @ self.patches).reshape(n, len(kernels), -1, height // 2, width // 2)
+        self.peaks = self.corners.max(axis=1)
         self.outputs = self.peaks + bias[:, None, None]
 
     def backward(self, gradient: np.ndarray, to_inputs: bool, to_weights: bool) -> tuple:
         """Each pooling window passes its gradient to its first maximum, row by row."""
+        is_first_peak = self.corners >= self.peaks[:, None] - _POOL_TIE
+        is_taken = np.zeros(self.peaks.shape, bool)
+        for corner in is_first_peak.swapaxes(0, 1):
+            np.greater(corner, is_taken, out=corner)
+            is_taken |= corner
+        of_corners = (is_first_peak * gradient[:, None]).reshape(len(gradient), len(self.kernels), -1)
+        return (
+            self._input_gradient(of_corners) if to_inputs else None,
+            (self._weight_gradient(of_corners), gradient.sum(axis=(0, 2, 3))) if to_weights else None,
+        )
+
+    def _weight_gradient(self, of_corners: np.ndarray) -> np.ndarray:
+        of_kernels = (of_corners @ self.patches.swapaxes(1, 2)).sum(axis=0).reshape(4, -1, self.shape[1], 4, 4)
+        copies = zip(of_kernels, _POOL_CORNERS)
+        return sum(kernel[:, :, row : row + 3, column : column + 3] for kernel, (row, column) in copies)
+
+    def _input_gradient(self, of_corners: np.ndarray) -> np.ndarray:
+        """Patches overlap in 2x2 blocks, which are added up with even and odd positions kept apart."""
         n, channels, height, width = self.shape
-        spread = np.empty((n, len(self.weight), height, width), gradient.dtype)
-        is_taken = np.zeros(gradient.shape, bool)
-        for is_peak, (row, column) in zip(self.corners >= self.peaks - _POOL_TIE, _POOL_CORNERS):
-            np.multiply(gradient, is_peak > is_taken, out=spread[:, :, row::2, column::2])
-            is_taken |= is_peak
-        spread, of_inputs, of_weights = spread.reshape(n, len(self.weight), -1), None, None
-        if to_weights:
-            of_weights = (spread @ self.patches.swapaxes(1, 2)).sum(axis=0), gradient.sum(axis=(0, 2, 3))
-        if to_inputs:
-            shares = (self.weight.T @ spread).reshape(n, channels, 3, 3, height, width)
-            padded = np.zeros((n, channels, height + 2, width + 2), gradient.dtype)
-            for row, column in np.ndindex(3, 3):
-                padded[:, :, row : row + height, column : column + width] += shares[:, :, row, column]
-            of_inputs = padded[:, :, 1:-1, 1:-1]
-        return of_inputs, of_weights
+        of_patches = (self.kernels.T @ of_corners).reshape(n, channels, 2, 2, 2, 2, height // 2, width // 2)
+        blocks = np.zeros((n, channels, 2, 2, height // 2 + 1, width // 2 + 1), of_corners.dtype)
+        for row, column in _POOL_CORNERS:
+            blocks[..., row : row + height // 2, column : column + width // 2] += of_patches[:, :, row, :, column]
+        padded = np.empty((n, channels, height + 2, width + 2), of_corners.dtype)
+        for row, column in _POOL_CORNERS:
+            padded[:, :, row::2, column::2] = blocks[:, :, row, column]
+        return padded[:, :, 1:-1, 1:-1]
+
+
+def keep_scratch_memory() -> None:
+    """Stop glibc from handing the layers' scratch arrays back to the system, which costs a third of the time.
+
+    It raises its limit for that to the size of the largest block freed so far, up to 32 MiB.
+    """
+    np.empty(31 << 20, np.uint8)

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from tabulark.runtime import collect_bounded, local_frame
 INTERCEPT = "const"
 NEGLIGIBLE_COEFFICIENT = 1e-9
 
+_MAX_HELD_FACTORS = 4_096
 _MODEL_SCHEMA = "position int, term string, column_name string, level string, coefficient double"
 
 
@@ -92,18 +95,18 @@ def without_noise(coefficients: np.ndarray) -> np.ndarray:
 def least_squares_per_group(df: DataFrame, group: str, encoding: Encoding, target: str) -> DataFrame:
     """A separate fit for each value of the text column `group`, as rows of `term`, `coefficient` and `n_rows`.
 
-    Rows are reduced to factors where they lie, so a group's task gets one small matrix per partition, not its rows.
+    Rows are reduced to factors where they lie, so a group's task gets a few small matrices per partition, not its rows.
     Levels that do not occur in a group have no term there.
     """
     size = len(encoding.names) + 2
     terms, is_indicator = np.array([INTERCEPT, *encoding.names], object), np.arange(size - 1) > len(encoding.numbers)
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = {}
-        for key, part in (item for batch in batches if len(batch) for item in factors_by_part(batch)):
-            groups[key] = Moments.total([groups[key], Moments(*part)]) if key in groups else Moments(*part)
-        for key, moments in groups.items():
-            yield pa.record_batch({"part": [key], "n": [moments.n], "factor": to_lists(moments.factor[None])})
+        parts = (item for batch in batches if len(batch) for item in factors_by_part(batch))
+        while held := sorted(islice(parts, _MAX_HELD_FACTORS), key=itemgetter(0)):
+            for key, same in groupby(held, key=itemgetter(0)):
+                moments = Moments.total(Moments(*part) for _, part in same)
+                yield pa.record_batch({"part": [key], "n": [moments.n], "factor": to_lists(moments.factor[None])})
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moments, key = Moments(0, np.zeros((size, size))), None

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tabulark.functions.arrow import in_slices, to_lists, to_matrix
-from tabulark.models.layers import ACTIVATIONS, ConvolutionAndPool, Dense
+from tabulark.models.layers import ACTIVATIONS, ConvolutionAndPool, Dense, keep_scratch_memory
 
 # Rows go through a network in slices of about this many input values, which keeps the layers' scratch space in cache.
 _VALUES_PER_SLICE = 200_000
@@ -105,7 +105,11 @@ class Network:
         return values.reshape(len(raw), *self.design.input_shape)
 
     def slices(self, n_rows: int) -> Iterator[slice]:
-        return (slice(start, start + self.design.slice_rows) for start in range(0, n_rows, self.design.slice_rows))
+        """The pieces in which to send `n_rows` rows through the network."""
+        if self.design.conv_channels:
+            keep_scratch_memory()
+        step = self.design.slice_rows
+        return (slice(start, start + step) for start in range(0, n_rows, step))
 
     def run(self, inputs: np.ndarray) -> "ForwardPass":
         return ForwardPass(self.layers(), self.design.activation, inputs)

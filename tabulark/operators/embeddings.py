@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import contiguous, in_slices, to_lists, to_matrix
 from tabulark.functions.text import known_words, tokens
+from tabulark.operators.joins import skewed_join
 from tabulark.runtime import MAX_BROADCAST_ROWS, fetch_if_small
 
 TextEncoder = Callable[[DataFrame], DataFrame]
@@ -58,9 +59,9 @@ def _encode_by_lookup(vocabulary: pa.Array, dimensions: np.ndarray, texts: DataF
 
 def _encode_by_join(vectors: DataFrame, size: int, texts: DataFrame) -> DataFrame:
     sums = ", ".join(f"coalesce(sum(double(embedding[{i}])), 0D)" for i in range(size))
+    words = texts.select("id", F.explode_outer(tokens(F.col("text"))).alias("token"))
     return (
-        texts.select("id", F.explode_outer(tokens(F.col("text"))).alias("token"))
-        .join(vectors, "token", "left")
+        skewed_join(words, vectors, "token", how="left")
         .groupBy("id")
         .agg(F.count("embedding").cast("int").alias("n_known_tokens"), F.expr(f"array({sums}) AS total"))
         .withColumn("length", F.expr("sqrt(aggregate(total, 0D, (sum, x) -> sum + x * x))"))

@@ -5,6 +5,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.operators.joins import skewed_join
 from tabulark.runtime import broadcast_if_small
 
 
@@ -43,7 +44,7 @@ class FilledMatrix:
         """
         totals = self.group_cells.groupBy("group").agg(*_power_sums("value", "group"))
         defaults = self.group_cells.withColumnRenamed("value", "fallback")
-        cells = self.own_cells.join(self.members, "id").join(defaults, ["group", "item"], "left")
+        cells = skewed_join(skewed_join(self.own_cells, self.members, "id"), defaults, "group", "item", how="left")
         own = cells.groupBy("id").agg(*_power_sums("value", "own"), *_power_sums("fallback", "covered"))
         rows = self.members.join(own, "id", "left").join(broadcast_if_small(totals), "group", "left").fillna(0)
         return rows.withColumn("n_filled", F.expr("n_group - n_covered")).selectExpr(

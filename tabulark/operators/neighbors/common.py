@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulark.operators.joins import skewed_join
 from tabulark.operators.ranking import top_per_group
 from tabulark.runtime import broadcast_if_small, checkpoint, concurrently
 
@@ -16,8 +17,8 @@ def within_reach(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame,
     extremes = both.groupBy("bucket").agg(F.max("reach").alias("_max_reach"), F.min("floor").alias("_min_floor"))
     bounds = broadcast_if_small(extremes.where("_min_floor <= _max_reach"))
     return (
-        queries.join(bounds, "bucket").where("reach >= _min_floor").select(*queries.columns),
-        candidates.join(bounds, "bucket").where("floor <= _max_reach").select(*candidates.columns),
+        skewed_join(queries, bounds, "bucket").where("reach >= _min_floor").select(*queries.columns),
+        skewed_join(candidates, bounds, "bucket").where("floor <= _max_reach").select(*candidates.columns),
     )
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import list_entries, to_matrix
 from tabulark.operators.filled_matrix import FilledMatrix
+from tabulark.operators.joins import skewed_join
 from tabulark.operators.neighbors import common
 from tabulark.operators.neighbors.common import Candidates
 from tabulark.operators.neighbors.scoring import TIE_WIDTH, SparseRows, nearest_pairs, sparse_products
@@ -113,10 +114,11 @@ def _measure_bases(items: DataFrame, n_groups: int) -> _Bases:
 
 def _deviations(members: DataFrame, own_cells: DataFrame, items: DataFrame, bases: _Bases) -> DataFrame:
     """Per member: its deviation as `codes` and `deltas`, that one's `square`, its `pulls` d . m and its `length`."""
-    cells = own_cells.join(members, "id").join(items, "item").withColumn("delta", F.expr("value - base[group]"))
+    cells = skewed_join(skewed_join(own_cells, members, "id"), items, "item")
     pulls = ", ".join(f"coalesce(sum(delta * base[{group}]), 0D)" for group in range(len(bases.squares)))
     return (
-        cells.where("delta != 0")
+        cells.withColumn("delta", F.expr("value - base[group]"))
+        .where("delta != 0")
         .unionByName(members, allowMissingColumns=True)
         .groupBy("id", "group")
         .agg(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import list_entries
+from tabulark.operators.joins import skewed_join
 from tabulark.operators.neighbors import common
 from tabulark.operators.neighbors.common import Candidates
 from tabulark.operators.neighbors.scoring import (
@@ -80,8 +81,8 @@ def _rarest_first(rows: DataFrame) -> DataFrame:
     members = rows.select("id", F.explode(F.array_distinct("tokens")).alias("token"))
     vocabulary = members.groupBy("token").count().withColumn("code", F.monotonically_increasing_id())
     ordered = F.sort_array(F.collect_list(F.struct("count", "code")))
-    sets = members.join(broadcast_if_small(vocabulary), "token").groupBy("id").agg(ordered["code"].alias("codes"))
-    return checkpoint(sets.withColumn("size", F.size("codes")))
+    coded = skewed_join(members, broadcast_if_small(vocabulary), "token")
+    return checkpoint(coded.groupBy("id").agg(ordered["code"].alias("codes")).withColumn("size", F.size("codes")))
 
 
 def _postings(sets: DataFrame, leading: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Aggregates whose value is a fixed-size NumPy object, such as a matrix of sums or a vector of weights."""
+"""Partial aggregation inside tasks, for what Spark does not pre-aggregate itself, such as matrices and weights."""
 
 import math
 import pickle
@@ -51,3 +51,13 @@ def merge_by_key(merge: Callable[[T, T], T]) -> Callable[[dict, dict], dict]:
         return left | {key: merge(left[key], value) if key in left else value for key, value in right.items()}
 
     return merge_dictionaries
+
+
+def thin_copies(df: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch. A stream's `dropDuplicates` has no such step before its shuffle."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return df.mapInArrow(distinct, df.schema)

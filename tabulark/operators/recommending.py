@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.columns import all_present, melt
+from tabulark.operators.joins import skewed_join
 from tabulark.operators.ranking import first_per_group
 
 
@@ -39,7 +40,7 @@ def favourites(ratings: DataFrame) -> DataFrame:
 def other_items(ratings: DataFrame, favourite_items: DataFrame) -> DataFrame:
     """For users who have a favourite, their distinct other items, rated or not: what a recommender should find."""
     visits = ratings.where(all_present(["user", "item"])).select("user", "item").distinct()
-    with_favourite = visits.join(favourite_items.select("user", F.col("item").alias("favourite")), "user")
+    with_favourite = skewed_join(visits, favourite_items.select("user", F.col("item").alias("favourite")), "user")
     return with_favourite.where("item != favourite").drop("favourite")
 
 

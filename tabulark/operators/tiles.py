@@ -12,13 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tabulark.runtime import broadcast_if_small, local_frame, parallelism
+from tabulark.operators.joins import skewed_join
+from tabulark.runtime import MAX_BROADCAST_ROWS, checkpoint, local_frame, parallelism
 
-MAX_PAIRS_PER_TASK = 500_000_000
+# Candidates are sent once per chunk of queries. So beyond a few chunks, a chunk grows to hold many tiles' queries.
+MAX_SMALL_CHUNKS = 8
+MAX_TILES_PER_CHUNK = 32
+MAX_TILES_PER_TASK = 256
 
 TileScorer = Callable[[pa.Table, pa.Table], pa.Table]
 
-_TILE = ("_grid", "_query_chunk", "_candidate_chunk")
+_CHUNK_KEYS = ("_grid", "_query_chunk", "_candidate_chunk")
 
 
 @dataclass(frozen=True)
@@ -36,60 +40,52 @@ def score_in_tiles(
 
     Both sides need an `id` that is unique within a bucket. They are read twice: once to count, once to score.
     """
-    layout = broadcast_if_small(_bucket_layout(queries, candidates, tile))
-    packed_rows, tiles, pairs = layout.selectExpr(
+    layout = checkpoint(_bucket_layout(queries, candidates, tile))
+    buckets, packed_rows, tiles = layout.selectExpr(
+        "count(*)",
         "sum(if(_is_small, _queries + _candidates, 0))",
-        "sum(if(_is_small, 0, _query_chunks * _candidate_chunks))",
-        "sum(double(_queries) * _candidates)",
+        f"sum(if(_is_small, 0, ceil(_queries / {tile.queries}) * _candidate_chunks))",
     ).first()
-    if not pairs:
+    if not buckets:
         return local_frame(queries.sparkSession, [], schema)
     packs = math.ceil(packed_rows / tile.queries)
-    work = pairs + packs * (tile.queries / 2) ** 2
-    tasks = max(min(tiles + packs, 2 * parallelism(queries)), math.ceil(work / MAX_PAIRS_PER_TASK))
+    if buckets <= MAX_BROADCAST_ROWS:
+        layout = F.broadcast(layout)
 
-    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        placed = rows.join(layout, "bucket").selectExpr(
+    def chunked(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = skewed_join(rows, layout, "bucket").selectExpr(
             f"if(_is_small, xxhash64(pmod(hash(bucket), {packs or 1})), bucket) AS _grid",
             f"pmod(xxhash64(id), _{own}_chunks) AS _{own}_chunk",
             f"explode(sequence(0L, _{other}_chunks - 1)) AS _{other}_chunk",
             *_fresh_columns(rows),
         )
-        return placed.repartition(tasks, *_TILE).groupBy(*_TILE)
+        return placed.repartition(_tasks(rows, tiles + packs), *_CHUNK_KEYS).groupBy(*_CHUNK_KEYS)
 
-    return _score(tiled(queries, "query", "candidate"), tiled(candidates, "candidate", "query"), score, schema)
+    sides = chunked(queries, "query", "candidate"), chunked(candidates, "candidate", "query")
+    return _score(*sides, score, schema, tile)
 
 
 def score_against_few(
     queries: DataFrame, candidates: DataFrame, n_queries: int, score: TileScorer, schema: str, tile: TileSize
 ) -> DataFrame:
-    """For candidates that were counted and fit one tile: apply `score` to each chunk of queries with all of them."""
-    chunks = max(math.ceil(n_queries / tile.queries), 1)
-    tasks = max(min(chunks, parallelism(queries)), math.ceil(n_queries * tile.candidates / MAX_PAIRS_PER_TASK))
+    """For candidates that were counted and fit one tile: apply `score` to all of them with every tile of queries."""
+    tiles = max(math.ceil(n_queries / tile.queries), 1)
+    chunks, tasks = max(min(tiles, MAX_SMALL_CHUNKS), math.ceil(tiles / MAX_TILES_PER_CHUNK)), _tasks(queries, tiles)
+    if chunks > MAX_SMALL_CHUNKS:
+        candidates = candidates.repartition(min(tasks, tile.candidates))
 
     def chunked(rows: DataFrame, chunk: str) -> GroupedData:
         placed = rows.selectExpr(f"{chunk} AS _chunk", "0L AS bucket", *_fresh_columns(rows))
         return placed.repartitionById(tasks, "_chunk").groupBy("_chunk")
 
     left = chunked(queries, f"int(pmod(xxhash64(id), {chunks}))")
-    return _score(left, chunked(candidates, f"explode(sequence(0, {chunks - 1}))"), score, schema)
-
-
-def _score(queries: GroupedData, candidates: GroupedData, score: TileScorer, schema: str) -> DataFrame:
-    def score_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        return score(left, right) if len(left) and len(right) else pa.table({})
-
-    return queries.cogroup(candidates).applyInArrow(score_tile, schema)
-
-
-def _fresh_columns(rows: DataFrame) -> list[str]:
-    """Aliases keep the two sides of a tile apart when both come from one table."""
-    return [f"{name} AS {name}" for name in rows.columns]
+    return _score(left, chunked(candidates, f"explode(sequence(0, {chunks - 1}))"), score, schema, tile)
 
 
 def _bucket_layout(queries: DataFrame, candidates: DataFrame, tile: TileSize) -> DataFrame:
     """For each bucket with rows on both sides: its sizes, and its grid unless it is small enough to be packed."""
     sides = queries.select("bucket", F.lit(True).alias("is_query")).union(candidates.select("bucket", F.lit(False)))
+    tiles = f"_queries / {tile.queries}"
     return (
         sides.groupBy("bucket")
         .agg(F.expr("count_if(is_query) AS _queries"), F.expr("count_if(NOT is_query) AS _candidates"))
@@ -97,7 +93,26 @@ def _bucket_layout(queries: DataFrame, candidates: DataFrame, tile: TileSize) ->
         .selectExpr(
             "*",
             f"_queries + _candidates <= {min(tile.queries // 2, tile.candidates)} AS _is_small",
-            f"ceil(_queries / {tile.queries}) AS _query_chunks",
+            f"ceil(greatest(least({tiles}, {MAX_SMALL_CHUNKS}), {tiles} / {MAX_TILES_PER_CHUNK})) AS _query_chunks",
             f"ceil(_candidates / {tile.candidates}) AS _candidate_chunks",
         )
     )
+
+
+def _tasks(rows: DataFrame, tiles: int) -> int:
+    return max(min(tiles, 2 * parallelism(rows)), math.ceil(tiles / MAX_TILES_PER_TASK))
+
+
+def _fresh_columns(rows: DataFrame) -> list[str]:
+    """Aliases keep the two sides of a tile apart when both come from one table."""
+    return [f"{name} AS {name}" for name in rows.columns]
+
+
+def _score(queries: GroupedData, candidates: GroupedData, score: TileScorer, schema: str, tile: TileSize) -> DataFrame:
+    def score_chunk(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return pa.table({})
+        step = math.ceil(len(left) / max(round(len(left) / tile.queries), 1))
+        return pa.concat_tables(score(left[start : start + step], right) for start in range(0, len(left), step))
+
+    return queries.cogroup(candidates).applyInArrow(score_chunk, schema)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabulark.jobs import job
 from tabulark.operators.filled_matrix import FilledMatrix
+from tabulark.operators.joins import skewed_join
 from tabulark.operators.neighbors.filled_rows import nearest_filled_rows
 from tabulark.operators.neighbors.vectors import nearest_vectors
 from tabulark.operators.recommending import favourites, hit_rates, other_items
@@ -26,7 +27,7 @@ MIN_REVIEWS = 4
 def rating_matrix(spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Build the sparse matrix of regulars by restaurants from the mean ratings in their complete reviews."""
     ratings = _ratings(complete_reviews(spark, data_dir))
-    cells = _mean_ratings(ratings, "user").join(_regulars(ratings, min_reviews), "user", "left_semi")
+    cells = _own_cells(ratings, _regulars(ratings, min_reviews))
     return cells.selectExpr("user.*", "item AS restaurant_name", "n_ratings", "value AS mean_rating")
 
 
@@ -36,7 +37,7 @@ def filled_ratings(spark: SparkSession, data_dir: str, min_reviews: int = MIN_RE
     members = _regulars(ratings, min_reviews, F.min_by("cluster_id", "order").alias("group"))
     return FilledMatrix(
         members.selectExpr("user AS id", "group"),
-        _mean_ratings(ratings, "user").join(members, "user", "left_semi").selectExpr("user AS id", "item", "value"),
+        _own_cells(ratings, members).selectExpr("user AS id", "item", "value"),
         _mean_ratings(ratings, "cluster_id").selectExpr("cluster_id AS group", "item", "value"),
     )
 
@@ -116,8 +117,12 @@ def _mean_ratings(ratings: DataFrame, by: str) -> DataFrame:
     return rated.groupBy(by, "item").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("value"))
 
 
+def _own_cells(ratings: DataFrame, regulars: DataFrame) -> DataFrame:
+    return skewed_join(_mean_ratings(ratings, "user"), regulars, "user", how="left_semi")
+
+
 def _with_neighbor_favourite(nearest: DataFrame, best: DataFrame) -> DataFrame:
-    return nearest.join(best.selectExpr("user AS neighbor", "item AS restaurant_name"), "neighbor", "left")
+    return skewed_join(nearest, best.selectExpr("user AS neighbor", "item AS restaurant_name"), "neighbor", how="left")
 
 
 def _write_recommendations(nearest: DataFrame, reviews: DataFrame, output: Output, *labels: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulark.jobs import job
 from tabulark.operators.embeddings import TextEncoder
+from tabulark.operators.joins import skewed_join
 from tabulark.operators.neighbors.token_sets import nearest_sets
 from tabulark.operators.neighbors.vectors import METRICS, nearest_vectors
 from tabulark.operators.recommending import favourites, hit_rates, other_items
@@ -54,7 +55,7 @@ class ContentRecommender:
         return self.by_vectors(vectors, k, [metric]).drop("metric")
 
     def _per_diner(self, nearest: DataFrame, *labels: str) -> DataFrame:
-        return self.favourites.join(nearest.withColumnRenamed("id", "item"), "item").selectExpr(
+        return skewed_join(self.favourites, nearest.withColumnRenamed("id", "item"), "item").selectExpr(
             "user AS reviewer_name", *labels, "rank_no", "item AS favourite", "neighbor AS restaurant_name", "distance"
         )
 

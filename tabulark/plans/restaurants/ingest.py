@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.jobs import job
+from tabulark.operators.joins import skewed_join
 from tabulark.operators.profiling import value_shares
 from tabulark.sources.tables import Output, load
 
@@ -52,11 +53,8 @@ def review_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output = Output(spark, output_dir, "review_ingest")
     reviews, restaurants = load_reviews(spark, data_dir), load(spark, data_dir, "restaurants")
     catalogue = output.write("restaurants", restaurants.replace("", None))
-    cleaned = (
-        reviews.replace("", None)
-        .withColumn("person_key", F.concat("reviewer_name", F.col("birth_year").cast("string")))
-        .join(catalogue.select("restaurant_name", "cuisine"), "restaurant_name", "left")
-    )
+    keyed = reviews.replace("", None).withColumn("person_key", F.expr("reviewer_name || string(birth_year)"))
+    cleaned = skewed_join(keyed, catalogue.select("restaurant_name", "cuisine"), "restaurant_name", how="left")
     return output.write("reviews", cleaned.select(*CLEAN_REVIEW_COLUMNS))
 
 

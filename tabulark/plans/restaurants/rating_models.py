@@ -17,6 +17,7 @@ from tabulark.models.linear import INTERCEPT, least_squares, least_squares_per_g
 from tabulark.models.moments import Moments, moments_by_part
 from tabulark.operators.embeddings import TextEncoder
 from tabulark.operators.encoding import Encoding
+from tabulark.operators.joins import skewed_join
 from tabulark.plans.restaurants.catalogue import text_encoder
 from tabulark.plans.restaurants.ingest import PERSON_CATEGORIES, PERSON_NUMBERS, load_reviews
 from tabulark.runtime import checkpoint, concurrently, local_frame
@@ -36,7 +37,7 @@ def rated_visits(
     restaurants = load(spark, data_dir, "restaurants")
     if cuisine is not None:
         restaurants = restaurants.where(F.col("cuisine") == cuisine)
-    visits = load_reviews(spark, data_dir).join(restaurants, "restaurant_name")
+    visits = skewed_join(load_reviews(spark, data_dir), restaurants, "restaurant_name")
     return checkpoint(visits.where(all_present(["rating", *predictors])).select("review_id", "rating", *predictors))
 
 

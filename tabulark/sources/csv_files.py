@@ -4,10 +4,13 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabulark.functions.columns import quoted
 from tabulark.sources.schemas import MissingColumnsError
 
+LARGE_FILE_BYTES = 256 << 20
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -29,14 +32,15 @@ def read_csv(
     path: str,
     columns: Mapping[str, str],
     aliases: Mapping[str, str] | None = None,
-    multi_line: bool = True,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Read CSV files with the declared `columns` (name to type); further columns are kept as text.
 
     Headings match in any order and whatever their case, spaces and punctuation, so `Weight (lb)` is `weight_lb`.
     `aliases` maps other headings to columns. A missing column, a file with a different header and a value of the
-    wrong type are errors. Turn `multi_line` off when no field holds a line break, so that Spark can split large files.
+    wrong type are errors.
     """
+    multi_line = not _should_split(spark, path, large_file_bytes)
     options = {**_DIALECT, "multiLine": multi_line, "nullValue": _UNUSED_NULL_MARKER}
     headings = spark.read.options(**options).csv(path).columns
     known = {_letters(name): name for name in columns} | {_letters(old): new for old, new in (aliases or {}).items()}
@@ -49,6 +53,13 @@ def read_csv(
     return spark.read.options(**options, enforceSchema=False, mode="FAILFAST").csv(path, schema).toDF(*names)
 
 
+def _should_split(spark: SparkSession, path: str, large_file_bytes: int) -> bool:
+    """Whether there are large files that several tasks can share: not if any line ends inside quotes."""
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > large_file_bytes).isEmpty():
+        return False
+    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _letters(heading: str) -> str:
     return re.sub(r"[\W_]+", "", heading.lower())
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.dates import seconds_between
 from tabulark.jobs import job
+from tabulark.operators.joins import skewed_join
+from tabulark.operators.partials import thin_copies
 from tabulark.operators.profiling import MISSING_LABEL
 from tabulark.operators.rates import label_rates
 from tabulark.plans.transactions.cleaning import transaction_ts
@@ -53,7 +55,7 @@ def fraud_rate_stream(
         F.coalesce("merchant_category", F.lit(MISSING_LABEL)).alias("merchant_category"),
         "is_fraud",
     )
-    rates = label_rates(transactions.dropna().dropDuplicates(["txn_id"]), _RATE_KEYS, "is_fraud")
+    rates = label_rates(thin_copies(transactions.dropna()).dropDuplicates(["txn_id"]), _RATE_KEYS, "is_fraud")
     named = rates.withColumnsRenamed({"n_rows": "n_transactions", **FRAUD_RATE_NAMES})
     run_stream(named, table.upsert, output, every_seconds, mode="update")
     return table.read()
@@ -111,7 +113,7 @@ def _nearby_history(new: DataFrame, folder: str) -> DataFrame:
     days = {day for (day,) in collect_bounded(touched, MAX_DAYS_PER_BATCH, "days in one batch")}
     history = new.sparkSession.read.schema(new.schema).parquet(folder)
     pruned = history.where(_is_in("period", {day // DAYS_PER_FOLDER for day in days}) & _is_in("day", days))
-    return pruned.join(slots.distinct(), [*CHARGE_KEYS, "slot"], "left_semi")
+    return skewed_join(pruned, slots.distinct(), *CHARGE_KEYS, "slot", how="left_semi")
 
 
 def _is_in(column: str, numbers: set[int]) -> Column:

@@ -69,10 +69,9 @@ def lasso_search(x, y, folds) -> tuple[np.ndarray, np.ndarray]:
     """The hundred candidate penalties and their cross-validated errors."""
     x, y = np.asarray(x, float), np.asarray(y, float)
     alphas = np.abs((x - x.mean(axis=0)).T @ y).max() / len(y) * np.logspace(0, -3, 100)
-    errors = [
-        [mse(predict(fit, x[folds == fold]), y[folds == fold]) for fit in lasso_path(x[folds != fold], y[folds != fold], alphas)]
-        for fold in np.unique(folds)
-    ]
+    errors = []
+    for test in (folds == fold for fold in np.unique(folds)):
+        errors.append([mse(predict(fit, x[test]), y[test]) for fit in lasso_path(x[~test], y[~test], alphas)])
     return alphas, np.mean(errors, axis=0)
 
 

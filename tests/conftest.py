@@ -7,6 +7,8 @@ from tabulark.runtime import SHARED_DIR_SETTING
 from tabulark.session import build_session
 from tests.support import write_table
 
+TASK_ATTEMPTS = 2
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder below TEST_DATA_DIR that whole jobs are tested on")
@@ -21,7 +23,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Chicago",
     }
-    session = build_session("tabulark-tests", "local[*]", settings)
+    session = build_session("tabulark-tests", f"local[*,{TASK_ATTEMPTS}]", settings)
     if not session.conf.get(SHARED_DIR_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
@@ -33,6 +35,20 @@ def data_dir(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables", "sf0.01"))
 
 
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(before))
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Write tables from lists of rows, in which columns that are left out are null, and return their folder."""

@@ -79,7 +79,8 @@ def test_sweep_reports_the_clusterings_that_it_writes(spark, data_dir, points, o
     for k, n_points, within_sum, score in sweep.itertuples(index=False):
         labels = written.cluster_id[written.k == k].to_numpy()
         assert n_points == len(labels) == len(points)
-        assert within_sum == pytest.approx(sum(points[labels == c].var(axis=0).sum() * sum(labels == c) for c in range(k)))
+        members = [points[labels == cluster] for cluster in range(k)]
+        assert within_sum == pytest.approx(sum(len(own) * own.var(axis=0).sum() for own in members))
         assert within_sum <= 1.1 * best_kmeans_sum(points, k)
         assert score == pytest.approx(silhouette(distances, labels), abs=0.01)
 
@@ -88,7 +89,8 @@ def test_a_sample_of_probes_estimates_the_weighted_silhouette(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(3_000, 3)) + 3 * random.integers(2, size=(3_000, 3))
     weights = np.r_[1_500, random.integers(1, 4, size=2_999)]
-    df = local_frame(spark, zip(vectors.tolist(), weights, range(3_000)), "vector array<double>, weight bigint, first_id bigint")
+    schema = "vector array<double>, weight bigint, first_id bigint"
+    df = local_frame(spark, zip(vectors.tolist(), weights, range(3_000)), schema)
     fitted = fit_kmeans(df, [4])
     assert fitted[4].sizes.sum() == weights.sum()
     assert mean_silhouettes(df, fitted, n_probes=600)[4] == pytest.approx(mean_silhouettes(df, fitted)[4], abs=0.02)
@@ -129,7 +131,8 @@ def test_rating_neighbours_and_both_hit_rates(spark, data_dir, filled, out):
 
     reviews = read_table(data_dir, "reviews").dropna(subset="restaurant_name")
     best_first = reviews.dropna(subset="rating").sort_values("rating", ascending=False, kind="stable")
-    favourite, visited = best_first.groupby(PERSON).restaurant_name.first(), reviews.groupby(PERSON).restaurant_name.agg(set)
+    favourite = best_first.groupby(PERSON).restaurant_name.first()
+    visited = reviews.groupby(PERSON).restaurant_name.agg(set)
     targets = {who: visited[who] - {favourite[who]} for who in full.index if who in favourite and len(visited[who]) > 1}
     for name, year, restaurant in rows(by_scores, "neighbor_name", "neighbor_birth_year", "restaurant_name"):
         assert restaurant == favourite.get((name, year))
@@ -140,7 +143,8 @@ def test_rating_neighbours_and_both_hit_rates(spark, data_dir, filled, out):
         offers = frame(recommendations).groupby(PERSON).restaurant_name.agg(set)
         return np.mean([len(wanted & offers.get(who, set())) / len(wanted) for who, wanted in targets.items()])
 
-    rates = hit_rate(collaborative.collab_demographic(spark, data_dir, k=10)), hit_rate(by_scores.where("metric = 'euclidean'"))
+    by_demographics = collaborative.collab_demographic(spark, data_dir, k=10)
+    rates = hit_rate(by_demographics), hit_rate(by_scores.where("metric = 'euclidean'"))
     assert tuple(collaborative.hit_rate_collab(spark, data_dir).first()) == pytest.approx((len(targets), *rates))
 
 
@@ -153,7 +157,8 @@ def test_demographic_neighbours_by_cosine_and_by_approximate_search(spark, data_
 
 
 def test_approximate_description_neighbours(spark, data_dir):
-    embedded = catalogue.embedding_vectors(load(spark, data_dir, "restaurants"), catalogue.text_encoder(spark, data_dir, None))
+    encoder = catalogue.text_encoder(spark, data_dir, None)
+    embedded = catalogue.embedding_vectors(load(spark, data_dir, "restaurants"), encoder)
     found = frame(catalogue.approx_description_neighbors(spark, data_dir), "restaurant_name")
     assert_mostly_nearest(found.distance, np.stack(frame(embedded, "id").vector))
 

@@ -12,7 +12,8 @@ from tabulark.sources.schemas import SCHEMAS
 from tests.support import write_table
 
 MODEL_TABLES = ("word_vectors", "model_weights")
-NEVER_NULL = {"state_name", "full_name", "model_name", "epoch_no"} | {next(iter(columns)) for columns in SCHEMAS.values()}
+FIRST_COLUMNS = {next(iter(columns)) for columns in SCHEMAS.values()}
+NEVER_NULL = FIRST_COLUMNS | {"state_name", "full_name", "model_name", "epoch_no"}
 VARIANTS = {
     "empty": lambda rows: [],
     "only_keys": lambda rows: [{name: row[name] for name in NEVER_NULL & set(row)} for row in rows],

@@ -94,7 +94,8 @@ def test_lasso_weights_are_ranked(spark, data_dir, patients):
     expected = lasso_path(measurements(train), train.outcome, [alphas[errors.argmin()]])[0, 1:]
     result = frame(diabetes.diabetes_lasso_weights(spark, data_dir))
     np.testing.assert_allclose(result.weight, expected, rtol=1e-8)
-    assert result.sort_values("rank_no").feature.tolist() == [name for _, name in sorted(zip(-abs(expected), MEASUREMENTS))]
+    ranked = [name for _, name in sorted(zip(-abs(expected), MEASUREMENTS))]
+    assert result.sort_values("rank_no").feature.tolist() == ranked
 
 
 def test_probabilities_and_importances_match_a_single_machine_forest(spark, data_dir, patients, diabetes_forest):

@@ -6,10 +6,11 @@ import pytest
 
 from tabulark.models.inference import two_sided_p_value
 from tabulark.models.linear import LinearModel
-from tabulark.operators.embeddings import sentence_model_encoder
+from tabulark.operators.embeddings import sentence_model_encoder, word_vector_encoder
 from tabulark.plans.restaurants import rating_models
 from tabulark.plans.restaurants.ingest import PERSON_CATEGORIES, PERSON_NUMBERS
 from tabulark.plans.restaurants.rating_models import RATING_CATEGORIES
+from tabulark.runtime import local_frame
 from tests.brute_force import indicators, lasso_path, lasso_search, least_squares, mse, predict
 from tests.support import frame, read_table, rows, split_hashes
 
@@ -118,7 +119,8 @@ def test_selection_keeps_the_slopes_of_at_least_average_size(spark, data_dir, vi
     sizes = np.abs(least_squares(x, coffee.rating)[1:])
     result, kept = frame(rating_models.coffee_feature_selection(spark, data_dir, out)), sizes >= sizes.mean()
     assert result.is_selected.tolist() == kept.tolist() == result.refit_coefficient.notna().tolist()
-    np.testing.assert_allclose(result.refit_coefficient[kept], least_squares(x.loc[:, kept], coffee.rating)[1:], atol=1e-9)
+    refit = least_squares(x.loc[:, kept], coffee.rating)
+    np.testing.assert_allclose(result.refit_coefficient[kept], refit[1:], atol=1e-9)
     assert frame(spark.read.parquet(f"{out}/refit_summary")).p_value.between(0, 1).all()
 
 
@@ -154,7 +156,19 @@ def test_text_models_are_tested_on_their_own_rows(spark, data_dir, visits, out):
     assert fits.n_rows.to_dict() == {name: len(table) for name, (table, _) in inputs.items()}
 
 
+def test_a_vocabulary_too_large_to_share_gives_the_same_embeddings(spark):
+    vectors = local_frame(spark, [("a", [3.0, 0.0]), ("b", [0.0, 2.0])], "token string, embedding array<float>")
+    texts = local_frame(spark, enumerate(["B a, b?", "unknown", "", "a " * 5_000]), "id int, text string")
+    expected = [(0, 3, [0.6, 0.8]), (1, 0, [0, 0]), (2, 0, [0, 0]), (3, 5_000, [1, 0])]
+    assert rows(word_vector_encoder(vectors)(texts)) == expected
+    assert rows(word_vector_encoder(vectors, max_shared_words=1)(texts)) == expected
+
+
 def test_a_caller_can_supply_another_text_encoder(spark, tables):
     folder = tables(reviews=[{"review_id": i, "review_text": text} for i, text in enumerate(["abc", "", None, "a a"])])
-    encoder = sentence_model_encoder(lambda: lambda texts: [[len(text), text.count("a")] for text in texts], batch_size=2)
-    assert rows(rating_models.review_embeddings(spark, folder, encoder=encoder)) == [(0, [3, 1]), (1, [0, 0]), (3, [3, 2])]
+
+    def load_model():
+        return lambda texts: [[len(text), text.count("a")] for text in texts]
+
+    embeddings = rating_models.review_embeddings(spark, folder, encoder=sentence_model_encoder(load_model, 2))
+    assert rows(embeddings) == [(0, [3, 1]), (1, [0, 0]), (3, [3, 2])]

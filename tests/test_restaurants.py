@@ -22,7 +22,8 @@ def described(**texts: str | None) -> list[dict]:
 
 
 def test_words_are_runs_of_letters_and_numbers_in_any_script(spark):
-    assert spark.range(1).select(tokens(F.lit("Café x_1 ½—寿司🍜 it's"))).first()[0] == ["café", "x_1", "½", "寿司", "it", "s"]
+    (words,) = spark.range(1).select(tokens(F.lit("Café x_1 ½—寿司🍜 it's"))).first()
+    assert words == ["café", "x_1", "½", "寿司", "it", "s"]
 
 
 def test_questionnaire_exports_are_loaded_whatever_their_headings(spark, tmp_path, out):
@@ -31,7 +32,8 @@ def test_questionnaire_exports_are_loaded_whatever_their_headings(spark, tmp_pat
     )
     (tmp_path / "reviews.csv").write_bytes(
         b"Review Id,Reviewer Name,Restaurant Name,Rating,Review Text,Date of Review,Birth Year,Marital Status,"
-        b"Has Children?,Vegetarian?,Weight (lb),Height (in),Average Amount Spent,Preferred Mode of Transport,Student?\r\n"
+        b"Has Children?,Vegetarian?,Weight (lb),Height (in),Average Amount Spent,Preferred Mode of Transport,"
+        b"Student?\r\n"
         b'1,Ann ,Cup,5," a,""b"" \\\nN/A",1/2/2023,1990,SIngle,No,Yes,120,60,Low,Car,No\r\n'
         b'2,Bo,cup,,"",junk,,N/A,,,,,,,Yes\r\n'
     )
@@ -42,11 +44,13 @@ def test_questionnaire_exports_are_loaded_whatever_their_headings(spark, tmp_pat
 
 
 def test_shrinkage_moves_only_rarely_rated_restaurants(spark, tables, out):
+    ratings = [("A", 5.0), *[("B", 3.0)] * 3, *[("C", 4.0)] * 4, ("D", None), (None, 1.0)]
     folder = tables(
-        reviews=reviews(("x", "A", 5.0), *[("x", "B", 3.0)] * 3, *[("x", "C", 4.0)] * 4, ("x", "D", None), ("x", None, 1.0)),
+        reviews=reviews(*(("Ann", *rating) for rating in ratings)),
         restaurants=[{"restaurant_name": name, "cuisine": "Thai"} for name in "ACE"],
     )
-    assert rows(popularity.shrinkage_scores(spark, folder)) == [("A", 1, 5, 4.5, -0.5), ("B", 3, 3, 3, 0), ("C", 4, 4, 4, 0)]
+    expected = [("A", 1, 5, 4.5, -0.5), ("B", 3, 3, 3, 0), ("C", 4, 4, 4, 0)]
+    assert rows(popularity.shrinkage_scores(spark, folder)) == expected
     assert rows(popularity.shrinkage_top_movers(spark, folder), "direction", "restaurant_name") == [("down", "A")]
     scores = popularity.restaurant_scores(spark, folder, out)
     assert rows(scores, "restaurant_name", "in_catalogue", "n_ratings")[3:] == [("D", False, 0), ("E", True, None)]
@@ -62,7 +66,8 @@ def test_term_weights_are_unsmoothed_and_a_missing_keyword_weighs_nothing(spark,
         ("One", "b", 1, 0.0),
         ("Two", "b", 1, 0.0),
     ]
-    assert rows(catalogue.keyword_tfidf(spark, folder, ["Zzz"])) == [("Zzz", "One", 0, 3, 0, True), ("Zzz", "Two", 0, 2, 0, False)]
+    unseen = catalogue.keyword_tfidf(spark, folder, ["Zzz"])
+    assert rows(unseen) == [("Zzz", "One", 0, 3, 0, True), ("Zzz", "Two", 0, 2, 0, False)]
 
 
 def test_wordless_restaurants_are_alike_and_uncatalogued_favourites_get_nothing(spark, tables):
@@ -77,7 +82,8 @@ def test_wordless_restaurants_are_alike_and_uncatalogued_favourites_get_nothing(
 
 def test_a_hit_rate_is_the_mean_over_users_who_have_targets(spark):
     visits = [(1, "a", 5.0), (1, "b", 1.0), (1, "c", None), (2, "a", 4.0), (2, "b", 4.0), (3, "a", 2.0), (4, "b", None)]
-    ratings = local_frame(spark, ((*visit, i) for i, visit in enumerate(visits)), "user int, item string, rating double, order int")
+    numbered = ((*visit, number) for number, visit in enumerate(visits))
+    ratings = local_frame(spark, numbered, "user int, item string, rating double, order int")
     offers = local_frame(spark, [(1, "b"), (1, "b"), (2, "a"), (3, "b")], "user int, item string")
     rates = hit_rates(other_items(ratings, favourites(ratings)), {"some": offers, "none": offers.limit(0)})
     assert rows(rates) == [("none", 2, 0, 0.0), ("some", 2, 1, 0.25)]

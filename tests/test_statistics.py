@@ -82,8 +82,10 @@ def test_nan_is_missing_and_empty_text_is_not(spark):
 
 
 def test_two_nulls_are_equal_and_a_null_differs_from_a_value(spark):
-    df = local_frame(spark, [(1, None, None, None), (2, "x", "x", None), (3, "y", "y", "Y")], "id int, a string, b string, c string")
-    assert rows(compare_columns(df, [("a", "b"), ("a", "c")], "id")) == [("a", "b", True, 0, None), ("a", "c", False, 2, 2)]
+    records = [(1, None, None, None), (2, "x", "x", None), (3, "y", "y", "Y")]
+    df = local_frame(spark, records, "id int, a string, b string, c string")
+    compared = compare_columns(df, [("a", "b"), ("a", "c")], "id")
+    assert rows(compared) == [("a", "b", True, 0, None), ("a", "c", False, 2, 2)]
 
 
 def test_a_kept_null_merges_with_the_literal_none(spark):

@@ -69,7 +69,8 @@ def ridge(x: np.ndarray, y: np.ndarray, alpha: float) -> np.ndarray:
 
 def test_penalised_fits(spark, data_dir, tracts):
     result = frame(linear.tract_penalized_regression(spark, data_dir))
-    expected = {"lasso": lasso_path(tracts.train_x, tracts.train_y, [0.1])[0], "ridge": ridge(tracts.train_x, tracts.train_y, 0.1)}
+    x, y = tracts.train_x, tracts.train_y
+    expected = {"lasso": lasso_path(x, y, [0.1])[0], "ridge": ridge(x, y, 0.1)}
     for name, fit in expected.items():
         ours = result[result.model_name == name]
         np.testing.assert_allclose(ours.coefficient, fit, rtol=1e-8)
@@ -85,7 +86,11 @@ def test_lasso_cross_validation(spark, data_dir, tracts):
 
 def test_ridge_cross_validation(spark, data_dir, tracts):
     x, y, tests = tracts.train_x, tracts.train_y, [tracts.folds == fold for fold in range(5)]
-    expected = [np.mean([1 - mse(predict(ridge(x[~t], y[~t], a), x[t]), y[t]) / y[t].var() for t in tests]) for a in (0.1, 1, 10)]
+
+    def r_squared(alpha: float, test: np.ndarray) -> float:
+        return 1 - mse(predict(ridge(x[~test], y[~test], alpha), x[test]), y[test]) / y[test].var()
+
+    expected = [np.mean([r_squared(alpha, test) for test in tests]) for alpha in (0.1, 1, 10)]
     result = frame(linear.tract_ridge_cv(spark, data_dir), "alpha_no")
     np.testing.assert_allclose(result.mean_r_squared, expected, rtol=1e-10)
     assert result.alpha_no[result.is_best].tolist() == [np.argmax(expected) + 1]
@@ -98,7 +103,8 @@ def test_residual_histograms(spark, data_dir, tracts, out):
     for name, values in {"actual": actual, "predicted": predicted, "residual": actual - predicted}.items():
         bins = np.minimum(np.floor((values - values.min()) / np.ptp(values) * 20), 19).astype(int)
         assert result.n_rows[result.series == name].tolist() == np.bincount(bins).tolist()
-        np.testing.assert_allclose(result.low_edge[result.series == name], np.histogram_bin_edges(values, 20)[:-1], atol=1e-8)
+        edges = np.histogram_bin_edges(values, 20)
+        np.testing.assert_allclose(result.low_edge[result.series == name], edges[:-1], atol=1e-8)
     assert spark.read.parquet(f"{out}/densities").count() == 400
 
 
@@ -120,7 +126,8 @@ def test_linear_validation_by_blocks_and_holdouts(spark, data_dir, tracts, state
     result = frame(comparison.linear_validation(spark, data_dir), "round_no")
     for name, data in (("tracts", tracts), ("states", states)):
         for scheme, tests in (("folds", data.blocks()), ("holdout", data.holdouts())):
-            ours, errors = result[(result.dataset == name) & (result.scheme == scheme)], list(map(data.linear_error, tests))
+            ours = result[(result.dataset == name) & (result.scheme == scheme)]
+            errors = [data.linear_error(test) for test in tests]
             assert ours.n_test.tolist() == [test.sum() for test in tests]
             np.testing.assert_allclose(ours.mse, errors, rtol=1e-7)
             np.testing.assert_allclose(ours.mean_mse, np.mean(errors), rtol=1e-7)

@@ -30,13 +30,15 @@ def test_both_limits_are_inclusive_and_only_neighbours_are_compared(spark, table
 def test_copies_count_once_and_unusable_rows_do_not_interrupt_a_run(spark, tables):
     unusable = [charge(2, 1, None), charge(3, 2, transaction_time="unknown"), charge(4, 3, merchant_name="shop")]
     nameless = [charge(7, 0, merchant_name=None), charge(8, 1, merchant_name=None)]
-    assert repeat_ids(spark, tables(card_transactions=[charge(9, 0), charge(9, 0), *unusable, charge(1, 4), *nameless])) == [1]
+    folder = tables(card_transactions=[charge(9, 0), charge(9, 0), *unusable, charge(1, 4), *nameless])
+    assert repeat_ids(spark, folder) == [1]
 
 
 def test_gaps_ignore_daylight_saving(spark, tables):
     times = ["2023-03-12T01:59:00", "2023-03-12T02:30:00", "2023-03-12T03:01:00"]
     folder = tables(card_transactions=[charge(i, 0, transaction_time=time) for i, time in enumerate(times)])
-    assert rows(repeats.previous_charge_delta(spark, folder)) == [(0, None, None, None), (1, 0, 1860, 0), (2, 1, 1860, 0)]
+    gaps = repeats.previous_charge_delta(spark, folder)
+    assert rows(gaps) == [(0, None, None, None), (1, 0, 1860, 0), (2, 1, 1860, 0)]
     assert rows(cleaning.transaction_cleaning(spark, folder), "time_of_day") == [(time[11:],) for time in times]
 
 
@@ -52,9 +54,10 @@ def test_the_export_keeps_odd_names_and_a_rerun_replaces_only_it(spark, tables,
 
 
 def test_only_exact_and_real_dates_are_parsed(spark, tables, out):
-    bad_times = ["2023-02-30T10:15:00", "2023-05-04T24:00:00", "2023-5-04T10:00:00", "2023-05-04 10:00:00", "2023-05-04"]
-    bad_times += ["2023-05-04T10:00:00Z", "2023-05-04T10:00:00\n", " 2023-05-04T10:00:00", ""]
-    good = {"card_expiry": "02/2027", "account_open_date": "2020-02-29", "card_last4": 42, "card_cvv": 7, "entered_cvv": 7}
+    bad_times = ["2023-02-30T10:15:00", "2023-05-04T24:00:00", "2023-5-04T10:00:00", "2023-05-04 10:00:00"]
+    bad_times += ["2023-05-04", "2023-05-04T10:00:00Z", "2023-05-04T10:00:00\n", " 2023-05-04T10:00:00", ""]
+    codes = {"card_last4": 42, "card_cvv": 7, "entered_cvv": 7}
+    good = {"card_expiry": "02/2027", "account_open_date": "2020-02-29", **codes}
     bad = {"card_expiry": "13/2026", "account_open_date": "2021-02-29", "address_change_date": "0000-00-00"}
     raw = [charge(0, 3_600, **good), *(charge(1 + i, 0, transaction_time=t, **bad) for i, t in enumerate(bad_times))]
     first, *others = rows(cleaning.transaction_cleaning(spark, tables(card_transactions=raw * 2), out))
@@ -74,7 +77,8 @@ def test_hours_fall_into_right_closed_parts_of_the_day(spark, tables):
 
 
 def test_a_csv_export_gives_the_same_repeats_and_must_have_its_columns(spark, data_dir, tmp_path):
-    raw = spark.read.parquet(f"{data_dir}/card_transactions.parquet").withColumnRenamed("transaction_time", "transactionDateTime")
+    raw = spark.read.parquet(f"{data_dir}/card_transactions.parquet")
+    raw = raw.withColumnRenamed("transaction_time", "transactionDateTime")
     raw.write.csv(f"{tmp_path}/a/card_transactions.csv", header=True, escape='"', ignoreTrailingWhiteSpace=False)
     assert rows(repeats.multi_swipe_export(spark, f"{tmp_path}/a")) == rows(repeats.multi_swipe_export(spark, data_dir))
     raw.drop("card_cvv").limit(1).write.csv(f"{tmp_path}/b/card_transactions.csv", header=True)
@@ -101,7 +105,8 @@ def test_sketched_quartiles_are_close_and_their_outliers_exact(spark, data_dir):
 
 
 def test_a_stopped_report_is_not_taken_for_a_complete_one(spark, tables, out, monkeypatch):
-    folder = tables(card_transactions=[charge(1, 0), charge(2, 5), charge(3, 9, 0.0, is_fraud=True), charge(4, 0, None)])
+    raw = [charge(1, 0), charge(2, 5), charge(3, 9, 0.0, is_fraud=True), charge(4, 0, None)]
+    folder = tables(card_transactions=raw)
     report.fraud_report(spark, folder, out)
 
     def stop(*_):
