@@ -36,6 +36,7 @@ _SAMPLED_ROWS_PER_PLOT = 4_096
 _MIN_SAMPLED_ROWS_TO_SPLIT = 32
 _ROWS_PER_GROWTH_STEP = 100_000
 _MAX_TASKS_PER_CORE = 64
+_BRANCHES_PER_ROW_GROUP = 8
 _NODE_SCHEMA = (
     "tree array<bigint>, depth array<bigint>, rows array<bigint>, value array<double>, "
     "feature array<bigint>, threshold array<double>, gain array<double>, left array<bigint>"
@@ -44,6 +45,8 @@ _NODE_SCHEMA = (
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """How many trees a forest has and how each is grown."""
+
     n_trees: int
     rules: TreeRules = TreeRules()
 
@@ -58,6 +61,7 @@ class _Trunks:
     @classmethod
     def grow(cls, rows: DataFrame, n_rows: int, rules: TreeRules, plot_rows: int, seed: int) -> "_Trunks":
         if n_rows <= plot_rows:
+            # The table is a single plot, so each trunk is a bare root.
             roots = TreeGrower(np.zeros((1, 1)), np.zeros(1), np.random.default_rng(seed)).grow(GROVES, rules)
             return cls(roots, np.ones(GROVES, int))
         size = min(MAX_TRUNK_SAMPLE, math.ceil(n_rows / plot_rows) * _SAMPLED_ROWS_PER_PLOT)
@@ -73,6 +77,8 @@ class _Trunks:
 
     def route(self, rows: DataFrame, lot: Column) -> DataFrame:
         """Each row once per grove, with its plot as `bucket`. The number `lot` picks among the plots of one leaf."""
+        if self.n_plots.sum() == GROVES:
+            return rows.withColumn("bucket", F.expr(f"explode(sequence(0L, {GROVES - 1}L))"))
         first_plots = np.cumsum(self.n_plots) - self.n_plots
 
         @F.arrow_udf("array<bigint>")
@@ -81,8 +87,6 @@ class _Trunks:
             lot_per_grove = lots.to_numpy()[:, None] >> 3 * np.arange(GROVES)
             return to_lists(first_plots[leaves] + lot_per_grove % self.n_plots[leaves])
 
-        if self.n_plots.sum() == GROVES == len(self.n_plots):
-            return rows.withColumn("bucket", F.expr(f"explode(sequence(0L, {GROVES - 1}L))"))
         return rows.withColumn("bucket", F.explode(plots("features", lot)))
 
     def by_plot(self, rows: DataFrame) -> GroupedData:
@@ -128,11 +132,9 @@ class Forest:
 
         schema = f"bucket bigint, tree_nos array<bigint>, gains array<array<double>>, {_NODE_SCHEMA}"
         trunk_row = pa.table({"n_plots": [trunks.n_plots], **_as_row(trunks.trees)})
-        tables = {
-            "branches": trunks.by_plot(rows).applyInArrow(grow, schema),
-            "trunks": rows.sparkSession.createDataFrame(trunk_row),
-        }
-        return cls(trunks, output.write_all(tables)["branches"])
+        output.write("trunks", rows.sparkSession.createDataFrame(trunk_row))
+        branches = trunks.by_plot(rows).applyInArrow(grow, schema)
+        return cls(trunks, output.write("branches", branches, _BRANCHES_PER_ROW_GROUP))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Forest":

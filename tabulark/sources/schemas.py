@@ -108,7 +108,16 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
-# Headings that payment and questionnaire exports use for a column, beyond differences in case and punctuation.
+# The tables whose id is the row's line number in the export, from 1.
+LINE_NUMBER_COLUMNS = {
+    "card_transactions": "txn_id",
+    "reviews": "review_id",
+    "census_tracts": "tract_id",
+    "state_stats": "state_id",
+    "patients": "patient_id",
+}
+
+# Headings that exports use for a column, beyond differences in case and punctuation.
 HEADING_ALIASES: dict[str, dict[str, str]] = {
     "card_transactions": {
         "transactionDateTime": "transaction_time",
@@ -125,6 +134,8 @@ HEADING_ALIASES: dict[str, dict[str, str]] = {
         "Preferred Mode of Transport": "transport_mode",
     },
     "census_tracts": {"DRUNK_DRIVING_PERCENTAGE": TRACT_TARGET},
+    "state_stats": {"DRUNK_DRIVING_PERCENTAGE_2": TRACT_TARGET},
+    "state_codes": {"code": "state_code", "state": "full_name"},
     "patients": {"DiabetesPedigreeFunction": "pedigree_score"},
 }
 

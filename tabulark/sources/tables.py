@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.runtime import concurrently, new_folder
+from tabulark.operators.ordering import number_rows
+from tabulark.runtime import checkpoint, concurrently, new_folder
 from tabulark.sources.csv_files import read_csv
 from tabulark.sources.files import matching
-from tabulark.sources.schemas import HEADING_ALIASES, SCHEMAS, MissingColumnsError, ddl
+from tabulark.sources.schemas import HEADING_ALIASES, LINE_NUMBER_COLUMNS, SCHEMAS, MissingColumnsError, ddl
 
 _SUFFIXES = (".parquet", ".csv")
 
@@ -18,11 +19,11 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read `<table>.parquet`, or else `<table>.csv`, from `data_dir` and check it against its declared columns.
 
     Each may be one file or a folder of files, and for a job with a single input `data_dir` may be that path itself.
-    Columns beyond the declared ones are kept.
+    Columns beyond the declared ones are kept. A CSV export without its id column gets its line numbers as ids.
     """
     path, columns = _locate(spark, str(data_dir).rstrip("/"), table), SCHEMAS[table]
     if path.endswith(".csv"):
-        return read_csv(spark, path, columns, HEADING_ALIASES.get(table))
+        return _read_export(spark, path, table)
     df = spark.read.parquet(path)
     found = dict(df.dtypes)
     if missing := [name for name in columns if name not in found]:
@@ -53,9 +54,13 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a Parquet table and return it as stored, so that using the result does not compute it again."""
-        df.write.parquet(self.path(name), mode="overwrite")
+    def write(self, name: str, df: DataFrame, rows_per_group: int | None = None) -> DataFrame:
+        """Write a Parquet table and return it as stored, so that using the result does not compute it again.
+
+        Spark reads thousands of rows of a row group at once, so tables of very wide rows should limit the groups.
+        """
+        options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
+        df.write.options(**options).parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -71,3 +76,16 @@ def _locate(spark: SparkSession, data_dir: str, table: str) -> str:
         if matching(spark, path):
             return path
     raise FileNotFoundError(f"{data_dir} holds neither {table}.parquet nor {table}.csv")
+
+
+def _read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
+    key = LINE_NUMBER_COLUMNS.get(table)
+    df = read_csv(spark, path, SCHEMAS[table], HEADING_ALIASES.get(table), optional=[key])
+    if key is None or key in df.columns:
+        return df
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "_line": F.monotonically_increasing_id(),
+    }
+    return number_rows(checkpoint(df.withColumns(place)), list(place), key).select(key, *df.columns)
