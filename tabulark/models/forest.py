@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import to_lists, to_matrix
 from tabulark.functions.geometry import in_blocks
-from tabulark.functions.splits import uniform_draw
 from tabulark.models.trees import LEAF, TreeGrower, TreeRules, Trees
+from tabulark.operators.ranking import repeatable_sample
 from tabulark.operators.tiles import TileSize, score_in_tiles
 from tabulark.runtime import local_frame, parallelism
 from tabulark.sources.tables import Output
@@ -65,8 +65,7 @@ class _Trunks:
             roots = TreeGrower(np.zeros((1, 1)), np.zeros(1), np.random.default_rng(seed)).grow(GROVES, rules)
             return cls(roots, np.ones(GROVES, int))
         size = min(MAX_TRUNK_SAMPLE, math.ceil(n_rows / plot_rows) * _SAMPLED_ROWS_PER_PLOT)
-        draw = uniform_draw("id", seed=seed)
-        sample = rows.where(draw < 2 * size / n_rows).orderBy(draw).limit(size).toArrow()
+        sample = repeatable_sample(rows, n_rows, size, seed).toArrow()
         grower = TreeGrower(to_matrix(sample["features"]), sample["target"].to_numpy(), np.random.default_rng(seed))
         # A bootstrap sample holds 1 - 1/e of the rows that it is drawn from.
         sampled_per_plot = len(sample) * (1 - 1 / math.e) * plot_rows / n_rows

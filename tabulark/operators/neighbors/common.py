@@ -48,15 +48,19 @@ def neighbor_schema(rows: DataFrame) -> str:
     return f"id {kind}, neighbor {kind}, distance double"
 
 
-def rank_neighbors(found: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """The k nearest per `id` and `by`. A pair that several tiles found counts with its smallest distance."""
-    pairs = found.repartition("id").groupBy("id", *by, "neighbor").agg(F.min("distance").alias("distance"))
+def distinct_pairs(found: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A pair that several buckets found counts once, with its smallest distance. Ranking reuses this shuffle."""
+    return found.repartition("id").groupBy("id", *by, "neighbor").agg(F.min("distance").alias("distance"))
+
+
+def rank_neighbors(pairs: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """The k nearest per `id` and `by` among distinct pairs."""
     return top_per_group(pairs, ["id", *by], ["distance", "neighbor"], k)
 
 
-def with_radius(queries: DataFrame, found: DataFrame, k: int, otherwise: float, name: str = "radius") -> DataFrame:
-    """Add the distance of the k-th neighbour found so far. Nothing further away can be a result."""
-    kth = rank_neighbors(found, k).where(F.col("rank_no") == k).select("id", F.col("distance").alias(name))
+def with_radius(queries: DataFrame, pairs: DataFrame, k: int, otherwise: float, name: str = "radius") -> DataFrame:
+    """Add the distance of the k-th neighbour among the distinct pairs so far. No result lies further away."""
+    kth = rank_neighbors(pairs, k).where(F.col("rank_no") == k).select("id", F.col("distance").alias(name))
     return queries.join(kth, "id", "left").fillna(otherwise, [name])
 
 

@@ -61,18 +61,22 @@ def nearest_filled_rows(
         return common.rank_neighbors(score_against_few(rows, candidates, n_rows, score, schema, tile), k, ["metric"])
 
     def search(*postings: DataFrame) -> DataFrame:
-        left, right = (side.select("id", "bucket").join(rows, "id") for side in postings)
+        left, right = (side.join(rows, "id") for side in postings)
         return score_in_tiles(left, right, score, schema, tile)
 
+    def best(pairs: DataFrame) -> DataFrame:
+        return common.rank_neighbors(common.distinct_pairs(pairs, ["metric"]), k, ["metric"])
+
     in_own_group = {"bucket": F.xxhash64("group", "group"), "floor": F.lit(0.0)}
     ranked = _by_item(candidates.withColumns(in_own_group), "floor", 1)
     leaders = checkpoint(top_per_group(ranked, ["bucket"], ["floor", "id"], max(tile.queries, k + 1)))
-    found = checkpoint(search(_by_item(rows.withColumns(in_own_group), "floor", 1), leaders))
+    first_pass = search(_by_item(rows.withColumns(in_own_group), "floor", 1), leaders)
+    found = checkpoint(best(first_pass).drop("rank_no"))
 
     queries, others = common.within_reach(*_by_group_pair(rows, candidates, found, bases, k))
     others = checkpoint(_by_item(others, "floor", 1).join(leaders, ["bucket", "id"], "left_anti"))
     rest = search(*common.within_reach(_by_item(queries, "reach", -1), others))
-    return common.rank_neighbors(found.unionByName(rest), k, ["metric"])
+    return best(found.unionByName(rest))
 
 
 def _base_vectors(matrix: FilledMatrix, long_row_cells: int) -> tuple[DataFrame, DataFrame, int]:

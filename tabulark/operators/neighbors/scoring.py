@@ -72,13 +72,14 @@ def nearest_pairs(
     `distances` is overwritten. If it is only accurate to `error`, `refine(rows, columns)` gives the exact distances
     of the few pairs that can still win.
     """
+    buckets = np.concatenate([queries["bucket"].to_numpy(), candidates["bucket"].to_numpy()])
+    if np.any(buckets != buckets[0]):
+        distances[~same_bucket(queries, candidates)] = np.inf
+    radius = queries["radius"].to_numpy() if "radius" in queries.column_names else np.full(len(queries), np.inf)
+    rows, columns = _shortlist(distances, radius, k + 1, 2 * error + TIE_WIDTH)
     query_order, candidate_order = id_order(queries, candidates)
-    distances[~same_bucket(queries, candidates) | (query_order[:, None] == candidate_order)] = np.inf
-    last = min(k, len(candidates)) - 1
-    limit = np.minimum(np.partition(distances, last, axis=1)[:, last], np.finfo(float).max)
-    if "radius" in queries.column_names:
-        limit = np.minimum(limit, queries["radius"].to_numpy())
-    rows, columns = np.nonzero(distances <= (limit + 2 * error + TIE_WIDTH)[:, None])
+    is_other = query_order[rows] != candidate_order[columns]
+    rows, columns = rows[is_other], columns[is_other]
     exact = refine(rows, columns) if refine else distances[rows, columns]
     exact = np.floor(exact * 10**RANKING_DECIMALS + 0.5) / 10**RANKING_DECIMALS
     ranked = np.lexsort((candidate_order[columns], exact, rows))
@@ -92,6 +93,16 @@ def nearest_pairs(
     )
 
 
+def _shortlist(distances: np.ndarray, radius: np.ndarray, count: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """The finite entries within `slack` of both their row's radius and its `count` smallest."""
+    is_listed = distances < (radius + slack)[:, None]
+    crowded = np.flatnonzero(np.count_nonzero(is_listed, axis=1) > 2 * count)
+    if len(crowded):
+        rivals = distances[crowded]
+        is_listed[crowded] &= rivals < np.partition(rivals, count - 1, axis=1)[:, [count - 1]] + slack
+    return np.divmod(np.flatnonzero(is_listed), distances.shape[1])
+
+
 def _dense_columns(matrix: SparseRows, keys: np.ndarray) -> np.ndarray:
     chosen = matrix.where(np.isin(matrix.keys, keys))
     dense = np.zeros((matrix.n_rows, len(keys)))

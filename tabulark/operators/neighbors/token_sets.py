@@ -6,6 +6,7 @@ commonest words rarely form a bucket (Xiao et al., "Efficient similarity joins f
 Distances always come from the whole sets.
 """
 
+import math
 from fractions import Fraction
 from functools import partial
 
@@ -42,15 +43,18 @@ def nearest_sets(rows: DataFrame, k: int, query_ids: DataFrame | None = None, ti
     if candidates.size <= tile.candidates:
         return common.rank_neighbors(score_against_few(queries, candidates.rows, candidates.n_points, *scoring), k)
 
-    def search(chosen: DataFrame, leading: Column) -> DataFrame:
-        sides = _postings(chosen, leading), _postings(candidates.rows, F.col("size"))
-        return score_in_tiles(*map(_from_bucket_on, sides), *scoring)
-
-    bounded = checkpoint(common.with_radius(queries, search(queries, F.lit(_SCOUTING_TOKENS)), k, 1.0))
-    # A neighbour that lacks a query's first i tokens is at least i / size away.
-    found = search(bounded, F.floor((F.col("radius") + TIE_WIDTH) * F.col("size")) + 1)
+    postings = _from_bucket_on(_postings(candidates.rows, F.col("size"))).withColumnRenamed("position", "floor")
+    scouts = _from_bucket_on(_postings(queries, F.lit(_SCOUTING_TOKENS)))
+    scouted = common.distinct_pairs(score_in_tiles(scouts, postings, *scoring))
+    bounded = checkpoint(common.with_radius(queries, scouted, k, 1.0))
+    # If the first shared token comes after i of the query's and j of the candidate's, the distance is at least
+    # (i + j) / (size + j). That limits both the buckets that a query enters and the candidates that it needs there.
+    radius = F.col("radius") + TIE_WIDTH
+    visits = _from_bucket_on(_postings(bounded, F.floor(radius * F.col("size")) + 1))
+    reach = F.when(radius < 1, (radius * F.col("size") - F.col("position")) / (1 - radius)).otherwise(math.inf)
+    found = score_in_tiles(visits.withColumn("reach", reach), postings, *scoring)
     strangers = common.lowest_ids_as_neighbors(bounded.where("radius = 1"), candidates.rows, k, 1.0)
-    return common.rank_neighbors(found.unionByName(strangers), k)
+    return common.rank_neighbors(common.distinct_pairs(found.unionByName(strangers)), k)
 
 
 def similar_set_pairs(rows: DataFrame, min_similarity: float = 0.5, tile: TileSize = TileSize()) -> DataFrame:
@@ -92,7 +96,7 @@ def _postings(sets: DataFrame, leading: Column) -> DataFrame:
 
 def _from_bucket_on(postings: DataFrame) -> DataFrame:
     """Leave out the tokens before the bucket's. That only overstates distances that an earlier bucket gets right."""
-    return postings.withColumn("codes", F.expr("slice(codes, position + 1, size)")).drop("position")
+    return postings.withColumn("codes", F.expr("slice(codes, position + 1, size)"))
 
 
 def _members(side: pa.Table) -> SparseRows:
@@ -102,8 +106,10 @@ def _members(side: pa.Table) -> SparseRows:
 
 def _nearest_in_tile(queries: pa.Table, candidates: pa.Table, *, k: int) -> pa.Table:
     shared = sparse_products(_members(queries), _members(candidates))
-    either = queries["size"].to_numpy()[:, None] + candidates["size"].to_numpy() - shared
-    return nearest_pairs(queries, candidates, 1 - shared / either, k)
+    either = queries["size"].to_numpy()[:, None] - shared
+    either += candidates["size"].to_numpy()
+    shared /= either
+    return nearest_pairs(queries, candidates, np.subtract(1, shared, out=shared), k)
 
 
 def _similar_in_tile(larger: pa.Table, smaller: pa.Table, *, threshold: Fraction) -> pa.Table:

@@ -1,13 +1,12 @@
 """Nearest neighbours among dense vectors, given as `id` and `vector`.
 
-Candidates are bucketed by their nearest pivot. The exact search first looks in a query's own cell, which bounds the
+Candidates are bucketed into cells by their nearest pivot. A search first looks in a query's own cell, which bounds the
 distance of its k-th neighbour, and then only in the cells that the triangle inequality cannot rule out (Lu et al.,
-"Efficient processing of k nearest neighbor joins using MapReduce", 2012). The approximate search looks in a fixed
-number of nearest cells, as many as a sample of exact searches shows to be needed.
+"Efficient processing of k nearest neighbor joins using MapReduce", 2012). The approximate search also skips all but
+the nearest few of those cells, as many as a sample of exact searches shows to be needed.
 """
 
 import math
-from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -19,10 +18,10 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import to_matrix
 from tabulark.functions.geometry import in_blocks, nearest_centre, recentre, squared_distances, squared_lengths
-from tabulark.functions.splits import uniform_draw
 from tabulark.operators.neighbors import common
 from tabulark.operators.neighbors.common import Candidates
 from tabulark.operators.neighbors.scoring import TIE_WIDTH, nearest_pairs
+from tabulark.operators.ranking import repeatable_sample
 from tabulark.operators.tiles import TileSize, score_against_few, score_in_tiles
 from tabulark.runtime import MAX_BROADCAST_BYTES, checkpoint
 
@@ -50,92 +49,104 @@ def nearest_vectors(
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; choose from {', '.join(METRICS)}")
-    if metric == "cosine":
-        points = _on_unit_sphere(points)
+    points = _on_unit_sphere(points) if metric == "cosine" else points.select("id", "vector")
     index = _CellIndex(points, k, metric, tile)
-    queries = common.only_ids(points, query_ids).select("id", "vector")
+    queries = common.only_ids(points, query_ids)
     if metric == "euclidean":
-        return common.rank_neighbors(index.search_exactly(queries), k)
+        return common.rank_neighbors(index.search(queries), k)
     is_zero = F.element_at("vector", -1) == 1
     ties = common.lowest_ids_as_neighbors(queries.where(is_zero), index.candidates, k, 1.0)
-    return common.rank_neighbors(index.search_exactly(queries.where(~is_zero)).unionByName(ties), k)
+    return common.rank_neighbors(index.search(queries.where(~is_zero)).unionByName(ties), k)
 
 
 def approximate_nearest_vectors(
     points: DataFrame, k: int, recall: float = 0.96, tile: TileSize = TileSize()
 ) -> DataFrame:
     """For every point, k points with their true Euclidean distances, of which about `recall` are the k nearest."""
+    points = points.select("id", "vector")
     index = _CellIndex(points, k, "euclidean", tile)
-    return common.rank_neighbors(index.search_nearby_cells(points.select("id", "vector"), recall), k)
+    return common.rank_neighbors(index.search(points, index.cells_needed_for(recall)), k)
 
 
 class _Cells(NamedTuple):
-    """For each non-empty cell: its bucket, its pivot, its number of points and how far they lie from the pivot."""
+    """For each non-empty cell: its bucket, its pivot, and how far from the pivot its points lie at most."""
 
     buckets: np.ndarray
     pivots: np.ndarray
-    sizes: np.ndarray
     radii: np.ndarray
 
-
-_CellRule = Callable[[_Cells, np.ndarray, np.ndarray], np.ndarray]
+    def within_reach(self, vectors: np.ndarray, reach: np.ndarray, max_cells: int | None) -> np.ndarray:
+        """For each vector and cell, whether the cell can hold a point within the vector's `reach`.
+
+        It cannot if the ball about its points is too far, or the plane between its pivot and the nearest one. With
+        `max_cells`, only that many nearest cells count for a vector whose reach is limited.
+        """
+        squares = squared_distances(vectors, self.pivots)
+        distances = np.sqrt(squares)
+        margin = _PRODUCT_ERROR * (distances.max(axis=1, keepdims=True) + self.radii.max())
+        reach = reach[:, None] + margin
+        pivot_gaps = np.sqrt(squared_distances(self.pivots[squares.argmin(axis=1)], self.pivots)) + margin
+        is_open = squares - squares.min(axis=1, keepdims=True) <= 2 * pivot_gaps * reach
+        is_open &= distances - self.radii <= reach
+        if max_cells:
+            furthest = np.partition(squares, max_cells - 1, axis=1)[:, [max_cells - 1]]
+            is_open &= (squares <= furthest) | np.isinf(reach)
+        return is_open
 
 
 class _CellIndex:
-    """The candidates, each in the `bucket` of its nearest pivot. Only the description of the cells is broadcast."""
+    """The candidates, each in the `bucket` of its nearest pivot unless they all fit one tile.
 
-    def __init__(self, points: DataFrame, k: int, metric: str, tile: TileSize):
-        self.k, self.metric, self.tile = k, metric, tile
-        self.score, self.schema = partial(_score_tile, k=k, metric=metric), common.neighbor_schema(points)
-        self.candidates, self.size, self.n_points = Candidates.among(points.select("id", "vector"), ["vector"], k)
-        self.cells = None
-        if self.size <= tile.candidates:
-            return
-        context = points.sparkSession.sparkContext
-        pivots = _choose_pivots(self.candidates, self.size, tile)
-        self.home = _home_cell(context.broadcast(pivots))
-        placed = checkpoint(self.candidates.withColumn("home", self.home).select("id", "vector", "home.*"))
-        measured = placed.groupBy("bucket").agg(F.count("*"), F.max("offset")).toArrow().sort_by("bucket")
-        buckets, sizes, radii = (column.to_numpy() for column in measured.columns)
-        self.candidates = placed.drop("offset")
-        self.cells = context.broadcast((buckets, pivots[buckets], sizes, radii))
+    Only the description of the cells is broadcast.
+    """
 
-    def search_exactly(self, queries: DataFrame) -> DataFrame:
+    def __init__(self, points: DataFrame, k: int, metric: str, tile: TileSize):
+        self.k = k
+        self.metric = metric
+        self.scoring = partial(_score_tile, k=k, metric=metric), common.neighbor_schema(points), tile
+        self.candidates, self.size, self.n_points = Candidates.among(points, ["vector"], k)
+        self.cells = self.home = None
+        if self.size > tile.candidates:
+            self._place_in_cells(_choose_pivots(self.candidates, self.size, tile))
+
+    def search(self, queries: DataFrame, max_cells: int | None = None) -> DataFrame:
+        """Pairs that include each query's k nearest, or with `max_cells` its k nearest in that many cells."""
         if self.cells is None:
-            return score_against_few(queries, self.candidates, self.n_points, self.score, self.schema, self.tile)
+            return score_against_few(queries, self.candidates, self.n_points, *self.scoring)
         queries = checkpoint(queries.withColumn("bucket", self.home["bucket"]))
-        at_home = checkpoint(self._search(queries))
+        at_home = checkpoint(score_in_tiles(queries, self.candidates, *self.scoring))
         bounded = common.with_radius(queries, at_home, self.k, math.inf)
         radius = F.col("radius") + TIE_WIDTH
         reach = F.sqrt(2 * radius) if self.metric == "cosine" else radius
-        others = F.array_remove(_cells_by_rule(self.cells, _not_ruled_out, reach), F.col("bucket"))
-        return at_home.unionByName(self._search_cells(bounded, others))
+        other_cells = F.array_remove(_cells_within_reach(self.cells, reach, max_cells), F.col("bucket"))
+        visits = checkpoint(bounded.withColumn("bucket", other_cells)).withColumn("bucket", F.explode("bucket"))
+        return at_home.unionByName(score_in_tiles(visits, self.candidates, *self.scoring))
 
-    def search_nearby_cells(self, queries: DataFrame, recall: float) -> DataFrame:
-        if self.cells is None:
-            return self.search_exactly(queries)
-        rule = partial(_nearest_cells, min_rows=self.k + 1)
-        return self._search_cells(queries, _cells_by_rule(self.cells, rule, F.lit(self._probes_for(recall))))
-
-    def _probes_for(self, recall: float) -> int:
+    def cells_needed_for(self, recall: float) -> int | None:
         """How many of its nearest cells hold `recall` of a query's true neighbours, measured on a few candidates."""
-        sample = checkpoint(_draw(self.candidates, self.size, CALIBRATION_QUERIES, seed=1).drop("bucket"))
-        truth = common.rank_neighbors(self.search_exactly(sample), self.k)
+        if self.cells is None:
+            return None
+        sample = checkpoint(repeatable_sample(self.candidates, self.size, CALIBRATION_QUERIES, seed=1).drop("bucket"))
+        truth = common.rank_neighbors(self.search(sample), self.k).join(sample, "id")
         homes = self.candidates.select(F.col("id").alias("neighbor"), "bucket")
-        pairs = homes.join(F.broadcast(truth.join(sample, "id")), "neighbor").toArrow()
-        cells, vectors, buckets = _Cells(*self.cells.value), to_matrix(pairs["vector"]), pairs["bucket"].to_numpy()
-        needed = []
+        pairs = homes.join(F.broadcast(truth), "neighbor").toArrow()
+        cells = _Cells(*self.cells.value)
+        vectors, buckets = to_matrix(pairs["vector"]), pairs["bucket"].to_numpy()
+        ranks = []
         for rows in in_blocks(len(vectors), len(cells.pivots)):
             squares = squared_distances(vectors[rows], cells.pivots)
-            needed.extend((squares <= squares[cells.buckets == buckets[rows, None]][:, None]).sum(axis=1))
-        return int(np.quantile(needed, recall, method="higher"))
+            to_neighbors_cell = squares[cells.buckets == buckets[rows, None]]
+            ranks.extend((squares <= to_neighbors_cell[:, None]).sum(axis=1))
+        return int(np.quantile(ranks, recall, method="higher"))
 
-    def _search_cells(self, queries: DataFrame, buckets: Column) -> DataFrame:
-        routed = checkpoint(queries.withColumn("bucket", buckets))
-        return self._search(routed.withColumn("bucket", F.explode("bucket")))
-
-    def _search(self, queries: DataFrame) -> DataFrame:
-        return score_in_tiles(queries, self.candidates, self.score, self.schema, self.tile)
+    def _place_in_cells(self, pivots: np.ndarray) -> None:
+        context = self.candidates.sparkSession.sparkContext
+        self.home = _home_cell(context.broadcast(pivots))
+        placed = checkpoint(self.candidates.withColumn("home", self.home).select("id", "vector", "home.*"))
+        extents = placed.groupBy("bucket").agg(F.max("offset")).toArrow().sort_by("bucket")
+        buckets, radii = (column.to_numpy() for column in extents.columns)
+        self.candidates = placed.drop("offset")
+        self.cells = context.broadcast((buckets, pivots[buckets], radii))
 
 
 def _on_unit_sphere(points: DataFrame) -> DataFrame:
@@ -145,16 +156,11 @@ def _on_unit_sphere(points: DataFrame) -> DataFrame:
     return checkpoint(measured.select("id", F.expr(unit).alias("vector")))
 
 
-def _draw(rows: DataFrame, n_rows: int, size: int, seed: int) -> DataFrame:
-    draw = uniform_draw("id", seed=seed)
-    return rows.where(draw < 2 * size / n_rows).orderBy(draw).limit(size)
-
-
 def _choose_pivots(candidates: DataFrame, n_candidates: int, tile: TileSize) -> np.ndarray:
     """Centres of a sample. Their number grows with the root of the input, and never beyond a safe broadcast."""
     max_rows = MAX_BROADCAST_BYTES // (8 * len(candidates.first().vector))
     n_pivots = min(math.ceil(n_candidates * _CELLS_PER_TILE / tile.candidates), 4 * math.isqrt(n_candidates), max_rows)
-    drawn = _draw(candidates, n_candidates, min(n_pivots * _SAMPLE_ROWS_PER_PIVOT, max_rows), seed=0)
+    drawn = repeatable_sample(candidates, n_candidates, min(n_pivots * _SAMPLE_ROWS_PER_PIVOT, max_rows))
     sample = to_matrix(drawn.toArrow()["vector"])
     steps = min(_PIVOT_STEPS, _MAX_PIVOT_COMPARISONS // (len(sample) * n_pivots))
     return recentre(sample, np.ones(len(sample)), np.unique(sample[:n_pivots], axis=0), steps)
@@ -173,40 +179,21 @@ def _home_cell(pivots: Broadcast) -> Column:
     return home_cell("vector")
 
 
-def _cells_by_rule(shared_cells: Broadcast, rule: _CellRule, limit: Column) -> Column:
-    """The buckets that `rule` chooses for each query, given its squared distances to the pivots and its `limit`."""
+def _cells_within_reach(shared_cells: Broadcast, reach: Column, max_cells: int | None) -> Column:
+    """The buckets that each query has to visit."""
 
     @F.arrow_udf("array<bigint>")
-    def cells_by_rule(column: pa.Array, limit_column: pa.Array) -> pa.Array:
-        cells, vectors, limits = _Cells(*shared_cells.value), to_matrix(column), limit_column.to_numpy()
+    def cells_within_reach(column: pa.Array, reach_column: pa.Array) -> pa.Array:
+        cells = _Cells(*shared_cells.value)
+        vectors, reaches = to_matrix(column), reach_column.to_numpy()
         lists = []
         for rows in in_blocks(len(vectors), len(cells.pivots)):
-            chosen = rule(cells, squared_distances(vectors[rows], cells.pivots), limits[rows, None])
-            offsets = np.r_[0, np.cumsum(chosen.sum(axis=1))].astype(np.int32)
-            lists.append(pa.ListArray.from_arrays(offsets, cells.buckets[np.nonzero(chosen)[1]]))
+            is_open = cells.within_reach(vectors[rows], reaches[rows], max_cells)
+            offsets = np.r_[0, np.cumsum(is_open.sum(axis=1))].astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(offsets, cells.buckets[np.nonzero(is_open)[1]]))
         return pa.concat_arrays(lists)
 
-    return cells_by_rule("vector", limit)
-
-
-def _not_ruled_out(cells: _Cells, squares: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    """A cell is out of reach if the ball about its points is, or the plane between its pivot and the nearest one."""
-    distances = np.sqrt(squares)
-    margin = _PRODUCT_ERROR * (distances.max(axis=1, keepdims=True) + cells.radii.max())
-    pivot_gaps = np.sqrt(squared_distances(cells.pivots[squares.argmin(axis=1)], cells.pivots))
-    reaches_plane = squares - squares.min(axis=1, keepdims=True) <= 2 * (pivot_gaps + margin) * (reach + margin)
-    return reaches_plane & (distances - cells.radii <= reach + margin)
-
-
-def _nearest_cells(cells: _Cells, squares: np.ndarray, probes: np.ndarray, min_rows: int) -> np.ndarray:
-    """The `probes` nearest cells, and further ones until they hold `min_rows` candidates."""
-    count = min(max(int(probes.max()), min_rows), squares.shape[1])
-    nearest = np.argpartition(squares, count - 1, axis=1)[:, :count]
-    nearest = np.take_along_axis(nearest, np.take_along_axis(squares, nearest, axis=1).argsort(axis=1), axis=1)
-    rows_before = np.cumsum(cells.sizes[nearest], axis=1) - cells.sizes[nearest]
-    chosen = np.zeros(squares.shape, bool)
-    np.put_along_axis(chosen, nearest, (np.arange(count) < probes) | (rows_before < min_rows), axis=1)
-    return chosen
+    return cells_within_reach("vector", reach)
 
 
 def _score_tile(queries: pa.Table, candidates: pa.Table, *, k: int, metric: str) -> pa.Table:

@@ -1,19 +1,19 @@
 """Summaries of numeric series with exact or sketched quantiles.
 
 Spark's own exact `percentile` gathers every distinct value of a column in one task. Here a sketch first brackets each
-wanted rank, and the next pass counts the values below the bracket and looks only at the few inside it. Brackets that
-are still too full are sketched again, and every pass narrows them more than a hundredfold.
+wanted rank, and the next pass counts the values below the bracket and looks only at the few inside it. The values of
+brackets that are still too full are set aside and treated the same way, which shrinks them a hundredfold each time.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.columns import melt, quoted
-from tabulark.runtime import collect_bounded, local_frame
+from tabulark.runtime import checkpoint, collect_bounded, local_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 MAX_SERIES = 1_000
@@ -39,7 +39,7 @@ class Summary:
 
 @dataclass(frozen=True)
 class _Bracket:
-    """Two values that enclose a wanted one, with a bound on the number of values strictly between them."""
+    """Two values of a series, with a bound on the number of its values strictly between them."""
 
     series: str
     low: float
@@ -47,6 +47,20 @@ class _Bracket:
     max_inside: int
 
 
+@dataclass(frozen=True)
+class _Wanted:
+    """A value that is known by its rank in its series, counted from 0, and by a bracket that encloses it."""
+
+    rank: int
+    bracket: _Bracket
+
+    @classmethod
+    def from_sketch(cls, series: str, rank: int, n: int, grid: Sequence[float]) -> "_Wanted":
+        step = (rank + 1) * _GRID_STEPS // n
+        low, high = grid[max(step - _BRACKET_MARGIN, 0)], grid[min(step + 1 + _BRACKET_MARGIN, _GRID_STEPS)]
+        return cls(rank, _Bracket(series, low, high, math.ceil(n * _BRACKET_STEPS / _GRID_STEPS)))
+
+
 def numeric_series(df: DataFrame, columns: Sequence[str] | Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """The columns or named expressions as (`series`, `value`) rows, without nulls and NaNs."""
     if not isinstance(columns, Mapping):
@@ -74,13 +88,13 @@ def summarize_exactly(
 ) -> dict[str, Summary]:
     """Summaries with exact quantiles, interpolated linearly at position p * (n - 1) of the sorted values."""
     sketched = summarize(values, _sketch("value"))
-    brackets = {
-        (series, rank): _enclose(series, rank, summary.n, summary.quantiles)
+    wanted = {
+        (series, rank): _Wanted.from_sketch(series, rank, summary.n, summary.quantiles)
         for series, summary in sketched.items()
         for p in probabilities
         for rank in (math.floor(p * (summary.n - 1)), math.ceil(p * (summary.n - 1)))
     }
-    found = _values_at_ranks(values, brackets, max_bracket_values)
+    found = _find(values, wanted, max_bracket_values)
 
     def interpolate(series: str, position: float) -> float:
         below, above = found[series, math.floor(position)], found[series, math.ceil(position)]
@@ -97,51 +111,38 @@ def _sketch(column: str) -> Column:
     return F.expr(f"percentile_approx({column}, array({grid}), {2 * _GRID_STEPS})").alias("grid")
 
 
-def _enclose(series: str, rank: int, n: int, grid: Sequence[float]) -> _Bracket:
-    """The bracket around the value with `rank`, counted from 0, among `n` values whose sketch is `grid`."""
-    step = (rank + 1) * _GRID_STEPS // n
-    low, high = grid[max(step - _BRACKET_MARGIN, 0)], grid[min(step + 1 + _BRACKET_MARGIN, _GRID_STEPS)]
-    return _Bracket(series, low, high, math.ceil(n * _BRACKET_STEPS / _GRID_STEPS))
-
-
-def _values_at_ranks(
-    values: DataFrame, pending: dict[tuple[str, int], _Bracket], max_bracket_values: int
-) -> dict[tuple[str, int], float]:
-    found = {}
-    while pending:
-        is_last_pass = all(bracket.max_inside <= max_bracket_values for bracket in pending.values())
-        contents = _inspect(values, list(set(pending.values())), is_last_pass)
-        narrowed = {}
-        for (series, rank), bracket in pending.items():
-            n_before, n_inside, inside = contents[bracket]
-            if rank < n_before:
-                found[series, rank] = bracket.low
-            elif rank >= n_before + n_inside:
-                found[series, rank] = bracket.high
-            elif is_last_pass:
-                found[series, rank] = inside[rank - n_before]
-            else:
-                narrowed[series, rank] = _enclose(series, rank - n_before, n_inside, inside)
-        pending = narrowed
+def _find(values: DataFrame, wanted: dict[Hashable, _Wanted], max_bracket_values: int) -> dict[Hashable, float]:
+    """The wanted values by their keys. The values inside brackets that are too full become a new, smaller problem."""
+    brackets = list({target.bracket for target in wanted.values()})
+    is_last_pass = all(bracket.max_inside <= max_bracket_values for bracket in brackets)
+    placed = _in_brackets(values, brackets)
+    detail = F.sort_array(F.collect_list("inside")) if is_last_pass else _sketch("inside")
+    contents = placed.groupBy("bracket").agg(F.expr("count_if(value <= low)"), F.count("inside"), detail)
+    by_bracket = {brackets[row.bracket]: row for row in contents.collect()}
+    found, narrowed = {}, {}
+    for key, target in wanted.items():
+        number, n_before, n_inside, inside = by_bracket[target.bracket]
+        rank = target.rank - n_before
+        if rank < 0:
+            found[key] = target.bracket.low
+        elif rank >= n_inside:
+            found[key] = target.bracket.high
+        elif is_last_pass:
+            found[key] = inside[rank]
+        else:
+            narrowed[key] = _Wanted.from_sketch(str(number), rank, n_inside, inside)
+    if narrowed:
+        rest = checkpoint(placed.where("inside IS NOT NULL").selectExpr("string(bracket) AS series", "value"))
+        found |= _find(rest, narrowed, max_bracket_values)
     return found
 
 
-def _inspect(values: DataFrame, brackets: list[_Bracket], list_values: bool) -> dict[_Bracket, Row]:
-    """Per bracket: the number of values up to its low end, the number inside, and those values or their sketch."""
+def _in_brackets(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
+    """Each value with every `bracket` of its series that it does not exceed; `inside` is the value if strictly so."""
     bounds = local_frame(
         values.sparkSession,
         ((number, bracket.series, bracket.low, bracket.high) for number, bracket in enumerate(brackets)),
         "bracket int, series string, low double, high double",
     )
-    rows = (
-        values.join(F.broadcast(bounds), "series")
-        .where("value <= high")
-        .withColumn("inside", F.expr("if(low < value AND value < high, value, NULL)"))
-        .groupBy("bracket")
-        .agg(
-            F.expr("count_if(value <= low)"),
-            F.count("inside"),
-            F.sort_array(F.collect_list("inside")) if list_values else _sketch("inside"),
-        )
-    )
-    return {brackets[row.bracket]: row[1:] for row in rows.collect()}
+    placed = values.join(F.broadcast(bounds), "series").where("value <= high")
+    return placed.withColumn("inside", F.expr("if(low < value AND value < high, value, NULL)"))

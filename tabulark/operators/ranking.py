@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulark.functions.splits import uniform_draw
+
 
 def top_per_group(
     df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int, rank: str = "rank_no"
@@ -24,3 +26,9 @@ def top_overall(df: DataFrame, order: Sequence[Column | str], k: int, rank: str
     entry = F.struct(F.struct(*order).alias("position"), F.struct(*df.columns).alias("row"))
     leaders = df.orderBy(*order).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return leaders.select(F.posexplode("entries")).select("col.row.*", (F.col("pos") + 1).alias(rank))
+
+
+def repeatable_sample(df: DataFrame, n_rows: int, size: int, seed: int = 0) -> DataFrame:
+    """At most `size` of the `n_rows` rows, in a random order that depends only on their `id` and the seed."""
+    draw = uniform_draw("id", seed=seed)
+    return df.where(draw < 2 * size / n_rows).orderBy(draw).limit(size)

@@ -5,9 +5,10 @@ whole tile with array operations and emits only what it needs, such as each quer
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ def score_in_tiles(
     """Apply `score` to tiles in which each query meets each candidate with the same `bucket` exactly once.
 
     Both sides need an `id` that is unique within a bucket. They are read twice: once to count, once to score.
+    If queries have a `reach` and candidates a `floor`, pairs whose floor is above the reach may be left out.
     """
     layout = checkpoint(_bucket_layout(queries, candidates, tile))
     buckets, packed_rows, tiles = layout.selectExpr(
@@ -110,9 +112,21 @@ def _fresh_columns(rows: DataFrame) -> list[str]:
 
 def _score(queries: GroupedData, candidates: GroupedData, score: TileScorer, schema: str, tile: TileSize) -> DataFrame:
     def score_chunk(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not len(left) or not len(right):
-            return pa.table({})
-        step = math.ceil(len(left) / max(round(len(left) / tile.queries), 1))
-        return pa.concat_tables(score(left[start : start + step], right) for start in range(0, len(left), step))
+        results = [score(*sides) for sides in _tiles(left, right, tile.queries) if all(map(len, sides))]
+        return pa.concat_tables(results) if results else pa.table({})
 
     return queries.cogroup(candidates).applyInArrow(score_chunk, schema)
+
+
+def _tiles(queries: pa.Table, candidates: pa.Table, size: int) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Even slices of about `size` queries, each with the candidates that it needs."""
+    is_bounded = "reach" in queries.column_names and "floor" in candidates.column_names
+    if is_bounded:
+        queries, candidates = queries.sort_by("reach"), candidates.sort_by("floor")
+    n_tiles = max(round(len(queries) / size), 1)
+    step = max(math.ceil(len(queries) / n_tiles), 1)
+    for start in range(0, len(queries), step):
+        some, needed = queries[start : start + step], len(candidates)
+        if is_bounded:
+            needed = np.searchsorted(candidates["floor"].to_numpy(), some["reach"][-1].as_py(), side="right")
+        yield some, candidates[:needed]
