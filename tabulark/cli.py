@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
@@ -12,6 +13,8 @@ from tabulark.session import build_session
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     function, spark = all_jobs()[options.job], build_session(f"tabulark {options.job}", options.master)
     result = function(spark, options.data_dir, **_values(function, options))
     if options.result_dir:

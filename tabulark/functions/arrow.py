@@ -35,6 +35,12 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * width, matrix.reshape(-1))
 
 
+def to_struct_lists(n_rows: int, **fields: np.ndarray | pa.Array) -> pa.ListArray:
+    """Lists of structs, equally long in each of `n_rows` rows, from each field's values row after row."""
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * (len(structs) // n_rows), structs)
+
+
 def list_entries(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """All entries of lists of any length, as the row number and the value of each."""
     column = contiguous(column)

@@ -1,0 +1,73 @@
+"""A network's outputs for any number of masks over square segments, from only 16 passes through its convolutions.
+
+A cell of the last feature map sees at most a 2x2 window of squares. Give the squares four colours, by whether their
+row and their column are even. Every window then holds one square of each colour, so the 16 ways to switch colours on
+and off show every cell every state that it can be in. The first dense layer is linear, so its value for any mask is a
+sum of one looked-up term per window.
+"""
+
+import math
+
+import numpy as np
+
+from tabulark.models.layers import ACTIVATIONS
+from tabulark.models.networks import Design, ForwardPass, Network
+
+SQUARE_SIDE = 16
+
+_COLOURINGS = 16
+
+
+def square_segments(height: int, width: int) -> np.ndarray:
+    """The segment of every pixel when squares are numbered row by row."""
+    per_row = math.ceil(width / SQUARE_SIDE)
+    return np.arange(height)[:, None] // SQUARE_SIDE * per_row + np.arange(width) // SQUARE_SIDE
+
+
+class SquareMaskScorer:
+    """Gives exactly what running the network on every masked copy would give."""
+
+    @staticmethod
+    def suits(design: Design) -> bool:
+        """Whether there are at least 2x2 squares, and they are large enough for a cell to see only two in a row."""
+        return 2 * 2 ** len(design.conv_channels) <= SQUARE_SIDE < min(design.input_shape[1:])
+
+    def __init__(self, network: Network):
+        design, layers = network.design, network.layers()
+        _, height, width = design.input_shape
+        n_blocks = len(design.conv_channels)
+        self.activation = design.activation
+        self.front_layers, self.later_layers = layers[: n_blocks + 1], layers[n_blocks + 1 :]
+        weight, self.bias = self.front_layers[-1]
+
+        segments = square_segments(height, width)
+        rows, columns = np.divmod(np.arange(segments.max() + 1), math.ceil(width / SQUARE_SIDE))
+        colour_bits = 1 << (rows % 2 * 2 + columns % 2)
+        is_on = (np.arange(_COLOURINGS)[:, None] & colour_bits) > 0
+        self.colourings = is_on[:, None, segments]
+
+        tops, lefts = _first_squares_seen(height, n_blocks), _first_squares_seen(width, n_blocks)
+        self.windows = []
+        for top, left in np.ndindex(tops.max() + 1, lefts.max() + 1):
+            sees_window = ((tops == top)[:, None] & (lefts == left)).ravel()
+            cells = np.flatnonzero(np.tile(sees_window, weight.shape[1] // len(sees_window)))
+            is_inside = np.isin(rows, [top, top + 1]) & np.isin(columns, [left, left + 1])
+            self.windows.append((cells, weight[:, cells].T, colour_bits * is_inside))
+
+    def __call__(self, image: np.ndarray, masks: np.ndarray) -> np.ndarray:
+        front = ForwardPass(self.front_layers, self.activation, image * self.colourings)
+        features = front.inputs[-1].reshape(_COLOURINGS, -1)
+        values = self.bias
+        for cells, weights, colour_bits in self.windows:
+            per_colouring = features[:, cells] @ weights
+            values = values + per_colouring[masks @ colour_bits]
+        if not self.later_layers:
+            return values
+        return ForwardPass(self.later_layers, self.activation, ACTIVATIONS[self.activation].value(values)).outputs
+
+
+def _first_squares_seen(extent: int, n_blocks: int) -> np.ndarray:
+    """Along one axis, where the window of each cell of the last feature map begins."""
+    stride = 2**n_blocks
+    first_pixels = np.arange(extent // stride) * stride - (stride - 1)
+    return (first_pixels // SQUARE_SIDE).clip(0, math.ceil(extent / SQUARE_SIDE) - 2)

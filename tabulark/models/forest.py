@@ -1,43 +1,29 @@
 """Random forests of unlimited depth over rows given as a unique integer `id`, `features` and a numeric `target`.
 
 MLlib stops at depth 30, runs jobs for every level and holds all nodes in one process, which rules out fully grown
-trees on large tables. Here the trees are dealt into a few groves. The trees of a grove share a trunk: their first
-splits, found on a bounded sample, which cut the table into plots that fit a task. Spark shuffles every row to its plot
-in every grove, and each task finishes its grove's trees on its plot (Gieseke and Igel, "Training big random forests
-with little resources", 2018). The model is a table and is never collected.
-
-A leaf of the trunk that stays too large, such as a mass of identical rows, is dealt at random into several plots.
+trees on large tables. Here `trunks` cuts the table into plots, tasks grow the `trees` on them, and the model is a
+table that is never collected. A 0/1 target makes a classifier whose prediction is a probability.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import to_lists, to_matrix
-from tabulark.functions.geometry import in_blocks
-from tabulark.models.trees import LEAF, TreeGrower, TreeRules, Trees
-from tabulark.operators.ranking import repeatable_sample
+from tabulark.models.trees import TreeRules, Trees
+from tabulark.models.trunks import GROVES, PLOT_ROWS, Trunks
 from tabulark.operators.tiles import TileSize, score_in_tiles
-from tabulark.runtime import local_frame, parallelism
+from tabulark.runtime import local_frame
 from tabulark.sources.tables import Output
 
-GROVES = 8
-PLOT_ROWS = 30_000
-MAX_TRUNK_SAMPLE = 131_072
-
-_SAMPLED_ROWS_PER_PLOT = 4_096
-_MIN_SAMPLED_ROWS_TO_SPLIT = 32
-_ROWS_PER_GROWTH_STEP = 100_000
-_MAX_TASKS_PER_CORE = 64
 _BRANCHES_PER_ROW_GROUP = 8
-_NODE_SCHEMA = (
+_BRANCH_SCHEMA = (
+    "plot int, tree_nos array<bigint>, gains array<array<double>>, "
     "tree array<bigint>, depth array<bigint>, rows array<bigint>, value array<double>, "
     "feature array<bigint>, threshold array<double>, gain array<double>, left array<bigint>"
 )
@@ -51,66 +37,11 @@ class ForestSettings:
     rules: TreeRules = TreeRules()
 
 
-@dataclass(frozen=True)
-class _Trunks:
-    """One tree per grove, and for each node the number of plots that it is dealt into (0 unless it is a leaf)."""
-
-    trees: Trees
-    n_plots: np.ndarray
-
-    @classmethod
-    def grow(cls, rows: DataFrame, n_rows: int, rules: TreeRules, plot_rows: int, seed: int) -> "_Trunks":
-        if n_rows <= plot_rows:
-            # The table is a single plot, so each trunk is a bare root.
-            roots = TreeGrower(np.zeros((1, 1)), np.zeros(1), np.random.default_rng(seed)).grow(GROVES, rules)
-            return cls(roots, np.ones(GROVES, int))
-        size = min(MAX_TRUNK_SAMPLE, math.ceil(n_rows / plot_rows) * _SAMPLED_ROWS_PER_PLOT)
-        sample = repeatable_sample(rows, n_rows, size, seed).toArrow()
-        grower = TreeGrower(to_matrix(sample["features"]), sample["target"].to_numpy(), np.random.default_rng(seed))
-        # A bootstrap sample holds 1 - 1/e of the rows that it is drawn from.
-        sampled_per_plot = len(sample) * (1 - 1 / math.e) * plot_rows / n_rows
-        min_split_rows = max(math.ceil(sampled_per_plot), _MIN_SAMPLED_ROWS_TO_SPLIT, rules.min_split_rows)
-        trees = grower.grow(GROVES, replace(rules, min_split_rows=min_split_rows))
-        n_plots = np.where(trees.left == LEAF, np.ceil(trees.rows / sampled_per_plot), 0).astype(int)
-        return cls(trees._replace(gain=trees.gain * n_rows / len(sample)), n_plots)
-
-    def route(self, rows: DataFrame, lot: Column) -> DataFrame:
-        """Each row once per grove, with its plot as `bucket`. The number `lot` picks among the plots of one leaf."""
-        if self.n_plots.sum() == GROVES:
-            return rows.withColumn("bucket", F.expr(f"explode(sequence(0L, {GROVES - 1}L))"))
-        first_plots = np.cumsum(self.n_plots) - self.n_plots
-
-        @F.arrow_udf("array<bigint>")
-        def plots(features: pa.Array, lots: pa.Array) -> pa.Array:
-            leaves = self.trees.leaves(to_matrix(features))
-            lot_per_grove = lots.to_numpy()[:, None] >> 3 * np.arange(GROVES)
-            return to_lists(first_plots[leaves] + lot_per_grove % self.n_plots[leaves])
-
-        return rows.withColumn("bucket", F.explode(plots("features", lot)))
-
-    def by_plot(self, rows: DataFrame) -> GroupedData:
-        """The rows grouped by `plot`, with the plots dealt evenly to the tasks."""
-        routed = self.route(rows, F.xxhash64("id")).withColumn("plot", F.col("bucket").cast("int"))
-        tasks = min(int(self.n_plots.sum()), _MAX_TASKS_PER_CORE * parallelism(rows))
-        return routed.repartitionById(tasks, "plot").groupBy("plot")
-
-    def finish(self, plot: pa.Table, n_trees: int, rules: TreeRules, seed: int) -> Iterator[tuple[np.ndarray, Trees]]:
-        """Grow a plot's part of the trees of its grove, a few at a time, with their numbers in the forest."""
-        number = plot["plot"][0].as_py()
-        leaf = np.searchsorted(np.cumsum(self.n_plots), number, side="right")
-        plot, random = plot.sort_by("id"), np.random.default_rng([seed, number])
-        grower = TreeGrower(to_matrix(plot["features"]), plot["target"].to_numpy(), random)
-        tree_nos, step = np.arange(self.trees.tree[leaf], n_trees, GROVES), math.ceil(_ROWS_PER_GROWTH_STEP / len(plot))
-        for start in range(0, len(tree_nos), step):
-            batch = tree_nos[start : start + step]
-            yield batch, grower.grow(len(batch), rules, self.trees.depth[leaf])
-
-
 @dataclass(frozen=True)
 class Forest:
-    """A forest that is stored as the tables `trunks` and `branches` of a folder."""
+    """A forest that is stored in a folder: its `trunks`, and as `branches` the parts of a few trees on each plot."""
 
-    trunks: _Trunks
+    trunks: Trunks
     branches: DataFrame
 
     @classmethod
@@ -120,42 +51,34 @@ class Forest:
         """Grow and store a forest; None without rows. The same rows and seed always give the same forest."""
         if not (n_rows := rows.count()):
             return None
-        trunks = _Trunks.grow(rows, n_rows, settings.rules, plot_rows, seed)
+        trunks = Trunks.grow(rows, n_rows, settings.rules, plot_rows, seed)
 
         def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             plot = pa.Table.from_batches(list(batches))
             n_features = len(plot["features"][0])
             for tree_nos, trees in trunks.finish(plot, settings.n_trees, settings.rules, seed):
-                about = {"tree_nos": [tree_nos], "gains": [list(trees.gains(n_features))]}
-                yield pa.record_batch({"bucket": [plot["bucket"][0]], **about, **_as_row(trees)})
+                about = {"plot": [plot["plot"][0]], "tree_nos": [tree_nos], "gains": [list(trees.gains(n_features))]}
+                yield pa.record_batch(about | _as_row(trees))
 
-        schema = f"bucket bigint, tree_nos array<bigint>, gains array<array<double>>, {_NODE_SCHEMA}"
         trunk_row = pa.table({"n_plots": [trunks.n_plots], **_as_row(trunks.trees)})
         output.write("trunks", rows.sparkSession.createDataFrame(trunk_row))
-        branches = trunks.by_plot(rows).applyInArrow(grow, schema)
+        branches = trunks.by_plot(rows).applyInArrow(grow, _BRANCH_SCHEMA)
         return cls(trunks, output.write("branches", branches, _BRANCHES_PER_ROW_GROUP))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Forest":
+        """The forest that `fit` stored in `folder`."""
         row = spark.read.parquet(f"{folder}/trunks").toArrow()
-        trunks = _Trunks(_from_row(row, 0), row["n_plots"][0].values.to_numpy())
+        trunks = Trunks(_from_row(row, 0), row["n_plots"][0].values.to_numpy())
         return cls(trunks, spark.read.parquet(f"{folder}/branches"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """`id` and the trees' mean `prediction` for rows with `id` and `features`."""
-
-        def vote(queries: pa.Table, branches: pa.Table) -> pa.Table:
-            features, total, votes = to_matrix(queries["features"]), 0, 0
-            for trees in map(partial(_from_row, branches), range(len(branches))):
-                blocks = in_blocks(len(features), trees.count)
-                total += np.concatenate([trees.value[trees.leaves(features[block])].sum(axis=1) for block in blocks])
-                votes += trees.count
-            return pa.table({"id": queries["id"], "total": total, "votes": np.full(len(queries), votes)})
-
+        queries = self.trunks.route(rows.select("id", "features"), F.xxhash64("features"))
         votes = score_in_tiles(
-            self.trunks.route(rows.select("id", "features"), F.xxhash64("features")),
-            self.branches.withColumn("id", F.col("tree_nos")[0]).drop("tree_nos", "gains"),
-            vote,
+            queries.selectExpr("bigint(plot) AS bucket", "id", "features"),
+            self.branches.selectExpr("bigint(plot) AS bucket", "tree_nos[0] AS id", *Trees._fields),
+            _vote,
             "id bigint, total double, votes bigint",
             TileSize(queries=PLOT_ROWS, candidates=1),
         )
@@ -163,18 +86,16 @@ class Forest:
 
     def feature_shares(self, n_features: int) -> np.ndarray:
         """For each tree that splits, the share of its decrease in impurity that it owes to each feature."""
-        cells = (
+        per_tree_and_feature = (
             self.branches.selectExpr("inline(arrays_zip(tree_nos, gains))")
             .selectExpr("tree_nos AS tree_no", "posexplode(gains) AS (feature, gain)")
             .groupBy("tree_no", "feature")
             .sum("gain")
-            .toArrow()
-            .sort_by([("tree_no", "ascending"), ("feature", "ascending")])
         )
-        gains = cells.columns[-1].to_numpy().reshape(-1, n_features)
-        gains = gains + self.trunks.trees.gains(n_features)[np.arange(len(gains)) % GROVES]
-        totals = gains.sum(axis=1, keepdims=True)
-        return gains[totals[:, 0] > 0] / totals[totals[:, 0] > 0]
+        gains = np.array([gain for *_, gain in sorted(per_tree_and_feature.collect())]).reshape(-1, n_features)
+        gains += self.trunks.trees.gains(n_features)[np.arange(len(gains)) % GROVES]
+        gains = gains[gains.any(axis=1)]
+        return gains / gains.sum(axis=1, keepdims=True)
 
 
 def held_out_predictions(
@@ -182,33 +103,19 @@ def held_out_predictions(
 ) -> DataFrame:
     """For each test row its `id`, `target` and `predictions`, one per candidate, by forests of the other rows.
 
-    Test rows travel to the plots, so no tree ever leaves the task that grew it. Candidates that differ only in size or
-    in when they stop share their trees: a smaller forest is a prefix, and a stricter tree the top of a laxer one.
-    Without training rows the result is empty.
+    Test rows travel to the plots, so no tree ever leaves the task that grew it. Without training rows the result is
+    empty.
     """
     training = rows.where(~is_test)
     if not (n_rows := training.count()):
         return local_frame(rows.sparkSession, [], "id bigint, target double, predictions array<double>")
-    trunks = _Trunks.grow(training, n_rows, _strictest([settings.rules for settings in candidates]), plot_rows, seed)
-    families = {}
-    for position, settings in enumerate(candidates):
-        families.setdefault(settings.rules.min_leaf_rows, {})[position] = settings
+    trunks = Trunks.grow(training, n_rows, _strictest([settings.rules for settings in candidates]), plot_rows, seed)
 
     def grow_and_vote(plot: pa.Table) -> pa.Table:
-        test, train = plot.filter(plot["is_test"]), plot.filter(pc.invert(plot["is_test"]))
-        if not len(test) or not len(train):
+        train, test = plot.filter(pc.invert(plot["is_test"])), plot.filter(plot["is_test"])
+        if not len(train) or not len(test):
             return pa.table({})
-        features = to_matrix(test["features"])
-        totals, votes = np.zeros((2, len(test), len(candidates)))
-        for family in families.values():
-            n_trees = max(settings.n_trees for settings in family.values())
-            rule_sets = {settings.rules for settings in family.values()}
-            for tree_nos, trees in trunks.finish(train, n_trees, _laxest(list(rule_sets)), seed):
-                leaves = trees.leaves(features)
-                values = {rules: trees.values_under(rules)[leaves] for rules in rule_sets}
-                for position, settings in family.items():
-                    totals[:, position] += values[settings.rules] @ (tree_nos < settings.n_trees)
-                    votes[:, position] += np.sum(tree_nos < settings.n_trees)
+        totals, votes = _votes_of_candidates(trunks, train, to_matrix(test["features"]), candidates, seed)
         columns = [test["id"], test["target"], to_lists(totals), to_lists(votes)]
         return pa.table(columns, ["id", "target", "totals", "votes"])
 
@@ -218,6 +125,39 @@ def held_out_predictions(
     return votes.groupBy("id", "target").agg(F.expr(f"array({means}) AS predictions"))
 
 
+def _vote(queries: pa.Table, branches: pa.Table) -> pa.Table:
+    features = to_matrix(queries["features"])
+    total, votes = np.zeros(len(queries)), 0
+    for row in range(len(branches)):
+        trees = _from_row(branches, row)
+        total += trees.value[trees.leaves(features)].sum(axis=1)
+        votes += trees.count
+    return pa.table({"id": queries["id"], "total": total, "votes": np.full(len(queries), votes)})
+
+
+def _votes_of_candidates(
+    trunks: Trunks, plot: pa.Table, features: np.ndarray, candidates: Sequence[ForestSettings], seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per test row and candidate, the summed predictions of the plot's trees and their number.
+
+    Candidates with the same leaf size share their trees: a smaller forest is the start of a larger one, and a tree
+    that stops earlier is the top of one that goes on.
+    """
+    totals, votes = np.zeros((2, len(features), len(candidates)))
+    for min_leaf_rows in {settings.rules.min_leaf_rows for settings in candidates}:
+        family = {i: settings for i, settings in enumerate(candidates) if settings.rules.min_leaf_rows == min_leaf_rows}
+        n_trees = max(settings.n_trees for settings in family.values())
+        rule_sets = list({settings.rules for settings in family.values()})
+        for tree_nos, trees in trunks.finish(plot, n_trees, _laxest(rule_sets), seed):
+            leaves = trees.leaves(features)
+            predictions = {rules: trees.values_under(rules)[leaves] for rules in rule_sets}
+            for i, settings in family.items():
+                takes_part = tree_nos < settings.n_trees
+                totals[:, i] += predictions[settings.rules] @ takes_part
+                votes[:, i] += takes_part.sum()
+    return totals, votes
+
+
 def _strictest(rule_sets: Sequence[TreeRules]) -> TreeRules:
     """Rules that make only splits which all of `rule_sets` allow."""
     if len({rules.features_per_split for rules in rule_sets}) > 1:

@@ -1,4 +1,4 @@
-"""k-means and silhouettes over distinct points, given as `vector`, a `weight` (its copies) and a unique `first_id`.
+"""k-means over distinct points, given as `vector`, a `weight` (its number of copies) and a unique `first_id`.
 
 MLlib's k-means changes with the partitioning and makes a single start. Jobs that refer to the same clusters need them
 to be the same on every run, so the start here is the best of several on a sample fixed by the ids. Lloyd's passes then
@@ -13,26 +13,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.arrow import to_matrix
-from tabulark.functions.geometry import (
-    group_sums,
-    in_blocks,
-    nearest_centre,
-    recentre,
-    squared_distances,
-    squared_lengths,
-)
+from tabulark.functions.arrow import to_matrix, to_struct_lists
+from tabulark.functions.geometry import group_sums, nearest_centre, recentre, squared_distances, squared_lengths
 from tabulark.functions.splits import uniform_draw
 from tabulark.operators.partials import merge_by_key, reduce_partitions
-from tabulark.runtime import spread
 
 SEEDING_POINTS = 2_048
 SEEDING_STARTS = 10
 MAX_PASSES = 100
 MAX_UNSETTLED_SHARE = 0.005
-SILHOUETTE_PROBES = 4_096
 
 _SEEDING_STEPS = 30
+_DRAWS_PER_CENTRE = 4
 # Sums differ in their last bits with the order of addition. Centres are cut to this so that assignments do not.
 _CENTRE_DECIMALS = 8
 
@@ -47,32 +39,68 @@ class Clustering:
     within_sum: float
 
 
+@dataclass(frozen=True)
+class _Trial:
+    """The centres for the next pass, and those of the pass before if they are the means that it found."""
+
+    centres: np.ndarray
+    previous: np.ndarray | None = None
+
+    def tally(self, vectors: np.ndarray, weights: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per cluster: the weighted sums of [1, changed cluster, squared offset, offset], and the lowest id."""
+        labels = nearest_centre(vectors, self.centres)
+        has_moved = labels != (-1 if self.previous is None else nearest_centre(vectors, self.previous))
+        offsets = vectors - self.centres[labels]
+        facts = np.column_stack([np.ones(len(labels)), has_moved, squared_lengths(offsets), offsets])
+        first_ids = np.full(len(self.centres), np.iinfo(np.int64).max)
+        np.minimum.at(first_ids, labels, ids)
+        return group_sums(facts * weights[:, None], labels, len(self.centres)), first_ids
+
+
+class _Outcome:
+    """What a trial's tallies over all points say."""
+
+    def __init__(self, trial: _Trial, sums: np.ndarray, first_ids: np.ndarray):
+        self.centres, self.first_ids = trial.centres, first_ids
+        self.sizes, self.moved, self.squares, self.offsets = sums[:, 0], sums[:, 1], sums[:, 2], sums[:, 3:]
+
+    def confirms_previous(self) -> bool:
+        return self.moved.sum() <= MAX_UNSETTLED_SHARE * self.sizes.sum()
+
+    def clustering(self) -> Clustering:
+        shifts = self.offsets / self.sizes[:, None]
+        within_sum = max(float(self.squares.sum() - self.sizes @ squared_lengths(shifts)), 0.0)
+        order = np.argsort(self.first_ids)
+        return Clustering(self.centres[order], (self.centres + shifts)[order], self.sizes[order], within_sum)
+
+    def with_empty_cluster_revived(self, sample: np.ndarray) -> np.ndarray:
+        """The centres, with one that lost all its points moved onto the sampled point that is served worst."""
+        worst = squared_distances(sample, self.centres[self.sizes > 0]).min(axis=1).argmax()
+        centres = self.centres.copy()
+        centres[self.sizes.argmin()] = sample[worst]
+        return centres
+
+
 def fit_kmeans(points: DataFrame, ks: Iterable[int], seed: int = 0) -> dict[int, Clustering]:
     """A clustering for each k, with fewer clusters only if there are fewer points. Empty without points.
 
     A clustering is final once moving its centres to its means would move at most `MAX_UNSETTLED_SHARE` of the weight.
     """
-    sample, weights = _weighted_sample(points, SEEDING_POINTS, seed)
-    if not len(sample):
-        return {}
-    trials = {k: (None, _best_start(sample, weights, k, seed)) for k in ks}
+    sample, weights = weighted_sample(points, SEEDING_POINTS, seed)
+    trials = {k: _Trial(_best_start(sample, weights, k, seed)) for k in ks if len(sample)}
     fitted = {}
     for _ in range(MAX_PASSES):
-        totals, tried, trials = _assign_all(points, trials), trials, {}
-        for k, (_, centres) in tried.items():
-            sums, first_ids = totals[k]
-            sizes, arrivals, squares, offsets = sums[:, 0], sums[:, 1], sums[:, 2], sums[:, 3:]
-            if arrivals.sum() <= MAX_UNSETTLED_SHARE * sizes.sum():
-                continue
-            if not sizes.all():
-                trials[k] = None, _revive(centres, sizes, sample)
-                continue
-            shifts, order = offsets / sizes[:, None], np.argsort(first_ids)
-            within_sum = max(float(squares.sum() - sizes @ squared_lengths(shifts)), 0.0)
-            fitted[k] = Clustering(centres[order], (centres + shifts)[order], sizes[order], within_sum)
-            trials[k] = centres, (centres + shifts).round(_CENTRE_DECIMALS)
         if not trials:
             break
+        outcomes, trials = _run_trials(points, trials), {}
+        for k, outcome in outcomes.items():
+            if outcome.confirms_previous():
+                continue
+            if outcome.sizes.all():
+                fitted[k] = outcome.clustering()
+                trials[k] = _Trial(fitted[k].means.round(_CENTRE_DECIMALS), fitted[k].centres)
+            else:
+                trials[k] = _Trial(outcome.with_empty_cluster_revived(sample))
     return fitted
 
 
@@ -82,51 +110,17 @@ def assignments(clusterings: Mapping[int, Clustering], vector: str = "vector") -
     @F.arrow_udf("array<struct<k: int, cluster_id: int, squared_distance: double>>")
     def assign(column: pa.Array) -> pa.Array:
         vectors = to_matrix(column)
-        labels, squares = (np.zeros((len(vectors), len(clusterings)), kind) for kind in (np.int32, float))
+        ks = np.tile(np.array(list(clusterings), np.int32), (len(vectors), 1))
+        labels, squares = np.zeros_like(ks), np.zeros(ks.shape)
         for i, clustering in enumerate(clusterings.values()):
             labels[:, i] = nearest_centre(vectors, clustering.centres)
             squares[:, i] = squared_lengths(vectors - clustering.means[labels[:, i]])
-        fields = [np.tile(np.array(list(clusterings), np.int32), len(vectors)), labels.ravel(), squares.ravel()]
-        entries = pa.StructArray.from_arrays(fields, ["k", "cluster_id", "squared_distance"])
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * len(clusterings), entries)
+        return to_struct_lists(len(vectors), k=ks.ravel(), cluster_id=labels.ravel(), squared_distance=squares.ravel())
 
     return assign(vector)
 
 
-def mean_silhouettes(
-    points: DataFrame, clusterings: Mapping[int, Clustering], n_probes: int = SILHOUETTE_PROBES, seed: int = 1
-) -> dict[int, float]:
-    """The mean Euclidean silhouette of each clustering, in one pass.
-
-    The silhouette of each probe is exact: it is measured against all points. With more distinct points than probes
-    the mean is an estimate with a standard error below 1 / sqrt(n_probes); the exact mean would need all pairs.
-    """
-    probes, probe_weights = _weighted_sample(points, n_probes, seed)
-
-    def distance_sums(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
-        vectors, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
-        sums = dict.fromkeys(clusterings, 0)
-        for rows in in_blocks(len(vectors), len(probes)):
-            distances = np.sqrt(squared_distances(probes, vectors[rows]))
-            for k, clustering in clusterings.items():
-                membership = np.eye(len(clustering.centres))[nearest_centre(vectors[rows], clustering.centres)]
-                sums[k] = sums[k] + distances @ (membership * weights[rows, None])
-        return sums
-
-    totals = reduce_partitions(spread(points.select("vector", "weight")), distance_sums, merge_by_key(np.add), {})
-    scores = {k: _silhouettes(probes, totals[k], clustering) for k, clustering in clusterings.items()}
-    return {k: float(np.average(score, weights=probe_weights)) for k, score in scores.items()}
-
-
-def _silhouettes(probes: np.ndarray, distance_sums: np.ndarray, clustering: Clustering) -> np.ndarray:
-    labels = nearest_centre(probes, clustering.centres)
-    is_own, companions = np.eye(len(clustering.sizes), dtype=bool)[labels], clustering.sizes[labels] - 1
-    inside = distance_sums[is_own] / np.maximum(companions, 1)
-    outside = np.where(is_own, np.inf, distance_sums / clustering.sizes).min(axis=1)
-    return np.where(companions > 0, (outside - inside) / np.maximum(inside, outside), 0.0)
-
-
-def _weighted_sample(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def weighted_sample(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """At most `size` points with weights that give unbiased sums (Duffield et al., "Priority sampling", 2007)."""
     drawn = points.withColumn("priority", F.col("weight") / uniform_draw("first_id", seed=seed))
     # Weights are at least 1, so about twice as many points as needed pass this, and only they are ranked.
@@ -150,7 +144,7 @@ def _spread_centres(sample: np.ndarray, weights: np.ndarray, k: int, random: np.
     chosen, nearest = [], np.full(len(sample), np.inf)
     for _ in range(k):
         odds = weights * nearest if chosen else weights
-        draws = random.choice(len(sample), size=4 if chosen else 1, p=odds / odds.sum())
+        draws = random.choice(len(sample), size=_DRAWS_PER_CENTRE if chosen else 1, p=odds / odds.sum())
         options = np.minimum(nearest, squared_distances(sample[draws], sample))
         best = (options @ weights).argmin()
         chosen.append(draws[best])
@@ -158,31 +152,13 @@ def _spread_centres(sample: np.ndarray, weights: np.ndarray, k: int, random: np.
     return sample[chosen]
 
 
-def _revive(centres: np.ndarray, sizes: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """Move the first centre that lost all its points onto the sampled point that is served worst."""
-    revived = centres.copy()
-    revived[sizes.argmin()] = sample[squared_distances(sample, centres[sizes > 0]).min(axis=1).argmax()]
-    return revived
-
-
-def _assign_all(points: DataFrame, trials: Mapping[int, tuple]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """One pass for every trial of (previous centres, centres).
-
-    Gives per cluster the weighted sums of [1, has changed cluster, squared offset, offset], and the lowest id.
-    """
+def _run_trials(points: DataFrame, trials: Mapping[int, _Trial]) -> dict[int, _Outcome]:
+    """One pass over the points for all trials."""
 
-    def totals(batch: pa.RecordBatch) -> dict:
-        vectors, weights, ids = to_matrix(batch["vector"]), batch["weight"].to_numpy(), batch["first_id"].to_numpy()
-        result = {}
-        for k, (previous, centres) in trials.items():
-            labels = nearest_centre(vectors, centres)
-            is_new = labels != (-1 if previous is None else nearest_centre(vectors, previous))
-            offsets = vectors - centres[labels]
-            facts = np.column_stack([np.ones(len(labels)), is_new, squared_lengths(offsets), offsets])
-            first_ids = np.full(len(centres), np.iinfo(np.int64).max)
-            np.minimum.at(first_ids, labels, ids)
-            result[k] = group_sums(facts * weights[:, None], labels, len(centres)), first_ids
-        return result
+    def tally(batch: pa.RecordBatch) -> dict[int, tuple]:
+        columns = to_matrix(batch["vector"]), batch["weight"].to_numpy(), batch["first_id"].to_numpy()
+        return {k: trial.tally(*columns) for k, trial in trials.items()}
 
     merge = merge_by_key(lambda left, right: (left[0] + right[0], np.minimum(left[1], right[1])))
-    return reduce_partitions(points.select("vector", "weight", "first_id"), totals, merge, {})
+    totals = reduce_partitions(points.select("vector", "weight", "first_id"), tally, merge, {})
+    return {k: _Outcome(trial, *totals[k]) for k, trial in trials.items()}

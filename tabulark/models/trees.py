@@ -35,6 +35,12 @@ class Trees(NamedTuple):
     gain: np.ndarray
     left: np.ndarray
 
+    @classmethod
+    def bare_roots(cls, count: int) -> "Trees":
+        """Trees that have not seen a row or made a split."""
+        none, zero = np.zeros(count, int), np.zeros(count)
+        return cls(np.arange(count), none, none, zero, none, zero, zero, np.full(count, LEAF))
+
     @property
     def count(self) -> int:
         return int(self.tree.max()) + 1

@@ -79,7 +79,7 @@ class Scaler:
         return cls(np.array([row.mean for row in rows]), np.array([row.deviation for row in rows]))
 
     def to_table(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
-        rows = zip(range(len(names)), names, self.mean, self.deviation, strict=True)
+        rows = zip(range(len(names)), names, self.mean.tolist(), self.deviation.tolist(), strict=True)
         return local_frame(spark, rows, "position int, feature string, mean double, deviation double")
 
     def scale(self, vector: str) -> Column:

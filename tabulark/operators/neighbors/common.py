@@ -10,6 +10,8 @@ from tabulark.operators.joins import skewed_join
 from tabulark.operators.ranking import top_per_group
 from tabulark.runtime import broadcast_if_small, checkpoint, concurrently
 
+METRICS = ("euclidean", "cosine")
+
 
 def within_reach(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Drop rows that no row of the other side needs. A pair is needed only if `floor` is at most `reach`."""
@@ -37,6 +39,8 @@ class Candidates(NamedTuple):
     @classmethod
     def among(cls, points: DataFrame, content: Sequence[str], k: int) -> "Candidates":
         """Of points with equal `content`, only the k + 1 lowest ids can be among anyone's k nearest."""
+        if k < 1:
+            raise ValueError("k must be at least 1")
         # The hash comes first so that sorting rarely has to compare whole arrays.
         rows = checkpoint(top_per_group(points, [F.xxhash64(*content), *content], ["id"], k + 1).drop("rank_no"))
         return cls(rows, *concurrently(points.sparkSession, [rows.count, points.count]))

@@ -1,18 +1,14 @@
 """Exact Euclidean and cosine neighbours among the rows of a `FilledMatrix`, which is never written out.
 
-A row is its group's base vector m plus a sparse deviation d, so for rows u and v of groups g and h
+In the terms of `deviations`, a pair is found in the bucket of the rarest item in which both deviate, or in one last
+bucket if there is none. The squared deviations before that item are part of |d_u - d_v|^2. That gives a lower bound of
+the squared distance with one share for each row: the candidate's `floor`, and what is taken off the query's `reach`.
 
-    |u - v|^2 = |m_g - m_h|^2 + 2 d_u . (m_g - m_h) + 2 d_v . (m_h - m_g) + |d_u - d_v|^2.
-
-Deviations list their items from the rarest to the commonest, and a pair is found in the bucket of the first item that
-it shares, or in one last bucket if it shares none. The squared deviations before that item are part of the last term.
-That gives a lower bound of the distance with one share for each row: the candidate's `floor`, and what is taken off
-the query's `reach`. A first pass compares queries with the candidates of lowest floor in their own group. A second
-pass covers whatever the bound then leaves open.
+A first pass compares queries with the candidates of lowest floor in their own group. A second pass covers whatever
+the bound then leaves open. An item that nearly everyone has rated comes last, so its bucket has the tightest bound.
 """
 
 import math
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,146 +18,83 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import list_entries, to_matrix
 from tabulark.operators.filled_matrix import FilledMatrix
-from tabulark.operators.joins import skewed_join
 from tabulark.operators.neighbors import common
-from tabulark.operators.neighbors.common import Candidates
+from tabulark.operators.neighbors.common import METRICS, Candidates
+from tabulark.operators.neighbors.deviations import LONG_ROW_CELLS, Deviations
 from tabulark.operators.neighbors.scoring import TIE_WIDTH, SparseRows, nearest_pairs, sparse_products
-from tabulark.operators.partials import reduce_partitions
 from tabulark.operators.ranking import top_per_group
 from tabulark.operators.tiles import TileSize, score_against_few, score_in_tiles
 from tabulark.runtime import checkpoint, local_frame
 
-MAX_GROUPS = 100
-LONG_ROW_CELLS = 256
-MAX_LONG_ROWS = 32
-
 # Relative to the terms of a squared distance: what is left of a true 0 after cancellation, and a safety margin.
 _CANCELLATION = 1e-13
 _BOUND_MARGIN = 1e-9
 
 
-@dataclass(frozen=True)
-class _Bases:
-    """The squared length of every base vector, and the squared distance between every two."""
-
-    squares: np.ndarray
-    gaps: np.ndarray
-
-
 def nearest_filled_rows(
     matrix: FilledMatrix, k: int, tile: TileSize = TileSize(), long_row_cells: int = LONG_ROW_CELLS
 ) -> DataFrame:
     """The k nearest members of every member per `metric`: 'euclidean', and 'cosine' (1 for a zero vector)."""
-    members, items, n_groups = _base_vectors(matrix, long_row_cells)
-    bases = _measure_bases(items, n_groups)
-    rows = checkpoint(_deviations(members, matrix.own_cells, items, bases))
-    candidates, n_candidates, n_rows = Candidates.among(rows, ["group", "codes", "deltas"], k)
-    score, schema = partial(_score_tile, gaps=bases.gaps, k=k), f"{common.neighbor_schema(rows)}, metric string"
-    if n_candidates <= tile.candidates:
-        return common.rank_neighbors(score_against_few(rows, candidates, n_rows, score, schema, tile), k, ["metric"])
-
-    def search(*postings: DataFrame) -> DataFrame:
-        left, right = (side.join(rows, "id") for side in postings)
-        return score_in_tiles(left, right, score, schema, tile)
+    deviations = Deviations.of(matrix, long_row_cells)
+    rows = deviations.rows
+    candidates = Candidates.among(rows, ["group", "codes", "deltas"], k)
+    scoring = partial(_score_tile, gaps=deviations.gaps, k=k), f"{common.neighbor_schema(rows)}, metric string", tile
+    if candidates.size <= tile.candidates:
+        pairs = score_against_few(rows, candidates.rows, candidates.n_points, *scoring)
+        return common.rank_neighbors(pairs, k, ["metric"])
+
+    def search(queries: DataFrame, others: DataFrame) -> DataFrame:
+        return score_in_tiles(queries.join(rows, "id"), others.join(rows, "id"), *scoring)
 
     def best(pairs: DataFrame) -> DataFrame:
         return common.rank_neighbors(common.distinct_pairs(pairs, ["metric"]), k, ["metric"])
 
-    in_own_group = {"bucket": F.xxhash64("group", "group"), "floor": F.lit(0.0)}
-    ranked = _by_item(candidates.withColumns(in_own_group), "floor", 1)
-    leaders = checkpoint(top_per_group(ranked, ["bucket"], ["floor", "id"], max(tile.queries, k + 1)))
-    first_pass = search(_by_item(rows.withColumns(in_own_group), "floor", 1), leaders)
-    found = checkpoint(best(first_pass).drop("rank_no"))
-
-    queries, others = common.within_reach(*_by_group_pair(rows, candidates, found, bases, k))
-    others = checkpoint(_by_item(others, "floor", 1).join(leaders, ["bucket", "id"], "left_anti"))
-    rest = search(*common.within_reach(_by_item(queries, "reach", -1), others))
-    return best(found.unionByName(rest))
-
-
-def _base_vectors(matrix: FilledMatrix, long_row_cells: int) -> tuple[DataFrame, DataFrame, int]:
-    """The members, each item with its `code`, `n_cells` and value in every base vector, and the number of groups.
-
-    The members with very many cells become groups of their own, with their whole row as base vector. Their cells then
-    stay spread over the items instead of being gathered into one list.
-    """
-    n_groups = (matrix.members.agg(F.max("group")).first()[0] or 0) + 1
-    if n_groups > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups")
-    lengths = matrix.own_cells.groupBy("id").count().where(F.col("count") > long_row_cells)
-    longest = lengths.join(matrix.members, "id").orderBy(F.desc("count"), "id").limit(MAX_LONG_ROWS).collect()
-    moves = local_frame(
-        matrix.members.sparkSession,
-        ((row.id, n_groups + position) for position, row in enumerate(longest)),
-        f"id {matrix.members.schema['id'].dataType.simpleString()}, own_group int",
-    )
-    members = matrix.members.join(F.broadcast(moves), "id", "left").selectExpr("id", "nvl(own_group, group) AS group")
-    own = matrix.own_cells.join(F.broadcast(moves), "id", "left").selectExpr("own_group AS group", "item", "value")
-    cells = own.withColumn("is_own", F.lit(True)).unionByName(matrix.group_cells, allowMissingColumns=True)
-    fallbacks = [*range(n_groups), *(row.group for row in longest)]
-    values = ", ".join(
-        f"coalesce(max(if(group = {group}, value, NULL)), max(if(group = {fallback}, value, NULL)), 0D)"
-        for group, fallback in enumerate(fallbacks)
-    )
-    items = cells.groupBy("item").agg(F.count("is_own").alias("n_cells"), F.expr(f"array({values}) AS base"))
-    return members, checkpoint(items.withColumn("code", F.monotonically_increasing_id())), len(fallbacks)
-
-
-def _measure_bases(items: DataFrame, n_groups: int) -> _Bases:
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        base = to_matrix(batch["base"])
-        return np.stack([(base**2).sum(axis=0), *(((base - column[:, None]) ** 2).sum(axis=0) for column in base.T)])
-
-    sums = reduce_partitions(items.select("base"), measure, np.add, np.zeros((n_groups + 1, n_groups)))
-    return _Bases(sums[0], sums[1:])
-
-
-def _deviations(members: DataFrame, own_cells: DataFrame, items: DataFrame, bases: _Bases) -> DataFrame:
-    """Per member: its deviation as `codes` and `deltas`, that one's `square`, its `pulls` d . m and its `length`."""
-    cells = skewed_join(skewed_join(own_cells, members, "id"), items, "item")
-    pulls = ", ".join(f"coalesce(sum(delta * base[{group}]), 0D)" for group in range(len(bases.squares)))
-    return (
-        cells.withColumn("delta", F.expr("value - base[group]"))
-        .where("delta != 0")
-        .unionByName(members, allowMissingColumns=True)
-        .groupBy("id", "group")
-        .agg(
-            F.expr("sort_array(collect_list(if(delta IS NULL, NULL, struct(n_cells, code, delta)))) AS entries"),
-            F.expr("coalesce(sum(delta * delta), 0D) AS square"),
-            F.expr(f"array({pulls}) AS pulls"),
-        )
-        .withColumn("base_square", F.lit(bases.squares)[F.col("group")])
-        .withColumn("length", F.expr("sqrt(greatest(base_square + 2 * pulls[group] + square, 0D))"))
-        .selectExpr("id", "group", "entries.code AS codes", "entries.delta AS deltas", "square", "pulls", "length")
-    )
+    n_leaders = max(tile.queries, k + 1)
+    leaders = checkpoint(top_per_group(_in_own_group(candidates.rows), ["bucket"], ["floor", "id"], n_leaders))
+    found = checkpoint(best(search(_in_own_group(rows), leaders)).drop("rank_no"))
 
+    group_pairs = _group_pairs(deviations)
+    queries, others = common.within_reach(_reaches(rows, found, group_pairs, k), _floors(candidates.rows, group_pairs))
+    unseen = checkpoint(_by_item(others, "floor", 1).join(leaders, ["bucket", "id"], "left_anti"))
+    return best(found.unionByName(search(*common.within_reach(_by_item(queries, "reach", -1), unseen))))
 
-def _by_group_pair(
-    rows: DataFrame, candidates: DataFrame, found: DataFrame, bases: _Bases, k: int
-) -> tuple[DataFrame, DataFrame]:
-    """Queries and candidates once for each group that they face, with the bound before any item is looked at."""
-    extents = rows.groupBy("group").agg(F.min("length"), F.max("length")).collect()
-    pairs = local_frame(
-        rows.sparkSession,
-        ((group, other, bases.gaps[group, other], *lengths) for group, *_ in extents for other, *lengths in extents),
-        "group int, other int, gap double, shortest double, longest double",
-    )
-    for metric in ("euclidean", "cosine"):
+
+def _group_pairs(deviations: Deviations) -> DataFrame:
+    """Every `group` with every `other`: their `gap`, and the lengths of the other's shortest and longest row."""
+    extents = deviations.rows.groupBy("group").agg(F.min("length"), F.max("length")).collect()
+    pairs = [
+        (own.group, other, deviations.gaps[own.group, other], shortest, longest)
+        for own in extents
+        for other, shortest, longest in extents
+    ]
+    schema = "group int, other int, gap double, shortest double, longest double"
+    return F.broadcast(local_frame(deviations.rows.sparkSession, pairs, schema))
+
+
+def _in_own_group(rows: DataFrame) -> DataFrame:
+    return _by_item(rows.withColumns({"bucket": F.xxhash64("group", "group"), "floor": F.lit(0.0)}), "floor", 1)
+
+
+def _floors(candidates: DataFrame, group_pairs: DataFrame) -> DataFrame:
+    """Each candidate once for each group of queries, with its floor before any item is looked at."""
+    facing = candidates.join(group_pairs, "group")
+    return facing.selectExpr("*", "xxhash64(other, group) AS bucket", "2 * (pulls[group] - pulls[other]) AS floor")
+
+
+def _reaches(rows: DataFrame, found: DataFrame, group_pairs: DataFrame, k: int) -> DataFrame:
+    """Each query once for each group of candidates, with a reach that is enough for both metrics."""
+    for metric in METRICS:
         rows = common.with_radius(rows, found.where(F.col("metric") == metric), k, math.inf, metric)
     # A cosine distance c between rows of lengths a and b is a squared distance of 2abc + (a - b)^2.
-    squares = [f"pow(euclidean + {TIE_WIDTH}, 2)"] + [
-        f"2 * length * {other} * least(cosine + {TIE_WIDTH}, 2) + pow(length - {other}, 2)"
-        for other in ("shortest", "longest")
-    ]
-    lead = F.expr("2 * (pulls[group] - pulls[other])")
-    limit = F.expr(f"greatest({', '.join(squares)})")
-    reach = limit - F.col("gap") - lead + _BOUND_MARGIN * (1 + limit + F.col("gap"))
-    queries = checkpoint(rows).join(F.broadcast(pairs), "group")
-    others = candidates.join(F.broadcast(pairs), "group")
-    return (
-        queries.withColumns({"bucket": F.xxhash64("group", "other"), "reach": reach}),
-        others.withColumns({"bucket": F.xxhash64("other", "group"), "floor": lead}),
+    limit = F.greatest(
+        F.expr(f"pow(euclidean + {TIE_WIDTH}, 2)"),
+        F.expr(f"2 * length * shortest * least(cosine + {TIE_WIDTH}, 2) + pow(length - shortest, 2)"),
+        F.expr(f"2 * length * longest * least(cosine + {TIE_WIDTH}, 2) + pow(length - longest, 2)"),
     )
+    margin = _BOUND_MARGIN * (1 + limit + F.col("gap"))
+    reach = limit + margin - F.expr("gap + 2 * (pulls[group] - pulls[other])")
+    facing = checkpoint(rows).join(group_pairs, "group")
+    return facing.withColumns({"bucket": F.xxhash64("group", "other"), "reach": reach})
 
 
 def _by_item(rows: DataFrame, bound: str, sign: int) -> DataFrame:
@@ -171,23 +104,29 @@ def _by_item(rows: DataFrame, bound: str, sign: int) -> DataFrame:
     return postings.selectExpr("id", "xxhash64(bucket, code) AS bucket", f"{bound} + {sign} * {before} AS {bound}")
 
 
+class _Side:
+    """The rows on one side of a tile. `leads` holds 2 d . (own base - base) for every base vector."""
+
+    def __init__(self, rows: pa.Table):
+        self.groups = rows["group"].to_numpy()
+        self.squares = rows["square"].to_numpy()
+        self.lengths = rows["length"].to_numpy()
+        self.deviations = SparseRows(len(rows), *list_entries(rows["codes"]), list_entries(rows["deltas"])[1])
+        pulls = to_matrix(rows["pulls"])
+        self.leads = 2 * (pulls[np.arange(len(rows)), self.groups, None] - pulls)
+
+
 def _score_tile(queries: pa.Table, candidates: pa.Table, *, gaps: np.ndarray, k: int) -> pa.Table:
-    def unpack(side: pa.Table) -> tuple:
-        groups, pulls = side["group"].to_numpy(), to_matrix(side["pulls"])
-        deviations = SparseRows(len(side), *list_entries(side["codes"]), list_entries(side["deltas"])[1])
-        leads = 2 * (pulls[np.arange(len(side)), groups, None] - pulls)
-        return groups, deviations, leads, side["square"].to_numpy(), side["length"].to_numpy()
-
-    left_group, left, left_leads, left_square, left_length = unpack(queries)
-    right_group, right, right_leads, right_square, right_length = unpack(candidates)
-    scale = gaps[left_group][:, right_group] + left_square[:, None] + right_square
-    squares = scale + left_leads[:, right_group] + right_leads.T[left_group] - 2 * sparse_products(left, right)
+    left, right = _Side(queries), _Side(candidates)
+    scale = gaps[left.groups][:, right.groups] + left.squares[:, None] + right.squares
+    squares = scale + left.leads[:, right.groups] + right.leads.T[left.groups]
+    squares -= 2 * sparse_products(left.deviations, right.deviations)
     squares[squares <= _CANCELLATION * scale] = 0
-    lengths = 2 * left_length[:, None] * right_length
-    turn = np.maximum(squares - (left_length[:, None] - right_length) ** 2, 0)
-    cosine = np.divide(turn, lengths, out=np.ones_like(turn), where=lengths > 0)
+    from_angle = np.maximum(squares - (left.lengths[:, None] - right.lengths) ** 2, 0)
+    divisor = 2 * left.lengths[:, None] * right.lengths
+    cosine = np.divide(from_angle, divisor, out=np.ones_like(squares), where=divisor > 0)
     found = []
-    for metric, distances in (("euclidean", np.sqrt(squares)), ("cosine", cosine)):
+    for metric, distances in zip(METRICS, (np.sqrt(squares), cosine)):
         pairs = nearest_pairs(queries, candidates, distances, k)
         found.append(pairs.append_column("metric", pa.repeat(metric, len(pairs))))
     return pa.concat_tables(found)

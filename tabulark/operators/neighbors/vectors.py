@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from tabulark.functions.arrow import to_matrix
 from tabulark.functions.geometry import in_blocks, nearest_centre, recentre, squared_distances, squared_lengths
 from tabulark.operators.neighbors import common
-from tabulark.operators.neighbors.common import Candidates
+from tabulark.operators.neighbors.common import METRICS, Candidates
 from tabulark.operators.neighbors.scoring import TIE_WIDTH, nearest_pairs
 from tabulark.operators.ranking import repeatable_sample
 from tabulark.operators.tiles import TileSize, score_against_few, score_in_tiles
 from tabulark.runtime import MAX_BROADCAST_BYTES, checkpoint
 
-METRICS = ("euclidean", "cosine")
 CALIBRATION_QUERIES = 500
 
 _CELLS_PER_TILE = 8

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.columns import all_present
 from tabulark.jobs import job
-from tabulark.models.kmeans import assignments, fit_kmeans, mean_silhouettes
+from tabulark.models.kmeans import assignments, fit_kmeans
+from tabulark.models.silhouette import mean_silhouettes
 from tabulark.operators.encoding import with_standard_vector
 from tabulark.plans.restaurants.ingest import PERSON_NUMBERS, load_reviews
 from tabulark.runtime import checkpoint, local_frame

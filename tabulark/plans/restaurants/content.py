@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tabulark.jobs import job
 from tabulark.operators.embeddings import TextEncoder
 from tabulark.operators.joins import skewed_join
+from tabulark.operators.neighbors.common import METRICS
 from tabulark.operators.neighbors.token_sets import nearest_sets
-from tabulark.operators.neighbors.vectors import METRICS, nearest_vectors
+from tabulark.operators.neighbors.vectors import nearest_vectors
 from tabulark.operators.recommending import favourites, hit_rates, other_items
 from tabulark.plans.restaurants.catalogue import (
     descriptions,

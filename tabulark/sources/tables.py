@@ -1,5 +1,6 @@
 """Finding input tables and writing result tables."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -14,11 +15,14 @@ from tabulark.sources.schemas import HEADING_ALIASES, LINE_NUMBER_COLUMNS, SCHEM
 
 _SUFFIXES = (".parquet", ".csv")
 
+logger = logging.getLogger(__name__)
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `<table>.parquet`, or else `<table>.csv`, from `data_dir` and check it against its declared columns.
+    """Read a table of `data_dir` and check it against its declared columns.
 
-    Each may be one file or a folder of files, and for a job with a single input `data_dir` may be that path itself.
+    It is `<table>.parquet` or `<table>.csv`, each one file or a folder of files, or a folder `<table>` that another job
+    wrote. For a job with a single input, `data_dir` may be the Parquet or CSV path itself.
     Columns beyond the declared ones are kept. A CSV export without its id column gets its line numbers as ids.
     """
     path, columns = _locate(spark, str(data_dir).rstrip("/"), table), SCHEMAS[table]
@@ -60,7 +64,9 @@ class Output:
         Spark reads thousands of rows of a row group at once, so tables of very wide rows should limit the groups.
         """
         options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
-        df.write.options(**options).parquet(self.path(name), mode="overwrite")
+        in_files = df.coalesce(1) if df.isLocal() else df
+        in_files.write.options(**options).parquet(self.path(name), mode="overwrite")
+        logger.info("wrote %s", self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -72,7 +78,7 @@ class Output:
 def _locate(spark: SparkSession, data_dir: str, table: str) -> str:
     if data_dir.endswith(_SUFFIXES):
         return data_dir
-    for path in (f"{data_dir}/{table}{suffix}" for suffix in _SUFFIXES):
+    for path in (f"{data_dir}/{table}{suffix}" for suffix in (*_SUFFIXES, "")):
         if matching(spark, path):
             return path
     raise FileNotFoundError(f"{data_dir} holds neither {table}.parquet nor {table}.csv")

@@ -1,4 +1,7 @@
-"""Model weights as a table with one row per tensor: `tensor_name`, `shape` and row-major `weights`."""
+"""Model weights as a table with one row per tensor: `tensor_name`, `shape` and row-major `weights`.
+
+One table may hold several models: a tensor's name starts with that of its model and a dot.
+"""
 
 import math
 from collections.abc import Mapping
@@ -14,8 +17,9 @@ from tabulark.runtime import MAX_BROADCAST_BYTES
 MAX_WEIGHTS = MAX_BROADCAST_BYTES // 4
 
 
-def read_tensors(table: DataFrame, prefix: str = "") -> dict[str, np.ndarray]:
-    """The tensors whose names start with `prefix`, by the rest of their names."""
+def read_tensors(table: DataFrame, model_name: str) -> dict[str, np.ndarray]:
+    """The tensors of one model."""
+    prefix = f"{model_name}."
     chosen = table.where(F.col("tensor_name").startswith(prefix)).select("tensor_name", "shape", "weights")
     if (chosen.agg(F.sum(F.size("weights"))).first()[0] or 0) > MAX_WEIGHTS:
         raise ValueError(f"the model has more than {MAX_WEIGHTS:,} weights")
@@ -27,8 +31,9 @@ def read_tensors(table: DataFrame, prefix: str = "") -> dict[str, np.ndarray]:
     return tensors
 
 
-def tensor_table(spark: SparkSession, tensors: Mapping[str, np.ndarray]) -> DataFrame:
-    """The tensors in single precision."""
+def tensor_table(spark: SparkSession, models: Mapping[str, Mapping[str, np.ndarray]]) -> DataFrame:
+    """The tensors of the named models, in single precision."""
+    tensors = {f"{model}.{name}": tensor for model, own in models.items() for name, tensor in own.items()}
     columns = {
         "tensor_name": pa.array(list(tensors), pa.string()),
         "shape": pa.array([tensor.shape for tensor in tensors.values()], pa.list_(pa.int32())),

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.jobs import job
-from tabulark.models.networks import log_probabilities
+from tabulark.models.networks import Network, log_probabilities
+from tabulark.operators.encoding import Scaler
 from tabulark.operators.evaluation import likeliest_class
-from tabulark.operators.pixels import ChannelStatistics
-from tabulark.plans.images.ingest import load_images
-from tabulark.plans.images.scoring import SAVED_DESIGN, saved_classifier
-from tabulark.runtime import cached, concurrently, spread
+from tabulark.plans.images.scoring import SavedClassifier
+from tabulark.runtime import concurrently, spread
 from tabulark.sources.files import finished_tables
 from tabulark.sources.image_records import broken_records, valid_images
 from tabulark.sources.tables import Output, load_stream
@@ -26,38 +25,39 @@ def image_scoring_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model_dir: str | None = None,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    model: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """Append each valid image's likeliest class to `predictions`, and each broken record to `quarantine`.
 
-    `model_dir`, by default `data_dir`, holds `model_weights` and the images that set the channel statistics. The first
-    run saves those as `channel_statistics`, and they stay the same from then on.
+    The first run saves the classifier's channel statistics as `input_scaling`. They stay the same from then on, even if
+    they were measured on a folder that keeps growing.
     """
-    output, model_dir = Output(spark, output_dir, "image_scoring_stream"), model_dir or data_dir
-    network = saved_classifier(spark, model_dir, _frozen_statistics(spark, model_dir, output))
+    output = Output(spark, output_dir, "image_scoring_stream")
+    network = _with_frozen_scaling(model, data_dir, output)
     predictions = BatchTable(spark, output.path("predictions"), _PREDICTION_SCHEMA)
     quarantine = BatchTable(spark, output.path("quarantine"), _QUARANTINE_SCHEMA)
 
-    def process_batch(arrived: DataFrame, batch_id: int) -> None:
-        with cached(spread(arrived)) as records:
-            scored = valid_images(records).withColumn("scores", log_probabilities(network, "pixels"))
-            classified = scored.select(
-                "record_no",
-                likeliest_class("scores").alias("predicted_label"),
-                F.exp(F.array_max("scores")).alias("confidence"),
-            )
-            writes = (predictions, classified), (quarantine, broken_records(records))
-            concurrently(spark, (partial(table.append, rows, batch_id) for table, rows in writes))
+    def process_batch(records: DataFrame, batch_id: int) -> None:
+        scored = spread(valid_images(records)).withColumn("scores", log_probabilities(network, "pixels"))
+        classified = scored.select(
+            "record_no",
+            likeliest_class("scores").alias("predicted_label"),
+            F.exp(F.array_max("scores")).alias("confidence"),
+        )
+        writes = (predictions, classified), (quarantine, broken_records(records))
+        concurrently(spark, (partial(table.append, rows, batch_id) for table, rows in writes))
 
     run_stream(load_stream(spark, data_dir, "image_records", files_per_batch), process_batch, output, every_seconds)
     return predictions.read().drop("batch_id")
 
 
-def _frozen_statistics(spark: SparkSession, model_dir: str, output: Output) -> ChannelStatistics:
-    if saved := finished_tables(spark, output.path("channel_statistics")):
-        return ChannelStatistics.from_table(spark.read.parquet(*saved))
-    statistics = ChannelStatistics.fit(load_images(spark, model_dir), SAVED_DESIGN.input_shape)
-    output.write("channel_statistics", statistics.to_table(spark))
-    return statistics
+def _with_frozen_scaling(model: SavedClassifier, data_dir: str, output: Output) -> Network:
+    spark = output.spark
+    if saved := finished_tables(spark, output.path("input_scaling")):
+        return model.load(spark, data_dir, Scaler.from_table(spark.read.parquet(*saved)))
+    network = model.load(spark, data_dir)
+    channels = [f"channel {number}" for number in range(len(network.mean))]
+    output.write("input_scaling", Scaler(network.mean, network.scale).to_table(spark, channels))
+    return network

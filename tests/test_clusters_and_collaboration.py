@@ -3,7 +3,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabulark.models.kmeans import fit_kmeans, mean_silhouettes
+from tabulark.models.kmeans import fit_kmeans
+from tabulark.models.silhouette import mean_silhouettes
 from tabulark.operators.filled_matrix import FilledMatrix
 from tabulark.plans.restaurants import catalogue, clusters, collaborative, people
 from tabulark.plans.restaurants.clusters import CLUSTER_CATEGORIES

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import to_lists
-from tabulark.models.forest import GROVES, Forest, ForestSettings, held_out_predictions
+from tabulark.models.forest import Forest, ForestSettings, held_out_predictions
 from tabulark.models.trees import LEAF, TreeGrower, TreeRules
+from tabulark.models.trunks import GROVES
 from tabulark.plans.patients import diabetes
 from tabulark.plans.patients.diabetes import MEASUREMENTS
 from tabulark.sources.tables import Output
@@ -59,7 +60,7 @@ def test_a_forest_cut_into_plots_is_as_good_as_an_uncut_one(spark, planted, out)
     Forest.fit(df.where(~is_test), settings, Output(spark, out, "forest"), plot_rows=200)
     saved = Forest.read(spark, out)
     assert mse(frame(saved.predict(df.where(is_test)), "id").prediction, y[2_500:]) < 1.15 * uncut
-    assert saved.branches.select("bucket").distinct().count() > 12 * GROVES
+    assert saved.branches.select("plot").distinct().count() > 12 * GROVES
     assert saved.branches.agg(F.max(F.array_max("rows"))).first()[0] < 200
     np.testing.assert_allclose(saved.feature_shares(4).mean(axis=0), forest(x, y, x[:1], 20, 2)[1], atol=0.06)
 

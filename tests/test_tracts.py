@@ -3,11 +3,9 @@ import pandas as pd
 import pytest
 
 from tabulark.models.linear import LinearModel
-from tabulark.models.networks import Network
 from tabulark.operators.encoding import Scaler
 from tabulark.plans.tracts import areas, comparison, forests, linear, networks, transfer
 from tabulark.sources.schemas import TRACT_FEATURES, TRACT_TARGET, MissingColumnsError
-from tabulark.sources.tensors import read_tensors
 from tests.brute_force import forest, lasso_path, lasso_search, least_squares, mse, predict, sequential_regressor
 from tests.support import frame, read_table, rows, split_hashes
 
@@ -164,9 +162,8 @@ def test_networks_are_as_accurate_as_sequential_training_and_are_saved(spark, da
         np.testing.assert_allclose(ours.test_mse, mse(ours.prediction, tracts.y[tracts.test]))
         assert ours.test_mse.iloc[0] <= 1.2 * mse(theirs, ours.actual)
         assert len(curve) == 100 and curve[-1] < curve[0]
-        tensors = read_tensors(spark.read.parquet(f"{out}/weights"), f"{name}.")
-        saved = Network.from_tensors(networks.RECIPES[name].design, tensors).in_precision(np.float64)
-        np.testing.assert_allclose(saved.outputs(tracts.x[tracts.test])[:, 0], ours.prediction, rtol=1e-12)
+        rescored = frame(networks.tract_network_scoring(spark, data_dir, model_dir=out, model_name=name))
+        np.testing.assert_allclose(rescored.set_index("tract_id").prediction[ours.tract_id], ours.prediction, 1e-12)
 
 
 def test_network_residuals_are_binned_per_model(spark, data_dir, tracts):
