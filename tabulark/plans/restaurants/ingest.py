@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.jobs import job
+from tabulark.operators.distributions import histograms
 from tabulark.operators.joins import skewed_join
 from tabulark.operators.profiling import value_shares
+from tabulark.operators.quantiles import numeric_series
 from tabulark.sources.tables import Output, load
 
 # What the author of a review says about themselves.
@@ -64,3 +66,9 @@ def review_attribute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = {name: F.col(name) for name in PERSON_CATEGORIES} | {name: F.floor(name) for name in PERSON_NUMBERS}
     cuisines = value_shares(load(spark, data_dir, "restaurants"), {"cuisine": F.col("cuisine")})
     return value_shares(load_reviews(spark, data_dir), answers).unionByName(cuisines)
+
+
+@job
+def answer_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bin the birth years, weights and heights given in the reviews, with an automatic bin width."""
+    return histograms(numeric_series(load(spark, data_dir, "reviews"), PERSON_NUMBERS))

@@ -4,6 +4,7 @@ Neighbours are found by brute force here, which only the small tables of a test
 """
 
 from tabulark.plans.restaurants.ingest import PERSON_CATEGORIES, PERSON_NUMBERS
+from tabulark.plans.transactions.sql import automatic_histograms
 
 SHRUNK_SCORES = """
 scores AS (
@@ -159,6 +160,11 @@ SELECT attribute, category, count(*) AS n_rows, count(*) / sum(count(*)) OVER (P
 FROM cells GROUP BY attribute, category
 """
 
+ANSWER_HISTOGRAMS = automatic_histograms(
+    f"FROM (SELECT COLUMNS({list(PERSON_NUMBERS)})::DOUBLE FROM reviews) UNPIVOT (amount FOR series IN (COLUMNS(*)))",
+    "series",
+)
+
 NAME_MATCHES = f"""
 WITH {_PROFILES}
 SELECT search_text, reviewer_name, birth_year, review_id AS first_review_id
@@ -176,6 +182,12 @@ FROM scores FULL JOIN restaurants USING (restaurant_name)
 
 SCORE_CHANGES = f"WITH {SHRUNK_SCORES} SELECT *, shrunk_rating - mean_rating AS score_change FROM shrunk"
 
+SCORE_HISTOGRAMS = automatic_histograms(
+    f"""SELECT series, round(score, 9) AS amount
+    FROM ({SCORE_CHANGES}) UNPIVOT (score FOR series IN (mean_rating, shrunk_rating, score_change))""",
+    "series",
+)
+
 LARGEST_SCORE_CHANGES = f"""
 WITH {SHRUNK_SCORES}
 SELECT if(score_change > 0, 'up', 'down') AS direction,

@@ -76,6 +76,13 @@ def amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms(values).withColumnRenamed("series", "scope")
 
 
+@job
+def amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the distribution of all transaction amounts as one smooth curve, to lay over their histogram."""
+    values = numeric_series(load(spark, data_dir, "card_transactions"), ["transaction_amount"])
+    return density_curves(values).drop("series")
+
+
 @job
 def density_by_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of each money column separately for fraudulent and honest transactions."""

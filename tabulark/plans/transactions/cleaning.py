@@ -81,9 +81,9 @@ def transaction_cleaning(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Writes `clean_transactions` and `date_problems`, and returns the derived columns of every transaction.
     """
-    raw, output = load(spark, data_dir, "card_transactions"), Output(spark, output_dir, "transaction_cleaning")
-    unused = [name for name in empty_columns(raw) if name != "txn_id"]
-    clean = output.write("clean_transactions", with_derived_columns(raw.distinct()).drop(*unused))
+    raw = load(spark, data_dir, "card_transactions")
+    output = Output(spark, output_dir, "transaction_cleaning")
+    clean = output.write("clean_transactions", with_derived_columns(raw.distinct()).drop(*_unused_columns(raw)))
     output.write("date_problems", date_problems(clean))
     return clean.select("txn_id", *DERIVED_COLUMNS)
 
@@ -93,3 +93,22 @@ def transaction_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop transactions without a time or an amount, and number the rest from 1 in file order, without gaps."""
     usable = load(spark, data_dir, "card_transactions").where(all_present(["transaction_time", "transaction_amount"]))
     return number_rows(checkpoint(usable.select("txn_id").distinct()), ["txn_id"])
+
+
+@job
+def complete_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the transactions without any missing value, once the columns that are always empty are set aside.
+
+    Writes them as `complete_transactions`, and returns one row with how many were kept and the share that was lost.
+    """
+    raw = load(spark, data_dir, "card_transactions")
+    used = raw.drop(*_unused_columns(raw))
+    kept = used.where(all_present(used.columns)).distinct()
+    n_kept = Output(spark, output_dir, "complete_transactions").write("complete_transactions", kept).count()
+    total = raw.agg(F.count_distinct("txn_id").alias("n_transactions"), F.lit(n_kept).cast("long").alias("n_complete"))
+    return total.withColumn("lost_share", F.expr("try_divide(n_transactions - n_complete, n_transactions)"))
+
+
+def _unused_columns(transactions: DataFrame) -> list[str]:
+    """The empty columns. In a table without rows that is all of them, so the id is always kept."""
+    return [name for name in empty_columns(transactions) if name != "txn_id"]

@@ -120,6 +120,11 @@ SELECT count(*) AS n_transactions,
 FROM transactions
 """
 
+COMPLETE_SHARE = f"""
+SELECT n_transactions, (n_transactions * (1 - incomplete_share))::BIGINT AS n_complete, incomplete_share AS lost_share
+FROM ({HEADLINE_FIGURES})
+"""
+
 TRANSACTION_NUMBERS = """
 SELECT txn_id, row_number() OVER (ORDER BY txn_id) AS row_no
 FROM card_transactions WHERE transaction_time IS NOT NULL AND transaction_amount IS NOT NULL GROUP BY txn_id
@@ -151,26 +156,41 @@ SELECT column_name, coalesce(n_values, 0) AS n_values, mean_value, std_value, mi
 FROM money_columns LEFT JOIN summaries USING (column_name) LEFT JOIN judged USING (column_name) GROUP BY ALL
 """
 
-AMOUNT_HISTOGRAMS = """
-WITH scoped AS (
-    SELECT 'all' AS scope, transaction_amount AS amount FROM card_transactions WHERE transaction_amount IS NOT NULL
+def automatic_histograms(values: str, series: str) -> str:
+    """The histograms of a query with the columns `series` and `amount`."""
+    return f"""
+    WITH scoped AS ({values}),
+    spans AS (
+        SELECT {series}, count(*) AS n, min(amount) AS low, max(amount) AS high,
+               quantile_cont(amount, 0.75) - quantile_cont(amount, 0.25) AS spread,
+               if(spread > 0, (high - low) * pow(n, 1 / 3) / (2 * spread), 0) AS by_spread,
+               if(low = high, 1, ceil(greatest(log2(n) + 1, by_spread)))::BIGINT AS n_bins
+        FROM scoped GROUP BY {series}
+    ),
+    binned AS (
+        SELECT *, if(amount = high, n_bins - 1, floor((amount - low) / (high - low) * n_bins))::BIGINT AS bin_no
+        FROM scoped JOIN spans USING ({series})
+    )
+    SELECT {series}, bin_no, n_bins, low + bin_no * (high - low) / n_bins AS low_edge,
+           low + (bin_no + 1) * (high - low) / n_bins AS high_edge, count(*) AS n_values
+    FROM binned GROUP BY ALL
+    """
+
+
+AMOUNT_HISTOGRAMS = automatic_histograms(
+    """SELECT 'all' AS scope, transaction_amount AS amount FROM card_transactions WHERE transaction_amount IS NOT NULL
     UNION ALL SELECT 'over_500', transaction_amount FROM card_transactions WHERE transaction_amount > 500
-    UNION ALL SELECT 'over_1200', transaction_amount FROM card_transactions WHERE transaction_amount > 1200
-),
-spans AS (
-    SELECT scope, count(*) AS n, min(amount) AS low, max(amount) AS high,
-           quantile_cont(amount, 0.75) - quantile_cont(amount, 0.25) AS spread,
-           if(spread > 0, (high - low) * pow(n, 1 / 3) / (2 * spread), 0) AS by_spread,
-           if(low = high, 1, ceil(greatest(log2(n) + 1, by_spread)))::BIGINT AS n_bins
-    FROM scoped GROUP BY scope
-),
-binned AS (
-    SELECT *, if(amount = high, n_bins - 1, floor((amount - low) / (high - low) * n_bins))::BIGINT AS bin_no
-    FROM scoped JOIN spans USING (scope)
+    UNION ALL SELECT 'over_1200', transaction_amount FROM card_transactions WHERE transaction_amount > 1200""",
+    "scope",
+)
+
+AMOUNT_DENSITY = f"""
+SELECT point_no, bandwidth, x, density FROM (
+    WITH money AS (
+        SELECT '' AS column_name, false AS is_fraud, transaction_amount AS amount
+        FROM card_transactions WHERE transaction_amount IS NOT NULL
+    ), {_DENSITY_CURVES}
 )
-SELECT scope, bin_no, n_bins, low + bin_no * (high - low) / n_bins AS low_edge,
-       low + (bin_no + 1) * (high - low) / n_bins AS high_edge, count(*) AS n_values
-FROM binned GROUP BY ALL
 """
 
 MONEY_DENSITIES = f"WITH {_MONEY_VALUES}, {_DENSITY_CURVES}"

@@ -32,21 +32,22 @@ def read_csv(
     path: str,
     columns: Mapping[str, str],
     aliases: Mapping[str, str] | None = None,
-    optional: Collection[str] = (),
+    all_or_none: Collection[str] = (),
     large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Read CSV files with the declared `columns` (name to type); further columns are kept as text.
 
     Headings match in any order and whatever their case, spaces and punctuation, so `Weight (lb)` is `weight_lb`.
-    `aliases` maps other headings to columns. A missing column that is not `optional`, a file with a different header
-    and a value of the wrong type are errors.
+    `aliases` maps other headings to columns. A file with a different header, a value of the wrong type and a
+    missing column are errors, except that the columns `all_or_none` may be missing together.
     """
     multi_line = not _should_split(spark, path, large_file_bytes)
     options = {**_DIALECT, "multiLine": multi_line, "nullValue": _UNUSED_NULL_MARKER}
     headings = spark.read.options(**options).csv(path).columns
     known = {_letters(name): name for name in columns} | {_letters(old): new for old, new in (aliases or {}).items()}
     names = [known.get(_letters(heading)) or _snake_case(heading) for heading in headings]
-    if missing := [name for name in columns if name not in names and name not in optional]:
+    missing = [name for name in columns if name not in names]
+    if missing and set(missing) != set(all_or_none):
         raise MissingColumnsError(path, missing)
     if len(set(names)) < len(names):
         raise ValueError(f"{path} has several headings for one column: {', '.join(headings)}")

@@ -108,15 +108,6 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
-# The tables whose id is the row's line number in the export, from 1.
-LINE_NUMBER_COLUMNS = {
-    "card_transactions": "txn_id",
-    "reviews": "review_id",
-    "census_tracts": "tract_id",
-    "state_stats": "state_id",
-    "patients": "patient_id",
-}
-
 # Headings that exports use for a column, beyond differences in case and punctuation.
 HEADING_ALIASES: dict[str, dict[str, str]] = {
     "card_transactions": {

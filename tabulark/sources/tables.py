@@ -7,11 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.operators.ordering import number_rows
-from tabulark.runtime import checkpoint, concurrently, new_folder
-from tabulark.sources.csv_files import read_csv
+from tabulark.runtime import concurrently, new_folder
+from tabulark.sources.exports import read_export
 from tabulark.sources.files import matching
-from tabulark.sources.schemas import HEADING_ALIASES, LINE_NUMBER_COLUMNS, SCHEMAS, MissingColumnsError, ddl
+from tabulark.sources.schemas import SCHEMAS, MissingColumnsError, ddl
 
 _SUFFIXES = (".parquet", ".csv")
 
@@ -23,11 +22,11 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
     It is `<table>.parquet` or `<table>.csv`, each one file or a folder of files, or a folder `<table>` that another job
     wrote. For a job with a single input, `data_dir` may be the Parquet or CSV path itself.
-    Columns beyond the declared ones are kept. A CSV export without its id column gets its line numbers as ids.
+    Columns beyond the declared ones are kept.
     """
     path, columns = _locate(spark, str(data_dir).rstrip("/"), table), SCHEMAS[table]
     if path.endswith(".csv"):
-        return _read_export(spark, path, table)
+        return read_export(spark, path, table)
     df = spark.read.parquet(path)
     found = dict(df.dtypes)
     if missing := [name for name in columns if name not in found]:
@@ -82,16 +81,3 @@ def _locate(spark: SparkSession, data_dir: str, table: str) -> str:
         if matching(spark, path):
             return path
     raise FileNotFoundError(f"{data_dir} holds neither {table}.parquet nor {table}.csv")
-
-
-def _read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    key = LINE_NUMBER_COLUMNS.get(table)
-    df = read_csv(spark, path, SCHEMAS[table], HEADING_ALIASES.get(table), optional=[key])
-    if key is None or key in df.columns:
-        return df
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_line": F.monotonically_increasing_id(),
-    }
-    return number_rows(checkpoint(df.withColumns(place)), list(place), key).select(key, *df.columns)
