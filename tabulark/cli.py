@@ -12,10 +12,12 @@ from tabulark.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or write its main result."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    function, spark = all_jobs()[options.job], build_session(f"tabulark {options.job}", options.master)
+    function = all_jobs()[options.job]
+    spark = build_session(f"tabulark {options.job}", options.master)
     result = function(spark, options.data_dir, **_values(function, options))
     if options.result_dir:
         result.write.parquet(options.result_dir)
@@ -24,6 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="tabulark", description="Run an analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, function in all_jobs().items():
@@ -50,7 +53,8 @@ def _job_parameters(function: Callable) -> list[inspect.Parameter]:
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
     """Offer numbers, texts, flags and lists of them. Other parameters, such as a text encoder, need Python."""
-    flag, shared = f"--{name.replace('_', '-')}", {"default": default, "help": f"default: {default}"}
+    flag = f"--{name.replace('_', '-')}"
+    shared = {"default": default, "help": f"default: {default}"}
     kind = (typing.get_args(annotation) or [annotation])[0]
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)

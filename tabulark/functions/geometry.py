@@ -14,6 +14,7 @@ def in_blocks(n_rows: int, width: int) -> list[slice]:
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    """Of every row."""
     return np.einsum("ij,ij->i", vectors, vectors)
 
 

@@ -37,7 +37,8 @@ class SquareMaskScorer:
         _, height, width = design.input_shape
         n_blocks = len(design.conv_channels)
         self.activation = design.activation
-        self.front_layers, self.later_layers = layers[: n_blocks + 1], layers[n_blocks + 1 :]
+        self.front_layers = layers[: n_blocks + 1]
+        self.later_layers = layers[n_blocks + 1 :]
         weight, self.bias = self.front_layers[-1]
 
         segments = square_segments(height, width)
@@ -46,7 +47,8 @@ class SquareMaskScorer:
         is_on = (np.arange(_COLOURINGS)[:, None] & colour_bits) > 0
         self.colourings = is_on[:, None, segments]
 
-        tops, lefts = _first_squares_seen(height, n_blocks), _first_squares_seen(width, n_blocks)
+        tops = _first_squares_seen(height, n_blocks)
+        lefts = _first_squares_seen(width, n_blocks)
         self.windows = []
         for top, left in np.ndindex(tops.max() + 1, lefts.max() + 1):
             sees_window = ((tops == top)[:, None] & (lefts == left)).ravel()

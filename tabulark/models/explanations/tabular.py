@@ -40,7 +40,8 @@ class _FeatureBins:
         """The bins and values at these quantiles, if each bin's values follow its normal, truncated to the bin."""
         ends = np.cumsum(self.share)
         bins = np.searchsorted(ends, positions * ends[-1], side="right")
-        within, values = (positions - ends[bins]) / self.share[bins] + 1, self.mean[bins]
+        within = (positions - ends[bins]) / self.share[bins] + 1
+        values = self.mean[bins]
         for number in np.flatnonzero(self.deviation):
             normal = NormalDist(self.mean[number], self.deviation[number])
             low, high = map(normal.cdf, self.limits[number : number + 2])

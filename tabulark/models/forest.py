@@ -112,7 +112,8 @@ def held_out_predictions(
     trunks = Trunks.grow(training, n_rows, _strictest([settings.rules for settings in candidates]), plot_rows, seed)
 
     def grow_and_vote(plot: pa.Table) -> pa.Table:
-        train, test = plot.filter(pc.invert(plot["is_test"])), plot.filter(plot["is_test"])
+        train = plot.filter(pc.invert(plot["is_test"]))
+        test = plot.filter(plot["is_test"])
         if not len(train) or not len(test):
             return pa.table({})
         totals, votes = _votes_of_candidates(trunks, train, to_matrix(test["features"]), candidates, seed)

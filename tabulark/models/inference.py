@@ -38,7 +38,9 @@ def regression_summary(spark: SparkSession, moments: Moments | None, names: Sequ
 def fit_statistics(moments: Moments) -> tuple[int, float | None, float | None, float | None]:
     """The values of `FIT_SCHEMA`. A constant target has no R squared, and a perfect fit no information criteria."""
     kept = _independent_features(moments)
-    n, n_terms, squared_error = moments.n, len(kept) + 1, _unexplained(moments.select(kept))
+    n = moments.n
+    n_terms = len(kept) + 1
+    squared_error = _unexplained(moments.select(kept))
     r_squared = 1 - squared_error / moments.target_variation if moments.target_variation else None
     if not squared_error or n <= n_terms:
         return n, r_squared, None, None

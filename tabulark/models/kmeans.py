@@ -61,8 +61,12 @@ class _Outcome:
     """What a trial's tallies over all points say."""
 
     def __init__(self, trial: _Trial, sums: np.ndarray, first_ids: np.ndarray):
-        self.centres, self.first_ids = trial.centres, first_ids
-        self.sizes, self.moved, self.squares, self.offsets = sums[:, 0], sums[:, 1], sums[:, 2], sums[:, 3:]
+        self.centres = trial.centres
+        self.first_ids = first_ids
+        self.sizes = sums[:, 0]
+        self.moved = sums[:, 1]
+        self.squares = sums[:, 2]
+        self.offsets = sums[:, 3:]
 
     def confirms_previous(self) -> bool:
         return self.moved.sum() <= MAX_UNSETTLED_SHARE * self.sizes.sum()

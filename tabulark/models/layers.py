@@ -50,7 +50,9 @@ class Dense:
     """One application of weight times input plus bias, remembered for the way back."""
 
     def __init__(self, inputs: np.ndarray, weight: np.ndarray, bias: np.ndarray):
-        self.shape, self.flat, self.weight = inputs.shape, inputs.reshape(len(inputs), -1), weight
+        self.shape = inputs.shape
+        self.flat = inputs.reshape(len(inputs), -1)
+        self.weight = weight
         self.outputs = self.flat @ weight.T + bias
 
     def backward(self, gradient: np.ndarray, to_inputs: bool, to_weights: bool) -> tuple:

@@ -32,6 +32,7 @@ class LinearModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
+        """The model that `to_table` stored."""
         rows = sorted(collect_bounded(table, 2 * MAX_FEATURES, "model terms"), key=lambda row: row.position)
         numbers, levels = [], {}
         for row in rows[1:]:
@@ -42,6 +43,7 @@ class LinearModel:
         return cls(Encoding(numbers, levels), np.array([row.coefficient for row in rows]))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per term, with the column and level that it stands for."""
         terms = zip([INTERCEPT, *self.encoding.names], [(None, None), *self.encoding.terms], self.coefficients)
         rows = ((position, name, *source, value) for position, (name, source, value) in enumerate(terms))
         return local_frame(spark, rows, _MODEL_SCHEMA)
@@ -99,7 +101,8 @@ def least_squares_per_group(df: DataFrame, group: str, encoding: Encoding, targe
     Levels that do not occur in a group have no term there.
     """
     size = len(encoding.names) + 2
-    terms, is_indicator = np.array([INTERCEPT, *encoding.names], object), np.arange(size - 1) > len(encoding.numbers)
+    terms = np.array([INTERCEPT, *encoding.names], object)
+    is_indicator = np.arange(size - 1) > len(encoding.numbers)
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (item for batch in batches if len(batch) for item in factors_by_part(batch))

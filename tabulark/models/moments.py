@@ -60,9 +60,11 @@ class Moments:
         return Moments(self.n, triangular(self.factor[:, [0, *(position + 1 for position in features), -1]]))
 
     def squared_error(self, coefficients: np.ndarray) -> float:
+        """The summed squared errors of a linear model on these rows."""
         return float(np.sum((self.factor @ np.append(coefficients, -1)) ** 2))
 
     def mse(self, coefficients: np.ndarray) -> float:
+        """The mean squared error of a linear model on these rows."""
         return self.squared_error(coefficients) / self.n
 
 

@@ -95,6 +95,7 @@ class Network:
         return replace(self, mean=np.asarray(mean, np.float32), scale=np.asarray(scale, np.float32))
 
     def in_precision(self, kind: type) -> "Network":
+        """The same network, computing in floats of this kind."""
         return replace(self, parameters=self.parameters.astype(kind))
 
     def standardize(self, raw: np.ndarray) -> np.ndarray:
@@ -112,6 +113,7 @@ class Network:
         return (slice(start, start + step) for start in range(0, n_rows, step))
 
     def run(self, inputs: np.ndarray) -> "ForwardPass":
+        """Send standardised inputs through all layers."""
         return ForwardPass(self.layers(), self.design.activation, inputs)
 
     def outputs(self, raw: np.ndarray) -> np.ndarray:
@@ -123,7 +125,9 @@ class ForwardPass:
     """Inputs sent through layers with an activation between every two. Gradients can then be sent back."""
 
     def __init__(self, layers: Sequence[tuple[np.ndarray, np.ndarray]], activation: str, inputs: np.ndarray):
-        self.activation, self.inputs, self.steps = ACTIVATIONS[activation], [], []
+        self.activation = ACTIVATIONS[activation]
+        self.inputs = []
+        self.steps = []
         for weight, bias in layers:
             self.inputs.append(self.activation.value(self.steps[-1].outputs) if self.steps else inputs)
             self.steps.append((Dense if weight.ndim == 2 else ConvolutionAndPool)(self.inputs[-1], weight, bias))
@@ -151,6 +155,7 @@ class ForwardPass:
 
 
 def log_softmax(outputs: np.ndarray) -> np.ndarray:
+    """Each row of a classifier's outputs as log-probabilities."""
     shifted = outputs - outputs.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
@@ -160,7 +165,8 @@ def losses(outputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.nda
     if outputs.shape[1] == 1:
         errors = outputs - targets[:, None].astype(outputs.dtype)
         return errors[:, 0] ** 2, 2 * errors
-    log_probabilities, true_class = log_softmax(outputs), (np.arange(len(targets)), targets)
+    log_probabilities = log_softmax(outputs)
+    true_class = (np.arange(len(targets)), targets)
     gradient = np.exp(log_probabilities)
     # p - 1 as minus the other probabilities, which keeps its digits when p is close to 1.
     gradient[true_class] = 0

@@ -26,7 +26,8 @@ def mean_silhouettes(
     probes, probe_weights = weighted_sample(points, n_probes, seed)
 
     def distances_per_cluster(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
-        vectors, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
+        vectors = to_matrix(batch["vector"])
+        weights = batch["weight"].to_numpy()
         sums = {k: np.zeros((len(probes), len(clustering.centres))) for k, clustering in clusterings.items()}
         for rows in in_blocks(len(vectors), len(probes)):
             distances = np.sqrt(squared_distances(probes, vectors[rows]))

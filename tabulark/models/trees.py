@@ -19,6 +19,7 @@ class TreeRules:
     max_depth: int | None = None
 
     def may_split(self, rows: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
+        """Whether nodes of these sizes and depths may be split."""
         is_large = rows >= max(self.min_split_rows, 2 * self.min_leaf_rows)
         return is_large if self.max_depth is None else is_large & (depth < self.max_depth)
 
@@ -118,7 +119,9 @@ class TreeGrower:
     """Grows trees on bootstrap samples of one set of rows, all nodes of a level at once."""
 
     def __init__(self, features: np.ndarray, target: np.ndarray, random: np.random.Generator):
-        self.features, self.target, self.random = features, target, random
+        self.features = features
+        self.target = target
+        self.random = random
         ranks = [np.unique(column, return_inverse=True)[1] for column in features.T]
         self.ranks = np.concatenate(ranks).astype(np.uint32)
 
@@ -130,7 +133,8 @@ class TreeGrower:
         tree, levels, n_nodes = np.arange(count), [], 0
         while len(tree):
             target, starts = self.target[level.row], level.starts
-            low, high = np.minimum.reduceat(target, starts), np.maximum.reduceat(target, starts)
+            low = np.minimum.reduceat(target, starts)
+            high = np.maximum.reduceat(target, starts)
             mean = np.add.reduceat(level.weight * target, starts) / np.add.reduceat(level.weight, starts)
             is_open = (low < high) & rules.may_split(level.sizes, depth)
             gain, feature, threshold = self._choose_splits(level, mean, is_open, rules)
@@ -145,8 +149,11 @@ class TreeGrower:
     def _choose_splits(self, level: _Level, mean: np.ndarray, is_open: np.ndarray, rules: TreeRules) -> tuple:
         """Gain (negative without a split), feature and threshold per node. Features are drawn until one splits."""
         n_nodes, n_features = len(mean), self.features.shape[1]
-        gain, feature, threshold = np.full(n_nodes, -1.0), np.zeros(n_nodes, int), np.zeros(n_nodes)
-        order, width = np.zeros((n_nodes, n_features), int), rules.features_per_split or n_features
+        gain = np.full(n_nodes, -1.0)
+        feature = np.zeros(n_nodes, int)
+        threshold = np.zeros(n_nodes)
+        order = np.zeros((n_nodes, n_features), int)
+        width = rules.features_per_split or n_features
         order[is_open] = self._feature_orders(is_open.sum(), width)
         for first in range(0, n_features, width):
             if not (nodes := is_open & (gain < 0)).any():
@@ -170,10 +177,13 @@ class TreeGrower:
         # One complex running sum serves weights and residuals. Residuals add up to 0 per node, so they need no reset.
         amounts = level.weight * (1 + 1j * (self.target[level.row] - np.repeat(mean, sizes)))
         totals = np.add.reduceat(level.weight, starts)
-        before, through = np.repeat(np.cumsum(totals) - totals, sizes), np.repeat(np.cumsum(totals), sizes)
+        before = np.repeat(np.cumsum(totals) - totals, sizes)
+        through = np.repeat(np.cumsum(totals), sizes)
         smaller_side = np.minimum(sorter.offsets + 1, np.repeat(sizes, sizes) - sorter.offsets - 1)
         is_allowed = smaller_side >= rules.min_leaf_rows
-        best, feature, edges = np.full(len(sizes), -1.0), np.zeros(len(sizes), int), np.zeros((2, len(sizes)), int)
+        best = np.full(len(sizes), -1.0)
+        feature = np.zeros(len(sizes), int)
+        edges = np.zeros((2, len(sizes)), int)
         for candidate in tried.T:
             order, value_changes = sorter.sort(self.ranks.take(np.repeat(candidate * n, sizes) + level.row))
             left = np.cumsum(amounts.take(order))

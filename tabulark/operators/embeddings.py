@@ -50,7 +50,8 @@ def _encode_by_lookup(vocabulary: pa.Array, dimensions: np.ndarray, texts: DataF
         rows, words = known_words(documents, vocabulary)
         totals = np.column_stack([np.bincount(rows, values[words], len(documents)) for values in dimensions])
         lengths = np.linalg.norm(totals, axis=1, keepdims=True)
-        counts, unit = np.bincount(rows, minlength=len(documents)), totals / np.where(lengths > 0, lengths, 1)
+        counts = np.bincount(rows, minlength=len(documents))
+        unit = totals / np.where(lengths > 0, lengths, 1)
         return pa.StructArray.from_arrays([counts.astype(np.int32), to_lists(unit)], ["n_known_tokens", "embedding"])
 
     encoded = in_slices(embed, "n_known_tokens int, embedding array<double>", tokens(F.col("text")), rows=10_000)

@@ -38,6 +38,7 @@ class Encoding:
 
     @property
     def names(self) -> list[str]:
+        """A number's column name, or `column=level`, for each position of the vector."""
         return [name if level is None else f"{name}={level}" for name, level in self.terms]
 
     def without_first_levels(self) -> "Encoding":
@@ -52,9 +53,11 @@ class Encoding:
         ]
 
     def vector(self) -> Column:
+        """The encoded row as an `array<double>`."""
         return F.expr(f"array({', '.join(self.expressions())})").cast("array<double>")
 
     def names_table(self, spark: SparkSession) -> DataFrame:
+        """The `feature` at each `position`, counted from 0."""
         return local_frame(spark, enumerate(self.names), "position int, feature string")
 
 
@@ -75,14 +78,17 @@ class Scaler:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
+        """The scaler that `to_table` stored."""
         rows = sorted(collect_bounded(table.select("position", "mean", "deviation"), MAX_FEATURES, "features"))
         return cls(np.array([row.mean for row in rows]), np.array([row.deviation for row in rows]))
 
     def to_table(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """One row per feature."""
         rows = zip(range(len(names)), names, self.mean.tolist(), self.deviation.tolist(), strict=True)
         return local_frame(spark, rows, "position int, feature string, mean double, deviation double")
 
     def scale(self, vector: str) -> Column:
+        """The standardised form of the array column `vector`."""
         entries = (
             f"({quoted(vector)}[{position}] - {sql_double(mean)}) / {sql_double(deviation)}"
             for position, (mean, deviation) in enumerate(zip(self.mean, self.deviation))

@@ -28,6 +28,7 @@ class FilledMatrix:
         return cls(*(spark.read.parquet(f"{folder}/{part.name}") for part in fields(cls)))
 
     def tables(self) -> dict[str, DataFrame]:
+        """The parts by name, for writing."""
         return {part.name: getattr(self, part.name) for part in fields(self)}
 
     def cells_of(self, ids: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def sparse_products(left: SparseRows, right: SparseRows) -> np.ndarray:
     left, right = left._replace(keys=codes[: len(left.keys)]), right._replace(keys=codes[len(left.keys) :])
     matches = np.bincount(left.keys, minlength=len(distinct)) * np.bincount(right.keys, minlength=len(distinct))
     is_common = matches * _DENSE_ADVANTAGE > left.n_rows * right.n_rows
-    products, common = _products_by_lists(left.where(~is_common[left.keys]), right), np.flatnonzero(is_common)
+    products = _products_by_lists(left.where(~is_common[left.keys]), right)
+    common = np.flatnonzero(is_common)
     for block in in_blocks(len(common), left.n_rows + right.n_rows):
         products += _dense_columns(left, common[block]) @ _dense_columns(right, common[block]).T
     return products

@@ -38,7 +38,8 @@ def nearest_sets(rows: DataFrame, k: int, query_ids: DataFrame | None = None, ti
     """The k nearest sets of every set, or of those in `query_ids`. Two empty sets are at distance 0."""
     # With one token of their own, empty sets are equal to each other and share nothing with the rest.
     sets = _rarest_first(rows.withColumn("tokens", F.expr("if(size(tokens) > 0, tokens, array(''))")))
-    queries, candidates = common.only_ids(sets, query_ids), Candidates.among(sets, ["codes"], k)
+    queries = common.only_ids(sets, query_ids)
+    candidates = Candidates.among(sets, ["codes"], k)
     scoring = partial(_nearest_in_tile, k=k), common.neighbor_schema(sets), tile
     if candidates.size <= tile.candidates:
         return common.rank_neighbors(score_against_few(queries, candidates.rows, candidates.n_points, *scoring), k)
@@ -114,8 +115,10 @@ def _nearest_in_tile(queries: pa.Table, candidates: pa.Table, *, k: int) -> pa.T
 
 def _similar_in_tile(larger: pa.Table, smaller: pa.Table, *, threshold: Fraction) -> pa.Table:
     """The similar pairs whose first shared token is their bucket's, so that no pair is emitted twice."""
-    (left_before, left_rest), (right_before, right_rest) = _split_at_bucket(larger), _split_at_bucket(smaller)
-    left_size, right_size = larger["size"].to_numpy(), smaller["size"].to_numpy()
+    left_before, left_rest = _split_at_bucket(larger)
+    right_before, right_rest = _split_at_bucket(smaller)
+    left_size = larger["size"].to_numpy()
+    right_size = smaller["size"].to_numpy()
     shared = sparse_products(left_rest, right_rest)
     either = left_size[:, None] + right_size - shared
     is_similar = shared * threshold.denominator >= either * threshold.numerator

@@ -130,7 +130,8 @@ class _CellIndex:
         homes = self.candidates.select(F.col("id").alias("neighbor"), "bucket")
         pairs = homes.join(F.broadcast(truth), "neighbor").toArrow()
         cells = _Cells(*self.cells.value)
-        vectors, buckets = to_matrix(pairs["vector"]), pairs["bucket"].to_numpy()
+        vectors = to_matrix(pairs["vector"])
+        buckets = pairs["bucket"].to_numpy()
         ranks = []
         for rows in in_blocks(len(vectors), len(cells.pivots)):
             squares = squared_distances(vectors[rows], cells.pivots)
@@ -196,7 +197,8 @@ def _cells_within_reach(shared_cells: Broadcast, reach: Column, max_cells: int |
 
 
 def _score_tile(queries: pa.Table, candidates: pa.Table, *, k: int, metric: str) -> pa.Table:
-    left, right = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
+    left = to_matrix(queries["vector"])
+    right = to_matrix(candidates["vector"])
 
     def from_squares(squares: np.ndarray) -> np.ndarray:
         return np.sqrt(squares) if metric == "euclidean" else squares / 2

@@ -65,7 +65,8 @@ class _Slices:
     """At most `MAX_BOUNDARIES` sampled rows in order. They are fixed here, so that retried tasks cut alike."""
 
     def __init__(self, df: DataFrame, order: Sequence[str], fraction: float):
-        self.spark, self.order = df.sparkSession, list(order)
+        self.spark = df.sparkSession
+        self.order = list(order)
         with cached(df.sample(min(fraction, 1.0), seed=0)) as sample:
             size = sample.count()
             thinned = sample.sample(min(MAX_BOUNDARIES / 2 / max(size, 1), 1.0), seed=1 << 32)

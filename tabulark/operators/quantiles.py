@@ -57,7 +57,8 @@ class _Wanted:
     @classmethod
     def from_sketch(cls, series: str, rank: int, n: int, grid: Sequence[float]) -> "_Wanted":
         step = (rank + 1) * _GRID_STEPS // n
-        low, high = grid[max(step - _BRACKET_MARGIN, 0)], grid[min(step + 1 + _BRACKET_MARGIN, _GRID_STEPS)]
+        low = grid[max(step - _BRACKET_MARGIN, 0)]
+        high = grid[min(step + 1 + _BRACKET_MARGIN, _GRID_STEPS)]
         return cls(rank, _Bracket(series, low, high, math.ceil(n * _BRACKET_STEPS / _GRID_STEPS)))
 
 
@@ -97,7 +98,8 @@ def summarize_exactly(
     found = _find(values, wanted, max_bracket_values)
 
     def interpolate(series: str, position: float) -> float:
-        below, above = found[series, math.floor(position)], found[series, math.ceil(position)]
+        below = found[series, math.floor(position)]
+        above = found[series, math.ceil(position)]
         return below + (above - below) * (position % 1)
 
     return {

@@ -26,7 +26,8 @@ def frequent_terms(documents: DataFrame, n_terms: int) -> DataFrame:
 
 def frequent_term_rarities(documents: DataFrame, n_terms: int) -> dict[str, float]:
     """The inverse document frequency of each of the `n_terms` commonest terms, the commonest first."""
-    total, leaders = documents.count(), _term_counts(documents).orderBy(F.desc("n_occurrences"), "term").limit(n_terms)
+    total = documents.count()
+    leaders = _term_counts(documents).orderBy(F.desc("n_occurrences"), "term").limit(n_terms)
     return {row.term: math.log(total / row.n_documents) for row in leaders.collect()}
 
 
@@ -50,7 +51,8 @@ def term_weights(documents: DataFrame, rarities: Mapping[str, float], keep_absen
 
 def term_weight_vector(rarities: Mapping[str, float]) -> Column:
     """The weights of all the terms in order, as one array per document."""
-    vocabulary, factors = pa.array(list(rarities), pa.string()), np.array(list(rarities.values()))
+    vocabulary = pa.array(list(rarities), pa.string())
+    factors = np.array(list(rarities.values()))
 
     def weigh(documents: pa.Array, lengths: pa.Array) -> pa.Array:
         counts = np.zeros((len(documents), len(factors)))

@@ -72,7 +72,8 @@ def score_against_few(
 ) -> DataFrame:
     """For candidates that were counted and fit one tile: apply `score` to all of them with every tile of queries."""
     tiles = max(math.ceil(n_queries / tile.queries), 1)
-    chunks, tasks = max(min(tiles, MAX_SMALL_CHUNKS), math.ceil(tiles / MAX_TILES_PER_CHUNK)), _tasks(queries, tiles)
+    chunks = max(min(tiles, MAX_SMALL_CHUNKS), math.ceil(tiles / MAX_TILES_PER_CHUNK))
+    tasks = _tasks(queries, tiles)
     if chunks > MAX_SMALL_CHUNKS:
         candidates = candidates.repartition(min(tasks, tile.candidates))
 
@@ -122,7 +123,8 @@ def _tiles(queries: pa.Table, candidates: pa.Table, size: int) -> Iterator[tuple
     """Even slices of about `size` queries, each with the candidates that it needs."""
     is_bounded = "reach" in queries.column_names and "floor" in candidates.column_names
     if is_bounded:
-        queries, candidates = queries.sort_by("reach"), candidates.sort_by("floor")
+        queries = queries.sort_by("reach")
+        candidates = candidates.sort_by("floor")
     n_tiles = max(round(len(queries) / size), 1)
     step = max(math.ceil(len(queries) / n_tiles), 1)
     for start in range(0, len(queries), step):

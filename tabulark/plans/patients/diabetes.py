@@ -32,7 +32,8 @@ def screenings(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def diabetes_lasso_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the measurements by their weight in a cross-validated lasso for the outcome."""
-    holdout, rows = Holdout.measure(screenings(spark, data_dir), "id", F.col("features"), "target"), []
+    holdout = Holdout.measure(screenings(spark, data_dir), "id", F.col("features"), "target")
+    rows = []
     if holdout.train:
         alpha = search_penalty(holdout.folds).best_alpha
         weights = lasso(holdout.train, alpha)[1:]
@@ -47,7 +48,8 @@ def diabetes_forest(spark: SparkSession, data_dir: str, output_dir: str | None =
     Saves the forest in `output_dir`, which the importance and explanation jobs take as their `forest_dir`.
     """
     rows = screenings(spark, data_dir)
-    forest, test = _fit_forest(rows, Output(spark, output_dir, "diabetes_forest")), rows.where(is_held_out("id"))
+    forest = _fit_forest(rows, Output(spark, output_dir, "diabetes_forest"))
+    test = rows.where(is_held_out("id"))
     if not forest:
         return local_frame(spark, [], "patient_id bigint, outcome int, probability double, predicted int")
     return test.join(forest.predict(test), "id").selectExpr(
@@ -83,7 +85,8 @@ def diabetes_local_explanations(
     rows = screenings(spark, data_dir)
     table = local_frame(spark, [], "patient_id bigint, feature string, bin_no int, weight double")
     if forest := _saved_or_new_forest(rows, forest_dir):
-        test, train = rows.where(is_held_out("id")), rows.where(~is_held_out("id"))
+        test = rows.where(is_held_out("id"))
+        train = rows.where(~is_held_out("id"))
         weights = explain_rows(test, train, forest.predict, len(MEASUREMENTS), n_samples)
         feature = F.lit(list(MEASUREMENTS))[F.col("feature_no")]
         table = weights.select("id", feature, "bin_no", "weight").toDF(*table.columns)

@@ -32,13 +32,15 @@ class ContentRecommender:
     """The diners' favourites, and the ways to find restaurants like them."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
+        self.spark = spark
+        self.data_dir = data_dir
         self.restaurants = load(spark, data_dir, "restaurants")
         self.ratings = _ratings(spark, data_dir)
         self.favourites = checkpoint(favourites(self.ratings))
         self.favourite_ids = self.favourites.selectExpr("item AS id")
 
     def by_vectors(self, vectors: DataFrame, k: int, metrics: Sequence[str]) -> DataFrame:
+        """For each `metric`, the `k` restaurants whose vectors are nearest the favourite's."""
         def search(metric: str) -> DataFrame:
             return nearest_vectors(vectors, k, metric, self.favourite_ids).withColumn("metric", F.lit(metric))
 
@@ -46,12 +48,15 @@ class ContentRecommender:
         return self._per_diner(reduce(DataFrame.unionByName, found), "metric")
 
     def by_shared_words(self, k: int) -> DataFrame:
+        """By the Jaccard distance of the descriptions' words."""
         return self._per_diner(nearest_sets(descriptions(self.restaurants), k, self.favourite_ids))
 
     def by_tfidf(self, k: int, metrics: Sequence[str] = ("euclidean",)) -> DataFrame:
+        """By the TF-IDF weights of the commonest words."""
         return self.by_vectors(tfidf_vectors(self.restaurants), k, metrics)
 
     def by_embedding(self, k: int, metric: str = "euclidean", encoder: TextEncoder | None = None) -> DataFrame:
+        """By the embeddings of the descriptions."""
         vectors = embedding_vectors(self.restaurants, text_encoder(self.spark, self.data_dir, encoder))
         return self.by_vectors(vectors, k, [metric]).drop("metric")
 

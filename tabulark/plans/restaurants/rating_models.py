@@ -87,7 +87,8 @@ def rating_coefficient_report(spark: SparkSession, data_dir: str, output_dir: st
     rows, errors = [], []
     if holdout.train:
         alpha = search_penalty(holdout.folds).best_alpha
-        plain, sparse = least_squares(holdout.train), lasso(holdout.train, alpha)
+        plain = least_squares(holdout.train)
+        sparse = lasso(holdout.train, alpha)
         rows = [(*term, alpha) for term in zip(encoding.names, plain[1:], sparse[1:])]
         errors = [("ols", holdout.test_mse(plain)), ("lasso", holdout.test_mse(sparse))]
     report = local_frame(spark, rows, "term string, ols_coefficient double, lasso_coefficient double, alpha double")
@@ -119,7 +120,8 @@ def rating_text_regression(
     rated = load(spark, data_dir, "reviews").where("rating IS NOT NULL")
     embed = partial(checkpoint, _embed(rated, text_encoder(spark, data_dir, encoder)))
     embeddings, visits = concurrently(spark, [embed, partial(rated_visits, spark, data_dir)])
-    answers, text = Encoding.fit(visits, PERSON_NUMBERS, RATING_CATEGORIES).vector(), F.col("embedding")
+    answers = Encoding.fit(visits, PERSON_NUMBERS, RATING_CATEGORIES).vector()
+    text = F.col("embedding")
     inputs = {
         "profile": (visits, answers),
         "text": (rated.join(embeddings, "review_id"), text),

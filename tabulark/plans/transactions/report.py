@@ -73,7 +73,9 @@ def headline_figures(transactions: DataFrame, repeats: DataFrame) -> DataFrame:
     rows = everything.withColumn("is_repeat", F.lit(False)).unionByName(
         repeats.select(*facts, F.lit(True).alias("is_repeat")), allowMissingColumns=True
     )
-    is_repeat, is_fraud, amount = F.col("is_repeat"), F.col("is_fraud"), F.col("amount")
+    is_repeat = F.col("is_repeat")
+    is_fraud = F.col("is_fraud")
+    amount = F.col("amount")
     n_transactions = F.count_if(~is_repeat)
     conditions = {
         "incomplete_share": F.col("is_incomplete"),

@@ -21,10 +21,11 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table of `data_dir` and check it against its declared columns.
 
     It is `<table>.parquet` or `<table>.csv`, each one file or a folder of files, or a folder `<table>` that another job
-    wrote. For a job with a single input, `data_dir` may be the Parquet or CSV path itself.
-    Columns beyond the declared ones are kept.
+    wrote. For a job with a single input, `data_dir` may be the Parquet or CSV path itself. Columns beyond the
+    declared ones are kept.
     """
-    path, columns = _locate(spark, str(data_dir).rstrip("/"), table), SCHEMAS[table]
+    path = _locate(spark, str(data_dir).rstrip("/"), table)
+    columns = SCHEMAS[table]
     if path.endswith(".csv"):
         return read_export(spark, path, table)
     df = spark.read.parquet(path)
@@ -44,6 +45,18 @@ def load_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{table}.parquet}}")
 
 
+def write_table(df: DataFrame, path: str, rows_per_group: int | None = None) -> None:
+    """Write a Parquet table in place of an earlier version, with the marker that says it is complete.
+
+    Spark reads thousands of rows of a row group at once, so tables of very wide rows should limit the groups.
+    """
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    if rows_per_group:
+        options["parquet.block.row.count.limit"] = rows_per_group
+    (df.coalesce(1) if df.isLocal() else df).write.options(**options).parquet(path, mode="overwrite")
+    logger.info("wrote %s", path)
+
+
 class Output:
     """The folder that a job writes to: the caller's, or a new one below the cluster's shared folder.
 
@@ -58,14 +71,8 @@ class Output:
         return f"{self.folder}/{name}"
 
     def write(self, name: str, df: DataFrame, rows_per_group: int | None = None) -> DataFrame:
-        """Write a Parquet table and return it as stored, so that using the result does not compute it again.
-
-        Spark reads thousands of rows of a row group at once, so tables of very wide rows should limit the groups.
-        """
-        options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
-        in_files = df.coalesce(1) if df.isLocal() else df
-        in_files.write.options(**options).parquet(self.path(name), mode="overwrite")
-        logger.info("wrote %s", self.path(name))
+        """Write a table and return it as stored, so that using the result does not compute it again."""
+        write_table(df, self.path(name), rows_per_group)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

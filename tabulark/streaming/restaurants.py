@@ -10,6 +10,11 @@ from tabulark.streaming.sinks import KeyedTable, run_stream
 _SCORE_SCHEMA = "restaurant_name string, n_ratings bigint, mean_rating double"
 
 
+def current_scores(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The raw and shrunk scores that `restaurant_scores_stream` has reached; it may still be running."""
+    return shrink_scores(_score_table(spark, output_dir).read())
+
+
 @job
 def restaurant_scores_stream(
     spark: SparkSession,
@@ -24,7 +29,10 @@ def restaurant_scores_stream(
     to write only the restaurants that it reviews.
     """
     output = Output(spark, output_dir, "restaurant_scores_stream")
-    table = KeyedTable(spark, output.path("scores"), _SCORE_SCHEMA, ["restaurant_name"])
     scores = item_scores(load_stream(spark, data_dir, "reviews", files_per_batch), "restaurant_name")
-    run_stream(scores, table.upsert, output, every_seconds, mode="update")
-    return shrink_scores(table.read())
+    run_stream(scores, _score_table(spark, output.folder).upsert, output, every_seconds, mode="update")
+    return current_scores(spark, output.folder)
+
+
+def _score_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/scores", _SCORE_SCHEMA, ["restaurant_name"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabulark.operators.ranking import first_per_group
 from tabulark.runtime import local_frame
 from tabulark.sources.files import finished_tables
-from tabulark.sources.tables import Output
+from tabulark.sources.tables import Output, write_table
 
 BATCHES_PER_SNAPSHOT = 25
 
@@ -30,12 +30,16 @@ class BatchTable:
     """A table with a sub-folder per batch. A repeated batch replaces its own rows; a half-written one is unseen."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self.spark, self.folder, self.schema = spark, folder, schema
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(f"{self.folder}/batch_id={batch_id}", mode="overwrite")
+        """Store the rows of one batch."""
+        write_table(rows, f"{self.folder}/batch_id={batch_id}")
 
     def batch_ids(self) -> list[int]:
+        """The completely written batches, in order."""
         return sorted(int(path.rpartition("=")[2]) for path in finished_tables(self.spark, f"{self.folder}/batch_id=*"))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
@@ -63,7 +67,8 @@ class KeyedTable:
         keys: Sequence[str],
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ):
-        self.keys, self.batches_per_snapshot = keys, batches_per_snapshot
+        self.keys = keys
+        self.batches_per_snapshot = batches_per_snapshot
         self.changes = BatchTable(spark, f"{folder}/changes", f"{schema}, is_withdrawn boolean")
         self.snapshots = BatchTable(spark, f"{folder}/snapshots", f"{schema}, is_withdrawn boolean")
 
@@ -74,6 +79,7 @@ class KeyedTable:
             self.snapshots.append(self.read(), batch_id)
 
     def read(self) -> DataFrame:
+        """The current rows."""
         latest = self.snapshots.batch_ids()[-1:]
         since = [number for number in self.changes.batch_ids() if number > max(latest, default=-1)]
         versions = self.snapshots.read(latest).unionByName(self.changes.read(since))

@@ -19,14 +19,13 @@ from tabulark.plans.transactions.repeats import (
     is_repeat,
     with_gaps,
 )
-from tabulark.runtime import checkpoint, collect_bounded, concurrently
-from tabulark.sources.files import finished_tables
+from tabulark.runtime import checkpoint, concurrently, fetch_if_small
 from tabulark.sources.schemas import ddl
 from tabulark.sources.tables import Output, load_stream
 from tabulark.streaming.sinks import KeyedTable, run_stream
 
 DAYS_PER_FOLDER = 32
-MAX_DAYS_PER_BATCH = 100_000
+MAX_DAYS_TO_PRUNE_BY = 5_000
 
 _SLOTS_PER_DAY = 24 * 60 * 60 // MAX_GAP_SECONDS
 _RATE_KEYS = ("transaction_date", "merchant_category")
@@ -35,6 +34,16 @@ _RATE_SCHEMA = (
 )
 
 
+def daily_fraud_rates(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The result table of `fraud_rate_stream`, which may be read while the stream runs."""
+    return KeyedTable(spark, f"{output_dir}/daily_fraud_rates", _RATE_SCHEMA, _RATE_KEYS)
+
+
+def current_repeats(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The result table of `multi_swipe_stream`, which may be read while the stream runs."""
+    return KeyedTable(spark, f"{output_dir}/repeated_charges", ddl(REPEAT_COLUMNS), ["txn_id"])
+
+
 @job
 def fraud_rate_stream(
     spark: SparkSession,
@@ -48,7 +57,7 @@ def fraud_rate_stream(
     A copy may come at any time, so the stream's state holds every transaction id; use the RocksDB state store.
     """
     output = Output(spark, output_dir, "fraud_rate_stream")
-    table = KeyedTable(spark, output.path("daily_fraud_rates"), _RATE_SCHEMA, _RATE_KEYS)
+    table = daily_fraud_rates(spark, output.folder)
     transactions = load_stream(spark, data_dir, "card_transactions", files_per_batch).select(
         "txn_id",
         transaction_ts().cast("date").alias("transaction_date"),
@@ -74,13 +83,14 @@ def multi_swipe_stream(
     All charges so far are kept in the table `charges` rather than in per-key state, which a hot account would outgrow.
     """
     output = Output(spark, output_dir, "multi_swipe_stream")
-    table = KeyedTable(spark, output.path("repeated_charges"), ddl(REPEAT_COLUMNS), ["txn_id"])
+    table = current_repeats(spark, output.folder)
+    history = output.path("charges")
 
     def process_batch(arrived: DataFrame, batch_id: int) -> None:
         new = _with_slot(arrived).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        earlier = _nearby_history(new, output.path("charges")).where(F.col("batch_id") < batch_id)
+        earlier = _nearby_history(new, history).where(F.col("batch_id") < batch_id) if batch_id else new.limit(0)
         steps = (
-            lambda: _append_to_history(new, output.path("charges")),
+            lambda: _append_to_history(new, history),
             lambda: table.upsert(_changed_repeats(earlier, new), batch_id),
         )
         concurrently(spark, steps)
@@ -106,14 +116,13 @@ def _append_to_history(new: DataFrame, folder: str) -> None:
 
 def _nearby_history(new: DataFrame, folder: str) -> DataFrame:
     """The stored charges in or beside a slot in which their account and merchant have a new one."""
-    if not finished_tables(new.sparkSession, folder):
-        return new.limit(0)
     slots = new.select(*CHARGE_KEYS, F.expr("explode(array(slot - 1, slot, slot + 1)) AS slot"))
-    touched = slots.select(F.floor(F.col("slot") / _SLOTS_PER_DAY)).distinct()
-    days = {day for (day,) in collect_bounded(touched, MAX_DAYS_PER_BATCH, "days in one batch")}
     history = new.sparkSession.read.schema(new.schema).parquet(folder)
-    pruned = history.where(_is_in("period", {day // DAYS_PER_FOLDER for day in days}) & _is_in("day", days))
-    return skewed_join(pruned, slots.distinct(), *CHARGE_KEYS, "slot", how="left_semi")
+    touched = slots.select(F.floor(F.col("slot") / _SLOTS_PER_DAY).alias("day")).distinct()
+    if (few := fetch_if_small(touched, MAX_DAYS_TO_PRUNE_BY)) is not None:
+        days = set(few["day"].to_pylist())
+        history = history.where(_is_in("period", {day // DAYS_PER_FOLDER for day in days}) & _is_in("day", days))
+    return skewed_join(history, slots.distinct(), *CHARGE_KEYS, "slot", how="left_semi")
 
 
 def _is_in(column: str, numbers: set[int]) -> Column:

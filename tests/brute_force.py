@@ -51,7 +51,9 @@ def mse(predictions, y) -> float:
 
 def lasso_path(x, y, alphas, free_intercept: bool = True) -> np.ndarray:
     """Coordinate descent for all penalties at once: one row of intercept and slopes for each."""
-    x, y, alphas = np.asarray(x, float), np.asarray(y, float), np.asarray(alphas, float)
+    x = np.asarray(x, float)
+    y = np.asarray(y, float)
+    alphas = np.asarray(alphas, float)
     design = x - x.mean(axis=0) if free_intercept else np.column_stack([np.ones(len(x)), x])
     gram, pull = design.T @ design / len(x), design.T @ y / len(x)
     weights = np.zeros((len(alphas), design.shape[1]))
@@ -77,17 +79,21 @@ def lasso_search(x, y, folds) -> tuple[np.ndarray, np.ndarray]:
 
 def tree_predictions(x, y, x_test, tried: int, random, gains, min_leaf=1, min_split=2, depth_left=np.inf) -> np.ndarray:
     """Grow one tree on a bootstrap sample by recursion, adding its gains per feature to `gains`."""
-    weights, predictions = np.bincount(random.integers(len(y), size=len(y)), minlength=len(y)), np.zeros(len(x_test))
+    weights = np.bincount(random.integers(len(y), size=len(y)), minlength=len(y))
+    predictions = np.zeros(len(x_test))
 
     def grow(members: np.ndarray, tests: np.ndarray, levels: float) -> None:
-        predictions[tests], options = np.average(y[members], weights=weights[members]), []
+        predictions[tests] = np.average(y[members], weights=weights[members])
+        options = []
         if np.ptp(y[members]) == 0 or len(members) < min_split or levels == 0:
             return
         for n_tried, feature in enumerate(random.permutation(x.shape[1])):
             if n_tried >= tried and options:
                 break
             ordered = members[np.argsort(x[members, feature])]
-            values, count, total = x[ordered, feature], np.cumsum(weights[ordered]), np.cumsum((weights * y)[ordered])
+            values = x[ordered, feature]
+            count = np.cumsum(weights[ordered])
+            total = np.cumsum((weights * y)[ordered])
             cuts = np.flatnonzero(np.diff(values))
             cuts = cuts[(cuts + 1 >= min_leaf) & (len(values) - cuts - 1 >= min_leaf)]
             gain = total[cuts] ** 2 / count[cuts] + (total[-1] - total[cuts]) ** 2 / (count[-1] - count[cuts])
@@ -106,7 +112,8 @@ def tree_predictions(x, y, x_test, tried: int, random, gains, min_leaf=1, min_sp
 
 def forest(x, y, x_test, n_trees: int, tried: int, **limits) -> tuple[np.ndarray, np.ndarray]:
     """The mean prediction of the trees, and the mean share of each feature in their gains."""
-    random, gains = np.random.default_rng(0), np.zeros((n_trees, x.shape[1]))
+    random = np.random.default_rng(0)
+    gains = np.zeros((n_trees, x.shape[1]))
     votes = [tree_predictions(x, y, x_test, tried, random, tree_gains, **limits) for tree_gains in gains]
     return np.mean(votes, axis=0), (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
 
@@ -114,7 +121,8 @@ def forest(x, y, x_test, n_trees: int, tried: int, **limits) -> tuple[np.ndarray
 def sequential_regressor(x, y, x_test, hidden_layers: int, activation: str, optimizer: str) -> np.ndarray:
     """A hundred epochs of mini-batches in one process; the predictions for `x_test`."""
     x, x_test = ((side - x.mean(axis=0)) / x.std(axis=0) for side in (x, x_test))
-    random, widths = np.random.default_rng(11), [x.shape[1], *[15] * hidden_layers, 1]
+    random = np.random.default_rng(11)
+    widths = [x.shape[1], *[15] * hidden_layers, 1]
     layers = [random.uniform(-1, 1, (a + 1, b)) / np.sqrt(a) for a, b in zip(widths, widths[1:])]
     first, second, step = [0.0] * len(layers), [0.0] * len(layers), 0
 
@@ -144,7 +152,8 @@ def cnn_log_probabilities(tensors: dict[str, np.ndarray], images: np.ndarray) ->
     """Twice convolution, ReLU and pooling, then the dense layer, for standardised images."""
     for block in ("conv1", "conv2"):
         n, _, height, width = images.shape
-        padded, weight = np.pad(images, ((0, 0), (0, 0), (1, 1), (1, 1))), tensors[f"{block}.weight"].astype(float)
+        padded = np.pad(images, ((0, 0), (0, 0), (1, 1), (1, 1)))
+        weight = tensors[f"{block}.weight"].astype(float)
         shifted = (
             np.einsum("oc,nchw->nohw", weight[:, :, i, j], padded[:, :, i : i + height, j : j + width], optimize=True)
             for i, j in np.ndindex(3, 3)
@@ -175,9 +184,11 @@ def best_kmeans_sum(points: np.ndarray, k: int, starts: int = 10) -> float:
 
 
 def silhouette(distances: np.ndarray, labels: np.ndarray) -> float:
-    sizes, totals = np.bincount(labels), distances @ np.eye(labels.max() + 1)[labels]
+    sizes = np.bincount(labels)
+    totals = distances @ np.eye(labels.max() + 1)[labels]
     scores = []
     for label, row in zip(labels, totals):
-        inside, outside = row[label] / max(sizes[label] - 1, 1), np.delete(row / sizes, label).min()
+        inside = row[label] / max(sizes[label] - 1, 1)
+        outside = np.delete(row / sizes, label).min()
         scores.append((outside - inside) / max(inside, outside) if sizes[label] > 1 else 0)
     return float(np.mean(scores))

@@ -74,7 +74,8 @@ def test_there_are_never_more_clusters_than_distinct_points(spark, tables):
 
 
 def test_sweep_reports_the_clusterings_that_it_writes(spark, data_dir, points, out):
-    sweep, distances = frame(clusters.silhouette_sweep(spark, data_dir, out), "k"), distance_matrix(points)
+    sweep = frame(clusters.silhouette_sweep(spark, data_dir, out), "k")
+    distances = distance_matrix(points)
     written = frame(spark.read.parquet(f"{out}/review_clusters"), "review_id")
     assert sweep.k.tolist() == list(range(2, 11))
     for k, n_points, within_sum, score in sweep.itertuples(index=False):
@@ -151,7 +152,8 @@ def test_rating_neighbours_and_both_hit_rates(spark, data_dir, filled, out):
 
 def test_demographic_neighbours_by_cosine_and_by_approximate_search(spark, data_dir):
     profiles = frame(people.reviewer_profiles(spark, data_dir), *PERSON)
-    ids, vectors = list(zip(profiles.reviewer_name, profiles.birth_year)), np.stack(profiles.features)
+    ids = list(zip(profiles.reviewer_name, profiles.birth_year))
+    vectors = np.stack(profiles.features)
     by_cosine = collaborative.collab_demographic(spark, data_dir, k=3, metric="cosine")
     assert_same_neighbors(as_neighbors(by_cosine), nearest(ids, distance_matrix(vectors, "cosine"), 3))
     assert_mostly_nearest(frame(people.approx_reviewer_neighbors(spark, data_dir), *PERSON).distance, vectors)

@@ -48,7 +48,9 @@ def test_stricter_stopping_rules_give_the_top_of_the_same_trees(planted):
 
 def test_a_forest_cut_into_plots_is_as_good_as_an_uncut_one(spark, planted, out):
     x, y = planted
-    df, is_test, settings = as_rows(spark, x, y), F.col("id") >= 2_500, ForestSettings(40, TreeRules(2))
+    df = as_rows(spark, x, y)
+    is_test = F.col("id") >= 2_500
+    settings = ForestSettings(40, TreeRules(2))
 
     def error(plot_rows: int) -> float:
         tested = frame(held_out_predictions(df, is_test, [settings], plot_rows=plot_rows), "id")
@@ -111,11 +113,14 @@ def test_probabilities_and_importances_match_a_single_machine_forest(spark, data
 
 
 def test_local_weights_lie_near_those_of_far_more_samples(spark, data_dir, patients, diabetes_forest):
-    (train, test), random, n = map(measurements, patients), np.random.default_rng(9), 80_000
+    train, test = map(measurements, patients)
+    random = np.random.default_rng(9)
+    n = 80_000
     edges = [np.unique(np.quantile(column, [0.25, 0.5, 0.75])) for column in train.T]
     samples, sample_bins = np.zeros((2, n, 8))
     for feature, (column, cuts) in enumerate(zip(train.T, edges)):
-        bins, limits = np.searchsorted(cuts, column), np.r_[column.min(), cuts, column.max()]
+        bins = np.searchsorted(cuts, column)
+        limits = np.r_[column.min(), cuts, column.max()]
         sample_bins[:, feature] = random.choice(bins, n)
         for b in np.unique(bins):
             chosen = sample_bins[:, feature] == b

@@ -17,7 +17,8 @@ def test_a_hot_key_is_split_even_beside_an_aggregate_on_the_same_key(spark, sett
     )
     facts = spark.range(0, 9_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, nullif(id % 500, 1))"))
     totals = facts.where("key != 2").groupBy("key").count()
-    plain, guarded = facts.join(totals, "key", how), skewed_join(facts, totals, "key", how=how)
+    plain = facts.join(totals, "key", how)
+    guarded = skewed_join(facts, totals, "key", how=how)
     assert "skew=true" not in final_plan(plain)
     assert "skew=true" in final_plan(guarded)
     assert rows(guarded) == rows(plain)

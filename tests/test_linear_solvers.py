@@ -18,7 +18,8 @@ def problem(seed: int, n: int) -> tuple[np.ndarray, np.ndarray, Moments]:
     random = np.random.default_rng(seed)
     numbers = random.integers([1940, 90, 55], [2005, 300, 80], size=(n, 3))
     people = np.hstack([numbers, *(np.eye(levels)[random.integers(levels, size=n)] for levels in (4, 2, 3, 1, 2))])
-    x, y = people[random.integers(n, size=n)], random.integers(1, 6, size=n).astype(float)
+    x = people[random.integers(n, size=n)]
+    y = random.integers(1, 6, size=n).astype(float)
     blocks = np.array_split(np.column_stack([np.ones(n), x, y]), min(n, 3))
     return x, y, Moments.total(Moments(len(block), triangular(block)) for block in blocks)
 

@@ -23,7 +23,8 @@ def visits(data_dir) -> pd.DataFrame:
 
 
 def test_held_out_predictions_and_the_saved_model(spark, data_dir, visits, out):
-    x, is_test = indicators(visits, PERSON_NUMBERS, RATING_CATEGORIES), split_hashes(visits.review_id) % 5 == 0
+    x = indicators(visits, PERSON_NUMBERS, RATING_CATEGORIES)
+    is_test = split_hashes(visits.review_id) % 5 == 0
     expected = predict(least_squares(x[~is_test], visits.rating[~is_test]), x)
     result = frame(rating_models.rating_regression(spark, data_dir, out), "review_id")
     assert result.review_id.tolist() == visits.review_id[is_test].tolist()
@@ -107,7 +108,8 @@ def test_each_cuisine_is_fitted_on_its_own_rows(spark, data_dir, visits):
     result = frame(rating_models.cuisine_regressions(spark, data_dir))
     assert set(result.cuisine) == set(visits.cuisine)
     for cuisine, own in visits.groupby("cuisine"):
-        x, fit = indicators(own, PERSON_NUMBERS, PERSON_CATEGORIES), result[result.cuisine == cuisine]
+        x = indicators(own, PERSON_NUMBERS, PERSON_CATEGORIES)
+        fit = result[result.cuisine == cuisine]
         assert fit.term.tolist() == ["const", *x.columns]
         assert set(fit.n_rows) == {len(own)}
         np.testing.assert_allclose(fit.coefficient, least_squares(x, own.rating), rtol=1e-8, atol=1e-9)
@@ -117,7 +119,8 @@ def test_selection_keeps_the_slopes_of_at_least_average_size(spark, data_dir, vi
     coffee = visits[visits.cuisine == "Coffee"]
     x = indicators(coffee, PERSON_NUMBERS, PERSON_CATEGORIES)
     sizes = np.abs(least_squares(x, coffee.rating)[1:])
-    result, kept = frame(rating_models.coffee_feature_selection(spark, data_dir, out)), sizes >= sizes.mean()
+    result = frame(rating_models.coffee_feature_selection(spark, data_dir, out))
+    kept = sizes >= sizes.mean()
     assert result.is_selected.tolist() == kept.tolist() == result.refit_coefficient.notna().tolist()
     refit = least_squares(x.loc[:, kept], coffee.rating)
     np.testing.assert_allclose(result.refit_coefficient[kept], refit[1:], atol=1e-9)

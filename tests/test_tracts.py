@@ -15,9 +15,11 @@ class Areas:
         self.everything = read_table(data_dir, table)
         complete = self.everything.dropna(subset=[*TRACT_FEATURES, TRACT_TARGET])
         self.ids = complete.iloc[:, 0].to_numpy()
-        self.x, self.y = complete[list(TRACT_FEATURES)].to_numpy(), complete[TRACT_TARGET].to_numpy()
+        self.x = complete[list(TRACT_FEATURES)].to_numpy()
+        self.y = complete[TRACT_TARGET].to_numpy()
         self.test = split_hashes(self.ids) % 5 == 0
-        self.train_x, self.train_y = self.x[~self.test], self.y[~self.test]
+        self.train_x = self.x[~self.test]
+        self.train_y = self.y[~self.test]
         self.folds = split_hashes(self.ids[~self.test]) // 5 % 5
 
     def blocks(self) -> list[np.ndarray]:
@@ -83,7 +85,9 @@ def test_lasso_cross_validation(spark, data_dir, tracts):
 
 
 def test_ridge_cross_validation(spark, data_dir, tracts):
-    x, y, tests = tracts.train_x, tracts.train_y, [tracts.folds == fold for fold in range(5)]
+    x = tracts.train_x
+    y = tracts.train_y
+    tests = [tracts.folds == fold for fold in range(5)]
 
     def r_squared(alpha: float, test: np.ndarray) -> float:
         return 1 - mse(predict(ridge(x[~test], y[~test], alpha), x[test]), y[test]) / y[test].var()
@@ -147,7 +151,9 @@ def test_forest_grid_scores_each_setting_like_a_forest_of_its_own(spark, data_di
     assert len(result.drop_duplicates(list(result.columns[:5]))) == 162
     assert best.mean_mse == result.mean_mse.min()
     assert rows(spark.read.parquet(f"{out}/best_setting"))[0][:5] == best[:5]
-    x, y, limits = tracts.train_x, tracts.train_y, {"min_leaf": 4, "min_split": 10, "depth_left": 10}
+    x = tracts.train_x
+    y = tracts.train_y
+    limits = {"min_leaf": 4, "min_split": 10, "depth_left": 10}
     errors = [mse(forest(x[~t], y[~t], x[t], 40, 4, **limits)[0], y[t]) for t in (tracts.folds == f for f in range(5))]
     ours = result.query("max_depth == 10 and min_split_rows == 10 and min_leaf_rows == 4")
     np.testing.assert_allclose(ours.mean_mse, np.mean(errors), rtol=0.06)
@@ -157,7 +163,8 @@ def test_networks_are_as_accurate_as_sequential_training_and_are_saved(spark, da
     result = frame(networks.tract_networks(spark, data_dir, out), "tract_id")
     curves = frame(spark.read.parquet(f"{out}/training_loss"), "epoch_no")
     for name, setting in (("base", (1, "sigmoid", "adam")), ("tuned", (2, "elu", "sgd"))):
-        ours, curve = result[result.model_name == name], curves.train_loss[curves.model_name == name].tolist()
+        ours = result[result.model_name == name]
+        curve = curves.train_loss[curves.model_name == name].tolist()
         theirs = sequential_regressor(tracts.train_x, tracts.train_y, tracts.x[tracts.test], *setting)
         np.testing.assert_allclose(ours.test_mse, mse(ours.prediction, tracts.y[tracts.test]))
         assert ours.test_mse.iloc[0] <= 1.2 * mse(theirs, ours.actual)
