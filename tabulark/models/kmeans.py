@@ -25,8 +25,8 @@ MAX_UNSETTLED_SHARE = 0.005
 
 _SEEDING_STEPS = 30
 _DRAWS_PER_CENTRE = 4
-# Sums differ in their last bits with the order of addition. Centres are cut to this so that assignments do not.
-_CENTRE_DECIMALS = 8
+# Sums differ in their last bits with the order of addition. Starts and centres are cut so that clusters do not.
+_STABLE_DECIMALS = 8
 
 
 @dataclass(frozen=True)
@@ -91,6 +91,7 @@ def fit_kmeans(points: DataFrame, ks: Iterable[int], seed: int = 0) -> dict[int,
     A clustering is final once moving its centres to its means would move at most `MAX_UNSETTLED_SHARE` of the weight.
     """
     sample, weights = weighted_sample(points, SEEDING_POINTS, seed)
+    sample = sample.round(_STABLE_DECIMALS)
     trials = {k: _Trial(_best_start(sample, weights, k, seed)) for k in ks if len(sample)}
     fitted = {}
     for _ in range(MAX_PASSES):
@@ -102,7 +103,7 @@ def fit_kmeans(points: DataFrame, ks: Iterable[int], seed: int = 0) -> dict[int,
                 continue
             if outcome.sizes.all():
                 fitted[k] = outcome.clustering()
-                trials[k] = _Trial(fitted[k].means.round(_CENTRE_DECIMALS), fitted[k].centres)
+                trials[k] = _Trial(fitted[k].means.round(_STABLE_DECIMALS), fitted[k].centres)
             else:
                 trials[k] = _Trial(outcome.with_empty_cluster_revived(sample))
     return fitted

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.arrow import contiguous, in_slices, to_lists, to_matrix
 from tabulark.functions.text import known_words, tokens
 from tabulark.operators.joins import skewed_join
-from tabulark.runtime import MAX_BROADCAST_ROWS, fetch_if_small
+from tabulark.runtime import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, fetch_if_small
 
 TextEncoder = Callable[[DataFrame], DataFrame]
 SentenceModel = Callable[[Sequence[str]], np.ndarray]
@@ -25,10 +25,14 @@ def word_vector_encoder(word_vectors: DataFrame, max_shared_words: int = MAX_BRO
     is sent to the texts, which need no shuffle then; a large one is joined to their words.
     """
     vectors = word_vectors.select("token", "embedding")
-    if (small := fetch_if_small(vectors, max_shared_words)) is None:
-        return partial(_encode_by_join, vectors, len(vectors.first().embedding))
-    if len(set(pc.list_value_length(small["embedding"]).to_pylist())) != 1:
-        raise ValueError("word vectors must exist and all have the same length")
+    if (first := vectors.first()) is None:
+        raise ValueError("there are no word vectors")
+    size = len(first.embedding)
+    small = fetch_if_small(vectors, min(max_shared_words, MAX_BROADCAST_BYTES // (4 * size)))
+    if small is None:
+        return partial(_encode_by_join, vectors, size)
+    if set(pc.list_value_length(small["embedding"]).to_pylist()) != {size}:
+        raise ValueError("word vectors must all have the same length")
     return partial(_encode_by_lookup, contiguous(small["token"]), to_matrix(small["embedding"]).T.copy())
 
 

@@ -142,7 +142,8 @@ def test_forest_is_as_accurate_as_a_single_machine_forest(spark, data_dir, tract
     assert result.prediction.between(tracts.train_y.min(), tracts.train_y.max()).all()
     np.testing.assert_allclose(result.test_mse, mse(result.prediction, result.actual))
     assert 0.8 < result.test_mse[0] / mse(theirs, result.actual) < 1.05
-    assert spark.read.parquet(f"{out}/histograms").count() == 60
+    report = linear.tract_residual_report(spark, data_dir, predictions_path=f"{out}/predictions")
+    assert rows(spark.read.parquet(f"{out}/histograms")) == rows(report) and report.count() == 60
 
 
 def test_forest_grid_scores_each_setting_like_a_forest_of_its_own(spark, data_dir, tracts, out):
