@@ -1,5 +1,6 @@
 """Every job runs on tables that are empty, that hold only keys, or that hold a single row."""
 
+import inspect
 from functools import partial
 from pathlib import Path
 
@@ -29,8 +30,9 @@ def test_no_job_fails(spark, data_dir, tmp_path, variant):
         write_table(tmp_path / f"{table}.parquet", table, rows)
 
     def failure(job) -> str | None:
+        briefly = {"epochs": 2} if "epochs" in inspect.signature(job).parameters else {}
         try:
-            job(spark, str(tmp_path)).collect()
+            job(spark, str(tmp_path), **briefly).collect()
         except Exception as error:
             return f"{job.__name__}: {error!r} {str(error)[-500:]}"
         return None
