@@ -1,4 +1,4 @@
-"""Local explanations for rows of `id` and numeric `features`.
+"""Local explanations for rows of an integer `id` and numeric `features`.
 
 Each feature is cut into bins at its training quartiles. A row is explained by how the predictions for random samples
 depend on which of the row's bins they share. The samples' distribution is the same for all rows, so one set of samples
@@ -8,6 +8,7 @@ serves them all: the model scores each row and each sample once, not thousands o
 import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -19,7 +20,7 @@ from tabulark.functions.arrow import in_slices, to_lists, to_matrix
 from tabulark.functions.columns import sql_double, sql_sum
 from tabulark.models.explanations.surrogate import surrogate_weights
 from tabulark.operators.quantiles import numeric_series, summarize_exactly
-from tabulark.runtime import parallelism
+from tabulark.runtime import checkpoint, parallelism
 
 N_SAMPLES = 5_000
 KERNEL_WIDTH_PER_ROOT_FEATURE = 0.75
@@ -61,7 +62,8 @@ def explain_rows(
     positions = _even_draws(n_samples - 1, n_features, seed)
     sample_bins, values = map(np.column_stack, zip(*map(_FeatureBins.at, bins, positions)))
     samples = rows.sparkSession.createDataFrame(pa.table({"id": np.arange(len(values)), "features": to_lists(values)}))
-    sample_predictions = predict(samples).toArrow().sort_by("id")["prediction"].to_numpy()
+    of_rows, of_samples = _predict_together(predict, rows, samples)
+    sample_predictions = of_samples.toArrow().sort_by("id")["prediction"].to_numpy()
     closeness = np.exp(-np.arange(n_features + 1) / (2 * KERNEL_WIDTH_PER_ROOT_FEATURE**2 * n_features))
 
     def explain(bin_column: pa.Array, prediction_column: pa.Array) -> pa.Array:
@@ -72,7 +74,7 @@ def explain_rows(
             weights[row] = surrogate_weights(is_same, np.append(own, sample_predictions), closeness[n_different])
         return to_lists(weights)
 
-    binned = rows.selectExpr("id", f"{bin_numbers} AS bin_no").join(predict(rows), "id")
+    binned = rows.selectExpr("id", f"{bin_numbers} AS bin_no").join(of_rows, "id")
     return (
         binned.repartition(parallelism(rows))
         .withColumn("weight", in_slices(explain, "array<double>", "bin_no", "prediction", rows=1_000))
@@ -81,6 +83,13 @@ def explain_rows(
     )
 
 
+def _predict_together(predict: Predictor, *tables: DataFrame) -> list[DataFrame]:
+    """The predictions for each table, from a single use of the model."""
+    tagged = (table.selectExpr(f"struct({i} AS part, id) AS id", "features") for i, table in enumerate(tables))
+    predicted = checkpoint(predict(reduce(DataFrame.union, tagged)))
+    return [predicted.where(F.col("id.part") == i).select("id.id", "prediction") for i in range(len(tables))]
+
+
 def _even_draws(count: int, dimensions: int, seed: int) -> list[np.ndarray]:
     """Uniform draws that fill the unit cube more evenly than independent ones: Halton's, with scrambled digits.
 

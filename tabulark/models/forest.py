@@ -73,13 +73,13 @@ class Forest:
         return cls(trunks, spark.read.parquet(f"{folder}/branches"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """`id` and the trees' mean `prediction` for rows with `id` and `features`."""
+        """`id` and the trees' mean `prediction` for rows with a unique `id` of any type and `features`."""
         queries = self.trunks.route(rows.select("id", "features"), F.xxhash64("features"))
         votes = score_in_tiles(
             queries.selectExpr("bigint(plot) AS bucket", "id", "features"),
             self.branches.selectExpr("bigint(plot) AS bucket", "tree_nos[0] AS id", *Trees._fields),
             _vote,
-            "id bigint, total double, votes bigint",
+            f"id {rows.schema['id'].dataType.simpleString()}, total double, votes bigint",
             TileSize(queries=PLOT_ROWS, candidates=1),
         )
         return votes.groupBy("id").agg(F.expr("sum(total) / sum(votes) AS prediction"))

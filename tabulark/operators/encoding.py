@@ -4,6 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,12 +71,17 @@ class Scaler:
     deviation: np.ndarray
 
     @classmethod
-    def fit(cls, df: DataFrame, vector: str, size: int) -> "Scaler | None":
+    def fit(cls, df: DataFrame, vector: str) -> "Scaler | None":
         """None without rows. A constant feature gets deviation 1, which makes it exactly 0."""
-        entries = (f"{quoted(vector)}[{position}]" for position in range(size))
-        pairs = (f"if(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), array(min({x}), 1D))" for x in entries)
-        n_rows, *statistics = df.selectExpr("count(*)", *pairs).first()
-        return cls(*np.array(statistics).T.copy()) if n_rows else None
+        metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
+        summary = metrics.summary(array_to_vector(F.col(quoted(vector)))).alias("summary")
+        # A constant key makes an empty input give no row, where a plain aggregate would fail.
+        if (row := df.groupBy(F.lit(True)).agg(summary).select("summary.*").first()) is None:
+            return None
+        n_rows = row["count"]
+        mean, variance, low, high = (values.toArray() for values in row[1:])
+        deviation = np.sqrt(variance * (n_rows - 1) / n_rows)
+        return cls(np.where(low < high, mean, low), np.where(low < high, deviation, 1))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
@@ -102,5 +109,5 @@ def with_standard_vector(
     """Add the encoded columns, each standardised over all rows of `df`, which is read more than once."""
     encoding = Encoding.fit(df, numbers, categories)
     encoded = df.withColumn(name, encoding.vector())
-    scaler = Scaler.fit(encoded, name, len(encoding.names))
+    scaler = Scaler.fit(encoded, name)
     return (encoded.withColumn(name, scaler.scale(name)) if scaler else encoded), encoding

@@ -13,6 +13,13 @@ from tabulark.runtime import broadcast_if_small, checkpoint, concurrently
 METRICS = ("euclidean", "cosine")
 
 
+def check_metrics(metrics: Sequence[str]) -> None:
+    """Refuse a metric that no search knows."""
+    for metric in metrics:
+        if metric not in METRICS:
+            raise ValueError(f"unknown metric {metric!r}; choose from {', '.join(METRICS)}")
+
+
 def within_reach(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Drop rows that no row of the other side needs. A pair is needed only if `floor` is at most `reach`."""
     both = queries.select("bucket", "reach").unionByName(candidates.select("bucket", "floor"), allowMissingColumns=True)

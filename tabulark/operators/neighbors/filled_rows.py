@@ -9,6 +9,7 @@ the bound then leaves open. An item that nearly everyone has rated comes last, s
 """
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -29,16 +30,31 @@ from tabulark.runtime import checkpoint, local_frame
 # Relative to the terms of a squared distance: what is left of a true 0 after cancellation, and a safety margin.
 _CANCELLATION = 1e-13
 _BOUND_MARGIN = 1e-9
+# The largest squared distance that a radius in each metric allows. A cosine distance c between rows of lengths a and b
+# is a squared distance of 2abc + (a - b)^2, which is largest for the other group's shortest or longest row.
+_SQUARED_LIMITS = {
+    "euclidean": [f"pow(euclidean + {TIE_WIDTH}, 2)"],
+    "cosine": [
+        f"2 * length * {other} * least(cosine + {TIE_WIDTH}, 2) + pow(length - {other}, 2)"
+        for other in ("shortest", "longest")
+    ],
+}
 
 
 def nearest_filled_rows(
-    matrix: FilledMatrix, k: int, tile: TileSize = TileSize(), long_row_cells: int = LONG_ROW_CELLS
+    matrix: FilledMatrix,
+    k: int,
+    metrics: Sequence[str] = METRICS,
+    tile: TileSize = TileSize(),
+    long_row_cells: int = LONG_ROW_CELLS,
 ) -> DataFrame:
-    """The k nearest members of every member per `metric`: 'euclidean', and 'cosine' (1 for a zero vector)."""
+    """The k nearest members of every member per `metric`: 'euclidean', or 'cosine' (1 for a zero vector)."""
+    common.check_metrics(metrics)
     deviations = Deviations.of(matrix, long_row_cells)
     rows = deviations.rows
     candidates = Candidates.among(rows, ["group", "codes", "deltas"], k)
-    scoring = partial(_score_tile, gaps=deviations.gaps, k=k), f"{common.neighbor_schema(rows)}, metric string", tile
+    score = partial(_score_tile, gaps=deviations.gaps, k=k, metrics=metrics)
+    scoring = score, f"{common.neighbor_schema(rows)}, metric string", tile
     if candidates.size <= tile.candidates:
         pairs = score_against_few(rows, candidates.rows, candidates.n_points, *scoring)
         return common.rank_neighbors(pairs, k, ["metric"])
@@ -54,7 +70,8 @@ def nearest_filled_rows(
     found = checkpoint(best(search(_in_own_group(rows), leaders)).drop("rank_no"))
 
     group_pairs = _group_pairs(deviations)
-    queries, others = common.within_reach(_reaches(rows, found, group_pairs, k), _floors(candidates.rows, group_pairs))
+    queries = _reaches(rows, found, group_pairs, k, metrics)
+    queries, others = common.within_reach(queries, _floors(candidates.rows, group_pairs))
     unseen = checkpoint(_by_item(others, "floor", 1).join(leaders, ["bucket", "id"], "left_anti"))
     return best(found.unionByName(search(*common.within_reach(_by_item(queries, "reach", -1), unseen))))
 
@@ -81,16 +98,11 @@ def _floors(candidates: DataFrame, group_pairs: DataFrame) -> DataFrame:
     return facing.selectExpr("*", "xxhash64(other, group) AS bucket", "2 * (pulls[group] - pulls[other]) AS floor")
 
 
-def _reaches(rows: DataFrame, found: DataFrame, group_pairs: DataFrame, k: int) -> DataFrame:
-    """Each query once for each group of candidates, with a reach that is enough for both metrics."""
-    for metric in METRICS:
+def _reaches(rows: DataFrame, found: DataFrame, group_pairs: DataFrame, k: int, metrics: Sequence[str]) -> DataFrame:
+    """Each query once for each group of candidates, with a reach that is enough for all metrics."""
+    for metric in metrics:
         rows = common.with_radius(rows, found.where(F.col("metric") == metric), k, math.inf, metric)
-    # A cosine distance c between rows of lengths a and b is a squared distance of 2abc + (a - b)^2.
-    limit = F.greatest(
-        F.expr(f"pow(euclidean + {TIE_WIDTH}, 2)"),
-        F.expr(f"2 * length * shortest * least(cosine + {TIE_WIDTH}, 2) + pow(length - shortest, 2)"),
-        F.expr(f"2 * length * longest * least(cosine + {TIE_WIDTH}, 2) + pow(length - longest, 2)"),
-    )
+    limit = F.array_max(F.array(*(F.expr(square) for metric in metrics for square in _SQUARED_LIMITS[metric])))
     margin = _BOUND_MARGIN * (1 + limit + F.col("gap"))
     reach = limit + margin - F.expr("gap + 2 * (pulls[group] - pulls[other])")
     facing = checkpoint(rows).join(group_pairs, "group")
@@ -116,17 +128,23 @@ class _Side:
         self.leads = 2 * (pulls[np.arange(len(rows)), self.groups, None] - pulls)
 
 
-def _score_tile(queries: pa.Table, candidates: pa.Table, *, gaps: np.ndarray, k: int) -> pa.Table:
+def _score_tile(
+    queries: pa.Table, candidates: pa.Table, *, gaps: np.ndarray, k: int, metrics: Sequence[str]
+) -> pa.Table:
     left, right = _Side(queries), _Side(candidates)
     scale = gaps[left.groups][:, right.groups] + left.squares[:, None] + right.squares
     squares = scale + left.leads[:, right.groups] + right.leads.T[left.groups]
     squares -= 2 * sparse_products(left.deviations, right.deviations)
     squares[squares <= _CANCELLATION * scale] = 0
-    from_angle = np.maximum(squares - (left.lengths[:, None] - right.lengths) ** 2, 0)
-    divisor = 2 * left.lengths[:, None] * right.lengths
-    cosine = np.divide(from_angle, divisor, out=np.ones_like(squares), where=divisor > 0)
     found = []
-    for metric, distances in zip(METRICS, (np.sqrt(squares), cosine)):
+    for metric in metrics:
+        distances = np.sqrt(squares) if metric == "euclidean" else _cosine(squares, left.lengths, right.lengths)
         pairs = nearest_pairs(queries, candidates, distances, k)
         found.append(pairs.append_column("metric", pa.repeat(metric, len(pairs))))
     return pa.concat_tables(found)
+
+
+def _cosine(squares: np.ndarray, left_lengths: np.ndarray, right_lengths: np.ndarray) -> np.ndarray:
+    from_angle = np.maximum(squares - (left_lengths[:, None] - right_lengths) ** 2, 0)
+    divisor = 2 * left_lengths[:, None] * right_lengths
+    return np.divide(from_angle, divisor, out=np.ones_like(squares), where=divisor > 0)

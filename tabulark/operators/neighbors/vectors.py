@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.arrow import to_matrix
 from tabulark.functions.geometry import in_blocks, nearest_centre, recentre, squared_distances, squared_lengths
 from tabulark.operators.neighbors import common
-from tabulark.operators.neighbors.common import METRICS, Candidates
+from tabulark.operators.neighbors.common import Candidates
 from tabulark.operators.neighbors.scoring import TIE_WIDTH, nearest_pairs
 from tabulark.operators.ranking import repeatable_sample
 from tabulark.operators.tiles import TileSize, score_against_few, score_in_tiles
@@ -46,8 +46,7 @@ def nearest_vectors(
 
     The cosine distance is 1 minus the similarity, and 1 if either vector is zero.
     """
-    if metric not in METRICS:
-        raise ValueError(f"unknown metric {metric!r}; choose from {', '.join(METRICS)}")
+    common.check_metrics([metric])
     points = _on_unit_sphere(points) if metric == "cosine" else points.select("id", "vector")
     index = _CellIndex(points, k, metric, tile)
     queries = common.only_ids(points, query_ids)

@@ -90,7 +90,7 @@ def hit_rate_collab(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     regulars = _regulars(_ratings(complete_reviews(spark, data_dir)), MIN_REVIEWS)
     searches = (
         lambda: nearest_vectors(profiles(reviews)[0], k, query_ids=regulars.selectExpr("user AS id")),
-        lambda: nearest_filled_rows(filled_ratings(spark, data_dir), k).where("metric = 'euclidean'"),
+        lambda: nearest_filled_rows(filled_ratings(spark, data_dir), k, ["euclidean"]),
     )
     best, *found = concurrently(spark, [partial(checkpoint, favourites(ratings)), *searches])
     offers = {

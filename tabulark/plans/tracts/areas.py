@@ -33,7 +33,7 @@ def tract_split_and_scale(spark: SparkSession, data_dir: str, output_dir: str |
     Writes `scaler`, which `Scaler.from_table` turns back into a scaler for other tables.
     """
     rows = examples(spark, data_dir).select("id", is_held_out("id"), "features").toDF("tract_id", "is_test", "features")
-    scaler = Scaler.fit(rows.where(~F.col("is_test")), "features", len(TRACT_FEATURES))
+    scaler = Scaler.fit(rows.where(~F.col("is_test")), "features")
     if not scaler:
         return rows.limit(0)
     Output(spark, output_dir, "tract_split_and_scale").write("scaler", scaler.to_table(spark, TRACT_FEATURES))

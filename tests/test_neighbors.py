@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulark.operators.filled_matrix import FilledMatrix
+from tabulark.operators.neighbors.common import METRICS
 from tabulark.operators.neighbors.filled_rows import nearest_filled_rows
 from tabulark.operators.neighbors.scoring import SparseRows, sparse_products
 from tabulark.operators.neighbors.token_sets import nearest_sets, similar_set_pairs
@@ -116,14 +117,18 @@ def filled_matrix(spark, base_spread: float) -> tuple[FilledMatrix, list[str], n
 
 
 @pytest.mark.parametrize(
-    ("tile", "base_spread", "long_row_cells"),
-    [(TileSize(), 1.0, 256), (TileSize(8, 64), 1.0, 256), (TileSize(8, 64), 0.05, 20)],
-    ids=["one_tile", "distant_groups", "close_groups_and_long_rows"],
+    ("metrics", "tile", "base_spread", "long_row_cells"),
+    [
+        pytest.param(METRICS, TileSize(), 1.0, 256, id="one_tile"),
+        pytest.param(METRICS, TileSize(8, 64), 1.0, 256, id="distant_groups"),
+        pytest.param(METRICS, TileSize(8, 64), 0.05, 20, id="close_groups_and_long_rows"),
+        pytest.param(["euclidean"], TileSize(8, 64), 0.3, 256, id="one_metric"),
+    ],
 )
-def test_filled_row_search_is_exact(spark, tile, base_spread, long_row_cells):
+def test_filled_row_search_is_exact(spark, metrics, tile, base_spread, long_row_cells):
     matrix, ids, dense = filled_matrix(spark, base_spread)
-    found = nearest_filled_rows(matrix, 4, tile, long_row_cells).cache()
-    for metric in ("euclidean", "cosine"):
+    found = nearest_filled_rows(matrix, 4, metrics, tile, long_row_cells).cache()
+    for metric in metrics:
         assert_same_neighbors(found.where(F.col("metric") == metric), nearest(ids, distance_matrix(dense, metric), 4))
     found.unpersist()
 
