@@ -7,10 +7,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a Spark schema string."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def contiguous(column: ArrowColumn) -> pa.Array:
     """The column as one array."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -6,21 +6,24 @@ from pyspark.sql import functions as F
 # The parts of the day with their first and last hour. Hour 0 belongs to none of them.
 TIME_RANGES = {"midnight": (1, 6), "morning": (7, 12), "afternoon": (13, 18), "evening": (19, 23)}
 
+# Spark would accept the year 0000, which exports use as a placeholder and the calendar does not have.
+_YEAR = r"(?!0000)\d{4}"
+
 
 def parse_timestamp(text: Column) -> Column:
     """Exactly `yyyy-MM-ddTHH:mm:ss` as a timestamp without zone; null if malformed or impossible."""
-    return F.when(text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"^{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
 
 
 def parse_date(text: Column) -> Column:
     """Exactly `yyyy-MM-dd` as a date; null if malformed or impossible."""
-    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"^{_YEAR}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
 def parse_month(text: Column) -> Column:
     """Exactly `MM/yyyy` as the first day of that month; null if malformed or impossible."""
     first_day = F.concat_ws("-", text.substr(4, 4), text.substr(1, 2), F.lit("01"))
-    return F.when(text.rlike(r"^\d\d/\d{4}\z"), first_day.try_cast("date"))
+    return F.when(text.rlike(rf"^\d\d/{_YEAR}\z"), first_day.try_cast("date"))
 
 
 def time_of_day(timestamp: Column) -> Column:

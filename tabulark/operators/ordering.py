@@ -46,7 +46,7 @@ def number_rows(
     starts = accumulate((size for _, size in sizes), initial=0)
     offsets = local_frame(df.sparkSession, zip((number for number, _ in sizes), starts), "_slice int, _offset bigint")
     position = F.col("_offset") + F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.join(F.broadcast(offsets), "_slice", "left").select(*df.columns, position.alias(name))
+    return sliced.join(F.broadcast(offsets), "_slice").select(*df.columns, position.alias(name))
 
 
 def with_block_fold(df: DataFrame, order: Sequence[str], folds: int, name: str = "fold") -> DataFrame:
@@ -81,7 +81,10 @@ class _Slices:
         for power in reversed(range(len(positions).bit_length())):
             probe = f"_slice + {1 << power}"
             rows = rows.withColumn("_slice", F.expr(f"if(try_element_at(_cuts, {probe}) < _position, {probe}, _slice)"))
-        return rows.select(*df.columns, "_slice", F.expr("get(_cuts, _slice) <=> _position AS _is_boundary"))
+        # The optimiser cannot see through a generator. Without one, any later filter or join on these columns would
+        # substitute every step of the search into the next, and the plan would grow exponentially.
+        found = F.expr("inline(array(struct(_slice, get(_cuts, _slice) <=> _position AS _is_boundary)))")
+        return rows.select(*df.columns, found)
 
     def with_context(self, df: DataFrame) -> DataFrame:
         """Slice the rows so that each boundary closes its own slice and, marked `_is_context`, opens the next.
@@ -91,9 +94,7 @@ class _Slices:
         """
         if not (count := len(self.boundaries)):
             return df.withColumns({"_slice": F.lit(0), "_is_context": F.lit(False)})
-        # A generator rather than a filter: a filter would be pushed below the search and inline it exponentially.
-        unless_boundary = F.expr("explode(if(_is_boundary, NULL, array(false))) AS _is_context")
-        inner = self.locate(df).select(*df.columns, "_slice", unless_boundary)
+        inner = self.locate(df).where("NOT _is_boundary").withColumnRenamed("_is_boundary", "_is_context")
         is_context = np.repeat([False, True], count)
         edges = (
             pa.concat_tables([self.boundaries] * 2)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tabulark.functions.arrow import arrow_schema
 from tabulark.operators.joins import skewed_join
 from tabulark.runtime import MAX_BROADCAST_ROWS, checkpoint, local_frame, parallelism
 
@@ -112,9 +113,11 @@ def _fresh_columns(rows: DataFrame) -> list[str]:
 
 
 def _score(queries: GroupedData, candidates: GroupedData, score: TileScorer, schema: str, tile: TileSize) -> DataFrame:
+    nothing = arrow_schema(schema).empty_table()
+
     def score_chunk(left: pa.Table, right: pa.Table) -> pa.Table:
         results = [score(*sides) for sides in _tiles(left, right, tile.queries) if all(map(len, sides))]
-        return pa.concat_tables(results) if results else pa.table({})
+        return pa.concat_tables(results).cast(nothing.schema) if results else nothing
 
     return queries.cogroup(candidates).applyInArrow(score_chunk, schema)
 

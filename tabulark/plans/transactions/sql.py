@@ -12,6 +12,7 @@ transactions AS (
     FROM (
         SELECT DISTINCT *,
                CASE WHEN regexp_full_match(transaction_time, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d')
+                         AND NOT starts_with(transaction_time, '0000')
                     THEN try_strptime(transaction_time, '%Y-%m-%dT%H:%M:%S') END AS transaction_ts
         FROM card_transactions
     )

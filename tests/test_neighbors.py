@@ -50,6 +50,11 @@ def test_vector_search_takes_struct_ids_and_a_subset_of_queries(spark, vectors):
     assert_same_neighbors(found, [row for row in nearest(ids, distance_matrix(vectors), 3) if row[0][0] == "Z"])
 
 
+def test_the_fields_of_a_struct_id_need_not_be_nullable(spark):
+    points = spark.range(3).selectExpr("struct(id AS number) AS id", "array(double(id * id)) AS vector")
+    assert rows(nearest_vectors(points, 1), "id.number", "distance") == [(0, 1.0), (1, 1.0), (2, 3.0)]
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_points_than_neighbours_give_fewer_rows(spark, count):
     points = local_frame(spark, ((i, [float(i)]) for i in range(count)), "id int, vector array<double>")

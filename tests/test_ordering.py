@@ -44,6 +44,12 @@ def test_rows_are_numbered_without_gaps(spark, rows_per_slice):
     assert "Exchange SinglePartition" not in final_plan(numbered)
 
 
+def test_plans_stay_small_with_as_many_boundaries_as_the_largest_tables_get(spark):
+    df = spark.range(200_000).withColumn("key", F.col("id") % 2)
+    assert number_rows(df, ["id"], rows_per_slice=1).where("row_no = id + 1").count() == 200_000
+    assert with_previous(df, ["key"], ["id"], [], rows_per_slice=1).where("previous.id = id - 2").count() == 199_998
+
+
 def test_empty_input_gives_empty_output(events):
     assert number_rows(events.limit(0), ["id"]).count() == 0
     assert with_previous(events.limit(0), ["key"], ["time", "id"], []).count() == 0

@@ -58,7 +58,7 @@ def test_only_exact_and_real_dates_are_parsed(spark, tables, out):
     bad_times += ["2023-05-04", "2023-05-04T10:00:00Z", "2023-05-04T10:00:00\n", " 2023-05-04T10:00:00", ""]
     codes = {"card_last4": 42, "card_cvv": 7, "entered_cvv": 7}
     good = {"card_expiry": "02/2027", "account_open_date": "2020-02-29", **codes}
-    bad = {"card_expiry": "13/2026", "account_open_date": "2021-02-29", "address_change_date": "0000-00-00"}
+    bad = {"card_expiry": "13/2026", "account_open_date": "2021-02-29", "address_change_date": "0000-01-01"}
     raw = [charge(0, 3_600, **good), *(charge(1 + i, 0, transaction_time=t, **bad) for i, t in enumerate(bad_times))]
     first, *others = rows(cleaning.transaction_cleaning(spark, tables(card_transactions=raw * 2), out))
     assert first[1:5] == (datetime(2023, 1, 1, 1), date(2023, 1, 1), "01:00:00", "midnight")
