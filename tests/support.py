@@ -62,7 +62,7 @@ def split_hashes(ids, seed: int = 1) -> np.ndarray:
 def final_plan(df: DataFrame) -> str:
     """The physical plan as it was executed."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
