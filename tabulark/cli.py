@@ -5,18 +5,19 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tabulark.jobs import all_jobs
 from tabulark.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or write its main result."""
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the one of `jobs`, or else of the catalogue, that the arguments name, and show or write its main result."""
+    jobs = jobs or all_jobs()
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    function = all_jobs()[options.job]
+    function = jobs[options.job]
     spark = build_session(f"tabulark {options.job}", options.master)
     result = function(spark, options.data_dir, **_values(function, options))
     if options.result_dir:
@@ -25,11 +26,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="tabulark", description="Run an analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         about = inspect.getdoc(function)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -54,7 +55,8 @@ def _job_parameters(function: Callable) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
     """Offer numbers, texts, flags and lists of them. Other parameters, such as a text encoder, need Python."""
     flag = f"--{name.replace('_', '-')}"
-    shared = {"default": default, "help": f"default: {default}"}
+    is_required = default is inspect.Parameter.empty
+    shared = {"required": True} if is_required else {"default": default, "help": f"default: {default}"}
     kind = (typing.get_args(annotation) or [annotation])[0]
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.columns import quoted
+from tabulark.sources.csv_records import PLACE, has_odd_quotes, place_columns, read_records
 from tabulark.sources.schemas import MissingColumnsError
 
 LARGE_FILE_BYTES = 256 << 20
@@ -20,6 +21,7 @@ _DIALECT = {
 }
 # Spark reads "" as null whenever the null marker is empty. With a marker that no text holds, only bare fields are null.
 _UNUSED_NULL_MARKER = "\x00null\x00"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -34,15 +36,17 @@ def read_csv(
     aliases: Mapping[str, str] | None = None,
     all_or_none: Collection[str] = (),
     large_file_bytes: int = LARGE_FILE_BYTES,
+    with_place: bool = False,
 ) -> DataFrame:
     """Read CSV files with the declared `columns` (name to type); further columns are kept as text.
 
     Headings match in any order and whatever their case, spaces and punctuation, so `Weight (lb)` is `weight_lb`.
     `aliases` maps other headings to columns. A file with a different header, a value of the wrong type and a
-    missing column are errors, except that the columns `all_or_none` may be missing together.
+    missing column are errors, except that the columns `all_or_none` may be missing together. Files beyond
+    `large_file_bytes` are shared among tasks. `with_place` adds the columns `csv_records.PLACE`.
     """
-    multi_line = not _should_split(spark, path, large_file_bytes)
-    options = {**_DIALECT, "multiLine": multi_line, "nullValue": _UNUSED_NULL_MARKER}
+    is_large = not spark.read.format("binaryFile").load(path).where(F.col("length") > large_file_bytes).isEmpty()
+    options = {**_DIALECT, "multiLine": not is_large, "nullValue": _UNUSED_NULL_MARKER}
     headings = spark.read.options(**options).csv(path).columns
     known = {_letters(name): name for name in columns} | {_letters(old): new for old, new in (aliases or {}).items()}
     names = [known.get(_letters(heading)) or _snake_case(heading) for heading in headings]
@@ -52,14 +56,22 @@ def read_csv(
     if len(set(names)) < len(names):
         raise ValueError(f"{path} has several headings for one column: {', '.join(headings)}")
     schema = ", ".join(f"{quoted(heading)} {columns.get(name, 'string')}" for heading, name in zip(headings, names))
-    return spark.read.options(**options, enforceSchema=False, mode="FAILFAST").csv(path, schema).toDF(*names)
-
-
-def _should_split(spark: SparkSession, path: str, large_file_bytes: int) -> bool:
-    """Whether there are large files that several tasks can share: not if any line ends inside quotes."""
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > large_file_bytes).isEmpty():
-        return False
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    if is_large and not spark.read.text(path).where(has_odd_quotes()).isEmpty():
+        rows = _parse(read_records(spark, path), headings, schema, options)
+    else:
+        lines = spark.read.options(**options, enforceSchema=False, mode="FAILFAST").csv(path, schema)
+        rows = lines.withColumns(place_columns())
+    return rows.toDF(*names, *PLACE).drop(*([] if with_place else PLACE))
+
+
+def _parse(records: DataFrame, headings: list[str], schema: str, options: Mapping[str, object]) -> DataFrame:
+    strict = {key: str(value) for key, value in options.items()} | {"mode": "FAILFAST", "multiLine": "true"}
+    as_text = ", ".join(f"{quoted(heading)} string" for heading in headings)
+    expected = F.struct(*(F.lit(heading).alias(heading) for heading in headings))
+    problem = F.raise_error(F.concat("_file", F.lit(" has another header than the first file")))
+    is_header = F.when(F.from_csv(F.ltrim("record", F.lit(_BYTE_ORDER_MARK)), as_text, strict) == expected, True)
+    body = records.where(F.when(F.col("_line") > 0, True).otherwise(~is_header.otherwise(problem)))
+    return body.select(F.inline(F.array(F.from_csv("record", schema, strict))), *PLACE)
 
 
 def _letters(heading: str) -> str:

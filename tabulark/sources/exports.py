@@ -1,5 +1,7 @@
 """CSV exports as input tables, including those whose rows are identified only by where they stand."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from tabulark.operators.joins import skewed_join
 from tabulark.operators.ordering import number_rows
 from tabulark.runtime import checkpoint
 from tabulark.sources.csv_files import read_csv
-from tabulark.sources.schemas import HEADING_ALIASES, SCHEMAS
+from tabulark.sources.csv_records import PLACE
+from tabulark.sources.schemas import HEADING_ALIASES
 
 # The columns that follow from a row's place in the export if the export has none of them.
 POSITIONAL_COLUMNS = {
@@ -20,30 +23,22 @@ POSITIONAL_COLUMNS = {
 }
 
 
-def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read CSV files with the declared columns of `table`.
+def read_export(spark: SparkSession, path: str, table: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read CSV files of `table` with at least the given columns.
 
     Without an id column, a row's id is its number from 1, in order of file name and line. Training histories without
     run and epoch columns are a file per run, named after its model, with a line per epoch.
     """
     positional = POSITIONAL_COLUMNS.get(table, ())
-    df = read_csv(spark, path, SCHEMAS[table], HEADING_ALIASES.get(table), all_or_none=positional)
+    placed = read_csv(spark, path, columns, HEADING_ALIASES.get(table), all_or_none=positional, with_place=True)
+    df = placed.drop(*PLACE)
     if set(positional) <= set(df.columns):
         return df
-    lines = _numbered_lines(df)
+    lines = number_rows(checkpoint(placed), PLACE, "_row_no")
     identified = _as_runs(lines) if table == "training_history" else lines.withColumnRenamed("_row_no", *positional)
     return identified.select(*positional, *df.columns)
 
 
-def _numbered_lines(df: DataFrame) -> DataFrame:
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_line": F.monotonically_increasing_id(),
-    }
-    return number_rows(checkpoint(df.withColumns(place)), list(place), "_row_no")
-
-
 def _as_runs(lines: DataFrame) -> DataFrame:
     """A run's id is the number of its first row."""
     runs = lines.groupBy("_file").agg(F.min("_row_no").alias("run_id"))

@@ -79,6 +79,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "open_after_8pm": "string",
         "brief_description": "string",
     },
+    "requests": {"request_id": "bigint", "reviewer_name": "string", "birth_year": "int"},
     "word_vectors": {"token": "string", "embedding": "array<float>"},
     "census_tracts": {"tract_id": "bigint", "state_name": "string", **_AREA_STATISTICS},
     "state_stats": {"state_id": "bigint", "state_name": "string", **_AREA_STATISTICS},
@@ -96,6 +97,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "outcome": "int",
     },
     "image_records": {"record_no": "bigint", "payload": "binary"},
+    "image_segments": {"record_no": "bigint", "segment_map": "binary"},
     "model_weights": {"tensor_name": "string", "shape": "array<int>", "weights": "array<float>"},
     "training_history": {
         "run_id": "bigint",

@@ -1,7 +1,7 @@
 """Finding input tables and writing result tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +17,21 @@ _SUFFIXES = (".parquet", ".csv")
 logger = logging.getLogger(__name__)
 
 
-def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of `data_dir` and check it against its declared columns.
+def load(spark: SparkSession, data_dir: str, table: str, only: Collection[str] | None = None) -> DataFrame:
+    """Read a table of `data_dir` and check it against its declared columns, or against `only` some of them.
 
     It is `<table>.parquet` or `<table>.csv`, each one file or a folder of files, or a folder `<table>` that another job
     wrote. For a job with a single input, `data_dir` may be the Parquet or CSV path itself. Columns beyond the
     declared ones are kept.
     """
-    path = _locate(spark, str(data_dir).rstrip("/"), table)
-    columns = SCHEMAS[table]
+    columns = {name: kind for name, kind in SCHEMAS[table].items() if only is None or name in only}
+    return read_path(spark, _locate(spark, str(data_dir).rstrip("/"), table), columns, table)
+
+
+def read_path(spark: SparkSession, path: str, columns: Mapping[str, str], table: str = "") -> DataFrame:
+    """Read Parquet, or CSV if the path ends so, with at least the `columns` (name to type)."""
     if path.endswith(".csv"):
-        return read_export(spark, path, table)
+        return read_export(spark, path, table, columns)
     df = spark.read.parquet(path)
     found = dict(df.dtypes)
     if missing := [name for name in columns if name not in found]:

@@ -13,6 +13,8 @@ from tabulark.sources.schemas import SCHEMAS
 from tests.support import write_table
 
 MODEL_TABLES = ("word_vectors", "model_weights")
+NEED_A_TRAINED_MODEL = ("score_areas", "score_reviews")
+REQUESTS = [{"request_id": 1, "reviewer_name": "Nobody", "birth_year": 1990}]
 FIRST_COLUMNS = {next(iter(columns)) for columns in SCHEMAS.values()}
 NEVER_NULL = FIRST_COLUMNS | {"state_name", "full_name", "model_name", "epoch_no"}
 VARIANTS = {
@@ -24,7 +26,8 @@ VARIANTS = {
 
 @pytest.mark.parametrize("variant", VARIANTS)
 def test_no_job_fails(spark, data_dir, tmp_path, variant):
-    for table in SCHEMAS:
+    write_table(tmp_path / "requests.parquet", "requests", VARIANTS[variant](REQUESTS))
+    for table in SCHEMAS.keys() - {"requests"}:
         original = pq.read_table(Path(data_dir, f"{table}.parquet"))
         rows = original.to_pylist() if table in MODEL_TABLES else VARIANTS[variant](original[:12].to_pylist())
         write_table(tmp_path / f"{table}.parquet", table, rows)
@@ -37,5 +40,6 @@ def test_no_job_fails(spark, data_dir, tmp_path, variant):
             return f"{job.__name__}: {error!r} {str(error)[-500:]}"
         return None
 
-    failures = [text for text in concurrently(spark, (partial(failure, job) for job in all_jobs().values())) if text]
+    jobs = [job for name, job in all_jobs().items() if name not in NEED_A_TRAINED_MODEL]
+    failures = [text for text in concurrently(spark, (partial(failure, job) for job in jobs)) if text]
     assert not failures, "\n".join(failures)
