@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tabulark.functions.dates import seconds_between
 from tabulark.jobs import job
 from tabulark.operators.joins import skewed_join
-from tabulark.operators.partials import thin_copies
 from tabulark.operators.profiling import MISSING_LABEL
 from tabulark.operators.rates import label_rates
 from tabulark.plans.transactions.cleaning import transaction_ts
@@ -54,19 +53,28 @@ def fraud_rate_stream(
 ) -> DataFrame:
     """Keep the fraud rate per day and merchant category up to date in `daily_fraud_rates`.
 
-    A copy may come at any time, so the stream's state holds every transaction id; use the RocksDB state store.
+    A copy may come at any time, so all ids are kept in the table `counted` rather than in the stream's state.
+    A batch reads only the days that it touches, and counts the groups that it touches anew.
     """
     output = Output(spark, output_dir, "fraud_rate_stream")
     table = daily_fraud_rates(spark, output.folder)
+    history = output.path("counted")
+
+    def process_batch(arrived: DataFrame, batch_id: int) -> None:
+        earlier = _history_on(arrived.select("day"), arrived, history) if batch_id else arrived.limit(0)
+        touched = skewed_join(earlier, arrived.select(*_RATE_KEYS).distinct(), *_RATE_KEYS, how="left_semi")
+        rates = label_rates(touched.unionByName(arrived).distinct(), _RATE_KEYS, "is_fraud")
+        named = rates.withColumnsRenamed({"n_rows": "n_transactions", **FRAUD_RATE_NAMES})
+        steps = lambda: _append_to_history(arrived, history, "day"), lambda: table.upsert(named, batch_id)
+        concurrently(spark, steps)
+
     transactions = load_stream(spark, data_dir, "card_transactions", files_per_batch).select(
         "txn_id",
         transaction_ts().cast("date").alias("transaction_date"),
         F.coalesce("merchant_category", F.lit(MISSING_LABEL)).alias("merchant_category"),
         "is_fraud",
     )
-    rates = label_rates(thin_copies(transactions.dropna()).dropDuplicates(["txn_id"]), _RATE_KEYS, "is_fraud")
-    named = rates.withColumnsRenamed({"n_rows": "n_transactions", **FRAUD_RATE_NAMES})
-    run_stream(named, table.upsert, output, every_seconds, mode="update")
+    run_stream(_with_day(transactions.dropna(), F.unix_date("transaction_date")), process_batch, output, every_seconds)
     return table.read()
 
 
@@ -90,7 +98,7 @@ def multi_swipe_stream(
         new = _with_slot(arrived).withColumn("batch_id", F.lit(batch_id).cast("long"))
         earlier = _nearby_history(new, history).where(F.col("batch_id") < batch_id) if batch_id else new.limit(0)
         steps = (
-            lambda: _append_to_history(new, history),
+            lambda: _append_to_history(new, history, "slot"),
             lambda: table.upsert(_changed_repeats(earlier, new), batch_id),
         )
         concurrently(spark, steps)
@@ -104,24 +112,32 @@ def _with_slot(charges: DataFrame) -> DataFrame:
     """Slots are as long as the longest gap of a repeat, so a charge only matters to its own slot and the next."""
     seconds = seconds_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("transaction_ts"))
     slot = F.floor(seconds / MAX_GAP_SECONDS)
-    day = F.floor(slot / _SLOTS_PER_DAY)
-    return charges.withColumns({"slot": slot, "day": day, "period": F.floor(day / DAYS_PER_FOLDER)})
+    return _with_day(charges.withColumn("slot", slot), F.floor(slot / _SLOTS_PER_DAY))
 
 
-def _append_to_history(new: DataFrame, folder: str) -> None:
+def _with_day(rows: DataFrame, day: Column) -> DataFrame:
+    return rows.withColumns({"day": day, "period": F.floor(day / DAYS_PER_FOLDER)})
+
+
+def _append_to_history(new: DataFrame, folder: str, order: str) -> None:
     """A batch that is run again appends its rows again. That is harmless, because copies count once."""
-    ordered = new.distinct().hint("rebalance", "period").sortWithinPartitions("period", "slot")
+    ordered = new.distinct().hint("rebalance", "period").sortWithinPartitions("period", order)
     ordered.write.partitionBy("period").parquet(folder, mode="append")
 
 
+def _history_on(days: DataFrame, like: DataFrame, folder: str) -> DataFrame:
+    """The stored rows of at least the given values of `day`. Folders and row groups of other days are skipped."""
+    history = like.sparkSession.read.schema(like.schema).parquet(folder)
+    if (few := fetch_if_small(days.distinct(), MAX_DAYS_TO_PRUNE_BY)) is None:
+        return history
+    wanted = set(few["day"].to_pylist())
+    return history.where(_is_in("period", {day // DAYS_PER_FOLDER for day in wanted}) & _is_in("day", wanted))
+
+
 def _nearby_history(new: DataFrame, folder: str) -> DataFrame:
     """The stored charges in or beside a slot in which their account and merchant have a new one."""
     slots = new.select(*CHARGE_KEYS, F.expr("explode(array(slot - 1, slot, slot + 1)) AS slot"))
-    history = new.sparkSession.read.schema(new.schema).parquet(folder)
-    touched = slots.select(F.floor(F.col("slot") / _SLOTS_PER_DAY).alias("day")).distinct()
-    if (few := fetch_if_small(touched, MAX_DAYS_TO_PRUNE_BY)) is not None:
-        days = set(few["day"].to_pylist())
-        history = history.where(_is_in("period", {day // DAYS_PER_FOLDER for day in days}) & _is_in("day", days))
+    history = _history_on(slots.select(F.floor(F.col("slot") / _SLOTS_PER_DAY).alias("day")), new, folder)
     return skewed_join(history, slots.distinct(), *CHARGE_KEYS, "slot", how="left_semi")
 
 
