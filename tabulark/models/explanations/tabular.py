@@ -2,7 +2,8 @@
 
 Each feature is cut into bins at its training quartiles. A row is explained by how the predictions for random samples
 depend on which of the row's bins they share. The samples' distribution is the same for all rows, so one set of samples
-serves them all: the model scores each row and each sample once, not thousands of samples per row.
+serves them all: the model scores each row and each sample once, not thousands of samples per row. The fit is linear in
+the row's own prediction, so it is made once per distinct pattern of bins.
 """
 
 import itertools
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from tabulark.functions.arrow import in_slices, to_lists, to_matrix
 from tabulark.functions.columns import sql_double, sql_sum
 from tabulark.models.explanations.surrogate import surrogate_weights
+from tabulark.operators.joins import skewed_join
 from tabulark.operators.quantiles import numeric_series, summarize_exactly
-from tabulark.runtime import checkpoint, parallelism
+from tabulark.runtime import broadcast_if_small, checkpoint
 
 N_SAMPLES = 5_000
 KERNEL_WIDTH_PER_ROOT_FEATURE = 0.75
@@ -64,25 +66,30 @@ def explain_rows(
     samples = rows.sparkSession.createDataFrame(pa.table({"id": np.arange(len(values)), "features": to_lists(values)}))
     of_rows, of_samples = _predict_together(predict, rows, samples)
     sample_predictions = of_samples.toArrow().sort_by("id")["prediction"].to_numpy()
-    closeness = np.exp(-np.arange(n_features + 1) / (2 * KERNEL_WIDTH_PER_ROOT_FEATURE**2 * n_features))
 
-    def explain(bin_column: pa.Array, prediction_column: pa.Array) -> pa.Array:
-        weights = np.zeros((len(bin_column), n_features))
-        for row, (own_bins, own) in enumerate(zip(to_matrix(bin_column), prediction_column.to_numpy())):
-            is_same = np.vstack([np.ones(n_features), sample_bins == own_bins])
-            n_different = n_features - (is_same @ np.ones(n_features)).astype(int)
-            weights[row] = surrogate_weights(is_same, np.append(own, sample_predictions), closeness[n_different])
-        return to_lists(weights)
+    def fit(column: pa.Array) -> pa.Array:
+        return to_lists(_fit_patterns(to_matrix(column), sample_bins, sample_predictions))
 
-    binned = rows.selectExpr("id", f"{bin_numbers} AS bin_no").join(of_rows, "id")
+    binned = rows.selectExpr("id", f"{bin_numbers} AS bins")
+    patterns = binned.select("bins").distinct().withColumn("fit", in_slices(fit, "array<double>", "bins", rows=64))
+    weight = "fit[2 * feature_no] + prediction * fit[2 * feature_no + 1]"
     return (
-        binned.repartition(parallelism(rows))
-        .withColumn("weight", in_slices(explain, "array<double>", "bin_no", "prediction", rows=1_000))
-        .selectExpr("id", "posexplode(arrays_zip(bin_no, weight)) AS (feature_no, entry)")
-        .select("id", "feature_no", "entry.*")
+        skewed_join(binned.join(of_rows, "id"), broadcast_if_small(patterns), "bins")
+        .selectExpr("*", "posexplode(bins) AS (feature_no, bin_no)")
+        .selectExpr("id", "feature_no", "bin_no", f"{weight} AS weight")
     )
 
 
+def _fit_patterns(patterns: np.ndarray, sample_bins: np.ndarray, sample_predictions: np.ndarray) -> np.ndarray:
+    """Per pattern of bins and feature: the weight if the row's own prediction is 0, and what each unit of it adds."""
+    n_features = patterns.shape[1]
+    is_same = np.ones((len(patterns), n_features, len(sample_bins) + 1))
+    is_same[:, :, 1:] = patterns[:, :, None] == np.ascontiguousarray(sample_bins.T)
+    closeness = np.exp((is_same.sum(axis=1) - n_features) / (2 * KERNEL_WIDTH_PER_ROOT_FEATURE**2 * n_features))
+    outcomes = np.column_stack([np.append(0, sample_predictions), np.arange(len(sample_bins) + 1) == 0])
+    return surrogate_weights(is_same.mT, outcomes, closeness)
+
+
 def _predict_together(predict: Predictor, *tables: DataFrame) -> list[DataFrame]:
     """The predictions for each table, from a single use of the model."""
     tagged = (table.selectExpr(f"struct({i} AS part, id) AS id", "features") for i, table in enumerate(tables))
