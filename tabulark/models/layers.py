@@ -112,11 +112,3 @@ class ConvolutionAndPool:
         for row, column in _POOL_CORNERS:
             padded[:, :, row::2, column::2] = blocks[:, :, row, column]
         return padded[:, :, 1:-1, 1:-1]
-
-
-def keep_scratch_memory() -> None:
-    """Stop glibc from handing the layers' scratch arrays back to the system, which costs a third of the time.
-
-    It raises its limit for that to the size of the largest block freed so far, up to 32 MiB.
-    """
-    np.empty(31 << 20, np.uint8)

@@ -1,7 +1,8 @@
 """Update rules with their published default settings.
 
 A rule takes the gradient, two running averages that it updates in place, and the number of the step from 1. It returns
-the direction that the learning rate then scales.
+the direction that the learning rate then scales. Where one step stands for `pace` steps, because as many workers take
+theirs at once, the long memory of squared gradients fades that much faster (Malladi et al., 2022).
 """
 
 import numpy as np
@@ -14,41 +15,41 @@ def _follow(average: np.ndarray, value: np.ndarray, decay: float) -> np.ndarray:
     return average
 
 
-def _sgd(gradient, _first, _second, _step):
+def _sgd(gradient, _first, _second, _step, _pace=1):
     return gradient
 
 
-def _rmsprop(gradient, _first, second, _step):
+def _rmsprop(gradient, _first, second, _step, _pace=1):
     return gradient / (np.sqrt(_follow(second, gradient**2, 0.99)) + _EPSILON)
 
 
-def _adagrad(gradient, _first, second, _step):
+def _adagrad(gradient, _first, second, _step, _pace=1):
     second += gradient**2
     return gradient / (np.sqrt(second) + 1e-10)
 
 
-def _adadelta(gradient, first, second, _step):
+def _adadelta(gradient, first, second, _step, _pace=1):
     direction = gradient * np.sqrt((first + 1e-6) / (_follow(second, gradient**2, 0.9) + 1e-6))
     _follow(first, direction**2, 0.9)
     return direction
 
 
-def _typical_size(gradient, second, step):
-    return np.sqrt(_follow(second, gradient**2, _DECAY) / (1 - _DECAY**step)) + _EPSILON
+def _typical_size(gradient, second, step, pace):
+    return np.sqrt(_follow(second, gradient**2, _DECAY**pace) / (1 - _DECAY ** (step * pace))) + _EPSILON
 
 
-def _adam(gradient, first, second, step):
-    return _follow(first, gradient, _MOMENTUM) / (1 - _MOMENTUM**step) / _typical_size(gradient, second, step)
+def _adam(gradient, first, second, step, pace=1):
+    return _follow(first, gradient, _MOMENTUM) / (1 - _MOMENTUM**step) / _typical_size(gradient, second, step, pace)
 
 
-def _adamax(gradient, first, second, step):
-    np.maximum(_DECAY * second, np.abs(gradient) + _EPSILON, out=second)
+def _adamax(gradient, first, second, step, pace=1):
+    np.maximum(_DECAY**pace * second, np.abs(gradient) + _EPSILON, out=second)
     return _follow(first, gradient, _MOMENTUM) / (1 - _MOMENTUM**step) / second
 
 
-def _nadam(gradient, first, second, step):
+def _nadam(gradient, first, second, step, pace=1):
     ahead = _MOMENTUM * _follow(first, gradient, _MOMENTUM) / (1 - _MOMENTUM ** (step + 1))
-    return (ahead + (1 - _MOMENTUM) * gradient / (1 - _MOMENTUM**step)) / _typical_size(gradient, second, step)
+    return (ahead + (1 - _MOMENTUM) * gradient / (1 - _MOMENTUM**step)) / _typical_size(gradient, second, step, pace)
 
 
 OPTIMIZERS = {

@@ -7,6 +7,7 @@ from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
 FAN_IN = 32
@@ -15,33 +16,30 @@ T = TypeVar("T")
 
 
 def reduce_partitions(
-    df: DataFrame,
-    summarize: Callable[[pa.RecordBatch], T],
-    merge: Callable[[T, T], T],
-    empty: T,
-    whole_partitions: bool = False,
+    df: DataFrame, summarize: Callable[[pa.RecordBatch], T], merge: Callable[[T, T], T], empty: T
 ) -> T:
     """Summarise every Arrow batch and merge the summaries; `empty` is the result without rows.
 
     Each task merges its own batches, and the tasks' results meet in a tree, so no process receives more than about
-    `FAN_IN` of them. With `whole_partitions`, for partitions whose size the caller has bounded, `summarize` gets all
-    rows of a task at once. Summaries may only hold built-in and NumPy values.
+    `FAN_IN` of them. Summaries may only hold built-in and NumPy values.
     """
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (batch for batch in batches if len(batch))
         if (first := next(batches, None)) is None:
             return
-        if whole_partitions:
-            first = pa.concat_batches([first, *batches])
         yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, map(summarize, batches), summarize(first)))]})
 
     partials = df.mapInArrow(summarize_partition, "summary binary")
-    n_partitions = partials.rdd.getNumPartitions()
-    if n_partitions <= FAN_IN:
+    if partials.rdd.getNumPartitions() <= FAN_IN:
         return reduce(merge, map(pickle.loads, partials.toArrow()["summary"].to_pylist()), empty)
-    summaries = partials.rdd.map(lambda row: pickle.loads(row.summary))
-    return summaries.treeAggregate(empty, merge, merge, depth=math.ceil(math.log(n_partitions, FAN_IN)))
+    return merge_in_tree(partials.rdd.map(lambda row: pickle.loads(row.summary)), merge, empty)
+
+
+def merge_in_tree(summaries: RDD, merge: Callable[[T, T], T], empty: T) -> T:
+    """Merge the tasks' summaries in as many levels as it takes for no process to receive more than about `FAN_IN`."""
+    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), FAN_IN))
+    return summaries.treeAggregate(empty, merge, merge, depth)
 
 
 def merge_by_key(merge: Callable[[T, T], T]) -> Callable[[dict, dict], dict]:
@@ -51,13 +49,3 @@ def merge_by_key(merge: Callable[[T, T], T]) -> Callable[[dict, dict], dict]:
         return left | {key: merge(left[key], value) if key in left else value for key, value in right.items()}
 
     return merge_dictionaries
-
-
-def thin_copies(df: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch. A stream's `dropDuplicates` has no such step before its shuffle."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return df.mapInArrow(distinct, df.schema)
