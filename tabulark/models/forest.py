@@ -1,12 +1,13 @@
 """Random forests of unlimited depth over rows given as a unique integer `id`, `features` and a numeric `target`.
 
 MLlib stops at depth 30, runs jobs for every level and holds all nodes in one process, which rules out fully grown
-trees on large tables. Here `trunks` cuts the table into plots, tasks grow the `trees` on them, and the model is a
-table that is never collected. A 0/1 target makes a classifier whose prediction is a probability.
+trees on large tables. Here `trunks` splits each tree until its nodes fit a task, tasks grow the rest of the `trees`,
+and those branches are a table that is never collected. A 0/1 target makes a classifier that predicts a probability.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +15,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.functions.arrow import to_lists, to_matrix
-from tabulark.models.trees import TreeRules, Trees
-from tabulark.models.trunks import GROVES, PLOT_ROWS, Trunks
+from tabulark.functions.arrow import in_slices, to_lists, to_matrix
+from tabulark.models.trees import LEAF, TreeRules, Trees
+from tabulark.models.trunks import NO_PLOT, TASK_ROWS, Grove, grow_trunks
 from tabulark.operators.tiles import TileSize, score_in_tiles
 from tabulark.runtime import local_frame
 from tabulark.sources.tables import Output
 
 _BRANCHES_PER_ROW_GROUP = 8
 _BRANCH_SCHEMA = (
-    "plot int, tree_nos array<bigint>, gains array<array<double>>, "
+    "bucket bigint, tree_nos array<bigint>, gains array<array<double>>, "
     "tree array<bigint>, depth array<bigint>, rows array<bigint>, value array<double>, "
     "feature array<bigint>, threshold array<double>, gain array<double>, left array<bigint>"
 )
+_VOTES = "totals array<double>, votes array<double>"
+_SCORING_TILE = TileSize(queries=30_000, candidates=1)
 
 
 @dataclass(frozen=True)
@@ -39,136 +42,169 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """A forest that is stored in a folder: its `trunks`, and as `branches` the parts of a few trees on each plot."""
+    """A forest that is stored in a folder: its `trunks`, and as `branches` what grew from them on each plot."""
 
-    trunks: Trunks
+    groves: Sequence[Grove]
     branches: DataFrame
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, settings: ForestSettings, output: Output, seed: int = 0, plot_rows: int = PLOT_ROWS
+        cls, rows: DataFrame, settings: ForestSettings, output: Output, seed: int = 0, task_rows: int = TASK_ROWS
     ) -> "Forest | None":
-        """Grow and store a forest; None without rows. The same rows and seed always give the same forest."""
+        """Grow and store a forest; None without rows. The same rows and arguments always give the same forest."""
         if not (n_rows := rows.count()):
             return None
-        trunks = Trunks.grow(rows, n_rows, settings.rules, plot_rows, seed)
-
-        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            plot = pa.Table.from_batches(list(batches))
-            n_features = len(plot["features"][0])
-            for tree_nos, trees in trunks.finish(plot, settings.n_trees, settings.rules, seed):
-                about = {"plot": [plot["plot"][0]], "tree_nos": [tree_nos], "gains": [list(trees.gains(n_features))]}
-                yield pa.record_batch(about | _as_row(trees))
-
-        trunk_row = pa.table({"n_plots": [trunks.n_plots], **_as_row(trunks.trees)})
-        output.write("trunks", rows.sparkSession.createDataFrame(trunk_row))
-        branches = trunks.by_plot(rows).applyInArrow(grow, _BRANCH_SCHEMA)
-        return cls(trunks, output.write("branches", branches, _BRANCHES_PER_ROW_GROUP))
+        groves = grow_trunks(rows, n_rows, settings.n_trees, settings.rules, task_rows, seed)
+        trunks = [{"first_tree": [g.first_tree], "plots": [g.plots], **_as_row(g.trunks)} for g in groves]
+        output.write("trunks", rows.sparkSession.createDataFrame(pa.concat_tables(map(pa.table, trunks))), 1)
+        branches = reduce(DataFrame.union, (_branches(grove, rows, settings.rules, seed) for grove in groves))
+        return cls(groves, output.write("branches", branches, _BRANCHES_PER_ROW_GROUP))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Forest":
         """The forest that `fit` stored in `folder`."""
-        row = spark.read.parquet(f"{folder}/trunks").toArrow()
-        trunks = Trunks(_from_row(row, 0), row["n_plots"][0].values.to_numpy())
-        return cls(trunks, spark.read.parquet(f"{folder}/branches"))
+        table = spark.read.parquet(f"{folder}/trunks").toArrow().sort_by("first_tree")
+        groves = [
+            Grove.of(spark, first_tree, _from_row(table, row), table["plots"][row].values.to_numpy())
+            for row, first_tree in enumerate(table["first_tree"].to_pylist())
+        ]
+        return cls(groves, spark.read.parquet(f"{folder}/branches"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """`id` and the trees' mean `prediction` for rows with a unique `id` of any type and `features`."""
-        queries = self.trunks.route(rows.select("id", "features"), F.xxhash64("features"))
-        votes = score_in_tiles(
-            queries.selectExpr("bigint(plot) AS bucket", "id", "features"),
-            self.branches.selectExpr("bigint(plot) AS bucket", "tree_nos[0] AS id", *Trees._fields),
+        rows = rows.select("id", "features")
+        routed = (grove.route(rows).select(_bucket(grove, F.col("plot")), "id", "features") for grove in self.groves)
+        of_branches = score_in_tiles(
+            reduce(DataFrame.union, routed).toDF("bucket", "id", "features"),
+            self.branches.selectExpr("bucket", "tree_nos[0] AS id", *Trees._fields),
             _vote,
-            f"id {rows.schema['id'].dataType.simpleString()}, total double, votes bigint",
-            TileSize(queries=PLOT_ROWS, candidates=1),
+            f"id {rows.schema['id'].dataType.simpleString()}, {_VOTES}",
+            _SCORING_TILE,
         )
-        return votes.groupBy("id").agg(F.expr("sum(total) / sum(votes) AS prediction"))
+        whole = [ForestSettings(self.groves[-1].first_tree + self.groves[-1].trunks.count)]
+        of_trunks = (votes for grove in self.groves for votes in _votes_of_trunks(grove, rows, whole))
+        return _mean_votes([of_branches, *of_trunks], ["id"], 1).selectExpr("id", "predictions[0] AS prediction")
 
     def feature_shares(self, n_features: int) -> np.ndarray:
         """For each tree that splits, the share of its decrease in impurity that it owes to each feature."""
+        gains = np.concatenate([grove.trunks.gains(n_features) for grove in self.groves])
         per_tree_and_feature = (
             self.branches.selectExpr("inline(arrays_zip(tree_nos, gains))")
             .selectExpr("tree_nos AS tree_no", "posexplode(gains) AS (feature, gain)")
             .groupBy("tree_no", "feature")
             .sum("gain")
         )
-        gains = np.array([gain for *_, gain in sorted(per_tree_and_feature.collect())]).reshape(-1, n_features)
-        gains += self.trunks.trees.gains(n_features)[np.arange(len(gains)) % GROVES]
+        for tree_no, feature, gain in per_tree_and_feature.collect():
+            gains[tree_no, feature] += gain
         gains = gains[gains.any(axis=1)]
         return gains / gains.sum(axis=1, keepdims=True)
 
 
 def held_out_predictions(
-    rows: DataFrame, is_test: Column, candidates: Sequence[ForestSettings], seed: int = 0, plot_rows: int = PLOT_ROWS
+    rows: DataFrame, is_test: Column, candidates: Sequence[ForestSettings], seed: int = 0, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """For each test row its `id`, `target` and `predictions`, one per candidate, by forests of the other rows.
 
-    Test rows travel to the plots, so no tree ever leaves the task that grew it. Without training rows the result is
-    empty.
+    Test rows travel to the plots, so no branch ever leaves the task that grew it. Candidates that differ only in when
+    they stop share their trees: a smaller forest is the start of a larger one, and a tree that stops earlier is the top
+    of one that goes on. Without training rows the result is empty.
     """
-    training = rows.where(~is_test)
+    marked = rows.select("id", "features", "target", is_test.alias("is_test"))
+    training, tested = marked.where("NOT is_test"), marked.where("is_test").drop("is_test")
     if not (n_rows := training.count()):
         return local_frame(rows.sparkSession, [], "id bigint, target double, predictions array<double>")
-    trunks = Trunks.grow(training, n_rows, _strictest([settings.rules for settings in candidates]), plot_rows, seed)
+    parts = []
+    for kind in dict.fromkeys(_unstopped(settings.rules) for settings in candidates):
+        # Candidates of another kind keep their place, but have no tree.
+        family = [own if _unstopped(own.rules) == kind else replace(own, n_trees=0) for own in candidates]
+        rules = _laxest([own.rules for own in family if own.n_trees])
+        for grove in grow_trunks(training, n_rows, max(own.n_trees for own in family), rules, task_rows, seed):
+            parts += [_votes_of_plots(grove, marked, family, rules, seed), *_votes_of_trunks(grove, tested, family)]
+    return _mean_votes(parts, ["id", "target"], len(candidates))
 
-    def grow_and_vote(plot: pa.Table) -> pa.Table:
-        train = plot.filter(pc.invert(plot["is_test"]))
-        test = plot.filter(plot["is_test"])
-        if not len(train) or not len(test):
-            return pa.table({})
-        totals, votes = _votes_of_candidates(trunks, train, to_matrix(test["features"]), candidates, seed)
-        columns = [test["id"], test["target"], to_lists(totals), to_lists(votes)]
-        return pa.table(columns, ["id", "target", "totals", "votes"])
 
-    plots = trunks.by_plot(rows.select("id", "features", "target", is_test.alias("is_test")))
-    votes = plots.applyInArrow(grow_and_vote, "id bigint, target double, totals array<double>, votes array<double>")
-    means = ", ".join(f"sum(totals[{i}]) / sum(votes[{i}])" for i in range(len(candidates)))
-    return votes.groupBy("id", "target").agg(F.expr(f"array({means}) AS predictions"))
+def _bucket(grove: Grove, plot: Column | int) -> Column | int:
+    """A number for the plot that no plot of another grove has."""
+    return plot + (grove.first_tree + 1 << 32)
+
+
+def _branches(grove: Grove, rows: DataFrame, rules: TreeRules, seed: int) -> DataFrame:
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plot = pa.Table.from_batches(list(batches))
+        bucket, n_features = _bucket(grove, plot["plot"][0].as_py()), len(plot["features"][0])
+        for _, tree_nos, trees in grove.finish(plot, rules, seed):
+            about = {"bucket": [bucket], "tree_nos": [tree_nos], "gains": [list(trees.gains(n_features))]}
+            yield pa.record_batch(about | _as_row(trees))
+
+    return grove.by_plot(rows, F.col("id"), seed).applyInArrow(grow, _BRANCH_SCHEMA)
 
 
 def _vote(queries: pa.Table, branches: pa.Table) -> pa.Table:
     features = to_matrix(queries["features"])
-    total, votes = np.zeros(len(queries)), 0
+    totals, votes = np.zeros((2, len(queries), 1))
     for row in range(len(branches)):
         trees = _from_row(branches, row)
-        total += trees.value[trees.leaves(features)].sum(axis=1)
+        totals[:, 0] += trees.value[trees.leaves(features)].sum(axis=1)
         votes += trees.count
-    return pa.table({"id": queries["id"], "total": total, "votes": np.full(len(queries), votes)})
+    return pa.table({"id": queries["id"], "totals": to_lists(totals), "votes": to_lists(votes)})
 
 
-def _votes_of_candidates(
-    trunks: Trunks, plot: pa.Table, features: np.ndarray, candidates: Sequence[ForestSettings], seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per test row and candidate, the summed predictions of the plot's trees and their number.
+def _votes_of_plots(
+    grove: Grove, rows: DataFrame, candidates: Sequence[ForestSettings], rules: TreeRules, seed: int
+) -> DataFrame:
+    """Per plot and test row, and for each candidate, the summed predictions of the plot's trees and their number."""
+    rule_sets = {settings.rules for settings in candidates if settings.n_trees}
 
-    Candidates with the same leaf size share their trees: a smaller forest is the start of a larger one, and a tree
-    that stops earlier is the top of one that goes on.
-    """
-    totals, votes = np.zeros((2, len(features), len(candidates)))
-    for min_leaf_rows in {settings.rules.min_leaf_rows for settings in candidates}:
-        family = {i: settings for i, settings in enumerate(candidates) if settings.rules.min_leaf_rows == min_leaf_rows}
-        n_trees = max(settings.n_trees for settings in family.values())
-        rule_sets = list({settings.rules for settings in family.values()})
-        for tree_nos, trees in trunks.finish(plot, n_trees, _laxest(rule_sets), seed):
-            leaves = trees.leaves(features)
-            predictions = {rules: trees.values_under(rules)[leaves] for rules in rule_sets}
-            for i, settings in family.items():
-                takes_part = tree_nos < settings.n_trees
-                totals[:, i] += predictions[settings.rules] @ takes_part
-                votes[:, i] += takes_part.sum()
-    return totals, votes
-
-
-def _strictest(rule_sets: Sequence[TreeRules]) -> TreeRules:
-    """Rules that make only splits which all of `rule_sets` allow."""
-    if len({rules.features_per_split for rules in rule_sets}) > 1:
-        raise ValueError("forests that are grown together must try the same number of features per split")
-    return TreeRules(
-        rule_sets[0].features_per_split,
-        max(rules.min_leaf_rows for rules in rule_sets),
-        max(rules.min_split_rows for rules in rule_sets),
-        min((rules.max_depth for rules in rule_sets if rules.max_depth is not None), default=None),
-    )
+    def grow_and_vote(plot: pa.Table) -> pa.Table:
+        train, test = plot.filter(pc.invert(plot["is_test"])), plot.filter(plot["is_test"])
+        if not len(train) or not len(test):
+            return pa.table({})
+        totals, votes = np.zeros((2, len(test), len(candidates)))
+        from_trunks = {own: grove.trunks.values_under(own) for own in rule_sets}
+        for nodes, tree_nos, trees in grove.finish(train, rules, seed):
+            leaves, predictions = trees.leaves(to_matrix(test["features"])), {}
+            for own in rule_sets:
+                # Rules that stop within the trunk hand the value of that place down to the branch.
+                roots = from_trunks[own][nodes] if trees.depth[0] else trees.value[: len(nodes)]
+                grafted = trees._replace(value=np.r_[roots, trees.value[len(nodes) :]])
+                predictions[own] = grafted.values_under(own)[leaves]
+            for i, settings in enumerate(candidates):
+                if (takes_part := tree_nos < settings.n_trees).any():
+                    totals[:, i] += (predictions[settings.rules] * takes_part).sum(axis=1)
+                    votes[:, i] += takes_part.sum()
+        columns = [test["id"], test["target"], to_lists(totals), to_lists(votes)]
+        return pa.table(columns, ["id", "target", "totals", "votes"])
+
+    plots = grove.by_plot(rows, F.when(~F.col("is_test"), F.col("id")), seed)
+    return plots.applyInArrow(grow_and_vote, f"id bigint, target double, {_VOTES}")
+
+
+def _votes_of_trunks(grove: Grove, rows: DataFrame, candidates: Sequence[ForestSettings]) -> Iterator[DataFrame]:
+    """The same from the leaves that end within the trunks, if there are any."""
+
+    def vote(features: pa.Array) -> pa.Array:
+        trunks = grove.trunks
+        leaves = trunks.leaves(to_matrix(features))
+        ends_here, tree_nos = grove.plots[leaves] == NO_PLOT, grove.first_tree + np.arange(trunks.count)
+        totals, votes = np.zeros((2, len(leaves), len(candidates)))
+        for i, settings in enumerate(candidates):
+            if (counted := ends_here & (tree_nos < settings.n_trees)).any():
+                totals[:, i] = (trunks.values_under(settings.rules)[leaves] * counted).sum(axis=1)
+                votes[:, i] = counted.sum(axis=1)
+        return pa.StructArray.from_arrays([to_lists(totals), to_lists(votes)], ["totals", "votes"])
+
+    if ((grove.trunks.left == LEAF) & (grove.plots == NO_PLOT)).any():
+        voted = rows.withColumn("ballot", in_slices(vote, _VOTES, "features", rows=2_000))
+        yield voted.select("*", "ballot.*").drop("features", "ballot")
+
+
+def _mean_votes(parts: Sequence[DataFrame], keys: Sequence[str], n_candidates: int) -> DataFrame:
+    means = ", ".join(f"sum(totals[{i}]) / sum(votes[{i}])" for i in range(n_candidates))
+    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(F.expr(f"array({means}) AS predictions"))
+
+
+def _unstopped(rules: TreeRules) -> TreeRules:
+    return TreeRules(rules.features_per_split, rules.min_leaf_rows)
 
 
 def _laxest(rule_sets: Sequence[TreeRules]) -> TreeRules:

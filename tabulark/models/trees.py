@@ -8,6 +8,24 @@ import numpy as np
 
 LEAF = -1
 
+# The chances that a bootstrap sample of many rows draws a given row at most 0, 1, 2, ... times.
+_DRAW_CHANCES = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
+# The increment and the two multipliers of the SplitMix64 generator.
+_SPLIT_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
+
+def bootstrap_weights(tree_nos: np.ndarray, ids: np.ndarray, seed: int) -> np.ndarray:
+    """How often each tree draws each row. It is a hash of seed, tree and id, so every task and retry agrees."""
+
+    def mixed(values: np.ndarray) -> np.ndarray:
+        for factor in _SPLIT_MIX:
+            values = values * np.uint64(factor)
+            values ^= values >> 31
+        return values
+
+    hashes = mixed(mixed((tree_nos + (seed + 1 << 32)).astype(np.uint64))[:, None] + ids.astype(np.uint64))
+    return np.searchsorted(_DRAW_CHANCES, hashes / 2.0**64)
+
 
 @dataclass(frozen=True)
 class TreeRules:
@@ -25,7 +43,7 @@ class TreeRules:
 
 
 class Trees(NamedTuple):
-    """The nodes of several trees, level by level. The roots come first, and a right child follows its left one."""
+    """The nodes of several trees, each after its parent. Roots come first, and a right child follows its left one."""
 
     tree: np.ndarray
     depth: np.ndarray
@@ -39,8 +57,18 @@ class Trees(NamedTuple):
     @classmethod
     def bare_roots(cls, count: int) -> "Trees":
         """Trees that have not seen a row or made a split."""
-        none, zero = np.zeros(count, int), np.zeros(count)
-        return cls(np.arange(count), none, none, zero, none, zero, zero, np.full(count, LEAF))
+        blanks = (np.zeros(count, kind) for kind in (int, int, float, int, float, float))
+        return cls(np.arange(count), *blanks, np.full(count, LEAF))
+
+    def split(self, nodes: np.ndarray, *splits: np.ndarray) -> "Trees":
+        """With two new leaves below each of `nodes`, given feature, threshold, gain and their rows and values."""
+        feature, threshold, gain, rows, value = splits
+        new = {"tree": self.tree[nodes].repeat(2), "depth": self.depth[nodes].repeat(2) + 1}
+        children = self.bare_roots(2 * len(nodes))._replace(**new, rows=rows.ravel(), value=value.ravel())
+        grown = Trees(*map(np.concatenate, zip(self, children)))
+        grown.feature[nodes], grown.threshold[nodes], grown.gain[nodes] = feature, threshold, gain
+        grown.left[nodes] = len(self.tree) + 2 * np.arange(len(nodes))
+        return grown
 
     @property
     def count(self) -> int:
@@ -125,12 +153,10 @@ class TreeGrower:
         ranks = [np.unique(column, return_inverse=True)[1] for column in features.T]
         self.ranks = np.concatenate(ranks).astype(np.uint32)
 
-    def grow(self, count: int, rules: TreeRules, depth: int = 0) -> Trees:
-        """`count` trees whose roots lie at `depth`."""
-        n = len(self.target)
-        draws = np.stack([np.bincount(self.random.integers(n, size=n), minlength=n) for _ in range(count)])
+    def grow(self, draws: np.ndarray, rules: TreeRules, depth: int = 0) -> Trees:
+        """A tree for each row of `draws`, which says how often it draws each row. The roots lie at `depth`."""
         level = _Level(np.count_nonzero(draws, axis=1), np.nonzero(draws)[1], draws[draws > 0].astype(float))
-        tree, levels, n_nodes = np.arange(count), [], 0
+        tree, levels, n_nodes = np.arange(len(draws)), [], 0
         while len(tree):
             target, starts = self.target[level.row], level.starts
             low = np.minimum.reduceat(target, starts)

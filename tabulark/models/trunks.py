@@ -1,87 +1,127 @@
-"""How a forest's work is spread over the cluster.
+"""How a forest's work is spread over the cluster (Panda et al., "PLANET", 2009).
 
-The trees are dealt into a few groves. The trees of a grove share a trunk: their first splits, found on a bounded
-sample, which cut the table into plots that fit a task. Spark shuffles every row to its plot in every grove, and each
-task finishes its grove's trees on its plot (Gieseke and Igel, "Training big random forests with little resources",
-2018). A leaf of the trunk that stays too large, such as a mass of identical rows, is dealt into several plots.
+A tree's trunk is the part whose nodes hold too many rows for one task. It is grown a level per pass, from histograms
+over all rows of each node. Every node that fits is then finished in one task, with exact splits: Spark shuffles the
+node's rows to its plot. A large node that cannot be split, such as a mass of identical rows, is a leaf of the trunk and
+its rows go nowhere.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.functions.arrow import to_lists, to_matrix
-from tabulark.models.trees import LEAF, TreeGrower, TreeRules, Trees
-from tabulark.operators.ranking import repeatable_sample
-from tabulark.runtime import parallelism
+from tabulark.functions.arrow import in_slices, to_matrix
+from tabulark.models.histogram_splits import best_splits, feature_extents
+from tabulark.models.trees import LEAF, TreeGrower, TreeRules, Trees, bootstrap_weights
+from tabulark.runtime import MAX_BROADCAST_BYTES, parallelism
 
-GROVES = 8
-PLOT_ROWS = 30_000
-MAX_SAMPLE_ROWS = 131_072
+TASK_ROWS = 100_000
+NO_PLOT = -1
 
-_SAMPLED_ROWS_PER_PLOT = 4_096
-_MIN_SAMPLED_ROWS_TO_SPLIT = 32
+# Roots that fit a task all need the same rows, so they share this many plots instead of getting one each.
+_ROOT_PLOTS = 8
+_PLOTS_PER_GROVE = 20_000
 _ROWS_PER_GROWTH_STEP = 100_000
-_MAX_TASKS_PER_CORE = 64
-# The share of the rows that occur in a bootstrap sample of them.
-_BOOTSTRAP_SHARE = 1 - 1 / math.e
+_MAX_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
-class Trunks:
-    """One tree per grove, and for each node the number of plots that it is dealt into (0 unless it is a leaf)."""
+class Grove:
+    """The trunks of consecutive trees from `first_tree` on, few enough to broadcast.
 
-    trees: Trees
-    n_plots: np.ndarray
+    `shared` holds the fields of their `Trees` and then each node's plot: `NO_PLOT` unless a task is to finish it.
+    """
+
+    first_tree: int
+    shared: Broadcast
 
     @classmethod
-    def grow(cls, rows: DataFrame, n_rows: int, rules: TreeRules, plot_rows: int, seed: int) -> "Trunks":
-        """Trunks whose plots hold about `plot_rows` of the `n_rows` rows or fewer."""
-        if n_rows <= plot_rows:
-            return cls(Trees.bare_roots(GROVES), np.ones(GROVES, int))
-        size = min(MAX_SAMPLE_ROWS, math.ceil(n_rows / plot_rows) * _SAMPLED_ROWS_PER_PLOT)
-        sample = repeatable_sample(rows, n_rows, size, seed).toArrow()
-        sampled_per_plot = len(sample) * _BOOTSTRAP_SHARE * plot_rows / n_rows
-        min_split_rows = max(math.ceil(sampled_per_plot), _MIN_SAMPLED_ROWS_TO_SPLIT, rules.min_split_rows)
-        trees = _grower(sample, [seed]).grow(GROVES, replace(rules, min_split_rows=min_split_rows))
-        n_plots = np.where(trees.left == LEAF, np.ceil(trees.rows / sampled_per_plot), 0).astype(int)
-        return cls(trees._replace(gain=trees.gain * n_rows / len(sample)), n_plots)
-
-    def route(self, rows: DataFrame, lot: Column) -> DataFrame:
-        """Each row once per grove, with its `plot`. The hash `lot` picks among the plots of one leaf."""
-        if self.n_plots.sum() == GROVES:
-            return rows.withColumn("plot", F.expr(f"explode(sequence(0, {GROVES - 1}))"))
-        first_plots = np.cumsum(self.n_plots) - self.n_plots
-
-        @F.arrow_udf("array<int>")
-        def plots(features: pa.Array, lots: pa.Array) -> pa.Array:
-            leaves = self.trees.leaves(to_matrix(features))
-            lot_per_grove = lots.to_numpy()[:, None] >> (3 * np.arange(GROVES))
-            return to_lists((first_plots[leaves] + lot_per_grove % self.n_plots[leaves]).astype(np.int32))
-
-        return rows.withColumn("plot", F.explode(plots("features", lot)))
-
-    def by_plot(self, rows: DataFrame) -> GroupedData:
-        """The rows grouped by `plot`, with the plots dealt evenly to the tasks."""
-        tasks = min(int(self.n_plots.sum()), _MAX_TASKS_PER_CORE * parallelism(rows))
-        return self.route(rows, F.xxhash64("id")).repartitionById(tasks, "plot").groupBy("plot")
-
-    def finish(self, plot: pa.Table, n_trees: int, rules: TreeRules, seed: int) -> Iterator[tuple[np.ndarray, Trees]]:
-        """Grow a plot's part of the trees of its grove, a few at a time, with their numbers in the forest."""
-        number = plot["plot"][0].as_py()
-        leaf = np.searchsorted(np.cumsum(self.n_plots), number, side="right")
-        grower = _grower(plot.sort_by("id"), [seed, number + 1])
-        tree_nos = np.arange(self.trees.tree[leaf], n_trees, GROVES)
-        step = math.ceil(_ROWS_PER_GROWTH_STEP / len(plot))
-        for start in range(0, len(tree_nos), step):
-            batch = tree_nos[start : start + step]
-            yield batch, grower.grow(len(batch), rules, self.trees.depth[leaf])
-
-
-def _grower(rows: pa.Table, seed: list[int]) -> TreeGrower:
-    return TreeGrower(to_matrix(rows["features"]), rows["target"].to_numpy(), np.random.default_rng(seed))
+    def of(cls, spark: SparkSession, first_tree: int, trunks: Trees, plots: np.ndarray) -> "Grove":
+        return cls(first_tree, spark.sparkContext.broadcast((*trunks, plots)))
+
+    @property
+    def trunks(self) -> Trees:
+        return Trees(*self.shared.value[:-1])
+
+    @property
+    def plots(self) -> np.ndarray:
+        return self.shared.value[-1]
+
+    def route(self, rows: DataFrame, drawn_as: Column | None = None, seed: int = 0) -> DataFrame:
+        """Each row once for every `plot` that it reaches. With an id in `drawn_as`, only in the trees that drew it."""
+        if (self.plots != NO_PLOT).all():
+            return rows.withColumn("plot", F.expr(f"explode(sequence(0, {self.plots.max()}))"))
+
+        def reached(features: pa.Array, ids: pa.Array) -> pa.Array:
+            plots = self.plots[self.trunks.leaves(to_matrix(features))]
+            weights = bootstrap_weights(self.first_tree + np.arange(plots.shape[1]), ids.fill_null(0).to_numpy(), seed)
+            goes = (plots != NO_PLOT) & ((weights.T > 0) | ids.is_null().to_numpy(zero_copy_only=False)[:, None])
+            offsets = np.r_[0, np.cumsum(goes.sum(axis=1))].astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, plots[goes].astype(np.int32))
+
+        ids = F.lit(drawn_as).cast("bigint")
+        routed = rows.withColumn("plot", in_slices(reached, "array<int>", "features", ids, rows=2_000))
+        return routed.withColumn("plot", F.explode("plot"))
+
+    def by_plot(self, rows: DataFrame, drawn_as: Column, seed: int) -> GroupedData:
+        """The routed rows grouped by `plot`, with the plots dealt evenly to the tasks."""
+        by_size = self.trunks.rows[self.plots != NO_PLOT].sum() // TASK_ROWS
+        tasks = max(min(self.plots.max() + 1, _MAX_TASKS_PER_CORE * parallelism(rows)), by_size, 1)
+        return self.route(rows, drawn_as, seed).repartitionById(int(tasks), "plot").groupBy("plot")
+
+    def finish(self, plot: pa.Table, rules: TreeRules, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, Trees]]:
+        """Grow a plot's nodes to the end, a few at a time: the nodes, their trees' numbers, and what grew from them."""
+        plot, trunks = plot.sort_by("id"), self.trunks
+        number, ids = plot["plot"][0].as_py(), plot["id"].to_numpy()
+        random = np.random.default_rng([seed, self.first_tree, number])
+        grower = TreeGrower(to_matrix(plot["features"]), plot["target"].to_numpy(), random)
+        own, step = np.flatnonzero(self.plots == number), math.ceil(_ROWS_PER_GROWTH_STEP / len(plot))
+        for nodes in np.split(own, range(step, len(own), step)):
+            tree_nos = self.first_tree + trunks.tree[nodes]
+            weights = bootstrap_weights(tree_nos, ids, seed)
+            # A tree that drew none of a handful of rows takes them all.
+            weights[~weights.any(axis=1)] = 1
+            yield nodes, tree_nos, grower.grow(weights, rules, trunks.depth[nodes[0]])
+
+
+def grow_trunks(rows: DataFrame, n_rows: int, n_trees: int, rules: TreeRules, task_rows: int, seed: int) -> list[Grove]:
+    """Split every tree's nodes until they hold at most `task_rows` of the `n_rows` rows or cannot be split."""
+    if n_rows <= task_rows:
+        return [Grove.of(rows.sparkSession, 0, Trees.bare_roots(n_trees), np.arange(n_trees) % _ROOT_PLOTS)]
+    extents = feature_extents(rows)
+    step, groves = max(_PLOTS_PER_GROVE * task_rows // n_rows, 1), []
+    for first in range(0, n_trees, step):
+        trunks = _split_large_nodes(rows, range(first, min(first + step, n_trees)), extents, rules, task_rows, seed)
+        fits = (trunks.left == LEAF) & (trunks.rows <= task_rows)
+        groves.append(Grove.of(rows.sparkSession, first, trunks, np.where(fits, np.cumsum(fits) - 1, NO_PLOT)))
+    return groves
+
+
+def _split_large_nodes(
+    rows: DataFrame, tree_nos: range, extents: np.ndarray, rules: TreeRules, task_rows: int, seed: int
+) -> Trees:
+    """A node's histograms span its parent's extents. If they show no split, it gets one more pass with its own."""
+    trunks = Trees.bare_roots(len(tree_nos))
+    large, grids = np.arange(len(tree_nos)), np.repeat(extents[None], len(tree_nos), axis=0)
+    while len(large):
+        if sum(part.nbytes for part in (*trunks, grids)) > MAX_BROADCAST_BYTES:
+            raise ValueError(f"the trunks are too large to send to every task; allow more than {task_rows:,} task rows")
+        found = best_splits(rows, tree_nos, trunks, large, grids, rules, seed)
+        nodes = large[found.slot]
+        trunks.rows[nodes], trunks.value[nodes] = found.rows, found.value
+        may_split = found.is_mixed & (found.rows > task_rows) & rules.may_split(found.rows, trunks.depth[nodes])
+        splits = may_split & (found.gain >= 0)
+        retries = may_split & ~splits & (found.extents != grids[found.slot]).any(axis=(1, 2))
+        children = len(trunks.tree) + np.arange(2 * splits.sum())
+        chosen = (part[splits] for part in (found.feature, found.threshold, found.gain, found.sizes, found.means))
+        trunks = trunks.split(nodes[splits], *chosen)
+        still_large = trunks.rows[children] > task_rows
+        large = np.concatenate([nodes[retries], children[still_large]])
+        grids = np.concatenate([found.extents[retries], found.extents[splits].repeat(2, axis=0)[still_large]])
+    return trunks

@@ -14,6 +14,7 @@ from tabulark.models.forest import Forest, ForestSettings
 from tabulark.models.holdout import Holdout
 from tabulark.models.lasso import lasso, search_penalty
 from tabulark.models.trees import TreeRules
+from tabulark.models.trunks import TASK_ROWS
 from tabulark.operators.encoding import Encoding
 from tabulark.runtime import local_frame
 from tabulark.sources.tables import Output, load
@@ -42,13 +43,16 @@ def diabetes_lasso_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def diabetes_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def diabetes_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Train a random forest and give each held-out patient a probability.
 
-    Saves the forest in `output_dir`, which the importance and explanation jobs take as their `forest_dir`.
+    Saves the forest in `output_dir`, which the importance and explanation jobs take as their `forest_dir`. A node with
+    at most `task_rows` rows is finished in one task.
     """
     rows = screenings(spark, data_dir)
-    forest = _fit_forest(rows, Output(spark, output_dir, "diabetes_forest"))
+    forest = _fit_forest(rows, Output(spark, output_dir, "diabetes_forest"), task_rows)
     test = rows.where(is_held_out("id"))
     if not forest:
         return local_frame(spark, [], "patient_id bigint, outcome int, probability double, predicted int")
@@ -93,8 +97,8 @@ def diabetes_local_explanations(
     return Output(spark, output_dir, "diabetes_local_explanations").write("explanations", table)
 
 
-def _fit_forest(rows: DataFrame, output: Output) -> Forest | None:
-    return Forest.fit(rows.where(~is_held_out("id")), DIABETES_FOREST, output)
+def _fit_forest(rows: DataFrame, output: Output, task_rows: int = TASK_ROWS) -> Forest | None:
+    return Forest.fit(rows.where(~is_held_out("id")), DIABETES_FOREST, output, task_rows=task_rows)
 
 
 def _saved_or_new_forest(rows: DataFrame, forest_dir: str | None) -> Forest | None:

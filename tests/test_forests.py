@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import to_lists
+from tabulark.models import trunks
 from tabulark.models.forest import Forest, ForestSettings, held_out_predictions
-from tabulark.models.trees import LEAF, TreeGrower, TreeRules
-from tabulark.models.trunks import GROVES
+from tabulark.models.trees import LEAF, TreeGrower, TreeRules, bootstrap_weights
+from tabulark.models.trunks import NO_PLOT, grow_trunks
 from tabulark.plans.patients import diabetes
 from tabulark.plans.patients.diabetes import MEASUREMENTS
 from tabulark.sources.tables import Output
@@ -32,8 +33,8 @@ def test_a_tree_gains_what_a_recursive_tree_gains_on_the_same_bootstrap(planted,
     (x, y), gains = (part[:400] for part in planted), np.zeros(4)
     limits = rules.min_leaf_rows, rules.min_split_rows, rules.max_depth or np.inf
     expected = tree_predictions(x, y, x, 4, np.random.default_rng(1), gains, *limits)
-    tree = TreeGrower(x, y, np.random.default_rng(1)).grow(1, rules)
-    drawn = np.unique(np.random.default_rng(1).integers(400, size=400))
+    draws = np.bincount(np.random.default_rng(1).integers(400, size=400), minlength=400)
+    tree, drawn = TreeGrower(x, y, np.random.default_rng(1)).grow(draws[None], rules), np.flatnonzero(draws)
     np.testing.assert_allclose(tree.value[tree.leaves(x[drawn])[:, 0]], expected[drawn])
     assert tree.gains(4).sum() == pytest.approx(gains.sum())
     assert tree.rows[tree.left == LEAF].min() >= rules.min_leaf_rows
@@ -42,29 +43,54 @@ def test_a_tree_gains_what_a_recursive_tree_gains_on_the_same_bootstrap(planted,
 def test_stricter_stopping_rules_give_the_top_of_the_same_trees(planted):
     x, y = planted
     strict = TreeRules(min_split_rows=300, max_depth=4)
-    full, short = (TreeGrower(x, y, np.random.default_rng(2)).grow(3, rules) for rules in (TreeRules(), strict))
+    draws = bootstrap_weights(np.arange(3), np.arange(len(x)), 0)
+    full, short = (TreeGrower(x, y, np.random.default_rng(2)).grow(draws, rules) for rules in (TreeRules(), strict))
     np.testing.assert_allclose(full.values_under(strict)[full.leaves(x)], short.value[short.leaves(x)])
 
 
-def test_a_forest_cut_into_plots_is_as_good_as_an_uncut_one(spark, planted, out):
+def test_every_tree_draws_a_bootstrap_sample_of_its_own():
+    draws = np.vstack([bootstrap_weights(np.arange(3), np.arange(-50_000, 50_000), seed) for seed in (0, 1)])
+    np.testing.assert_allclose([draws.mean(axis=1), (draws == 0).mean(axis=1) * np.e], 1, atol=0.02)
+    np.testing.assert_allclose(np.cov(draws), np.eye(6), atol=0.02)
+
+
+def test_large_nodes_are_split_by_all_rows_that_their_tree_drew(spark, planted):
     x, y = planted
-    df = as_rows(spark, x, y)
-    is_test = F.col("id") >= 2_500
-    settings = ForestSettings(40, TreeRules(2))
+    (grove,) = grow_trunks(as_rows(spark, x, y).repartition(3), len(x), 12, TreeRules(), 900, seed=0)
+    found, draws = grove.trunks, bootstrap_weights(np.arange(12), np.arange(len(x)), 0)
+    leaves, is_leaf = found.leaves(x).T.ravel(), found.left == LEAF
+    n_rows, weight, total = (np.bincount(leaves, part.ravel())[is_leaf] for part in (draws > 0, draws, draws * y))
+    assert found.rows[is_leaf].tolist() == n_rows.tolist() and n_rows.max() <= 900
+    np.testing.assert_allclose(found.value[is_leaf], total / weight)
+    exact = TreeGrower(x, y, np.random.default_rng(0)).grow(draws, TreeRules(max_depth=1))
+    np.testing.assert_allclose(found.gain[:12], exact.gain[:12], rtol=0.08)
+    assert len(set(found.gain[:12])) == 12
+
+
+def test_a_forest_of_small_tasks_is_as_good_as_one_of_whole_trees(spark, planted, out, monkeypatch):
+    monkeypatch.setattr(trunks, "_PLOTS_PER_GROVE", 130)
+    x, y = planted
+    df, is_test = as_rows(spark, x, y), F.col("id") >= 2_500
+    full, stumps = ForestSettings(40, TreeRules(2)), ForestSettings(30, TreeRules(2, max_depth=1))
 
-    def error(plot_rows: int) -> float:
-        tested = frame(held_out_predictions(df, is_test, [settings], plot_rows=plot_rows), "id")
+    def predictions(task_rows: int) -> np.ndarray:
+        tested = frame(held_out_predictions(df, is_test, [full, stumps], task_rows=task_rows), "id")
         assert tested.id.tolist() == list(range(2_500, 3_000))
-        return mse(np.concatenate(tested.predictions), y[2_500:])
+        return np.stack(tested.predictions).T
 
-    uncut = error(10_000)
-    assert error(200) < 1.15 * uncut < 0.06 * y.var()
-    Forest.fit(df.where(~is_test), settings, Output(spark, out, "forest"), plot_rows=200)
+    (whole, _), (in_parts, of_stumps) = predictions(10_000), predictions(400)
+    assert mse(in_parts, y[2_500:]) < 1.15 * mse(whole, y[2_500:]) < 0.06 * y.var()
+    Forest.fit(df.where(~is_test), full, Output(spark, out, "forest"), task_rows=400)
     saved = Forest.read(spark, out)
-    assert mse(frame(saved.predict(df.where(is_test)), "id").prediction, y[2_500:]) < 1.15 * uncut
-    assert saved.branches.select("plot").distinct().count() > 12 * GROVES
-    assert saved.branches.agg(F.max(F.array_max("rows"))).first()[0] < 200
+    np.testing.assert_allclose(frame(saved.predict(df.where(is_test)), "id").prediction, in_parts)
     np.testing.assert_allclose(saved.feature_shares(4).mean(axis=0), forest(x, y, x[:1], 20, 2)[1], atol=0.06)
+    assert saved.branches.agg(F.max(F.array_max("rows"))).first()[0] <= 400
+
+    tops = [(grove.trunks, root) for grove in saved.groves for root in range(grove.trunks.count)]
+    sides = [top.value[top.left[root] + (x[2_500:, top.feature[root]] > top.threshold[root])] for top, root in tops]
+    np.testing.assert_allclose(of_stumps, np.mean(sides[:30], axis=0))
+    assert len(saved.groves) == 2 and len({(top.feature[root], top.threshold[root]) for top, root in tops}) > 3
+    assert all((grove.plots[grove.trunks.leaves(x[:1])] == NO_PLOT).all() for grove in saved.groves)
 
 
 def test_a_constant_target_gives_no_splits_and_no_shares(spark, planted, out):

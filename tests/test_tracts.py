@@ -4,7 +4,7 @@ import pytest
 
 from tabulark.models.linear import LinearModel
 from tabulark.operators.encoding import Scaler
-from tabulark.plans.tracts import areas, comparison, forests, linear, networks, transfer
+from tabulark.plans.tracts import areas, comparison, forests, linear, networks, scoring, transfer
 from tabulark.sources.schemas import TRACT_FEATURES, TRACT_TARGET, MissingColumnsError
 from tests.brute_force import forest, lasso_path, lasso_search, least_squares, mse, predict, sequential_regressor
 from tests.support import frame, read_table, rows, split_hashes
@@ -174,18 +174,61 @@ def test_networks_are_as_accurate_as_sequential_training_and_are_saved(spark, da
         np.testing.assert_allclose(rescored.set_index("tract_id").prediction[ours.tract_id], ours.prediction, 1e-12)
 
 
-def test_network_residuals_are_binned_per_model(spark, data_dir, tracts):
-    totals = frame(networks.network_residual_report(spark, data_dir)).groupby(["model_name", "series"]).n_rows.sum()
-    assert totals.tolist() == [tracts.test.sum()] * 6
-
-
-def test_network_search_carries_each_winner_to_the_next_axis(spark, data_dir):
+def test_network_residuals_are_binned_per_model(spark, data_dir, out):
+    report = frame(networks.network_residual_report(spark, data_dir, out), "bin_no")
+    counts = report.groupby(["model_name", "series"]).n_rows.agg(list)
+    for name, own in frame(spark.read.parquet(f"{out}/predictions")).groupby("model_name"):
+        series = {"actual": own.actual, "predicted": own.prediction, "residual": own.actual - own.prediction}
+        for label, values in series.items():
+            bins = np.minimum(np.floor((values - values.min()) / np.ptp(values) * 20), 19).astype(int)
+            assert counts[name, label] == np.bincount(bins).tolist()
+
+
+def test_each_model_gets_a_density_curve_of_its_own(spark, data_dir, tracts, out):
+    curves = frame(comparison.prediction_density(spark, data_dir, out), "point_no")
+    by_networks = frame(spark.read.parquet(f"{out}/predictions")).groupby("model_name").prediction
+    series = {"actual": tracts.y[tracts.test], "forest": frame(forests.tract_forest(spark, data_dir)).prediction}
+    for name, column in (series | dict(list(by_networks))).items():
+        values, curve = np.asarray(column), curves[curves.series == name]
+        width = values.std(ddof=1) * len(values) ** -0.2
+        x = np.linspace(values.min() - 3 * width, values.max() + 3 * width, 200)
+        density = np.exp(-(((x[:, None] - values) / width) ** 2) / 2).mean(axis=1) / width / np.sqrt(2 * np.pi)
+        assert set(curve.n_rows) == {len(values)}
+        np.testing.assert_allclose([curve.x, curve.density], [x, density], rtol=1e-8, atol=1e-14)
+
+
+def test_saved_models_score_every_area_and_any_table_with_the_features(spark, data_dir, tracts, states, tmp_path, out):
+    result = frame(scoring.tract_model_scoring(spark, data_dir, out), "dataset", "area_id")
+    areas = pd.concat([states.everything, tracts.everything], ignore_index=True)
+    expected = predict(least_squares(tracts.train_x, tracts.train_y), areas[list(TRACT_FEATURES)])
+    np.testing.assert_allclose(result.linear_prediction, expected, rtol=1e-9)
+    cases = [np.isnan(expected), areas.tract_id.isin(tracts.ids[tracts.test]), areas.tract_id.isin(tracts.ids)]
+    assert result.role.tolist() == np.select(cases, ["incomplete", "test", "train"], "new").tolist()
+    assert result.forest_prediction.isna().tolist() == np.isnan(expected).tolist()
+    unsaved = frame(forests.tract_forest(spark, data_dir), "tract_id")
+    np.testing.assert_allclose(result.forest_prediction[result.role == "test"], unsaved.prediction)
+
+    unlabelled, path = states.everything[["state_id", *TRACT_FEATURES[::-1]]], str(tmp_path / "new.csv")
+    unlabelled.to_csv(path, index=False)
+    both = ["linear_prediction", "forest_prediction"]
+    rescored = frame(scoring.score_areas(spark, path, out), "state_id")
+    np.testing.assert_allclose(rescored[both], result[both][: len(unlabelled)])
+    unlabelled.drop(columns="road_km").to_csv(path, index=False)
+    with pytest.raises(MissingColumnsError, match="road_km"):
+        scoring.score_areas(spark, path, out)
+
+
+def test_network_search_carries_each_winner_to_the_next_axis(spark, data_dir, tracts):
     result = frame(networks.network_grid_search(spark, data_dir))
     assert result.axis.value_counts().to_dict() == {"hidden_layers": 4, "activation": 10, "optimizer": 7}
     winners = result[result.is_best].set_index("axis")
     assert winners.mean_mse.to_dict() == result.groupby("axis").mean_mse.min().to_dict()
     assert set(result.hidden_layers[result.axis != "hidden_layers"]) == {winners.hidden_layers["hidden_layers"]}
     assert set(result.activation[result.axis == "optimizer"]) == {winners.activation["activation"]}
+    x, y, first = tracts.train_x, tracts.train_y, result.query("axis == 'activation' and activation == 'elu'").iloc[0]
+    setting, tests = (first.hidden_layers, "elu", "adam"), (tracts.folds == fold for fold in range(5))
+    theirs = [mse(sequential_regressor(x[~test], y[~test], x[test], *setting), y[test]) for test in tests]
+    assert first.mean_mse == pytest.approx(np.mean(theirs), rel=0.3)
 
 
 def test_fine_tuning_lowers_the_training_error_and_feeds_the_map(spark, data_dir, states, out):
