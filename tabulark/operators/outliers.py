@@ -9,25 +9,20 @@ from tabulark.operators.quantiles import Summary
 from tabulark.runtime import local_frame
 
 FENCE_DECIMALS = 6
+MAX_ZSCORE = 3.0
 
 _BOX_SCHEMA = (
     "series string, n_values bigint, mean_value double, std_value double, min_value double, q1 double, q2 double, "
     "q3 double, max_value double, low_fence double, high_fence double, low_whisker double, high_whisker double, "
-    "n_outliers bigint"
+    "n_outliers bigint, n_zscore_outliers bigint"
 )
 
 Fences = Mapping[str, tuple[float, float]]
 
 
-def zscore_outliers(values: DataFrame, summaries: Mapping[str, Summary], threshold: float = 3.0) -> DataFrame:
+def zscore_outliers(values: DataFrame, summaries: Mapping[str, Summary], threshold: float = MAX_ZSCORE) -> DataFrame:
     """The rows whose signed `z_score` lies beyond the threshold. A constant series has none."""
-    moments = local_frame(
-        values.sparkSession,
-        ((series, summary.mean, summary.std) for series, summary in summaries.items() if summary.low < summary.high),
-        "series string, mean double, std double",
-    )
-    scored = values.join(F.broadcast(moments), "series").withColumn("z_score", F.expr("try_divide(value - mean, std)"))
-    return scored.where(F.abs("z_score") > threshold).select(*values.columns, "z_score")
+    return _with_zscore(values, summaries).where(F.abs("z_score") > threshold)
 
 
 def quartile_fences(
@@ -61,21 +56,31 @@ def fence_outliers(values: DataFrame, fences: Fences) -> DataFrame:
 def box_statistics(
     values: DataFrame, series: Sequence[str], summaries: Mapping[str, Summary], fences: Fences
 ) -> DataFrame:
-    """The numbers of a box plot for each of `series`. A series without values has zero counts and otherwise nulls."""
+    """The numbers of a box plot for each of `series`, and from the same pass the count beyond `MAX_ZSCORE`.
+
+    A series without values has zero counts and otherwise nulls.
+    """
     inside = F.when(F.col("is_inside"), F.col("value"))
-    by_series = _with_fences(values, fences).groupBy("series")
-    reach = by_series.agg(F.min(inside), F.max(inside), F.count_if(inside.isNull()))
+    by_series = _with_fences(_with_zscore(values, summaries), fences).groupBy("series")
+    counts = F.count_if(inside.isNull()), F.count_if(F.abs("z_score") > MAX_ZSCORE)
+    reach = by_series.agg(F.min(inside), F.max(inside), *counts)
     whiskers = {row[0]: row[1:] for row in reach.collect()}
 
     def box(name: str) -> tuple:
         if name not in summaries:
-            return name, 0, *[None] * 11, 0
+            return name, 0, *[None] * 11, 0, 0
         s = summaries[name]
         return name, s.n, s.mean, s.std, s.low, *s.quantiles, s.high, *fences[name], *whiskers[name]
 
     return local_frame(values.sparkSession, map(box, series), _BOX_SCHEMA)
 
 
+def _with_zscore(values: DataFrame, summaries: Mapping[str, Summary]) -> DataFrame:
+    rows = ((series, s.mean, s.std if s.low < s.high else None) for series, s in summaries.items())
+    moments = F.broadcast(local_frame(values.sparkSession, rows, "series string, mean double, std double"))
+    return values.join(moments, "series").select(*values.columns, F.expr("try_divide(value - mean, std) AS z_score"))
+
+
 def _with_fences(values: DataFrame, fences: Fences) -> DataFrame:
     rows = ((series, low, high) for series, (low, high) in fences.items())
     bounds = local_frame(values.sparkSession, rows, "series string, low_fence double, high_fence double")

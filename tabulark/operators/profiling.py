@@ -5,29 +5,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.columns import melt, quoted
+from tabulark.functions.columns import melt, quoted, sql_string
 
 MISSING_LABEL = "None"
 
 
+def missing_counts(df: DataFrame) -> Column:
+    """An aggregate with the rows of `missing_values` as an array, so that other checks can share the scan."""
+
+    def summary(name: str, kind: str) -> str:
+        is_nan = f" OR isnan({quoted(name)})" if kind in ("float", "double") else ""
+        missing = f"count_if({quoted(name)} IS NULL{is_nan})"
+        return (
+            f"struct({sql_string(name)} AS column_name, count(*) AS n_rows, {missing} AS n_missing, "
+            f"try_divide({missing}, count(*)) AS missing_share, {missing} = count(*) AS all_missing)"
+        )
+
+    return F.expr(f"array({', '.join(summary(*column) for column in df.dtypes)})")
+
+
 def missing_values(df: DataFrame) -> DataFrame:
     """Per column, how many values are null or NaN. Empty or malformed text is not missing."""
-    tests = (
-        f"{quoted(name)} IS NULL" + (f" OR isnan({quoted(name)})" if kind in ("float", "double") else "")
-        for name, kind in df.dtypes
-    )
-    counts = F.expr(f"array({', '.join(f'count_if({test})' for test in tests)})")
-    return (
-        df.agg(F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(df.columns), counts).alias("missing"))
-        .select("n_rows", F.explode("missing").alias("column_name", "n_missing"))
-        .selectExpr(
-            "column_name",
-            "n_rows",
-            "n_missing",
-            "try_divide(n_missing, n_rows) AS missing_share",
-            "n_missing = n_rows AS all_missing",
-        )
-    )
+    return df.agg(missing_counts(df).alias("columns")).select(F.inline("columns"))
 
 
 def empty_columns(df: DataFrame) -> list[str]:
@@ -37,6 +36,11 @@ def empty_columns(df: DataFrame) -> list[str]:
 
 def compare_columns(df: DataFrame, pairs: Sequence[tuple[str, str]], key: str) -> DataFrame:
     """Per pair of columns, in how many rows they differ and the lowest `key` among those. Two nulls are equal."""
+    return df.agg(column_differences(pairs, key).alias("pairs")).select(F.inline("pairs"))
+
+
+def column_differences(pairs: Sequence[tuple[str, str]], key: str) -> Column:
+    """An aggregate with the rows of `compare_columns` as an array, so that other checks can share the scan."""
 
     def comparison(left: str, right: str) -> Column:
         differs = ~F.col(quoted(left)).eqNullSafe(F.col(quoted(right)))
@@ -48,7 +52,7 @@ def compare_columns(df: DataFrame, pairs: Sequence[tuple[str, str]], key: str) -
             F.min(F.when(differs, F.col(quoted(key)))).alias(f"first_different_{key}"),
         )
 
-    return df.agg(F.array(*(comparison(*pair) for pair in pairs)).alias("pairs")).select(F.inline("pairs"))
+    return F.array(*(comparison(*pair) for pair in pairs))
 
 
 def value_shares(df: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
@@ -65,7 +69,7 @@ def value_shares(df: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
     return shares.select(*counts.columns, F.expr("n_rows / total AS share"))
 
 
-def count_with_zeros(df: DataFrame, expected: DataFrame, name: str) -> DataFrame:
+def count_with_zeros(df: DataFrame, expected: DataFrame, name: str, weight: Column | int = 1) -> DataFrame:
     """Count the rows per combination of the columns of `expected`, whose combinations appear even with a count of 0."""
-    seen = df.select(*expected.columns, F.lit(1).alias(name))
+    seen = df.select(*expected.columns, F.lit(weight).alias(name))
     return seen.unionByName(expected.withColumn(name, F.lit(0))).groupBy(*expected.columns).agg(F.sum(name).alias(name))

@@ -1,4 +1,7 @@
-"""How often a boolean label is true, by category. Results have `n_rows`, `n_positive` and `rate`."""
+"""How often a boolean label is true, by category. Results have `n_rows`, `n_positive` and `rate`.
+
+A row stands for `weight` rows, so a table of counts serves as well as the rows themselves.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -11,17 +14,21 @@ from tabulark.operators.profiling import MISSING_LABEL
 TOTAL_LABEL = "Total"
 
 
-def label_rates(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+def label_rates(df: DataFrame, keys: Sequence[str], label: str, weight: Column | int = 1) -> DataFrame:
     """The rate per combination of `keys`, nulls included, over the rows that have a label."""
     labelled = df.where(F.col(label).isNotNull())
-    counted = labelled.select(*keys, F.lit(1).alias("n_rows"), F.col(label).cast("int").alias("n_positive"))
+    n_positive = F.col(label).cast("int") * weight
+    counted = labelled.select(*keys, F.lit(weight).alias("n_rows"), n_positive.alias("n_positive"))
     return _add_up(counted.groupBy(*keys))
 
 
-def label_rates_by_attribute(df: DataFrame, attributes: Mapping[str, Column], label: str) -> DataFrame:
+def label_rates_by_attribute(
+    df: DataFrame, attributes: Mapping[str, Column], label: str, weight: Column | int = 1
+) -> DataFrame:
     """The rate per `attribute` and `category` (its value as text, or null), for all attributes in one pass."""
     as_text = {name: column.cast("string") for name, column in attributes.items()}
-    return label_rates(df.select(label, melt(as_text, "attribute", "category")), ["attribute", "category"], label)
+    melted = df.select(label, F.lit(weight).alias("weight"), melt(as_text, "attribute", "category"))
+    return label_rates(melted, ["attribute", "category"], label, F.col("weight"))
 
 
 def in_both_null_modes(rates: DataFrame, categories: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Checks on the raw tables before any analysis: missing values, duplicated columns and label balance."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,11 @@ SUSPECTED_DUPLICATES = (
 
 
 @job
-def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
     """Report the missing values of every column of the transaction, review and restaurant tables."""
     profiles = (
         missing_values(load(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
-        for table in PROFILED_TABLES
+        for table in tables
     )
     return reduce(DataFrame.unionByName, profiles)
 

@@ -54,7 +54,7 @@ def money_box_stats(spark: SparkSession, data_dir: str, spread: float = 1.5) ->
     values = _money_values(spark, data_dir)
     summaries = summarize_exactly(values)
     boxes = box_statistics(values, MONEY_COLUMNS, summaries, quartile_fences(summaries, spread))
-    return boxes.drop("low_fence", "high_fence").withColumnsRenamed(_RESULT_NAMES)
+    return boxes.drop("low_fence", "high_fence", "n_zscore_outliers").withColumnsRenamed(_RESULT_NAMES)
 
 
 @job

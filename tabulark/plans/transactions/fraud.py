@@ -1,6 +1,6 @@
 """Where fraud concentrates: by category, by card check and by card suffix. Copies of a row count again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.jobs import job
@@ -15,25 +15,21 @@ CATEGORY_PAIR = ("merchant_category", "transaction_type")
 FRAUD_RATE_NAMES = {"n_positive": "n_fraud", "rate": "fraud_rate"}
 
 
-@job
-def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the fraud rate for every value of the categorical columns, with missing values dropped and kept."""
-    attributes = {name: F.col(name) for name in CATEGORY_COLUMNS}
-    rates = label_rates_by_attribute(load(spark, data_dir, "card_transactions"), attributes, "is_fraud")
+def category_rates(transactions: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """The fraud rate for every value of `CATEGORY_COLUMNS`, with missing values dropped and kept."""
+    rates = label_rates_by_attribute(transactions, {name: F.col(name) for name in CATEGORY_COLUMNS}, "is_fraud", weight)
     return in_both_null_modes(rates, ["category"]).withColumnsRenamed(FRAUD_RATE_NAMES)
 
 
-@job
-def fraud_rate_by_category_pair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the fraud rate per merchant category and transaction type, with missing values dropped and kept."""
-    rates = label_rates(load(spark, data_dir, "card_transactions"), CATEGORY_PAIR, "is_fraud")
+def category_pair_rates(transactions: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """The fraud rate for every combination of `CATEGORY_PAIR`, with missing values dropped and kept."""
+    rates = label_rates(transactions, CATEGORY_PAIR, "is_fraud", weight)
     return in_both_null_modes(rates, CATEGORY_PAIR).withColumnsRenamed(FRAUD_RATE_NAMES)
 
 
-@job
-def card_check_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross the card code checks with the fraud label, with totals and the fraud rate per result."""
-    rates = label_rates_by_attribute(load(spark, data_dir, "card_transactions"), card_checks(), "is_fraud")
+def card_check_rates(checked: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """For rows with the columns of `card_checks`: the counts and the fraud rate per check and result, and in total."""
+    rates = label_rates_by_attribute(checked, {name: F.col(name) for name in card_checks()}, "is_fraud", weight)
     return with_totals(rates, "category").selectExpr(
         "attribute AS check_name",
         "category AS check_result",
@@ -44,6 +40,24 @@ def card_check_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the fraud rate for every value of the categorical columns, with missing values dropped and kept."""
+    return category_rates(load(spark, data_dir, "card_transactions"))
+
+
+@job
+def fraud_rate_by_category_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the fraud rate per merchant category and transaction type, with missing values dropped and kept."""
+    return category_pair_rates(load(spark, data_dir, "card_transactions"))
+
+
+@job
+def card_check_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross the card code checks with the fraud label, with totals and the fraud rate per result."""
+    return card_check_rates(load(spark, data_dir, "card_transactions").withColumns(card_checks()))
+
+
 @job
 def card_suffix_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank card suffixes by their fraudulent transactions, and mark those that are not four digits long."""

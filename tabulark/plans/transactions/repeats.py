@@ -18,7 +18,7 @@ from tabulark.operators.profiling import MISSING_LABEL, count_with_zeros
 from tabulark.operators.rates import label_rates_by_attribute
 from tabulark.plans.transactions.amounts import MONEY_COLUMNS, money_densities
 from tabulark.plans.transactions.cleaning import transaction_ts
-from tabulark.plans.transactions.fraud import CATEGORY_COLUMNS, CATEGORY_PAIR, FRAUD_RATE_NAMES
+from tabulark.plans.transactions.fraud import CATEGORY_COLUMNS, CATEGORY_PAIR, FRAUD_RATE_NAMES, category_pair_rates
 from tabulark.runtime import checkpoint, local_frame
 from tabulark.sources.csv_files import read_csv, write_csv
 from tabulark.sources.tables import Output, load
@@ -27,6 +27,8 @@ MAX_GAP_SECONDS = 300
 MAX_AMOUNT_GAP = 0.01
 
 CHARGE_KEYS = ("account_number", "merchant_name")
+TIME_ORDER = ("transaction_ts", "txn_id")
+FILE_ORDER = ("txn_id", "transaction_ts")
 REPEAT_COLUMNS = {
     "txn_id": "bigint",
     "account_number": "bigint",
@@ -44,9 +46,9 @@ def charges(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return timed.where(all_present(needed)).select(*dict.fromkeys([*needed, *keep]))
 
 
-def with_gaps(charges: DataFrame, keys: Sequence[str] = CHARGE_KEYS) -> DataFrame:
+def with_gaps(charges: DataFrame, keys: Sequence[str] = CHARGE_KEYS, order: Sequence[str] = TIME_ORDER) -> DataFrame:
     """Each charge once, with `previous_txn_id`, `gap_seconds` and `amount_gap`; they are null for a first charge."""
-    paired = with_previous(charges, keys, ["transaction_ts", "txn_id"], ["transaction_amount"])
+    paired = with_previous(charges, keys, order, ["transaction_amount"])
     return paired.select(
         *charges.columns,
         F.col("previous.txn_id").alias("previous_txn_id"),
@@ -65,10 +67,11 @@ def repeated_charges(
     keep: Sequence[str] = (),
     max_gap_seconds: int = MAX_GAP_SECONDS,
     max_amount_gap: float = MAX_AMOUNT_GAP,
+    order: Sequence[str] = TIME_ORDER,
 ) -> DataFrame:
     """The repeats, with `REPEAT_COLUMNS` and the columns in `keep`. The first charge of a run is not one."""
     compared = charges(transactions, ["is_fraud", *keep])
-    return with_gaps(compared).where(is_repeat(max_gap_seconds, max_amount_gap)).select(*compared.columns)
+    return with_gaps(compared, order=order).where(is_repeat(max_gap_seconds, max_amount_gap)).select(*compared.columns)
 
 
 def repeat_fraud_rates(repeats: DataFrame) -> DataFrame:
@@ -79,17 +82,20 @@ def repeat_fraud_rates(repeats: DataFrame) -> DataFrame:
     return rates.withColumnsRenamed({"n_rows": "n_repeats", **FRAUD_RATE_NAMES})
 
 
-def time_of_day_counts(transactions: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Distinct transactions per label and part of the day, in the scopes 'all' and 'repeats', with zero counts."""
-    timed = transactions.select("txn_id", "is_fraud", transaction_ts().alias("transaction_ts")).distinct()
-    scoped = timed.withColumn("scope", F.lit("all")).union(repeats.select(*timed.columns, F.lit("repeats")))
-    ranged = scoped.withColumn("time_range", time_range(F.col("transaction_ts"))).dropna()
+def time_of_day_counts(counts: DataFrame, repeats: DataFrame, include_hour_zero: bool = False) -> DataFrame:
+    """Distinct transactions per label and part of the day, in the scopes 'all' and 'repeats', with zero counts.
+
+    `counts` stands for all transactions, as `is_fraud`, `time_range` and `n_transactions`.
+    """
+    everything = counts.select(F.lit("all").alias("scope"), "is_fraud", "time_range", "n_transactions")
+    part_of_day = time_range(F.col("transaction_ts"), include_hour_zero)
+    scoped = everything.union(repeats.select(F.lit("repeats"), "is_fraud", part_of_day, F.lit(1)))
     cells = local_frame(
-        transactions.sparkSession,
+        counts.sparkSession,
         product(("all", "repeats"), (False, True), TIME_RANGES),
         "scope string, is_fraud boolean, time_range string",
     )
-    return count_with_zeros(ranged, cells, "n_transactions")
+    return count_with_zeros(scoped.dropna(), cells, "n_transactions", F.col("n_transactions"))
 
 
 @job
@@ -99,13 +105,16 @@ def multi_swipe_export(
     output_dir: str | None = None,
     max_gap_seconds: int = MAX_GAP_SECONDS,
     max_amount_gap: float = MAX_AMOUNT_GAP,
+    in_file_order: bool = False,
 ) -> DataFrame:
     """Find charges that repeat the previous one on the same account and merchant, and export them as CSV.
 
-    Writes `repeated_charges.csv` and returns the repeats as read back from it.
+    Writes `repeated_charges.csv` and returns the repeats as read back from it. With `in_file_order`, a charge is
+    compared with the one before it in the export, and one that is dated earlier than that always passes the time limit.
     """
     path = Output(spark, output_dir, "multi_swipe_export").path("repeated_charges.csv")
-    write_csv(repeated_charges(load(spark, data_dir, "card_transactions"), (), max_gap_seconds, max_amount_gap), path)
+    transactions, order = load(spark, data_dir, "card_transactions"), FILE_ORDER if in_file_order else TIME_ORDER
+    write_csv(repeated_charges(transactions, (), max_gap_seconds, max_amount_gap, order), path)
     return read_csv(spark, path, REPEAT_COLUMNS)
 
 
@@ -122,6 +131,13 @@ def multi_swipe_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_fraud_rates(repeated_charges(load(spark, data_dir, "card_transactions"), CATEGORY_COLUMNS))
 
 
+@job
+def multi_swipe_pair_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the fraud rate among repeats per merchant category and transaction type, with nulls dropped and kept."""
+    repeats = repeated_charges(load(spark, data_dir, "card_transactions"), CATEGORY_PAIR)
+    return category_pair_rates(repeats).withColumnRenamed("n_rows", "n_repeats")
+
+
 @job
 def multi_swipe_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how limits, balances and amounts are distributed between fraudulent and honest repeated charges."""
@@ -129,7 +145,12 @@ def multi_swipe_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def fraud_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count fraudulent and honest transactions per part of the day, for all transactions and for repeated charges."""
+def fraud_by_time_of_day(spark: SparkSession, data_dir: str, include_hour_zero: bool = False) -> DataFrame:
+    """Count fraudulent and honest transactions per part of the day, for all transactions and for repeated charges.
+
+    The first hour of the day belongs to no part, or to 'midnight' with `include_hour_zero`.
+    """
     transactions = load(spark, data_dir, "card_transactions")
-    return time_of_day_counts(transactions, repeated_charges(transactions))
+    part_of_day = time_range(transaction_ts(), include_hour_zero).alias("time_range")
+    counts = transactions.select("txn_id", "is_fraud", part_of_day).distinct().withColumn("n_transactions", F.lit(1))
+    return time_of_day_counts(counts, repeated_charges(transactions), include_hour_zero)

@@ -1,95 +1,118 @@
-"""The whole transaction study as one folder of tables."""
+"""The whole transaction study as one folder of tables.
 
-from collections.abc import Callable
+Its sections share seven scans: one for the column checks, one for a small table of counts behind all rates and
+shares, two for the repeats, and three for the exact quartiles and the outliers.
+"""
+
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.columns import all_present
+from tabulark.functions.dates import time_range
 from tabulark.jobs import job
-from tabulark.operators.profiling import empty_columns, missing_values
-from tabulark.plans.quality import duplicate_columns
-from tabulark.plans.transactions import amounts, fraud
+from tabulark.operators.outliers import box_statistics, quartile_fences
+from tabulark.operators.profiling import column_differences, missing_counts
+from tabulark.operators.quantiles import numeric_series, summarize_exactly
+from tabulark.plans.quality import SUSPECTED_DUPLICATES
+from tabulark.plans.transactions import fraud
+from tabulark.plans.transactions.amounts import MONEY_COLUMNS
+from tabulark.plans.transactions.cleaning import card_checks, transaction_ts
 from tabulark.plans.transactions.repeats import repeat_fraud_rates, repeated_charges, time_of_day_counts
-from tabulark.runtime import concurrently, local_frame
-from tabulark.sources.files import finished_tables
-from tabulark.sources.tables import Output, load
-
-_CONTENTS = "contents"
-_CONTENTS_SCHEMA = "table_name string"
-_STANDALONE_SECTIONS = {
-    "amount_statistics": amounts.money_box_stats,
-    "zscore_outlier_counts": amounts.zscore_outlier_counts,
-    "duplicate_columns": duplicate_columns,
-    "fraud_by_category": fraud.fraud_rate_by_category,
-    "fraud_by_category_pair": fraud.fraud_rate_by_category_pair,
-    "fraud_by_card_check": fraud.card_check_crosstab,
-}
+from tabulark.runtime import checkpoint, concurrently
+from tabulark.sources.reports import Report
+from tabulark.sources.tables import load
 
 
 @job
 def fraud_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the transaction study from raw rows to a folder of report tables, and return its headline figures.
 
-    The table `contents` is emptied first and filled last. A report that was stopped half-way is therefore never taken
-    for a complete one by `read_report`, and a rerun replaces every table.
+    `sources.reports.read_report` opens the folder once it is complete, and a rerun replaces every table.
     """
     transactions = load(spark, data_dir, "card_transactions")
-    output = Output(spark, output_dir, "fraud_report")
-    output.write(_CONTENTS, local_frame(spark, [], _CONTENTS_SCHEMA))
-    repeats = output.write("repeated_charges", repeated_charges(transactions, fraud.CATEGORY_COLUMNS))
-    sections = {
-        "headline": partial(headline_figures, transactions, repeats),
-        **{name: partial(job, spark, data_dir) for name, job in _STANDALONE_SECTIONS.items()},
-        "missing_values": partial(missing_values, transactions),
-        "fraud_by_time_of_day": partial(time_of_day_counts, transactions, repeats),
-        "repeat_fraud_rates": partial(repeat_fraud_rates, repeats),
-    }
+    with Report(spark, output_dir, "fraud_report") as report:
+        chapters = (
+            partial(_write_checks_and_rates, report, transactions),
+            lambda: report.write("repeated_charges", repeated_charges(transactions, fraud.CATEGORY_COLUMNS)),
+            partial(_write_amounts, report, transactions),
+        )
+        (empty, counts), repeats, _ = concurrently(spark, chapters)
+        tables = {
+            "headline": _headline_figures(counts, repeats, empty),
+            "fraud_by_time_of_day": time_of_day_counts(counts, repeats),
+            "repeat_fraud_rates": repeat_fraud_rates(repeats),
+        }
+        return report.write_all(tables)["headline"]
+
+
+def _write_checks_and_rates(report: Report, transactions: DataFrame) -> tuple[list[str], DataFrame]:
+    """Gives the empty columns and the table of counts."""
+    differences = column_differences(SUSPECTED_DUPLICATES, "txn_id")
+    checks = checkpoint(transactions.agg(missing_counts(transactions).alias("missing"), differences.alias("pairs")))
+    empty = sorted(column.column_name for column in checks.first().missing if column.all_missing)
+    counts, copies = checkpoint(_counts(transactions, empty)), F.col("n_copies")
+    report.write_all(
+        {
+            "missing_values": checks.select(F.inline("missing")),
+            "duplicate_columns": checks.select(F.inline("pairs")),
+            "fraud_by_category": fraud.category_rates(counts, copies),
+            "fraud_by_category_pair": fraud.category_pair_rates(counts, copies),
+            "fraud_by_card_check": fraud.card_check_rates(counts, copies),
+        }
+    )
+    return empty, counts
 
-    def write(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return output.write(name, build())
 
-    headline, *_ = concurrently(spark, (partial(write, name, build) for name, build in sections.items()))
-    output.write(_CONTENTS, local_frame(spark, zip(["repeated_charges", *sections]), _CONTENTS_SCHEMA))
-    return headline
+def _write_amounts(report: Report, transactions: DataFrame) -> None:
+    values = numeric_series(transactions, MONEY_COLUMNS)
+    summaries = summarize_exactly(values)
+    boxes = box_statistics(values, MONEY_COLUMNS, summaries, quartile_fences(summaries))
+    named = boxes.withColumnRenamed("series", "column_name")
+    report.write_all(
+        {
+            "amount_statistics": named.drop("low_fence", "high_fence", "n_zscore_outliers"),
+            "zscore_outlier_counts": named.selectExpr("column_name", "n_zscore_outliers AS n_outliers"),
+        }
+    )
 
 
-def read_report(spark: SparkSession, report_dir: str) -> dict[str, DataFrame]:
-    """The tables of a complete report, by name."""
-    contents = finished_tables(spark, f"{report_dir}/{_CONTENTS}")
-    names = [row.table_name for row in spark.read.parquet(*contents).collect()] if contents else []
-    if not names:
-        raise ValueError(f"{report_dir} holds no complete report")
-    return {name: spark.read.parquet(f"{report_dir}/{name}") for name in names}
+def _counts(transactions: DataFrame, empty: Sequence[str]) -> DataFrame:
+    """Per combination of codes and flags: the rows (`n_copies`), the distinct transactions and their summed amount."""
+    amount = F.col("transaction_amount")
+    flags = card_checks() | {
+        "time_range": time_range(transaction_ts()),
+        "is_incomplete": ~all_present(name for name in transactions.columns if name not in empty),
+        "is_free": amount == 0,
+    }
+    traits = ["is_fraud", *fraud.CATEGORY_COLUMNS, *flags]
+    distinct = transactions.withColumns(flags).groupBy("txn_id", amount, *traits).count()
+    totals = F.sum("count").alias("n_copies"), F.count("*").alias("n_transactions"), F.sum(amount).alias("amount")
+    return distinct.groupBy(traits).agg(*totals)
 
 
-def headline_figures(transactions: DataFrame, repeats: DataFrame) -> DataFrame:
+def _headline_figures(counts: DataFrame, repeats: DataFrame, empty: Sequence[str]) -> DataFrame:
     """One row on the distinct transactions: how many are incomplete, free, fraudulent or repeats."""
-    empty = empty_columns(transactions)
-    is_incomplete = ~all_present(name for name in transactions.columns if name not in empty)
-    facts = ["txn_id", "is_fraud", F.col("transaction_amount").alias("amount")]
-    everything = transactions.select(*facts, is_incomplete.alias("is_incomplete")).distinct()
-    rows = everything.withColumn("is_repeat", F.lit(False)).unionByName(
-        repeats.select(*facts, F.lit(True).alias("is_repeat")), allowMissingColumns=True
-    )
-    is_repeat = F.col("is_repeat")
-    is_fraud = F.col("is_fraud")
-    amount = F.col("amount")
-    n_transactions = F.count_if(~is_repeat)
+    repeated = repeats.selectExpr("is_fraud", "transaction_amount AS repeat_amount")
+
+    def transactions_where(test: Column) -> Column:
+        return F.coalesce(F.sum(F.when(test, F.col("n_transactions"))), F.lit(0))
+
+    everything, is_fraud = transactions_where(F.lit(True)), F.col("is_fraud")
     conditions = {
         "incomplete_share": F.col("is_incomplete"),
-        "zero_amount_share": amount == 0,
+        "zero_amount_share": F.col("is_free"),
         "fraud_share": is_fraud,
         "non_fraud_share": ~is_fraud,
     }
-    repeat_amount = F.sum(F.when(is_repeat, amount).otherwise(0.0))
-    return rows.agg(
-        n_transactions.alias("n_transactions"),
+    return counts.unionByName(repeated, allowMissingColumns=True).agg(
+        everything.alias("n_transactions"),
         F.lit(empty).cast("array<string>").alias("empty_columns"),
-        *(F.try_divide(F.count_if(~is_repeat & test), n_transactions).alias(name) for name, test in conditions.items()),
-        F.count_if(is_repeat).alias("n_repeats"),
-        F.try_divide(F.count_if(is_repeat), n_transactions).alias("repeat_share"),
-        F.try_divide(repeat_amount, F.sum(F.when(~is_repeat, amount))).alias("repeat_amount_share"),
-        F.avg(F.when(is_repeat & ~is_fraud, amount)).alias("mean_non_fraud_repeat"),
+        *(F.try_divide(transactions_where(test), everything).alias(name) for name, test in conditions.items()),
+        F.count("repeat_amount").alias("n_repeats"),
+        F.try_divide(F.count("repeat_amount"), everything).alias("repeat_share"),
+        F.try_divide(F.coalesce(F.sum("repeat_amount"), F.lit(0.0)), F.sum("amount")).alias("repeat_amount_share"),
+        F.avg(F.when(~is_fraud, F.col("repeat_amount"))).alias("mean_non_fraud_repeat"),
     )

@@ -52,8 +52,8 @@ def test_a_series_without_values_gets_an_empty_box(spark):
     values = series(spark, a=[1, 2, 3, 10])
     summaries = summarize_exactly(values)
     full, empty = rows(box_statistics(values, ["a", "b"], summaries, quartile_fences(summaries)))
-    assert full[-3:] == (1.0, 3.0, 1)
-    assert empty == ("b", 0, *[None] * 11, 0)
+    assert full[-4:] == (1.0, 3.0, 1, 0)
+    assert empty == ("b", 0, *[None] * 11, 0, 0)
 
 
 def test_histograms_put_the_maximum_into_the_last_bin(spark):

@@ -6,8 +6,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tabulark.plans.transactions import amounts, cleaning, repeats, report
+from tabulark.plans import quality
+from tabulark.plans.transactions import amounts, cleaning, fraud, repeats, report
+from tabulark.sources.reports import read_report
 from tabulark.sources.schemas import MissingColumnsError
+from tabulark.sources.tables import load
 from tests.support import charge, final_plan, frame, read_table, rows
 
 
@@ -116,8 +119,33 @@ def test_a_stopped_report_is_not_taken_for_a_complete_one(spark, tables, out, mo
         patch.setattr(report, "repeat_fraud_rates", stop)
         report.fraud_report(spark, folder, out)
     with pytest.raises(ValueError, match="no complete report"):
-        report.read_report(spark, out)
+        read_report(spark, out)
     headline = report.fraud_report(spark, folder, out).drop("empty_columns")
     assert rows(headline) == [(4, 0.25, 0.25, 0.25, 0.75, 1, 0.25, 0.5, 10.0)]
-    sections = report.read_report(spark, out)
+    sections = read_report(spark, out)
     assert len(sections) == 11 and rows(sections["repeated_charges"], "txn_id") == [(2,)]
+
+
+def test_the_report_equals_the_single_jobs_after_seven_scans(spark, data_dir, out, monkeypatch):
+    transactions, n_read = load(spark, data_dir, "card_transactions"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(report, "load", lambda *_: transactions.mapInArrow(counting, transactions.schema))
+    report.fraud_report(spark, data_dir, out)
+    assert n_read.value <= 7 * transactions.count()
+    jobs = {
+        "amount_statistics": amounts.money_box_stats,
+        "zscore_outlier_counts": amounts.zscore_outlier_counts,
+        "duplicate_columns": quality.duplicate_columns,
+        "fraud_by_category": fraud.fraud_rate_by_category,
+        "fraud_by_category_pair": fraud.fraud_rate_by_category_pair,
+        "fraud_by_card_check": fraud.card_check_crosstab,
+        "fraud_by_time_of_day": repeats.fraud_by_time_of_day,
+    }
+    sections = read_report(spark, out)
+    for name, job in jobs.items():
+        assert rows(sections[name]) == [pytest.approx(row) for row in rows(job(spark, data_dir))], name
