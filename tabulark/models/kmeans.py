@@ -89,14 +89,16 @@ def fit_kmeans(points: DataFrame, ks: Iterable[int], seed: int = 0) -> dict[int,
     """A clustering for each k, with fewer clusters only if there are fewer points. Empty without points.
 
     A clustering is final once moving its centres to its means would move at most `MAX_UNSETTLED_SHARE` of the weight.
+    One that is not final after `MAX_PASSES` is an error.
     """
     sample, weights = weighted_sample(points, SEEDING_POINTS, seed)
     sample = sample.round(_STABLE_DECIMALS)
     trials = {k: _Trial(_best_start(sample, weights, k, seed)) for k in ks if len(sample)}
     fitted = {}
-    for _ in range(MAX_PASSES):
-        if not trials:
-            break
+    passes_left = MAX_PASSES
+    while trials:
+        if (passes_left := passes_left - 1) < 0:
+            raise RuntimeError(f"k-means has not settled after {MAX_PASSES} passes for k = {sorted(trials)}")
         outcomes, trials = _run_trials(points, trials), {}
         for k, outcome in outcomes.items():
             if outcome.confirms_previous():

@@ -1,56 +1,90 @@
-"""The mean Euclidean silhouette of clusterings of weighted points. MLlib offers only the squared distance."""
+"""The mean Euclidean silhouette of clusterings of weighted points. MLlib offers only the squared distance.
+
+The exact mean needs all pairs. Instead, all points are summarised in small cells, and every point is measured against
+the cells. Its mean distance to the points of a cell with centre m and variance v lies between |x - m| and
+sqrt(|x - m|^2 + v). That encloses every silhouette, and the cells are made finer until their mean is enclosed tightly.
+"""
 
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import to_matrix
-from tabulark.functions.geometry import in_blocks, nearest_centre, squared_distances
-from tabulark.models.kmeans import Clustering, weighted_sample
-from tabulark.operators.partials import merge_by_key, reduce_partitions
-from tabulark.runtime import spread
+from tabulark.functions.geometry import in_blocks, nearest_centre, squared_distances, squared_lengths
+from tabulark.models.kmeans import Clustering, assignments, weighted_sample
+from tabulark.operators.partials import reduce_partitions
+from tabulark.runtime import fetch_if_small, spread
 
-N_PROBES = 4_096
+MAX_ERROR = 0.01
+FIRST_CELLS = 2_048
 
 
 def mean_silhouettes(
-    points: DataFrame, clusterings: Mapping[int, Clustering], n_probes: int = N_PROBES, seed: int = 1
-) -> dict[int, float]:
-    """The mean silhouette of each clustering, in one pass.
+    points: DataFrame, clusterings: Mapping[int, Clustering], max_error: float = MAX_ERROR, n_cells: int = FIRST_CELLS
+) -> dict[int, tuple[float, float]]:
+    """Each clustering's mean silhouette over all points, and a guaranteed bound of its error, at most `max_error`.
 
-    The silhouette of each probe is exact: it is measured against all points. With more distinct points than probes
-    the mean is an estimate with a standard error below 1 / sqrt(n_probes); the exact mean would need all pairs.
+    Fails if the cells that this takes are too many to send to every task.
     """
-    probes, probe_weights = weighted_sample(points, n_probes, seed)
-
-    def distances_per_cluster(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
-        vectors = to_matrix(batch["vector"])
-        weights = batch["weight"].to_numpy()
-        sums = {k: np.zeros((len(probes), len(clustering.centres))) for k, clustering in clusterings.items()}
-        for rows in in_blocks(len(vectors), len(probes)):
-            distances = np.sqrt(squared_distances(probes, vectors[rows]))
-            for k, clustering in clusterings.items():
-                sums[k] += distances @ (_membership(vectors[rows], clustering) * weights[rows, None])
-        return sums
-
-    spread_points = spread(points.select("vector", "weight"))
-    totals = reduce_partitions(spread_points, distances_per_cluster, merge_by_key(np.add), {})
-    return {
-        k: float(np.average(_silhouettes(probes, totals[k], clustering), weights=probe_weights))
-        for k, clustering in clusterings.items()
-    }
-
-
-def _membership(vectors: np.ndarray, clustering: Clustering) -> np.ndarray:
-    return nearest_centre(vectors, clustering.centres)[:, None] == np.arange(len(clustering.centres))
-
-
-def _silhouettes(probes: np.ndarray, distance_sums: np.ndarray, clustering: Clustering) -> np.ndarray:
-    """0 for a probe that is alone in its cluster."""
-    is_own = _membership(probes, clustering)
-    companions = is_own @ clustering.sizes - 1
-    inside = distance_sums[is_own] / np.maximum(companions, 1)
-    outside = np.where(is_own, np.inf, distance_sums / clustering.sizes).min(axis=1)
+    while clusterings:
+        pivots, _ = weighted_sample(points, n_cells, seed=1)
+        low, high = _enclose(points, clusterings, _cells(points, clusterings, pivots))
+        if len(pivots) < n_cells or np.all(high - low <= 2 * max_error):
+            return {k: (float(a + b) / 2, float(b - a) / 2) for k, a, b in zip(clusterings, low, high)}
+        n_cells *= 3
+    return {}
+
+
+def _cells(points: DataFrame, clusterings: Mapping[int, Clustering], pivots: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Labels, weight, centre and variance of the points that share their nearest pivot and all their clusters."""
+    shared = points.sparkSession.sparkContext.broadcast(pivots)
+
+    @F.arrow_udf("bigint")
+    def nearest_pivot(column: pa.Array) -> pa.Array:
+        return pa.array(nearest_centre(to_matrix(column), shared.value))
+
+    def mean(power: int) -> str:
+        axes = (f"sum(weight * pow(vector[{i}], {power})) / sum(weight)" for i in range(pivots.shape[1]))
+        return f"array({', '.join(axes)})"
+
+    placed = points.withColumns({"pivot": nearest_pivot("vector"), "labels": assignments(clusterings)["cluster_id"]})
+    cells = fetch_if_small(placed.groupBy("pivot", "labels").agg(F.sum("weight"), F.expr(mean(1)), F.expr(mean(2))))
+    if cells is None:
+        raise ValueError("the silhouette needs too many cells for this accuracy; allow a larger error")
+    centres = to_matrix(cells[3])
+    variances = np.maximum(to_matrix(cells[4]).sum(axis=1) - squared_lengths(centres), 0)
+    return to_matrix(cells["labels"]), cells[2].to_numpy(), centres, variances
+
+
+def _enclose(points: DataFrame, clusterings: Mapping[int, Clustering], cells: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The lowest and then the highest mean silhouette that each clustering can have."""
+    shared = points.sparkSession.sparkContext.broadcast(cells)
+
+    def weighted_bounds(batch: pa.RecordBatch) -> np.ndarray:
+        labels, sizes, centres, variances = shared.value
+        vectors, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
+        bounds = np.zeros((2, len(clusterings)))
+        for rows in in_blocks(len(vectors), len(centres)):
+            squares = squared_distances(vectors[rows], centres)
+            least, most = np.sqrt(squares), np.sqrt(squares + variances)
+            for i, clustering in enumerate(clusterings.values()):
+                clusters = np.arange(len(clustering.centres))
+                members = (labels[:, [i]] == clusters) * sizes[:, None].astype(float)
+                is_own = nearest_centre(vectors[rows], clustering.centres)[:, None] == clusters
+                near, far = least @ members, most @ members
+                ends = [_silhouettes(is_own, *sums, clustering.sizes) for sums in ((far, near), (near, far))]
+                bounds[:, i] += ends @ weights[rows] / clustering.sizes.sum()
+        return bounds
+
+    return reduce_partitions(spread(points.select("vector", "weight")), weighted_bounds, np.add, 0.0)
+
+
+def _silhouettes(is_own: np.ndarray, own_sums: np.ndarray, other_sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """From each point's summed distances to every cluster; 0 for a point that is alone in its own."""
+    companions = is_own @ sizes - 1
+    inside = own_sums[is_own] / np.maximum(companions, 1)
+    outside = np.where(is_own, np.inf, other_sums / sizes).min(axis=1)
     return np.where(companions > 0, (outside - inside) / np.maximum(inside, outside), 0.0)

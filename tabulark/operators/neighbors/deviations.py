@@ -7,73 +7,99 @@ For rows u and v of groups g and h,
 so a distance needs only the two deviations, their products with the few base vectors, and the gaps between those.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import to_matrix
 from tabulark.operators.filled_matrix import FilledMatrix
 from tabulark.operators.joins import skewed_join
+from tabulark.operators.neighbors.scoring import nearest_pairs
 from tabulark.operators.partials import reduce_partitions
-from tabulark.runtime import checkpoint, local_frame
+from tabulark.runtime import checkpoint
 
 MAX_GROUPS = 100
 LONG_ROW_CELLS = 256
-MAX_LONG_ROWS = 32
+
+# Relative to the terms of a squared distance: what is left of a true 0 after cancellation.
+_CANCELLATION = 1e-13
 
 
 @dataclass(frozen=True)
 class Deviations:
     """`gaps` holds the squared distance between every two base vectors.
 
-    `rows` has each member's `id` and `group`, its deviation as item `codes` and `deltas` from the rarest item to the
-    commonest, the deviation's `square`, its `pulls` d . m for every group, and the `length` of the whole row.
+    `rows` has each member's `id` and `group`, the deviation's `square`, its `pulls` d . m for every group, and the
+    `length` of the whole row. Unless it `is_long`, it also lists the deviation from the rarest item to the commonest,
+    as item `codes`, `deltas` and the `running` sum of their squares. The `n_long` long rows have empty lists instead,
+    so that no list grows with a member. All deviations are also in `cells`, as `id`, `code` and `delta`.
     """
 
     rows: DataFrame
+    cells: DataFrame
     gaps: np.ndarray
+    n_long: int
 
     @classmethod
     def of(cls, matrix: FilledMatrix, long_row_cells: int = LONG_ROW_CELLS) -> "Deviations":
-        """The members with most cells beyond `long_row_cells` become groups of their own, with their row as base.
-
-        Their cells then stay spread over the items instead of being gathered into one list.
-        """
-        moves, fallbacks = _groups_for_long_rows(matrix, long_row_cells)
-        members = matrix.members.join(moves, "id", "left").selectExpr("id", "coalesce(own_group, group) AS group")
-        items = checkpoint(_items(matrix, moves, fallbacks))
-        base_squares, gaps = _measure_bases(items, len(fallbacks))
-        cells = skewed_join(skewed_join(matrix.own_cells, members, "id"), items, "item")
-        return cls(checkpoint(_rows(members, cells, base_squares)), gaps)
-
-
-def _groups_for_long_rows(matrix: FilledMatrix, long_row_cells: int) -> tuple[DataFrame, list[int]]:
-    """The `own_group` of each long row's `id`, and for every group, old or new, the old one that fills its gaps."""
-    n_groups = (matrix.members.agg(F.max("group")).first()[0] or 0) + 1
-    if n_groups > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups")
-    lengths = matrix.own_cells.groupBy("id").count().where(F.col("count") > long_row_cells)
-    longest = lengths.join(matrix.members, "id").orderBy(F.desc("count"), "id").limit(MAX_LONG_ROWS).collect()
-    moves = local_frame(
-        matrix.members.sparkSession,
-        ((row.id, n_groups + position) for position, row in enumerate(longest)),
-        f"id {matrix.members.schema['id'].dataType.simpleString()}, own_group int",
-    )
-    return F.broadcast(moves), [*range(n_groups), *(row.group for row in longest)]
-
-
-def _items(matrix: FilledMatrix, moves: DataFrame, fallbacks: list[int]) -> DataFrame:
+        """A row is long if it has more than `long_row_cells` cells of its own."""
+        long_ids = matrix.own_cells.groupBy("id").count().where(F.col("count") > long_row_cells)
+        marked = matrix.members.join(long_ids, "id", "left").selectExpr("id", "group", "count IS NOT NULL AS is_long")
+        members = checkpoint(marked)
+        n_groups, n_long = members.selectExpr("coalesce(max(group), 0) + 1", "count_if(is_long)").first()
+        if n_groups > MAX_GROUPS:
+            raise ValueError(f"more than {MAX_GROUPS} groups")
+        items = checkpoint(_items(matrix, n_groups))
+        base_squares, gaps = _measure_bases(items, n_groups)
+        placed = skewed_join(skewed_join(matrix.own_cells, members, "id"), items, "item")
+        cells = placed.withColumn("delta", F.expr("value - base[group]")).where("delta != 0")
+        return cls(checkpoint(_rows(members, cells, base_squares, n_long)), cells, gaps, n_long)
+
+
+def nearest_by_products(
+    queries: pa.Table, candidates: pa.Table, products: np.ndarray, gaps: np.ndarray, k: int, metrics: Sequence[str]
+) -> pa.Table:
+    """Each query's k nearest candidates of a tile in each `metric`, given the products of their deviations."""
+    left, right = _Side(queries), _Side(candidates)
+    scale = gaps[left.groups][:, right.groups] + left.squares[:, None] + right.squares
+    squares = scale + left.leads[:, right.groups] + right.leads.T[left.groups]
+    squares -= 2 * products
+    squares[squares <= _CANCELLATION * scale] = 0
+    found = []
+    for metric in metrics:
+        distances = np.sqrt(squares) if metric == "euclidean" else _cosine(squares, left.lengths, right.lengths)
+        pairs = nearest_pairs(queries, candidates, distances, k)
+        found.append(pairs.append_column("metric", pa.repeat(metric, len(pairs))))
+    return pa.concat_tables(found)
+
+
+class _Side:
+    """The rows on one side of a tile. `leads` holds 2 d . (own base - base) for every base vector."""
+
+    def __init__(self, rows: pa.Table):
+        self.groups = rows["group"].to_numpy()
+        self.squares = rows["square"].to_numpy()
+        self.lengths = rows["length"].to_numpy()
+        pulls = to_matrix(rows["pulls"])
+        self.leads = 2 * (pulls[np.arange(len(rows)), self.groups, None] - pulls)
+
+
+def _cosine(squares: np.ndarray, left_lengths: np.ndarray, right_lengths: np.ndarray) -> np.ndarray:
+    from_angle = np.maximum(squares - (left_lengths[:, None] - right_lengths) ** 2, 0)
+    divisor = 2 * left_lengths[:, None] * right_lengths
+    return np.divide(from_angle, divisor, out=np.ones_like(squares), where=divisor > 0)
+
+
+def _items(matrix: FilledMatrix, n_groups: int) -> DataFrame:
     """Each item with an integer `code`, its number of own cells, and its value in every `base` vector."""
-    own = matrix.own_cells.join(moves, "id", "left").selectExpr("own_group AS group", "item", "value", "true AS is_own")
-    values = ", ".join(
-        f"coalesce(max(if(group = {group}, value, NULL)), max(if(group = {fallback}, value, NULL)), 0D)"
-        for group, fallback in enumerate(fallbacks)
-    )
+    values = ", ".join(f"coalesce(max(if(group = {group}, value, NULL)), 0D)" for group in range(n_groups))
     return (
-        own.unionByName(matrix.group_cells, allowMissingColumns=True)
+        matrix.own_cells.selectExpr("item", "true AS is_own")
+        .unionByName(matrix.group_cells, allowMissingColumns=True)
         .groupBy("item")
         .agg(F.count("is_own").alias("n_cells"), F.expr(f"array({values}) AS base"))
         .withColumn("code", F.monotonically_increasing_id())
@@ -92,19 +118,23 @@ def _measure_bases(items: DataFrame, n_groups: int) -> tuple[np.ndarray, np.ndar
     return sums[0], sums[1:]
 
 
-def _rows(members: DataFrame, cells: DataFrame, base_squares: np.ndarray) -> DataFrame:
+def _rows(members: DataFrame, cells: DataFrame, base_squares: np.ndarray, n_long: int) -> DataFrame:
+    """The cells of long rows skip the window and the lists, so each task adds up its share of them before a shuffle."""
+    rarest_first = Window.partitionBy("id").orderBy("n_cells", "code")
+    entry = F.struct("n_cells", "code", "delta", F.sum(F.col("delta") ** 2).over(rarest_first).alias("running"))
+    parts = cells.where("NOT is_long").withColumn("entry", entry).unionByName(members, allowMissingColumns=True)
+    if n_long:
+        parts = parts.unionByName(cells.where("is_long"), allowMissingColumns=True)
     pulls = ", ".join(f"coalesce(sum(delta * base[{group}]), 0D)" for group in range(len(base_squares)))
+    lists = ["entries.code AS codes", "entries.delta AS deltas", "entries.running"]
     return (
-        cells.withColumn("delta", F.expr("value - base[group]"))
-        .where("delta != 0")
-        .unionByName(members, allowMissingColumns=True)
-        .groupBy("id", "group")
+        parts.groupBy("id", "group", "is_long")
         .agg(
-            F.expr("sort_array(collect_list(if(delta IS NULL, NULL, struct(n_cells, code, delta)))) AS entries"),
+            F.expr("sort_array(collect_list(entry)) AS entries"),
             F.expr("coalesce(sum(delta * delta), 0D) AS square"),
             F.expr(f"array({pulls}) AS pulls"),
         )
         .withColumn("base_square", F.lit(base_squares)[F.col("group")])
         .withColumn("length", F.expr("sqrt(greatest(base_square + 2 * pulls[group] + square, 0D))"))
-        .selectExpr("id", "group", "entries.code AS codes", "entries.delta AS deltas", "square", "pulls", "length")
+        .selectExpr("id", "group", "is_long", *lists, "square", "pulls", "length")
     )

@@ -6,6 +6,7 @@ the squared distance with one share for each row: the candidate's `floor`, and w
 
 A first pass compares queries with the candidates of lowest floor in their own group. A second pass covers whatever
 the bound then leaves open. An item that nearly everyone has rated comes last, so its bucket has the tightest bound.
+Pairs with a row of very many cells are left to `long_rows`.
 """
 
 import math
@@ -17,18 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.arrow import list_entries, to_matrix
+from tabulark.functions.arrow import list_entries
 from tabulark.operators.filled_matrix import FilledMatrix
 from tabulark.operators.neighbors import common
 from tabulark.operators.neighbors.common import METRICS, Candidates
-from tabulark.operators.neighbors.deviations import LONG_ROW_CELLS, Deviations
-from tabulark.operators.neighbors.scoring import TIE_WIDTH, SparseRows, nearest_pairs, sparse_products
+from tabulark.operators.neighbors.deviations import LONG_ROW_CELLS, Deviations, nearest_by_products
+from tabulark.operators.neighbors.long_rows import pairs_with_long_rows
+from tabulark.operators.neighbors.scoring import TIE_WIDTH, SparseRows, sparse_products
 from tabulark.operators.ranking import top_per_group
 from tabulark.operators.tiles import TileSize, score_against_few, score_in_tiles
 from tabulark.runtime import checkpoint, local_frame
 
-# Relative to the terms of a squared distance: what is left of a true 0 after cancellation, and a safety margin.
-_CANCELLATION = 1e-13
+# A safety margin, relative to the terms of a squared distance.
 _BOUND_MARGIN = 1e-9
 # The largest squared distance that a radius in each metric allows. A cosine distance c between rows of lengths a and b
 # is a squared distance of 2abc + (a - b)^2, which is largest for the other group's shortest or longest row.
@@ -47,33 +48,44 @@ def nearest_filled_rows(
     metrics: Sequence[str] = METRICS,
     tile: TileSize = TileSize(),
     long_row_cells: int = LONG_ROW_CELLS,
+    query_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """The k nearest members of every member per `metric`: 'euclidean', or 'cosine' (1 for a zero vector)."""
+    """The k nearest members of every member, or of those in `query_ids`, per `metric`. A zero vector has cosine 1."""
     common.check_metrics(metrics)
     deviations = Deviations.of(matrix, long_row_cells)
-    rows = deviations.rows
+    schema = f"{common.neighbor_schema(deviations.rows)}, metric string"
+    pairs = _pairs_of_short_rows(deviations, query_ids, k, metrics, schema, tile)
+    if deviations.n_long:
+        with_long_rows = pairs_with_long_rows(deviations, k, metrics, schema, tile)
+        pairs = pairs.unionByName(common.only_ids(with_long_rows, query_ids))
+    return common.rank_neighbors(pairs, k, ["metric"])
+
+
+def _pairs_of_short_rows(
+    deviations: Deviations, query_ids: DataFrame | None, k: int, metrics: Sequence[str], schema: str, tile: TileSize
+) -> DataFrame:
+    """Distinct pairs that include each short query's k nearest short rows."""
+    rows = deviations.rows.where("NOT is_long")
+    wanted = common.only_ids(rows, query_ids)
     candidates = Candidates.among(rows, ["group", "codes", "deltas"], k)
-    score = partial(_score_tile, gaps=deviations.gaps, k=k, metrics=metrics)
-    scoring = score, f"{common.neighbor_schema(rows)}, metric string", tile
+    scoring = partial(_score_tile, gaps=deviations.gaps, k=k, metrics=metrics), schema, tile
     if candidates.size <= tile.candidates:
-        pairs = score_against_few(rows, candidates.rows, candidates.n_points, *scoring)
-        return common.rank_neighbors(pairs, k, ["metric"])
+        return score_against_few(wanted, candidates.rows, candidates.n_points, *scoring)
 
     def search(queries: DataFrame, others: DataFrame) -> DataFrame:
-        return score_in_tiles(queries.join(rows, "id"), others.join(rows, "id"), *scoring)
-
-    def best(pairs: DataFrame) -> DataFrame:
-        return common.rank_neighbors(common.distinct_pairs(pairs, ["metric"]), k, ["metric"])
+        return score_in_tiles(*(side.join(rows.drop("running"), "id") for side in (queries, others)), *scoring)
 
     n_leaders = max(tile.queries, k + 1)
     leaders = checkpoint(top_per_group(_in_own_group(candidates.rows), ["bucket"], ["floor", "id"], n_leaders))
-    found = checkpoint(best(search(_in_own_group(rows), leaders)).drop("rank_no"))
+    nearby = common.distinct_pairs(search(_in_own_group(wanted), leaders), ["metric"])
+    found = checkpoint(common.rank_neighbors(nearby, k, ["metric"]).drop("rank_no"))
 
     group_pairs = _group_pairs(deviations)
-    queries = _reaches(rows, found, group_pairs, k, metrics)
+    queries = _reaches(wanted, found, group_pairs, k, metrics)
     queries, others = common.within_reach(queries, _floors(candidates.rows, group_pairs))
     unseen = checkpoint(_by_item(others, "floor", 1).join(leaders, ["bucket", "id"], "left_anti"))
-    return best(found.unionByName(search(*common.within_reach(_by_item(queries, "reach", -1), unseen))))
+    further = search(*common.within_reach(_by_item(queries, "reach", -1), unseen))
+    return common.distinct_pairs(found.unionByName(further), ["metric"])
 
 
 def _group_pairs(deviations: Deviations) -> DataFrame:
@@ -111,40 +123,16 @@ def _reaches(rows: DataFrame, found: DataFrame, group_pairs: DataFrame, k: int,
 
 def _by_item(rows: DataFrame, bound: str, sign: int) -> DataFrame:
     """Split each bucket by first shared item, and move `bound` by the squared deviations before that item."""
-    before = "aggregate(slice(deltas, 1, position), 0D, (total, delta) -> total + delta * delta)"
+    before = "coalesce(get(running, position - 1), 0D)"
     postings = rows.selectExpr("*", "posexplode(concat(codes, array(-1L))) AS (position, code)")
     return postings.selectExpr("id", "xxhash64(bucket, code) AS bucket", f"{bound} + {sign} * {before} AS {bound}")
 
 
-class _Side:
-    """The rows on one side of a tile. `leads` holds 2 d . (own base - base) for every base vector."""
-
-    def __init__(self, rows: pa.Table):
-        self.groups = rows["group"].to_numpy()
-        self.squares = rows["square"].to_numpy()
-        self.lengths = rows["length"].to_numpy()
-        self.deviations = SparseRows(len(rows), *list_entries(rows["codes"]), list_entries(rows["deltas"])[1])
-        pulls = to_matrix(rows["pulls"])
-        self.leads = 2 * (pulls[np.arange(len(rows)), self.groups, None] - pulls)
-
-
 def _score_tile(
     queries: pa.Table, candidates: pa.Table, *, gaps: np.ndarray, k: int, metrics: Sequence[str]
 ) -> pa.Table:
-    left, right = _Side(queries), _Side(candidates)
-    scale = gaps[left.groups][:, right.groups] + left.squares[:, None] + right.squares
-    squares = scale + left.leads[:, right.groups] + right.leads.T[left.groups]
-    squares -= 2 * sparse_products(left.deviations, right.deviations)
-    squares[squares <= _CANCELLATION * scale] = 0
-    found = []
-    for metric in metrics:
-        distances = np.sqrt(squares) if metric == "euclidean" else _cosine(squares, left.lengths, right.lengths)
-        pairs = nearest_pairs(queries, candidates, distances, k)
-        found.append(pairs.append_column("metric", pa.repeat(metric, len(pairs))))
-    return pa.concat_tables(found)
-
+    def deviations(rows: pa.Table) -> SparseRows:
+        return SparseRows(len(rows), *list_entries(rows["codes"]), list_entries(rows["deltas"])[1])
 
-def _cosine(squares: np.ndarray, left_lengths: np.ndarray, right_lengths: np.ndarray) -> np.ndarray:
-    from_angle = np.maximum(squares - (left_lengths[:, None] - right_lengths) ** 2, 0)
-    divisor = 2 * left_lengths[:, None] * right_lengths
-    return np.divide(from_angle, divisor, out=np.ones_like(squares), where=divisor > 0)
+    products = sparse_products(deviations(queries), deviations(candidates))
+    return nearest_by_products(queries, candidates, products, gaps, k, metrics)

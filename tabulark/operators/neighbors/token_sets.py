@@ -1,17 +1,19 @@
 """Exact Jaccard searches over rows given as `id` and an array of `tokens`.
 
-Every set lists its tokens from the rarest to the commonest, and a pair is found in the bucket of the first token that
-it shares. The tokens before that one are all unshared, so a set only enters the buckets of its leading tokens and the
-commonest words rarely form a bucket (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
-Distances always come from the whole sets.
+Every set lists its tokens from the rarest to the commonest, and a pair is scored only in the bucket of the first token
+that it shares. The tokens before that one are all unshared, so a set only enters the buckets of its leading tokens, and
+most pairs there are ruled out by their positions and sizes (Xiao et al., "Efficient similarity joins for near duplicate
+detection", 2008, and "Top-k set similarity joins", 2009). Distances always come from the whole sets.
 """
 
 import math
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,60 +27,96 @@ from tabulark.operators.neighbors.scoring import (
     id_order,
     nearest_pairs,
     same_bucket,
+    shared_keys,
     sparse_products,
 )
 from tabulark.operators.tiles import TileSize, score_against_few, score_in_tiles
-from tabulark.runtime import broadcast_if_small, checkpoint
+from tabulark.runtime import broadcast_if_small, checkpoint, local_frame
 
-# A first look in the buckets of this many of a query's rarest tokens bounds the distance of its k-th neighbour.
-_SCOUTING_TOKENS = 3
+# A query visits its tokens in these shares. What each step finds narrows the radius that the next one has to cover.
+_STEPS = (0.0, 0.35, 0.65, 1.0)
+_COPIES_PER_BLOCK = 1_000
 
 
-def nearest_sets(rows: DataFrame, k: int, query_ids: DataFrame | None = None, tile: TileSize = TileSize()) -> DataFrame:
-    """The k nearest sets of every set, or of those in `query_ids`. Two empty sets are at distance 0."""
+def nearest_sets(
+    rows: DataFrame,
+    k: int,
+    query_ids: DataFrame | None = None,
+    tile: TileSize = TileSize(),
+    n_scored: Accumulator | None = None,
+) -> DataFrame:
+    """The k nearest sets of every set, or of those in `query_ids`. Two empty sets are at distance 0.
+
+    `n_scored` counts the pairs whose overlap is computed, to show how well a catalogue of several tiles prunes.
+    """
     # With one token of their own, empty sets are equal to each other and share nothing with the rest.
     sets = _rarest_first(rows.withColumn("tokens", F.expr("if(size(tokens) > 0, tokens, array(''))")))
     queries = common.only_ids(sets, query_ids)
     candidates = Candidates.among(sets, ["codes"], k)
-    scoring = partial(_nearest_in_tile, k=k), common.neighbor_schema(sets), tile
+    schema = common.neighbor_schema(sets)
     if candidates.size <= tile.candidates:
+        scoring = partial(_nearest_of_all, k=k), schema, tile
         return common.rank_neighbors(score_against_few(queries, candidates.rows, candidates.n_points, *scoring), k)
 
-    postings = _from_bucket_on(_postings(candidates.rows, F.col("size"))).withColumnRenamed("position", "floor")
-    scouts = _from_bucket_on(_postings(queries, F.lit(_SCOUTING_TOKENS)))
-    scouted = common.distinct_pairs(score_in_tiles(scouts, postings, *scoring))
-    bounded = checkpoint(common.with_radius(queries, scouted, k, 1.0))
+    postings = _postings(candidates.rows, F.col("size")).withColumn("floor", F.col("position"))
+    score = partial(_nearest_in_bucket, k=k, n_scored=n_scored)
     # If the first shared token comes after i of the query's and j of the candidate's, the distance is at least
     # (i + j) / (size + j). That limits both the buckets that a query enters and the candidates that it needs there.
-    radius = F.col("radius") + TIE_WIDTH
-    visits = _from_bucket_on(_postings(bounded, F.floor(radius * F.col("size")) + 1))
-    reach = F.when(radius < 1, (radius * F.col("size") - F.col("position")) / (1 - radius)).otherwise(math.inf)
-    found = score_in_tiles(visits.withColumn("reach", reach), postings, *scoring)
+    radius, size = F.col("radius") + TIE_WIDTH, F.col("size")
+    reach = F.when(radius < 1, (radius * size - F.col("position")) / (1 - radius)).otherwise(math.inf)
+    found, bounded = local_frame(rows.sparkSession, [], schema), queries.withColumn("radius", F.lit(1.0))
+    for done, upto in pairwise(_STEPS):
+        visits = _postings(bounded, F.least(F.ceil(upto * size), F.floor(radius * size) + 1))
+        visits = visits.where(F.col("position") >= F.ceil(done * size)).withColumn("reach", reach)
+        so_far = found.union(score_in_tiles(visits, postings, score, schema, tile))
+        found = checkpoint(common.rank_neighbors(so_far, k).drop("rank_no"))
+        bounded = common.with_radius(queries, found, k, 1.0)
     strangers = common.lowest_ids_as_neighbors(bounded.where("radius = 1"), candidates.rows, k, 1.0)
     return common.rank_neighbors(common.distinct_pairs(found.unionByName(strangers)), k)
 
 
-def similar_set_pairs(rows: DataFrame, min_similarity: float = 0.5, tile: TileSize = TileSize()) -> DataFrame:
-    """Every pair of non-empty sets with at least `min_similarity`, once: `left`, `right`, `n_shared` and `n_either`."""
+def similar_set_pairs(
+    rows: DataFrame, min_similarity: float = 0.5, tile: TileSize = TileSize(), n_scored: Accumulator | None = None
+) -> DataFrame:
+    """Every pair of non-empty sets with at least `min_similarity`, once: `left`, `right`, `n_shared` and `n_either`.
+
+    Equal sets are searched as one, and only the result is spelled out for their copies. `n_scored` counts the pairs
+    whose overlap is computed.
+    """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     threshold = Fraction(min_similarity).limit_denominator(1_000_000)
     sets = _rarest_first(rows)
+    classes = checkpoint(sets.groupBy("codes", "size").agg(F.min("id").alias("id"), F.count("*").alias("n_copies")))
 
     def leading(shared: Fraction) -> Column:
         """Enough tokens to include a shared one, if at least this part of the set is shared."""
         return F.col("size") - F.ceil(F.col("size").cast("long") * shared.numerator / shared.denominator) + 1
 
     kind = sets.schema["id"].dataType.simpleString()
-    pairs = score_in_tiles(
-        _postings(sets, leading(threshold)),
-        _postings(sets, leading(2 * threshold / (1 + threshold))),
-        partial(_similar_in_tile, threshold=threshold),
-        f"larger {kind}, smaller {kind}, n_shared int, n_either int",
+    between = score_in_tiles(
+        _postings(classes, leading(threshold)),
+        _postings(classes, leading(2 * threshold / (1 + threshold))),
+        partial(_similar_in_bucket, threshold=threshold, n_scored=n_scored),
+        f"a {kind}, a_copies bigint, b {kind}, b_copies bigint, n_shared int, n_either int",
         tile,
     )
-    ends = ["larger", "smaller"]
-    return pairs.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"), "n_shared", "n_either")
+    within = classes.where("n_copies > 1").select("id", "n_copies", "id", "n_copies", "size", "size")
+    return _for_all_copies(between.union(within), skewed_join(sets.selectExpr("id AS copy", "codes"), classes, "codes"))
+
+
+def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Pairs of classes as pairs of their members. Classes are cut into blocks, so a large one is no hot key."""
+
+    def n_blocks(n_copies: str) -> str:
+        return f"ceil({n_copies} / {_COPIES_PER_BLOCK})"
+
+    members = copies.selectExpr("id", f"pmod(xxhash64(copy), {n_blocks('n_copies')})", "copy")
+    for end in ("a", "b"):
+        blocks = pairs.withColumn(f"{end}_block", F.expr(f"explode(sequence(0L, {n_blocks(f'{end}_copies')} - 1))"))
+        pairs = skewed_join(blocks, members.toDF(end, f"{end}_block", f"{end}_copy"), end, f"{end}_block")
+    ends = F.least("a_copy", "b_copy").alias("left"), F.greatest("a_copy", "b_copy").alias("right")
+    return pairs.where("a != b OR a_copy < b_copy").select(*ends, "n_shared", "n_either")
 
 
 def _rarest_first(rows: DataFrame) -> DataFrame:
@@ -95,17 +133,43 @@ def _postings(sets: DataFrame, leading: Column) -> DataFrame:
     return sets.select("*", F.posexplode(F.slice("codes", 1, leading.cast("int"))).alias("position", "bucket"))
 
 
-def _from_bucket_on(postings: DataFrame) -> DataFrame:
-    """Leave out the tokens before the bucket's. That only overstates distances that an earlier bucket gets right."""
-    return postings.withColumn("codes", F.expr("slice(codes, position + 1, size)"))
-
-
 def _members(side: pa.Table) -> SparseRows:
     rows, codes = list_entries(side["codes"])
     return SparseRows(len(side), rows, codes, np.ones(len(codes)))
 
 
-def _nearest_in_tile(queries: pa.Table, candidates: pa.Table, *, k: int) -> pa.Table:
+class _Side:
+    """The sets on one side of a tile, each cut into the tokens `before` its bucket's and the `rest`."""
+
+    def __init__(self, sets: pa.Table):
+        self.size, self.position = sets["size"].to_numpy(), sets["position"].to_numpy()
+        members = _members(sets)
+        places = np.arange(len(members.rows)) - np.searchsorted(members.rows, members.rows)
+        is_before = places < self.position[members.rows]
+        self.before, self.rest = members.where(is_before), members.where(~is_before)
+
+
+def _overlaps(
+    queries: pa.Table,
+    candidates: pa.Table,
+    is_wanted: np.ndarray,
+    least: np.ndarray | float,
+    n_scored: Accumulator | None,
+) -> tuple[np.ndarray, ...]:
+    """Row, column, shared and total tokens of the wanted pairs that first meet here and can be `least` similar."""
+    left, right = _Side(queries), _Side(candidates)
+    most_shared = np.minimum((left.size - left.position)[:, None], right.size - right.position)
+    is_open = is_wanted & same_bucket(queries, candidates)
+    is_open &= most_shared >= least * (left.size[:, None] + right.size - most_shared)
+    is_open &= sparse_products(left.before, right.before) == 0
+    rows, columns = np.divmod(np.flatnonzero(is_open), len(candidates))
+    if n_scored is not None:
+        n_scored.add(len(rows))
+    shared = shared_keys(left.rest, right.rest, rows, columns)
+    return rows, columns, shared, left.size[rows] + right.size[columns] - shared
+
+
+def _nearest_of_all(queries: pa.Table, candidates: pa.Table, *, k: int) -> pa.Table:
     shared = sparse_products(_members(queries), _members(candidates))
     either = queries["size"].to_numpy()[:, None] - shared
     either += candidates["size"].to_numpy()
@@ -113,35 +177,22 @@ def _nearest_in_tile(queries: pa.Table, candidates: pa.Table, *, k: int) -> pa.T
     return nearest_pairs(queries, candidates, np.subtract(1, shared, out=shared), k)
 
 
-def _similar_in_tile(larger: pa.Table, smaller: pa.Table, *, threshold: Fraction) -> pa.Table:
-    """The similar pairs whose first shared token is their bucket's, so that no pair is emitted twice."""
-    left_before, left_rest = _split_at_bucket(larger)
-    right_before, right_rest = _split_at_bucket(smaller)
-    left_size = larger["size"].to_numpy()
-    right_size = smaller["size"].to_numpy()
-    shared = sparse_products(left_rest, right_rest)
-    either = left_size[:, None] + right_size - shared
-    is_similar = shared * threshold.denominator >= either * threshold.numerator
-    rows, columns = np.nonzero(is_similar & same_bucket(larger, smaller))
-    left_order, right_order = id_order(larger, smaller)
-    size_lead = left_size[rows] - right_size[columns]
-    keep = np.where(size_lead == 0, left_order[rows] > right_order[columns], size_lead > 0)
-    if keep.any():
-        keep &= sparse_products(left_before, right_before)[rows, columns] == 0
-    rows, columns = rows[keep], columns[keep]
-    return pa.table(
-        {
-            "larger": larger["id"].take(rows),
-            "smaller": smaller["id"].take(columns),
-            "n_shared": shared[rows, columns].astype(np.int32),
-            "n_either": either[rows, columns].astype(np.int32),
-        }
-    )
+def _nearest_in_bucket(queries: pa.Table, candidates: pa.Table, *, k: int, n_scored: Accumulator | None) -> pa.Table:
+    least = 1 - TIE_WIDTH - queries["radius"].to_numpy()[:, None]
+    rows, columns, shared, either = _overlaps(queries, candidates, np.True_, least, n_scored)
+    distances = np.full((len(queries), len(candidates)), np.inf)
+    distances[rows, columns] = 1 - shared / either
+    return nearest_pairs(queries, candidates, distances, k)
 
 
-def _split_at_bucket(side: pa.Table) -> tuple[SparseRows, SparseRows]:
-    """Each set's tokens before its bucket's token, and the rest."""
-    members = _members(side)
-    positions = np.arange(len(members.rows)) - np.searchsorted(members.rows, members.rows)
-    is_before = positions < side["position"].to_numpy()[members.rows]
-    return members.where(is_before), members.where(~is_before)
+def _similar_in_bucket(
+    larger: pa.Table, smaller: pa.Table, *, threshold: Fraction, n_scored: Accumulator | None
+) -> pa.Table:
+    left_order, right_order = id_order(larger, smaller)
+    size_lead = larger["size"].to_numpy()[:, None] - smaller["size"].to_numpy()
+    is_ordered = np.where(size_lead == 0, left_order[:, None] > right_order, size_lead > 0)
+    found = _overlaps(larger, smaller, is_ordered, float(threshold) - TIE_WIDTH, n_scored)
+    is_similar = found[2] * threshold.denominator >= found[3] * threshold.numerator
+    rows, columns, shared, either = (part[is_similar] for part in found)
+    ends = [*larger.select(["id", "n_copies"]).take(rows), *smaller.select(["id", "n_copies"]).take(columns)]
+    return pa.table([*ends, shared, either], ["a", "a_copies", "b", "b_copies", "n_shared", "n_either"])

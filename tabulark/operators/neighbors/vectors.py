@@ -49,6 +49,8 @@ def nearest_vectors(
     common.check_metrics([metric])
     points = _on_unit_sphere(points) if metric == "cosine" else points.select("id", "vector")
     index = _CellIndex(points, k, metric, tile)
+    if index.size > tile.candidates:
+        index.place_in_cells()
     queries = common.only_ids(points, query_ids)
     if metric == "euclidean":
         return common.rank_neighbors(index.search(queries), k)
@@ -63,6 +65,8 @@ def approximate_nearest_vectors(
     """For every point, k points with their true Euclidean distances, of which about `recall` are the k nearest."""
     points = points.select("id", "vector")
     index = _CellIndex(points, k, "euclidean", tile)
+    if index.size > 1:
+        index.place_in_cells()
     return common.rank_neighbors(index.search(points, index.cells_needed_for(recall)), k)
 
 
@@ -93,10 +97,7 @@ class _Cells(NamedTuple):
 
 
 class _CellIndex:
-    """The candidates, each in the `bucket` of its nearest pivot unless they all fit one tile.
-
-    Only the description of the cells is broadcast.
-    """
+    """The candidates and their cells. Only the description of the cells is broadcast."""
 
     def __init__(self, points: DataFrame, k: int, metric: str, tile: TileSize):
         self.k = k
@@ -104,8 +105,7 @@ class _CellIndex:
         self.scoring = partial(_score_tile, k=k, metric=metric), common.neighbor_schema(points), tile
         self.candidates, self.size, self.n_points = Candidates.among(points, ["vector"], k)
         self.cells = self.home = None
-        if self.size > tile.candidates:
-            self._place_in_cells(_choose_pivots(self.candidates, self.size, tile))
+        self.tile = tile
 
     def search(self, queries: DataFrame, max_cells: int | None = None) -> DataFrame:
         """Pairs that include each query's k nearest, or with `max_cells` its k nearest in that many cells."""
@@ -138,7 +138,9 @@ class _CellIndex:
             ranks.extend((squares <= to_neighbors_cell[:, None]).sum(axis=1))
         return int(np.quantile(ranks, recall, method="higher"))
 
-    def _place_in_cells(self, pivots: np.ndarray) -> None:
+    def place_in_cells(self) -> None:
+        """Put each candidate in the `bucket` of its nearest pivot. Until then, every query meets every candidate."""
+        pivots = _choose_pivots(self.candidates, self.size, self.tile)
         context = self.candidates.sparkSession.sparkContext
         self.home = _home_cell(context.broadcast(pivots))
         placed = checkpoint(self.candidates.withColumn("home", self.home).select("id", "vector", "home.*"))
@@ -158,7 +160,8 @@ def _on_unit_sphere(points: DataFrame) -> DataFrame:
 def _choose_pivots(candidates: DataFrame, n_candidates: int, tile: TileSize) -> np.ndarray:
     """Centres of a sample. Their number grows with the root of the input, and never beyond a safe broadcast."""
     max_rows = MAX_BROADCAST_BYTES // (8 * len(candidates.first().vector))
-    n_pivots = min(math.ceil(n_candidates * _CELLS_PER_TILE / tile.candidates), 4 * math.isqrt(n_candidates), max_rows)
+    by_tiles, root = math.ceil(n_candidates * _CELLS_PER_TILE / tile.candidates), math.isqrt(n_candidates)
+    n_pivots = min(max(by_tiles, root // 2), 4 * root, max_rows)
     drawn = repeatable_sample(candidates, n_candidates, min(n_pivots * _SAMPLE_ROWS_PER_PIVOT, max_rows))
     sample = to_matrix(drawn.toArrow()["vector"])
     steps = min(_PIVOT_STEPS, _MAX_PIVOT_COMPARISONS // (len(sample) * n_pivots))

@@ -16,13 +16,7 @@ from tabulark.operators.encoding import Encoding
 from tabulark.operators.neighbors.token_sets import similar_set_pairs
 from tabulark.operators.neighbors.vectors import approximate_nearest_vectors
 from tabulark.operators.ranking import first_per_group
-from tabulark.operators.terms import (
-    frequent_term_rarities,
-    frequent_terms,
-    term_rarities,
-    term_weight_vector,
-    term_weights,
-)
+from tabulark.operators.terms import frequent_term_rarities, frequent_terms, term_rarities, term_weights
 from tabulark.runtime import checkpoint, local_frame
 from tabulark.sources.tables import Output, load
 
@@ -49,11 +43,11 @@ def place_vectors(restaurants: DataFrame) -> tuple[DataFrame, Encoding]:
     return located.select(F.col("restaurant_name").alias("id"), encoding.vector().alias("vector")), encoding
 
 
-def tfidf_vectors(restaurants: DataFrame, n_terms: int = N_TERMS) -> DataFrame:
-    """Every restaurant as the vector of its weights for the commonest words."""
+def tfidf_cells(restaurants: DataFrame, n_terms: int = N_TERMS) -> DataFrame:
+    """The restaurants' weights for those of the commonest words that they use, as `id`, `item` and `value`."""
     documents = descriptions(restaurants)
-    vector = term_weight_vector(frequent_term_rarities(documents, n_terms))
-    return checkpoint(documents.select("id", vector.alias("vector")))
+    weights = term_weights(documents, frequent_term_rarities(documents, n_terms))
+    return checkpoint(weights.selectExpr("id", "term AS item", "weight AS value"))
 
 
 def embedding_vectors(restaurants: DataFrame, encoder: TextEncoder) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.columns import all_present
 from tabulark.jobs import job
 from tabulark.models.kmeans import assignments, fit_kmeans
-from tabulark.models.silhouette import mean_silhouettes
+from tabulark.models.silhouette import MAX_ERROR, mean_silhouettes
 from tabulark.operators.encoding import with_standard_vector
 from tabulark.plans.restaurants.ingest import PERSON_NUMBERS, load_reviews
 from tabulark.runtime import checkpoint, local_frame
@@ -39,25 +39,37 @@ def reviewer_clusters(
 
 @job
 def silhouette_sweep(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_clusters: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_clusters: int = 10,
+    max_error: float = MAX_ERROR,
 ) -> DataFrame:
-    """Help choose the number of clusters by the mean silhouette for each. Writes `review_clusters` for every k."""
+    """Help choose the number of clusters by the mean silhouette for each, which is off by at most `max_error`.
+
+    Writes `review_clusters` and the guaranteed `error_bounds` for every k.
+    """
     vectors, points = _as_points(complete_reviews(spark, data_dir))
     fitted = fit_kmeans(points, range(2, max_clusters + 1))
     clusterings = {k: fitted[k] for k in sorted(fitted) if len(fitted[k].centres) == k}
-    silhouettes = mean_silhouettes(points, clusterings)
+    silhouettes = mean_silhouettes(points, clusterings, max_error)
     table = vectors.select("review_id", F.inline(assignments(clusterings))).select("k", "review_id", "cluster_id")
-    Output(spark, output_dir, "silhouette_sweep").write("review_clusters", table)
-    rows = ((k, int(fit.sizes.sum()), fit.within_sum, silhouettes[k]) for k, fit in clusterings.items())
+    bounds = local_frame(spark, ((k, error) for k, (_, error) in silhouettes.items()), "k int, error_bound double")
+    Output(spark, output_dir, "silhouette_sweep").write_all({"review_clusters": table, "error_bounds": bounds})
+    rows = ((k, int(fit.sizes.sum()), fit.within_sum, silhouettes[k][0]) for k, fit in clusterings.items())
     return local_frame(spark, rows, "k int, n_points bigint, within_sum double, silhouette double")
 
 
 @job
 def cluster_ratings(spark: SparkSession, data_dir: str, n_clusters: int = N_CLUSTERS) -> DataFrame:
     """Show how each demographic cluster rates, overall and per restaurant."""
+    return ratings_per_cluster(with_clusters(complete_reviews(spark, data_dir), n_clusters))
+
+
+def ratings_per_cluster(clustered: DataFrame) -> DataFrame:
+    """The mean rating of each cluster and restaurant, beside that of the whole cluster."""
     sums = checkpoint(
-        with_clusters(complete_reviews(spark, data_dir), n_clusters)
-        .where("rating IS NOT NULL")
+        clustered.where("rating IS NOT NULL")
         .groupBy("cluster_id", "restaurant_name")
         .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
     )

@@ -3,6 +3,7 @@
 A regular is a person with at least `MIN_REVIEWS` complete reviews.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,14 @@ def rating_matrix(spark: SparkSession, data_dir: str, min_reviews: int = MIN_REV
 
 def filled_ratings(spark: SparkSession, data_dir: str, min_reviews: int = MIN_REVIEWS) -> FilledMatrix:
     """The rating matrix with unrated cells taken from the cluster of the person's first complete review."""
-    ratings = checkpoint(_ratings(with_clusters(complete_reviews(spark, data_dir)), "cluster_id"))
+    clustered = with_clusters(complete_reviews(spark, data_dir))
+    needed = clustered.select("review_id", *PERSON_KEY, "restaurant_name", "rating", "cluster_id")
+    return filled_from_clusters(checkpoint(needed), min_reviews)
+
+
+def filled_from_clusters(clustered: DataFrame, min_reviews: int = MIN_REVIEWS) -> FilledMatrix:
+    """The same from complete reviews that already have their `cluster_id`. They are read more than once."""
+    ratings = _ratings(clustered, "cluster_id")
     members = _regulars(ratings, min_reviews, F.min_by("cluster_id", "order").alias("group"))
     return FilledMatrix(
         members.selectExpr("user AS id", "group"),
@@ -56,14 +64,20 @@ def rating_matrix_fill(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 @job
 def collab_demographic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, metric: str = "euclidean"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 5,
+    metric: str = "euclidean",
+    standardize: bool = True,
 ) -> DataFrame:
     """Recommend to every person the favourites of the `k` people most like them demographically.
 
-    Writes `neighbor_favourites` and each person's distinct `recommended_restaurants`.
+    Writes `neighbor_favourites` and each person's distinct `recommended_restaurants`. Without `standardize`, the
+    answers keep their units, so weight outweighs all others.
     """
     reviews = load_reviews(spark, data_dir)
-    nearest = nearest_vectors(profiles(reviews)[0], k, metric)
+    nearest = nearest_vectors(profiles(reviews, standardize)[0], k, metric)
     return _write_recommendations(nearest, reviews, Output(spark, output_dir, "collab_demographic"))
 
 
@@ -86,20 +100,37 @@ def hit_rate_collab(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     rating-based recommender, so the rates compare fit rather than predict future visits.
     """
     reviews = load_reviews(spark, data_dir)
-    ratings = _ratings(reviews)
     regulars = _regulars(_ratings(complete_reviews(spark, data_dir)), MIN_REVIEWS)
-    searches = (
-        lambda: nearest_vectors(profiles(reviews)[0], k, query_ids=regulars.selectExpr("user AS id")),
-        lambda: nearest_filled_rows(filled_ratings(spark, data_dir), k, ["euclidean"]),
-    )
-    best, *found = concurrently(spark, [partial(checkpoint, favourites(ratings)), *searches])
-    offers = {
-        method: _with_neighbor_favourite(nearest, best).selectExpr("id AS user", "restaurant_name AS item")
-        for method, nearest in zip(("demographic", "scores"), found)
+    searches = {
+        "demographic": lambda: nearest_vectors(profiles(reviews)[0], k, query_ids=regulars.selectExpr("user AS id")),
+        "scores": lambda: nearest_filled_rows(filled_ratings(spark, data_dir), k, ["euclidean"]),
     }
-    rates = hit_rates(other_items(ratings, best.join(regulars, "user", "left_semi")), offers)
-    by_method = (f"max(if(method = '{method}', hit_rate, NULL)) AS {method}_hit_rate" for method in offers)
-    return rates.selectExpr("max(n_users) AS n_persons", *by_method)
+    best, *found = concurrently(spark, [partial(person_favourites, reviews), *searches.values()])
+    offers = (with_neighbor_favourite(nearest, best).select("id.*", "restaurant_name") for nearest in found)
+    rates = regular_hit_rates(spark, data_dir, best, dict(zip(searches, offers)))
+    by_method = (f"max(if(method = '{method}', hit_rate, NULL)) AS {method}_hit_rate" for method in searches)
+    return rates.selectExpr("max(n_persons) AS n_persons", *by_method)
+
+
+def person_favourites(reviews: DataFrame) -> DataFrame:
+    """The favourite `item` of every person, as `user`."""
+    return checkpoint(favourites(_ratings(reviews)))
+
+
+def with_neighbor_favourite(nearest: DataFrame, best: DataFrame) -> DataFrame:
+    """Add the `restaurant_name` that each neighbour likes best by `person_favourites`; null if there is none."""
+    return skewed_join(nearest, best.selectExpr("user AS neighbor", "item AS restaurant_name"), "neighbor", how="left")
+
+
+def regular_hit_rates(
+    spark: SparkSession, data_dir: str, best: DataFrame, recommendations: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Per method, the share of each regular's other restaurants that its recommendations find."""
+    regulars = _regulars(_ratings(complete_reviews(spark, data_dir)), MIN_REVIEWS)
+    targets = other_items(_ratings(load_reviews(spark, data_dir)), best.join(regulars, "user", "left_semi"))
+    as_offers = [person().alias("user"), F.col("restaurant_name").alias("item")]
+    offers = {method: table.select(as_offers) for method, table in recommendations.items()}
+    return hit_rates(targets, offers).withColumnRenamed("n_users", "n_persons")
 
 
 def _ratings(reviews: DataFrame, *keep: str) -> DataFrame:
@@ -121,12 +152,8 @@ def _own_cells(ratings: DataFrame, regulars: DataFrame) -> DataFrame:
     return skewed_join(_mean_ratings(ratings, "user"), regulars, "user", how="left_semi")
 
 
-def _with_neighbor_favourite(nearest: DataFrame, best: DataFrame) -> DataFrame:
-    return skewed_join(nearest, best.selectExpr("user AS neighbor", "item AS restaurant_name"), "neighbor", how="left")
-
-
 def _write_recommendations(nearest: DataFrame, reviews: DataFrame, output: Output, *labels: str) -> DataFrame:
-    rows = _with_neighbor_favourite(nearest, checkpoint(favourites(_ratings(reviews))))
+    rows = with_neighbor_favourite(nearest, person_favourites(reviews))
     stored = output.write("neighbor_favourites", rows.selectExpr("id.*", *labels, *NEIGHBOR_COLUMNS, "restaurant_name"))
     output.write("recommended_restaurants", stored.select(*PERSON_KEY, *labels, "restaurant_name").dropna().distinct())
     return stored

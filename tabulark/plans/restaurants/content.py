@@ -4,7 +4,7 @@ A diner is a `reviewer_name` here, so namesakes count as one. Each distinct favo
 diners share it. Those whose favourite the catalogue does not describe get no rows, and visited places stay eligible.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from tabulark.jobs import job
 from tabulark.operators.embeddings import TextEncoder
 from tabulark.operators.joins import skewed_join
 from tabulark.operators.neighbors.common import METRICS
+from tabulark.operators.neighbors.sparse_vectors import nearest_sparse_vectors
 from tabulark.operators.neighbors.token_sets import nearest_sets
 from tabulark.operators.neighbors.vectors import nearest_vectors
 from tabulark.operators.recommending import favourites, hit_rates, other_items
@@ -22,30 +23,29 @@ from tabulark.plans.restaurants.catalogue import (
     embedding_vectors,
     place_vectors,
     text_encoder,
-    tfidf_vectors,
+    tfidf_cells,
 )
 from tabulark.runtime import checkpoint, concurrently
 from tabulark.sources.tables import Output, load
 
 
 class ContentRecommender:
-    """The diners' favourites, and the ways to find restaurants like them."""
+    """The favourites of all diners, or of those named in `diners`, and the ways to find restaurants like them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, diners: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.restaurants = load(spark, data_dir, "restaurants")
         self.ratings = _ratings(spark, data_dir)
-        self.favourites = checkpoint(favourites(self.ratings))
+        best = favourites(self.ratings)
+        if diners is not None:
+            best = best.join(diners.selectExpr("reviewer_name AS user").distinct(), "user", "left_semi")
+        self.favourites = checkpoint(best)
         self.favourite_ids = self.favourites.selectExpr("item AS id")
 
     def by_vectors(self, vectors: DataFrame, k: int, metrics: Sequence[str]) -> DataFrame:
         """For each `metric`, the `k` restaurants whose vectors are nearest the favourite's."""
-        def search(metric: str) -> DataFrame:
-            return nearest_vectors(vectors, k, metric, self.favourite_ids).withColumn("metric", F.lit(metric))
-
-        found = concurrently(self.spark, (partial(search, metric) for metric in metrics))
-        return self._per_diner(reduce(DataFrame.unionByName, found), "metric")
+        return self._per_metric(partial(nearest_vectors, vectors, k), metrics)
 
     def by_shared_words(self, k: int) -> DataFrame:
         """By the Jaccard distance of the descriptions' words."""
@@ -53,13 +53,35 @@ class ContentRecommender:
 
     def by_tfidf(self, k: int, metrics: Sequence[str] = ("euclidean",)) -> DataFrame:
         """By the TF-IDF weights of the commonest words."""
-        return self.by_vectors(tfidf_vectors(self.restaurants), k, metrics)
+        ids = self.restaurants.selectExpr("restaurant_name AS id")
+        return self._per_metric(partial(nearest_sparse_vectors, ids, tfidf_cells(self.restaurants), k), metrics)
 
     def by_embedding(self, k: int, metric: str = "euclidean", encoder: TextEncoder | None = None) -> DataFrame:
         """By the embeddings of the descriptions."""
         vectors = embedding_vectors(self.restaurants, text_encoder(self.spark, self.data_dir, encoder))
         return self.by_vectors(vectors, k, [metric]).drop("metric")
 
+    def text_methods(self, k: int, encoder: TextEncoder | None = None) -> dict[str, Callable[[], DataFrame]]:
+        """The three searches by description, by name."""
+        return {
+            "jaccard": partial(self.by_shared_words, k),
+            "tfidf": partial(self.by_tfidf, k),
+            "embedding": partial(self.by_embedding, k, encoder=encoder),
+        }
+
+    def hit_rates(self, recommendations: Mapping[str, DataFrame]) -> DataFrame:
+        """Per method, the share of each diner's other restaurants that its recommendations find."""
+        as_offers = ["reviewer_name AS user", "restaurant_name AS item"]
+        offers = {method: table.selectExpr(*as_offers) for method, table in recommendations.items()}
+        return hit_rates(other_items(self.ratings, self.favourites), offers).withColumnRenamed("n_users", "n_reviewers")
+
+    def _per_metric(self, search: Callable[[str, DataFrame], DataFrame], metrics: Sequence[str]) -> DataFrame:
+        def labelled(metric: str) -> DataFrame:
+            return search(metric, self.favourite_ids).withColumn("metric", F.lit(metric))
+
+        found = concurrently(self.spark, (partial(labelled, metric) for metric in metrics))
+        return self._per_diner(reduce(DataFrame.unionByName, found), "metric")
+
     def _per_diner(self, nearest: DataFrame, *labels: str) -> DataFrame:
         return skewed_join(self.favourites, nearest.withColumnRenamed("id", "item"), "item").selectExpr(
             "user AS reviewer_name", *labels, "rank_no", "item AS favourite", "neighbor AS restaurant_name", "distance"
@@ -107,17 +129,8 @@ def embedding_recommend(
 def hit_rate_content(spark: SparkSession, data_dir: str, k: int = 10, encoder: TextEncoder | None = None) -> DataFrame:
     """Compare the three text recommenders by the share of each diner's other restaurants that they find."""
     recommender = ContentRecommender(spark, data_dir)
-    methods = {
-        "jaccard": partial(recommender.by_shared_words, k),
-        "tfidf": partial(recommender.by_tfidf, k),
-        "embedding": partial(recommender.by_embedding, k, encoder=encoder),
-    }
-    offers = {
-        method: recommendations.selectExpr("reviewer_name AS user", "restaurant_name AS item")
-        for method, recommendations in zip(methods, concurrently(spark, methods.values()))
-    }
-    targets = other_items(recommender.ratings, recommender.favourites)
-    return hit_rates(targets, offers).withColumnRenamed("n_users", "n_reviewers")
+    methods = recommender.text_methods(k, encoder)
+    return recommender.hit_rates(dict(zip(methods, concurrently(spark, methods.values()))))
 
 
 @job

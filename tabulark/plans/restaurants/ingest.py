@@ -1,5 +1,7 @@
 """Loading and checking reviews and the restaurant catalogue."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +41,9 @@ CLEAN_REVIEW_COLUMNS = (
 )
 
 
-def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews with the known typo corrected."""
-    reviews = load(spark, data_dir, "reviews").drop(*UNUSED_COLUMNS)
+def load_reviews(spark: SparkSession, data_dir: str, only: Collection[str] | None = None) -> DataFrame:
+    """The reviews with the known typo corrected. With `only`, they need no other columns than those."""
+    reviews = load(spark, data_dir, "reviews", only).drop(*UNUSED_COLUMNS)
     return reviews.replace(MARITAL_STATUS_TYPOS, subset=["marital_status"])
 
 

@@ -30,12 +30,16 @@ def person() -> Column:
     return F.when(all_present(PERSON_KEY), F.struct(*PERSON_KEY))
 
 
-def profiles(reviews: DataFrame) -> tuple[DataFrame, Encoding]:
-    """Per person (`id`), the standardised `vector` of the answers in their first complete review (`review_id`)."""
+def profiles(reviews: DataFrame, standardize: bool = True) -> tuple[DataFrame, Encoding]:
+    """Per person (`id`), the `vector` of the answers in their first complete review (`review_id`)."""
     complete = reviews.where(all_present(_PROFILE_COLUMNS)).select("review_id", *_PROFILE_COLUMNS)
     first = checkpoint(first_per_group(complete, PERSON_KEY, ["review_id"]))
-    scaled, encoding = with_standard_vector(first, PERSON_NUMBERS, PERSON_CATEGORIES)
-    return scaled.select(person().alias("id"), "review_id", "vector"), encoding
+    if standardize:
+        vectors, encoding = with_standard_vector(first, PERSON_NUMBERS, PERSON_CATEGORIES)
+    else:
+        encoding = Encoding.fit(first, PERSON_NUMBERS, PERSON_CATEGORIES)
+        vectors = first.withColumn("vector", encoding.vector())
+    return vectors.select(person().alias("id"), "review_id", "vector"), encoding
 
 
 @job

@@ -74,13 +74,17 @@ def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def popularity_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recommend the best-rated restaurant of every cuisine, by raw and by shrunk rating. Writes `best_per_cuisine`."""
-    cuisines = load(spark, data_dir, "restaurants").where("cuisine IS NOT NULL").select("restaurant_name", "cuisine")
+    choices = best_per_cuisine(shrink_scores(_scores(spark, data_dir)), load(spark, data_dir, "restaurants"))
+    return Output(spark, output_dir, "popularity_recommend").write("best_per_cuisine", choices)
+
+
+def best_per_cuisine(shrunk_scores: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """The catalogued restaurant with the highest score per cuisine and `basis`, ties to the first name."""
+    cuisines = restaurants.where("cuisine IS NOT NULL").select("restaurant_name", "cuisine")
     bases = {"raw": F.col("mean_rating"), "shrunk": F.col("shrunk_rating")}
-    listed = shrink_scores(_scores(spark, data_dir)).join(cuisines, "restaurant_name")
-    candidates = listed.select("*", melt(bases, "basis", "score"))
+    candidates = shrunk_scores.join(cuisines, "restaurant_name").select("*", melt(bases, "basis", "score"))
     best = first_per_group(candidates, ["cuisine", "basis"], [comparable("score").desc(), "restaurant_name"])
-    choices = best.select("cuisine", "basis", "restaurant_name", "score", "n_ratings")
-    return Output(spark, output_dir, "popularity_recommend").write("best_per_cuisine", choices)
+    return best.select("cuisine", "basis", "restaurant_name", "score", "n_ratings")
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

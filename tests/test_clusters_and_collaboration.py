@@ -3,12 +3,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tabulark.functions.geometry import nearest_centre
+from tabulark.models import kmeans
 from tabulark.models.kmeans import fit_kmeans
 from tabulark.models.silhouette import mean_silhouettes
 from tabulark.operators.filled_matrix import FilledMatrix
 from tabulark.plans.restaurants import catalogue, clusters, collaborative, people
 from tabulark.plans.restaurants.clusters import CLUSTER_CATEGORIES
-from tabulark.plans.restaurants.ingest import PERSON_NUMBERS
+from tabulark.plans.restaurants.ingest import PERSON_CATEGORIES, PERSON_NUMBERS
 from tabulark.runtime import local_frame
 from tabulark.sources.tables import load
 from tests.brute_force import (
@@ -87,15 +89,34 @@ def test_sweep_reports_the_clusterings_that_it_writes(spark, data_dir, points, o
         assert score == pytest.approx(silhouette(distances, labels), abs=0.01)
 
 
-def test_a_sample_of_probes_estimates_the_weighted_silhouette(spark):
+def test_cells_are_refined_until_they_enclose_the_weighted_silhouette_tightly(spark, monkeypatch):
     random = np.random.default_rng(0)
-    vectors = random.normal(size=(3_000, 3)) + 3 * random.integers(2, size=(3_000, 3))
-    weights = np.r_[1_500, random.integers(1, 4, size=2_999)]
+    vectors = random.normal(size=(1_000, 3)) + 3 * random.integers(2, size=(1_000, 3))
+    weights = np.r_[700, random.integers(1, 3, size=999)]
     schema = "vector array<double>, weight bigint, first_id bigint"
-    df = local_frame(spark, zip(vectors.tolist(), weights, range(3_000)), schema)
-    fitted = fit_kmeans(df, [4])
-    assert fitted[4].sizes.sum() == weights.sum()
-    assert mean_silhouettes(df, fitted, n_probes=600)[4] == pytest.approx(mean_silhouettes(df, fitted)[4], abs=0.02)
+    df = local_frame(spark, zip(vectors.tolist(), weights, range(1_000)), schema)
+    fitted, copies = fit_kmeans(df, [4]), vectors.repeat(weights, axis=0)
+    estimate, bound = mean_silhouettes(df, fitted, n_cells=10)[4]
+    exact = silhouette(distance_matrix(copies), nearest_centre(copies, fitted[4].centres))
+    assert 0 < abs(estimate - exact) <= bound <= 0.01
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="has not settled"):
+        fit_kmeans(df, [4])
+
+
+def test_thousands_of_distinct_people_get_their_silhouettes_and_neighbours(spark, tables, out):
+    numbers = np.random.default_rng(1).normal([1980, 160, 68], [15, 30, 4], (4_500, 3))
+    numbers[:, 0] = numbers[:, 0].round()
+    answers = [dict(zip(PERSON_NUMBERS, (int(year), *sizes))) for year, *sizes in numbers.tolist()]
+    same = dict.fromkeys(PERSON_CATEGORIES, "same")
+    reviews = [{"review_id": i, "reviewer_name": f"{i:04}"} | own | same for i, own in enumerate(answers)]
+    folder = tables(reviews=reviews)
+    vectors = (numbers - numbers.mean(axis=0)) / numbers.std(axis=0)
+    distances, sweep = distance_matrix(vectors), clusters.silhouette_sweep(spark, folder, out, max_clusters=4)
+    written = frame(spark.read.parquet(f"{out}/review_clusters"), "review_id")
+    for (k, score), (_, bound) in zip(rows(sweep, "k", "silhouette"), rows(spark.read.parquet(f"{out}/error_bounds"))):
+        assert abs(score - silhouette(distances, written.cluster_id[written.k == k].to_numpy())) <= bound <= 0.01
+    assert_mostly_nearest(frame(people.approx_reviewer_neighbors(spark, folder), *PERSON).distance, vectors)
 
 
 def test_cluster_ratings_and_demographics(spark, data_dir, clustered):

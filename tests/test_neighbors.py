@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulark.operators.filled_matrix import FilledMatrix
+from tabulark.operators.neighbors import token_sets
 from tabulark.operators.neighbors.common import METRICS
+from tabulark.operators.neighbors.deviations import Deviations
 from tabulark.operators.neighbors.filled_rows import nearest_filled_rows
 from tabulark.operators.neighbors.scoring import SparseRows, sparse_products
+from tabulark.operators.neighbors.sparse_vectors import nearest_sparse_vectors
 from tabulark.operators.neighbors.token_sets import nearest_sets, similar_set_pairs
 from tabulark.operators.neighbors.vectors import approximate_nearest_vectors, nearest_vectors
 from tabulark.operators.tiles import TileSize, score_in_tiles
@@ -96,7 +99,8 @@ def test_set_search_is_exact(spark, word_lists, tile):
 
 @TILES
 @pytest.mark.parametrize("tenths", [3, 5, 10])
-def test_every_similar_pair_comes_exactly_once(spark, word_lists, tenths, tile):
+def test_every_similar_pair_comes_exactly_once(spark, word_lists, tenths, tile, monkeypatch):
+    monkeypatch.setattr(token_sets, "_COPIES_PER_BLOCK", 16)
     sets = dict(zip(names(len(word_lists)), map(set, word_lists)))
     pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
     expected = [pair for pair in pairs if pair[2] and 10 * pair[2] >= tenths * pair[3]]
@@ -104,6 +108,40 @@ def test_every_similar_pair_comes_exactly_once(spark, word_lists, tenths, tile):
     assert rows(similar_set_pairs(df, tenths / 10, tile)) == expected
 
 
+def test_sets_that_share_many_tokens_are_scored_once_and_copies_not_at_all(spark):
+    shared = [f"w{word}" for word in range(10)]
+    df = local_frame(spark, ((n, [f"own{n % 80}", *shared]) for n in range(240)), "id int, tokens array<string>")
+    by_search, by_join = (spark.sparkContext.accumulator(0) for _ in range(2))
+    nearest_sets(df.where("id < 80"), 3, tile=TileSize(16, 64), n_scored=by_search).collect()
+    assert len(similar_set_pairs(df, 0.5, TileSize(16, 64), by_join).toArrow()) == 240 * 239 / 2
+    assert (by_search.value, by_join.value) == (80 * 80, 80 * 79 / 2)
+
+
+def test_the_share_of_scored_pairs_falls_as_the_catalogue_grows(spark):
+    texts = (np.random.default_rng(8).zipf(1.2, (6_000, 12)) % 2_000).astype(str).tolist()
+
+    def share(size: int) -> float:
+        n_scored = spark.sparkContext.accumulator(0)
+        df = local_frame(spark, enumerate(texts[:size]), "id int, tokens array<string>")
+        nearest_sets(df, 10, tile=TileSize(256, 512), n_scored=n_scored).count()
+        return n_scored.value / size**2
+
+    assert share(6_000) < 0.75 * share(600) < 0.3
+
+
+@TILES
+@pytest.mark.parametrize("metric", METRICS)
+def test_sparse_vector_search_is_exact(spark, metric, tile):
+    random = np.random.default_rng(9)
+    dense = random.integers(1, 4, (200, 30)) * (random.random((200, 30)) < 0.8 / np.arange(1, 31)) / 7
+    dense[::3], ids = dense[0], names(200)
+    entries = ((ids[row], item, dense[row, item]) for row, item in np.argwhere(dense))
+    cells = local_frame(spark, entries, "id string, item int, value double")
+    found = nearest_sparse_vectors(local_frame(spark, zip(ids), "id string"), cells, 4, metric, tile=tile)
+    assert not dense.any(axis=1).all()
+    assert_same_neighbors(found, nearest(ids, distance_matrix(dense, metric), 4))
+
+
 def filled_matrix(spark, base_spread: float) -> tuple[FilledMatrix, list[str], np.ndarray]:
     """Group 3 has no defaults, item 0 is rated by nearly all, members 0 and 1 rate most items, and some rate none."""
     random = np.random.default_rng(6)
@@ -127,6 +165,7 @@ def filled_matrix(spark, base_spread: float) -> tuple[FilledMatrix, list[str], n
         pytest.param(METRICS, TileSize(), 1.0, 256, id="one_tile"),
         pytest.param(METRICS, TileSize(8, 64), 1.0, 256, id="distant_groups"),
         pytest.param(METRICS, TileSize(8, 64), 0.05, 20, id="close_groups_and_long_rows"),
+        pytest.param(METRICS, TileSize(8, 64), 1.0, 3, id="many_long_rows"),
         pytest.param(["euclidean"], TileSize(8, 64), 0.3, 256, id="one_metric"),
     ],
 )
@@ -138,6 +177,24 @@ def test_filled_row_search_is_exact(spark, metrics, tile, base_spread, long_row_
     found.unpersist()
 
 
+def test_a_hundred_members_with_thousands_of_cells_are_exact_without_long_lists(spark):
+    random = np.random.default_rng(10)
+    groups, base = random.integers(2, size=160), 3 + random.normal(size=(2, 4_000))
+    is_rated = random.random((160, 4_000)) < np.repeat([0.5, 0.002], [100, 60])[:, None]
+    own = random.integers(1, 6, is_rated.shape) * is_rated
+
+    def cells(values: np.ndarray, key: str):
+        keys, items = np.nonzero(values)
+        columns = {key: keys.astype(np.int32), "item": items, "value": values[keys, items]}
+        return spark.createDataFrame(pa.table(columns))
+
+    members = local_frame(spark, enumerate(groups), "id int, group int")
+    matrix = FilledMatrix(members, cells(own.astype(float), "id"), cells(base, "group"))
+    expected = nearest(list(range(160)), distance_matrix(np.where(own > 0, own, base[groups])), 3)
+    assert_same_neighbors(nearest_filled_rows(matrix, 3, ["euclidean"]), expected)
+    assert Deviations.of(matrix).rows.agg(F.max(F.size("codes"))).first()[0] < 30
+
+
 def test_filled_rows_can_be_summarised_and_read_back(spark):
     matrix, ids, dense = filled_matrix(spark, 1.0)
     summaries = {row.id: row for row in matrix.row_summaries().collect()}

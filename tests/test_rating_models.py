@@ -7,7 +7,7 @@ import pytest
 from tabulark.models.inference import two_sided_p_value
 from tabulark.models.linear import LinearModel
 from tabulark.operators.embeddings import sentence_model_encoder, word_vector_encoder
-from tabulark.plans.restaurants import rating_models
+from tabulark.plans.restaurants import rating_models, rating_scoring
 from tabulark.plans.restaurants.ingest import PERSON_CATEGORIES, PERSON_NUMBERS
 from tabulark.plans.restaurants.rating_models import RATING_CATEGORIES
 from tabulark.runtime import local_frame
@@ -60,6 +60,30 @@ def coffee_review(number: int, **changes) -> dict:
     return {"review_id": number, "restaurant_name": "Cup", "rating": float(number % 5 + 1), **answers, **changes}
 
 
+def test_a_saved_model_scores_any_review_and_says_why_not(spark, tables, tmp_path, out):
+    is_test = split_hashes(range(40)) % 5 == 0
+    (light, heavy, unrated, lost, nameless, partial, *_), (tested, novel, *_) = map(np.flatnonzero, (~is_test, is_test))
+    # The two training rows fix the line: one star per 20 pounds from 1 at 100.
+    cases = {
+        light: ({"weight_lb": 100.0, "rating": 1.0}, ("ok", True, 1.0, 1.0)),
+        heavy: ({"weight_lb": 180.0, "rating": 5.0}, ("ok", True, 5.0, 5.0)),
+        unrated: ({"weight_lb": 300.0, "rating": None}, ("ok", False, None, 11.0)),
+        tested: ({"rating": 1.0}, ("ok", False, 1.0, 3.5)),
+        novel: ({"rating": 1.0, "student": "other"}, ("unseen_value", False, 1.0, 3.5)),
+        partial: ({"rating": 1.0, "student": None}, ("incomplete", False, 1.0, None)),
+        lost: ({"rating": 1.0, "restaurant_name": "cup", "student": None}, ("unknown_restaurant", False, 1.0, None)),
+        nameless: ({"rating": 1.0, "restaurant_name": None}, ("unknown_restaurant", False, 1.0, None)),
+    }
+    reviews = [coffee_review(int(number), **changes) for number, (changes, _) in cases.items()]
+    folder = tables(reviews=reviews, restaurants=[{"restaurant_name": "Cup", "cuisine": "Coffee"}])
+    result = rating_scoring.rating_model_scoring(spark, folder, out)
+    assert rows(result) == [pytest.approx((number, *cases[number][1])) for number in sorted(cases)]
+    read_table(folder, "reviews").drop(columns="rating").to_parquet(tmp_path / "reviews.parquet")
+    read_table(folder, "restaurants").to_parquet(tmp_path / "restaurants.parquet")
+    rescored = rating_scoring.score_reviews(spark, str(tmp_path), out)
+    assert rows(rescored.drop("rating")) == rows(result, "review_id", "status", "prediction")
+
+
 def test_summary_drops_dependent_terms_and_needs_spare_rows(spark, tables):
     reviews = [coffee_review(i, weight_lb=100.0 + i * i, height_in=50.0 + i * i / 2) for i in range(8)]
     folder = tables(reviews=reviews, restaurants=[{"restaurant_name": "Cup", "cuisine": "Coffee"}])
