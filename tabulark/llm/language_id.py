@@ -44,20 +44,24 @@ class LanguageModel:
     def identify(self, text: Column | str) -> Column:
         """A struct of the likeliest `language` and its `score`, the mean probability over all bytes of the text.
 
+        Its `certainty` is the mean probability of each byte's own likeliest language. A text that mixes known languages
+        has a low score but a high certainty.
+
         A text that is null or has no letter is `UNDETERMINED` with score 0, as is every text if the model learned no
         language. Texts of any length are read whole, in consecutive windows. Each row is treated on its own, so
         repeated rows, other columns and empty tables need no care, and nothing is shuffled.
         """
         readable = F.when(has_letter(text), F.col(text) if isinstance(text, str) else text).otherwise("")
-        return by_slices(self._identify, "language string, score double", readable, 4 << 20)
+        return by_slices(self._identify, "language string, score double, certainty double", readable)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(pc.ascii_lower(texts))
-        shares = np.zeros((len(texts), 1 + len(self.languages)))
+        # The columns are the undetermined language, the known ones and the certainty.
+        means = np.zeros((len(texts), len(self.languages) + 2))
         if self.languages and len(data):
-            shares[:, 1:] = self._totals(data, offsets) / np.maximum(np.diff(offsets), 1)[:, None]
-        names = pa.array([UNDETERMINED, *self.languages]).take(shares.argmax(axis=1))
-        return to_struct(language=names, score=shares.max(axis=1).round(4))
+            means[:, 1:] = self._totals(data, offsets) / np.maximum(np.diff(offsets), 1)[:, None]
+        names = pa.array([UNDETERMINED, *self.languages]).take(means[:, :-1].argmax(axis=1))
+        return to_struct(language=names, score=means[:, :-1].max(axis=1).round(4), certainty=means[:, -1].round(4))
 
     def _totals(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         by_text = offsets_of(-(-np.diff(offsets) // WINDOW_BYTES))
@@ -66,7 +70,8 @@ class LanguageModel:
         for first in range(0, len(starts), WINDOWS_AT_ONCE):
             some = slice(first, first + WINDOWS_AT_ONCE)
             windows = _windows(data, starts[some], ends[some], WINDOW_BYTES)
-            totals.append((label_positions(self.weights, windows) * (windows != PADDING)[:, None]).sum(axis=0).T)
+            labelled = label_positions(self.weights, windows) * (windows != PADDING)[:, None]
+            totals.append(np.column_stack([*labelled.sum(axis=0), labelled.max(axis=1).sum(axis=0)]))
         return sums(np.concatenate(totals), by_text)
 
 

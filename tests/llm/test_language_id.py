@@ -20,9 +20,9 @@ def model(spark):
     return train_language_model(documents(spark, LABELLED + odd, SCHEMA))
 
 
-def identified(spark, model, texts) -> list[tuple]:
+def identified(spark, model, texts, figure: str = "score") -> list[tuple]:
     found = documents(spark, list(enumerate(texts))).select("doc_id", model.identify("text").alias("answer"))
-    return [row[1:] for row in rows(found, "doc_id", "answer.*")]
+    return [row[1:] for row in rows(found, "doc_id", "answer.language", f"answer.{figure}")]
 
 
 def test_gradients_equal_finite_differences():
@@ -62,9 +62,10 @@ def test_languages_with_the_same_letters_differ_by_their_order(spark, model):
     assert [language for language, score in found if score > 0.9] == list(model.languages) == list(SYLLABLES)
 
 
-def test_the_whole_text_counts(spark, model):
-    [(language, score)] = identified(spark, model, [f"{prose(1, 10_000, 'ka lo mi')} {prose(2, 20_000, 'ak ol im')}"])
-    assert (language, score) == ("bb", pytest.approx(2 / 3, abs=0.05))
+def test_the_whole_text_counts_and_a_mixture_is_certain(spark, model):
+    mixed = [f"{prose(1, 10_000, 'ka lo mi')} {prose(2, 20_000, 'ak ol im')}"]
+    assert identified(spark, model, mixed) == [("bb", pytest.approx(2 / 3, abs=0.05))]
+    assert identified(spark, model, mixed, "certainty") == [("bb", pytest.approx(1, abs=0.05))]
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
