@@ -15,18 +15,18 @@ from tabulark.llm.simhash import drop_near_duplicates
 from tabulark.llm.storage import read_table, stored
 from tabulark.runtime import spread
 
-MIN_LANGUAGE_SCORE = 0.4
+MIN_LANGUAGE_CERTAINTY = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters and those in which no language of `lang` reaches `MIN_LANGUAGE_SCORE`.
+    """Drop the documents without letters, and those whose bytes the network cannot assign to the languages of `lang`.
 
-    That keeps a text that mixes two known languages. If no document has a language, only the letters decide.
+    A text that quotes other known languages stays. If no document has a language, only the letters decide.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(has_letter("text"))
-    return spread(docs).where(model.identify("text")["score"] >= MIN_LANGUAGE_SCORE)
+    return spread(docs).where(model.identify("text")["certainty"] >= MIN_LANGUAGE_CERTAINTY)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
