@@ -1,6 +1,7 @@
 """Quality filtering: fixed rules on length and repetition, then a calibrated logistic regression on hashed n-grams."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ class QualityTraining:
     max_rows: int = 2000
     max_entries: int = 3_000_000
     penalty: float = 1e-3
-    steps: int = 40
+    steps: int = 25
     seed: int = 0
 
 
@@ -86,7 +87,10 @@ def train_quality_model(
     text_column: str = "text",
     label_column: str = "quality",
 ) -> QualityModel:
-    """Fit the regression on a bounded sample of the labelled documents, and Platt's scaling on a quarter set aside.
+    """Fit the regression on a bounded sample of the labelled documents, and calibrate it by Platt's scaling.
+
+    A quarter of the sample is set aside for the calibration and only then joins the fit, so that a rare kind of junk
+    that fell into it is still learned.
 
     A label is 1 for good and 0 for bad. Null or other labels, null ids and labels without a document are ignored; an
     id with several labels has the lowest. Without examples of both kinds there is nothing to tell apart, and every
@@ -109,14 +113,14 @@ def train_quality_model(
     def margins(point: np.ndarray) -> np.ndarray:
         return sums(point.take(columns) * values, offsets) + point[-1]
 
-    def penalized_loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        losses, errors = _log_loss(margins(point), good)
-        errors[aside] = 0
+    def penalized_loss(counted: np.ndarray, point: np.ndarray) -> tuple[float, np.ndarray]:
+        losses, errors = np.multiply(_log_loss(margins(point), good), counted)
         slopes = np.bincount(columns, np.repeat(errors, np.diff(offsets)) * values) + training.penalty * point[:-1]
-        return losses[~aside].sum() + training.penalty / 2 * (point[:-1] ** 2).sum(), np.append(slopes, errors.sum())
+        return losses.sum() + training.penalty / 2 * (point[:-1] ** 2).sum(), np.append(slopes, errors.sum())
 
-    fitted = minimize(penalized_loss, np.zeros(len(used) + 1), training.steps)
-    scale, shift = _platt_scaling(margins(fitted)[aside], good[aside])
+    blind = minimize(partial(penalized_loss, ~aside), np.zeros(len(used) + 1), training.steps)
+    scale, shift = _platt_scaling(margins(blind)[aside], good[aside])
+    fitted = minimize(partial(penalized_loss, np.ones(len(good))), blind, training.steps)
     weights[used] = scale * fitted[:-1]
     return QualityModel(weights, float(scale * fitted[-1] + shift))
 

@@ -51,7 +51,8 @@ def test_the_counts_of_odd_texts_equal_brute_force(spark, model):
     def numbered(n_words: int, mark: str = "w") -> str:
         return " ".join(f"{mark}{n}" for n in range(n_words))
 
-    at_the_limits = [numbered(19), numbered(20), *(f"{numbered(15)} {numbered(n, 'v')}\n{numbered(15)}" for n in (69, 70))]
+    at_the_limits = [f"{numbered(15)} {numbered(n, 'v')}\n{numbered(15)}" for n in (69, 70)]
+    at_the_limits += [numbered(19), numbered(20)]
     texts = [*ODD_TEXTS, *at_the_limits, numbered(8), numbered(8), "x " * 8, "x " * 9, prose(0, 60_000) * 2]
     found = assessed(model, documents(spark, list(enumerate(texts))).coalesce(1))
     for doc_id, text in enumerate(texts):
