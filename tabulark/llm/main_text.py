@@ -27,7 +27,7 @@ BLOCK_SEPARATOR = "\n\n"
 
 @dataclass(frozen=True)
 class ContentTraining:
-    """The sample has at most `max_pages` of the given pages, of at most `max_page_bytes` each, and some made-up ones."""
+    """The sample has up to `max_pages` given pages of at most `max_page_bytes` each, and some made-up ones."""
 
     max_pages: int = 100
     max_page_bytes: int = 500_000

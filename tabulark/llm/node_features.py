@@ -11,6 +11,8 @@ LINK_SHARES = (0.01, 0.3, 0.6, 0.9)
 PAGE_SHARES = (0.02, 0.1, 0.3, 0.6, 0.9)
 LENGTHS = (1, 12, 30, 80, 200, 600)
 
+_IS_ANCHOR = 1
+
 
 class Layout:
     """The nodes of a forest as arrays, with the sums over their subtrees that the features are made of."""
@@ -38,14 +40,17 @@ class Layout:
         flagged = self._flagged(page_share, in_declared)
         in_flagged = self.tree.sum_above(flagged) > 0
         to_densest, to_titled = map(self._relation, self._anchor_scores(in_flagged, in_declared))
+        to_titled = np.where(to_titled > 0, to_titled, to_densest)
 
         links = np.digitize(1 - self.prose / np.maximum(self.chars, 1), LINK_SHARES)
         length = np.digitize(self.chars, LENGTHS)
         is_compound = self.is_a("box", "item", "article") & (self.size > 3)
         alike = np.minimum(np.bincount(parent, is_compound)[parent] * is_compound, 3).astype(np.int64)
-        context = np.where(in_flagged, 2, in_declared)
+        in_article = self.tree.sum_above(self.is_a("article")) > 0
+        beside_article = ~in_article & (np.bincount(self.page, in_article & (to_titled == _IS_ANCHOR))[self.page] > 0)
+        context = np.select([in_flagged, beside_article], [3, 2], in_declared)
         values = [
-            self.kind * 3 + context,
+            self.kind * 4 + context,
             (self.hint * 2 + self.named) * 4 + flagged * 2 + (self.titles > 0),
             self.kind * 16 + self.kind[parent],
             self.kind * 8 + length,
@@ -66,13 +71,14 @@ class Layout:
         return self.tree.sum_above(is_plain & (np.bincount(self.page, is_article)[self.page] == 1)) > 0
 
     def _flagged(self, page_share: np.ndarray, in_declared: np.ndarray) -> np.ndarray:
-        """Nodes whose markup speaks against them, except for wrappers of the whole page and the article's own header."""
+        """Nodes whose markup speaks against them, bar wrappers of the whole page and the article's own header."""
         is_header = self.is_a("header") | (self.hint == HINT_NAMES.index("header"))
-        excused = (self.titles > 0) & np.where(is_header, in_declared | self.named, page_share > 0.5)
+        heads_article = (self.tree.sum_below(self.is_a("title", "heading")) > 0) & (in_declared | self.named)
+        excused = np.where(is_header, heads_article, (self.titles > 0) & (page_share > 0.5))
         return (is_header | self.is_a("furniture") | (self.hint > 0)) & ~excused
 
     def _anchor_scores(self, in_flagged: np.ndarray, in_declared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two guesses at the article: the node with most prose in its own paragraphs, and the one that a title opens."""
+        """Two guesses at the article: the node with most prose in its own paragraphs, and the one with a title."""
         parent, prose = self.tree.parent, np.where(in_flagged, 0, self.own_prose)
         holder = np.where(self.is_a("paragraph", "heading", "title")[parent], parent[parent], parent)
         densest = np.bincount(holder, prose, len(parent)) * np.where(in_declared, 3, 1)
@@ -83,7 +89,7 @@ class Layout:
         return densest, np.where(is_smallest, body, 0)
 
     def _relation(self, score: np.ndarray) -> np.ndarray:
-        """One of ten places that a node can have relative to the best-scoring node of its page."""
+        """One of ten places that a node can have relative to its page's best-scoring node; 0 if there is none."""
         node, parent = np.arange(len(score)), self.tree.parent
         by_score = np.lexsort((-score, self.page))
         anchor = by_score[np.searchsorted(self.page, self.page)]

@@ -35,7 +35,12 @@ class _Page:
         self.content: list[str] = []
 
     def build(self) -> tuple[str, str]:
-        middle = self.sometimes(0.1, self.advert) + self.article()
+        [arrange] = self.random.choices([self.in_boxes, self.in_table, self.flat, self.fragment], [20, 2, 2, 1])
+        body = arrange()
+        return f"<body>{f'<div>{body}</div>' if self.chance(0.3) else body}</body>", "\n\n".join(self.content)
+
+    def in_boxes(self) -> str:
+        middle = self.sometimes(0.1, self.advert) + self.part("article", self.article())
         middle += self.sometimes(0.2, self.advert, self.share, self.form) + self.sometimes(0.45, self.comments)
         if self.chance(0.5):
             middle = self.part("main", middle) + self.sometimes(0.15, self.comments)
@@ -43,11 +48,21 @@ class _Page:
         if self.chance(0.4):
             middle = f'<div class="{self.random.choice(["row", "wrap", "layout with-sidebar"])}">{middle}</div>'
         top = self.sometimes(0.7, self.header, self.menu) + self.sometimes(0.35, self.notice, self.advert)
-        body = top + middle + self.sometimes(0.2, self.form, self.notice) + self.sometimes(0.85, self.footer)
-        if self.chance(0.04):
-            self.content.clear()
-            body = self.sometimes(0.5, self.title) + self.sometimes(0.7, self.blocks) or self.kept(1, 60)
-        return f"<body>{f'<div>{body}</div>' if self.chance(0.3) else body}</body>", "\n\n".join(self.content)
+        return top + middle + self.sometimes(0.2, self.form, self.notice) + self.sometimes(0.85, self.footer)
+
+    def in_table(self) -> str:
+        def margin() -> str:
+            return f"<td>{self.links() if self.chance(0.4) else self.remark(2, 25)}</td>"
+
+        middle = f"{self.sometimes(0.8, margin)}<td>{self.article()}</td>{self.sometimes(0.5, margin)}"
+        return f"<table><tr>{margin()}</tr><tr>{middle}</tr><tr>{margin()}</tr></table>"
+
+    def flat(self) -> str:
+        small_print = self.part("footer", f"{self.filler(2, 10)} {self.several(3, 8, self.link)}")
+        return self.menu() + self.article() + self.sometimes(0.5, self.share) + small_print
+
+    def fragment(self) -> str:
+        return self.sometimes(0.5, self.title) + self.sometimes(0.7, self.blocks) or self.kept(1, 60)
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -72,7 +87,7 @@ class _Page:
         if style == "bare" and not telling:
             return f"<div>{inner}</div>"
         tag = tag if style == "semantic" else "div"
-        needs_name = tag in ("div", "section") or self.chance(0.3)
+        needs_name = tag == "div" or tag == "section" and telling or self.chance(0.4)
         return f'<{tag} class="{self.random.choice(classes.split()) if needs_name else ""}">{inner}</{tag}>'
 
     def article(self) -> str:
@@ -84,16 +99,17 @@ class _Page:
             body += self.several(1, 3, lambda: f"<section><h2>{self.kept(1, 8)}</h2>{self.blocks()}</section>")
         body = self.part("body", body) if self.chance(0.3) else body
         extras = self.sometimes(0.15, self.share, lambda: self.comments(True), lambda: self.footer(True))
-        return self.part("article", title + body + extras)
+        return title + body + extras
 
     def title(self) -> str:
-        return f"<h1>{self.kept(1, 14)}</h1>"
+        tag = "h1" if self.chance(0.8) else "h2"
+        return f"<{tag}>{self.kept(1, 14)}</{tag}>"
 
     def blocks(self) -> str:
         tag = "div" if self.chance(0.08) else "p"
         makers = [lambda: self.paragraph(tag), self.structured, self.intrusion]
         more = self.random.choices(makers, [12, 3, 2], k=self.random.choice([0, 1, 2, 4, 6, 9, 16]))
-        return self.paragraph(tag) + "".join(make() for make in more)
+        return f"<{tag}>{self.kept(8, 200)}</{tag}>" + "".join(make() for make in more)
 
     def paragraph(self, tag: str = "p") -> str:
         text = self.kept(*((1, 12) if self.chance(0.2) else (15, 200)))
