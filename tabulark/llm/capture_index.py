@@ -112,7 +112,7 @@ def fetch_pages(prefixes: DataFrame, folder: str) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame, originals: DataFrame, inherited: Sequence[str]) -> DataFrame:
-    """Give each revisit `refers_to`, the page id of its record in `originals`, and that record's `inherited` columns."""
+    """Give each revisit `refers_to`, the page id of its record in `originals`, and its `inherited` columns."""
     is_revisit = F.col("record_type") == "revisit"
     targets = originals.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *inherited)
     revisits = records.where(is_revisit).drop(*inherited)

@@ -50,7 +50,8 @@ def _splits_as_usual(definition: dict) -> bool:
     """True if nothing but the usual byte-level split pattern decides where tokens may start."""
     usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     only_special = all(token["special"] for token in definition["added_tokens"])
-    return usual.items() <= (definition["pre_tokenizer"] or {}).items() and only_special and not definition["normalizer"]
+    splitter = definition["pre_tokenizer"] or {}
+    return usual.items() <= splitter.items() and only_special and not definition["normalizer"]
 
 
 def _token_ids(texts: pa.Array, state: dict, by_chunks: bool) -> tuple[np.ndarray, np.ndarray]:

@@ -138,3 +138,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     title = F.regexp_extract("html", r"(?i)<title[^<>]*>([^<]*)", 1)
     return judge_urls(pages, count_words(pages, title), URL_RULES)
+
+
+JOBS = (
+    exact_duplicate_groups,
+    archived_pages,
+    page_main_texts,
+    document_languages,
+    document_shards,
+    near_duplicate_components,
+    document_quality,
+    packed_documents,
+    token_round_trips,
+    url_verdicts,
+)

@@ -48,7 +48,7 @@ def segment(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def viterbi(name: str, known: list[tuple[int, int, float]], unknown_word_cost: float) -> list[str]:
-    """The cheapest split of a name, given the (start, stop, cost) of its known words. Ties go to the longer last word."""
+    """The cheapest split of a name, given the (start, stop, cost) of its known words. Ties favour long words."""
     ending_at: list[list[tuple[int, float]]] = [[] for _ in range(len(name) + 1)]
     for start, stop, cost in known:
         ending_at[stop].append((start, cost))

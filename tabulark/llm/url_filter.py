@@ -84,7 +84,7 @@ def _parts(df: DataFrame, url_column: str, other: Column) -> DataFrame:
 def _longest_fit(rules: Sequence[Rule]) -> Column:
     """Of equally long rules the one with the longer host wins, and then the one that blocks."""
     fit = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
-    for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True):
+    for rule in sorted(rules, key=lambda own: (len(own.host + own.path), len(own.host), own.verdict), reverse=True):
         if rule.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule must {ALLOW} or {BLOCK}: {rule}")
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
@@ -120,4 +120,5 @@ def _naive_bayes(tokens: DataFrame, labels: DataFrame) -> tuple[float, DataFrame
     blocked, allowed = (total or 0 for total in counts.agg(F.sum("blocked"), F.sum("allowed")).first())
     floor = SMOOTHING / max(blocked + allowed, 1)
     weight = F.log(F.col("blocked") / max(blocked, 1) + floor) - F.log(F.col("allowed") / max(allowed, 1) + floor)
-    return math.log((n_urls.get(True, 0) + 1) / (n_urls.get(False, 0) + 1)), counts.select("word", weight.alias("weight"))
+    prior = math.log((n_urls.get(True, 0) + 1) / (n_urls.get(False, 0) + 1))
+    return prior, counts.select("word", weight.alias("weight"))

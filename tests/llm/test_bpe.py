@@ -19,7 +19,8 @@ from tests.llm.support import ODD_TEXTS, documents, prose, records
 from tests.support import rows
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-TRICKY_TEXTS = st.text("as'tl1.,é漢\U0001f600\u0301  \n\t\r\x0b\x1c\x1f\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000\ufeff")
+SPACE_LIKE = "  \n\t\r\x0b\x1c\x1f\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000\ufeff"
+TRICKY_TEXTS = st.text(f"as'tl1.,é漢\U0001f600\u0301{SPACE_LIKE}")
 
 
 def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:

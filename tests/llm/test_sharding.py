@@ -42,7 +42,8 @@ def test_a_hot_source_and_many_tiny_ones_are_spread_evenly(spark):
 
 def test_only_the_seed_changes_the_order(spark):
     docs = documents(spark, [(n, str(n % 3)) for n in range(100)], SCHEMA)
-    assert rows(assign_shards(docs, 4)) == rows(assign_shards(docs.repartition(5), 4)) != rows(assign_shards(docs, 4, 1))
+    first = rows(assign_shards(docs, 4))
+    assert rows(assign_shards(docs.repartition(5), 4)) == first != rows(assign_shards(docs, 4, seed=1))
 
 
 def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, out):

@@ -81,6 +81,7 @@ def test_examples_give_the_probabilities_of_plain_naive_bayes(spark):
     unseen = {"http://spinlucky/": ["spin", "lucky"], "http://toolsgarden/zzz": ["tools", "garden"], "http://zzz/": []}
     table = pages(spark, [(n, url, None) for n, url in enumerate(unseen)])
     found = judge_urls(table, vocabulary(spark, "lucky spin garden tools"), examples=examples)
-    for (_, probability, verdict), words in zip(rows(found, "page_id", "block_probability", "verdict"), unseen.values()):
+    judged = rows(found, "page_id", "block_probability", "verdict")
+    for (_, probability, verdict), words in zip(judged, unseen.values()):
         odds = 2 / 3 * math.prod((blocked[word] / 3 + 1 / 7) / (allowed[word] / 4 + 1 / 7) for word in words)
         assert (probability, verdict) == (pytest.approx(odds / (1 + odds)), "block" if odds > 1 else "allow")
