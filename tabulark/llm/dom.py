@@ -43,12 +43,14 @@ _HIDDEN = HINT_NAMES.index("hidden")
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|template|noscript|iframe|svg(?![^>]*/>))(?=[\s/>]).*?(?:</\1[^>]*>|\Z)"
+    r"|(script|style|title|textarea|template|noscript|iframe|svg(?![^>]*/>))(?=[\s/>]).*?(?:</\1[^<>]*+>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|[!?/][^>]*+(?:>|\Z))",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits, and no such reference stands for a character anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"""\shidden(?=[\s=/]|$)|aria-hidden\W+true|display:\s*none|visibility:\s*hidden""", re.I)
 
@@ -134,7 +136,7 @@ class _Block:
     def write(self, markup: str, in_link: bool) -> None:
         if self.nesting and self.hint == _HIDDEN:
             return
-        self.parts.append(text := unescape(markup))
+        self.parts.append(text := unescape(_ENDLESS_REFERENCE.sub("\ufffd", markup)))
         if text.strip():
             self.after_break = False
             self.has_plain_text |= not self.nesting
