@@ -211,7 +211,7 @@ def test_saved_models_score_every_area_and_any_table_with_the_features(spark, da
     unlabelled, path = states.everything[["state_id", *TRACT_FEATURES[::-1]]], str(tmp_path / "new.csv")
     unlabelled.to_csv(path, index=False)
     both = ["linear_prediction", "forest_prediction"]
-    rescored = frame(scoring.score_areas(spark, path, out), "state_id")
+    rescored = frame(scoring.score_areas(spark, path, out)).astype({"state_id": int}).sort_values("state_id")
     np.testing.assert_allclose(rescored[both], result[both][: len(unlabelled)])
     unlabelled.drop(columns="road_km").to_csv(path, index=False)
     with pytest.raises(MissingColumnsError, match="road_km"):
