@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tabulark.llm.batches import flat_bytes, flat_lists, to_binary
 
@@ -18,7 +19,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The last but one byte of every white space character beyond ASCII.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
-MAX_MEMO_BYTES = 24 << 20
+MAX_MEMO_BYTES = 40 << 20
+CHUNKS_AT_ONCE = 512
 SLICE_BYTES = 4 << 20
 
 _SPACE, _ALPHANUMERIC, _PUNCTUATION, _OTHER = range(4)
@@ -38,14 +40,20 @@ def tokenize_by_chunks(
     data, offsets = flat_bytes(texts)
     cuts = _cuts(data, offsets)
     known, known_ids = memo.pop("chunks", (pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))))
-    # Codes follow first appearance, so the known chunks keep theirs and the new ones come last.
-    coded = pa.concat_arrays([known, to_binary(data, cuts)]).dictionary_encode()
-    fresh = (coded.dictionary[start : start + 4096] for start in range(len(known), len(coded.dictionary), 4096))
-    fresh_ids = [tokenize([chunk.decode(errors="replace") for chunk in part.to_pylist()]) for part in fresh]
-    all_ids = pa.concat_arrays([known_ids, *fresh_ids])
-    if coded.dictionary.nbytes + all_ids.nbytes <= MAX_MEMO_BYTES:
-        memo["chunks"] = coded.dictionary, all_ids
-    ids, chunk_offsets = flat_lists(all_ids.take(coded.indices[len(known) :]))
+    coded = to_binary(data, cuts).dictionary_encode()
+    # Looking the many known chunks up among the few of these texts takes the smaller hash table.
+    codes = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+    rows = np.full(len(coded.dictionary), -1)
+    rows[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+    fresh = coded.dictionary.filter(rows < 0)
+    rows[rows < 0] = len(known) + np.arange(len(fresh))
+
+    parts = (fresh[start : start + CHUNKS_AT_ONCE].to_pylist() for start in range(0, len(fresh), CHUNKS_AT_ONCE))
+    fresh_ids = [tokenize([chunk.decode(errors="replace") for chunk in part]) for part in parts]
+    known, known_ids = pa.concat_arrays([known, fresh]), pa.concat_arrays([known_ids, *fresh_ids])
+    if known.nbytes + known_ids.nbytes <= MAX_MEMO_BYTES:
+        memo["chunks"] = known, known_ids
+    ids, chunk_offsets = flat_lists(known_ids.take(rows).take(coded.indices))
     return ids, chunk_offsets[np.searchsorted(cuts, offsets)]
 
 
