@@ -102,10 +102,12 @@ def _numbered_by_length(rows: DataFrame, capacity: int, ties: Sequence[str]) ->
     if not all(length and 0 < length <= capacity for length in counts):
         raise ValueError(f"every length must be from 1 to {capacity}")
     lengths, n_rows = sorted(counts), sum(counts.values())
-    shorter = zip(lengths, accumulate((counts[length] for length in lengths), initial=0))
-    starts = F.broadcast(local_frame(rows.sparkSession, shorter, "length bigint, n_shorter bigint"))
-    ranked = with_rank(rows, ["length"], "draw", ties, n_rows).join(starts, "length")
-    alone = ranked.selectExpr("row", "length", "n_shorter + _rank AS sequence_id", "0L AS offset")
+    sizes = [counts[length] for length in lengths]
+    spans = zip(lengths, accumulate(sizes, initial=0), sizes)
+    per_length = F.broadcast(local_frame(rows.sparkSession, spans, "length bigint, n_shorter bigint, n_alike bigint"))
+    # Each length takes its share of [0, 1), so the pieces are spread evenly over it however common their length is.
+    spaced = rows.join(per_length, "length").withColumn("draw", F.expr(f"(n_shorter + draw * n_alike) / {n_rows or 1}"))
+    alone = with_rank(spaced, [], "draw", ties, n_rows).selectExpr("row", "length", "_rank sequence_id", "0L offset")
     return stored(alone, "numbered-pieces"), n_rows - counts.get(capacity, 0)
 
 
