@@ -21,6 +21,8 @@ from tabulark.runtime import MAX_BROADCAST_ROWS, checkpoint, local_frame, parall
 MAX_SMALL_CHUNKS = 8
 MAX_TILES_PER_CHUNK = 32
 MAX_TILES_PER_TASK = 256
+# A tile is cut in two where that saves more pairs than setting up another tile costs.
+MIN_SAVED_PAIRS = 50_000
 
 TileScorer = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -90,6 +92,8 @@ def _bucket_layout(queries: DataFrame, candidates: DataFrame, tile: TileSize) ->
     """For each bucket with rows on both sides: its sizes, and its grid unless it is small enough to be packed."""
     sides = queries.select("bucket", F.lit(True).alias("is_query")).union(candidates.select("bucket", F.lit(False)))
     tiles = f"_queries / {tile.queries}"
+    # Sorting a chunk by reach only leaves candidates out if the chunk has several tiles.
+    small_chunks = 1 if _is_bounded(queries.columns, candidates.columns) else MAX_SMALL_CHUNKS
     return (
         sides.groupBy("bucket")
         .agg(F.expr("count_if(is_query) AS _queries"), F.expr("count_if(NOT is_query) AS _candidates"))
@@ -97,7 +101,7 @@ def _bucket_layout(queries: DataFrame, candidates: DataFrame, tile: TileSize) ->
         .selectExpr(
             "*",
             f"_queries + _candidates <= {min(tile.queries // 2, tile.candidates)} AS _is_small",
-            f"ceil(greatest(least({tiles}, {MAX_SMALL_CHUNKS}), {tiles} / {MAX_TILES_PER_CHUNK})) AS _query_chunks",
+            f"ceil(greatest(least({tiles}, {small_chunks}), {tiles} / {MAX_TILES_PER_CHUNK})) AS _query_chunks",
             f"ceil(_candidates / {tile.candidates}) AS _candidate_chunks",
         )
     )
@@ -122,16 +126,20 @@ def _score(queries: GroupedData, candidates: GroupedData, score: TileScorer, sch
     return queries.cogroup(candidates).applyInArrow(score_chunk, schema)
 
 
+def _is_bounded(query_columns: list[str], candidate_columns: list[str]) -> bool:
+    return "reach" in query_columns and "floor" in candidate_columns
+
+
 def _tiles(queries: pa.Table, candidates: pa.Table, size: int) -> Iterator[tuple[pa.Table, pa.Table]]:
-    """Even slices of about `size` queries, each with the candidates that it needs."""
-    is_bounded = "reach" in queries.column_names and "floor" in candidates.column_names
-    if is_bounded:
-        queries = queries.sort_by("reach")
-        candidates = candidates.sort_by("floor")
-    n_tiles = max(round(len(queries) / size), 1)
-    step = max(math.ceil(len(queries) / n_tiles), 1)
-    for start in range(0, len(queries), step):
-        some, needed = queries[start : start + step], len(candidates)
-        if is_bounded:
-            needed = np.searchsorted(candidates["floor"].to_numpy(), some["reach"][-1].as_py(), side="right")
-        yield some, candidates[:needed]
+    """Slices of at most about `size` queries, each with the candidates that it needs."""
+    needed = np.full(len(queries), len(candidates))
+    if _is_bounded(queries.column_names, candidates.column_names):
+        queries, candidates = queries.sort_by("reach"), candidates.sort_by("floor")
+        needed = np.searchsorted(candidates["floor"].to_numpy(), queries["reach"].to_numpy(), side="right")
+    pending = np.array_split(np.arange(len(queries)), max(round(len(queries) / size), 1))
+    while pending and len(rows := pending.pop()):
+        saved = np.arange(1, len(rows) + 1) * (needed[rows[-1]] - needed[rows])
+        if saved.max() >= MIN_SAVED_PAIRS:
+            pending += np.split(rows, [saved.argmax() + 1])
+        else:
+            yield queries[rows[0] : rows[-1] + 1], candidates[: needed[rows[-1]]]
