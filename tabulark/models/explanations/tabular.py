@@ -22,7 +22,7 @@ from tabulark.functions.columns import sql_double, sql_sum
 from tabulark.models.explanations.surrogate import surrogate_weights
 from tabulark.operators.joins import skewed_join
 from tabulark.operators.quantiles import numeric_series, summarize_exactly
-from tabulark.runtime import broadcast_if_small, checkpoint
+from tabulark.runtime import broadcast_if_small, checkpoint, spread
 
 N_SAMPLES = 5_000
 KERNEL_WIDTH_PER_ROOT_FEATURE = 0.75
@@ -71,7 +71,8 @@ def explain_rows(
         return to_lists(_fit_patterns(to_matrix(column), sample_bins, sample_predictions))
 
     binned = rows.selectExpr("id", f"{bin_numbers} AS bins")
-    patterns = binned.select("bins").distinct().withColumn("fit", in_slices(fit, "array<double>", "bins", rows=64))
+    patterns = spread(checkpoint(binned.select("bins").distinct()))
+    patterns = patterns.withColumn("fit", in_slices(fit, "array<double>", "bins", rows=16))
     weight = "fit[2 * feature_no] + prediction * fit[2 * feature_no + 1]"
     return (
         skewed_join(binned.join(of_rows, "id"), broadcast_if_small(patterns), "bins")

@@ -5,23 +5,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.columns import melt, quoted, sql_string
+from tabulark.functions.columns import melt, quoted
 
 MISSING_LABEL = "None"
 
 
 def missing_counts(df: DataFrame) -> Column:
     """An aggregate with the rows of `missing_values` as an array, so that other checks can share the scan."""
+    tests = (
+        f"{quoted(name)} IS NULL" + (f" OR isnan({quoted(name)})" if kind in ("float", "double") else "")
+        for name, kind in df.dtypes
+    )
 
-    def summary(name: str, kind: str) -> str:
-        is_nan = f" OR isnan({quoted(name)})" if kind in ("float", "double") else ""
-        missing = f"count_if({quoted(name)} IS NULL{is_nan})"
-        return (
-            f"struct({sql_string(name)} AS column_name, count(*) AS n_rows, {missing} AS n_missing, "
-            f"try_divide({missing}, count(*)) AS missing_share, {missing} = count(*) AS all_missing)"
-        )
+    def summary(name: Column, missing: Column) -> Column:
+        n_rows = F.count("*")
+        share, is_empty = F.try_divide(missing, n_rows).alias("missing_share"), (missing == n_rows).alias("all_missing")
+        return F.struct(name.alias("column_name"), n_rows.alias("n_rows"), missing.alias("n_missing"), share, is_empty)
 
-    return F.expr(f"array({', '.join(summary(*column) for column in df.dtypes)})")
+    return F.zip_with(F.lit(df.columns), F.expr(f"array({', '.join(f'count_if({test})' for test in tests)})"), summary)
 
 
 def missing_values(df: DataFrame) -> DataFrame:
