@@ -28,6 +28,8 @@ def by_slices(
         for batch in batches:
             lengths = batch.value_lengths() if pa.types.is_list(batch.type) else pc.binary_length(batch)
             yield from (function(batch[rows]) for rows in slices(lengths, size))
+            # Workers outlive their tasks, and Arrow would keep its largest buffers for as long as they do.
+            pa.default_memory_pool().release_unused()
 
     # The flag only stops the optimiser from evaluating the function again for each use of its result.
     return sliced.asNondeterministic()(column)
