@@ -16,7 +16,7 @@ from tabulark.functions.arrow import to_matrix
 from tabulark.functions.geometry import in_blocks, nearest_centre, squared_distances, squared_lengths
 from tabulark.models.kmeans import Clustering, assignments, weighted_sample
 from tabulark.operators.partials import reduce_partitions
-from tabulark.runtime import fetch_if_small, spread
+from tabulark.runtime import checkpoint, fetch_if_small, spread
 
 MAX_ERROR = 0.01
 FIRST_CELLS = 2_048
@@ -51,8 +51,8 @@ def _cells(points: DataFrame, clusterings: Mapping[int, Clustering], pivots: np.
         return f"array({', '.join(axes)})"
 
     placed = points.withColumns({"pivot": nearest_pivot("vector"), "labels": assignments(clusterings)["cluster_id"]})
-    cells = fetch_if_small(placed.groupBy("pivot", "labels").agg(F.sum("weight"), F.expr(mean(1)), F.expr(mean(2))))
-    if cells is None:
+    summaries = placed.groupBy("pivot", "labels").agg(F.sum("weight"), F.expr(mean(1)), F.expr(mean(2)))
+    if (cells := fetch_if_small(checkpoint(summaries))) is None:
         raise ValueError("the silhouette needs too many cells for this accuracy; allow a larger error")
     centres = to_matrix(cells[3])
     variances = np.maximum(to_matrix(cells[4]).sum(axis=1) - squared_lengths(centres), 0)

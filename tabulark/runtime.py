@@ -10,16 +10,19 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NullType, StringType, StructType
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_CONCURRENT_ACTIONS = 8
 
+_VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
+_OFFSET_BYTES = 4
+
 T = TypeVar("T")
 
 
@@ -72,8 +75,35 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def measure(df: DataFrame) -> tuple[int, int]:
+    """The number of rows and about the bytes that they fill in memory. Only these two numbers leave the executors."""
+    n_rows, n_bytes = df.agg(F.count("*"), F.sum(_bytes_of(F.struct("*"), df.schema))).first()
+    return n_rows, n_bytes or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if not isinstance(kind, _VARYING_TYPES):
+        return F.lit(0 if isinstance(kind, NullType) else max(to_arrow_type(kind).bit_width // 8, 1)).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    if isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    if not isinstance(kind, ArrayType):
+        content = F.octet_length(value).cast("bigint")
+    elif isinstance(kind.elementType, _VARYING_TYPES):
+        content = F.aggregate(value, F.lit(0).cast("bigint"), lambda n, entry: n + _bytes_of(entry, kind.elementType))
+    else:
+        content = F.array_size(value) * _bytes_of(value, kind.elementType)
+    return F.coalesce(content, F.lit(0)) + _OFFSET_BYTES
+
+
 def fetch_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
-    """The rows, if they measure small enough to send to every task."""
+    """The rows, if they are small enough to send to every task. Rows of varying width are measured before they move."""
+    if any(isinstance(field.dataType, _VARYING_TYPES) for field in df.schema):
+        n_rows, n_bytes = measure(df)
+        if n_rows > max_rows or n_bytes > MAX_BROADCAST_BYTES:
+            return None
     head = df.limit(max_rows + 1).toArrow()
     return head if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES else None
 
