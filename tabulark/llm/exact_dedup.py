@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tabulark.llm.storage import stored
 from tabulark.llm.text import fold_case, or_empty
-from tabulark.llm.verdicts import kept_documents, with_ids
+from tabulark.llm.verdicts import kept_documents
+from tabulark.llm.wide_joins import wide_join
 from tabulark.operators.joins import skewed_join
 from tabulark.runtime import spread
 
@@ -48,7 +49,8 @@ def exact_duplicates(
 
     hashes = stored(digested(spread(texts)).drop("content"), "content-hashes")
     members = skewed_join(hashes, stored(hashes.groupBy("hash").agg(*summary), "hash-groups"), "hash")
-    copies = digested(with_ids(texts, members.where("group_size > 1"), "id"))
+    copied_ids = stored(members.where("group_size > 1").select("id"), "copied-ids")
+    copies = digested(wide_join(texts, copied_ids, "id", "semi"))
     variants = copies.select("hash", "content").distinct().groupBy("hash").count()
     collisions = stored(variants.where("count > 1").select("hash"), "hash-collisions")
     if not collisions.isEmpty():

@@ -4,16 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.llm.storage import stored
-from tabulark.runtime import broadcast_if_small
-
-
-def with_ids(docs: DataFrame, ids: DataFrame, id_column: str, how: str = "semi") -> DataFrame:
-    """The documents whose id is in `ids`, or with `how="anti"` is not. Null is an id like any other.
-
-    The documents are shuffled only if the ids measure too large to broadcast.
-    """
-    listed = broadcast_if_small(ids.select(id_column)).alias("listed")
-    return docs.alias("docs").join(listed, F.col(f"docs.{id_column}").eqNullSafe(F.col(f"listed.{id_column}")), how)
+from tabulark.llm.wide_joins import wide_join
 
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -23,7 +14,7 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame, id_column: str, text_co
     """
     by_id = verdicts.groupBy(id_column).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
     exceptions = stored(by_id.where("NOT kept OR n_rows > 1"), "dropped-ids")
-    kept = with_ids(docs, exceptions, id_column, "anti")
-    if (repeated := exceptions.where("kept")).isEmpty():
+    kept = wide_join(docs, exceptions.select(id_column), id_column, "anti")
+    if (repeated := exceptions.where("kept").select(id_column)).isEmpty():
         return kept
-    return kept.union(with_ids(docs, repeated, id_column).dropDuplicates([id_column, text_column]))
+    return kept.union(wide_join(docs, repeated, id_column, "semi").dropDuplicates([id_column, text_column]))
