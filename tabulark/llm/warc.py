@@ -15,10 +15,11 @@ from tabulark.llm.storage import stored, task_count
 from tabulark.llm.task_files import open_for_ranges, replacing
 from tabulark.llm.text import or_empty
 from tabulark.llm.urls import without_blanks
+from tabulark.llm.wide_joins import wide_join
 from tabulark.operators.joins import skewed_join
+from tabulark.runtime import spread
 
 FILE_BYTES = 1 << 30
-TASK_PAYLOAD_BYTES = 1 << 30
 GZIP = 31
 COMPRESSION_LEVEL = 3
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -50,12 +51,14 @@ def write_archives(
     characters in a URL are percent-encoded. A row with a null id is never the original of another id. Every row gets
     a record, and exact copies of a row get identical ones. Further columns are ignored, and no rows give no archive.
 
-    A task's files depend only on its rows, so a retry replaces them with the same bytes. The list of captures is also
-    the table `captures` in the folder, which Spark commits only when all archives are complete.
+    Revisits are chosen on hashes, so most pages are written by the task that read them, without a shuffle. A task's
+    files depend only on its rows, so a retry replaces them with the same bytes. The list of captures is also the table
+    `captures` in the folder, which Spark commits only when all archives are complete.
     """
     payload = or_empty("html").cast("binary").alias("payload")
     url = without_blanks(F.coalesce("url", F.lit(UNKNOWN_URL))).alias("url")
-    rows = pages.select(F.col("page_id").cast("bigint"), url, payload).withColumn("content", F.sha2("payload", 256))
+    rows = spread(pages.select(F.col("page_id").cast("bigint"), url, payload))
+    rows = rows.withColumn("content", F.sha2("payload", 256))
     rows = rows.withColumn("record_id", _urn(F.concat_ws(" ", "page_id", "url", "content")))
     narrow = stored(rows.withColumn("size", F.length("payload")).drop("payload"), "payload-hashes")
 
@@ -65,8 +68,7 @@ def write_archives(
     revisits = skewed_join(large_enough, originals, "content").where("record_id != original.record_id")
     revisits = stored(revisits.select("record_id", "original").distinct(), "revisits")
 
-    n_tasks = max(task_count(pages), (narrow.agg(F.sum("size")).first()[0] or 0) // TASK_PAYLOAD_BYTES)
-    records = rows.repartition(n_tasks, "record_id").join(revisits, "record_id", "left")
+    records = wide_join(rows.drop("content"), revisits, "record_id", "left")
     records = records.sortWithinPartitions("record_id").withColumn("digest", payload_digest(F.col("payload")))
 
     def write_files(pending: Iterator[dict]) -> Iterator[dict]:
