@@ -33,6 +33,9 @@ CONTENT_WORDS = frozenset("article content main post entry story body text prose
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+# Inline elements that have an end tag, so that their attributes can speak for the text up to it.
+PHRASES = frozenset("a abbr b cite code em font i ins label mark s small span strong sub sup time u".split())
+NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
 KIND_NAMES = ("page", "text", *KINDS)
 HINT_NAMES = ("none", *HINTS, "hidden")
@@ -40,19 +43,22 @@ _KIND_OF = {tag: KIND_NAMES.index(kind) for kind, tags in KINDS.items() for tag
 _HINT_OF = {word: HINT_NAMES.index(hint) for hint, words in HINTS.items() for word in words.split()}
 _HIDDEN = HINT_NAMES.index("hidden")
 
+# Elements whose content is no text of the page: code, or what stands in for a medium that cannot be shown.
+_NEVER_SHOWN = "script|style|title|textarea|template|noscript|noembed|noframes|iframe|datalist"
+_EMBEDDED = "svg|video|audio|canvas|object"
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|template|noscript|iframe|svg(?![^>]*/>))(?=[\s/>]).*?(?:</\1[^<>]*+>|\Z)"
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|({_NEVER_SHOWN}|(?:{_EMBEDDED})(?![^>]*/>))(?=[\s/>]).*?(?:</\1(?=[\s/>])[^<>]*+>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|[!?/][^>]*+(?:>|\Z))",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Python refuses to read a number of thousands of digits, and no such reference stands for a character anyway.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"""\shidden(?=[\s=/]|$)|aria-hidden\W+true|display:\s*none|visibility:\s*hidden""", re.I)
+_INVISIBLE_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 
 
 class Forest:
@@ -82,7 +88,7 @@ class Forest:
 
     def _parse(self, html: str, root: int) -> None:
         stack, n_open, block, in_link = [("", root)], Counter(), _Block(), False
-        parts = _MARKUP.split(html)
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         block.write(parts[0], in_link)
         for closes, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             tag = (tag or "").lower()
@@ -130,7 +136,7 @@ class _Block:
             self.after_break = True
         elif self.nesting:
             self.nesting += (tag == self.hinted_tag) * (-1 if closes else 1)
-        elif tag in ("span", "a", "small") and not closes and (hint := _purpose(attributes)[0]):
+        elif tag in PHRASES and not closes and not attributes.endswith("/") and (hint := _purpose(attributes)[0]):
             self.hinted_tag, self.hint, self.nesting = tag, hint, 1
 
     def write(self, markup: str, in_link: bool) -> None:
@@ -147,7 +153,9 @@ def _purpose(attributes: str) -> tuple[int, bool]:
     """The element's strongest hint of being no content, and whether it is also named like content."""
     if not attributes:
         return 0, False
-    if _INVISIBLE.search(attributes):
+    # Of repeated attributes, the first counts.
+    values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", "")):
         return _HIDDEN, False
-    words = [word.lower() for value in _NAMES.findall(attributes) for word in _NAME_WORD.findall(value)]
+    words = [word.lower() for name in NAMING_ATTRIBUTES if name in values for word in _NAME_WORD.findall(values[name])]
     return max((_HINT_OF.get(word, 0) for word in words), default=0), not CONTENT_WORDS.isdisjoint(words)
