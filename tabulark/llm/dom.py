@@ -18,7 +18,7 @@ KINDS = {
     "header": "header",
     "furniture": "nav menu footer aside form dialog address button select",
 }
-# Words in class names, ids and roles that say what an element is for.
+# Words in class names, ids and roles that say what an element is for, from the weakest hint to the strongest.
 HINTS = {
     "header": "header masthead topbar brand logo",
     "furniture": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer foot contentinfo copyright "
@@ -29,6 +29,8 @@ HINTS = {
     "comment": "comment comments reply replies responses discussion feedback",
 }
 CONTENT_WORDS = frozenset("article content main post entry story body text prose".split())
+# First words of names that tell what an element has or is about, and not what it is: `has-sidebar`, `tag-social`.
+STATE_WORDS = frozenset("has with no without tag category".split())
 # The open elements that a start tag closes without an end tag, beside paragraphs and headings.
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
@@ -41,7 +43,7 @@ KIND_NAMES = ("page", "text", *KINDS)
 HINT_NAMES = ("none", *HINTS, "hidden")
 _KIND_OF = {tag: KIND_NAMES.index(kind) for kind, tags in KINDS.items() for tag in tags.split()}
 _HINT_OF = {word: HINT_NAMES.index(hint) for hint, words in HINTS.items() for word in words.split()}
-_HIDDEN = HINT_NAMES.index("hidden")
+_ADVERT, _HIDDEN = HINT_NAMES.index("advert"), HINT_NAMES.index("hidden")
 
 # Elements whose content is no text of the page: code, or what stands in for a medium that cannot be shown.
 _NEVER_SHOWN = "script|style|title|textarea|template|noscript|noembed|noframes|iframe|datalist"
@@ -103,7 +105,7 @@ class Forest:
                     while (last := stack[-1][0]) == "p" or last in HEADINGS or last in IMPLIED_ENDS.get(tag, ()):
                         n_open[stack.pop()[0]] -= 1
                     kind = _KIND_OF.get(tag, _KIND_OF["div"])
-                    stack.append((tag, self._add(stack[-1][1], kind, *_purpose(attributes))))
+                    stack.append((tag, self._add(stack[-1][1], kind, *_purpose(tag, attributes))))
                     n_open[tag] += 1
             elif tag == "hr" or tag == "br" and block.after_break:
                 block = self._finish(block, stack[-1][1])
@@ -136,7 +138,7 @@ class _Block:
             self.after_break = True
         elif self.nesting:
             self.nesting += (tag == self.hinted_tag) * (-1 if closes else 1)
-        elif tag in PHRASES and not closes and not attributes.endswith("/") and (hint := _purpose(attributes)[0]):
+        elif tag in PHRASES and not closes and not attributes.endswith("/") and (hint := _purpose(tag, attributes)[0]):
             self.hinted_tag, self.hint, self.nesting = tag, hint, 1
 
     def write(self, markup: str, in_link: bool) -> None:
@@ -149,7 +151,7 @@ class _Block:
             self.link_chars += in_link * len(text)
 
 
-def _purpose(attributes: str) -> tuple[int, bool]:
+def _purpose(tag: str, attributes: str) -> tuple[int, bool]:
     """The element's strongest hint of being no content, and whether it is also named like content."""
     if not attributes:
         return 0, False
@@ -157,5 +159,15 @@ def _purpose(attributes: str) -> tuple[int, bool]:
     values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", "")):
         return _HIDDEN, False
-    words = [word.lower() for name in NAMING_ATTRIBUTES if name in values for word in _NAME_WORD.findall(values[name])]
-    return max((_HINT_OF.get(word, 0) for word in words), default=0), not CONTENT_WORDS.isdisjoint(words)
+    # An id of several words on a heading is usually made from the heading's own text.
+    if tag in HEADINGS and len(_NAME_WORD.findall(values.get("id", ""))) > 1:
+        del values["id"]
+    hint, is_named, is_body = 0, False, False
+    for name in " ".join(values.get(attribute, "") for attribute in NAMING_ATTRIBUTES).split():
+        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        if words and words[0] not in STATE_WORDS:
+            hint = max(hint, *(_HINT_OF.get(word, 0) for word in words))
+            is_named |= not CONTENT_WORDS.isdisjoint(words)
+            is_body |= len(words) > 1 and CONTENT_WORDS.issuperset(words)
+    # A name as plain as `article-body` outweighs the weaker hints beside it, such as `paywall`.
+    return 0 if is_body and hint < _ADVERT else hint, is_named

@@ -12,6 +12,7 @@ PAGE_SHARES = (0.02, 0.1, 0.3, 0.6, 0.9)
 LENGTHS = (1, 12, 30, 80, 200, 600)
 
 _IS_ANCHOR = 1
+_FLAGGED, _BELOW_FLAGGED = VALUES_PER_FEATURE - 2, VALUES_PER_FEATURE - 1
 
 
 class Layout:
@@ -34,11 +35,11 @@ class Layout:
     def features(self) -> np.ndarray:
         """For each node and feature, the row of the model's weights that its value selects."""
         parent, is_text = self.tree.parent, self.is_a("text")
-        page_share = self.prose / np.maximum(np.bincount(self.page, self.own_prose)[self.page], 1)
         declared = self.is_a("article", "main") | self.named & (self.hint == 0)
         in_declared = self.tree.sum_above(declared) > 0
-        flagged = self._flagged(page_share, in_declared)
+        flagged = self._flagged(declared, in_declared)
         in_flagged = self.tree.sum_above(flagged) > 0
+        page_share = self._page_share(self.own_prose * ~in_flagged)
         to_densest, to_titled = map(self._relation, self._anchor_scores(in_flagged, in_declared))
         to_titled = np.where(to_titled > 0, to_titled, to_densest)
 
@@ -56,12 +57,14 @@ class Layout:
             self.kind * 8 + length,
             self.kind * 8 + links,
             np.digitize(page_share, PAGE_SHARES) * 8 + (self.titles > 0) * 4 + is_text * 2 + (self.size > 2),
-            np.where(in_flagged, 255, (to_densest * 10 + to_titled) * 2 + in_declared),
-            np.where(in_flagged, 255, self.kind * 10 + to_densest),
-            np.where(in_flagged, 255, self.kind * 10 + to_titled),
+            np.where(flagged, _FLAGGED, (to_densest * 10 + to_titled) * 2 + in_declared),
+            np.where(flagged, _FLAGGED, self.kind * 10 + to_densest),
+            np.where(flagged, _FLAGGED, self.kind * 10 + to_titled),
             (alike * 10 + to_titled) * 2 + (self.titles > 0),
         ]
-        return np.column_stack(values) + np.arange(N_FEATURES) * VALUES_PER_FEATURE
+        # Evidence adds up over a subtree. Seen as prose, enough comments would outvote the markup that names them.
+        seen = np.where(in_flagged[parent, None], _BELOW_FLAGGED, np.column_stack(values))
+        return seen + np.arange(N_FEATURES) * VALUES_PER_FEATURE
 
     def plain_articles(self) -> np.ndarray:
         """True within each `article` that is its page's only one, has the title and holds nothing but prose."""
@@ -70,11 +73,17 @@ class Layout:
         is_plain = is_article & (self.tree.sum_below(doubtful) == 0) & (self.titles > 0)
         return self.tree.sum_above(is_plain & (np.bincount(self.page, is_article)[self.page] == 1)) > 0
 
-    def _flagged(self, page_share: np.ndarray, in_declared: np.ndarray) -> np.ndarray:
+    def _page_share(self, amounts: np.ndarray) -> np.ndarray:
+        return self.tree.sum_below(amounts) / np.maximum(np.bincount(self.page, amounts)[self.page], 1)
+
+    def _flagged(self, declared: np.ndarray, in_declared: np.ndarray) -> np.ndarray:
         """Nodes whose markup speaks against them, bar wrappers of the whole page and the article's own header."""
         is_header = self.is_a("header") | (self.hint == HINT_NAMES.index("header"))
         heads_article = (self.tree.sum_below(self.is_a("title", "heading")) > 0) & (in_declared | self.named)
-        excused = np.where(is_header, heads_article, (self.titles > 0) & (page_share > 0.5))
+        in_comments = self.tree.sum_above((self.hint == HINT_NAMES.index("comment")) & (self.titles == 0)) > 0
+        holds_article = (self.titles > 0) | (self._page_share(declared & ~in_comments) == 1)
+        wraps_page = holds_article & (self._page_share(self.own_prose * ~in_comments) > 0.5)
+        excused = np.where(is_header, heads_article, wraps_page)
         return (is_header | self.is_a("furniture") | (self.hint > 0)) & ~excused
 
     def _anchor_scores(self, in_flagged: np.ndarray, in_declared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

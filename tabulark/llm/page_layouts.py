@@ -109,7 +109,10 @@ class _Page:
         tag = "div" if self.chance(0.08) else "p"
         makers = [lambda: self.paragraph(tag), self.structured, self.intrusion]
         more = self.random.choices(makers, [12, 3, 2], k=self.random.choice([0, 1, 2, 4, 6, 9, 16]))
-        return f"<{tag}>{self.kept(8, 200)}</{tag}>" + "".join(make() for make in more)
+        # Page builders put every block into boxes of its own.
+        depth = self.random.randint(1, 2) if self.chance(0.1) else 0
+        blocks = [f"<{tag}>{self.kept(8, 200)}</{tag}>", *(make() for make in more)]
+        return "".join("<div>" * depth + block + "</div>" * depth for block in blocks)
 
     def paragraph(self, tag: str = "p") -> str:
         text = self.kept(*((1, 12) if self.chance(0.2) else (15, 200)))
