@@ -19,6 +19,7 @@ MAX_LANGUAGES = 1000
 EXCERPT_CHARS = 1024
 WINDOW_BYTES = 128
 WINDOWS_AT_ONCE = 512
+MIN_SCRIPT_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -36,16 +37,18 @@ class LanguageTraining:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages that were learned, and the network that tells them apart."""
+    """The languages that were learned, the network that tells them apart, and the first bytes of their characters."""
 
     languages: tuple[str, ...]
-    weights: Weights | None
+    weights: Weights | None = None
+    is_familiar: np.ndarray | None = None
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the likeliest `language` and its `score`, the mean probability over all bytes of the text.
 
         Its `certainty` is the mean probability of each byte's own likeliest language. A text that mixes known languages
-        has a low score but a high certainty.
+        has a low score but a high certainty. Characters of a script that no learned language uses speak for none of
+        them, so they lower both figures; with nothing else to go by, the first language wins with score 0.
 
         A text that is null or has no letter is `UNDETERMINED` with score 0, as is every text if the model learned no
         language. Texts of any length are read whole, in consecutive windows. Each row is treated on its own, so
@@ -56,14 +59,24 @@ class LanguageModel:
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(pc.ascii_lower(texts))
-        # The columns are the undetermined language, the known ones and the certainty.
-        means = np.zeros((len(texts), len(self.languages) + 2))
-        if self.languages and len(data):
-            means[:, 1:] = self._totals(data, offsets) / np.maximum(np.diff(offsets), 1)[:, None]
-        names = pa.array([UNDETERMINED, *self.languages]).take(means[:, :-1].argmax(axis=1))
-        return to_struct(language=names, score=means[:, :-1].max(axis=1).round(4), certainty=means[:, -1].round(4))
+        if not self.languages or not len(data):
+            zeros = np.zeros(len(texts))
+            return to_struct(language=pa.repeat(UNDETERMINED, len(texts)), score=zeros, certainty=zeros)
+        means = self._totals(self._symbols(data), offsets) / np.maximum(np.diff(offsets), 1)[:, None]
+        scores, certainty = means[:, :-1], means[:, -1]
+        names = pa.array([UNDETERMINED, *self.languages]).take(np.where(np.diff(offsets), scores.argmax(axis=1) + 1, 0))
+        return to_struct(language=names, score=scores.max(axis=1).round(4), certainty=certainty.round(4))
+
+    def _symbols(self, data: np.ndarray) -> np.ndarray:
+        """The bytes, with padding for unfamiliar characters, whose untrained weights would give confident nonsense."""
+        is_familiar, continuing = self.is_familiar.take(data), np.flatnonzero(data >> 6 == 0b10)
+        # In UTF-8, up to three bytes continue a character.
+        for _ in range(3):
+            is_familiar[continuing] = is_familiar[continuing - 1]
+        return np.where(is_familiar, data, np.int16(PADDING))
 
     def _totals(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each text, the summed probabilities of every language and then of each byte's likeliest one."""
         by_text = offsets_of(-(-np.diff(offsets) // WINDOW_BYTES))
         starts, ends = offsets[owners(by_text)] + places(by_text) * WINDOW_BYTES, offsets[owners(by_text) + 1]
         totals = []
@@ -93,7 +106,7 @@ def train_language_model(
     labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("language"))
     sample = _excerpts(labelled.where("language IS NOT NULL"), training)
     if not len(sample):
-        return LanguageModel((), None)
+        return LanguageModel(())
     languages, first_rows, counts = np.unique(sample["language"].to_pylist(), return_index=True, return_counts=True)
     data, offsets = flat_bytes(pc.ascii_lower(sample["excerpt"].combine_chunks()))
 
@@ -108,7 +121,9 @@ def train_language_model(
         windows = _windows(data, offsets[rows] + random.integers(spare + 1), offsets[rows + 1], training.window_bytes)
         for part, gradient, average in zip(weights, gradients(weights, windows, labels), averages):
             part -= training.rate * (1 - step / n_steps) * OPTIMIZERS["adam"](gradient, *average, step + 1)
-    return LanguageModel(tuple(languages.tolist()), weights)
+    shares = [np.bincount(own, minlength=256) / len(own) for own in np.split(data, offsets[first_rows[1:]])]
+    is_ascii = np.arange(256) < 128
+    return LanguageModel(tuple(languages.tolist()), weights, is_ascii | (np.max(shares, axis=0) >= MIN_SCRIPT_SHARE))
 
 
 def _excerpts(labelled: DataFrame, training: LanguageTraining) -> pa.Table:

@@ -73,6 +73,16 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert (undetermined, language) == ([("und", 0.0)] * 4, "cc")
 
 
+def test_unknown_scripts_speak_for_no_language(spark, model):
+    known = prose(7, 200, SYLLABLES["bb"])
+    texts = ["漢字かな" * 50, prose(7, 50, "κα λο μι"), f"{known} {'字' * (len(known) // 3)}", f"{known} \U0001f600"]
+    for figure in ("score", "certainty"):
+        unknown, spaced, half_known, decorated = identified(spark, model, texts, figure)
+        assert unknown == ("aa", 0.0) and spaced[1] < 0.2
+        assert half_known == ("bb", pytest.approx(0.5, abs=0.05))
+        assert decorated == ("bb", pytest.approx(1, abs=0.05))
+
+
 def test_a_model_without_examples_knows_no_language(spark):
     untaught = train_language_model(documents(spark, [(1, "words", None)], SCHEMA))
     assert identified(spark, untaught, ["words"]) == [("und", 0.0)]
