@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from itertools import chain, count, groupby
 from operator import itemgetter
 
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.llm.batches import map_rows
@@ -20,6 +21,8 @@ from tabulark.operators.joins import skewed_join
 from tabulark.runtime import spread
 
 FILE_BYTES = 1 << 30
+MAX_RECORD_BYTES = 1 << 28
+READ_BYTES = 1 << 17
 GZIP = 31
 COMPRESSION_LEVEL = 3
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -86,6 +89,24 @@ def write_archives(
     return pages.sparkSession.read.schema(CAPTURE).parquet(f"{folder}/captures")
 
 
+def list_captures(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """The responses and revisits in `archives/*.warc.gz` of the folder, so that a crawler's archives can be indexed.
+
+    Each file is streamed by one task. Its name must hold no blank, and each record must be a gzip member of its own, as
+    is the custom. A file that is cut short, or has a record of more than `max_record_bytes`, is an error.
+    """
+
+    def scan(files: Iterator[dict]) -> Iterator[dict]:
+        for file in files:
+            with open_for_ranges(f"{folder}/archives/{file['filename']}") as archive:
+                for offset, length, member in _gzip_members(archive, max_record_bytes):
+                    if (record := _parse_record(member))["record_type"] in ("response", "revisit"):
+                        yield record | file | {"offset": offset, "length": length, "payload": None}
+
+    listing = spark.read.load(f"{folder}/archives", "binaryFile", pathGlobFilter="*.warc.gz")
+    return stored(map_rows(listing.selectExpr("_metadata.file_name AS filename"), scan, CAPTURE), "captures")
+
+
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """The record at each (`filename`, `offset`, `length`), by range reads in file order. A revisit has no payload."""
 
@@ -139,6 +160,23 @@ def _format_record(row: dict, date: str) -> bytes:
     return _header("WARC/1.1", fields) + block + b"\r\n\r\n"
 
 
+def _gzip_members(archive: pa.NativeFile, max_bytes: int) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, the stored length and the content of each member."""
+    offset, pending = 0, b""
+    while pending := pending or archive.read(READ_BYTES):
+        inflater, content, length = zlib.decompressobj(GZIP), bytearray(), 0
+        while not inflater.eof:
+            if not (chunk := pending or archive.read(READ_BYTES)):
+                raise ValueError("the archive ends within a record")
+            content += inflater.decompress(chunk, max_bytes + 1 - len(content))
+            if len(content) > max_bytes:
+                raise ValueError(f"a record has more than {max_bytes:,} bytes")
+            pending = inflater.unused_data
+            length += len(chunk) - len(pending)
+        yield offset, length, bytes(content)
+        offset += length
+
+
 def _parse_record(record: bytes) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
@@ -146,6 +184,8 @@ def _parse_record(record: bytes) -> dict:
     if not version.startswith("WARC/") or len(rest) < int(fields["content-length"]):
         raise ValueError("the range does not hold a whole WARC record")
     block = rest[: int(fields["content-length"])]
+    if rest[len(block) :].strip():
+        raise ValueError("records must be compressed one by one")
     if fields.get("content-type", "").startswith("application/http"):
         block = block.partition(b"\r\n\r\n")[2]
     return {

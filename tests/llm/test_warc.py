@@ -3,14 +3,16 @@ import gzip
 import hashlib
 import json
 from pathlib import Path
+from random import Random
 
 import pytest
+from pyspark.errors import PythonException
 
 from tabulark.llm import sql
 from tabulark.llm.capture_index import fetch_pages, find_captures, write_index
 from tabulark.llm.queries import archived_pages
 from tabulark.llm.urls import url_key
-from tabulark.llm.warc import read_records, write_archives
+from tabulark.llm.warc import list_captures, read_records, write_archives
 from tabulark.runtime import local_frame
 from tests.llm.support import pages, prose
 from tests.support import assert_matches_sql, rows
@@ -103,6 +105,51 @@ def test_small_payloads_are_not_revisited(spark, out):
     assert rows(found.where("record_type = 'revisit'"), "page_id", "refers_to_url") == [(2, "http://a.test/3")]
 
 
+def crawled(kind: str, number: int, payload: bytes) -> bytes:
+    """A made-up record in the manner of a crawler, which knows no page ids."""
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+    head = (
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:test:{number}>\r\nContent-Type: application/http\r\n"
+        f"WARC-Target-URI: http://crawl.test/{number}\r\nContent-Length: {len(block)}\r\n\r\n"
+    )
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def crawl_folder(folder: Path, content: bytes) -> str:
+    (folder / "archives").mkdir()
+    (folder / "archives" / "crawl.warc.gz").write_bytes(content)
+    return str(folder)
+
+
+def test_a_scan_finds_the_captures_that_were_written(spark, archive):
+    columns = "filename", "offset", "length", "record_id", "url", "page_id"
+    assert rows(list_captures(spark, archive), *columns) == rows(spark.read.parquet(f"{archive}/captures"), *columns)
+
+
+def test_the_archives_of_a_crawler_can_be_indexed(spark, tmp_path):
+    large = Random(0).randbytes(500_000)
+    records = [("warcinfo", 0, b""), ("request", 1, b""), ("response", 2, large), ("response", 3, b"<p>")]
+    folder = crawl_folder(tmp_path, b"".join(gzip.compress(crawled(*record)) for record in records))
+    write_index(list_captures(spark, folder), folder)
+    found = rows(fetch_pages(prefixes(spark, "test,crawl)"), folder), "url", "payload")
+    assert found == [("http://crawl.test/2", large), ("http://crawl.test/3", b"<p>")]
+
+
+# Archives that are deliberately broken for the test.
+@pytest.mark.parametrize(
+    ("content", "message"),
+    [
+        (gzip.compress(crawled("response", 1, b"a"))[:-5], "ends within a record"),
+        (gzip.compress(crawled("response", 1, b"a") * 2), "one by one"),
+        (gzip.compress(crawled("response", 1, b"a" * 1000)), "more than 1,000 bytes"),
+    ],
+    ids=["cut_short", "compressed_as_a_whole", "too_large"],
+)
+def test_unreadable_archives_are_refused(spark, tmp_path, content, message):
+    with pytest.raises(PythonException, match=message):
+        list_captures(spark, crawl_folder(tmp_path, content), max_record_bytes=1000)
+
+
 def test_url_keys_reverse_the_host(spark):
     urls = [(1, "https://A.Example.com/B?c#d"), (2, "ftp://x.org"), (3, None), (4, "http://x.org/a b\n\U0001f600")]
     keys = local_frame(spark, urls, "n int, url string").select("n", url_key("url"))
