@@ -100,10 +100,14 @@ def _with_listed_words(word_counts: DataFrame, words: Sequence[str]) -> DataFram
 
 
 def _tokens(urls: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(`address`, `in_host`, `word`) for every word of every distinct address. Each name is segmented once."""
+    """(`address`, `in_host`, `word`) for every word of every distinct address. Each name is segmented once.
+
+    Percent-escapes are decoded first, unless one of them is malformed.
+    """
     addresses = urls.select("address", "host", "path").distinct()
     fields = addresses.selectExpr("address", "stack(2, true, host, false, path) AS (in_host, text)")
-    names = fields.select("address", "in_host", F.explode(letter_runs("text")).alias("name"))
+    readable = F.coalesce(F.try_url_decode("text"), "text")
+    names = fields.select("address", "in_host", F.explode(letter_runs(readable)).alias("name"))
     words = skewed_join(names, stored(segment(names, vocabulary), "segmented-names"), "name")
     return words.select("address", "in_host", F.explode("words").alias("word"))
 

@@ -24,6 +24,8 @@ URLS = {
     "http://a.com?u=/en/": ("a.com", "", None, "allow"),
     "http://É.com:80/\n": ("É.com:80", "/\n", None, "allow"),
     "http://bestcasinodeals.org/": ("bestcasinodeals.org", "/", None, "block"),
+    "http://best%63asinodeals.org/": ("best%63asinodeals.org", "/", None, "block"),
+    "http://a.net/100%/%ff": ("a.net", "/100%/%ff", None, "allow"),
     "example.com/en/": ("", "", None, "allow"),
     "": ("", "", None, "allow"),
     None: ("", "", None, "allow"),
