@@ -2,8 +2,13 @@ from collections import Counter
 
 import pytest
 
+from tabulark.llm.exact_dedup import drop_exact_duplicates
+from tabulark.llm.storage import stored
+from tabulark.llm.warc import read_records, write_archives
 from tabulark.llm.wide_joins import sift, wide_join
 from tabulark.runtime import MAX_BROADCAST_ROWS, local_frame
+from tests.llm.support import documents, pages
+from tests.support import rows
 
 # The further columns are named like the join's own helpers.
 WIDE = "id bigint, bits string, block int, wide int"
@@ -19,10 +24,10 @@ def test_joins_equal_brute_force(spark, max_broadcast_rows):
         "anti": [row for row in ROWS if row[0] not in NOTES],
         "left": [(*row, NOTES.get(row[0])) for row in ROWS],
     }
-    for how, rows in expected.items():
+    for how, wanted in expected.items():
         found = wide_join(wide, narrow, "id", how, max_broadcast_rows)
         assert found.columns == wide.columns + ["note"] * (how == "left")
-        assert Counter(map(tuple, found.collect())) == Counter(rows)
+        assert Counter(map(tuple, found.collect())) == Counter(wanted)
 
 
 def test_empty_sides(spark):
@@ -46,3 +51,15 @@ def test_rows_are_sifted_before_they_are_shuffled(spark, settings, capsys):
     plan = capsys.readouterr().out
     steps = ["SortMergeJoin", "Exchange hashpartitioning", "BroadcastHashJoin", "Range (0, 1000"]
     assert sorted(steps, key=plan.index) == steps
+
+
+def test_operators_work_when_their_verdicts_cannot_be_broadcast(spark, out, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tabulark.llm.wide_joins.MAX_BROADCAST_BYTES", 0)
+    texts = [(n, f"text {min(n, 20)}") for n in range(30)]
+    kept = drop_exact_duplicates(stored(documents(spark, [*texts, texts[3]]), "documents"))
+    assert rows(kept, "doc_id", "text") == texts[:21]
+
+    captures = write_archives(stored(pages(spark, [(n, f"http://{n}/", text) for n, text in texts]), "pages"), out)
+    expected = [(n, text.encode(), None) if n <= 20 else (n, None, "http://20/") for n, text in texts]
+    assert rows(read_records(captures, out), "page_id", "payload", "refers_to_url") == expected
