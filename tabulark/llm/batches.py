@@ -1,7 +1,6 @@
 """Arrow batches of values that vary widely in length, as flat NumPy arrays with offsets."""
 
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,18 +45,32 @@ def slices(lengths: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
 
 
 def map_rows(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
-    """Stream each partition through a generator of rows, for work that reads or writes files record by record."""
+    """Stream each partition through a generator of rows. Results leave once they hold about `SLICE_SIZE` of text."""
     target = arrow_schema(schema)
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[at : at + ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
-        results = function(row for part in parts for row in part.to_pylist())
-        while some := list(islice(results, ROWS_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(some, target)
+        waiting, size = [], 0
+        for result in function(row for part in parts for row in part.to_pylist()):
+            waiting.append(result)
+            size += _text_size(result)
+            if len(waiting) == ROWS_AT_ONCE or size >= SLICE_SIZE:
+                yield pa.RecordBatch.from_pylist(waiting, target)
+                waiting, size = [], 0
+        if waiting:
+            yield pa.RecordBatch.from_pylist(waiting, target)
 
     return df.mapInArrow(stream, schema)
 
 
+def _text_size(value: object) -> int:
+    if isinstance(value, (str, bytes)):
+        return len(value)
+    if isinstance(value, (dict, list)):
+        return sum(map(_text_size, value.values() if isinstance(value, dict) else value))
+    return 0
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where values of these lengths start when laid back to back, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

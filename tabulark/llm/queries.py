@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from tabulark.llm.bpe import BytePairCodec
 from tabulark.llm.capture_index import capture_prefix, find_captures, resolve_revisits, write_index
+from tabulark.llm.chat_format import format_chats
+from tabulark.llm.clustering import cluster_vectors, quantize
+from tabulark.llm.conversation_repair import repair_conversations
+from tabulark.llm.conversations import SegmentSize
+from tabulark.llm.edit_search import EditCosts
 from tabulark.llm.exact_dedup import exact_duplicates
 from tabulark.llm.language_id import LanguageTraining, train_language_model
 from tabulark.llm.main_text import ContentTraining, train_content_model
@@ -15,6 +20,7 @@ from tabulark.llm.segmentation import count_words
 from tabulark.llm.sharding import assign_shards
 from tabulark.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicates
 from tabulark.llm.storage import read_table, stored, vocabulary_path
+from tabulark.llm.subvectors import PageLayout
 from tabulark.llm.text import or_empty
 from tabulark.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tabulark.llm.warc import payload_digest, read_records, write_archives
@@ -140,6 +146,37 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, count_words(pages, title), URL_RULES)
 
 
+def repaired_conversations(
+    spark: SparkSession, data_dir: str, costs: EditCosts = EditCosts(), size: SegmentSize = SegmentSize()
+) -> DataFrame:
+    """Count the faults of every conversation, and give its turns after the cheapest edits that make it well-formed."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"), costs, size)
+
+
+def formatted_chats(spark: SparkSession, data_dir: str, size: SegmentSize = SegmentSize()) -> DataFrame:
+    """Format every conversation as ChatML, with the spans of its turns and a loss mask over the assistant's texts."""
+    return format_chats(read_table(spark, data_dir, "conversations"), size=size)
+
+
+def embedding_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    n_clusters: int = 40,
+    n_rounds: int = 5,
+    seed: int = 2,
+    dimensions: int = 64,
+    scale: int = 256,
+    layout: PageLayout = PageLayout(),
+) -> DataFrame:
+    """Give every usable embedding its cluster and squared distance, the summed distances and the centroid's digest."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), dimensions, scale)
+    found = cluster_vectors(vectors, n_clusters, n_rounds, seed, layout)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    clusters = found.clusters.select("cluster", "cluster_inertia", "inertia", digest)
+    placed = found.assignments.join(F.broadcast(clusters), "cluster")
+    return placed.select(F.col("id").alias("vec_id"), "cluster", "distance", *clusters.columns[1:])
+
+
 JOBS = (
     exact_duplicate_groups,
     archived_pages,
@@ -151,4 +188,7 @@ JOBS = (
     packed_documents,
     token_round_trips,
     url_verdicts,
+    repaired_conversations,
+    formatted_chats,
+    embedding_clusters,
 )

@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulark.runtime import new_folder, parallelism
+from tabulark.sources.tables import write_table
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
@@ -15,13 +16,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, rows_per_group: int | None = None) -> DataFrame:
     """Compute `df` once into the cluster's shared folder, where it outlives the executors, and read it back.
 
     Unlike a checkpoint, a Parquet table is compressed, lets readers skip columns and tells the planner its true size.
+    Tables of very wide rows should limit the `rows_per_group`, which is the most that a reader takes at once.
     """
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    write_table(df, path, rows_per_group)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -24,7 +24,12 @@ ODD_TEXTS = [
     "la " * 3000,
 ]
 # Names that the operators use inside or return.
-CLASHING = "id row hash content kept score shard slot length offset count draw group found fingerprint _rank _bucket"
+CLASHING = (
+    "id row hash content kept score shard slot length offset count draw group found fingerprint _rank _bucket "
+    "turns segment place n_turns cost audit vector cluster distance"
+)
+TURNS = "conv_id bigint, turn bigint, role string, text string"
+EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
 
 def prose(seed: int, n_words: int, syllables: str = "ka lo mi ne su ta ri vo be da") -> str:
@@ -52,3 +57,11 @@ def by_id(df: DataFrame, key: str = "doc_id") -> dict[int, dict]:
     found = df.toArrow().to_pylist()
     assert len({row[key] for row in found}) == len(found)
     return {row[key]: row for row in found}
+
+
+def ordered_turns(rows: list[tuple]) -> dict[int | None, list[tuple]]:
+    """The (turn, role, text) of each conversation, by turn with nulls first, then by role and text."""
+    conversations: dict[int | None, list[tuple]] = {}
+    for conv_id, turn, role, text in rows:
+        conversations.setdefault(conv_id, []).append((turn, role or "", text or ""))
+    return {key: sorted(own, key=lambda row: (row[0] is not None, row)) for key, own in conversations.items()}
