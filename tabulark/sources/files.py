@@ -1,13 +1,26 @@
 """Looking at paths on whichever file system Spark reads them from."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def on_file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and authority that Spark gives it, so that it means the same on every machine."""
+    system, path = on_file_system(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern, in order."""
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
-    statuses = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
+    system, path = on_file_system(spark, pattern)
+    statuses = system.globStatus(path)
     return sorted(status.getPath().toString() for status in statuses or ())
 
 
