@@ -8,15 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.splits import uniform_draw
 from tabulark.llm.batches import by_slices, flat_bytes, offsets_of, owners, places, sums, to_struct
 from tabulark.llm.recurrent import PADDING, Weights, gradients, initial_weights, label_positions
+from tabulark.llm.sampling import sample_texts
 from tabulark.models.optimizers import OPTIMIZERS
-from tabulark.runtime import collect_bounded
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
-EXCERPT_CHARS = 1024
 WINDOW_BYTES = 128
 WINDOWS_AT_ONCE = 512
 MIN_SCRIPT_SHARE = 1e-4
@@ -24,7 +22,7 @@ MIN_SCRIPT_SHARE = 1e-4
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """`max_rows` bounds the sample, which the languages share equally; a row gives at most `EXCERPT_CHARS` to it."""
+    """`max_rows` bounds the sample, a number of distinct whole texts that the languages share equally."""
 
     max_rows: int = 4000
     n_units: int = 16
@@ -48,7 +46,7 @@ class LanguageModel:
 
         Its `certainty` is the mean probability of each byte's own likeliest language. A text that mixes known languages
         has a low score but a high certainty. Characters of a script that no learned language uses speak for none of
-        them, so they lower both figures; with nothing else to go by, the first language wins with score 0.
+        them, so they lower both figures. Of equally likely languages, the first by name wins.
 
         A text that is null or has no letter is `UNDETERMINED` with score 0, as is every text if the model learned no
         language. Texts of any length are read whole, in consecutive windows. Each row is treated on its own, so
@@ -99,45 +97,45 @@ def train_language_model(
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageModel:
-    """Fit the network with Adam on random windows of a bounded sample. It depends on the two columns' values alone.
+    """Fit the network with Adam on random windows of a bounded sample. It depends on the distinct rows alone.
 
+    The windows come from anywhere in the sampled texts. They are cut on the executors, so texts may be of any length.
     Rows without a language or without a letter teach nothing. If there are no others, the model knows no language.
     """
     labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("language"))
-    sample = _excerpts(labelled.where("language IS NOT NULL"), training)
-    if not len(sample):
+    usable = labelled.where(F.col("language").isNotNull() & has_letter("text"))
+    sample, texts = sample_texts(usable, F.col("language"), training.max_rows, training.seed)
+    if sample.empty:
         return LanguageModel(())
-    languages, first_rows, counts = np.unique(sample["language"].to_pylist(), return_index=True, return_counts=True)
-    data, offsets = flat_bytes(pc.ascii_lower(sample["excerpt"].combine_chunks()))
+    languages, first_rows, counts = np.unique(sample["stratum"], return_index=True, return_counts=True)
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES:,} languages")
 
     random = np.random.default_rng(training.seed)
     weights = initial_weights(training.n_units, len(languages), random)
-    averages = [(np.zeros_like(part), np.zeros_like(part)) for part in weights]
     n_steps = training.steps_per_language * len(languages)
-    for step in range(n_steps):
-        labels = random.integers(len(languages), size=training.batch_windows)
-        rows = first_rows[labels] + random.integers(counts[labels])
-        spare = np.maximum(offsets[rows + 1] - offsets[rows] - training.window_bytes, 0)
-        windows = _windows(data, offsets[rows] + random.integers(spare + 1), offsets[rows + 1], training.window_bytes)
-        for part, gradient, average in zip(weights, gradients(weights, windows, labels), averages):
+    labels = random.integers(len(languages), size=(n_steps, training.batch_windows))
+    rows = first_rows[labels] + random.integers(counts[labels])
+    spare = np.maximum(sample["n_bytes"].to_numpy()[rows] - training.window_bytes, 0)
+    data, offsets = _cut_out(texts, rows.ravel(), random.integers(spare + 1).ravel(), training.window_bytes)
+
+    averages = [(np.zeros_like(part), np.zeros_like(part)) for part in weights]
+    for step, (starts, ends) in enumerate(zip(offsets[:-1].reshape(labels.shape), offsets[1:].reshape(labels.shape))):
+        windows = _windows(data, starts, ends, training.window_bytes)
+        for part, gradient, average in zip(weights, gradients(weights, windows, labels[step]), averages):
             part -= training.rate * (1 - step / n_steps) * OPTIMIZERS["adam"](gradient, *average, step + 1)
-    shares = [np.bincount(own, minlength=256) / len(own) for own in np.split(data, offsets[first_rows[1:]])]
-    is_ascii = np.arange(256) < 128
-    return LanguageModel(tuple(languages.tolist()), weights, is_ascii | (np.max(shares, axis=0) >= MIN_SCRIPT_SHARE))
-
-
-def _excerpts(labelled: DataFrame, training: LanguageTraining) -> pa.Table:
-    """A stretch from a random place of each sampled text, in order of language. Copies of a text count once."""
-    counts = collect_bounded(labelled.groupBy("language").count(), MAX_LANGUAGES, "languages")
-    sizes = F.create_map(*(F.lit(value) for row in counts for value in row)).cast("map<string, bigint>")
-    # This is about the row's rank within its language, so the lowest values take equally many rows of each.
-    turn = uniform_draw("text", seed=training.seed) * sizes[F.col("language")]
-    spare = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
-    start = (uniform_draw("text", seed=training.seed + 1) * spare).cast("int") + 1
-    excerpt = F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt")
-    drawn = labelled.withColumn("turn", turn).where((F.col("turn") < training.max_rows) & has_letter("text"))
-    sample = drawn.select("turn", "language", excerpt).distinct().orderBy("turn", "language").limit(training.max_rows)
-    return sample.toArrow().sort_by([("language", "ascending"), ("turn", "ascending")])
+    seen = np.bincount(labels.ravel()[owners(offsets)] * 256 + data, minlength=len(languages) * 256).reshape(-1, 256)
+    is_common = (seen > MIN_SCRIPT_SHARE * seen.sum(axis=1, keepdims=True)).any(axis=0)
+    return LanguageModel(tuple(languages), weights, is_common | (np.arange(256) < 128))
+
+
+def _cut_out(texts: DataFrame, rows: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to `width` bytes from each start in the sampled text of each row, back to back, and their offsets."""
+    wanted = pa.table({"window_no": np.arange(len(rows)), "sample_no": rows, "start": starts})
+    cuts = texts.join(texts.sparkSession.createDataFrame(wanted), "sample_no")
+    windows = cuts.selectExpr("window_no", f"substring(binary(text), int(start) + 1, {width}) AS bytes")
+    data, offsets = flat_bytes(windows.toArrow().sort_by("window_no")["bytes"].combine_chunks())
+    return np.frombuffer(data.tobytes().lower(), np.uint8), offsets
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:

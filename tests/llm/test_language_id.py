@@ -1,11 +1,16 @@
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tabulark.llm.language_id import train_language_model
+from corpus_pipeline import keep_known_languages
+from tabulark.llm.language_id import WINDOW_BYTES, LanguageTraining, train_language_model
 from tabulark.llm.queries import document_languages
 from tabulark.llm.recurrent import PADDING, Weights, gradients, initial_weights, label_positions
+from tabulark.llm.sampling import sample_texts
+from tabulark.runtime import concurrently
 from tests.llm.support import by_id, documents, prose, records
 from tests.support import rows
 
@@ -92,3 +97,41 @@ def test_training_ignores_ids_order_and_copies(spark, model):
     renumbered = [(-doc_id, text, lang) for doc_id, text, lang in LABELLED[::-1] * 2]
     other = train_language_model(documents(spark, renumbered, SCHEMA).repartition(3))
     np.testing.assert_array_equal(other.weights.output, model.weights.output)
+
+
+def with_copied_language(spark, n_copies: int):
+    """Five texts of the language `cc`, each `n_copies` times, beside 20,000 distinct ones of `aa`."""
+    copied = spark.range(0, 5 * n_copies, 1, 1).selectExpr("concat('да не мы ко ту ', id % 5) text", "'cc' lang")
+    return copied.union(spark.range(0, 20_000, 1, 2).selectExpr("concat('ka lo mi ne su ', id)", "'aa'"))
+
+
+def test_a_language_of_few_texts_with_many_copies_is_in_every_sample(spark):
+    docs = with_copied_language(spark, 2_000)
+    samples = concurrently(spark, (lambda seed=seed: sample_texts(docs, F.col("lang"), 50, seed) for seed in range(20)))
+    assert all(chosen["stratum"].tolist() == ["aa"] * 45 + ["cc"] * 5 for chosen, _ in samples)
+    lowest = docs.where("lang = 'aa'").orderBy(F.xxhash64(F.lit(0), "text")).limit(45)
+    assert rows(samples[0][1].where("lang = 'aa'"), "text") == rows(lowest, "text")
+
+
+def test_the_model_is_the_same_with_one_copy_and_with_ten_thousand(spark):
+    once, often = (train_language_model(with_copied_language(spark, n_copies)) for n_copies in (1, 10_000))
+    np.testing.assert_array_equal(once.weights.output, often.weights.output)
+    kept = keep_known_languages(spark, with_copied_language(spark, 2_000), "", languages=["cc"])
+    assert rows(kept.groupBy("lang").count()) == [("cc", 10_000)]
+
+
+def test_training_reaches_every_part_of_a_long_text(spark):
+    parts = [prose(n, 4_000, syllables) for n, syllables in enumerate(["ka lo mi", "κα λο μι", "да не мы"])]
+    docs = documents(spark, [(1, " ".join(parts), "zz"), (2, prose(3, 50, "ak ol im"), "bb")], SCHEMA)
+    found = identified(spark, train_language_model(docs, LanguageTraining(max_rows=2)), [part[:300] for part in parts])
+    assert [language for language, score in found if score > 0.8] == ["zz"] * 3
+
+
+def test_scores_are_the_plain_mean_over_all_positions_and_ties_go_to_the_first_language(spark, model):
+    text = f"{prose(5, 70, SYLLABLES['bb'])} {prose(6, 30, SYLLABLES['cc'])}"
+    data = np.array(list(text.encode()))
+    windows = (data[start : start + WINDOW_BYTES, None] for start in range(0, len(data), WINDOW_BYTES))
+    means = np.concatenate([label_positions(model.weights, window)[:, :, 0] for window in windows]).mean(axis=0)
+    assert identified(spark, model, [text]) == [(model.languages[means.argmax()], pytest.approx(means.max(), abs=1e-4))]
+    undecided = replace(model, weights=Weights(*map(np.zeros_like, model.weights)))
+    assert identified(spark, undecided, [text]) == [("aa", pytest.approx(1 / 3, abs=1e-4))]
