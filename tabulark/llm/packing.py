@@ -2,7 +2,7 @@
 
 The pieces are dealt out to groups in order of length, like cards, so every group sees the same mixture of lengths and
 packs about as tightly as one machine would. A group packs by best fit decreasing and emits its nearly full sequences.
-Its underfull ones are packed again, as items, with those of its sibling groups, and so on up to the root of a tree.
+The underfull ones are packed again, as items, in fewer groups, and so on up a tree until no two of them fit together.
 """
 
 import math
@@ -40,9 +40,8 @@ def pack(
     Every row is placed, also a repeated one or one with null `keys`, which only break ties. All columns travel along,
     so drop wide ones first; columns with the two new names are replaced. The result does not depend on the cluster.
 
-    No task packs more than `group_items` items. A group therefore hands up only its emptiest `group_items / fan_in`
-    sequences and emits the others as they are. That costs next to nothing, since best fit leaves at most one sequence
-    per group half empty, and every later merge needs such a one.
+    An underfull sequence leaves the tree only when no other underfull one fits into it. Each level has `fan_in` times
+    fewer groups than the one below, or as many more as keep a task at about `group_items` items.
     """
     if not 2 <= fan_in <= group_items:
         raise ValueError("fan_in must be from 2 to group_items")
@@ -53,12 +52,15 @@ def pack(
 
     n_groups = max(math.ceil(n_short / group_items), MIN_GROUPS)
     items = numbered.where(F.col("length") < capacity).withColumn("group", F.col("sequence_id") % n_groups)
-    while n_groups > 1:
-        level = stored(_pack_groups(items, capacity, group_items // fan_in), "packed-pieces")
-        placed.append(level.where("NOT handed_up"))
-        items = level.where("handed_up").drop("handed_up").withColumn("group", F.expr(f"group div {fan_in}"))
-        n_groups = math.ceil(n_groups / fan_in)
-    placed.append(_pack_groups(items, capacity, 0))
+    while True:
+        level = stored(_pack_groups(items, capacity), "packed-pieces")
+        max_fill, n_items = _mergeable(level, capacity) if n_groups > 1 else (0, 0)
+        placed.append(level.where(F.col("fill") > max_fill))
+        if not n_items:
+            break
+        n_groups = math.ceil(max(min(n_groups, n_items) / fan_in, n_items / group_items))
+        group = F.pmod(F.xxhash64("sequence_id", F.lit(len(placed))), F.lit(n_groups))
+        items = level.where(F.col("fill") <= max_fill).drop("fill").withColumn("group", group)
     return reduce(DataFrame.union, (part.select("row.*", "sequence_id", "offset") for part in placed))
 
 
@@ -111,18 +113,25 @@ def _numbered_by_length(rows: DataFrame, capacity: int, ties: Sequence[str]) ->
     return stored(alone, "numbered-pieces"), n_rows - counts.get(capacity, 0)
 
 
-def _pack_groups(items: DataFrame, capacity: int, max_handed_up: int) -> DataFrame:
-    """Merge the sequences of each group, and mark the pieces of those that its parent should try again."""
+def _mergeable(level: DataFrame, capacity: int) -> tuple[int, int]:
+    """The highest fill and the number of the underfull sequences that have room for another; zeros without any."""
+    underfull = level.where((F.col("offset") == 0) & (F.col("fill") < NEARLY_FULL * capacity))
+    counts = dict(collect_bounded(underfull.groupBy("fill").count(), capacity, "different fills"))
+    emptiest = min(counts, default=0)
+    fills = [fill for fill in counts if fill + emptiest <= capacity]
+    n_items = sum(counts[fill] for fill in fills)
+    return (max(fills), n_items) if n_items > 1 else (0, 0)
+
+
+def _pack_groups(items: DataFrame, capacity: int) -> DataFrame:
+    """Merge the sequences of each group, and give every piece the `fill` of its new sequence."""
 
     def pack_group(rows: pa.Table) -> pa.Table:
         sequence_ids, item = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)
         sizes = np.bincount(item, rows["length"].to_numpy()).astype(np.int64)
         firsts, offsets = best_fit_decreasing(sizes, capacity)
-        fills = np.bincount(firsts, sizes)
-        underfull = np.flatnonzero((fills > 0) & (fills < NEARLY_FULL * capacity))
-        emptiest = underfull[np.argsort(fills[underfull], kind="stable")[:max_handed_up]]
+        fills = np.bincount(firsts, sizes).astype(np.int64)
         moved = {"sequence_id": sequence_ids[firsts[item]], "offset": rows["offset"].to_numpy() + offsets[item]}
-        columns = dict(zip(rows.column_names, rows.columns))
-        return pa.table(columns | moved | {"handed_up": np.isin(firsts[item], emptiest)})
+        return pa.table(dict(zip(rows.column_names, rows.columns)) | moved | {"fill": fills[firsts[item]]})
 
-    return items.groupBy("group").applyInArrow(pack_group, f"{items.schema.toDDL()}, handed_up boolean")
+    return items.groupBy("group").applyInArrow(pack_group, f"{items.schema.toDDL()}, fill bigint")

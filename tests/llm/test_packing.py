@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tabulark.llm.packing import assemble_sequences, best_fit_decreasing, pack
+from tabulark.llm.packing import NEARLY_FULL, assemble_sequences, best_fit_decreasing, pack
 from tabulark.llm.pieces import cut_into_pieces
 from tabulark.llm.queries import packed_documents
 from tabulark.llm.storage import vocabulary_path
@@ -84,6 +84,15 @@ def test_underfull_sequences_merge_up_the_tree_or_are_emitted(spark, length, n_s
     assert (len(placed), count_valid_sequences(placed, 100)) == (64, n_sequences)
 
 
+@pytest.mark.parametrize(("low", "high"), [(300, 460), (480, 700)])
+def test_no_two_underfull_sequences_that_fit_together_are_left(spark, low, high):
+    lengths = np.random.default_rng(1).integers(low, high, 2_001)
+    placed = frame(pack(with_lengths(spark, lengths), 1024, group_items=50, fan_in=25))
+    fills = np.sort(placed.groupby("sequence_id").length.sum())
+    assert (len(placed), count_valid_sequences(placed, 1024)) == (len(lengths), len(fills))
+    assert np.sum(fills < NEARLY_FULL * 1024) > 500 and fills[0] + fills[1] > 1024
+
+
 def test_sequences_hold_the_ids_of_repeated_and_nameless_documents(spark):
     docs = documents(spark, [(1, "a b c"), (1, "a b c"), (None, "d e f g h i j k l m"), (2, None)])
     pieces = cut_into_pieces(docs, vocabulary_path(BYTE_LEVEL), 8, 2)
