@@ -1,20 +1,23 @@
 """The block structure of a batch of HTML pages, as one flat tree whose leaves are blocks of text."""
 
 import re
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from html import unescape
+from typing import NamedTuple
 
-# Elements that start a new block, by the part they play. All others, bar custom elements, are inline.
+# Elements that start a new block, by the part they play. So does a custom element that holds one of them.
 KINDS = {
-    "box": "div section center details fieldset hgroup",
+    "box": "div center details fieldset hgroup",
+    "section": "section",
     "article": "article",
     "main": "main",
     "title": "h1",
     "heading": "h2 h3 h4 h5 h6 summary caption figcaption",
     "paragraph": "p pre blockquote",
-    "list": "ul ol dl table thead tbody tfoot tr figure",
-    "item": "li dt dd td th",
+    "list": "ul ol dl table figure",
+    "row": "thead tbody tfoot tr th",
+    "item": "li dt dd td",
     "header": "header",
     "furniture": "nav menu footer aside form dialog address button select",
 }
@@ -26,8 +29,13 @@ HINTS = {
     "byline meta search login signup subscribe newsletter form",
     "notice": "notice cookie cookies consent gdpr alert banner modal popup overlay dialog paywall disclaimer",
     "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion",
-    "comment": "comment comments reply replies responses discussion feedback",
+    "comment": "comment comments reply replies responses discussion thread feedback",
 }
+# Those of the hints that are also subjects of articles, and so turn up in the names of their parts.
+EVERYDAY_WORDS = (
+    "advertising banner brand consent cookies copyright discussion feedback foot form legal menu navigation popular "
+    "promotion rail recommended related responses search share sharing side social thread"
+).split()
 CONTENT_WORDS = frozenset("article content main post entry story body text prose".split())
 # First words of names that tell what an element has or is about, and not what it is: `has-sidebar`, `tag-social`.
 STATE_WORDS = frozenset("has with no without tag category".split())
@@ -39,19 +47,19 @@ HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 PHRASES = frozenset("a abbr b cite code em font i ins label mark s small span strong sub sup time u".split())
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
-KIND_NAMES = ("page", "text", *KINDS)
+KIND_NAMES = ("page", "text", "phrase", *KINDS)
 HINT_NAMES = ("none", *HINTS, "hidden")
 _KIND_OF = {tag: KIND_NAMES.index(kind) for kind, tags in KINDS.items() for tag in tags.split()}
 _HINT_OF = {word: HINT_NAMES.index(hint) for hint, words in HINTS.items() for word in words.split()}
 _ADVERT, _HIDDEN = HINT_NAMES.index("advert"), HINT_NAMES.index("hidden")
 
-# Elements whose content is no text of the page: code, or what stands in for a medium that cannot be shown.
-_NEVER_SHOWN = "script|style|title|textarea|template|noscript|noembed|noframes|iframe|datalist"
-_EMBEDDED = "svg|video|audio|canvas|object"
+# Elements whose content is no text of the page: code, which ends at the first end tag, and markup that may nest.
+_NEVER_SHOWN = "script|style|title|textarea|noscript|noembed|noframes|iframe"
+_EMBEDDED = frozenset("svg video audio canvas object template datalist".split())
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
-    rf"|({_NEVER_SHOWN}|(?:{_EMBEDDED})(?![^>]*/>))(?=[\s/>]).*?(?:</\1(?=[\s/>])[^<>]*+>|\Z)"
+    rf"|({_NEVER_SHOWN})(?=[\s/>]).*?(?:</\1(?=[\s/>])[^<>]*+>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|[!?/][^>]*+(?:>|\Z))",
     re.IGNORECASE | re.DOTALL | re.ASCII,
@@ -63,38 +71,61 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 
 
+class Purpose(NamedTuple):
+    """What an element's names say: their strongest `hint` of being no content, and whether one sounds like content.
+
+    `doubt` is 1 if the hint comes from an everyday word, and 2 if that stands in the id alone, as a heading's would.
+    """
+
+    hint: int = 0
+    doubt: int = 0
+    sounds_like_content: bool = False
+    has_name: bool = False
+
+
+_UNNAMED = Purpose()
+
+
 class Forest:
     """Parallel lists with one entry per node, in document order. Node 0 stands above all pages.
 
+    An inline element with a hint, amid other text, is a phrase below that text's node. `pieces` lists what such a block
+    is made of, as nodes with their unnormalised texts.
+
     Any string parses. Scripts, styles and comments leave no trace, and elements that are never closed end with the
     element around them.
     """
 
     def __init__(self, pages: Iterable[str]):
-        self.parent, self.depth, self.kind, self.hint, self.named_content = [0], [0], [0], [0], [False]
+        self.parent, self.depth, self.kind, self.purpose = [0], [0], [0], [_UNNAMED]
         self.text, self.link_chars = [""], [0]
+        self.pieces: dict[int, list[tuple[int, str]]] = {}
         self.roots = []
         for html in pages:
             self.roots.append(self._add(0, KIND_NAMES.index("page")))
             self._parse(html, self.roots[-1])
 
-    def _add(self, parent: int, kind: int, hint: int = 0, named: bool = False, text: str = "", links: int = 0) -> int:
+    def block_text(self, node: int, is_kept: Sequence[bool]) -> str:
+        """The text of a block with those of its phrases that are kept."""
+        if node not in self.pieces:
+            return self.text[node]
+        return _normalized(text for owner, text in self.pieces[node] if owner == node or is_kept[owner])
+
+    def _add(self, parent: int, kind: int, purpose: Purpose = _UNNAMED, text: str = "", links: int = 0) -> int:
         self.parent.append(parent)
         self.depth.append(self.depth[parent] + 1)
         self.kind.append(kind)
-        self.hint.append(hint)
-        self.named_content.append(named)
+        self.purpose.append(purpose)
         self.text.append(text)
         self.link_chars.append(min(links, len(text)))
         return len(self.parent) - 1
 
     def _parse(self, html: str, root: int) -> None:
         stack, n_open, block, in_link = [("", root)], Counter(), _Block(), False
-        parts = _MARKUP.split(html.removeprefix("\ufeff"))
-        block.write(parts[0], in_link)
-        for closes, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-            tag = (tag or "").lower()
-            if tag in _KIND_OF or "-" in tag:
+        tokens = list(_visible_tokens(html.removeprefix("\ufeff")))
+        custom_blocks = _custom_blocks(tokens)
+        for at, (closes, tag, attributes, text) in enumerate(tokens):
+            if tag in _KIND_OF or at in custom_blocks:
                 block = self._finish(block, stack[-1][1])
                 if closes:
                     tag = stack[-1][0] if {tag, stack[-1][0]} <= HEADINGS else tag
@@ -105,69 +136,124 @@ class Forest:
                     while (last := stack[-1][0]) == "p" or last in HEADINGS or last in IMPLIED_ENDS.get(tag, ()):
                         n_open[stack.pop()[0]] -= 1
                     kind = _KIND_OF.get(tag, _KIND_OF["div"])
-                    stack.append((tag, self._add(stack[-1][1], kind, *_purpose(tag, attributes))))
+                    stack.append((tag, self._add(stack[-1][1], kind, _purpose(tag, attributes))))
                     n_open[tag] += 1
             elif tag == "hr" or tag == "br" and block.after_break:
                 block = self._finish(block, stack[-1][1])
             elif tag:
-                block.note_inline(tag, bool(closes), attributes)
+                block.note_inline(tag, closes, attributes)
                 in_link = not closes if tag == "a" else in_link
             if text:
                 block.write(text, in_link)
         self._finish(block, stack[-1][1])
 
     def _finish(self, block: "_Block", parent: int) -> "_Block":
-        if block.parts and (text := b" ".join("".join(block.parts).encode().split()).decode()).strip():
-            hint = 0 if block.has_plain_text else block.hint
-            self._add(parent, KIND_NAMES.index("text"), hint, False, text, block.link_chars)
+        """A block that lies wholly in inline elements with hints takes the strongest."""
+        if not block.has_text:
+            return _Block()
+        phrases = [run for run in block.runs if run.purpose.hint and run.has_text]
+        purpose = _UNNAMED
+        if not any(run.has_text and not run.purpose.hint for run in block.runs):
+            phrases, purpose = [], max(run.purpose for run in phrases)
+        owners = dict.fromkeys(phrases)
+        own = [run for run in block.runs if run not in owners]
+        text, links = _normalized(part for run in own for part in run.parts), sum(run.link_chars for run in own)
+        node = self._add(parent, KIND_NAMES.index("text"), purpose, text, links)
+        for run in phrases:
+            kind = KIND_NAMES.index("phrase")
+            owners[run] = self._add(node, kind, run.purpose, _normalized(run.parts), run.link_chars)
+        if phrases:
+            self.pieces[node] = [(owners.get(run, node), "".join(run.parts)) for run in block.runs]
         return _Block()
 
 
+class _Run:
+    """Text within one inline element that has a hint, or between two such."""
+
+    def __init__(self, purpose: Purpose = _UNNAMED):
+        self.purpose, self.link_chars, self.has_text = purpose, 0, False
+        self.parts: list[str] = []
+
+
 class _Block:
-    """The text between two block boundaries. If all of it lies in inline elements with a hint, it takes that hint."""
+    """The text between two block boundaries."""
 
     def __init__(self):
-        self.parts: list[str] = []
-        self.link_chars = self.hint = self.nesting = 0
-        self.hinted_tag = ""
-        self.after_break = self.has_plain_text = False
+        self.runs, self.hinted_tag, self.nesting = [_Run()], "", 0
+        self.after_break = self.has_text = False
 
     def note_inline(self, tag: str, closes: bool, attributes: str) -> None:
         if tag == "br":
-            self.parts.append(" ")
+            self.runs[-1].parts.append(" ")
             self.after_break = True
         elif self.nesting:
             self.nesting += (tag == self.hinted_tag) * (-1 if closes else 1)
-        elif tag in PHRASES and not closes and not attributes.endswith("/") and (hint := _purpose(tag, attributes)[0]):
-            self.hinted_tag, self.hint, self.nesting = tag, hint, 1
+            if not self.nesting:
+                self.runs.append(_Run())
+        elif (tag in PHRASES or "-" in tag) and not closes and not attributes.endswith("/"):
+            if (purpose := _purpose(tag, attributes)).hint:
+                self.hinted_tag, self.nesting = tag, 1
+                self.runs.append(_Run(purpose))
 
     def write(self, markup: str, in_link: bool) -> None:
-        if self.nesting and self.hint == _HIDDEN:
+        if (run := self.runs[-1]).purpose.hint == _HIDDEN:
             return
-        self.parts.append(text := unescape(_ENDLESS_REFERENCE.sub("\ufffd", markup)))
+        run.parts.append(text := unescape(_ENDLESS_REFERENCE.sub("\ufffd", markup)))
         if text.strip():
-            self.after_break = False
-            self.has_plain_text |= not self.nesting
-            self.link_chars += in_link * len(text)
+            self.after_break, self.has_text, run.has_text = False, True, True
+            run.link_chars += in_link * len(text)
+
+
+def _normalized(parts: Iterable[str]) -> str:
+    return b" ".join("".join(parts).encode().split()).decode()
+
+
+def _visible_tokens(html: str) -> Iterator[tuple[bool, str, str, str]]:
+    """For each tag outside embedded markup: whether it closes, its name, its attributes and the text after it."""
+    parts, embedded, nesting = _MARKUP.split(html), "", 0
+    yield False, "", "", parts[0]
+    for closes, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        tag = (tag or "").lower()
+        if (tag == embedded if nesting else tag in _EMBEDDED and not closes) and not attributes.endswith("/"):
+            embedded, nesting = tag, nesting + (-1 if closes else 1)
+        if not nesting:
+            yield bool(closes), tag, attributes, text
+
+
+def _custom_blocks(tokens: Sequence[tuple[bool, str, str, str]]) -> set[int]:
+    """The places of the start and end tags of the custom elements that have a block between the two."""
+    found, starts, last_block = set(), defaultdict(list), -1
+    for at, (closes, tag, _, _) in enumerate(tokens):
+        if tag in _KIND_OF:
+            last_block = at
+        elif "-" in tag and not closes:
+            starts[tag].append(at)
+        elif "-" in tag and starts[tag] and (start := starts[tag].pop()) < last_block:
+            found |= {start, at}
+    return found
 
 
-def _purpose(tag: str, attributes: str) -> tuple[int, bool]:
-    """The element's strongest hint of being no content, and whether it is also named like content."""
-    if not attributes:
-        return 0, False
+def _purpose(tag: str, attributes: str) -> Purpose:
+    if not attributes and "-" not in tag:
+        return _UNNAMED
     # Of repeated attributes, the first counts.
     values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", "")):
-        return _HIDDEN, False
+        return Purpose(_HIDDEN)
     # An id of several words on a heading is usually made from the heading's own text.
     if tag in HEADINGS and len(_NAME_WORD.findall(values.get("id", ""))) > 1:
         del values["id"]
-    hint, is_named, is_body = 0, False, False
-    for name in " ".join(values.get(attribute, "") for attribute in NAMING_ATTRIBUTES).split():
+    names = [(attribute, name) for attribute in NAMING_ATTRIBUTES for name in values.get(attribute, "").split()]
+    hints, is_content, is_body = [], False, False
+    for attribute, name in names + [("tag", tag)] * ("-" in tag):
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if words and words[0] not in STATE_WORDS:
-            hint = max(hint, *(_HINT_OF.get(word, 0) for word in words))
-            is_named |= not CONTENT_WORDS.isdisjoint(words)
+            doubt = 2 if attribute == "id" else 1
+            hints += [(_HINT_OF[word], doubt * (word in EVERYDAY_WORDS)) for word in words if word in _HINT_OF]
+            is_content |= not CONTENT_WORDS.isdisjoint(words)
             is_body |= len(words) > 1 and CONTENT_WORDS.issuperset(words)
+    hint = max((hint for hint, _ in hints), default=0)
     # A name as plain as `article-body` outweighs the weaker hints beside it, such as `paywall`.
-    return 0 if is_body and hint < _ADVERT else hint, is_named
+    if not hint or is_body and hint < _ADVERT:
+        return Purpose(0, 0, is_content, bool(names))
+    return Purpose(hint, min(doubt for _, doubt in hints), is_content, True)

@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.splits import uniform_draw
 from tabulark.llm.batches import by_slices
-from tabulark.llm.dom import Forest
+from tabulark.llm.dom import HINT_NAMES, Forest
 from tabulark.llm.node_features import N_FEATURES, VALUES_PER_FEATURE, Layout
 from tabulark.llm.page_layouts import made_up_pages
+from tabulark.llm.sampling import sample_texts
 from tabulark.llm.text import or_empty
-from tabulark.llm.tree_model import fit_weights, log_potentials, sum_product
+from tabulark.llm.tree_model import fit_weights, log_potentials, sum_product, tempered
 
 WRAPPER, CONTENT, BOILERPLATE = range(3)
 BLOCK_SEPARATOR = "\n\n"
@@ -48,13 +48,15 @@ class ContentModel:
 
         Character references are decoded, ASCII white space within a block becomes one space, and an empty line joins
         the blocks. Null, empty and contentless pages give the empty text; broken markup is read as far as it goes.
+        Pages of any length are read whole, and a block at exactly `min_probability` is dropped.
         Each row is treated on its own, so repeated rows, other columns and empty tables need no care.
         """
 
         def extract_slice(pages: pa.Array) -> pa.Array:
             forest = Forest(_decoded(pages))
             layout = Layout(forest)
-            pairs, _ = sum_product(layout.tree, log_potentials(self.weights, layout.features()))
+            features, say = layout.features()
+            pairs, _ = sum_product(layout.tree, tempered(log_potentials(self.weights, features), say)[0])
             return pa.array(_joined(forest, layout, pairs[:, CONTENT].sum(axis=0) > min_probability), pa.string())
 
         return by_slices(extract_slice, "string", or_empty(html))
@@ -72,13 +74,11 @@ def train_content_model(
     such a column, the pages that mark up their article beyond doubt label themselves and the others are left out.
     """
     label = F.col(text_column) if text_column else F.lit("")
-    labelled = pages.select(F.col(html_column).alias("html"), label.alias("text")).dropna()
-    fitting = labelled.where(F.octet_length("html") <= training.max_page_bytes)
-    draw = uniform_draw("html", seed=training.seed)
-    # The filter keeps every task from sending its own best pages; copies of a page count once.
-    drawn = fitting.where(draw < 4 * training.max_pages / max(fitting.count(), 1)).distinct()
-    sample = drawn.orderBy(draw, "text").limit(training.max_pages).toArrow()
-    htmls, texts = _decoded(sample["html"]), _decoded(sample["text"])
+    labelled = pages.select(F.col(html_column).alias("text"), label.alias("label")).dropna()
+    fitting = labelled.where(F.octet_length("text") <= training.max_page_bytes)
+    _, drawn = sample_texts(fitting, F.lit(""), training.max_pages, training.seed)
+    sample = drawn.groupBy("sample_no", "text").agg(F.min("label").alias("label")).toArrow().sort_by("sample_no")
+    htmls, texts = _decoded(sample["text"]), _decoded(sample["label"])
     if not text_column:
         layout = Layout(forest := Forest(htmls))
         texts = _joined(forest, layout, layout.plain_articles())
@@ -90,14 +90,26 @@ def fit_content_model(examples: Sequence[tuple[str, str]], training: ContentTrai
     """The model for pairs of HTML and main text. The article is the smallest subtree with all blocks of that text."""
     layout = Layout(forest := Forest(html for html, _ in examples))
     wanted = [set(), *(set(text.split(BLOCK_SEPARATOR)) - {""} for _, text in examples)]
-    is_wanted = np.array([text in wanted[page] for page, text in zip(layout.page, forest.text)])
+    is_wanted = _wanted_nodes(forest, layout, wanted)
     n_below = layout.tree.sum_below(is_wanted)
     holds_all = (n_below == np.bincount(layout.page, is_wanted)[layout.page]) & (n_below > 0)
     states = np.where(n_below > 0, CONTENT, BOILERPLATE)
     states[layout.tree.parent[holds_all & ~layout.is_a("text", "paragraph", "title")]] = WRAPPER
     states[0] = WRAPPER
     n_values = N_FEATURES * VALUES_PER_FEATURE
-    return ContentModel(fit_weights(layout.tree, layout.features(), states, n_values, training.penalty, training.steps))
+    weights = fit_weights(layout.tree, *layout.features(), states, n_values, training.penalty, training.steps)
+    return ContentModel(weights)
+
+
+def _wanted_nodes(forest: Forest, layout: Layout, wanted: Sequence[set[str]]) -> np.ndarray:
+    """The texts that are among their page's wanted blocks. Phrases are left out from the strongest hint down."""
+    is_wanted = np.array([text in wanted[page] for page, text in zip(layout.page, forest.text)]) & layout.is_a("text")
+    for strongest in range(len(HINT_NAMES)):
+        is_kept = layout.hint <= strongest
+        for node, pieces in forest.pieces.items():
+            if forest.block_text(node, is_kept) in wanted[layout.page[node]]:
+                is_wanted[[owner for owner, _ in pieces if is_kept[owner]]] = True
+    return is_wanted
 
 
 def _decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:
@@ -106,6 +118,6 @@ def _decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:
 
 def _joined(forest: Forest, layout: Layout, chosen: np.ndarray) -> list[str]:
     blocks: list[list[str]] = [[] for _ in forest.roots]
-    for node in np.flatnonzero(chosen & (layout.own_chars > 0)).tolist():
-        blocks[layout.page[node] - 1].append(forest.text[node])
+    for node in np.flatnonzero(chosen & layout.is_a("text")).tolist():
+        blocks[layout.page[node] - 1].append(forest.block_text(node, chosen))
     return [BLOCK_SEPARATOR.join(own) for own in blocks]

@@ -5,14 +5,13 @@ import numpy as np
 from tabulark.llm.dom import HINT_NAMES, KIND_NAMES, Forest
 from tabulark.llm.tree_model import Tree
 
-VALUES_PER_FEATURE = 256
-N_FEATURES = 10
+VALUES_PER_FEATURE = 512
+N_FEATURES = 13
 LINK_SHARES = (0.01, 0.3, 0.6, 0.9)
 PAGE_SHARES = (0.02, 0.1, 0.3, 0.6, 0.9)
 LENGTHS = (1, 12, 30, 80, 200, 600)
 
 _IS_ANCHOR = 1
-_FLAGGED, _BELOW_FLAGGED = VALUES_PER_FEATURE - 2, VALUES_PER_FEATURE - 1
 
 
 class Layout:
@@ -20,8 +19,8 @@ class Layout:
 
     def __init__(self, forest: Forest):
         self.tree = Tree(np.array(forest.parent), np.array(forest.depth))
-        self.kind, self.hint = np.array(forest.kind), np.array(forest.hint)
-        self.named = np.array(forest.named_content)
+        self.kind = np.array(forest.kind)
+        self.hint, self.doubt, self.named, self.has_name = map(np.array, zip(*forest.purpose))
         self.page = np.searchsorted(forest.roots, np.arange(len(self.kind)), side="right")
         self.own_chars = np.fromiter(map(len, forest.text), np.int64)
         self.own_prose = self.own_chars - np.array(forest.link_chars)
@@ -32,8 +31,12 @@ class Layout:
         """True for the nodes of these kinds."""
         return np.isin(self.kind, [KIND_NAMES.index(kind) for kind in kinds])
 
-    def features(self) -> np.ndarray:
-        """For each node and feature, the row of the model's weights that its value selects."""
+    def features(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each node and feature, the row of the model's weights that its value selects, and each node's say.
+
+        The nodes below one whose markup speaks against it share one say. Otherwise enough comments would outvote any
+        name that marks them as such.
+        """
         parent, is_text = self.tree.parent, self.is_a("text")
         declared = self.is_a("article", "main") | self.named & (self.hint == 0)
         in_declared = self.tree.sum_above(declared) > 0
@@ -45,26 +48,33 @@ class Layout:
 
         links = np.digitize(1 - self.prose / np.maximum(self.chars, 1), LINK_SHARES)
         length = np.digitize(self.chars, LENGTHS)
-        is_compound = self.is_a("box", "item", "article") & (self.size > 3)
-        alike = np.minimum(np.bincount(parent, is_compound)[parent] * is_compound, 3).astype(np.int64)
+        is_compound = self.is_a("box", "section", "item", "article") & (self.size > 3)
+        n_compounds = np.minimum(np.bincount(parent, is_compound, len(parent)), 3).astype(np.int64)
         in_article = self.tree.sum_above(self.is_a("article")) > 0
         beside_article = ~in_article & (np.bincount(self.page, in_article & (to_titled == _IS_ANCHOR))[self.page] > 0)
-        context = np.select([in_flagged, beside_article], [3, 2], in_declared)
+        is_headed = (self.size > 1) & np.roll(self.is_a("heading"), -1)
+        has_widgets = self.tree.sum_below(flagged) > flagged
+        suspicion = np.where(flagged, 1 + self.doubt, 0)
         values = [
-            self.kind * 4 + context,
-            (self.hint * 2 + self.named) * 4 + flagged * 2 + (self.titles > 0),
+            self.kind * 4 + np.where(beside_article, 2, in_declared),
+            ((self.hint * 2 + self.named) * 2 + self.has_name) * 4 + flagged * 2 + (self.titles > 0),
             self.kind * 16 + self.kind[parent],
             self.kind * 8 + length,
             self.kind * 8 + links,
             np.digitize(page_share, PAGE_SHARES) * 8 + (self.titles > 0) * 4 + is_text * 2 + (self.size > 2),
-            np.where(flagged, _FLAGGED, (to_densest * 10 + to_titled) * 2 + in_declared),
-            np.where(flagged, _FLAGGED, self.kind * 10 + to_densest),
-            np.where(flagged, _FLAGGED, self.kind * 10 + to_titled),
-            (alike * 10 + to_titled) * 2 + (self.titles > 0),
+            (to_densest * 10 + to_titled) * 2 + in_declared,
+            self.kind * 10 + to_densest,
+            self.kind * 10 + to_titled,
+            (n_compounds[parent] * is_compound * 10 + to_titled) * 2 + (self.titles > 0),
+            (self.hint * 16 + self.kind) * 2 + (self.doubt > 0),
+            (((suspicion * 2 + is_headed) * 2 + has_widgets) * 2 + (n_compounds > 1)) * 8 + links,
+            (suspicion * 10 + to_titled) * 4 + in_declared * 2 + is_headed,
         ]
-        # Evidence adds up over a subtree. Seen as prose, enough comments would outvote the markup that names them.
-        seen = np.where(in_flagged[parent, None], _BELOW_FLAGGED, np.column_stack(values))
-        return seen + np.arange(N_FEATURES) * VALUES_PER_FEATURE
+        # Under a telling name, every value has weights of its own.
+        seen = np.column_stack(values) + in_flagged[:, None] * (VALUES_PER_FEATURE // 2)
+        outermost = flagged & ~in_flagged[parent]
+        say = 1 / np.maximum(self.tree.sum_above(self.size * outermost)[parent] - 1, 1)
+        return seen + np.arange(N_FEATURES) * VALUES_PER_FEATURE, say
 
     def plain_articles(self) -> np.ndarray:
         """True within each `article` that is its page's only one, has the title and holds nothing but prose."""

@@ -1,10 +1,14 @@
 """Made-up labelled pages in the common layouts of the web, which teach the content model before any real page does.
 
-A page uses semantic elements, telling class names or neither. Its words are filler, as the model reads no words.
+A page uses semantic elements, telling class names, meaningless ones or none. Parts of its article may have misleading
+names. Its words are filler, as the model reads no words.
 """
 
+from collections.abc import Sequence
 from random import Random
 
+from tabulark.llm.dom import EVERYDAY_WORDS
+
 # For each part of a page: the element and the class names that usually stand for it.
 PARTS = {
     "menu": ("nav", "menu navbar main-nav breadcrumbs"),
@@ -15,7 +19,7 @@ PARTS = {
     "notice": ("div", "cookie-notice alert banner consent"),
     "advert": ("div", "ad ads promo sponsored-content"),
     "form": ("form", "newsletter search subscribe"),
-    "comments": ("section", "comments discussion post-comments"),
+    "comments": ("section", "comments discussion post-comments responses"),
     "comment": ("article", "comment reply comment-body"),
     "main": ("main", "main content page-content"),
     "article": ("article", "article post story entry-content"),
@@ -85,22 +89,34 @@ class _Page:
         tag, classes = PARTS[name]
         style = self.random.choice(["semantic", "named", "bare"]) if self.style == "mixed" else self.style
         if style == "bare" and not telling:
-            return f"<div>{inner}</div>"
+            return f"<div{self.meaningless_name()}>{inner}</div>"
         tag = tag if style == "semantic" else "div"
         needs_name = tag == "div" or tag == "section" and telling or self.chance(0.4)
-        return f'<{tag} class="{self.random.choice(classes.split()) if needs_name else ""}">{inner}</{tag}>'
+        attribute = "id" if self.chance(0.3) else "class"
+        return f'<{tag} {attribute}="{self.random.choice(classes.split()) if needs_name else ""}">{inner}</{tag}>'
+
+    def meaningless_name(self) -> str:
+        return f' class="x{self.random.randrange(1000)}"' if self.chance(0.4) else ""
+
+    def misleading_name(self, attribute: str, words: Sequence[str], probability: float) -> str:
+        return f' {attribute}="{self.random.choice(words)}"' if self.chance(probability) else ""
 
     def article(self) -> str:
         title = self.sometimes(0.85, self.title)
         if title and self.style != "bare" and self.chance(0.2):
             title = f'<header class="post-header">{title}<p class="byline">{self.filler(2, 6)}</p></header>'
         body = self.blocks()
-        if self.chance(0.15):
-            body += self.several(1, 3, lambda: f"<section><h2>{self.kept(1, 8)}</h2>{self.blocks()}</section>")
+        if self.chance(0.2):
+            body += self.several(1, 3, self.section)
         body = self.part("body", body) if self.chance(0.3) else body
         extras = self.sometimes(0.15, self.share, lambda: self.comments(True), lambda: self.footer(True))
         return title + body + extras
 
+    def section(self) -> str:
+        tag, name = "section" if self.chance(0.8) else "div", self.misleading_name("id", EVERYDAY_WORDS, 0.5)
+        heading = f"<h2>{self.kept(1, 8)}</h2>" if tag == "div" or self.chance(0.6) else ""
+        return f"<{tag}{name}>{heading}{self.blocks() if self.chance(0.4) else self.paragraph()}</{tag}>"
+
     def title(self) -> str:
         tag = "h1" if self.chance(0.8) else "h2"
         return f"<{tag}>{self.kept(1, 14)}</{tag}>"
@@ -116,20 +132,36 @@ class _Page:
 
     def paragraph(self, tag: str = "p") -> str:
         text = self.kept(*((1, 12) if self.chance(0.2) else (15, 200)))
+        if self.chance(0.08):
+            return f"<{tag}>{self.with_phrase(text)}</{tag}>"
         linked = int(len(text) * self.random.random() ** 2 * 0.7) if self.chance(0.25) else 0
         return f'<{tag}><a href="/">{text[:linked]}</a>{text[linked:]}</{tag}>'
 
-    def structured(self) -> str:
-        def cells(tag: str, high: int) -> str:
-            return self.several(2, 4, lambda: f"<{tag}>{self.kept(1, high)}</{tag}>")
+    def with_phrase(self, text: str) -> str:
+        """The text with an advert put into it, or with a part of its own under a name that means something else."""
+        cut = self.random.randrange(1, len(text))
+        if self.chance(0.5):
+            name = self.random.choice(PARTS["advert"][1].split())
+            advert = self.link(12) if self.chance(0.3) else self.filler(1, 30)
+            return f'{text[:cut]}<span class="{name}">{advert}</span>{text[cut:]}'
+        name = self.random.choice("brand comment menu meta related alert".split())
+        return f'{text[:cut]}<span class="{name}">{text[cut : cut + 40]}</span>{text[cut + 40 :]}'
+
+    def table(self) -> str:
+        def row(tag: str, high: int, name: str = "") -> str:
+            return f"<tr{name}>" + self.several(1, 3, lambda: f"<{tag}>{self.kept(1, high)}</{tag}>") + "</tr>"
 
+        heading = row(self.random.choice(["th", "td"]), 4, self.misleading_name("class", ["header"], 0.4))
+        return f"<table>{heading}{row('td', 10, self.misleading_name('class', ['footer'], 0.15))}</table>"
+
+    def structured(self) -> str:
         makers = [
-            lambda: f"<h2>{self.kept(1, 10)}</h2>",
-            lambda: f"<ul>{cells('li', 30)}</ul>",
-            lambda: f"<table><tr>{cells('td', 4)}</tr><tr>{cells('td', 10)}</tr></table>",
+            lambda: f"<h2{self.misleading_name('id', EVERYDAY_WORDS, 0.3)}>{self.kept(1, 10)}</h2>",
+            lambda: "<ul>" + self.several(2, 4, lambda: f"<li>{self.kept(1, 30)}</li>") + "</ul>",
+            self.table,
             lambda: f"<blockquote>{self.paragraph()}</blockquote>",
             lambda: f"<figure><img><figcaption>{self.kept(2, 20)}</figcaption></figure>",
-            lambda: f"<div>{self.several(1, 3, self.paragraph)}</div>",
+            lambda: f"<div{self.meaningless_name()}>{self.several(1, 3, self.paragraph)}</div>",
             lambda: f"{self.kept(5, 100)}<hr>",
         ]
         return self.random.choice(makers)()

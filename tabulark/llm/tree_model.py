@@ -39,6 +39,17 @@ def log_potentials(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return sum(weights.take(column, axis=2) for column in features.T)
 
 
+def tempered(potentials: np.ndarray, say: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Potentials by which each node chooses its own state as before, but has only the share `say` in its parent's.
+
+    Also gives the chances of a node's states, given its parent's, by its own potentials alone.
+    """
+    peak = potentials.max(axis=1, keepdims=True)
+    odds = np.exp(potentials - peak)
+    total = odds.sum(axis=1, keepdims=True)
+    return potentials - (1 - say) * (peak + np.log(total)), odds / total
+
+
 def sum_product(tree: Tree, potentials: np.ndarray) -> tuple[np.ndarray, float]:
     """The marginals by (parent's state, own state, node), and the logarithm of the normalising constant."""
     from_below = np.zeros(potentials.shape[1:])
@@ -59,7 +70,7 @@ def sum_product(tree: Tree, potentials: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def fit_weights(
-    tree: Tree, features: np.ndarray, states: np.ndarray, n_values: int, penalty: float, steps: int
+    tree: Tree, features: np.ndarray, say: np.ndarray, states: np.ndarray, n_values: int, penalty: float, steps: int
 ) -> np.ndarray:
     """The weights with the highest penalised likelihood of the given states.
 
@@ -74,11 +85,13 @@ def fit_weights(
         return parts[:-1] + parts[-1]
 
     def penalized_loss(parts: np.ndarray) -> tuple[float, np.ndarray]:
-        potentials = log_potentials(combined(parts), patterns).take(pattern_of, axis=2)
+        potentials, chances = tempered(log_potentials(combined(parts), patterns).take(pattern_of, axis=2), say)
         expected, log_normalizer = sum_product(tree, potentials)
+        excess = expected - observed
+        excess -= (1 - say) * chances * excess.sum(axis=1, keepdims=True)
         gradient = penalty * parts
         for above, own in np.ndindex(N_STATES, N_STATES):
-            surplus = np.bincount(pattern_of, expected[above, own] - observed[above, own])
+            surplus = np.bincount(pattern_of, excess[above, own])
             gradient[[above, -1], own] += np.bincount(patterns.ravel(), surplus.repeat(patterns.shape[1]), n_values)
         return log_normalizer - (potentials * observed)[:, :, 1:].sum() + penalty / 2 * (parts**2).sum(), gradient
 
