@@ -16,7 +16,7 @@ from tabulark.llm.main_text import ContentTraining, train_content_model
 from tabulark.llm.packing import pack
 from tabulark.llm.pieces import cut_into_pieces
 from tabulark.llm.quality import QualityThresholds, QualityTraining, train_quality_model
-from tabulark.llm.segmentation import count_words
+from tabulark.llm.segmentation import common_words, count_words
 from tabulark.llm.sharding import assign_shards
 from tabulark.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicates
 from tabulark.llm.storage import read_table, stored, vocabulary_path
@@ -139,11 +139,18 @@ def token_round_trips(spark: SparkSession, data_dir: str, ranks: str = "byte_bpe
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by the rules or else by its words. The pages' titles supply the vocabulary."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, examples_path: str | None = None, ranks: str = "byte_bpe_50k.tiktoken"
+) -> DataFrame:
+    """Allow or block every page's URL, by the rules or else by its words.
+
+    The pages' texts and the tokens in `ranks` supply the vocabulary. `examples_path` is a Parquet table of `url` and
+    `blocked` to learn from; without one, a few seed words give weak labels.
+    """
     pages = read_table(spark, data_dir, "pages")
-    title = F.regexp_extract("html", r"(?i)<title[^<>]*>([^<]*)", 1)
-    return judge_urls(pages, count_words(pages, title), URL_RULES)
+    counts = count_words(spread(pages.select("html")), F.regexp_replace("html", "<[^<>]*+>", " "))
+    examples = spark.read.parquet(examples_path) if examples_path else None
+    return judge_urls(pages, counts, URL_RULES, examples, common_words(vocabulary_path(ranks)))
 
 
 def repaired_conversations(

@@ -1,14 +1,22 @@
 """Splitting run-together names, such as `bestpokerroom`, into their likeliest words under a unigram model."""
 
+import base64
 import math
+from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulark.llm.batches import offsets_of
+from tabulark.llm.storage import task_count
 from tabulark.operators.joins import skewed_join
 
 MAX_WORD_LETTERS = 24
 UNKNOWN_LETTER_COST = math.log(26)
+# About this many of the first tokens are mere beginnings of words, whose frequency must not stand out.
+EARLY_FRAGMENTS = 100
 
 
 def letter_runs(text: Column | str) -> Column:
@@ -22,6 +30,21 @@ def count_words(texts: DataFrame, column: Column | str) -> DataFrame:
     return words.where(F.length("word") <= MAX_WORD_LETTERS).groupBy("word").count()
 
 
+def common_words(ranks_path: Path) -> dict[str, float]:
+    """The words among the tokens of a BPE ranks file, with shares that add up to 1.
+
+    Tokens are merged in order of frequency, so by Zipf's law a word's share is inverse to its place among them.
+    """
+    lines = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
+    tokens = sorted((int(rank), base64.b64decode(token)) for token, rank in lines)
+    words = [token[1:].decode().lower() for _, token in tokens if token.startswith(b" ") and token[1:].isalpha()]
+    weights: Counter[str] = Counter()
+    for place, word in enumerate(words, EARLY_FRAGMENTS):
+        weights[word] += 1 / place
+    total = weights.total()
+    return {word: weight / total for word, weight in weights.items()}
+
+
 def segment(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each distinct non-empty `name` with its `words`, the split with the highest product of word probabilities.
 
@@ -40,11 +63,15 @@ def segment(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     edge = F.struct("start", "stop", "cost")
     lattices = skewed_join(substrings, costs, "word").groupBy("digest").agg(F.collect_list(edge).alias("edges"))
 
-    @F.udf("array<string>", useArrow=True)
-    def best_split(name: str, edges: list | None) -> list[str]:
-        return viterbi(name, [(e["start"], e["stop"], e["cost"]) for e in ([] if edges is None else edges)], log_total)
+    @F.arrow_udf("array<string>")
+    def best_splits(spellings: pa.Array, edges: pa.Array) -> pa.Array:
+        known = list(zip(*(field.to_numpy().tolist() for field in edges.flatten().flatten())))
+        cuts = offsets_of(edges.value_lengths().fill_null(0).to_numpy())
+        splits = [viterbi(name, known[a:b], log_total) for name, a, b in zip(spellings.to_pylist(), cuts, cuts[1:])]
+        return pa.array(splits, pa.list_(pa.string()))
 
-    return distinct.join(lattices, "digest", "left").select("name", best_split("name", "edges").alias("words"))
+    with_edges = distinct.repartition(task_count(names), "digest").join(lattices, "digest", "left")
+    return with_edges.select("name", best_splits("name", "edges").alias("words"))
 
 
 def viterbi(name: str, known: list[tuple[int, int, float]], unknown_word_cost: float) -> list[str]:

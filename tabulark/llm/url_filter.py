@@ -1,7 +1,7 @@
 """URL filtering: explicit rules first, and for all other URLs naive Bayes on the words of host and path."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,19 +15,15 @@ from tabulark.runtime import local_frame
 
 ALLOW, BLOCK = "allow", "block"
 SMOOTHING = 1.0
-LISTED_WORD_SHARE = 1e-3
+# A seed word that the common words lack is taken to be as frequent as the rarer of them.
+SEED_WORD_SHARE = 1e-5
+MIN_VOCABULARY_COUNT = 10**7
 
-# Words that give away gambling, pill, loan, piracy and adult sites when they stand in a host name.
-SPAM_WORDS = tuple(
-    "bets betting casino casinos escorts gambling jackpot keygen payday pills poker porn roulette slots viagra warez "
+# Words that mark a host as a likely gambling, pill, loan, piracy or adult site when no URL is labelled.
+SEED_WORDS = tuple(
+    "bets betting casino casinos escorts gambling jackpot keygen payday pills poker porn roulette viagra warez "
     "xxx".split()
 )
-# Everyday words of host names, which a corpus in another language would not supply to the segmenter.
-SITE_WORDS = tuple(
-    "app best blog book books buy cheap city club com daily deals docs edu example fast forum free games gov guide "
-    "health home hot info life live mail market media money my net news now online org play room shop site sport store "
-    "tech the top travel video web wiki win world www".split()
-)
 
 
 class Rule(NamedTuple):
@@ -43,26 +39,30 @@ def judge_urls(
     word_counts: DataFrame,
     rules: Sequence[Rule] = (),
     examples: DataFrame | None = None,
-    spam_words: Sequence[str] = SPAM_WORDS,
+    common_words: Mapping[str, float] | None = None,
+    seed_words: Sequence[str] = SEED_WORDS,
     id_column: str = "page_id",
     url_column: str = "url",
 ) -> DataFrame:
     """One row per row of `pages`: its id, `host`, `path`, `rule`, `verdict` and the classifier's `block_probability`.
 
     The longest fitting rule decides. Without one, a URL is blocked if that is the likelier class for the words of its
-    host and path, as split with `word_counts` (see `segmentation.count_words`). The classifier counts words over all
-    `examples` (`url`, `blocked`). Without examples it teaches itself on all of `pages`, taking for blocked the hosts
-    that hold one of `spam_words`, and so learns which other words go with them.
+    host and path. They are split by the corpus's own `word_counts` and, with equal weight, the shares of `common_words`
+    (see `segmentation` for both). The classifier counts words over all `examples` (`url`, `blocked`). Without examples,
+    the hosts among `pages` that hold one of `seed_words` are weak labels, from which it learns the words that go with
+    them.
 
     A URL that is null or lacks `://` has an empty host and path and, like any URL without a known word, gets the more
-    common class; a tie allows. Null ids and repeated rows pass through, and further columns are ignored.
+    common class; a tie allows. URLs of any length are read whole. Null ids and repeated rows pass through, an empty
+    table gives no rows, and further columns are ignored.
     """
     urls = stored(_parts(pages, url_column, F.col(id_column).alias("id")), "url-parts")
     taught = urls if examples is None else _parts(examples, "url", F.col("blocked").cast("boolean")).dropna()
     everything = urls if examples is None else urls.unionByName(taught, allowMissingColumns=True)
-    tokens = stored(_tokens(everything, _with_listed_words(word_counts, [*spam_words, *SITE_WORDS])), "url-words")
+    shares = dict.fromkeys(seed_words, SEED_WORD_SHARE) | dict(common_words or {})
+    tokens = stored(_tokens(everything, _with_common_words(word_counts, shares)), "url-words")
     if examples is None:
-        is_spam = F.col("in_host") & F.col("word").isin(list(spam_words))
+        is_spam = F.col("in_host") & F.col("word").isin(list(seed_words))
         taught = tokens.groupBy("address").agg(F.bool_or(is_spam).alias("blocked"))
     prior, weights = _naive_bayes(tokens, stored(taught.select("address", "blocked").distinct(), "url-labels"))
 
@@ -92,11 +92,12 @@ def _longest_fit(rules: Sequence[Rule]) -> Column:
     return fit
 
 
-def _with_listed_words(word_counts: DataFrame, words: Sequence[str]) -> DataFrame:
+def _with_common_words(word_counts: DataFrame, shares: Mapping[str, float]) -> DataFrame:
     counts = stored(word_counts.select("word", "count"), "word-counts")
-    extra = math.ceil(LISTED_WORD_SHARE * (counts.agg(F.sum("count")).first()[0] or 1))
-    listed = local_frame(counts.sparkSession, ((word, extra) for word in words), "word string, count bigint")
-    return counts.union(listed).groupBy("word").agg(F.sum("count").alias("count"))
+    total = max(counts.agg(F.sum("count")).first()[0] or 0, MIN_VOCABULARY_COUNT)
+    scaled = ((word, math.ceil(share * total)) for word, share in shares.items())
+    common = local_frame(counts.sparkSession, scaled, "word string, count bigint")
+    return counts.union(common).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _tokens(urls: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+"""All hosts here are made up for the tests."""
+
 import math
 from collections import Counter
 
@@ -30,6 +32,9 @@ URLS = {
     "": ("", "", None, "allow"),
     None: ("", "", None, "allow"),
 }
+HARMLESS_HOSTS = [
+    a + b for a in "garden river school bird city oil time".split() for b in "news club museum library report".split()
+]
 
 
 def vocabulary(spark, text: str):
@@ -45,6 +50,27 @@ def test_the_job_applies_the_rules_and_blocks_only_spam_beyond_them(spark, data_
         assert (probability > 0.5) == any(word in host for word in ("casino", "bets", "pills", "xxx"))
 
 
+def blocked_hosts(spark, folder, hosts: list[str], **options) -> set[str]:
+    table = pages(spark, [(n, f"http://{host}.org/", "<p>Some text</p>") for n, host in enumerate(hosts)])
+    table.write.parquet(f"{folder}/pages.parquet")
+    blocked = url_verdicts(spark, str(folder), **options).where("verdict = 'block'")
+    return {host.removesuffix(".org") for (host,) in rows(blocked, "host")}
+
+
+def test_weak_labels_reach_hosts_without_a_seed_word_and_spare_those_that_only_spell_one(spark, tmp_path):
+    seeded = [a + b for a in ("casino", "poker", "jackpot") for b in ("blackjack", "bonus", "spins", "wager")]
+    unseeded, innocent = ["blackjackbonus", "wagerspins"], ["alphabets", "oilspills", "timeslots"]
+    assert blocked_hosts(spark, tmp_path, [*seeded, *unseeded, *innocent, *HARMLESS_HOSTS]) == {*seeded, *unseeded}
+
+
+def test_labelled_urls_replace_the_seed_words(spark, tmp_path):
+    spam = [a + b for a in ("replica", "fake", "cracked") for b in ("watches", "passports", "software")]
+    labelled = [(f"http://{host}.org/", host in spam) for host in [*spam[1:-1], *HARMLESS_HOSTS[1:], "pokerhistory"]]
+    documents(spark, labelled, "url string, blocked boolean").write.parquet(examples := f"{tmp_path}/examples")
+    held_out = [spam[0], spam[-1], HARMLESS_HOSTS[0], "pokermuseum"]
+    assert blocked_hosts(spark, tmp_path, held_out, examples_path=examples) == {spam[0], spam[-1]}
+
+
 def test_odd_urls_repeated_rows_and_null_ids(spark):
     table = pages(spark, [(None, None, None), (0, next(iter(URLS)), None), *((n, u, None) for n, u in enumerate(URLS))])
     found = rows(judge_urls(table, vocabulary(spark, ""), URL_RULES), "page_id", "host", "path", "rule", "verdict")
