@@ -24,6 +24,7 @@ from tabulark.llm.urls import url_key
 from tabulark.llm.warc import COMPRESSION_LEVEL, GZIP, read_records
 from tabulark.operators.joins import skewed_join
 from tabulark.runtime import collect_bounded
+from tabulark.sources.files import qualified
 
 BLOCK_LINES = 1000
 PART_LINES = 2_000_000
@@ -36,6 +37,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
 
     Parts are ranges of whole lines, so a host or URL with very many captures simply spans several parts.
     """
+    folder = qualified(captures.sparkSession, folder)
     line = F.concat_ws(" ", url_key("url"), "record_id", "filename", "offset", "length").alias("line")
     n_parts = min(max(task_count(captures), math.ceil(captures.count() / PART_LINES)), MAX_PARTS)
 
@@ -70,6 +72,7 @@ def find_captures(prefixes: DataFrame, folder: str) -> DataFrame:
     null or absent finds nothing. The blocks of a broad prefix are read by many tasks.
     """
     spark = prefixes.sparkSession
+    folder = qualified(spark, folder)
     listed = collect_bounded(spark.read.schema(_PARTS).parquet(f"{folder}/index_parts"), MAX_PARTS, "index parts")
     parts = spark.sparkContext.broadcast(sorted((row.asDict() for row in listed), key=itemgetter("first")))
 

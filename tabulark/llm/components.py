@@ -1,10 +1,12 @@
 """Connected components of a graph that is a table of links."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.llm.storage import stored
+from tabulark.llm.storage import Succession
 from tabulark.operators.joins import skewed_join
 
 
@@ -15,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     step only takes minima and joins; the links of a node are never gathered.
     """
     downward = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = stored(downward.distinct(), "links")
+    steps = Succession()
+    edges = steps.advance(downward.distinct, "links")
     while not _only_stars(edges):
-        edges = stored(_small_star(_large_star(edges)), "links")
+        edges = steps.advance(partial(_small_star, _large_star(edges)), "links")
     return edges
 
 

@@ -32,7 +32,8 @@ def exact_duplicates(
 
     Of equal texts, the one with the `keep` id ("smallest" or "largest") stays; `ignore_case` folds A-Z first. A null
     text is empty. A repeated row counts each time and gets the same answer each time. A null id is kept only if its
-    group has no other id. Further columns of `docs` are ignored.
+    group has no other id. Texts of any length are compared whole, an empty table gives no rows, and further columns of
+    `docs` are ignored.
 
     Texts without a copy are hashed and never compared. The others are grouped by their bytes, first within each task,
     so a text with very many copies reaches its reducer only once per task.

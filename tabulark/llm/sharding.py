@@ -26,6 +26,7 @@ def assign_shards(
 
     Null is a source and an id like any other. Copies and repeated rows each get a slot of their own. With fewer rows
     than shards, some shards are empty. Further columns of `docs` are ignored. No task sorts a whole source or shard.
+    Equal fractions go by id and then by the carried columns. The length of a text has no say, and no text is shuffled.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

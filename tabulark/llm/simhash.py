@@ -59,6 +59,7 @@ def near_duplicates(
     smallest id that a document reaches through links, and the document with that id is kept. Texts that are null or
     without words share the fingerprint zero. A repeated row gets the same answer each time. A row with a null id
     links like any other, but is kept only if its component has no other id. Further columns of `docs` are ignored.
+    All shingles of a text count, however long it is, and a tied bit is 0. An empty table gives no rows.
 
     Equal fingerprints are merged before the search, so copies cost nothing there, however many they are.
     """

@@ -1,15 +1,21 @@
 """Where the corpus operators find their inputs and keep their intermediate tables."""
 
 import os
+from collections.abc import Callable
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulark.runtime import new_folder, parallelism
+from tabulark.sources.files import on_file_system
 from tabulark.sources.tables import write_table
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
+# The folders that `stored` has made for the step of a `Succession` that is under way, if there is one.
+_made: ContextVar[list[str]] = ContextVar("made")
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The file or folder `<table>.parquet` of `data_dir`."""
@@ -24,9 +30,32 @@ def stored(df: DataFrame, purpose: str, rows_per_group: int | None = None) -> Da
     """
     path = new_folder(df.sparkSession, purpose)
     write_table(df, path, rows_per_group)
+    _made.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Succession:
+    """Stored tables of which each replaces the one before, so that a loop or a pipeline leaves only its last."""
+
+    def __init__(self) -> None:
+        self._latest: list[str] = []
+
+    def advance(self, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+        """Store what `build` returns. Once that is complete, remove the table before it and all that `build` stored."""
+        made: list[str] = []
+        token = _made.set(made)
+        try:
+            table = stored(build(), purpose)
+        finally:
+            _made.reset(token)
+        obsolete, self._latest = self._latest + made[:-1], made[-1:]
+        _made.get([]).extend(self._latest)
+        for folder in obsolete:
+            system, path = on_file_system(table.sparkSession, folder)
+            system.delete(path, True)
+        return table
+
+
 def task_count(df: DataFrame) -> int:
     """Partitions for rows that are tiny but costly, which adaptive execution would wrongly merge by their bytes."""
     return max(parallelism(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

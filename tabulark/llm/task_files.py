@@ -1,4 +1,7 @@
-"""Byte-exact files that tasks write and read in ranges, on any shared file system that Arrow can reach."""
+"""Byte-exact files that tasks write and read in ranges, on any shared file system that Arrow can reach.
+
+Paths must come from `sources.files.qualified`. A task cannot tell on which file system Spark would look for a bare one.
+"""
 
 import posixpath
 import re
@@ -29,6 +32,8 @@ def open_for_ranges(path: str) -> pa.NativeFile:
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    if "://" not in path or path.startswith("file:"):
+    if not re.match("[a-z][a-z0-9+.-]*:/", path):
+        raise ValueError(f"{path} names no file system")
+    if path.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:(//)?", "", path)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))

@@ -19,6 +19,7 @@ from tabulark.llm.urls import without_blanks
 from tabulark.llm.wide_joins import wide_join
 from tabulark.operators.joins import skewed_join
 from tabulark.runtime import spread
+from tabulark.sources.files import qualified
 
 FILE_BYTES = 1 << 30
 MAX_RECORD_BYTES = 1 << 28
@@ -53,11 +54,13 @@ def write_archives(
     response and the others revisit it. A null html is empty and a null URL is `UNKNOWN_URL`; spaces and control
     characters in a URL are percent-encoded. A row with a null id is never the original of another id. Every row gets
     a record, and exact copies of a row get identical ones. Further columns are ignored, and no rows give no archive.
+    A page of any length is one record, and may take its file beyond `file_bytes`.
 
     Revisits are chosen on hashes, so most pages are written by the task that read them, without a shuffle. A task's
     files depend only on its rows, so a retry replaces them with the same bytes. The list of captures is also the table
     `captures` in the folder, which Spark commits only when all archives are complete.
     """
+    folder = qualified(pages.sparkSession, folder)
     payload = or_empty("html").cast("binary").alias("payload")
     url = without_blanks(F.coalesce("url", F.lit(UNKNOWN_URL))).alias("url")
     rows = spread(pages.select(F.col("page_id").cast("bigint"), url, payload))
@@ -95,6 +98,7 @@ def list_captures(spark: SparkSession, folder: str, max_record_bytes: int = MAX_
     Each file is streamed by one task. Its name must hold no blank, and each record must be a gzip member of its own, as
     is the custom. A file that is cut short, or has a record of more than `max_record_bytes`, is an error.
     """
+    folder = qualified(spark, folder)
 
     def scan(files: Iterator[dict]) -> Iterator[dict]:
         for file in files:
@@ -109,6 +113,7 @@ def list_captures(spark: SparkSession, folder: str, max_record_bytes: int = MAX_
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """The record at each (`filename`, `offset`, `length`), by range reads in file order. A revisit has no payload."""
+    folder = qualified(captures.sparkSession, folder)
 
     def read_ranges(ranges: Iterator[dict]) -> Iterator[dict]:
         for filename, same_file in groupby(ranges, itemgetter("filename")):

@@ -11,9 +11,11 @@ from pyspark.errors import PythonException
 from tabulark.llm import sql
 from tabulark.llm.capture_index import fetch_pages, find_captures, write_index
 from tabulark.llm.queries import archived_pages
+from tabulark.llm.task_files import open_for_ranges
 from tabulark.llm.urls import url_key
 from tabulark.llm.warc import list_captures, read_records, write_archives
 from tabulark.runtime import local_frame
+from tabulark.sources.files import qualified
 from tests.llm.support import pages, prose
 from tests.support import assert_matches_sql, rows
 
@@ -57,6 +59,25 @@ def test_the_job_matches_its_statement_with_revisits(spark, tmp_path):
     assert_matches_sql(archived_pages(spark, str(tmp_path)), sql.ARCHIVED_PAYLOADS, str(tmp_path))
 
 
+def test_the_job_equals_a_plain_version(spark, tmp_path):
+    table = ODD_PAGES[:5] + HOT_PAGES
+    pages(spark, table).write.parquet(f"{tmp_path}/pages.parquet")
+    payloads, expected = {page_id: (html or "").encode() for page_id, _, html in table}, []
+    for page_id, payload in payloads.items():
+        original = max(other for other in payloads if payloads[other] == payload)
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    assert rows(archived_pages(spark, str(tmp_path))) == expected
+
+
+def test_tasks_take_only_paths_that_name_their_file_system(spark, archive):
+    bare = str(next(Path(archive).glob("archives/*.warc.gz")))
+    assert qualified(spark, bare) == f"file:{bare}"
+    assert open_for_ranges(qualified(spark, bare)).size() > 0
+    with pytest.raises(ValueError, match="names no file system"):
+        open_for_ranges(bare)
+
+
 def test_every_payload_comes_back_exactly(spark, archive):
     written = [(page_id, (html or "").encode()) for page_id, _, html in ODD_PAGES + HOT_PAGES + OTHER_PAGES]
     expected = [(*row, base64.b32encode(hashlib.sha1(row[1]).digest()).decode()) for row in written]
