@@ -1,32 +1,41 @@
 """From raw documents to packed training sequences: language, quality, exact copies, near copies, packing.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. It returns the rows that it
-keeps with all their columns; only the last returns something else. Null texts are empty, repeated rows stay once after
-deduplication, and a stage without rows returns none.
+keeps with all their columns; only the last returns something else. Null texts are empty, long texts are read whole,
+repeated rows stay once after deduplication, and a stage without rows returns none.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabulark.llm.exact_dedup import drop_exact_duplicates
 from tabulark.llm.language_id import has_letter, train_language_model
 from tabulark.llm.quality import train_quality_model
 from tabulark.llm.queries import packing_plan
 from tabulark.llm.simhash import drop_near_duplicates
-from tabulark.llm.storage import read_table, stored
+from tabulark.llm.storage import Succession, read_table
 from tabulark.runtime import spread
 
 MIN_LANGUAGE_CERTAINTY = 0.6
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
     """Drop the documents without letters, and those whose bytes the network cannot assign to the languages of `lang`.
 
-    A text that quotes other known languages stays. If no document has a language, only the letters decide.
+    A text that quotes other known languages stays. With `languages`, the likeliest one must also be among those.
+    If no document has a language, only the letters decide.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(has_letter("text"))
-    return spread(docs).where(model.identify("text")["certainty"] >= MIN_LANGUAGE_CERTAINTY)
+    judged = spread(docs).select(F.struct("*").alias("row"), model.identify("text").alias("found"))
+    is_wanted = F.col("found.language").isin(list(model.languages if languages is None else languages))
+    return judged.where(is_wanted & (F.col("found.certainty") >= MIN_LANGUAGE_CERTAINTY)).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +69,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and read back for the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to `documents`. Each result is written to the shared folder and read back for the next stage.
+
+    A stage's tables are removed once the next result is complete, so a run leaves only its last.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Succession()
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = results.advance(partial(stage, spark, docs, sf_dir), name)
     return docs
