@@ -1,17 +1,15 @@
 """CSV with a header, in the RFC 4180 dialect: free text keeps its spaces, quotes, backslashes and line breaks."""
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.functions.columns import quoted
-from tabulark.sources.csv_records import PLACE, has_odd_quotes, place_columns, read_records
+from tabulark.functions.columns import quoted, sql_string
+from tabulark.sources.csv_records import FILE, NO_IN_FILE, PLACE, RECORD_NO, MalformedCsvError, read_records
 from tabulark.sources.schemas import MissingColumnsError
 
-LARGE_FILE_BYTES = 256 << 20
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -19,9 +17,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
 }
-# Spark reads "" as null whenever the null marker is empty. With a marker that no text holds, only bare fields are null.
-_UNUSED_NULL_MARKER = "\x00null\x00"
-_BYTE_ORDER_MARK = "\ufeff"
+# How the values of each inferred type are written. A column takes the first type that fits all of its values.
+_SPELLINGS = {
+    "bigint": r"[+-]?+\d++",
+    "double": r"[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+",
+    "boolean": r"(?i:true|false)",
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -35,19 +36,17 @@ def read_csv(
     columns: Mapping[str, str],
     aliases: Mapping[str, str] | None = None,
     all_or_none: Collection[str] = (),
-    large_file_bytes: int = LARGE_FILE_BYTES,
     with_place: bool = False,
 ) -> DataFrame:
     """Read CSV files with the declared `columns` (name to type); further columns are kept as text.
 
     Headings match in any order and whatever their case, spaces and punctuation, so `Weight (lb)` is `weight_lb`.
     `aliases` maps other headings to columns. A file with a different header, a value of the wrong type and a
-    missing column are errors, except that the columns `all_or_none` may be missing together. Files beyond
-    `large_file_bytes` are shared among tasks. `with_place` adds the columns `csv_records.PLACE`.
+    missing column are errors, except that the columns `all_or_none` may be missing together. `csv_records` states
+    the rules of the format, and `with_place` adds its `PLACE` columns.
     """
-    is_large = not spark.read.format("binaryFile").load(path).where(F.col("length") > large_file_bytes).isEmpty()
-    options = {**_DIALECT, "multiLine": not is_large, "nullValue": _UNUSED_NULL_MARKER}
-    headings = spark.read.options(**options).csv(path).columns
+    headings, rows = read_records(spark, path)
+    headings = [heading or f"column_{number}" for number, heading in enumerate(headings, 1)]
     known = {_letters(name): name for name in columns} | {_letters(old): new for old, new in (aliases or {}).items()}
     names = [known.get(_letters(heading)) or _snake_case(heading) for heading in headings]
     missing = [name for name in columns if name not in names]
@@ -55,23 +54,51 @@ def read_csv(
         raise MissingColumnsError(path, missing)
     if len(set(names)) < len(names):
         raise ValueError(f"{path} has several headings for one column: {', '.join(headings)}")
-    schema = ", ".join(f"{quoted(heading)} {columns.get(name, 'string')}" for heading, name in zip(headings, names))
-    if is_large and not spark.read.text(path).where(has_odd_quotes()).isEmpty():
-        rows = _parse(read_records(spark, path), headings, schema, options)
-    else:
-        lines = spark.read.options(**options, enforceSchema=False, mode="FAILFAST").csv(path, schema)
-        rows = lines.withColumns(place_columns())
-    return rows.toDF(*names, *PLACE).drop(*([] if with_place else PLACE))
-
-
-def _parse(records: DataFrame, headings: list[str], schema: str, options: Mapping[str, object]) -> DataFrame:
-    strict = {key: str(value) for key, value in options.items()} | {"mode": "FAILFAST", "multiLine": "true"}
-    as_text = ", ".join(f"{quoted(heading)} string" for heading in headings)
-    expected = F.struct(*(F.lit(heading).alias(heading) for heading in headings))
-    problem = F.raise_error(F.concat("_file", F.lit(" has another header than the first file")))
-    is_header = F.when(F.from_csv(F.ltrim("record", F.lit(_BYTE_ORDER_MARK)), as_text, strict) == expected, True)
-    body = records.where(F.when(F.col("_line") > 0, True).otherwise(~is_header.otherwise(problem)))
-    return body.select(F.inline(F.array(F.from_csv("record", schema, strict))), *PLACE)
+    typed = (_typed(field, name, columns.get(name, "string")) for field, name in zip(rows.columns, names))
+    return rows.selectExpr(*typed, *(PLACE if with_place else ()))
+
+
+def import_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Read CSV files under their own headings, behind a `record_no` that counts from 1 in file order.
+
+    Empty fields are null. A column that `types` does not name holds whole numbers, decimals or booleans if all of its
+    values are such, and otherwise text. A heading that is empty or taken gets the column's number as a suffix.
+    """
+    headings, rows = read_records(spark, path)
+    if not headings:
+        raise MalformedCsvError(f"{path} has no header")
+    names = ["record_no"]
+    for number, name in enumerate(headings, 1):
+        while not name or name.lower() in map(str.lower, names):
+            name = f"{name or 'column'}_{number}"
+        names.append(name)
+    fields, types = dict(zip(rows.columns, names[1:])), types or {}
+    if missing := [name for name in types if name not in fields.values()]:
+        raise MissingColumnsError(path, missing)
+    rows = rows.replace("", None, list(fields))
+    inferred = _infer_types(rows, [field for field, name in fields.items() if name not in types])
+    typed = (_typed(field, name, types.get(name) or inferred[field]) for field, name in fields.items())
+    return rows.selectExpr(f"{RECORD_NO} AS record_no", *typed)
+
+
+def _infer_types(rows: DataFrame, fields: Sequence[str]) -> dict[str, str]:
+    """One pass over all records. Whole numbers beyond 64 bits stay text, which keeps all their digits."""
+    choices = []
+    for field in fields:
+        fits = {kind: F.bool_and(F.col(field).rlike(rf"\A{spelling}\z")) for kind, spelling in _SPELLINGS.items()}
+        choice = F.when(fits["bigint"] & (F.count(F.col(field).try_cast("bigint")) < F.count(field)), "string")
+        for kind, is_fitting in fits.items():
+            choice = choice.when(is_fitting, kind)
+        choices.append(choice.otherwise("string").alias(field))
+    return rows.agg(*choices).first().asDict() if fields else {}
+
+
+def _typed(field: str, name: str, kind: str) -> str:
+    """The SQL of a text column as `kind`. It fails on a value of another type, whatever the session's settings."""
+    if kind == "string":
+        return f"{field} AS {quoted(name)}"
+    problem = f"concat('record ', {NO_IN_FILE}, ' of ', {FILE}, {sql_string(f' has no {kind} in {name}: ')}, {field})"
+    return f"if({field} != '', coalesce(try_cast({field} AS {kind}), raise_error({problem})), NULL) AS {quoted(name)}"
 
 
 def _letters(heading: str) -> str:

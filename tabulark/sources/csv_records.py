@@ -1,44 +1,218 @@
-"""The records of large CSV files whose quoted fields hold line breaks, found by many tasks at once.
+"""The records of CSV files of any size, read by a task per split and numbered in file order.
 
-Spark gives such a file to a single task, since a line break alone does not tell whether a record ends. But it does end
-exactly where an even number of quotes has gone before. So each split counts its quotes, the counts of the splits before
-it tell whether it starts inside a field, and the lines of each record are put together again.
+Spark gives a file whose fields may hold line breaks to a single task, since a split cannot know whether it starts
+inside a quoted field. Here a first pass reads each split under both assumptions and reports where either ends. A prefix
+scan over those reports gives every split its true state and the number of its first record. The second pass then parses
+each split where it lies. Only the record at each cut is shuffled, and the data are never copied.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.functions.arrow import arrow_schema
 from tabulark.runtime import checkpoint
+from tabulark.sources.csv_dialect import Lines, states_after
+
+# A record's file, and its number from 1 among all records and among those of its file. Headers do not count.
+PLACE = FILE, RECORD_NO, NO_IN_FILE = "_file", "_record_no", "_no_in_file"
+# The plan takes 25 bytes per split. At Spark's default split size, this many hold 128 TB.
+MAX_SPLITS = 1 << 20
+# Under a wrong assumption a whole split can look like one record, so longer pieces are read only once they are certain.
+MAX_GUESSED_BYTES = 1 << 16
+
+_SURVEY = (
+    "split_id bigint, file string, start bigint, starts_inside boolean, ends_inside boolean, n_records bigint, "
+    "head binary, tail binary"
+)
+
+
+class MalformedCsvError(ValueError):
+    """A file breaks the rules of the format."""
+
+
+class Records(NamedTuple):
+    """The `headings`, and `rows` with a text column for each, followed by the `PLACE` columns."""
+
+    headings: list[str]
+    rows: DataFrame
+
+
+def read_records(spark: SparkSession, path: str) -> Records:
+    """Read the files at `path` in order of their names. Each must start with the same header.
+
+    Records end with LF or CRLF, and empty lines between them are skipped. A field that is missing or has no character
+    is null, and `""` is the empty text. An unclosed quote fails at once, and surplus fields fail when they are read.
+    """
+    lines = _lines(spark, path)
+    survey = checkpoint(_survey(lines))
+    plan = _plan(survey)
+    if incomplete := plan.filter(pc.invert(plan["is_complete"])).select(["split_id", "starts_inside"]).to_pylist():
+        survey = checkpoint(_survey(lines, frozenset(tuple(row.values()) for row in incomplete)))
+    fragments = _fragments(survey, plan)
+
+    first_file = plan.filter(pc.field("n_records") > 0)["file"][:1].to_pylist()
+    pieces = fragments.where(F.col("file").isin(first_file) & (F.col("no_in_file") == 0)).toArrow()
+    headers = Lines(_joined(pieces)).fields().to_pylist()
+    parser = _Parser(headers[0] if headers else [])
+    rows = _inner_records(lines, plan, parser).union(_records_at_cuts(fragments, parser))
+    texts = (f"make_valid_utf8(string({name})) AS {name}" for name in rows.columns[: len(parser.header)])
+    return Records([(name or b"").decode(errors="replace") for name in parser.header], rows.selectExpr(*texts, *PLACE))
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    columns = "binary(value || '\n') line", "binary(_metadata.file_path) file", "_metadata.file_block_start start"
+    lines = spark.read.text(path, lineSep="\n").selectExpr(*columns, "monotonically_increasing_id() AS line_id")
+    # Every query would cut the files anew, by the cores that the cluster has just then. An RDD keeps its splits.
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, str, int], Iterator[bytes]]]:
+    """Each split's id, which is that of its first line, its file and its start, with its text in runs of lines."""
+
+    def runs() -> Iterator[tuple[tuple[int, str, int], bytes]]:
+        split = (0, "", 0)
+        for batch in filter(len, batches):
+            changes = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "start"))
+            cuts = [0, *np.flatnonzero(pc.or_(*changes)) + 1, len(batch)]
+            for first, text in zip(cuts, pc.binary_join(pa.ListArray.from_arrays(cuts, batch["line"]), b"")):
+                if (place := (batch["file"][first].as_py().decode(), batch["start"][first].as_py())) != split[1:]:
+                    split = batch["line_id"][first].as_py(), *place
+                yield split, text.as_py()
+
+    return ((split, map(itemgetter(1), own)) for split, own in groupby(runs(), itemgetter(0)))
+
+
+class _Reading:
+    """A split read from one state: the `head` up to its first record end, and the `tail` after its last one.
+
+    Either is None once it exceeds `max_bytes`.
+    """
+
+    def __init__(self, starts_inside: bool, max_bytes: float = math.inf):
+        self.is_inside, self.max_bytes, self.n_records = starts_inside, max_bytes, 0
+        self.head, self.tail = bytearray(), bytearray()
+
+    def advance(self, text: bytes) -> bytearray | None:
+        """Read on, and return the records between head and tail that this text completes."""
+        lines, inner, done = Lines(text, self.is_inside), None, 0
+        if len(ends := lines.record_ends()):
+            if not self.n_records:
+                self.head, self.tail, done = self._extended(text[: ends[0]]), bytearray(), ends[0]
+            inner, self.tail, done = self._extended(text[done : ends[-1]]), bytearray(), ends[-1]
+        self.tail, self.is_inside = self._extended(text[done:]), lines.ends_inside
+        self.n_records += len(ends)
+        return inner
+
+    def _extended(self, text: bytes) -> bytearray | None:
+        if self.tail is None or len(self.tail) + len(text) > self.max_bytes:
+            return None
+        self.tail += text
+        return self.tail
+
+
+def _survey(lines: DataFrame, certain: frozenset[tuple[int, bool]] = frozenset()) -> DataFrame:
+    """A row for each split and each state that it may start in. The pairs in `certain` keep head and tail whole."""
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, texts in _by_split(batches):
+            limits = {state: math.inf if (split[0], state) in certain else MAX_GUESSED_BYTES for state in (False, True)}
+            readings = {state: _Reading(state, limit) for state, limit in limits.items()}
+            for text in texts:
+                for reading in readings.values():
+                    reading.advance(text)
+            rows = [(*split, state, r.is_inside, r.n_records, r.head, r.tail) for state, r in readings.items()]
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+    schema = arrow_schema(_SURVEY)
+    return lines.mapInArrow(survey, _SURVEY)
+
+
+def _plan(survey: DataFrame) -> pa.Table:
+    """The true row of every split, with the `record_no` and `no_in_file` of the record that its head completes."""
+    narrow = survey.withColumn("is_complete", F.expr("head IS NOT NULL AND tail IS NOT NULL")).drop("head", "tail")
+    if len(both := narrow.limit(2 * MAX_SPLITS + 1).toArrow()) > 2 * MAX_SPLITS:
+        raise ValueError(f"more than {MAX_SPLITS:,} splits; raise spark.sql.files.maxPartitionBytes")
+    both = both.sort_by([(name, "ascending") for name in ("file", "start", "starts_inside")])
+    files = pc.rank(both["file"], tiebreaker="dense").to_numpy()[::2].astype(np.int64)
+    opens_file = np.diff(files, prepend=0) > 0
+    from_outside, from_inside = both["ends_inside"].to_numpy().astype(bool).reshape(-1, 2).T
+    ends_inside = states_after(opens_file | (from_outside == from_inside), from_outside)
+    if len(unclosed := np.flatnonzero(ends_inside & np.roll(opens_file, -1))):
+        raise MalformedCsvError(f"{both['file'][2 * unclosed[0]]} has an unclosed quote")
+
+    plan = both.take(2 * np.arange(len(files)) + np.roll(ends_inside, 1))
+    counts = plan["n_records"].to_numpy()
+    before = np.cumsum(counts) - counts
+    in_file = before - np.maximum.accumulate(before * opens_file)
+    has_header = (in_file == 0) & (counts > 0)
+    numbers = {"record_no": before + 1 - np.cumsum(has_header), "no_in_file": in_file}
+    return pa.table(dict(zip(plan.column_names, plan.columns)) | numbers)
+
+
+def _fragments(survey: DataFrame, plan: pa.Table) -> DataFrame:
+    """Every true head and tail as `text`, with the numbers of the record that it is part of."""
+    numbers = survey.sparkSession.createDataFrame(plan.select(["split_id", "starts_inside", "record_no", "no_in_file"]))
+    ends = "stack(2, head, no_in_file, record_no, tail, no_in_file + n_records, NULL) AS (text, no_in_file, record_no)"
+    return survey.join(numbers, ["split_id", "starts_inside"]).selectExpr("file", "start", ends).where("len(text) > 0")
+
+
+def _joined(fragments: pa.Table) -> bytes:
+    return b"".join(fragments.sort_by("start")["text"].to_pylist())
+
+
+class _Parser:
+    """Turns whole records into rows of the first file's columns."""
 
-PLACE = ("_file", "_split", "_line")
+    def __init__(self, header: Sequence[bytes | None]):
+        self.header = header
+        columns = "".join(f"field_{number} binary, " for number in range(len(header)))
+        self.ddl = f"{columns}{FILE} string, {RECORD_NO} bigint, {NO_IN_FILE} bigint"
+        self.schema = arrow_schema(self.ddl)
 
+    def parse(self, text: bytes, file: str, record_no: int, no_in_file: int) -> pa.RecordBatch:
+        records = Lines(text).fields()
+        starts, widths = records.offsets.to_numpy()[:-1], records.value_lengths().to_numpy()
+        if len(wide := np.flatnonzero(widths > len(self.header))):
+            problem = f"has {widths[wide[0]]} fields, but the header has {len(self.header)}"
+            raise MalformedCsvError(f"record {no_in_file + wide[0]} of {file} {problem}")
+        columns = (records.values.take(pa.array(starts + at, mask=widths <= at)) for at in range(len(self.header)))
+        numbers = (first + np.arange(len(records)) for first in (record_no, no_in_file))
+        return pa.record_batch([*columns, pa.repeat(file, len(records)), *numbers], schema=self.schema)
 
-def place_columns() -> dict[str, Column]:
-    """For rows just read from files, the `PLACE` columns, which sort in the order of file name and line."""
-    in_file = F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    return dict(zip(PLACE, in_file))
 
+def _inner_records(lines: DataFrame, plan: pa.Table, parser: _Parser) -> DataFrame:
+    known = plan.sort_by("split_id").select(["split_id", "starts_inside", "record_no", "no_in_file"])
+    shared = lines.sparkSession.sparkContext.broadcast([column.to_numpy() for column in known.columns])
 
-def has_odd_quotes(line: str = "value") -> Column:
-    """True for a line that starts or ends inside a quoted field, but not both."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (split_id, file, _), texts in _by_split(batches):
+            row = np.searchsorted(shared.value[0], split_id)
+            starts_inside, record_no, no_in_file = (column[row] for column in shared.value[1:])
+            reading = _Reading(starts_inside)
+            for text in texts:
+                done = max(reading.n_records, 1)
+                if inner := reading.advance(text):
+                    yield parser.parse(inner, file, record_no + done, no_in_file + done)
 
+    return lines.mapInArrow(parse, parser.ddl)
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each non-empty `record` as text without its final line break, with its `PLACE`; `_line` is 0 for a header."""
-    lines = spark.read.text(path, lineSep="\n").withColumns(place_columns() | {"flips": has_odd_quotes().cast("int")})
-    quoted = _with_sum_before(lines, "flips", "flips_before")
-    ended = checkpoint(quoted.selectExpr(*PLACE, "value", "int((flips_before + flips) % 2 = 0) AS ends"))
-    in_order = F.array_sort(F.collect_list(F.struct("_split", "_line", "value")))["value"]
-    text = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
-    records = _with_sum_before(ended, "ends", "record_no").groupBy("_file", "record_no").agg(text)
-    return records.selectExpr("_file", "0L AS _split", "record_no AS _line", "record").where("record != ''")
 
+def _records_at_cuts(fragments: DataFrame, parser: _Parser) -> DataFrame:
+    def parse(pieces: pa.Table) -> pa.Table:
+        text, file, no_in_file = _joined(pieces), pieces["file"][0].as_py(), pieces["no_in_file"][0].as_py()
+        if no_in_file:
+            return pa.table(parser.parse(text, file, pc.max(pieces["record_no"]).as_py() or 0, no_in_file))
+        if Lines(text).fields().to_pylist() not in ([], [parser.header]):
+            raise MalformedCsvError(f"{file} has another header than the first file")
+        return parser.schema.empty_table()
 
-def _with_sum_before(lines: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the sum of `column` over the earlier lines of the file. No window holds more than one split's lines."""
-    split = ["_file", "_split"]
-    earlier_splits = F.sum("total").over(Window.partitionBy("_file").orderBy("_split")) - F.col("total")
-    offsets = lines.groupBy(split).agg(F.sum(column).alias("total")).select(*split, earlier_splits.alias(name))
-    earlier_lines = F.sum(column).over(Window.partitionBy(split).orderBy("_line")) - F.col(column)
-    return lines.join(offsets, split).withColumn(name, F.col(name) + earlier_lines)
+    return fragments.groupBy("file", "no_in_file").applyInArrow(parse, parser.ddl)

@@ -5,11 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.operators.joins import skewed_join
-from tabulark.operators.ordering import number_rows
-from tabulark.runtime import checkpoint
 from tabulark.sources.csv_files import read_csv
-from tabulark.sources.csv_records import PLACE
+from tabulark.sources.csv_records import FILE, NO_IN_FILE, PLACE, RECORD_NO
 from tabulark.sources.schemas import HEADING_ALIASES
 
 # The columns that follow from a row's place in the export if the export has none of them.
@@ -34,17 +31,12 @@ def read_export(spark: SparkSession, path: str, table: str, columns: Mapping[str
     df = placed.drop(*PLACE)
     if set(positional) <= set(df.columns):
         return df
-    lines = number_rows(checkpoint(placed), PLACE, "_row_no")
-    identified = _as_runs(lines) if table == "training_history" else lines.withColumnRenamed("_row_no", *positional)
+    identified = _as_runs(placed) if table == "training_history" else placed.withColumnRenamed(RECORD_NO, *positional)
     return identified.select(*positional, *df.columns)
 
 
-def _as_runs(lines: DataFrame) -> DataFrame:
+def _as_runs(records: DataFrame) -> DataFrame:
     """A run's id is the number of its first row."""
-    runs = lines.groupBy("_file").agg(F.min("_row_no").alias("run_id"))
-    return skewed_join(lines, runs, "_file").withColumns(
-        {
-            "model_name": F.regexp_extract("_file", r"([^/]*?)(\.csv)?$", 1),
-            "epoch_no": (F.col("_row_no") - F.col("run_id")).cast("int"),
-        }
-    )
+    epoch_no, model_name = F.col(NO_IN_FILE) - 1, F.regexp_extract(FILE, r"([^/]*?)(\.csv)?$", 1)
+    run = {"run_id": F.col(RECORD_NO) - epoch_no, "model_name": model_name, "epoch_no": epoch_no.cast("int")}
+    return records.withColumns(run)
