@@ -44,15 +44,6 @@ def sparse_products(left: SparseRows, right: SparseRows) -> np.ndarray:
     return products
 
 
-def shared_keys(left: SparseRows, right: SparseRows, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """How many keys each listed pair of a left and a right row shares. The keys are bits, 64 at a time."""
-    keys, counts = np.intersect1d(left.keys, right.keys), np.zeros(len(rows), np.int64)
-    for start in range(0, len(keys), 64):
-        left_bits, right_bits = (_as_bits(side, keys[start : start + 64]) for side in (left, right))
-        counts += np.bitwise_count(left_bits.take(rows) & right_bits.take(columns))
-    return counts
-
-
 def id_order(queries: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For both sides, integers that compare as Spark compares their ids."""
     ids = [contiguous(side["id"]) for side in (queries, candidates)]
@@ -79,6 +70,7 @@ def nearest_pairs(
 ) -> pa.Table:
     """Each query's k nearest other rows of its bucket, within its `radius` if the queries have that column.
 
+    A query that is no row itself names the one to leave out in `besides`.
     `distances` is overwritten. If it is only accurate to `error`, `refine(rows, columns)` gives the exact distances
     of the few pairs that can still win.
     """
@@ -87,7 +79,8 @@ def nearest_pairs(
         distances[~same_bucket(queries, candidates)] = np.inf
     radius = queries["radius"].to_numpy() if "radius" in queries.column_names else np.full(len(queries), np.inf)
     rows, columns = _shortlist(distances, radius, k + 1, 2 * error + TIE_WIDTH)
-    query_order, candidate_order = id_order(queries, candidates)
+    left_out = queries["besides" if "besides" in queries.column_names else "id"]
+    query_order, candidate_order = id_order(pa.table({"id": left_out}), candidates)
     is_other = query_order[rows] != candidate_order[columns]
     rows, columns = rows[is_other], columns[is_other]
     exact = refine(rows, columns) if refine else distances[rows, columns]
@@ -113,12 +106,6 @@ def _shortlist(distances: np.ndarray, radius: np.ndarray, count: int, slack: flo
     return np.divmod(np.flatnonzero(is_listed), distances.shape[1])
 
 
-def _as_bits(matrix: SparseRows, keys: np.ndarray) -> np.ndarray:
-    chosen, bits = matrix.where(np.isin(matrix.keys, keys)), np.zeros(matrix.n_rows, np.uint64)
-    np.add.at(bits, chosen.rows, np.uint64(1) << np.searchsorted(keys, chosen.keys).astype(np.uint64))
-    return bits
-
-
 def _dense_columns(matrix: SparseRows, keys: np.ndarray) -> np.ndarray:
     chosen = matrix.where(np.isin(matrix.keys, keys))
     dense = np.zeros((matrix.n_rows, len(keys)))

@@ -1,13 +1,17 @@
-"""Exact nearest neighbours among sparse vectors, such as TF-IDF weights, through an inverted index."""
+"""Exact nearest neighbours among sparse vectors without negative entries, such as TF-IDF weights."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.operators.filled_matrix import FilledMatrix
-from tabulark.operators.joins import skewed_join
 from tabulark.operators.neighbors import common
-from tabulark.operators.neighbors.filled_rows import nearest_filled_rows
+from tabulark.operators.neighbors.postings import Work
+from tabulark.operators.neighbors.scoring import TIE_WIDTH
+from tabulark.operators.neighbors.shards import SHARD, search_shards
+from tabulark.operators.neighbors.weight_postings import nearest_in_shard
 from tabulark.operators.tiles import TileSize
+from tabulark.runtime import checkpoint
 
 
 def nearest_sparse_vectors(
@@ -16,20 +20,26 @@ def nearest_sparse_vectors(
     k: int,
     metric: str = "euclidean",
     query_ids: DataFrame | None = None,
-    tile: TileSize = TileSize(),
+    tile: TileSize = SHARD,
+    work: Work | None = None,
 ) -> DataFrame:
     """The k nearest of all `ids`, or for those in `query_ids`. `cells` holds their entries as `id`, `item` and `value`.
 
-    Sparse vectors are filled rows whose gaps are all 0. A pair thus meets in the list of its rarest shared item,
-    unless the weights before that item already keep it too far apart, and pairs without a shared item need only the
-    shortest vectors. The cosine distance is 1 if either vector is zero. `cells` is read more than once.
+    The cosine distance is 1 if either vector is zero. One vector's entries must fit a task.
     """
     common.check_metrics([metric])
-    members = ids.select("id", F.lit(0).alias("group"))
+    entry = F.struct("item", F.col("value").cast("double").alias("value")).alias("entry")
+    entries = cells.where("value != 0").select("id", entry).unionByName(ids.select("id"), allowMissingColumns=True)
+    listed = entries.groupBy("id").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    vectors = listed.selectExpr("id", "entries.item AS items", "entries.value AS weights")
+    radius = F.col("radius") + TIE_WIDTH
     if metric == "cosine":
-        # At length 1 the bounds on the weights are tightest. Zero vectors get a group of their own to keep it so.
-        lengths = cells.groupBy("id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length")).where("length > 0")
-        cells = skewed_join(cells, lengths, "id").selectExpr("id", "item", "value / length AS value")
-        members = ids.join(lengths, "id", "left").selectExpr("id", "int(length IS NULL) AS group")
-    matrix = FilledMatrix(members, cells, cells.selectExpr("0 AS group", "item", "value").limit(0))
-    return nearest_filled_rows(matrix, k, [metric], tile, query_ids=query_ids).drop("metric")
+        length = "array_repeat(sqrt(aggregate(weights, 0D, (total, w) -> total + w * w)), size(weights))"
+        vectors = vectors.withColumn("weights", F.expr(f"zip_with(weights, {length}, (w, length) -> w / length)"))
+        # At length 1, the similarity is at most the product of the lengths from the first shared item on.
+        least = F.greatest(1 - radius, F.lit(0.0))
+        reach, unrelated = 1 - least**2 / (1 + TIE_WIDTH - F.col("before")), 1.0
+    else:
+        reach, unrelated = radius**2 - F.col("before"), None
+    search = partial(nearest_in_shard, k=k, metric=metric, work=work or Work.counter(ids.sparkSession))
+    return search_shards(checkpoint(vectors), query_ids, k, search, reach + TIE_WIDTH * F.col("total"), unrelated, tile)

@@ -1,108 +1,72 @@
 """Exact Jaccard searches over rows given as `id` and an array of `tokens`.
 
-Every set lists its tokens from the rarest to the commonest, and a pair is scored only in the bucket of the first token
-that it shares. The tokens before that one are all unshared, so a set only enters the buckets of its leading tokens, and
-most pairs there are ruled out by their positions and sizes (Xiao et al., "Efficient similarity joins for near duplicate
-detection", 2008, and "Top-k set similarity joins", 2009). Distances always come from the whole sets.
+Spark brings queries to the shards of an inverted index, and `set_postings` merges the postings there. A top-k search
+shards the index by rows, because a far k-th neighbour makes a query need most of its tokens. A search for similar pairs
+needs only the rarest tokens of each set, so it shards the index by tokens.
 """
 
 import math
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.arrow import list_entries
 from tabulark.operators.joins import skewed_join
-from tabulark.operators.neighbors import common
-from tabulark.operators.neighbors.common import Candidates
-from tabulark.operators.neighbors.scoring import (
-    TIE_WIDTH,
-    SparseRows,
-    id_order,
-    nearest_pairs,
-    same_bucket,
-    shared_keys,
-    sparse_products,
-)
+from tabulark.operators.neighbors.postings import Work
+from tabulark.operators.neighbors.scoring import TIE_WIDTH
+from tabulark.operators.neighbors.set_postings import nearest_in_shard, similar_in_shard
+from tabulark.operators.neighbors.shards import SHARD, search_shards, shard_size
 from tabulark.operators.tiles import TileSize, score_against_few, score_in_tiles
-from tabulark.runtime import broadcast_if_small, checkpoint, local_frame
+from tabulark.runtime import broadcast_if_small, checkpoint
 
-# A query visits its tokens in these shares. What each step finds narrows the radius that the next one has to cover.
-_STEPS = (0.0, 0.35, 0.65, 1.0)
 _COPIES_PER_BLOCK = 1_000
 
 
 def nearest_sets(
-    rows: DataFrame,
-    k: int,
-    query_ids: DataFrame | None = None,
-    tile: TileSize = TileSize(),
-    n_scored: Accumulator | None = None,
+    rows: DataFrame, k: int, query_ids: DataFrame | None = None, tile: TileSize = SHARD, work: Work | None = None
 ) -> DataFrame:
-    """The k nearest sets of every set, or of those in `query_ids`. Two empty sets are at distance 0.
-
-    `n_scored` counts the pairs whose overlap is computed, to show how well a catalogue of several tiles prunes.
-    """
+    """The k nearest sets of every set, or of those in `query_ids`. Two empty sets are at distance 0."""
     # With one token of their own, empty sets are equal to each other and share nothing with the rest.
-    sets = _rarest_first(rows.withColumn("tokens", F.expr("if(size(tokens) > 0, tokens, array(''))")))
-    queries = common.only_ids(sets, query_ids)
-    candidates = Candidates.among(sets, ["codes"], k)
-    schema = common.neighbor_schema(sets)
-    if candidates.size <= tile.candidates:
-        scoring = partial(_nearest_of_all, k=k), schema, tile
-        return common.rank_neighbors(score_against_few(queries, candidates.rows, candidates.n_points, *scoring), k)
-
-    postings = _postings(candidates.rows, F.col("size")).withColumn("floor", F.col("position"))
-    score = partial(_nearest_in_bucket, k=k, n_scored=n_scored)
+    sets = rows.selectExpr("id", "if(size(tokens) > 0, sort_array(array_distinct(tokens)), array('')) AS items")
     # If the first shared token comes after i of the query's and j of the candidate's, the distance is at least
-    # (i + j) / (size + j). That limits both the buckets that a query enters and the candidates that it needs there.
-    radius, size = F.col("radius") + TIE_WIDTH, F.col("size")
-    reach = F.when(radius < 1, (radius * size - F.col("position")) / (1 - radius)).otherwise(math.inf)
-    found, bounded = local_frame(rows.sparkSession, [], schema), queries.withColumn("radius", F.lit(1.0))
-    for done, upto in pairwise(_STEPS):
-        visits = _postings(bounded, F.least(F.ceil(upto * size), F.floor(radius * size) + 1))
-        visits = visits.where(F.col("position") >= F.ceil(done * size)).withColumn("reach", reach)
-        so_far = found.union(score_in_tiles(visits, postings, score, schema, tile))
-        found = checkpoint(common.rank_neighbors(so_far, k).drop("rank_no"))
-        bounded = common.with_radius(queries, found, k, 1.0)
-    strangers = common.lowest_ids_as_neighbors(bounded.where("radius = 1"), candidates.rows, k, 1.0)
-    return common.rank_neighbors(common.distinct_pairs(found.unionByName(strangers)), k)
+    # (i + j) / (size + j).
+    radius = F.col("radius") + TIE_WIDTH
+    reach = F.when(radius < 1, (radius * F.col("total") - F.col("before")) / (1 - radius)).otherwise(math.inf)
+    search = partial(nearest_in_shard, k=k, work=work or Work.counter(rows.sparkSession))
+    return search_shards(checkpoint(sets), query_ids, k, search, reach, 1.0, tile)
 
 
 def similar_set_pairs(
-    rows: DataFrame, min_similarity: float = 0.5, tile: TileSize = TileSize(), n_scored: Accumulator | None = None
+    rows: DataFrame, min_similarity: float = 0.5, tile: TileSize = SHARD, work: Work | None = None
 ) -> DataFrame:
     """Every pair of non-empty sets with at least `min_similarity`, once: `left`, `right`, `n_shared` and `n_either`.
 
-    Equal sets are searched as one, and only the result is spelled out for their copies. `n_scored` counts the pairs
-    whose overlap is computed.
+    Equal sets are searched as one, and only the result is spelled out for their copies. A set goes to at most as many
+    shards as it has leading tokens, however many sets there are.
     """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-    threshold = Fraction(min_similarity).limit_denominator(1_000_000)
+    if not 1e-6 <= min_similarity <= 1:
+        raise ValueError("min_similarity must be from a millionth to 1")
+    least = Fraction(min_similarity).limit_denominator(1_000_000)
     sets = _rarest_first(rows)
-    classes = checkpoint(sets.groupBy("codes", "size").agg(F.min("id").alias("id"), F.count("*").alias("n_copies")))
+    classes = checkpoint(sets.groupBy("items").agg(F.min("id").alias("id"), F.count("*").alias("n_copies")))
+    probed, indexed = _leading(least), _leading(2 * least / (1 + least))
+    n_classes, n_entries, n_indexed = classes.agg(F.count("*"), F.sum(F.size("items")), F.sum(F.size(indexed))).first()
+    tile = shard_size(tile, n_classes, n_entries)
+    n_shards = 1 if n_classes <= tile.candidates else math.ceil(n_indexed / tile.candidates)
 
-    def leading(shared: Fraction) -> Column:
-        """Enough tokens to include a shared one, if at least this part of the set is shared."""
-        return F.col("size") - F.ceil(F.col("size").cast("long") * shared.numerator / shared.denominator) + 1
+    def in_shards_of(tokens: Column) -> DataFrame:
+        return classes.withColumn("bucket", F.explode(F.array_distinct(F.transform(tokens, lambda t: t % n_shards))))
 
     kind = sets.schema["id"].dataType.simpleString()
-    between = score_in_tiles(
-        _postings(classes, leading(threshold)),
-        _postings(classes, leading(2 * threshold / (1 + threshold))),
-        partial(_similar_in_bucket, threshold=threshold, n_scored=n_scored),
-        f"a {kind}, a_copies bigint, b {kind}, b_copies bigint, n_shared int, n_either int",
-        tile,
-    )
-    within = classes.where("n_copies > 1").select("id", "n_copies", "id", "n_copies", "size", "size")
-    return _for_all_copies(between.union(within), skewed_join(sets.selectExpr("id AS copy", "codes"), classes, "codes"))
+    schema = f"a {kind}, a_copies bigint, b {kind}, b_copies bigint, n_shared int, n_either int"
+    search = partial(similar_in_shard, least=least, n_shards=n_shards, work=work or Work.counter(rows.sparkSession))
+    if n_shards == 1:
+        between = score_against_few(classes, classes, n_classes, search, schema, tile)
+    else:
+        between = score_in_tiles(in_shards_of(probed), in_shards_of(indexed), search, schema, tile)
+    within = classes.where("n_copies > 1").selectExpr(*["id", "n_copies"] * 2, *["size(items)"] * 2)
+    return _for_all_copies(between.union(within), skewed_join(sets.selectExpr("id AS copy", "items"), classes, "items"))
 
 
 def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
@@ -120,79 +84,14 @@ def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def _rarest_first(rows: DataFrame) -> DataFrame:
-    """The non-empty sets with their `size` and their tokens as integer `codes`, the rarest first."""
+    """The non-empty sets with their tokens as ascending integer `items`, whose highest bits grow with the frequency."""
     members = rows.select("id", F.explode(F.array_distinct("tokens")).alias("token"))
-    vocabulary = members.groupBy("token").count().withColumn("code", F.monotonically_increasing_id())
-    ordered = F.sort_array(F.collect_list(F.struct("count", "code")))
-    coded = skewed_join(members, broadcast_if_small(vocabulary), "token")
-    return checkpoint(coded.groupBy("id").agg(ordered["code"].alias("codes")).withColumn("size", F.size("codes")))
-
-
-def _postings(sets: DataFrame, leading: Column) -> DataFrame:
-    """Each set once in the `bucket` of each of its `leading` tokens, with that token's `position` from 0."""
-    return sets.select("*", F.posexplode(F.slice("codes", 1, leading.cast("int"))).alias("position", "bucket"))
-
-
-def _members(side: pa.Table) -> SparseRows:
-    rows, codes = list_entries(side["codes"])
-    return SparseRows(len(side), rows, codes, np.ones(len(codes)))
-
-
-class _Side:
-    """The sets on one side of a tile, each cut into the tokens `before` its bucket's and the `rest`."""
-
-    def __init__(self, sets: pa.Table):
-        self.size, self.position = sets["size"].to_numpy(), sets["position"].to_numpy()
-        members = _members(sets)
-        places = np.arange(len(members.rows)) - np.searchsorted(members.rows, members.rows)
-        is_before = places < self.position[members.rows]
-        self.before, self.rest = members.where(is_before), members.where(~is_before)
-
-
-def _overlaps(
-    queries: pa.Table,
-    candidates: pa.Table,
-    is_wanted: np.ndarray,
-    least: np.ndarray | float,
-    n_scored: Accumulator | None,
-) -> tuple[np.ndarray, ...]:
-    """Row, column, shared and total tokens of the wanted pairs that first meet here and can be `least` similar."""
-    left, right = _Side(queries), _Side(candidates)
-    most_shared = np.minimum((left.size - left.position)[:, None], right.size - right.position)
-    is_open = is_wanted & same_bucket(queries, candidates)
-    is_open &= most_shared >= least * (left.size[:, None] + right.size - most_shared)
-    is_open &= sparse_products(left.before, right.before) == 0
-    rows, columns = np.divmod(np.flatnonzero(is_open), len(candidates))
-    if n_scored is not None:
-        n_scored.add(len(rows))
-    shared = shared_keys(left.rest, right.rest, rows, columns)
-    return rows, columns, shared, left.size[rows] + right.size[columns] - shared
-
-
-def _nearest_of_all(queries: pa.Table, candidates: pa.Table, *, k: int) -> pa.Table:
-    shared = sparse_products(_members(queries), _members(candidates))
-    either = queries["size"].to_numpy()[:, None] - shared
-    either += candidates["size"].to_numpy()
-    shared /= either
-    return nearest_pairs(queries, candidates, np.subtract(1, shared, out=shared), k)
-
-
-def _nearest_in_bucket(queries: pa.Table, candidates: pa.Table, *, k: int, n_scored: Accumulator | None) -> pa.Table:
-    least = 1 - TIE_WIDTH - queries["radius"].to_numpy()[:, None]
-    rows, columns, shared, either = _overlaps(queries, candidates, np.True_, least, n_scored)
-    distances = np.full((len(queries), len(candidates)), np.inf)
-    distances[rows, columns] = 1 - shared / either
-    return nearest_pairs(queries, candidates, distances, k)
-
-
-def _similar_in_bucket(
-    larger: pa.Table, smaller: pa.Table, *, threshold: Fraction, n_scored: Accumulator | None
-) -> pa.Table:
-    left_order, right_order = id_order(larger, smaller)
-    size_lead = larger["size"].to_numpy()[:, None] - smaller["size"].to_numpy()
-    is_ordered = np.where(size_lead == 0, left_order[:, None] > right_order, size_lead > 0)
-    found = _overlaps(larger, smaller, is_ordered, float(threshold) - TIE_WIDTH, n_scored)
-    is_similar = found[2] * threshold.denominator >= found[3] * threshold.numerator
-    rows, columns, shared, either = (part[is_similar] for part in found)
-    ends = [*larger.select(["id", "n_copies"]).take(rows), *smaller.select(["id", "n_copies"]).take(columns)]
-    return pa.table([*ends, shared, either], ["a", "a_copies", "b", "b_copies", "n_shared", "n_either"])
+    code = F.expr("shiftleft(floor(4 * log2(count)), 55) + monotonically_increasing_id()").alias("code")
+    coded = skewed_join(members, broadcast_if_small(members.groupBy("token").count().select("token", code)), "token")
+    return checkpoint(coded.groupBy("id").agg(F.sort_array(F.collect_list("code")).alias("items")))
+
+
+def _leading(shared: Fraction) -> Column:
+    """Enough of the first `items` to include a shared one, if at least this part of the set is shared."""
+    n_shared = F.ceil(F.size("items").cast("long") * shared.numerator / shared.denominator)
+    return F.slice("items", 1, (F.size("items") - n_shared + 1).cast("int"))

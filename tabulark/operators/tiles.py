@@ -31,10 +31,14 @@ _CHUNK_KEYS = ("_grid", "_query_chunk", "_candidate_chunk")
 
 @dataclass(frozen=True)
 class TileSize:
-    """The rows of each side that a tile should hold. Only buckets that are smaller than both are packed."""
+    """The rows of each side that a tile should hold. Only buckets that are smaller than both are packed.
+
+    Without `in_slices`, a scorer gets the queries of up to `MAX_TILES_PER_CHUNK` tiles at once.
+    """
 
     queries: int = 512
     candidates: int = 4096
+    in_slices: bool = True
 
 
 def score_in_tiles(
@@ -120,7 +124,9 @@ def _score(queries: GroupedData, candidates: GroupedData, score: TileScorer, sch
     nothing = arrow_schema(schema).empty_table()
 
     def score_chunk(left: pa.Table, right: pa.Table) -> pa.Table:
-        results = [score(*sides) for sides in _tiles(left, right, tile.queries) if all(map(len, sides))]
+        left = left.select([name for name in left.column_names if name not in _CHUNK_KEYS])
+        tiles = _tiles(left, right, tile.queries) if tile.in_slices else [(left, right)]
+        results = [score(*sides) for sides in tiles if all(map(len, sides))]
         return pa.concat_tables(results).cast(nothing.schema) if results else nothing
 
     return queries.cogroup(candidates).applyInArrow(score_chunk, schema)

@@ -12,6 +12,7 @@ from tabulark.operators.neighbors import token_sets
 from tabulark.operators.neighbors.common import METRICS
 from tabulark.operators.neighbors.deviations import Deviations
 from tabulark.operators.neighbors.filled_rows import nearest_filled_rows
+from tabulark.operators.neighbors.postings import Work
 from tabulark.operators.neighbors.scoring import SparseRows, sparse_products
 from tabulark.operators.neighbors.sparse_vectors import nearest_sparse_vectors
 from tabulark.operators.neighbors.token_sets import nearest_sets, similar_set_pairs
@@ -111,24 +112,38 @@ def test_every_similar_pair_comes_exactly_once(spark, word_lists, tenths, tile,
 def test_sets_that_share_many_tokens_are_scored_once_and_copies_not_at_all(spark):
     shared = [f"w{word}" for word in range(10)]
     df = local_frame(spark, ((n, [f"own{n % 80}", *shared]) for n in range(240)), "id int, tokens array<string>")
-    by_search, by_join = (spark.sparkContext.accumulator(0) for _ in range(2))
-    nearest_sets(df.where("id < 80"), 3, tile=TileSize(16, 64), n_scored=by_search).collect()
+    by_search, by_join = (Work.counter(spark) for _ in range(2))
+    nearest_sets(df.where("id < 80"), 3, tile=TileSize(16, 64), work=by_search).collect()
     assert len(similar_set_pairs(df, 0.5, TileSize(16, 64), by_join).toArrow()) == 240 * 239 / 2
-    assert (by_search.value, by_join.value) == (80 * 80, 80 * 79 / 2)
+    assert (by_search.scored.value, by_join.scored.value) == (80 * 80, 80 * 79 / 2)
 
 
 def test_the_share_of_scored_pairs_falls_as_the_catalogue_grows(spark):
     texts = (np.random.default_rng(8).zipf(1.2, (6_000, 12)) % 2_000).astype(str).tolist()
 
     def share(size: int) -> float:
-        n_scored = spark.sparkContext.accumulator(0)
+        work = Work.counter(spark)
         df = local_frame(spark, enumerate(texts[:size]), "id int, tokens array<string>")
-        nearest_sets(df, 10, tile=TileSize(256, 512), n_scored=n_scored).count()
-        return n_scored.value / size**2
+        nearest_sets(df, 10, tile=TileSize(256, 512), work=work).count()
+        return work.scored.value / size**2
 
     assert share(6_000) < 0.75 * share(600) < 0.3
 
 
+@pytest.mark.parametrize("metric", ["jaccard", *METRICS])
+def test_rows_with_close_neighbours_never_leave_their_shard(spark, metric):
+    family = "transform(sequence(0, 7), word -> concat(id div 6, '-', word))"
+    df = spark.range(3_000).selectExpr("id", f"concat({family}, array('common', string(id))) AS tokens")
+    work, tile = Work.counter(spark), TileSize(64, 250)
+    cells = df.selectExpr("id", "explode(tokens) AS item", "1D AS value")
+    if metric == "jaccard":
+        found = nearest_sets(df, 5, tile=tile, work=work)
+    else:
+        found = nearest_sparse_vectors(df, cells, 5, metric, tile=tile, work=work)
+    assert rows(found.groupBy(F.expr("id div 6 = neighbor div 6")).count()) == [(True, 15_000)]
+    assert work.touched.value < 3_000 * tile.candidates
+
+
 @TILES
 @pytest.mark.parametrize("metric", METRICS)
 def test_sparse_vector_search_is_exact(spark, metric, tile):
