@@ -12,13 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import to_matrix
 from tabulark.operators.filled_matrix import FilledMatrix
 from tabulark.operators.joins import skewed_join
-from tabulark.operators.neighbors.scoring import nearest_pairs
+from tabulark.operators.neighbors.scoring import TIE_WIDTH, nearest_pairs
 from tabulark.operators.partials import reduce_partitions
 from tabulark.runtime import checkpoint
 
@@ -27,6 +27,17 @@ LONG_ROW_CELLS = 256
 
 # Relative to the terms of a squared distance: what is left of a true 0 after cancellation.
 _CANCELLATION = 1e-13
+# A safety margin, relative to the terms of a squared distance.
+BOUND_MARGIN = 1e-9
+# The largest squared distance that a radius in each metric allows. A cosine distance c between rows of lengths a and b
+# is a squared distance of 2abc + (a - b)^2, which is largest for the other group's shortest or longest row.
+_SQUARED_LIMITS = {
+    "euclidean": [f"pow(euclidean + {TIE_WIDTH}, 2)"],
+    "cosine": [
+        f"2 * length * {other} * least(cosine + {TIE_WIDTH}, 2) + pow(length - {other}, 2)"
+        for other in ("shortest", "longest")
+    ],
+}
 
 
 @dataclass(frozen=True)
@@ -60,6 +71,11 @@ class Deviations:
         return cls(checkpoint(_rows(members, cells, base_squares, n_long)), cells, gaps, n_long)
 
 
+def squared_limit(metrics: Sequence[str]) -> Column:
+    """The largest squared distance within any metric's radius, which is the column of that name."""
+    return F.array_max(F.array(*(F.expr(square) for metric in metrics for square in _SQUARED_LIMITS[metric])))
+
+
 def nearest_by_products(
     queries: pa.Table, candidates: pa.Table, products: np.ndarray, gaps: np.ndarray, k: int, metrics: Sequence[str]
 ) -> pa.Table:

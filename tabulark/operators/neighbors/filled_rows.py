@@ -22,25 +22,19 @@ from tabulark.functions.arrow import list_entries
 from tabulark.operators.filled_matrix import FilledMatrix
 from tabulark.operators.neighbors import common
 from tabulark.operators.neighbors.common import METRICS, Candidates
-from tabulark.operators.neighbors.deviations import LONG_ROW_CELLS, Deviations, nearest_by_products
+from tabulark.operators.neighbors.deviations import (
+    BOUND_MARGIN,
+    LONG_ROW_CELLS,
+    Deviations,
+    nearest_by_products,
+    squared_limit,
+)
 from tabulark.operators.neighbors.long_rows import pairs_with_long_rows
-from tabulark.operators.neighbors.scoring import TIE_WIDTH, SparseRows, sparse_products
+from tabulark.operators.neighbors.scoring import SparseRows, sparse_products
 from tabulark.operators.ranking import top_per_group
 from tabulark.operators.tiles import TileSize, score_against_few, score_in_tiles
 from tabulark.runtime import checkpoint, local_frame
 
-# A safety margin, relative to the terms of a squared distance.
-_BOUND_MARGIN = 1e-9
-# The largest squared distance that a radius in each metric allows. A cosine distance c between rows of lengths a and b
-# is a squared distance of 2abc + (a - b)^2, which is largest for the other group's shortest or longest row.
-_SQUARED_LIMITS = {
-    "euclidean": [f"pow(euclidean + {TIE_WIDTH}, 2)"],
-    "cosine": [
-        f"2 * length * {other} * least(cosine + {TIE_WIDTH}, 2) + pow(length - {other}, 2)"
-        for other in ("shortest", "longest")
-    ],
-}
-
 
 def nearest_filled_rows(
     matrix: FilledMatrix,
@@ -56,8 +50,9 @@ def nearest_filled_rows(
     schema = f"{common.neighbor_schema(deviations.rows)}, metric string"
     pairs = _pairs_of_short_rows(deviations, query_ids, k, metrics, schema, tile)
     if deviations.n_long:
-        with_long_rows = pairs_with_long_rows(deviations, k, metrics, schema, tile)
-        pairs = pairs.unionByName(common.only_ids(with_long_rows, query_ids))
+        pairs = checkpoint(common.rank_neighbors(pairs, k, ["metric"]).drop("rank_no"))
+        queries = common.only_ids(deviations.rows, query_ids)
+        pairs = pairs_with_long_rows(deviations, queries, pairs, k, metrics, schema, tile)
     return common.rank_neighbors(pairs, k, ["metric"])
 
 
@@ -114,8 +109,8 @@ def _reaches(rows: DataFrame, found: DataFrame, group_pairs: DataFrame, k: int,
     """Each query once for each group of candidates, with a reach that is enough for all metrics."""
     for metric in metrics:
         rows = common.with_radius(rows, found.where(F.col("metric") == metric), k, math.inf, metric)
-    limit = F.array_max(F.array(*(F.expr(square) for metric in metrics for square in _SQUARED_LIMITS[metric])))
-    margin = _BOUND_MARGIN * (1 + limit + F.col("gap"))
+    limit = squared_limit(metrics)
+    margin = BOUND_MARGIN * (1 + limit + F.col("gap"))
     reach = limit + margin - F.expr("gap + 2 * (pulls[group] - pulls[other])")
     facing = checkpoint(rows).join(group_pairs, "group")
     return facing.withColumns({"bucket": F.xxhash64("group", "other"), "reach": reach})

@@ -1,7 +1,10 @@
 """Neighbours among filled rows where one of the two has too many cells for a list.
 
-The products of the deviations come from a join of cells and a partial sum. A task then gets a block of long rows, a
-block of all rows and the products between them, none of which grows with the length of a row.
+The products of the deviations come from a join of cells and a partial sum. A task then gets a chunk of queries, a block
+of candidates and the products between them, none of which grows with the length of a row.
+
+A block holds rows of one group whose deviations are about equally long. Two deviations differ at least by their
+lengths, so the extremes of a block bound a query's distance to all of its rows, and most blocks are never visited.
 """
 
 import math
@@ -15,45 +18,104 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import arrow_schema
 from tabulark.operators.joins import skewed_join
-from tabulark.operators.neighbors.deviations import Deviations, nearest_by_products
+from tabulark.operators.neighbors import common
+from tabulark.operators.neighbors.deviations import BOUND_MARGIN, Deviations, nearest_by_products, squared_limit
 from tabulark.operators.neighbors.scoring import id_order
 from tabulark.operators.tiles import TileSize
+from tabulark.runtime import checkpoint, local_frame
+
+# Bands of rows go by the logarithm of the squared deviation, so a group has a few hundred at most.
+BANDS_PER_DOUBLING = 2
 
-_BLOCKS = ("long_block", "other_block")
+_SUMMARY = ("id", "group", "square", "pulls", "length")
+_BLOCK = ("band", "block")
+_TASK = ("chunk", *_BLOCK)
 
 
 def pairs_with_long_rows(
-    deviations: Deviations, k: int, metrics: Sequence[str], schema: str, tile: TileSize
+    deviations: Deviations,
+    queries: DataFrame,
+    found: DataFrame,
+    k: int,
+    metrics: Sequence[str],
+    schema: str,
+    tile: TileSize,
+) -> DataFrame:
+    """Add to the pairs `found` among short rows all that it takes for each query's k nearest among all rows."""
+    band = F.xxhash64("group", "is_long", F.floor(BANDS_PER_DOUBLING * F.log2(F.col("square") + 1)))
+    rows = deviations.rows.select(*_SUMMARY, "is_long", band.alias("band"))
+    queries = queries.select(*_SUMMARY, "is_long")
+
+    # The rows that deviate least are near every long row, and so give it a first radius.
+    plainest = rows.orderBy("square", "id").limit(max(k + 1, tile.queries)).selectExpr(*_SUMMARY, "0L band", "0L block")
+    visits = queries.where("is_long").selectExpr(*_SUMMARY, "0L band", "0L block")
+    found = checkpoint(found.unionByName(_search(deviations, visits, checkpoint(plainest), k, metrics, schema, tile)))
+
+    bands = F.broadcast(_bands(rows, deviations.gaps, tile))
+    for metric in metrics:
+        queries = common.with_radius(queries, found.where(F.col("metric") == metric), k, math.inf, metric)
+    apart = "greatest(least_deviation - sqrt(square), sqrt(square) - most_deviation, 0D)"
+    floor = F.expr(f"gap + 2 * (pulls[group] - pulls[other]) + least_lead + pow({apart}, 2)")
+    is_open = floor <= squared_limit(metrics) * (1 + BOUND_MARGIN) + BOUND_MARGIN * F.expr("1 + gap + square")
+    facing = queries.join(bands, "group").where(F.expr("is_long OR are_long") & is_open)
+    visits = facing.selectExpr(*_SUMMARY, "band", "explode(sequence(0L, n_blocks - 1)) AS block")
+    blocks = rows.join(bands, ["group", "band"]).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+    further = _search(deviations, visits, blocks, k, metrics, schema, tile)
+    return common.distinct_pairs(found.unionByName(further), ["metric"])
+
+
+def _bands(rows: DataFrame, gaps: np.ndarray, tile: TileSize) -> DataFrame:
+    """Every band's extremes as seen from every `group` of queries. `other` is the band's own group."""
+    leads = (f"min(2 * (pulls[group] - pulls[{seen_from}]))" for seen_from in range(len(gaps)))
+    extremes = [f"{pick}({value})" for value in ("sqrt(square)", "length") for pick in ("min", "max")]
+    figures = [f"ceil(count(*) / {tile.candidates})", *extremes, f"array({', '.join(leads)})"]
+    described = [
+        (group, gaps[group, other], lead, other, *rest)
+        for other, *rest, own_leads in rows.groupBy("group", "band", "is_long").agg(*map(F.expr, figures)).collect()
+        for group, lead in enumerate(own_leads)
+    ]
+    schema = (
+        "group int, gap double, least_lead double, other int, band bigint, are_long boolean, n_blocks bigint, "
+        "least_deviation double, most_deviation double, shortest double, longest double"
+    )
+    return local_frame(rows.sparkSession, described, schema)
+
+
+def _search(
+    deviations: Deviations,
+    visits: DataFrame,
+    blocks: DataFrame,
+    k: int,
+    metrics: Sequence[str],
+    schema: str,
+    tile: TileSize,
 ) -> DataFrame:
-    """Distinct pairs that include every long row's k nearest rows, and every other row's k nearest long rows."""
-    rows, gaps, nothing = deviations.rows, deviations.gaps, arrow_schema(schema).empty_table()
-    n_long_blocks, n_blocks = math.ceil(deviations.n_long / tile.queries), math.ceil(rows.count() / tile.candidates)
-    long_block, other_block = (f"pmod(xxhash64(id), {count})" for count in (n_long_blocks, n_blocks))
-
-    summary = ["id", "group", "is_long", "square", "pulls", "length", "0L AS bucket"]
-    to_all_blocks = [f"{long_block} AS long_block", f"explode(sequence(0L, {n_blocks - 1})) AS other_block"]
-    as_long = rows.where("is_long").selectExpr(*to_all_blocks, "true AS leads", *summary)
-    as_other = rows.selectExpr(f"explode(sequence(0L, {n_long_blocks - 1}))", other_block, "false", *summary)
-
-    cells = deviations.cells
-    long_cells = cells.where("is_long").selectExpr(f"{long_block} AS long_block", "id AS long_id", "code", "delta AS d")
-    other_cells = cells.selectExpr(f"{other_block} AS other_block", "id AS other_id", "code", "delta")
-    by_pair = skewed_join(long_cells, other_cells, "code").groupBy(*_BLOCKS, "long_id", "other_id")
-    products = by_pair.agg(F.expr("sum(d * delta) AS product"))
-
-    def score_blocks(members: pa.Table, entries: pa.Table) -> pa.Table:
-        long, others = members.filter(members["leads"]), members.filter(pc.invert(members["leads"]))
-        if not len(long) or not len(others):
+    """Each visitor's k nearest rows of the block that it visits. Only the cells of such pairs are multiplied."""
+    visits, gaps, nothing = checkpoint(visits), deviations.gaps, arrow_schema(schema).empty_table()
+    crowds = checkpoint(visits.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / tile.queries).alias("n_chunks")))
+    visits = skewed_join(visits, crowds, *_BLOCK).withColumn("chunk", F.pmod(F.xxhash64("id"), "n_chunks"))
+    blocks = skewed_join(blocks, crowds, *_BLOCK)
+    in_all_chunks = blocks.withColumn("chunk", F.expr("explode(sequence(0L, n_chunks - 1))"))
+    sides = ((visits, "true"), (in_all_chunks, "false"))
+    members = DataFrame.union(*(df.selectExpr(*_TASK, *_SUMMARY, f"{asks} AS asks", "0L bucket") for df, asks in sides))
+
+    cells = deviations.cells.select("id", "code", "delta")
+    ours = skewed_join(cells, visits.select("id", *_TASK), "id").withColumnsRenamed({"id": "query", "delta": "own"})
+    theirs = skewed_join(cells, blocks.select("id", *_BLOCK), "id")
+    by_pair = skewed_join(ours, theirs, *_BLOCK, "code").groupBy(*_TASK, "query", "id")
+    products = by_pair.agg(F.expr("sum(own * delta) AS product"))
+
+    def score_block(rows: pa.Table, entries: pa.Table) -> pa.Table:
+        queries, others = rows.filter(rows["asks"]), rows.filter(pc.invert(rows["asks"]))
+        if not len(queries) or not len(others):
             return nothing
-        dense = np.zeros((len(long), len(others)))
-        dense[_positions(entries["long_id"], long), _positions(entries["other_id"], others)] = entries["product"]
-        found = [nearest_by_products(long, others, dense, gaps, k, metrics)]
-        if (is_short := ~others["is_long"].to_numpy()).any():
-            found.append(nearest_by_products(others.filter(is_short), long, dense.T[is_short], gaps, k, metrics))
-        return pa.concat_tables(found).cast(nothing.schema)
-
-    blocks = as_long.union(as_other).groupBy(*_BLOCKS)
-    return blocks.cogroup(products.groupBy(*_BLOCKS)).applyInArrow(score_blocks, schema)
+        dense = np.zeros((len(queries), len(others)))
+        dense[_positions(entries["query"], queries), _positions(entries["id"], others)] = entries["product"]
+        return nearest_by_products(queries, others, dense, gaps, k, metrics).cast(nothing.schema)
+
+    # Fresh names keep the two sides apart, although both come from the same tables.
+    products = products.selectExpr(*(f"{name} AS {name}" for name in products.columns))
+    return members.groupBy(*_TASK).cogroup(products.groupBy(*_TASK)).applyInArrow(score_block, schema)
 
 
 def _positions(ids: pa.ChunkedArray, block: pa.Table) -> np.ndarray:
