@@ -1,35 +1,39 @@
 """Random forests of unlimited depth over rows given as a unique integer `id`, `features` and a numeric `target`.
 
 MLlib stops at depth 30, runs jobs for every level and holds all nodes in one process, which rules out fully grown
-trees on large tables. Here `trunks` splits each tree until its nodes fit a task, tasks grow the rest of the `trees`,
-and those branches are a table that is never collected. A 0/1 target makes a classifier that predicts a probability.
+trees on large tables. Here `binning` turns features into bytes, `trunks` splits each tree until its nodes fit a task,
+and tasks grow the rest of the `trees`. No node is ever collected. A 0/1 target makes a classifier of probabilities.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.functions.arrow import in_slices, to_lists, to_matrix
-from tabulark.models.trees import LEAF, TreeRules, Trees
-from tabulark.models.trunks import NO_PLOT, TASK_ROWS, Grove, grow_trunks
+from tabulark.functions.arrow import to_lists
+from tabulark.models.binning import Census, take_census
+from tabulark.models.histogram_splits import SPLIT, best_splits
+from tabulark.models.parcels import FINAL, LARGE, SMALL, at_the_roots, unpacked
+from tabulark.models.trees import TreeRules, Trees
+from tabulark.models.trunks import TASK_ROWS, Plot, finish, through_the_trunks
 from tabulark.operators.tiles import TileSize, score_in_tiles
-from tabulark.runtime import local_frame
+from tabulark.runtime import checkpoint, local_frame
 from tabulark.sources.tables import Output
 
+FOREST_TABLES = ("shape", "trunks", "branches")
+
 _BRANCHES_PER_ROW_GROUP = 8
-_BRANCH_SCHEMA = (
-    "bucket bigint, tree_nos array<bigint>, gains array<array<double>>, "
-    "tree array<bigint>, depth array<bigint>, rows array<bigint>, value array<double>, "
-    "feature array<bigint>, threshold array<double>, gain array<double>, left array<bigint>"
+_SHAPE = "n_trees int, seed int, root_state string, edges array<array<double>>"
+_BRANCH = (
+    "tree int, node bigint, gains array<double>, root array<bigint>, depth array<bigint>, rows array<bigint>, "
+    "value array<double>, feature array<bigint>, threshold array<bigint>, gain array<double>, left array<bigint>"
 )
-_VOTES = "totals array<double>, votes array<double>"
-_SCORING_TILE = TileSize(queries=30_000, candidates=1)
+_BALLOT = "id bigint, target double, totals array<double>, votes array<double>"
+_SCORING_TILE = TileSize(queries=1, candidates=1, in_slices=False)
 
 
 @dataclass(frozen=True)
@@ -42,60 +46,64 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """A forest that is stored in a folder: its `trunks`, and as `branches` what grew from them on each plot."""
+    """A stored forest: the `edges` of its bins, a row of `trunks` per large node and of `branches` per small one."""
 
-    groves: Sequence[Grove]
+    n_trees: int
+    seed: int
+    root_state: str
+    edges: Sequence[Sequence[float]]
+    trunks: DataFrame
     branches: DataFrame
 
     @classmethod
     def fit(
         cls, rows: DataFrame, settings: ForestSettings, output: Output, seed: int = 0, task_rows: int = TASK_ROWS
     ) -> "Forest | None":
-        """Grow and store a forest; None without rows. The same rows and arguments always give the same forest."""
-        if not (n_rows := rows.count()):
+        """Grow and store a forest; None without rows. The same rows, settings and seed always give the same forest."""
+        rows = rows.withColumn("is_guest", F.lit(False))
+        if not (census := take_census(rows)).edges:
             return None
-        groves = grow_trunks(rows, n_rows, settings.n_trees, settings.rules, task_rows, seed)
-        trunks = [{"first_tree": [g.first_tree], "plots": [g.plots], **_as_row(g.trunks)} for g in groves]
-        output.write("trunks", rows.sparkSession.createDataFrame(pa.concat_tables(map(pa.table, trunks))), 1)
-        branches = reduce(DataFrame.union, (_branches(grove, rows, settings.rules, seed) for grove in groves))
-        return cls(groves, output.write("branches", branches, _BRANCHES_PER_ROW_GROUP))
+        splits, ends = _grow_trunks(rows, census, settings, seed, task_rows)
+        harvest = partial(_as_branches, n_features=len(census.edges))
+        branches = finish(ends, census.n_rows * settings.n_trees, settings.rules, harvest, _BRANCH)
+        shape = settings.n_trees, seed, LARGE if splits else SMALL, [own.tolist() for own in census.edges]
+        trunks = reduce(DataFrame.union, splits, local_frame(rows.sparkSession, [], SPLIT)).drop("n_members")
+        stored = output.write_all({"shape": local_frame(rows.sparkSession, [shape], _SHAPE), "trunks": trunks})
+        return cls(*shape, stored["trunks"], output.write("branches", branches, _BRANCHES_PER_ROW_GROUP))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Forest":
         """The forest that `fit` stored in `folder`."""
-        table = spark.read.parquet(f"{folder}/trunks").toArrow().sort_by("first_tree")
-        groves = [
-            Grove.of(spark, first_tree, _from_row(table, row), table["plots"][row].values.to_numpy())
-            for row, first_tree in enumerate(table["first_tree"].to_pylist())
-        ]
-        return cls(groves, spark.read.parquet(f"{folder}/branches"))
+        shape, *tables = (spark.read.parquet(f"{folder}/{name}") for name in FOREST_TABLES)
+        return cls(*shape.first(), *tables)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """`id` and the trees' mean `prediction` for rows with a unique `id` of any type and `features`."""
-        rows = rows.select("id", "features")
-        routed = (grove.route(rows).select(_bucket(grove, F.col("plot")), "id", "features") for grove in self.groves)
-        of_branches = score_in_tiles(
-            reduce(DataFrame.union, routed).toDF("bucket", "id", "features"),
-            self.branches.selectExpr("bucket", "tree_nos[0] AS id", *Trees._fields),
-            _vote,
-            f"id {rows.schema['id'].dataType.simpleString()}, {_VOTES}",
-            _SCORING_TILE,
-        )
-        whole = [ForestSettings(self.groves[-1].first_tree + self.groves[-1].trunks.count)]
-        of_trunks = (votes for grove in self.groves for votes in _votes_of_trunks(grove, rows, whole))
-        return _mean_votes([of_branches, *of_trunks], ["id"], 1).selectExpr("id", "predictions[0] AS prediction")
-
-    def feature_shares(self, n_features: int) -> np.ndarray:
+        if dict(rows.dtypes)["id"] != "bigint":
+            numbered = checkpoint(rows.selectExpr("id AS name", "monotonically_increasing_id() AS id", "features"))
+            return numbered.join(self.predict(numbered), "id").selectExpr("name AS id", "prediction")
+
+        def stored_splits(parcels: DataFrame) -> DataFrame:
+            return parcels.groupBy("node").agg(F.sum("size").alias("n_members")).join(self.trunks, "node")
+
+        guests = rows.selectExpr("id", "features", "0D AS target", "true AS is_guest")
+        ends, ballots = at_the_roots(guests, self.edges, self.n_trees, self.root_state, self.seed), []
+        if self.root_state == LARGE:
+            _, ends = through_the_trunks(ends, stored_splits)
+            ballots.append(_ballots_of_final_nodes(ends, [ForestSettings(self.n_trees)]))
+        small = ends.where(F.col("state") == SMALL)
+        parcels = small.selectExpr("node AS bucket", "xxhash64(members) AS id", "size", "members")
+        branches = self.branches.selectExpr("node AS bucket", "node AS id", *Trees._fields)
+        ballots.append(score_in_tiles(parcels, branches, _ballots_of_branch, _BALLOT, _SCORING_TILE))
+        return _mean_votes(ballots, 1).selectExpr("id", "predictions[0] AS prediction")
+
+    def feature_shares(self) -> np.ndarray:
         """For each tree that splits, the share of its decrease in impurity that it owes to each feature."""
-        gains = np.concatenate([grove.trunks.gains(n_features) for grove in self.groves])
-        per_tree_and_feature = (
-            self.branches.selectExpr("inline(arrays_zip(tree_nos, gains))")
-            .selectExpr("tree_nos AS tree_no", "posexplode(gains) AS (feature, gain)")
-            .groupBy("tree_no", "feature")
-            .sum("gain")
-        )
-        for tree_no, feature, gain in per_tree_and_feature.collect():
-            gains[tree_no, feature] += gain
+        of_branches = self.branches.selectExpr("tree", "posexplode(gains) AS (feature, gain)")
+        of_all = of_branches.union(self.trunks.select("tree", "feature", "gain").dropna())
+        gains = np.zeros((self.n_trees, len(self.edges)))
+        for tree, feature, gain in of_all.groupBy("tree", "feature").sum("gain").collect():
+            gains[tree, feature] = gain
         gains = gains[gains.any(axis=1)]
         return gains / gains.sum(axis=1, keepdims=True)
 
@@ -105,118 +113,98 @@ def held_out_predictions(
 ) -> DataFrame:
     """For each test row its `id`, `target` and `predictions`, one per candidate, by forests of the other rows.
 
-    Test rows travel to the plots, so no branch ever leaves the task that grew it. Candidates that differ only in when
+    Test rows travel as guests, so no branch ever leaves the task that grew it. Candidates that differ only in when
     they stop share their trees: a smaller forest is the start of a larger one, and a tree that stops earlier is the top
-    of one that goes on. Without training rows the result is empty.
+    of one that goes on. A tree that drew none of a handful of rows abstains. Without training rows the result is empty.
     """
-    marked = rows.select("id", "features", "target", is_test.alias("is_test"))
-    training, tested = marked.where("NOT is_test"), marked.where("is_test").drop("is_test")
-    if not (n_rows := training.count()):
+    marked = rows.select("id", "features", "target", is_test.alias("is_guest"))
+    if not (census := take_census(marked)).edges:
         return local_frame(rows.sparkSession, [], "id bigint, target double, predictions array<double>")
-    parts = []
+    ballots = []
     for kind in dict.fromkeys(_unstopped(settings.rules) for settings in candidates):
         # Candidates of another kind keep their place, but have no tree.
         family = [own if _unstopped(own.rules) == kind else replace(own, n_trees=0) for own in candidates]
-        rules = _laxest([own.rules for own in family if own.n_trees])
-        for grove in grow_trunks(training, n_rows, max(own.n_trees for own in family), rules, task_rows, seed):
-            parts += [_votes_of_plots(grove, marked, family, rules, seed), *_votes_of_trunks(grove, tested, family)]
-    return _mean_votes(parts, ["id", "target"], len(candidates))
+        grown = _covering([own for own in family if own.n_trees])
+        splits, ends = _grow_trunks(marked, census, grown, seed, task_rows)
+        harvest = partial(_ballots_of_plot, candidates=family)
+        ballots.append(finish(ends, census.n_rows * grown.n_trees, grown.rules, harvest, _BALLOT))
+        if splits:
+            ballots.append(_ballots_of_final_nodes(ends, family))
+    return _mean_votes(ballots, len(candidates))
 
 
-def _bucket(grove: Grove, plot: Column | int) -> Column | int:
-    """A number for the plot that no plot of another grove has."""
-    return plot + (grove.first_tree + 1 << 32)
+def _grow_trunks(
+    rows: DataFrame, census: Census, settings: ForestSettings, seed: int, task_rows: int
+) -> tuple[list[DataFrame], DataFrame]:
+    if census.n_rows <= task_rows:
+        return [], at_the_roots(rows, census.edges, settings.n_trees, SMALL, seed)
+    roots = at_the_roots(rows, census.edges, settings.n_trees, LARGE, seed)
+    return through_the_trunks(roots, partial(best_splits, rules=settings.rules, task_rows=task_rows))
 
 
-def _branches(grove: Grove, rows: DataFrame, rules: TreeRules, seed: int) -> DataFrame:
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plot = pa.Table.from_batches(list(batches))
-        bucket, n_features = _bucket(grove, plot["plot"][0].as_py()), len(plot["features"][0])
-        for _, tree_nos, trees in grove.finish(plot, rules, seed):
-            about = {"bucket": [bucket], "tree_nos": [tree_nos], "gains": [list(trees.gains(n_features))]}
-            yield pa.record_batch(about | _as_row(trees))
+def _as_branches(plot: Plot, n_features: int) -> pa.RecordBatch:
+    offsets, apart = plot.trees.one_after_another()
+    columns = {name: pa.ListArray.from_arrays(offsets, column) for name, column in apart._asdict().items()}
+    trees, nodes = ([node[name] for node in plot.nodes] for name in ("tree", "node"))
+    about = {"tree": pa.array(trees, pa.int32()), "node": nodes, "gains": to_lists(plot.trees.gains(n_features))}
+    return pa.record_batch(about | columns)
 
-    return grove.by_plot(rows, F.col("id"), seed).applyInArrow(grow, _BRANCH_SCHEMA)
 
+def _ballots_of_branch(parcels: pa.Table, branch: pa.Table) -> pa.Table:
+    tree = Trees(*(branch[name][0].values.to_numpy() for name in Trees._fields))
+    guests = np.concatenate([members for _, members in unpacked(parcels)])
+    values = tree.value[tree.leaves(guests["codes"], np.zeros(len(guests), int))][:, None]
+    columns = [guests["id"].copy(), guests["target"].copy(), to_lists(values), to_lists(np.ones_like(values))]
+    return pa.table(columns, ["id", "target", "totals", "votes"])
 
-def _vote(queries: pa.Table, branches: pa.Table) -> pa.Table:
-    features = to_matrix(queries["features"])
-    totals, votes = np.zeros((2, len(queries), 1))
-    for row in range(len(branches)):
-        trees = _from_row(branches, row)
-        totals[:, 0] += trees.value[trees.leaves(features)].sum(axis=1)
-        votes += trees.count
-    return pa.table({"id": queries["id"], "totals": to_lists(totals), "votes": to_lists(votes)})
 
+def _ballots_of_plot(plot: Plot, candidates: Sequence[ForestSettings]) -> pa.RecordBatch:
+    """Per guest and candidate, the summed predictions of the plot's trees and their number."""
+    ids, firsts, voters = np.unique(plot.guests["id"], return_index=True, return_inverse=True)
+    leaves = plot.trees.leaves(plot.guests["codes"], plot.node_of_guest)
+    tree_nos = np.array([node["tree"] for node in plot.nodes])[plot.node_of_guest]
+    predictions = {}
+    for rules in {settings.rules for settings in candidates if settings.n_trees}:
+        inherited = np.array([_value_where_stopped(node, rules) for node in plot.nodes])[plot.node_of_guest]
+        predictions[rules] = np.where(np.isnan(inherited), plot.trees.values_under(rules)[leaves], inherited)
+    totals, votes = np.zeros((2, len(ids), len(candidates)))
+    for i, settings in enumerate(candidates):
+        if (takes_part := tree_nos < settings.n_trees).any():
+            totals[:, i] = np.bincount(voters, predictions[settings.rules] * takes_part)
+            votes[:, i] = np.bincount(voters, takes_part)
+    columns = [ids, plot.guests["target"][firsts], to_lists(totals), to_lists(votes)]
+    return pa.record_batch(columns, ["id", "target", "totals", "votes"])
 
-def _votes_of_plots(
-    grove: Grove, rows: DataFrame, candidates: Sequence[ForestSettings], rules: TreeRules, seed: int
-) -> DataFrame:
-    """Per plot and test row, and for each candidate, the summed predictions of the plot's trees and their number."""
-    rule_sets = {settings.rules for settings in candidates if settings.n_trees}
-
-    def grow_and_vote(plot: pa.Table) -> pa.Table:
-        train, test = plot.filter(pc.invert(plot["is_test"])), plot.filter(plot["is_test"])
-        if not len(train) or not len(test):
-            return pa.table({})
-        totals, votes = np.zeros((2, len(test), len(candidates)))
-        from_trunks = {own: grove.trunks.values_under(own) for own in rule_sets}
-        for nodes, tree_nos, trees in grove.finish(train, rules, seed):
-            leaves, predictions = trees.leaves(to_matrix(test["features"])), {}
-            for own in rule_sets:
-                # Rules that stop within the trunk hand the value of that place down to the branch.
-                roots = from_trunks[own][nodes] if trees.depth[0] else trees.value[: len(nodes)]
-                grafted = trees._replace(value=np.r_[roots, trees.value[len(nodes) :]])
-                predictions[own] = grafted.values_under(own)[leaves]
-            for i, settings in enumerate(candidates):
-                if (takes_part := tree_nos < settings.n_trees).any():
-                    totals[:, i] += (predictions[settings.rules] * takes_part).sum(axis=1)
-                    votes[:, i] += takes_part.sum()
-        columns = [test["id"], test["target"], to_lists(totals), to_lists(votes)]
-        return pa.table(columns, ["id", "target", "totals", "votes"])
-
-    plots = grove.by_plot(rows, F.when(~F.col("is_test"), F.col("id")), seed)
-    return plots.applyInArrow(grow_and_vote, f"id bigint, target double, {_VOTES}")
-
-
-def _votes_of_trunks(grove: Grove, rows: DataFrame, candidates: Sequence[ForestSettings]) -> Iterator[DataFrame]:
-    """The same from the leaves that end within the trunks, if there are any."""
-
-    def vote(features: pa.Array) -> pa.Array:
-        trunks = grove.trunks
-        leaves = trunks.leaves(to_matrix(features))
-        ends_here, tree_nos = grove.plots[leaves] == NO_PLOT, grove.first_tree + np.arange(trunks.count)
-        totals, votes = np.zeros((2, len(leaves), len(candidates)))
-        for i, settings in enumerate(candidates):
-            if (counted := ends_here & (tree_nos < settings.n_trees)).any():
-                totals[:, i] = (trunks.values_under(settings.rules)[leaves] * counted).sum(axis=1)
-                votes[:, i] = counted.sum(axis=1)
-        return pa.StructArray.from_arrays([to_lists(totals), to_lists(votes)], ["totals", "votes"])
-
-    if ((grove.trunks.left == LEAF) & (grove.plots == NO_PLOT)).any():
-        voted = rows.withColumn("ballot", in_slices(vote, _VOTES, "features", rows=2_000))
-        yield voted.select("*", "ballot.*").drop("features", "ballot")
-
-
-def _mean_votes(parts: Sequence[DataFrame], keys: Sequence[str], n_candidates: int) -> DataFrame:
-    means = ", ".join(f"sum(totals[{i}]) / sum(votes[{i}])" for i in range(n_candidates))
-    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(F.expr(f"array({means}) AS predictions"))
 
+def _ballots_of_final_nodes(parcels: DataFrame, candidates: Sequence[ForestSettings]) -> DataFrame:
+    """The same for the leaves within the trunks. Their guests need not meet, however many they are."""
 
-def _unstopped(rules: TreeRules) -> TreeRules:
-    return TreeRules(rules.features_per_split, rules.min_leaf_rows)
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, guests in (pair for batch in batches for pair in unpacked(batch)):
+            plot = Plot([node], Trees.leaf(node["above_values"][-1]), guests, np.zeros(len(guests), int))
+            yield _ballots_of_plot(plot, candidates)
 
+    return parcels.where(F.col("state") == FINAL).mapInArrow(vote, _BALLOT)
 
-def _laxest(rule_sets: Sequence[TreeRules]) -> TreeRules:
-    """Rules that go on for as long as any of `rule_sets` does."""
-    depths = [rules.max_depth for rules in rule_sets]
-    min_split_rows = min(rules.min_split_rows for rules in rule_sets)
-    return replace(rule_sets[0], min_split_rows=min_split_rows, max_depth=None if None in depths else max(depths))
 
+def _value_where_stopped(node: dict, rules: TreeRules) -> float:
+    """The value of the first node above this one that the rules would not have split; NaN if there is none."""
+    above = enumerate(zip(node["above_rows"], node["above_values"]))
+    return next((value for depth, (rows, value) in above if not rules.may_split(rows, depth)), np.nan)
 
-def _as_row(trees: Trees) -> dict[str, pa.Array]:
-    return {name: to_lists(column[None]) for name, column in trees._asdict().items()}
+
+def _mean_votes(ballots: Sequence[DataFrame], n_candidates: int) -> DataFrame:
+    means = ", ".join(f"try_divide(sum(totals[{i}]), sum(votes[{i}]))" for i in range(n_candidates))
+    return reduce(DataFrame.union, ballots).groupBy("id", "target").agg(F.expr(f"array({means}) AS predictions"))
+
+
+def _unstopped(rules: TreeRules) -> TreeRules:
+    return TreeRules(rules.features_per_split, rules.min_leaf_rows)
 
 
-def _from_row(table: pa.Table, row: int) -> Trees:
-    return Trees(*(table[name][row].values.to_numpy() for name in Trees._fields))
+def _covering(family: Sequence[ForestSettings]) -> ForestSettings:
+    """A forest with as many trees as any of the family, which go on for as long as any of theirs."""
+    depths = [own.rules.max_depth for own in family]
+    min_split_rows = min(own.rules.min_split_rows for own in family)
+    rules = replace(family[0].rules, min_split_rows=min_split_rows, max_depth=None if None in depths else max(depths))
+    return ForestSettings(max(own.n_trees for own in family), rules)

@@ -1,142 +1,88 @@
-"""The best split of tree nodes that are too large for one task, from histograms over all their rows."""
+"""The best split of tree nodes that are too large for one task, from histograms over all their rows.
+
+A histogram has a cell for every bin of every feature, so it leads to the split that a task with all rows would choose.
+"""
 
 from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabulark.functions.arrow import to_lists, to_matrix
-from tabulark.models.trees import TreeRules, Trees, bootstrap_weights
-from tabulark.operators.partials import reduce_partitions
-
-BINS = 64
-MAX_HELD_NODES = 1_024
+from tabulark.functions.arrow import arrow_schema, to_lists, to_matrix
+from tabulark.models.binning import BINS
+from tabulark.models.parcels import LARGE, SMALL, unpacked
+from tabulark.models.trees import TreeRules, feature_orders, split_scores
 
-_SPLIT_SCHEMA = (
-    "slot bigint, rows bigint, value double, is_mixed boolean, extents array<double>, "
-    "feature bigint, threshold double, gain double, sizes array<bigint>, means array<double>"
+MAX_HELD_NODES = 512
+# `feature`, `threshold` and `child_states` are null for a node that cannot be split. `rows` leaves guests out.
+SPLIT = (
+    "tree int, node bigint, n_members bigint, rows bigint, value double, gain double, feature int, threshold int, "
+    "child_states array<string>"
 )
 
-# The sums of rows, weights and weighted targets by feature and bin, and the minima and negated maxima of all columns.
+# The sums of members, rows, weights and weighted targets by feature and bin, and the lowest and negated highest target.
 Tally = tuple[np.ndarray, np.ndarray]
 
 
-class NodeSplits(NamedTuple):
-    """What a pass found for the node in each `slot`. `gain` is negative without a split; the last two are per child."""
-
-    slot: np.ndarray
-    rows: np.ndarray
-    value: np.ndarray
-    is_mixed: np.ndarray
-    extents: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    gain: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-
-
-def feature_extents(rows: DataFrame) -> np.ndarray:
-    """The lowest and then the highest value of every feature."""
-
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        return _lows(to_matrix(batch["features"]))
-
-    return reduce_partitions(rows.select("features"), measure, np.minimum, np.inf).reshape(2, -1) * [[1], [-1]]
-
-
-def best_splits(
-    rows: DataFrame, tree_nos: range, trunks: Trees, nodes: np.ndarray, grids: np.ndarray, rules: TreeRules, seed: int
-) -> NodeSplits:
-    """One pass for some leaves of the trunks. `grids` holds the extents that each one's equally wide bins span.
-
-    Tasks add up their own rows, so only histograms are shuffled, and only the chosen splits are collected.
-    """
-    slot_of_node = np.full(len(trunks.tree), -1)
-    slot_of_node[nodes] = np.arange(len(nodes))
-    shared = rows.sparkSession.sparkContext.broadcast((tuple(trunks), slot_of_node, grids, nodes))
+def best_splits(parcels: DataFrame, rules: TreeRules, task_rows: int) -> DataFrame:
+    """A row of `SPLIT` for each node that has drawn rows. Tasks add up their own parcels and shuffle only the sums."""
+    schema = arrow_schema(SPLIT)
 
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, Tally] = {}
-        for batch in filter(len, batches):
-            for slot, tally in _tallies(batch, tree_nos, Trees(*shared.value[0]), *shared.value[1:3], seed):
-                held[slot] = _add(held[slot], tally) if slot in held else tally
-                if len(held) == MAX_HELD_NODES:
-                    yield _released(held)
-        if held:
-            yield _released(held)
+        held: dict[tuple[int, int, int], Tally] = {}
+        for parcel, members in (pair for batch in batches for pair in unpacked(batch)):
+            key, tally = (parcel["tree"], parcel["node"], len(parcel["above_rows"])), _tally(members)
+            held[key] = _add(held[key], tally) if key in held else tally
+            if len(held) > MAX_HELD_NODES:
+                yield _as_row(*held.popitem())
+        yield from (_as_row(*entry) for entry in held.items())
 
     def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slot, (*_, own_grids, own_nodes) = key[0].as_py(), shared.value
-        parts = ((to_matrix(batch["sums"]).sum(axis=0), to_matrix(batch["lows"]).min(axis=0)) for batch in batches)
-        random = np.random.default_rng([seed, tree_nos.start, own_nodes[slot], 1])
-        found = slot, *_best_split(*reduce(_add, parts), own_grids[slot], rules, random)
-        yield pa.record_batch({name: [value] for name, value in zip(NodeSplits._fields, found)})
+        tree, node, depth = (part.as_py() for part in key)
+        parts = ((to_matrix(b["sums"]).view(float).sum(axis=0), to_matrix(b["lows"]).min(axis=0)) for b in batches)
+        if found := _best_split(*reduce(_add, parts), node, depth, rules, task_rows):
+            yield pa.RecordBatch.from_pylist([{"tree": tree, "node": node, **found}], schema)
 
-    examples = rows.select("id", "features", "target")
-    tallies = examples.mapInArrow(tally_task, "slot bigint, sums array<double>, lows array<double>")
-    table = tallies.groupBy("slot").applyInArrow(choose, _SPLIT_SCHEMA).toArrow().sort_by("slot")
-    shared.destroy()
-    splits = NodeSplits(*(to_matrix(c) if pa.types.is_list(c.type) else c.to_numpy() for c in table.columns))
-    return splits._replace(extents=splits.extents.reshape(-1, *grids.shape[1:]))
+    tallies = parcels.mapInArrow(tally_task, "tree bigint, node bigint, depth bigint, sums binary, lows array<double>")
+    return tallies.groupBy("tree", "node", "depth").applyInArrow(choose, SPLIT)
 
 
-def _lows(values: np.ndarray) -> np.ndarray:
-    return np.concatenate([values.min(axis=0), -values.max(axis=0)])
+def _tally(members: np.ndarray) -> Tally:
+    weight, codes = members["weight"].astype(float), members["codes"].T.astype(np.intp, order="C")
+    amounts, drawn = (None, np.sign(weight), weight, weight * members["target"]), members["target"][weight > 0]
+    sums = np.concatenate([np.bincount(column, amount, BINS) for amount in amounts for column in codes])
+    return sums, np.array([drawn.min(initial=np.inf), -drawn.max(initial=-np.inf)])
 
 
 def _add(left: Tally, right: Tally) -> Tally:
     return left[0] + right[0], np.minimum(left[1], right[1])
 
 
-def _released(held: dict[int, Tally]) -> pa.RecordBatch:
-    slots = list(held)
-    sums, lows = map(np.stack, zip(*map(held.pop, slots)))
-    return pa.record_batch({"slot": slots, "sums": to_lists(sums), "lows": to_lists(lows)})
-
-
-def _edges(grid: np.ndarray) -> np.ndarray:
-    """By feature, the upper ends of all bins but the last. The lowest value has a bin of its own."""
-    return np.linspace(*grid, BINS - 1, endpoint=False, axis=1)
-
-
-def _tallies(
-    batch: pa.RecordBatch, tree_nos: range, trunks: Trees, slot_of_node: np.ndarray, grids: np.ndarray, seed: int
-) -> Iterator[tuple[int, Tally]]:
-    values = np.column_stack([to_matrix(batch["features"]), batch["target"].to_numpy()])
-    n_features = values.shape[1] - 1
-    by_tree = bootstrap_weights(np.array(tree_nos), batch["id"].to_numpy(), seed)
-    for weights, slots in zip(by_tree, slot_of_node[trunks.leaves(values)].T):
-        counted = np.flatnonzero((weights > 0) & (slots >= 0))
-        counted = counted[np.argsort(slots[counted], kind="stable")]
-        for own in filter(len, np.split(counted, np.flatnonzero(np.diff(slots[counted])) + 1)):
-            slot, members = int(slots[own[0]]), values[own]
-            bins = [np.searchsorted(edges, column) for edges, column in zip(_edges(grids[slot]), members.T)]
-            cells = (bins + BINS * np.arange(n_features)[:, None]).ravel()
-            amounts = np.ones(len(own)), weights[own], weights[own] * members[:, -1]
-            sums = [np.bincount(cells, np.tile(amount, n_features), n_features * BINS) for amount in amounts]
-            yield slot, (np.concatenate(sums), _lows(members))
-
-
-def _best_split(
-    sums: np.ndarray, lows: np.ndarray, grid: np.ndarray, rules: TreeRules, random: np.random.Generator
-) -> tuple:
-    """The fields of `NodeSplits` after the slot. As in a task, features are drawn until one of them splits."""
-    running = sums.reshape(3, -1, BINS).cumsum(axis=2)
-    left, right = running[:, :, :-1], running[:, :, -1:] - running[:, :, :-1]
-    n_rows, weight, total = running[:, 0, -1]
-    extents = lows.reshape(2, -1) * [[1], [-1]]
-    means = np.stack([side[2] / np.maximum(side[1], 1) for side in (left, right)]).clip(*extents[:, -1])
-    # In single precision, gains that differ only through the order of addition tie.
-    gains = (left[1] * right[1] / weight * (means[0] - means[1]) ** 2).astype(np.float32)
-    gains[np.minimum(left[0], right[0]) < rules.min_leaf_rows] = -1
-    order, width = random.permutation(len(gains)), rules.features_per_split or len(gains)
-    tried = order[: (np.argmax(gains[order].max(axis=1) >= 0) // width + 1) * width]
-    feature = tried[gains[tried].max(axis=1).argmax()]
-    cut = feature, gains[feature].argmax()
-    node = int(n_rows), (total / weight).clip(*extents[:, -1]), extents[0, -1] < extents[1, -1], extents[:, :-1].ravel()
-    sizes = [int(left[0][cut]), int(right[0][cut])]
-    return *node, feature, _edges(grid)[cut], float(gains[cut]), sizes, means[:, *cut].tolist()
+def _as_row(key: tuple[int, int, int], tally: Tally) -> pa.RecordBatch:
+    columns = [*([part] for part in key), [tally[0].tobytes()], to_lists(tally[1][None])]
+    return pa.record_batch(columns, ["tree", "node", "depth", "sums", "lows"])
+
+
+def _best_split(sums: np.ndarray, lows: np.ndarray, node: int, depth: int, rules: TreeRules, task_rows: int) -> dict:
+    members, rows, weight, total = running = sums.reshape(4, -1, BINS).cumsum(axis=2)
+    (n_members, n_rows, whole_weight, whole_total), low, high = running[:, 0, -1], lows[0], -lows[1]
+    if not n_rows:
+        return {}
+    mean = (whole_total / whole_weight).clip(low, high)
+    found = {"n_members": int(n_members), "rows": int(n_rows), "value": mean, "gain": 0.0}
+    is_cut = (np.diff(rows, prepend=0) > 0) & (np.minimum(rows, n_rows - rows) >= rules.min_leaf_rows)
+    if low == high or not rules.may_split(n_rows, depth) or not is_cut.any():
+        return found
+
+    scores = np.where(is_cut, split_scores((total - weight * mean) / (high - low), weight, whole_weight), -1)
+    (order,), width = feature_orders(np.array([node]), len(scores)), rules.features_per_split or len(scores)
+    tried = order[: (is_cut[order].any(axis=1).argmax() // width + 1) * width]
+    feature = tried[scores[tried].max(axis=1).argmax()]
+    below = np.flatnonzero(scores[feature] == scores[feature].max())[-1]
+    threshold = (below + np.searchsorted(rows[feature], rows[feature, below], side="right")) // 2
+    sizes = members[feature, threshold], n_members - members[feature, threshold]
+    gain = float(scores[feature, below]) * whole_weight * (high - low) ** 2
+    states = [LARGE if size > task_rows else SMALL for size in sizes]
+    return found | {"gain": gain, "feature": feature, "threshold": threshold, "child_states": states}

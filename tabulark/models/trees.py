@@ -1,4 +1,7 @@
-"""Growing the trees of one task. Splits are exact and minimise squared error; for a 0/1 target that equals Gini."""
+"""Growing the trees of one task from binned features. Splits minimise squared error; for a 0/1 target that is Gini.
+
+Every draw is a hash of the seed, the tree and the row or the path to the node, so a node grows alike in any task.
+"""
 
 import math
 from dataclasses import dataclass
@@ -6,25 +9,50 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tabulark.models.binning import BINS
+
 LEAF = -1
 
 # The chances that a bootstrap sample of many rows draws a given row at most 0, 1, 2, ... times.
 _DRAW_CHANCES = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
 # The increment and the two multipliers of the SplitMix64 generator.
 _SPLIT_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# A node's targets are rounded to this many steps of their range, which makes sums exact in any order.
+_TARGET_STEPS = 2.0**30
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values.astype(np.uint64)
+    for factor in _SPLIT_MIX:
+        values *= np.uint64(factor)
+        values ^= values >> 31
+    return values.view(np.int64)
+
+
+def root_keys(tree_nos: np.ndarray, seed: int) -> np.ndarray:
+    """The keys that identify the trees' roots."""
+    return _mixed(~tree_nos - (seed + 1 << 32))
+
+
+def child_keys(keys: np.ndarray) -> np.ndarray:
+    """The keys of the left and the right child of each node."""
+    return _mixed(keys[:, None] + [1, 2]).ravel()
+
+
+def feature_orders(keys: np.ndarray, n_features: int) -> np.ndarray:
+    """The random order in which each node tries the features."""
+    return np.argsort(_mixed(keys[:, None] - np.arange(n_features)), axis=1)
 
 
 def bootstrap_weights(tree_nos: np.ndarray, ids: np.ndarray, seed: int) -> np.ndarray:
-    """How often each tree draws each row. It is a hash of seed, tree and id, so every task and retry agrees."""
+    """How often each tree draws each row."""
+    hashes = _mixed(_mixed(tree_nos + (seed + 1 << 32))[:, None] + ids)
+    return np.searchsorted(_DRAW_CHANCES, hashes.view(np.uint64) / 2.0**64)
 
-    def mixed(values: np.ndarray) -> np.ndarray:
-        for factor in _SPLIT_MIX:
-            values = values * np.uint64(factor)
-            values ^= values >> 31
-        return values
 
-    hashes = mixed(mixed((tree_nos + (seed + 1 << 32)).astype(np.uint64))[:, None] + ids.astype(np.uint64))
-    return np.searchsorted(_DRAW_CHANCES, hashes / 2.0**64)
+def split_scores(left_residual: np.ndarray, left_weight: np.ndarray, weight: np.ndarray | float) -> np.ndarray:
+    """The decrease in squared error per weight of the node. In single precision, equally good cuts tie."""
+    return (left_residual**2 / np.maximum(left_weight * (weight - left_weight), 1)).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -42,10 +70,18 @@ class TreeRules:
         return is_large if self.max_depth is None else is_large & (depth < self.max_depth)
 
 
+class Roots(NamedTuple):
+    """Nodes to grow trees from: the key, the depth and the number of rows of each."""
+
+    keys: np.ndarray
+    depths: np.ndarray
+    sizes: np.ndarray
+
+
 class Trees(NamedTuple):
-    """The nodes of several trees, each after its parent. Roots come first, and a right child follows its left one."""
+    """The nodes of several trees, level by level. A right child follows its left one, and takes the higher bins."""
 
-    tree: np.ndarray
+    root: np.ndarray
     depth: np.ndarray
     rows: np.ndarray
     value: np.ndarray
@@ -55,46 +91,36 @@ class Trees(NamedTuple):
     left: np.ndarray
 
     @classmethod
-    def bare_roots(cls, count: int) -> "Trees":
-        """Trees that have not seen a row or made a split."""
-        blanks = (np.zeros(count, kind) for kind in (int, int, float, int, float, float))
-        return cls(np.arange(count), *blanks, np.full(count, LEAF))
-
-    def split(self, nodes: np.ndarray, *splits: np.ndarray) -> "Trees":
-        """With two new leaves below each of `nodes`, given feature, threshold, gain and their rows and values."""
-        feature, threshold, gain, rows, value = splits
-        new = {"tree": self.tree[nodes].repeat(2), "depth": self.depth[nodes].repeat(2) + 1}
-        children = self.bare_roots(2 * len(nodes))._replace(**new, rows=rows.ravel(), value=value.ravel())
-        grown = Trees(*map(np.concatenate, zip(self, children)))
-        grown.feature[nodes], grown.threshold[nodes], grown.gain[nodes] = feature, threshold, gain
-        grown.left[nodes] = len(self.tree) + 2 * np.arange(len(nodes))
-        return grown
-
-    @property
-    def count(self) -> int:
-        return int(self.tree.max()) + 1
-
-    def leaves(self, features: np.ndarray) -> np.ndarray:
-        """The leaf of every row in every tree."""
-        nodes = np.tile(np.arange(self.count), (len(features), 1))
-        flat, moving = nodes.reshape(-1), np.arange(nodes.size)
-        while len(moving := moving[self.left[flat[moving]] != LEAF]):
-            at = flat[moving]
-            flat[moving] = self.left[at] + (features[moving // nodes.shape[1], self.feature[at]] > self.threshold[at])
+    def leaf(cls, value: float) -> "Trees":
+        """One tree without a split."""
+        return cls(*np.zeros((len(cls._fields), 1), int))._replace(value=np.array([value]), left=np.array([LEAF]))
+
+    def one_after_another(self) -> tuple[np.ndarray, "Trees"]:
+        """Where each tree starts and the last one ends, and the nodes tree by tree, each tree counting its own."""
+        order, offsets = np.argsort(self.root, kind="stable"), np.r_[0, np.cumsum(np.bincount(self.root))]
+        left = np.where(self.left == LEAF, LEAF, np.argsort(order)[self.left] - offsets[self.root])
+        return offsets.astype(np.int32), Trees(*(column[order] for column in self._replace(left=left)))
+
+    def leaves(self, codes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """The leaf that every row reaches from its root."""
+        nodes, moving = roots.copy(), np.arange(len(roots))
+        while len(moving := moving[self.left[nodes[moving]] != LEAF]):
+            at = nodes[moving]
+            nodes[moving] = self.left[at] + (codes[moving, self.feature[at]] > self.threshold[at])
         return nodes
 
     def values_under(self, rules: TreeRules) -> np.ndarray:
         """What each node would predict had growth stopped where the stricter `rules` say."""
         values = self.value.copy()
         undone = np.flatnonzero((self.left != LEAF) & ~rules.may_split(self.rows, self.depth))
-        for level in np.split(undone, np.flatnonzero(np.diff(self.depth[undone])) + 1):
+        for level in np.split(undone, np.flatnonzero(np.diff(self.depth[undone] - self.depth[self.root[undone]])) + 1):
             values[self.left[level]] = values[self.left[level] + 1] = values[level]
         return values
 
     def gains(self, n_features: int) -> np.ndarray:
         """The decrease in summed squared error that each tree owes to each feature."""
-        cells = self.tree * n_features + self.feature
-        return np.bincount(cells, self.gain, self.count * n_features).reshape(self.count, n_features)
+        cells = self.root * n_features + self.feature
+        return np.bincount(cells, self.gain, (self.root.max() + 1) * n_features).reshape(-1, n_features)
 
 
 class _Level(NamedTuple):
@@ -114,116 +140,102 @@ class _Level(NamedTuple):
 
 
 class _NodeSorter:
-    """Orders the entries within all nodes at once, by sorting integers that pack (node, rank, offset in the node)."""
+    """Orders the entries within all nodes at once, by sorting integers that pack (node, bin, offset in the node)."""
 
-    def __init__(self, level: _Level, n_ranks: int):
+    def __init__(self, level: _Level):
         offset_bits = np.frexp(level.sizes - 1)[1].astype(np.int64)
-        spans = 1 << (offset_bits + n_ranks.bit_length())
+        spans = BINS << offset_bits
         kind = np.uint32 if spans.sum() <= 1 << 32 else np.int64
         self.starts = np.repeat(level.starts, level.sizes)
         self.offsets = np.arange(len(self.starts)) - self.starts
-        self.frame = (np.repeat(np.cumsum(spans) - spans, level.sizes) + self.offsets).astype(kind)
+        self.base = np.repeat((np.cumsum(spans) - spans).astype(kind), level.sizes)
+        self.frame = self.base + self.offsets.astype(kind)
         self.shift = np.repeat(offset_bits.astype(kind), level.sizes)
         self.mask = (1 << self.shift) - 1
 
-    def sort(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The entries in order, and for each whether the next one has another rank."""
-        keys = np.sort(self.frame + (ranks << self.shift))
+    def sort(self, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries in order, and for each whether the next one has another bin."""
+        keys = np.sort(self.frame + (bins << self.shift)) - self.base
         return self.starts + (keys & self.mask), (keys ^ np.roll(keys, -1)) > self.mask
 
 
 def _best_per_node(scores: np.ndarray, is_valid: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The position of each node's highest valid score, or -1.
+    """The last position of each node's highest valid score, or -1.
 
-    Non-negative floats order like their bits, so the lowest bits can carry the position through one maximum.
+    Non-negative floats order like their bits, so further bits can carry the position through one maximum.
     """
-    mask = (1 << len(scores).bit_length()) - 1
-    packed = np.where(is_valid, scores.view(np.int64) & ~mask | np.arange(len(scores)), -1)
-    winners = np.maximum.reduceat(packed, starts)
-    return np.where(winners >= 0, winners & mask, -1)
+    packed = np.where(is_valid, scores.view(np.int32).astype(np.int64) << 32 | np.arange(len(scores)), -1)
+    return np.maximum.reduceat(packed, starts).astype(np.int32)
 
 
 class TreeGrower:
-    """Grows trees on bootstrap samples of one set of rows, all nodes of a level at once."""
-
-    def __init__(self, features: np.ndarray, target: np.ndarray, random: np.random.Generator):
-        self.features = features
-        self.target = target
-        self.random = random
-        ranks = [np.unique(column, return_inverse=True)[1] for column in features.T]
-        self.ranks = np.concatenate(ranks).astype(np.uint32)
-
-    def grow(self, draws: np.ndarray, rules: TreeRules, depth: int = 0) -> Trees:
-        """A tree for each row of `draws`, which says how often it draws each row. The roots lie at `depth`."""
-        level = _Level(np.count_nonzero(draws, axis=1), np.nonzero(draws)[1], draws[draws > 0].astype(float))
-        tree, levels, n_nodes = np.arange(len(draws)), [], 0
-        while len(tree):
-            target, starts = self.target[level.row], level.starts
+    """Grows trees from rows that are listed root after root, all nodes of a level at once."""
+
+    def __init__(self, codes: np.ndarray, target: np.ndarray, rules: TreeRules):
+        self.codes = np.ascontiguousarray(codes)
+        self.target = np.ascontiguousarray(target)
+        self.rules = rules
+
+    def grow(self, roots: Roots, weights: np.ndarray) -> Trees:
+        """`weights` says how often its tree drew each row."""
+        level = _Level(roots.sizes, np.arange(len(weights)), weights.astype(float))
+        root, keys, levels, n_nodes = np.arange(len(roots.keys)), roots.keys, [], 0
+        while len(root):
+            target, starts, depth = self.target[level.row], level.starts, roots.depths[root] + len(levels)
             low = np.minimum.reduceat(target, starts)
             high = np.maximum.reduceat(target, starts)
             mean = np.add.reduceat(level.weight * target, starts) / np.add.reduceat(level.weight, starts)
-            is_open = (low < high) & rules.may_split(level.sizes, depth)
-            gain, feature, threshold = self._choose_splits(level, mean, is_open, rules)
-            splits, n_nodes = gain >= 0, n_nodes + len(tree)
+            is_open = (low < high) & self.rules.may_split(level.sizes, depth)
+            gain, feature, threshold = self._choose_splits(level, keys, np.stack([low, high - low]), is_open)
+            splits, n_nodes = gain >= 0, n_nodes + len(root)
             left = np.where(splits, n_nodes + 2 * (np.cumsum(splits) - 1), LEAF)
-            depths, value = np.full(len(tree), depth), mean.clip(low, high)
-            levels.append(Trees(tree, depths, level.sizes, value, feature, threshold, gain.clip(0), left))
+            levels.append(Trees(root, depth, level.sizes, mean.clip(low, high), feature, threshold, gain.clip(0), left))
             level = self._children(level.only(splits), feature[splits], threshold[splits])
-            tree, depth = np.repeat(tree[splits], 2), depth + 1
+            root, keys = np.repeat(root[splits], 2), child_keys(keys[splits])
         return Trees(*map(np.concatenate, zip(*levels)))
 
-    def _choose_splits(self, level: _Level, mean: np.ndarray, is_open: np.ndarray, rules: TreeRules) -> tuple:
+    def _choose_splits(self, level: _Level, keys: np.ndarray, ranges: np.ndarray, is_open: np.ndarray) -> tuple:
         """Gain (negative without a split), feature and threshold per node. Features are drawn until one splits."""
-        n_nodes, n_features = len(mean), self.features.shape[1]
+        n_nodes, n_features = len(keys), self.codes.shape[1]
         gain = np.full(n_nodes, -1.0)
-        feature = np.zeros(n_nodes, int)
-        threshold = np.zeros(n_nodes)
-        order = np.zeros((n_nodes, n_features), int)
-        width = rules.features_per_split or n_features
-        order[is_open] = self._feature_orders(is_open.sum(), width)
+        feature, threshold = np.zeros((2, n_nodes), int)
+        width = self.rules.features_per_split or n_features
         for first in range(0, n_features, width):
             if not (nodes := is_open & (gain < 0)).any():
                 break
-            best = self._best_of(level.only(nodes), mean[nodes], order[nodes, first : first + width], rules)
-            gain[nodes], feature[nodes], threshold[nodes] = best
+            tried = feature_orders(keys[nodes], n_features)[:, first : first + width]
+            gain[nodes], feature[nodes], threshold[nodes] = self._best_of(level.only(nodes), *ranges[:, nodes], tried)
         return gain, feature, threshold
 
-    def _feature_orders(self, count: int, width: int) -> np.ndarray:
-        """A random order of the features for each node. Among the nodes, all features lead about equally often."""
-        n_features = self.features.shape[1]
-        turns = max(n_features // width, 1)
-        decks = self.random.permuted(np.tile(np.arange(n_features), (math.ceil(count / turns), 1)), axis=1)
-        orders = np.concatenate([np.roll(decks, -turn * width, axis=1) for turn in range(turns)])
-        return orders[self.random.permutation(len(orders))[:count]]
-
-    def _best_of(self, level: _Level, mean: np.ndarray, tried: np.ndarray, rules: TreeRules) -> tuple:
-        """The best split of each node among its row of `tried` features."""
-        sizes, starts, n = level.sizes, level.starts, len(self.target)
-        sorter = _NodeSorter(level, n)
-        # One complex running sum serves weights and residuals. Residuals add up to 0 per node, so they need no reset.
-        amounts = level.weight * (1 + 1j * (self.target[level.row] - np.repeat(mean, sizes)))
-        totals = np.add.reduceat(level.weight, starts)
-        before = np.repeat(np.cumsum(totals) - totals, sizes)
-        through = np.repeat(np.cumsum(totals), sizes)
+    def _best_of(self, level: _Level, low: np.ndarray, span: np.ndarray, tried: np.ndarray) -> tuple:
+        """The best split of each node among its row of `tried` features, half-way between two bins that have rows."""
+        sizes, starts, sorter = level.sizes, level.starts, _NodeSorter(level)
+        steps = np.rint((self.target[level.row] - np.repeat(low, sizes)) / np.repeat(span, sizes) * _TARGET_STEPS)
+        # One complex running sum serves weights and targets.
+        amounts = level.weight * (1 + 1j * steps)
+        totals = np.add.reduceat(amounts, starts)
+        weight, mean = np.repeat(totals.real, sizes), np.repeat(totals.imag / totals.real, sizes)
         smaller_side = np.minimum(sorter.offsets + 1, np.repeat(sizes, sizes) - sorter.offsets - 1)
-        is_allowed = smaller_side >= rules.min_leaf_rows
+        is_allowed, cells = smaller_side >= self.rules.min_leaf_rows, level.row * self.codes.shape[1]
         best = np.full(len(sizes), -1.0)
         feature = np.zeros(len(sizes), int)
         edges = np.zeros((2, len(sizes)), int)
         for candidate in tried.T:
-            order, value_changes = sorter.sort(self.ranks.take(np.repeat(candidate * n, sizes) + level.row))
-            left = np.cumsum(amounts.take(order))
-            scores = left.imag**2 / np.maximum((left.real - before) * (through - left.real), 1)
-            cuts = _best_per_node(scores, value_changes & is_allowed, starts)
+            order, bin_changes = sorter.sort(self.codes.take(cells + np.repeat(candidate, sizes)))
+            left = amounts.take(order)
+            left[starts[1:]] -= totals[:-1]
+            np.cumsum(left, out=left)
+            scores = split_scores(left.imag - left.real * mean, left.real, weight)
+            cuts = _best_per_node(scores, bin_changes & is_allowed, starts)
             better = np.flatnonzero((cuts >= 0) & (scores[cuts] > best))
             best[better], feature[better] = scores[cuts[better]], candidate[better]
             edges[:, better] = order[cuts[better] + [[0], [1]]]
-        below, above = self.features[level.row[edges], feature]
-        return best * totals, feature, np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
+        threshold = self.codes[level.row[edges], feature].sum(axis=0) // 2
+        return np.where(best < 0, -1, best * totals.real * (span / _TARGET_STEPS) ** 2), feature, threshold
 
     def _children(self, level: _Level, feature: np.ndarray, threshold: np.ndarray) -> _Level:
         parent = np.repeat(np.arange(len(feature)), level.sizes)
-        values = self.features.take(level.row * self.features.shape[1] + feature[parent])
-        child = 2 * parent + (values > threshold[parent])
+        codes = self.codes.take(level.row * self.codes.shape[1] + feature[parent])
+        child = 2 * parent + (codes > threshold[parent])
         order = np.argsort(child, kind="stable")
         return _Level(np.bincount(child, minlength=2 * len(feature)), level.row[order], level.weight[order])

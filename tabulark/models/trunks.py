@@ -1,127 +1,87 @@
 """How a forest's work is spread over the cluster (Panda et al., "PLANET", 2009).
 
-A tree's trunk is the part whose nodes hold too many rows for one task. It is grown a level per pass, from histograms
-over all rows of each node. Every node that fits is then finished in one task, with exact splits: Spark shuffles the
-node's rows to its plot. A large node that cannot be split, such as a mass of identical rows, is a leaf of the trunk and
-its rows go nowhere.
+A tree's trunk is the part whose nodes hold too many rows for one task. All trunks grow together, a level per step, and
+every node that fits is then finished in one task. Both follow one rule, so `task_rows` does not change the trees. The
+trunks and the rows of their nodes are tables: the driver only learns whether another level is needed.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.arrow import in_slices, to_matrix
-from tabulark.models.histogram_splits import best_splits, feature_extents
-from tabulark.models.trees import LEAF, TreeGrower, TreeRules, Trees, bootstrap_weights
-from tabulark.runtime import MAX_BROADCAST_BYTES, parallelism
+from tabulark.models.parcels import LARGE, SMALL, one_level_down, unpacked
+from tabulark.models.trees import Roots, TreeGrower, TreeRules, Trees
+from tabulark.runtime import checkpoint, parallelism
 
 TASK_ROWS = 100_000
-NO_PLOT = -1
 
-# Roots that fit a task all need the same rows, so they share this many plots instead of getting one each.
-_ROOT_PLOTS = 8
-_PLOTS_PER_GROVE = 20_000
-_ROWS_PER_GROWTH_STEP = 100_000
-_MAX_TASKS_PER_CORE = 4
+_ROWS_PER_GROWTH_STEP = 70_000
+_GROWTH_STEPS_PER_TASK = 32
 
 
-@dataclass(frozen=True)
-class Grove:
-    """The trunks of consecutive trees from `first_tree` on, few enough to broadcast.
+class Plot(NamedTuple):
+    """Some small nodes with a parcel's columns for each, the `trees` that grew from them, and their guests."""
 
-    `shared` holds the fields of their `Trees` and then each node's plot: `NO_PLOT` unless a task is to finish it.
+    nodes: list[dict]
+    trees: Trees
+    guests: np.ndarray
+    node_of_guest: np.ndarray
+
+
+def through_the_trunks(
+    roots: DataFrame, find_splits: Callable[[DataFrame], DataFrame]
+) -> tuple[list[DataFrame], DataFrame]:
+    """Send parcels of large roots down until no node is large. Gives each level's splits, and the last parcels."""
+    large, all_splits, ends = roots, [], []
+    while not ends or not large.isEmpty():
+        all_splits.append(checkpoint(find_splits(large)))
+        level = checkpoint(one_level_down(large, all_splits[-1]))
+        large = level.where(F.col("state") == LARGE)
+        ends.append(level.where(F.col("state") != LARGE))
+    return all_splits, reduce(DataFrame.union, ends)
+
+
+def finish(
+    parcels: DataFrame, n_members: int, rules: TreeRules, harvest: Callable[[Plot], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Gather each small node in a task, grow it to the end, and return only what `harvest` makes of that.
+
+    The parcels hold at most `n_members` members.
     """
 
-    first_tree: int
-    shared: Broadcast
-
-    @classmethod
-    def of(cls, spark: SparkSession, first_tree: int, trunks: Trees, plots: np.ndarray) -> "Grove":
-        return cls(first_tree, spark.sparkContext.broadcast((*trunks, plots)))
-
-    @property
-    def trunks(self) -> Trees:
-        return Trees(*self.shared.value[:-1])
-
-    @property
-    def plots(self) -> np.ndarray:
-        return self.shared.value[-1]
-
-    def route(self, rows: DataFrame, drawn_as: Column | None = None, seed: int = 0) -> DataFrame:
-        """Each row once for every `plot` that it reaches. With an id in `drawn_as`, only in the trees that drew it."""
-        if (self.plots != NO_PLOT).all():
-            return rows.withColumn("plot", F.expr(f"explode(sequence(0, {self.plots.max()}))"))
-
-        def reached(features: pa.Array, ids: pa.Array) -> pa.Array:
-            plots = self.plots[self.trunks.leaves(to_matrix(features))]
-            weights = bootstrap_weights(self.first_tree + np.arange(plots.shape[1]), ids.fill_null(0).to_numpy(), seed)
-            goes = (plots != NO_PLOT) & ((weights.T > 0) | ids.is_null().to_numpy(zero_copy_only=False)[:, None])
-            offsets = np.r_[0, np.cumsum(goes.sum(axis=1))].astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, plots[goes].astype(np.int32))
-
-        ids = F.lit(drawn_as).cast("bigint")
-        routed = rows.withColumn("plot", in_slices(reached, "array<int>", "features", ids, rows=2_000))
-        return routed.withColumn("plot", F.explode("plot"))
-
-    def by_plot(self, rows: DataFrame, drawn_as: Column, seed: int) -> GroupedData:
-        """The routed rows grouped by `plot`, with the plots dealt evenly to the tasks."""
-        by_size = self.trunks.rows[self.plots != NO_PLOT].sum() // TASK_ROWS
-        tasks = max(min(self.plots.max() + 1, _MAX_TASKS_PER_CORE * parallelism(rows)), by_size, 1)
-        return self.route(rows, drawn_as, seed).repartitionById(int(tasks), "plot").groupBy("plot")
-
-    def finish(self, plot: pa.Table, rules: TreeRules, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, Trees]]:
-        """Grow a plot's nodes to the end, a few at a time: the nodes, their trees' numbers, and what grew from them."""
-        plot, trunks = plot.sort_by("id"), self.trunks
-        number, ids = plot["plot"][0].as_py(), plot["id"].to_numpy()
-        random = np.random.default_rng([seed, self.first_tree, number])
-        grower = TreeGrower(to_matrix(plot["features"]), plot["target"].to_numpy(), random)
-        own, step = np.flatnonzero(self.plots == number), math.ceil(_ROWS_PER_GROWTH_STEP / len(plot))
-        for nodes in np.split(own, range(step, len(own), step)):
-            tree_nos = self.first_tree + trunks.tree[nodes]
-            weights = bootstrap_weights(tree_nos, ids, seed)
-            # A tree that drew none of a handful of rows takes them all.
-            weights[~weights.any(axis=1)] = 1
-            yield nodes, tree_nos, grower.grow(weights, rules, trunks.depth[nodes[0]])
-
-
-def grow_trunks(rows: DataFrame, n_rows: int, n_trees: int, rules: TreeRules, task_rows: int, seed: int) -> list[Grove]:
-    """Split every tree's nodes until they hold at most `task_rows` of the `n_rows` rows or cannot be split."""
-    if n_rows <= task_rows:
-        return [Grove.of(rows.sparkSession, 0, Trees.bare_roots(n_trees), np.arange(n_trees) % _ROOT_PLOTS)]
-    extents = feature_extents(rows)
-    step, groves = max(_PLOTS_PER_GROVE * task_rows // n_rows, 1), []
-    for first in range(0, n_trees, step):
-        trunks = _split_large_nodes(rows, range(first, min(first + step, n_trees)), extents, rules, task_rows, seed)
-        fits = (trunks.left == LEAF) & (trunks.rows <= task_rows)
-        groves.append(Grove.of(rows.sparkSession, first, trunks, np.where(fits, np.cumsum(fits) - 1, NO_PLOT)))
-    return groves
-
-
-def _split_large_nodes(
-    rows: DataFrame, tree_nos: range, extents: np.ndarray, rules: TreeRules, task_rows: int, seed: int
-) -> Trees:
-    """A node's histograms span its parent's extents. If they show no split, it gets one more pass with its own."""
-    trunks = Trees.bare_roots(len(tree_nos))
-    large, grids = np.arange(len(tree_nos)), np.repeat(extents[None], len(tree_nos), axis=0)
-    while len(large):
-        if sum(part.nbytes for part in (*trunks, grids)) > MAX_BROADCAST_BYTES:
-            raise ValueError(f"the trunks are too large to send to every task; allow more than {task_rows:,} task rows")
-        found = best_splits(rows, tree_nos, trunks, large, grids, rules, seed)
-        nodes = large[found.slot]
-        trunks.rows[nodes], trunks.value[nodes] = found.rows, found.value
-        may_split = found.is_mixed & (found.rows > task_rows) & rules.may_split(found.rows, trunks.depth[nodes])
-        splits = may_split & (found.gain >= 0)
-        retries = may_split & ~splits & (found.extents != grids[found.slot]).any(axis=(1, 2))
-        children = len(trunks.tree) + np.arange(2 * splits.sum())
-        chosen = (part[splits] for part in (found.feature, found.threshold, found.gain, found.sizes, found.means))
-        trunks = trunks.split(nodes[splits], *chosen)
-        still_large = trunks.rows[children] > task_rows
-        large = np.concatenate([nodes[retries], children[still_large]])
-        grids = np.concatenate([found.extents[retries], found.extents[splits].repeat(2, axis=0)[still_large]])
-    return trunks
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n_waiting = [], 0
+        for _, own in groupby((pair for batch in batches for pair in unpacked(batch)), lambda pair: pair[0]["node"]):
+            (node, *_), parts = zip(*own)
+            if (members := np.concatenate(parts))["weight"].any():
+                waiting.append((node, members))
+                n_waiting += len(members)
+            if n_waiting >= _ROWS_PER_GROWTH_STEP:
+                yield harvest(_grown(*zip(*waiting), rules))
+                waiting, n_waiting = [], 0
+        if waiting:
+            yield harvest(_grown(*zip(*waiting), rules))
+
+    n_steps = math.ceil(n_members / _ROWS_PER_GROWTH_STEP)
+    n_tasks = max(min(n_steps, parallelism(parcels)), n_steps // _GROWTH_STEPS_PER_TASK)
+    # Roots are few and equally large, so they are dealt out in turn.
+    task = F.pmod(F.expr("if(size(above_rows) = 0, tree, node)"), F.lit(n_tasks)).cast("int")
+    small = parcels.where(F.col("state") == SMALL).repartitionById(n_tasks, task)
+    return small.sortWithinPartitions("node").mapInArrow(grow, schema)
+
+
+def _grown(nodes: tuple[dict, ...], parts: tuple[np.ndarray, ...], rules: TreeRules) -> Plot:
+    members, owners = np.concatenate(parts), np.repeat(np.arange(len(nodes)), list(map(len, parts)))
+    is_guest = members["weight"] == 0
+    drawn, guests = (members.take(np.flatnonzero(chosen)) for chosen in (~is_guest, is_guest))
+    keys, depths = np.array([(node["node"], len(node["above_rows"])) for node in nodes]).T
+    grower = TreeGrower(drawn["codes"], drawn["target"], rules)
+    trees = grower.grow(Roots(keys, depths, np.bincount(owners[~is_guest])), drawn["weight"])
+    return Plot(list(nodes), trees, guests, owners[is_guest])

@@ -24,8 +24,13 @@ DIABETES_FOREST = ForestSettings(n_trees=100, rules=TreeRules(features_per_split
 
 
 def screenings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete screenings as `id`, `features` and `target`."""
-    complete = load(spark, data_dir, "patients").where(all_present([*MEASUREMENTS, "outcome"]))
+    """The complete screenings of a data folder."""
+    return complete_screenings(load(spark, data_dir, "patients"))
+
+
+def complete_screenings(patients: DataFrame) -> DataFrame:
+    """The rows without a null as `id`, `features` and `target`."""
+    complete = patients.where(all_present([*MEASUREMENTS, "outcome"]))
     rows = complete.select("patient_id", Encoding(MEASUREMENTS).vector(), F.col("outcome").cast("double"))
     return rows.toDF("id", "features", "target")
 
@@ -33,7 +38,11 @@ def screenings(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def diabetes_lasso_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the measurements by their weight in a cross-validated lasso for the outcome."""
-    holdout = Holdout.measure(screenings(spark, data_dir), "id", F.col("features"), "target")
+    return lasso_weights(spark, Holdout.measure(screenings(spark, data_dir), "id", F.col("features"), "target"))
+
+
+def lasso_weights(spark: SparkSession, holdout: Holdout) -> DataFrame:
+    """The rows of `diabetes_lasso_weights`; none without training rows."""
     rows = []
     if holdout.train:
         alpha = search_penalty(holdout.folds).best_alpha
@@ -52,10 +61,14 @@ def diabetes_forest(
     at most `task_rows` rows is finished in one task.
     """
     rows = screenings(spark, data_dir)
-    forest = _fit_forest(rows, Output(spark, output_dir, "diabetes_forest"), task_rows)
+    return probabilities(rows, fit_forest(rows, Output(spark, output_dir, "diabetes_forest"), task_rows))
+
+
+def probabilities(rows: DataFrame, forest: Forest | None) -> DataFrame:
+    """The rows of `diabetes_forest` for the held-out ones among the screenings."""
     test = rows.where(is_held_out("id"))
     if not forest:
-        return local_frame(spark, [], "patient_id bigint, outcome int, probability double, predicted int")
+        return local_frame(rows.sparkSession, [], "patient_id bigint, outcome int, probability double, predicted int")
     return test.join(forest.predict(test), "id").selectExpr(
         "id AS patient_id", "int(target) AS outcome", "prediction AS probability", "int(prediction > 0.5) AS predicted"
     )
@@ -67,8 +80,12 @@ def diabetes_forest_importance(spark: SparkSession, data_dir: str, forest_dir: s
 
     Uses the forest saved in `forest_dir`, or else grows that same forest again.
     """
-    forest = _saved_or_new_forest(screenings(spark, data_dir), forest_dir)
-    shares = forest.feature_shares(len(MEASUREMENTS)) if forest else []
+    return importances(spark, _saved_or_new_forest(screenings(spark, data_dir), forest_dir))
+
+
+def importances(spark: SparkSession, forest: Forest | None) -> DataFrame:
+    """The rows of `diabetes_forest_importance`."""
+    shares = forest.feature_shares() if forest else []
     mean, spread = (shares.mean(axis=0), shares.std(axis=0)) if len(shares) else np.zeros((2, len(MEASUREMENTS)))
     rows = zip(MEASUREMENTS, mean, spread, _ranks(mean))
     return local_frame(spark, rows, "feature string, importance double, importance_std double, rank_no int")
@@ -87,23 +104,28 @@ def diabetes_local_explanations(
     Uses the forest saved in `forest_dir`, or else grows that same forest again.
     """
     rows = screenings(spark, data_dir)
-    table = local_frame(spark, [], "patient_id bigint, feature string, bin_no int, weight double")
-    if forest := _saved_or_new_forest(rows, forest_dir):
-        test = rows.where(is_held_out("id"))
-        train = rows.where(~is_held_out("id"))
-        weights = explain_rows(test, train, forest.predict, len(MEASUREMENTS), n_samples)
-        feature = F.lit(list(MEASUREMENTS))[F.col("feature_no")]
-        table = weights.select("id", feature, "bin_no", "weight").toDF(*table.columns)
+    table = local_explanations(rows, _saved_or_new_forest(rows, forest_dir), n_samples)
     return Output(spark, output_dir, "diabetes_local_explanations").write("explanations", table)
 
 
-def _fit_forest(rows: DataFrame, output: Output, task_rows: int = TASK_ROWS) -> Forest | None:
+def local_explanations(rows: DataFrame, forest: Forest | None, n_samples: int = N_SAMPLES) -> DataFrame:
+    """The rows of `diabetes_local_explanations` for the held-out ones among the screenings."""
+    table = local_frame(rows.sparkSession, [], "patient_id bigint, feature string, bin_no int, weight double")
+    if not forest:
+        return table
+    test, train = rows.where(is_held_out("id")), rows.where(~is_held_out("id"))
+    weights = explain_rows(test, train, forest.predict, len(MEASUREMENTS), n_samples)
+    return weights.select("id", F.lit(list(MEASUREMENTS))[F.col("feature_no")], "bin_no", "weight").toDF(*table.columns)
+
+
+def fit_forest(rows: DataFrame, output: Output, task_rows: int = TASK_ROWS) -> Forest | None:
+    """Grow and store the forest of the training rows among the screenings; None without any."""
     return Forest.fit(rows.where(~is_held_out("id")), DIABETES_FOREST, output, task_rows=task_rows)
 
 
 def _saved_or_new_forest(rows: DataFrame, forest_dir: str | None) -> Forest | None:
     spark = rows.sparkSession
-    return Forest.read(spark, forest_dir) if forest_dir else _fit_forest(rows, Output(spark, None, "diabetes_forest"))
+    return Forest.read(spark, forest_dir) if forest_dir else fit_forest(rows, Output(spark, None, "diabetes_forest"))
 
 
 def _ranks(scores: Sequence[float]) -> list[int]:

@@ -1,7 +1,7 @@
 """Finding input tables and writing result tables."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,15 +49,15 @@ def load_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{table}.parquet}}")
 
 
-def write_table(df: DataFrame, path: str, rows_per_group: int | None = None) -> None:
+def write_table(df: DataFrame, path: str, rows_per_group: int | None = None, folders_by: Sequence[str] = ()) -> None:
     """Write a Parquet table in place of an earlier version, with the marker that says it is complete.
 
     Spark reads thousands of rows of a row group at once, so tables of very wide rows should limit the groups.
     """
-    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
     if rows_per_group:
         options["parquet.block.row.count.limit"] = rows_per_group
-    (df.coalesce(1) if df.isLocal() else df).write.options(**options).parquet(path, mode="overwrite")
+    (df.coalesce(1) if df.isLocal() else df).write.options(**options).parquet(path, "overwrite", list(folders_by))
     logger.info("wrote %s", path)
 
 
@@ -74,9 +74,11 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, df: DataFrame, rows_per_group: int | None = None) -> DataFrame:
+    def write(
+        self, name: str, df: DataFrame, rows_per_group: int | None = None, folders_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Write a table and return it as stored, so that using the result does not compute it again."""
-        write_table(df, self.path(name), rows_per_group)
+        write_table(df, self.path(name), rows_per_group, folders_by)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -1,15 +1,20 @@
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import to_lists
-from tabulark.models import trunks
+from tabulark.models import parcels
+from tabulark.models.binning import BINS, bin_codes, take_census
 from tabulark.models.forest import Forest, ForestSettings, held_out_predictions
-from tabulark.models.trees import LEAF, TreeGrower, TreeRules, bootstrap_weights
-from tabulark.models.trunks import NO_PLOT, grow_trunks
+from tabulark.models.trees import LEAF, Roots, TreeGrower, TreeRules, Trees, bootstrap_weights, root_keys
 from tabulark.plans.patients import diabetes
 from tabulark.plans.patients.diabetes import MEASUREMENTS
+from tabulark.plans.patients.report import diabetes_report
+from tabulark.runtime import concurrently
+from tabulark.sources.reports import read_report
 from tabulark.sources.tables import Output
 from tests.brute_force import forest, lasso_path, lasso_search, mse, tree_predictions
 from tests.support import frame, read_table, rows, split_hashes
@@ -28,24 +33,34 @@ def planted() -> tuple[np.ndarray, np.ndarray]:
     return x, 3 * (x[:, 0] > 0) + x[:, 1] + 0.3 * random.normal(size=len(x))
 
 
+def as_codes(x: np.ndarray) -> np.ndarray:
+    return np.clip(30 * x + 128, 0, BINS - 1).astype(np.uint8)
+
+
+def grown(codes: np.ndarray, y: np.ndarray, draws: np.ndarray, rules: TreeRules) -> Trees:
+    trees, drawn = np.nonzero(draws)
+    roots = Roots(root_keys(np.arange(len(draws)), 0), np.zeros(len(draws), int), np.bincount(trees))
+    return TreeGrower(codes[drawn], y[drawn], rules).grow(roots, draws[trees, drawn])
+
+
 @pytest.mark.parametrize("rules", [TreeRules(), TreeRules(None, 4, 10, 5)], ids=["full", "limited"])
 def test_a_tree_gains_what_a_recursive_tree_gains_on_the_same_bootstrap(planted, rules):
-    (x, y), gains = (part[:400] for part in planted), np.zeros(4)
+    x, y, gains = as_codes(planted[0][:400]), planted[1][:400], np.zeros(4)
     limits = rules.min_leaf_rows, rules.min_split_rows, rules.max_depth or np.inf
     expected = tree_predictions(x, y, x, 4, np.random.default_rng(1), gains, *limits)
     draws = np.bincount(np.random.default_rng(1).integers(400, size=400), minlength=400)
-    tree, drawn = TreeGrower(x, y, np.random.default_rng(1)).grow(draws[None], rules), np.flatnonzero(draws)
-    np.testing.assert_allclose(tree.value[tree.leaves(x[drawn])[:, 0]], expected[drawn])
+    tree, drawn = grown(x, y, draws[None], rules), np.flatnonzero(draws)
+    np.testing.assert_allclose(tree.value[tree.leaves(x[drawn], 0 * drawn)], expected[drawn])
     assert tree.gains(4).sum() == pytest.approx(gains.sum())
     assert tree.rows[tree.left == LEAF].min() >= rules.min_leaf_rows
 
 
 def test_stricter_stopping_rules_give_the_top_of_the_same_trees(planted):
-    x, y = planted
+    x, y, roots = as_codes(planted[0]), planted[1], np.arange(3_000) // 1_000
     strict = TreeRules(min_split_rows=300, max_depth=4)
     draws = bootstrap_weights(np.arange(3), np.arange(len(x)), 0)
-    full, short = (TreeGrower(x, y, np.random.default_rng(2)).grow(draws, rules) for rules in (TreeRules(), strict))
-    np.testing.assert_allclose(full.values_under(strict)[full.leaves(x)], short.value[short.leaves(x)])
+    full, short = (grown(x, y, draws, rules) for rules in (TreeRules(), strict))
+    np.testing.assert_allclose(full.values_under(strict)[full.leaves(x, roots)], short.value[short.leaves(x, roots)])
 
 
 def test_every_tree_draws_a_bootstrap_sample_of_its_own():
@@ -54,49 +69,68 @@ def test_every_tree_draws_a_bootstrap_sample_of_its_own():
     np.testing.assert_allclose(np.cov(draws), np.eye(6), atol=0.02)
 
 
-def test_large_nodes_are_split_by_all_rows_that_their_tree_drew(spark, planted):
-    x, y = planted
-    (grove,) = grow_trunks(as_rows(spark, x, y).repartition(3), len(x), 12, TreeRules(), 900, seed=0)
-    found, draws = grove.trunks, bootstrap_weights(np.arange(12), np.arange(len(x)), 0)
-    leaves, is_leaf = found.leaves(x).T.ravel(), found.left == LEAF
-    n_rows, weight, total = (np.bincount(leaves, part.ravel())[is_leaf] for part in (draws > 0, draws, draws * y))
-    assert found.rows[is_leaf].tolist() == n_rows.tolist() and n_rows.max() <= 900
-    np.testing.assert_allclose(found.value[is_leaf], total / weight)
-    exact = TreeGrower(x, y, np.random.default_rng(0)).grow(draws, TreeRules(max_depth=1))
-    np.testing.assert_allclose(found.gain[:12], exact.gain[:12], rtol=0.08)
-    assert len(set(found.gain[:12])) == 12
-
-
-def test_a_forest_of_small_tasks_is_as_good_as_one_of_whole_trees(spark, planted, out, monkeypatch):
-    monkeypatch.setattr(trunks, "_PLOTS_PER_GROVE", 130)
+def test_bins_are_equally_full_in_any_partitioning_despite_an_outlier(spark):
+    random = np.random.default_rng(1)
+    x = np.column_stack([random.normal(size=60_000), 1e9 + random.random(60_000), random.integers(-2, 3, 60_000)])
+    x[0, :2] = 1e300, -1e300
+    df = as_rows(spark, x, x[:, 2]).withColumn("is_guest", F.lit(False))
+    one, other = (take_census(df.repartition(n)).edges for n in (1, 7))
+    assert all(map(np.array_equal, one, other)) and one[2].tolist() == [-1.5, -0.5, 0.5, 1.5]
+    np.testing.assert_allclose([np.bincount(own) for own in bin_codes(x, one).T[:2]], len(x) / BINS, rtol=0.25)
+
+
+def test_large_nodes_are_split_by_all_rows_that_their_tree_drew(spark, planted, out, monkeypatch):
+    monkeypatch.setattr(parcels, "ROWS_PER_GROUP", 500)
+    (x, y), rules = planted, TreeRules(max_depth=2)
+    df, output = as_rows(spark, x, y).repartition(3), Output(spark, out, "forest")
+    fitted = Forest.fit(df, ForestSettings(12, rules), output, task_rows=10)
+    expected = grown(bin_codes(x, fitted.edges), y, bootstrap_weights(np.arange(12), np.arange(len(x)), 0), rules)
+    nodes = zip(expected.root, expected.rows, expected.value, expected.feature, expected.threshold, expected.gain)
+    found = rows(fitted.trunks.fillna(0), "tree", "rows", "value", "feature", "threshold", "gain")
+    np.testing.assert_allclose(found, sorted(nodes), rtol=1e-6)
+    assert len(set(expected.gain[:12])) == 12 and fitted.branches.isEmpty()
+
+
+def test_a_forest_of_small_tasks_is_the_same_as_one_of_whole_trees(spark, planted, out):
     x, y = planted
-    df, is_test = as_rows(spark, x, y), F.col("id") >= 2_500
-    full, stumps = ForestSettings(40, TreeRules(2)), ForestSettings(30, TreeRules(2, max_depth=1))
+    df, is_test, full = as_rows(spark, x, y), F.col("id") >= 2_500, ForestSettings(40, TreeRules(2))
+    family = [full, ForestSettings(30, TreeRules(2, max_depth=1)), ForestSettings(9, TreeRules(2, min_split_rows=700))]
 
     def predictions(task_rows: int) -> np.ndarray:
-        tested = frame(held_out_predictions(df, is_test, [full, stumps], task_rows=task_rows), "id")
+        tested = frame(held_out_predictions(df, is_test, family, task_rows=task_rows), "id")
         assert tested.id.tolist() == list(range(2_500, 3_000))
         return np.stack(tested.predictions).T
 
-    (whole, _), (in_parts, of_stumps) = predictions(10_000), predictions(400)
-    assert mse(in_parts, y[2_500:]) < 1.15 * mse(whole, y[2_500:]) < 0.06 * y.var()
-    Forest.fit(df.where(~is_test), full, Output(spark, out, "forest"), task_rows=400)
+    def of_saved_forest() -> np.ndarray:
+        Forest.fit(df.where(~is_test), full, Output(spark, out, "forest"), task_rows=400)
+        return frame(Forest.read(spark, out).predict(df.where(is_test)), "id").prediction
+
+    ways = partial(predictions, 10_000), partial(predictions, 400), of_saved_forest
+    whole, in_parts, reloaded = concurrently(spark, ways)
+    np.testing.assert_allclose(in_parts, whole)
+    np.testing.assert_allclose(reloaded, whole[0])
+    assert 1.15 * mse(whole[0], y[2_500:]) < 0.06 * y.var() < mse(whole[1], y[2_500:])
     saved = Forest.read(spark, out)
-    np.testing.assert_allclose(frame(saved.predict(df.where(is_test)), "id").prediction, in_parts)
-    np.testing.assert_allclose(saved.feature_shares(4).mean(axis=0), forest(x, y, x[:1], 20, 2)[1], atol=0.06)
+    np.testing.assert_allclose(saved.feature_shares().mean(axis=0), forest(x, y, x[:1], 20, 2)[1], atol=0.06)
     assert saved.branches.agg(F.max(F.array_max("rows"))).first()[0] <= 400
+    assert saved.trunks.where("feature IS NULL AND rows > 400").count() == full.n_trees
 
-    tops = [(grove.trunks, root) for grove in saved.groves for root in range(grove.trunks.count)]
-    sides = [top.value[top.left[root] + (x[2_500:, top.feature[root]] > top.threshold[root])] for top, root in tops]
-    np.testing.assert_allclose(of_stumps, np.mean(sides[:30], axis=0))
-    assert len(saved.groves) == 2 and len({(top.feature[root], top.threshold[root]) for top, root in tops}) > 3
-    assert all((grove.plots[grove.trunks.leaves(x[:1])] == NO_PLOT).all() for grove in saved.groves)
+
+def test_an_extreme_outlier_leaves_the_error_unchanged(spark, planted):
+    def error(extreme: float) -> float:
+        x, y = planted[0].copy(), planted[1]
+        x[1, :2], shallow = extreme, [ForestSettings(10, TreeRules(max_depth=3))]
+        tested = frame(held_out_predictions(as_rows(spark, x, y), F.col("id") >= 2_500, shallow, task_rows=400))
+        return mse(np.concatenate(tested.predictions), tested.target)
+
+    plain, stretched = concurrently(spark, (partial(error, extreme) for extreme in (5, 1e12)))
+    assert stretched == pytest.approx(plain) and plain < 0.1 * planted[1].var()
 
 
 def test_a_constant_target_gives_no_splits_and_no_shares(spark, planted, out):
     df = as_rows(spark, planted[0][:50], np.full(50, 0.1))
     fitted = Forest.fit(df, ForestSettings(3), Output(spark, out, "forest"))
-    assert fitted.feature_shares(4).shape == (0, 4)
+    assert fitted.feature_shares().shape == (0, 4)
     np.testing.assert_allclose(frame(fitted.predict(df)).prediction, np.full(50, 0.1))
 
 
@@ -164,3 +198,29 @@ def test_local_weights_lie_near_those_of_far_more_samples(spark, data_dir, patie
         weighted = design.T * np.exp(-(sample_bins != bins).sum(axis=1) / 9) * 5_000 / n
         expected.append(np.linalg.solve(weighted @ design + np.diag([0] + [1] * 8), weighted @ probabilities)[1:])
     np.testing.assert_allclose(measurements(wide.weight), expected, atol=0.01)
+
+
+def test_the_report_sets_three_views_of_one_forest_side_by_side(spark, data_dir, patients, diabetes_forest, tmp_path):
+    screenings, folder = read_table(data_dir, "patients"), f"{tmp_path}/report"
+    screenings.convert_dtypes().to_csv(tmp_path / "screenings.csv", index=False)
+    found = frame(diabetes_report(spark, f"{tmp_path}/screenings.csv", folder), "feature")
+    written = {name: frame(table) for name, table in read_report(spark, folder).items() if "/" not in name}
+    assert found.feature.tolist() == sorted(MEASUREMENTS)
+    assert (set(found.n_train), set(found.n_test)) == ({len(patients[0])}, {len(patients[1])})
+    np.testing.assert_allclose(found.positive_share, (screenings.outcome == 1).mean())
+    weights = frame(diabetes.diabetes_lasso_weights(spark, data_dir), "feature").weight
+    importances = frame(diabetes.diabetes_forest_importance(spark, data_dir, f"{folder}/forest"), "feature")
+    local = written["explanations"].weight.abs().groupby(written["explanations"].feature).mean()
+    expected = [weights, importances.importance, importances.importance_std, local]
+    np.testing.assert_allclose(found.iloc[:, 4:].T, expected)
+    np.testing.assert_allclose(written["probabilities"].sort_values("patient_id"), diabetes_forest[0])
+    assert len(written["explanations"]) == 8 * len(patients[1])
+    assert written["outcome_shares"].n_rows.sum() == len(screenings)
+
+
+def test_a_report_of_one_training_row_has_no_lasso_and_no_explanations(spark, tables, out):
+    patient = {"patient_id": int(np.argmax(split_hashes(range(9)) % 5 > 0)), "outcome": 1}
+    found = diabetes_report(spark, tables(patients=[patient | dict.fromkeys(MEASUREMENTS, 1), {"patient_id": 99}]), out)
+    assert rows(found) == [(name, 1, 0, 0.5, None, 0.0, 0.0, None) for name in sorted(MEASUREMENTS)]
+    assert diabetes_report(spark, tables(patients=[patient]), out).isEmpty()
+    assert not any(name.startswith("forest") for name in read_report(spark, out))
