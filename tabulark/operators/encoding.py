@@ -32,6 +32,22 @@ class Encoding:
         found = sorted(collect_bounded(values.distinct(), MAX_FEATURES, "category values to encode"))
         return cls(tuple(numbers), {name: tuple(level for of, level in found if of == name) for name in categories})
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Encoding":
+        """The encoding that `to_table` stored."""
+        numbers, levels = [], {}
+        for _, column, level in sorted(collect_bounded(table, 2 * MAX_FEATURES, "features")):
+            if level is None:
+                numbers.append(column)
+            else:
+                levels[column] = (*levels.get(column, ()), level)
+        return cls(tuple(numbers), levels)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The column and the level, null for a number, at each position."""
+        rows = ((position, *term) for position, term in enumerate(self.terms))
+        return local_frame(spark, rows, "position int, column string, level string")
+
     @property
     def terms(self) -> list[tuple[str, str | None]]:
         """The column and the level, None for a number, behind each position of the vector."""
@@ -71,8 +87,8 @@ class Scaler:
     deviation: np.ndarray
 
     @classmethod
-    def fit(cls, df: DataFrame, vector: str) -> "Scaler | None":
-        """None without rows. A constant feature gets deviation 1, which makes it exactly 0."""
+    def fit(cls, df: DataFrame, vector: str, constant_deviation: float = 1) -> "Scaler | None":
+        """None without rows. A constant feature gets `constant_deviation`, and its value becomes exactly 0."""
         metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
         summary = metrics.summary(array_to_vector(F.col(quoted(vector)))).alias("summary")
         # A constant key makes an empty input give no row, where a plain aggregate would fail.
@@ -81,7 +97,12 @@ class Scaler:
         n_rows = row["count"]
         mean, variance, low, high = (values.toArray() for values in row[1:])
         deviation = np.sqrt(variance * (n_rows - 1) / n_rows)
-        return cls(np.where(low < high, mean, low), np.where(low < high, deviation, 1))
+        return cls(np.where(low < high, mean, low), np.where(low < high, deviation, constant_deviation))
+
+    @classmethod
+    def identity(cls, n_features: int) -> "Scaler":
+        """A scaler that changes nothing."""
+        return cls(np.zeros(n_features), np.ones(n_features))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":

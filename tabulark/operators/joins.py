@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_KEYS = 2_000
+
 
 def skewed_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """A join on keys of equal types in which adaptive execution can always spread a hot key over many tasks.
@@ -13,3 +15,13 @@ def skewed_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner
     """
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def with_keys_of(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A stored table without rows that the one column of `keys` rules out, ahead of a join on that column.
+
+    A few keys become a filter, with which the scan skips folders and row groups. Many keys leave it to the join.
+    """
+    (name,) = keys.columns
+    listed = [key for (key,) in keys.dropna().distinct().limit(MAX_LISTED_KEYS + 1).collect()]
+    return table.where(F.col(name).isin(listed)) if len(listed) <= MAX_LISTED_KEYS else table

@@ -70,7 +70,7 @@ def approximate_nearest_vectors(
     return common.rank_neighbors(index.search(points, index.cells_needed_for(recall)), k)
 
 
-class _Cells(NamedTuple):
+class Cells(NamedTuple):
     """For each non-empty cell: its bucket, its pivot, and how far from the pivot its points lie at most."""
 
     buckets: np.ndarray
@@ -102,7 +102,7 @@ class _CellIndex:
     def __init__(self, points: DataFrame, k: int, metric: str, tile: TileSize):
         self.k = k
         self.metric = metric
-        self.scoring = partial(_score_tile, k=k, metric=metric), common.neighbor_schema(points), tile
+        self.scoring = partial(score_tile, k=k, metric=metric), common.neighbor_schema(points), tile
         self.candidates, self.size, self.n_points = Candidates.among(points, ["vector"], k)
         self.cells = self.home = None
         self.tile = tile
@@ -116,7 +116,7 @@ class _CellIndex:
         bounded = common.with_radius(queries, at_home, self.k, math.inf)
         radius = F.col("radius") + TIE_WIDTH
         reach = F.sqrt(2 * radius) if self.metric == "cosine" else radius
-        other_cells = F.array_remove(_cells_within_reach(self.cells, reach, max_cells), F.col("bucket"))
+        other_cells = F.array_remove(cells_within_reach(self.cells, reach, max_cells), F.col("bucket"))
         visits = checkpoint(bounded.withColumn("bucket", other_cells)).withColumn("bucket", F.explode("bucket"))
         return at_home.unionByName(score_in_tiles(visits, self.candidates, *self.scoring))
 
@@ -128,7 +128,7 @@ class _CellIndex:
         truth = common.rank_neighbors(self.search(sample), self.k).join(sample, "id")
         homes = self.candidates.select(F.col("id").alias("neighbor"), "bucket")
         pairs = homes.join(F.broadcast(truth), "neighbor").toArrow()
-        cells = _Cells(*self.cells.value)
+        cells = Cells(*self.cells.value)
         vectors = to_matrix(pairs["vector"])
         buckets = pairs["bucket"].to_numpy()
         ranks = []
@@ -140,9 +140,10 @@ class _CellIndex:
 
     def place_in_cells(self) -> None:
         """Put each candidate in the `bucket` of its nearest pivot. Until then, every query meets every candidate."""
-        pivots = _choose_pivots(self.candidates, self.size, self.tile)
+        by_tiles, root = math.ceil(self.size * _CELLS_PER_TILE / self.tile.candidates), math.isqrt(self.size)
+        pivots = choose_pivots(self.candidates, self.size, min(max(by_tiles, root // 2), 4 * root))
         context = self.candidates.sparkSession.sparkContext
-        self.home = _home_cell(context.broadcast(pivots))
+        self.home = home_cell(context.broadcast(pivots))
         placed = checkpoint(self.candidates.withColumn("home", self.home).select("id", "vector", "home.*"))
         extents = placed.groupBy("bucket").agg(F.max("offset")).toArrow().sort_by("bucket")
         buckets, radii = (column.to_numpy() for column in extents.columns)
@@ -157,36 +158,35 @@ def _on_unit_sphere(points: DataFrame) -> DataFrame:
     return checkpoint(measured.select("id", F.expr(unit).alias("vector")))
 
 
-def _choose_pivots(candidates: DataFrame, n_candidates: int, tile: TileSize) -> np.ndarray:
-    """Centres of a sample. Their number grows with the root of the input, and never beyond a safe broadcast."""
+def choose_pivots(candidates: DataFrame, n_candidates: int, n_pivots: int) -> np.ndarray:
+    """Up to `n_pivots` centres of a sample, and never more than are safe to broadcast."""
     max_rows = MAX_BROADCAST_BYTES // (8 * len(candidates.first().vector))
-    by_tiles, root = math.ceil(n_candidates * _CELLS_PER_TILE / tile.candidates), math.isqrt(n_candidates)
-    n_pivots = min(max(by_tiles, root // 2), 4 * root, max_rows)
+    n_pivots = min(n_pivots, max_rows)
     drawn = repeatable_sample(candidates, n_candidates, min(n_pivots * _SAMPLE_ROWS_PER_PIVOT, max_rows))
     sample = to_matrix(drawn.toArrow()["vector"])
     steps = min(_PIVOT_STEPS, _MAX_PIVOT_COMPARISONS // (len(sample) * n_pivots))
     return recentre(sample, np.ones(len(sample)), np.unique(sample[:n_pivots], axis=0), steps)
 
 
-def _home_cell(pivots: Broadcast) -> Column:
+def home_cell(pivots: Broadcast) -> Column:
     """The `bucket` of the nearest pivot and the `offset` from it."""
 
     @F.arrow_udf("bucket bigint, offset double")
-    def home_cell(column: pa.Array) -> pa.Array:
+    def locate(column: pa.Array) -> pa.Array:
         vectors = to_matrix(column)
         nearest = nearest_centre(vectors, pivots.value)
         offsets = np.sqrt(squared_lengths(vectors - pivots.value[nearest]))
         return pa.StructArray.from_arrays([nearest, offsets], ["bucket", "offset"])
 
-    return home_cell("vector")
+    return locate("vector")
 
 
-def _cells_within_reach(shared_cells: Broadcast, reach: Column, max_cells: int | None) -> Column:
+def cells_within_reach(shared_cells: Broadcast, reach: Column, max_cells: int | None) -> Column:
     """The buckets that each query has to visit."""
 
     @F.arrow_udf("array<bigint>")
-    def cells_within_reach(column: pa.Array, reach_column: pa.Array) -> pa.Array:
-        cells = _Cells(*shared_cells.value)
+    def open_cells(column: pa.Array, reach_column: pa.Array) -> pa.Array:
+        cells = Cells(*shared_cells.value)
         vectors, reaches = to_matrix(column), reach_column.to_numpy()
         lists = []
         for rows in in_blocks(len(vectors), len(cells.pivots)):
@@ -195,10 +195,11 @@ def _cells_within_reach(shared_cells: Broadcast, reach: Column, max_cells: int |
             lists.append(pa.ListArray.from_arrays(offsets, cells.buckets[np.nonzero(is_open)[1]]))
         return pa.concat_arrays(lists)
 
-    return cells_within_reach("vector", reach)
+    return open_cells("vector", reach)
 
 
-def _score_tile(queries: pa.Table, candidates: pa.Table, *, k: int, metric: str) -> pa.Table:
+def score_tile(queries: pa.Table, candidates: pa.Table, *, k: int, metric: str) -> pa.Table:
+    """Each query's k nearest candidates of a tile. For the cosine, the vectors must have length 1."""
     left = to_matrix(queries["vector"])
     right = to_matrix(candidates["vector"])
 

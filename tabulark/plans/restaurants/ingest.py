@@ -43,8 +43,12 @@ CLEAN_REVIEW_COLUMNS = (
 
 def load_reviews(spark: SparkSession, data_dir: str, only: Collection[str] | None = None) -> DataFrame:
     """The reviews with the known typo corrected. With `only`, they need no other columns than those."""
-    reviews = load(spark, data_dir, "reviews", only).drop(*UNUSED_COLUMNS)
-    return reviews.replace(MARITAL_STATUS_TYPOS, subset=["marital_status"])
+    return without_typos(load(spark, data_dir, "reviews", only).drop(*UNUSED_COLUMNS))
+
+
+def without_typos(answers: DataFrame) -> DataFrame:
+    """Rows of personal answers with the known typo corrected."""
+    return answers.replace(MARITAL_STATUS_TYPOS, subset=["marital_status"])
 
 
 @job

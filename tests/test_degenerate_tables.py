@@ -13,7 +13,9 @@ from tabulark.sources.schemas import SCHEMAS
 from tests.support import write_table
 
 MODEL_TABLES = ("word_vectors", "model_weights")
-NEED_A_TRAINED_MODEL = ("score_areas", "score_reviews")
+# These take a model, an index or a single file. They have tests of their own.
+NEED_A_SAVED_FOLDER = ("score_areas", "score_reviews", "build_recommender_index", "serve_recommendations")
+NEED_MORE_THAN_TABLES = (*NEED_A_SAVED_FOLDER, "csv_file_import")
 REQUESTS = [{"request_id": 1, "reviewer_name": "Nobody", "birth_year": 1990}]
 FIRST_COLUMNS = {next(iter(columns)) for columns in SCHEMAS.values()}
 NEVER_NULL = FIRST_COLUMNS | {"state_name", "full_name", "model_name", "epoch_no"}
@@ -40,6 +42,6 @@ def test_no_job_fails(spark, data_dir, tmp_path, variant):
             return f"{job.__name__}: {error!r} {str(error)[-500:]}"
         return None
 
-    jobs = [job for name, job in all_jobs().items() if name not in NEED_A_TRAINED_MODEL]
+    jobs = [job for name, job in all_jobs().items() if name not in NEED_MORE_THAN_TABLES]
     failures = [text for text in concurrently(spark, (partial(failure, job) for job in jobs)) if text]
     assert not failures, "\n".join(failures)
