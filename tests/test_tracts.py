@@ -5,6 +5,8 @@ import pytest
 from tabulark.models.linear import LinearModel
 from tabulark.operators.encoding import Scaler
 from tabulark.plans.tracts import areas, comparison, forests, linear, networks, scoring, transfer
+from tabulark.plans.tracts.report import tract_report
+from tabulark.sources.reports import read_report
 from tabulark.sources.schemas import TRACT_FEATURES, TRACT_TARGET, MissingColumnsError
 from tests.brute_force import forest, lasso_path, lasso_search, least_squares, mse, predict, sequential_regressor
 from tests.support import frame, read_table, rows, split_hashes
@@ -271,3 +273,30 @@ def test_model_comparison_averages_the_errors_that_it_writes(spark, data_dir, tr
     theirs = [mse(sequential_regressor(x[~t], y[~t], x[t], 2, "elu", "sgd"), y[t]) for t in tracts.holdouts()]
     assert result.network_mse["tracts"] == pytest.approx(np.mean(theirs), rel=0.15)
     assert result.forest_mse["tracts"] < result.linear_mse["tracts"]
+
+
+def test_every_figure_of_the_report_agrees_with_its_tables_and_saved_models(spark, data_dir, tracts, states, out):
+    (found,) = tract_report(spark, data_dir, out).collect()
+    written = {name: frame(table) for name, table in read_report(spark, out).items() if not name.startswith("forest/")}
+    assert found[:3] == (len(tracts.y), len(states.y), len(written["state_map"]))
+    tested = written["predictions"].pivot(index="tract_id", columns="model_name", values="prediction")
+    assert tested.index.tolist() == tracts.ids[tracts.test].tolist() and len(tested.columns) == 6
+    by_split = [own[own.is_test] for _, own in written["transfer/predictions"].groupby("split_no")]
+    of_states = written["comparison/split_errors"].query("dataset == 'states' and model_name == 'network'")
+    expected = {f"{name}_mse": mse(tested[name], tracts.y[tracts.test]) for name in tested} | {
+        "linear_mse": tracts.linear_error(tracts.test),
+        "state_network_mse": of_states.mse.mean(),
+        "transfer_linear_mse": mse(predict(least_squares(tracts.x, tracts.y), states.x), states.y),
+        "fine_tuned_mse": np.mean([mse(own.prediction, own.actual) for own in by_split]),
+        "tuning_gain": 1 - found.tuned_mse / found.base_mse,
+        "transfer_gain": 1 - found.fine_tuned_mse / found.state_network_mse,
+    }
+    assert dict(list(found.asDict().items())[3:]) == pytest.approx(expected)
+    by_ridge = predict(ridge(tracts.train_x, tracts.train_y, 0.1), tracts.x[tracts.test])
+    np.testing.assert_allclose(tested.ridge, by_ridge, rtol=1e-6)
+    assert written["histograms"].groupby(["model_name", "series"]).n_values.sum().tolist() == [len(tested)] * 18
+    assert len(written["densities"]) == 18 * 200
+
+    rescored = frame(scoring.score_areas(spark, f"{data_dir}/census_tracts.parquet", out)).set_index("tract_id")
+    rescored = rescored.loc[tested.index, ["linear_prediction", "forest_prediction"]]
+    np.testing.assert_allclose(rescored, tested[["linear", "forest"]])
