@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import contiguous, in_slices, to_lists, to_matrix
 from tabulark.functions.text import known_words, tokens
+from tabulark.functions.workers import per_worker
 from tabulark.operators.joins import skewed_join
 from tabulark.runtime import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, fetch_if_small
 
@@ -37,16 +38,17 @@ def word_vector_encoder(word_vectors: DataFrame, max_shared_words: int = MAX_BRO
 
 
 def sentence_model_encoder(load_model: Callable[[], SentenceModel], batch_size: int = 256) -> TextEncoder:
-    """Run any model that maps a list of texts to a matrix. `load_model` is called once per task, on the executor."""
+    """Run any model that maps a list of texts to a matrix. Each worker loads it once for all its tasks in a row."""
 
-    @F.arrow_udf("array<double>")
-    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load_model()
-        for texts in batches:
-            for start in range(0, len(texts), batch_size):
-                yield to_lists(np.asarray(model(texts[start : start + batch_size].to_pylist()), float))
+    def encode(texts: DataFrame) -> DataFrame:
+        model = per_worker(texts.sparkSession.sparkContext, load_model)
 
-    return lambda texts: texts.select("id", embed("text").alias("embedding"))
+        def embed(some: pa.Array) -> pa.Array:
+            return to_lists(np.asarray(model()(some.to_pylist()), float))
+
+        return texts.select("id", in_slices(embed, "array<double>", "text", rows=batch_size).alias("embedding"))
+
+    return encode
 
 
 def _encode_by_lookup(vocabulary: pa.Array, dimensions: np.ndarray, texts: DataFrame) -> DataFrame:

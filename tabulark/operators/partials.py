@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
+from tabulark.functions.workers import settle_worker
+
 FAN_IN = 32
 
 T = TypeVar("T")
@@ -25,6 +27,7 @@ def reduce_partitions(
     """
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         batches = (batch for batch in batches if len(batch))
         if (first := next(batches, None)) is None:
             return

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import arrow_schema
+from tabulark.functions.workers import settle_worker
 from tabulark.operators.joins import skewed_join
 from tabulark.runtime import MAX_BROADCAST_ROWS, checkpoint, local_frame, parallelism
 
 # Candidates are sent once per chunk of queries. So beyond a few chunks, a chunk grows to hold many tiles' queries.
 MAX_SMALL_CHUNKS = 8
-MAX_TILES_PER_CHUNK = 32
 MAX_TILES_PER_TASK = 256
 # A tile is cut in two where that saves more pairs than setting up another tile costs.
 MIN_SAVED_PAIRS = 50_000
@@ -33,12 +33,13 @@ _CHUNK_KEYS = ("_grid", "_query_chunk", "_candidate_chunk")
 class TileSize:
     """The rows of each side that a tile should hold. Only buckets that are smaller than both are packed.
 
-    Without `in_slices`, a scorer gets the queries of up to `MAX_TILES_PER_CHUNK` tiles at once.
+    Without `in_slices`, a scorer gets the queries of a whole chunk, of up to `tiles_per_chunk` tiles, at once.
     """
 
     queries: int = 512
     candidates: int = 4096
     in_slices: bool = True
+    tiles_per_chunk: int = 32
 
 
 def score_in_tiles(
@@ -79,7 +80,7 @@ def score_against_few(
 ) -> DataFrame:
     """For candidates that were counted and fit one tile: apply `score` to all of them with every tile of queries."""
     tiles = max(math.ceil(n_queries / tile.queries), 1)
-    chunks = max(min(tiles, MAX_SMALL_CHUNKS), math.ceil(tiles / MAX_TILES_PER_CHUNK))
+    chunks = max(min(tiles, MAX_SMALL_CHUNKS), math.ceil(tiles / tile.tiles_per_chunk))
     tasks = _tasks(queries, tiles)
     if chunks > MAX_SMALL_CHUNKS:
         candidates = candidates.repartition(min(tasks, tile.candidates))
@@ -105,7 +106,7 @@ def _bucket_layout(queries: DataFrame, candidates: DataFrame, tile: TileSize) ->
         .selectExpr(
             "*",
             f"_queries + _candidates <= {min(tile.queries // 2, tile.candidates)} AS _is_small",
-            f"ceil(greatest(least({tiles}, {small_chunks}), {tiles} / {MAX_TILES_PER_CHUNK})) AS _query_chunks",
+            f"ceil(greatest(least({tiles}, {small_chunks}), {tiles} / {tile.tiles_per_chunk})) AS _query_chunks",
             f"ceil(_candidates / {tile.candidates}) AS _candidate_chunks",
         )
     )
@@ -124,6 +125,7 @@ def _score(queries: GroupedData, candidates: GroupedData, score: TileScorer, sch
     nothing = arrow_schema(schema).empty_table()
 
     def score_chunk(left: pa.Table, right: pa.Table) -> pa.Table:
+        settle_worker()
         left = left.select([name for name in left.column_names if name not in _CHUNK_KEYS])
         tiles = _tiles(left, right, tile.queries) if tile.in_slices else [(left, right)]
         results = [score(*sides) for sides in tiles if all(map(len, sides))]
