@@ -33,7 +33,7 @@ _BRANCH = (
     "value array<double>, feature array<bigint>, threshold array<bigint>, gain array<double>, left array<bigint>"
 )
 _BALLOT = "id bigint, target double, totals array<double>, votes array<double>"
-_SCORING_TILE = TileSize(queries=1, candidates=1, in_slices=False)
+_SCORING_TILE = TileSize(queries=16, candidates=1, in_slices=False, tiles_per_chunk=1)
 
 
 @dataclass(frozen=True)

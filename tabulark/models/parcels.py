@@ -5,6 +5,7 @@ Guests have weight 0: they only travel along to be predicted. A parcel also list
 `above` it, and its `state` tells what is to become of its node.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,6 +17,7 @@ from tabulark.functions.arrow import arrow_schema, to_matrix
 from tabulark.models.binning import bin_codes
 from tabulark.models.trees import bootstrap_weights, child_keys, root_keys
 from tabulark.operators.joins import skewed_join
+from tabulark.runtime import spread
 
 # A node is too large for a task and is split from histograms, or fits one, or is large but cannot be split.
 LARGE, SMALL, FINAL = "large", "small", "final"
@@ -44,12 +46,14 @@ def at_the_roots(rows: DataFrame, edges: Sequence[np.ndarray], n_trees: int, sta
             members, is_guest = np.zeros(len(batch), _member_type(len(edges))), np.array(batch["is_guest"])
             members["id"], members["target"] = batch["id"], batch["target"]
             members["codes"] = bin_codes(to_matrix(batch["features"]), edges)
-            for tree, node in enumerate(root_keys(np.arange(n_trees), seed)):
-                members["weight"] = bootstrap_weights(np.array([tree]), members["id"], seed)[0] * ~is_guest
-                if len(own := members.take(np.flatnonzero(is_guest | (members["weight"] > 0)))):
-                    yield _parcel(schema, tree, node, state, [], [], members=own)
+            for trees in np.array_split(np.arange(n_trees), math.ceil(n_trees * len(batch) / ROWS_PER_GROUP)):
+                parcels, by_tree = [], bootstrap_weights(trees, members["id"], seed)
+                for tree, node, draws in zip(trees, root_keys(trees, seed), by_tree):
+                    members["weight"] = draws * ~is_guest
+                    parcels.append((tree, node, state, [], [], members.compress(is_guest | (draws > 0))))
+                yield _as_batch(parcels, schema)
 
-    return rows.select("id", "features", "target", "is_guest").mapInArrow(pack, _PARCEL)
+    return spread(rows.select("id", "features", "target", "is_guest")).mapInArrow(pack, _PARCEL)
 
 
 def one_level_down(parcels: DataFrame, splits: DataFrame) -> DataFrame:
@@ -69,9 +73,8 @@ def one_level_down(parcels: DataFrame, splits: DataFrame) -> DataFrame:
             goes_right = members["codes"][:, split["feature"]] > split["threshold"]
             children = zip(child_keys(np.array([split["node"]])), split["child_states"], (~goes_right, goes_right))
         above = [*split["above_rows"], split["rows"]], [*split["above_values"], split["value"]]
-        filled = ((node, state, members.take(np.flatnonzero(own))) for node, state, own in children if own.any())
-        batches = [_parcel(schema, split["tree"], node, state, *above, members=own) for node, state, own in filled]
-        return pa.Table.from_batches(batches, schema)
+        parcels = [(split["tree"], node, state, *above, members.compress(own)) for node, state, own in children]
+        return pa.table(_as_batch(parcels, schema))
 
     part = F.pmod(F.xxhash64("members"), F.ceil(F.col("n_members") / ROWS_PER_GROUP))
     placed = skewed_join(parcels, splits.drop("tree"), "node").withColumn("part", part)
@@ -82,5 +85,7 @@ def _member_type(n_features: int) -> np.dtype:
     return np.dtype([*_MEMBER, ("codes", "u1", (n_features,))])
 
 
-def _parcel(schema: pa.Schema, *about: object, members: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([[value] for value in (*about, len(members), members.tobytes())], schema=schema)
+def _as_batch(parcels: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """From the columns before `size`, followed by the members. Empty parcels are left out."""
+    rows = [(*about, len(members), members.tobytes()) for *about, members in parcels if len(members)]
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

@@ -36,6 +36,14 @@ def only_ids(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
     return rows if ids is None else rows.join(ids.select("id").distinct(), "id", "left_semi")
 
 
+def leading_copies(points: DataFrame, content: Sequence[str], k: int) -> DataFrame:
+    """Of points with equal `content`, only the k + 1 lowest ids can be among anyone's k nearest."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    # The hash comes first so that sorting rarely has to compare whole arrays.
+    return top_per_group(points, [F.xxhash64(*content), *content], ["id"], k + 1).drop("rank_no")
+
+
 class Candidates(NamedTuple):
     """The `rows` that can be someone's neighbour, their number, and the number of rows that they were taken from."""
 
@@ -45,11 +53,8 @@ class Candidates(NamedTuple):
 
     @classmethod
     def among(cls, points: DataFrame, content: Sequence[str], k: int) -> "Candidates":
-        """Of points with equal `content`, only the k + 1 lowest ids can be among anyone's k nearest."""
-        if k < 1:
-            raise ValueError("k must be at least 1")
-        # The hash comes first so that sorting rarely has to compare whole arrays.
-        rows = checkpoint(top_per_group(points, [F.xxhash64(*content), *content], ["id"], k + 1).drop("rank_no"))
+        """The `leading_copies` of the points, computed once and counted."""
+        rows = checkpoint(leading_copies(points, content, k))
         return cls(rows, *concurrently(points.sparkSession, [rows.count, points.count]))
 
 

@@ -112,4 +112,5 @@ class Leaders:
         rows, ranks = np.nonzero(np.isfinite(self.best))
         winners = self.best[rows, ranks]
         neighbors = self.candidates["id"].take(winners.imag.astype(np.int64))
-        return pa.table({"id": self.queries["id"].take(rows), "neighbor": neighbors, "distance": winners.real})
+        columns = [self.queries["id"].take(rows), neighbors, winners.real, ranks + 1]
+        return pa.table(columns, ["id", "neighbor", "distance", "rank_no"])

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tabulark.operators.joins import skewed_join
 from tabulark.operators.neighbors import common
-from tabulark.operators.neighbors.common import Candidates
 from tabulark.operators.tiles import TileScorer, TileSize, score_against_few, score_in_tiles
 from tabulark.runtime import checkpoint
 
@@ -41,17 +40,16 @@ def search_shards(
     item, given the query's `radius`, its `total` mass and its own mass `before` that item. Rows without a shared item
     are all `unrelated` apart; if that is None, they share a last item without mass. `rows` is read more than once.
     """
-    queries, schema = common.only_ids(rows, query_ids), common.neighbor_schema(rows)
-    candidates = Candidates.among(rows, rows.drop("id").columns, k)
-    tile = shard_size(tile, candidates.size, candidates.rows.agg(F.sum(F.size("items"))).first()[0])
-    if candidates.size <= tile.candidates:
-        found = score_against_few(queries, candidates.rows, candidates.n_points, search, schema, tile)
-        return common.rank_neighbors(found, k)
+    queries, schema = common.only_ids(rows, query_ids), f"{common.neighbor_schema(rows)}, rank_no int"
+    candidates = common.leading_copies(rows, rows.drop("id").columns, k)
+    n_rows, n_entries = rows.agg(F.count("*"), F.sum(F.size("items"))).first()
+    if n_rows <= (tile := shard_size(tile, n_rows, n_entries)).candidates:
+        return score_against_few(queries, candidates, n_rows, search, schema, tile)
 
     # Shards are left some room, since a full one would be cut in two.
-    entries = checkpoint(_entries(rows, math.ceil(1.25 * candidates.size / tile.candidates)))
+    entries = checkpoint(_entries(rows, math.ceil(1.25 * n_rows / tile.candidates)))
     homes = entries.where("is_last").select("id", "bucket")
-    shards, queries = (checkpoint(side.join(homes, "id")) for side in (candidates.rows, queries))
+    shards, queries = (checkpoint(side.join(homes, "id")) for side in (candidates, queries))
     at_home = score_in_tiles(queries, shards, search, schema, tile)
     found = checkpoint(common.rank_neighbors(at_home, k).drop("rank_no"))
     bounded = checkpoint(common.with_radius(queries.drop("bucket"), found, k, unrelated or math.inf))
@@ -64,7 +62,7 @@ def search_shards(
     probes = entries.join(bounded.select("id", "radius"), "id").withColumn("reach", reach).where("reach >= 0")
     promising = skewed_join(probes, directory, "item").where("floor <= reach AND other != bucket")
     visits = checkpoint(promising.selectExpr("id", "other AS bucket").distinct()).join(bounded, "id")
-    elsewhere = score_in_tiles(visits, shards, search, schema, tile)
+    elsewhere = score_in_tiles(visits, shards, search, schema, tile).drop("rank_no")
     return common.rank_neighbors(common.distinct_pairs(found.unionByName(elsewhere)), k)
 
 

@@ -51,7 +51,7 @@ def assert_nearest(search, table: pa.Table, distances: np.ndarray, k: int) -> No
     best = np.argsort(distances, axis=1, kind="stable")[:, :k]
     radii = distances[np.arange(len(best)), best[:, k // 2]]
     for queries, limits in ((table, np.full(len(best), np.inf)), (table.append_column("radius", [radii[::-1]]), radii)):
-        found = sorted(zip(*search(queries, table).to_pydict().values()))
+        found = sorted(zip(*search(queries, table).drop_columns("rank_no").to_pydict().values()))
         expected = sorted((row, other, distances[row, other]) for row in range(len(best)) for other in best[row])
         assert [p for p in found if p[2] <= limits[p[0]]] == [p for p in expected if p[2] <= limits[p[0]]]
 
