@@ -105,9 +105,9 @@ def train_language_model(
     labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("language"))
     usable = labelled.where(F.col("language").isNotNull() & has_letter("text"))
     sample, texts = sample_texts(usable, F.col("language"), training.max_rows, training.seed)
-    if sample.empty:
+    if not len(sample):
         return LanguageModel(())
-    languages, first_rows, counts = np.unique(sample["stratum"], return_index=True, return_counts=True)
+    languages, first_rows, counts = np.unique(sample["stratum"].to_pylist(), return_index=True, return_counts=True)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES:,} languages")
 
@@ -126,7 +126,7 @@ def train_language_model(
             part -= training.rate * (1 - step / n_steps) * OPTIMIZERS["adam"](gradient, *average, step + 1)
     seen = np.bincount(labels.ravel()[owners(offsets)] * 256 + data, minlength=len(languages) * 256).reshape(-1, 256)
     is_common = (seen > MIN_SCRIPT_SHARE * seen.sum(axis=1, keepdims=True)).any(axis=0)
-    return LanguageModel(tuple(languages), weights, is_common | (np.arange(256) < 128))
+    return LanguageModel(tuple(languages.tolist()), weights, is_common | (np.arange(256) < 128))
 
 
 def _cut_out(texts: DataFrame, rows: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

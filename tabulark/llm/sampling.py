@@ -1,32 +1,30 @@
 """Bounded samples in which the copies of a text count once, however many they are."""
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulark.operators.partials import reduce_partitions
-from tabulark.runtime import local_frame
+from tabulark.functions.splits import uniform_draw
+from tabulark.llm.storage import stored
+from tabulark.operators.joins import skewed_join
 
 _KEY = ["stratum", "draw", "n_bytes"]
 
 
-def sample_texts(texts: DataFrame, stratum: Column, max_rows: int, seed: int) -> tuple[pd.DataFrame, DataFrame]:
+def sample_texts(texts: DataFrame, stratum: Column, max_rows: int, seed: int) -> tuple[pa.Table, DataFrame]:
     """Up to `max_rows` distinct values of the non-null column `text`, shared equally by the non-null strata.
 
     Returns their `stratum` and `n_bytes`, in order of stratum, and the distinct rows of `texts` that have them, with
-    that position as `sample_no`. Each stratum gives its lowest hashes, so neither copies nor order have a say. Tasks
-    hand in only their own best hashes, and no text moves until the second result is used.
+    that position as `sample_no`. Each stratum gives its lowest hashes, so neither copies nor order have a say. Only
+    hashes are shuffled until the second result is used.
     """
-    keyed = texts.withColumns(dict(zip(_KEY, (stratum, F.xxhash64(F.lit(seed), "text"), F.octet_length("text")))))
-
-    def lowest(*parts: pd.DataFrame) -> pd.DataFrame:
-        keys = pd.concat(parts).drop_duplicates().sort_values(_KEY, ignore_index=True)
-        turns = keys.groupby("stratum").cumcount().sort_values(kind="stable")
-        return keys.loc[turns.index[:max_rows].sort_values()].reset_index(drop=True)
-
-    nothing = pa.schema(zip(_KEY, (pa.string(), pa.int64(), pa.int32()))).empty_table().to_pandas()
-    chosen = reduce_partitions(keyed.select(_KEY), lambda batch: lowest(batch.to_pandas()), lowest, nothing)
-    schema = "sample_no int, stratum string, draw bigint, n_bytes int"
-    wanted = local_frame(texts.sparkSession, chosen.itertuples(), schema)
+    keyed = texts.withColumns(dict(zip(_KEY, (stratum, uniform_draw("text", seed=seed), F.octet_length("text")))))
+    keys = stored(keyed.select(_KEY).distinct(), "text-hashes")
+    # The draws are uniform, so this leaves each stratum far more than it can give, yet few enough for one task.
+    low = skewed_join(keys, keys.groupBy("stratum").count(), "stratum").where(f"draw * count < {2 * max_rows + 100}")
+    turns = low.withColumn("turn", F.row_number().over(Window.partitionBy("stratum").orderBy(*_KEY[1:])))
+    chosen = turns.orderBy("turn", "stratum").limit(max_rows).select(_KEY).toArrow()
+    chosen = chosen.sort_by([(name, "ascending") for name in _KEY])
+    wanted = texts.sparkSession.createDataFrame(chosen.append_column("sample_no", [np.arange(len(chosen))]))
     return chosen, keyed.join(F.broadcast(wanted), _KEY).select("sample_no", *texts.columns).distinct()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
+from tabulark.functions.splits import uniform_draw
 from tabulark.llm.language_id import WINDOW_BYTES, LanguageTraining, train_language_model
 from tabulark.llm.queries import document_languages
 from tabulark.llm.recurrent import PADDING, Weights, gradients, initial_weights, label_positions
@@ -108,8 +109,8 @@ def with_copied_language(spark, n_copies: int):
 def test_a_language_of_few_texts_with_many_copies_is_in_every_sample(spark):
     docs = with_copied_language(spark, 2_000)
     samples = concurrently(spark, (lambda seed=seed: sample_texts(docs, F.col("lang"), 50, seed) for seed in range(20)))
-    assert all(chosen["stratum"].tolist() == ["aa"] * 45 + ["cc"] * 5 for chosen, _ in samples)
-    lowest = docs.where("lang = 'aa'").orderBy(F.xxhash64(F.lit(0), "text")).limit(45)
+    assert all(chosen["stratum"].to_pylist() == ["aa"] * 45 + ["cc"] * 5 for chosen, _ in samples)
+    lowest = docs.where("lang = 'aa'").orderBy(uniform_draw("text")).limit(45)
     assert rows(samples[0][1].where("lang = 'aa'"), "text") == rows(lowest, "text")
 
 
