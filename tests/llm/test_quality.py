@@ -1,9 +1,11 @@
+import math
 import re
+from functools import reduce
 
 import numpy as np
 import pytest
 
-from tabulark.llm.quality import QualityThresholds, QualityTraining, train_quality_model
+from tabulark.llm.quality import N_BUCKETS, QualityModel, QualityThresholds, QualityTraining, train_quality_model
 from tabulark.llm.queries import document_quality
 from tabulark.llm.storage import read_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, records
@@ -83,3 +85,25 @@ def test_labels_of_one_kind_leave_the_verdict_to_the_rules(spark):
     docs = documents(spark, [(1, prose(1, 50)), (2, "short")])
     found = assessed(train_quality_model(docs, documents(spark, [(1, 0)], LABELS)), docs)
     assert [(found[key]["kept"], found[key]["probability"]) for key in (1, 2)] == [(True, 1.0), (False, 1.0)]
+
+
+def test_the_probability_is_that_of_plainly_hashed_ngrams(spark):
+    def scattered(value: int, bits: int = 64) -> int:
+        product = value * (0x9E3779B97F4A7C15 >> 64 - bits) % 2**bits
+        return product ^ product >> bits // 2
+
+    def plain_probability(text: str) -> float:
+        spelt = re.findall(r"[^\x20\x09-\x0D]+", text)
+        words = [sum(scattered(scattered(at << 21 | ord(c))) for at, c in enumerate(word)) for word in spelt]
+        words = [1 if word == before else word for before, word in zip([0, *words], words)]
+        log_odds = model.bias
+        for units, bits, orders in ((list(map(ord, text)), 32, (1, 2, 3)), (words, 64, (1, 2))):
+            for ngram in (units[max(end - n, 0) : end] for n in orders for end in range(1, len(units) + 1)):
+                hashed = reduce(lambda so_far, unit: scattered(so_far + unit, bits), ngram, 0)
+                log_odds += model.weights[hashed * N_BUCKETS >> bits] / len(units)
+        return 1 / (1 + math.exp(-log_odds))
+
+    model, texts = QualityModel(np.random.default_rng(0).normal(size=N_BUCKETS), 0.3), [*ODD_TEXTS, prose(1, 90)]
+    found = by_id(documents(spark, list(enumerate(texts))).select("doc_id", model.assess("text").alias("found")))
+    probabilities = [found[doc_id]["found"]["probability"] for doc_id in range(len(texts))]
+    assert probabilities == pytest.approx([plain_probability(text or "") for text in texts], abs=1e-6)

@@ -1,10 +1,12 @@
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tabulark.functions.splits import uniform_draw
 from tabulark.llm.queries import document_shards
 from tabulark.llm.sharding import assign_shards, write_shards
 from tests.llm.support import documents, records
@@ -40,6 +42,25 @@ def test_a_hot_source_and_many_tiny_ones_are_spread_evenly(spark):
     assert 0.3 < (placed[placed.slot < 100].source == "hot").mean() < 0.37
 
 
+def test_shards_are_plain_cuts_of_the_interleaved_sources(spark):
+    docs = documents(spark, [(n, "abbccc"[n % 6] * (n > 0)) for n in range(500)], SCHEMA)
+    draws = rows(docs.select(uniform_draw("doc_id"), uniform_draw(F.expr("'=' || source")), "source", "doc_id"))
+    sizes, ranks, spaced = Counter(source for *_, source, _ in draws), Counter(), []
+    for _, phase, source, doc_id in draws:
+        spaced.append(((ranks[source] + phase) / sizes[source], doc_id))
+        ranks[source] += 1
+    shards = [place * 7 // 500 for place in range(500)]
+    expected = [(key, shards[at], at - shards.index(shards[at])) for at, (_, key) in enumerate(sorted(spaced))]
+    assert rows(assign_shards(docs, 7)) == sorted(expected)
+
+
+def test_a_very_long_text_counts_whole_but_as_one_row(spark, tmp_path):
+    table = [(0, "é" * 3_000_000, None), (1, "short", None), (2, None, None), (3, "", None)]
+    documents(spark, table, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = frame(document_shards(spark, str(tmp_path), n_shards=2), "doc_id")
+    assert (list(placed["size"]), sorted(placed.shard)) == ([6_000_008, 13, 8, 8], [0, 0, 1, 1])
+
+
 def test_only_the_seed_changes_the_order(spark):
     docs = documents(spark, [(n, str(n % 3)) for n in range(100)], SCHEMA)
     first = rows(assign_shards(docs, 4))
