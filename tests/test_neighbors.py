@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulark.operators.filled_matrix import FilledMatrix
-from tabulark.operators.neighbors import token_sets
+from tabulark.operators.neighbors import long_rows, token_sets
 from tabulark.operators.neighbors.common import METRICS
 from tabulark.operators.neighbors.deviations import Deviations
 from tabulark.operators.neighbors.filled_rows import nearest_filled_rows
@@ -210,6 +210,16 @@ def test_a_hundred_members_with_thousands_of_cells_are_exact_without_long_lists(
     assert Deviations.of(matrix).rows.agg(F.max(F.size("codes"))).first()[0] < 30
 
 
+def test_only_requested_members_visit_blocks_and_most_short_ones_skip_the_long_rows(spark, monkeypatch):
+    (matrix, ids, dense), visitors, search = filled_matrix(spark, 1.0), [], long_rows._search
+    monkeypatch.setattr(long_rows, "_search", lambda *given: visitors.append(given[1]) or search(*given))
+    wanted = local_frame(spark, zip(ids[1:60]), "id string")
+    found = nearest_filled_rows(matrix, 4, ["euclidean"], long_row_cells=20, query_ids=wanted)
+    assert_same_neighbors(found, [row for row in nearest(ids, distance_matrix(dense), 4) if row[0] in ids[1:60]])
+    visiting = {visitor for visits in visitors for (visitor,) in rows(visits, "id")}
+    assert ids[1] in visiting <= set(ids[1:60]) and len(visiting) < 10
+
+
 def test_filled_rows_can_be_summarised_and_read_back(spark):
     matrix, ids, dense = filled_matrix(spark, 1.0)
     summaries = {row.id: row for row in matrix.row_summaries().collect()}
