@@ -1,6 +1,7 @@
 """Loading and checking reviews and the restaurant catalogue."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tabulark.operators.distributions import histograms
 from tabulark.operators.joins import skewed_join
 from tabulark.operators.profiling import value_shares
 from tabulark.operators.quantiles import numeric_series
+from tabulark.runtime import concurrently
 from tabulark.sources.tables import Output, load
 
 # What the author of a review says about themselves.
@@ -59,9 +61,11 @@ def review_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     `person_key` of name and birth year, which tells namesakes apart.
     """
     output = Output(spark, output_dir, "review_ingest")
-    reviews = load_reviews(spark, data_dir)
-    restaurants = load(spark, data_dir, "restaurants")
-    catalogue = output.write("restaurants", restaurants.replace("", None))
+
+    def write_catalogue() -> DataFrame:
+        return output.write("restaurants", load(spark, data_dir, "restaurants").replace("", None))
+
+    reviews, catalogue = concurrently(spark, [partial(load_reviews, spark, data_dir), write_catalogue])
     keyed = reviews.replace("", None).withColumn("person_key", F.expr("reviewer_name || string(birth_year)"))
     cleaned = skewed_join(keyed, catalogue.select("restaurant_name", "cuisine"), "restaurant_name", how="left")
     return output.write("reviews", cleaned.select(*CLEAN_REVIEW_COLUMNS))
