@@ -29,10 +29,11 @@ MAX_SPLITS = 1 << 20
 # Under a wrong assumption a whole split can look like one record, so longer pieces are read only once they are certain.
 MAX_GUESSED_BYTES = 1 << 16
 
-_SURVEY = (
+_REPORT = (
     "split_id bigint, file string, start bigint, starts_inside boolean, ends_inside boolean, n_records bigint, "
     "head binary, tail binary"
 )
+_STARTING_POINT = ["split_id", "starts_inside", "record_no", "no_in_file"]
 
 
 class MalformedCsvError(ValueError):
@@ -53,11 +54,11 @@ def read_records(spark: SparkSession, path: str) -> Records:
     is null, and `""` is the empty text. An unclosed quote fails at once, and surplus fields fail when they are read.
     """
     lines = _lines(spark, path)
-    survey = checkpoint(_survey(lines))
-    plan = _plan(survey)
+    reports = checkpoint(_read_both_ways(lines))
+    plan = _plan(reports)
     if incomplete := plan.filter(pc.invert(plan["is_complete"])).select(["split_id", "starts_inside"]).to_pylist():
-        survey = checkpoint(_survey(lines, frozenset(tuple(row.values()) for row in incomplete)))
-    fragments = _fragments(survey, plan)
+        reports = checkpoint(_read_both_ways(lines, frozenset(tuple(row.values()) for row in incomplete)))
+    fragments = _fragments(reports, plan)
 
     first_file = plan.filter(pc.field("n_records") > 0)["file"][:1].to_pylist()
     pieces = fragments.where(F.col("file").isin(first_file) & (F.col("no_in_file") == 0)).toArrow()
@@ -119,10 +120,10 @@ class _Reading:
         return self.tail
 
 
-def _survey(lines: DataFrame, certain: frozenset[tuple[int, bool]] = frozenset()) -> DataFrame:
+def _read_both_ways(lines: DataFrame, certain: frozenset[tuple[int, bool]] = frozenset()) -> DataFrame:
     """A row for each split and each state that it may start in. The pairs in `certain` keep head and tail whole."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split, texts in _by_split(batches):
             limits = {state: math.inf if (split[0], state) in certain else MAX_GUESSED_BYTES for state in (False, True)}
             readings = {state: _Reading(state, limit) for state, limit in limits.items()}
@@ -132,13 +133,13 @@ def _survey(lines: DataFrame, certain: frozenset[tuple[int, bool]] = frozenset()
             rows = [(*split, state, r.is_inside, r.n_records, r.head, r.tail) for state, r in readings.items()]
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    schema = arrow_schema(_SURVEY)
-    return lines.mapInArrow(survey, _SURVEY)
+    schema = arrow_schema(_REPORT)
+    return lines.mapInArrow(report, _REPORT)
 
 
-def _plan(survey: DataFrame) -> pa.Table:
+def _plan(reports: DataFrame) -> pa.Table:
     """The true row of every split, with the `record_no` and `no_in_file` of the record that its head completes."""
-    narrow = survey.withColumn("is_complete", F.expr("head IS NOT NULL AND tail IS NOT NULL")).drop("head", "tail")
+    narrow = reports.withColumn("is_complete", F.expr("head IS NOT NULL AND tail IS NOT NULL")).drop("head", "tail")
     if len(both := narrow.limit(2 * MAX_SPLITS + 1).toArrow()) > 2 * MAX_SPLITS:
         raise ValueError(f"more than {MAX_SPLITS:,} splits; raise spark.sql.files.maxPartitionBytes")
     both = both.sort_by([(name, "ascending") for name in ("file", "start", "starts_inside")])
@@ -158,11 +159,11 @@ def _plan(survey: DataFrame) -> pa.Table:
     return pa.table(dict(zip(plan.column_names, plan.columns)) | numbers)
 
 
-def _fragments(survey: DataFrame, plan: pa.Table) -> DataFrame:
+def _fragments(reports: DataFrame, plan: pa.Table) -> DataFrame:
     """Every true head and tail as `text`, with the numbers of the record that it is part of."""
-    numbers = survey.sparkSession.createDataFrame(plan.select(["split_id", "starts_inside", "record_no", "no_in_file"]))
+    numbers = reports.sparkSession.createDataFrame(plan.select(_STARTING_POINT))
     ends = "stack(2, head, no_in_file, record_no, tail, no_in_file + n_records, NULL) AS (text, no_in_file, record_no)"
-    return survey.join(numbers, ["split_id", "starts_inside"]).selectExpr("file", "start", ends).where("len(text) > 0")
+    return reports.join(numbers, ["split_id", "starts_inside"]).selectExpr("file", "start", ends).where("len(text) > 0")
 
 
 def _joined(fragments: pa.Table) -> bytes:
@@ -190,7 +191,7 @@ class _Parser:
 
 
 def _inner_records(lines: DataFrame, plan: pa.Table, parser: _Parser) -> DataFrame:
-    known = plan.sort_by("split_id").select(["split_id", "starts_inside", "record_no", "no_in_file"])
+    known = plan.sort_by("split_id").select(_STARTING_POINT)
     shared = lines.sparkSession.sparkContext.broadcast([column.to_numpy() for column in known.columns])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,8 @@ import io
 from random import Random
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def imported(spark, tmp_path, text: str, **options):
     return csv_file_import(spark, f"{tmp_path}/input.csv", f"{tmp_path}/output", **options)
 
 
-@settings(max_examples=1_000, deadline=None)
+@search_settings(max_examples=1_000, deadline=None)
 @given(st.lists(st.sampled_from(SYMBOLS), max_size=25), st.lists(st.sampled_from(SYMBOLS), max_size=25))
 def test_any_text_is_read_as_pythons_reader_reads_it_wherever_it_is_cut(first, second):
     first, second = ("".join([*symbols, "\n"]) for symbols in (first, second))
@@ -77,7 +78,7 @@ def test_any_text_survives_a_csv_trip(spark, out):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["unix", "windows"])
 @pytest.mark.parametrize("text", ['say ""hi"", then', '\ntwo\r\n\n""lines"",\r', "long\n" * 300], ids=range(3))
 def test_one_file_is_read_by_several_tasks_even_if_fields_span_lines(spark, tmp_path, settings, text, line_end):
-    lines = ["﻿a,b", *[f'1,"{text}"', '2,""', "3,"] * (3_000 // len(text))]
+    lines = ["\ufeffa,b", *[f'1,"{text}"', '2,""', "3,"] * (3_000 // len(text))]
     (tmp_path / "big.csv").write_text(line_end.join([*lines, "", ""]), newline="")
     settings({SPLIT_BYTES: "500"})
     df = read_csv(spark, str(tmp_path), {"a": "int", "b": "string"}, with_place=True)
@@ -99,7 +100,7 @@ def test_only_the_records_at_the_cuts_are_shuffled_however_long_they_are(spark,
 
 def test_compressed_files_and_broken_characters(spark, tmp_path):
     (tmp_path / "one.csv.gz").write_bytes(gzip.compress(b'a,b\n1,"x\ny"\n2,caf\xe9'))
-    assert rows(read_csv(spark, str(tmp_path), {"a": "int"})) == [(1, "x\ny"), (2, "caf�")]
+    assert rows(read_csv(spark, str(tmp_path), {"a": "int"})) == [(1, "x\ny"), (2, "caf\ufffd")]
 
 
 @pytest.mark.parametrize(
