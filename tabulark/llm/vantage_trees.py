@@ -9,8 +9,13 @@ shard grows the rest of the tree in a task of its own.
 Distances between random fingerprints bunch so tightly that a reach of 3 puts three tenths of a node in both branches.
 But a close pair is at most half as far apart in one half of its bits, so there are two trees, one per half, with half
 the reach and half the overlap. A node measures all 64 bits instead where that splits it better.
+
+In a dense cloud, such as the variants of one template, even that overlap takes in nearly all points. Its varying bits
+are then dealt into one more part than a close pair has differences, so that the pair is at distance 0 in some part.
+The node gets a subtree per part, whose branches do not overlap at all.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -40,6 +45,8 @@ PAIRS_AT_ONCE = 1 << 20
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
+_NODE = [("mask", "u8"), ("reach", "u1"), ("vantage", "u8"), ("radius", "u1"), ("inner", "i8"), ("twin", "i8")]
+
 
 class Ruler(NamedTuple):
     """The pairs that a tree must find differ in at most `reach` of the bits in `mask`."""
@@ -60,6 +67,10 @@ class Split(NamedTuple):
         distances = np.bitwise_count((points[rows] ^ np.uint64(self.vantage)) & np.uint64(self.ruler.mask))
         return rows[distances <= self.radius + self.ruler.reach], rows[distances > self.radius]
 
+    def rulers_below(self, rulers: Sequence[Ruler]) -> Sequence[Ruler]:
+        """What the branches may measure with, given the node's `rulers`, of which the last has all bits."""
+        return rulers if self.ruler in rulers else (self.ruler, rulers[-1])
+
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Every pair `a` < `b` of the distinct values of `fingerprint` that differ in at most `max_distance` bits."""
@@ -131,9 +142,13 @@ def _rulers(tree: int, max_distance: int) -> tuple[Ruler, Ruler]:
     return Ruler(HALVES[tree], max_distance // 2), Ruler(ALL_BITS, max_distance)
 
 
+def _probes(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    return points if len(points) <= PROBE_ROWS else random.choice(points, PROBE_ROWS)
+
+
 def _best_split(points: np.ndarray, rulers: Sequence[Ruler], random: np.random.Generator) -> Split | None:
     """Of a few vantage points and all radii, the split that leaves the fewest pairs, unless it saves too little."""
-    probes = points if len(points) <= PROBE_ROWS else random.choice(points, PROBE_ROWS)
+    probes = _probes(points, random)
     vantages = probes[random.integers(len(probes), size=(VANTAGE_TRIALS, 1))]
     best, least = None, MAX_PAIR_SHARE
     for ruler in rulers:
@@ -146,20 +161,45 @@ def _best_split(points: np.ndarray, rulers: Sequence[Ruler], random: np.random.G
     return best
 
 
+def _exact_rulers(points: np.ndarray, max_distance: int, random: np.random.Generator) -> list[Ruler]:
+    """Rulers without reach, one of which fits each close pair. None if too many other pairs fit one as well."""
+    probes, bits = _probes(points, random), np.uint64(1) << np.arange(BITS, dtype=np.uint64)
+    most_varied_first = bits[np.argsort(np.abs((probes[:, None] & bits > 0).mean(axis=0) - 0.5), kind="stable")]
+    masks = [most_varied_first[first :: max_distance + 1].sum() for first in range(max_distance + 1)]
+    agreeing = sum(np.square(np.unique_counts(probes & mask).counts / len(probes)).sum() for mask in masks)
+    return [Ruler(int(mask), 0) for mask in masks] if agreeing < MAX_PAIR_SHARE else []
+
+
+def _splits(points: np.ndarray, rulers: Sequence[Ruler], leaf_rows: int, random: np.random.Generator) -> list[Split]:
+    """None for a leaf, one for an ordinary node, and for a large cloud one per exact ruler, each of all its points."""
+    if len(points) <= leaf_rows:
+        return []
+    if split := _best_split(points, rulers, random):
+        return [split]
+    if len(points) <= (rulers[-1].reach + 1) * leaf_rows:
+        return []
+    splits = [_best_split(points, [ruler], random) for ruler in _exact_rulers(points, rulers[-1].reach, random)]
+    return splits if all(splits) else []
+
+
 def _grow_top(sample: np.ndarray, rulers: Sequence[Ruler]) -> np.ndarray:
-    """One record per node. The outer child follows the inner one, and a leaf has the inner child 0."""
+    """One record per split or leaf. The outer child follows the inner one, and a leaf has the inner child 0.
+
+    `twin` is the next split of the same cloud, or else 0.
+    """
     random = np.random.default_rng(0)
-    nodes, level, n_nodes = [], [np.arange(len(sample))], 1
-    while level:
-        below = []
-        for rows in level:
-            if len(rows) > SAMPLE_PER_SHARD and (split := _best_split(sample[rows], rulers, random)):
-                nodes.append((*split.ruler, split.vantage, split.radius, n_nodes + len(below)))
-                below.extend(split.branches(sample, rows))
-            else:
-                nodes.append((0, 0, 0, 0, 0))
-        level, n_nodes = below, n_nodes + len(below)
-    return np.array(nodes, [("mask", "u8"), ("reach", "u1"), ("vantage", "u8"), ("radius", "u1"), ("inner", "i8")])
+    nodes, pending = [], deque([(np.arange(len(sample)), rulers, [])])
+    while pending:
+        rows, own, splits = pending.popleft()
+        if not (splits := splits or _splits(sample[rows], own, SAMPLE_PER_SHARD, random)):
+            nodes.append((0,) * len(_NODE))
+            continue
+        (split, *further), inner = splits, len(nodes) + len(pending) + 1
+        nodes.append((*split.ruler, split.vantage, split.radius, inner, inner + 2 if further else 0))
+        pending.extend((branch, split.rulers_below(own), []) for branch in split.branches(sample, rows))
+        if further:
+            pending.append((rows, own, further))
+    return np.array(nodes, _NODE)
 
 
 def _descend(top: np.ndarray, points: np.ndarray) -> Pairs:
@@ -167,22 +207,23 @@ def _descend(top: np.ndarray, points: np.ndarray) -> Pairs:
     rows, at = np.arange(len(points)), np.zeros(len(points), np.int64)
     while (node := top[at])["inner"].any():
         distances = np.bitwise_count((points[rows] ^ node["vantage"]) & node["mask"])
-        rests = node["inner"] == 0
+        rests, forks = node["inner"] == 0, node["twin"] != 0
         inward = ~rests & (distances <= node["radius"] + node["reach"])
         outward = ~rests & (distances > node["radius"])
-        rows = np.concatenate([rows[rests], rows[inward], rows[outward]])
-        at = np.concatenate([at[rests], node["inner"][inward], node["inner"][outward] + 1])
+        rows = np.concatenate([rows[rests], rows[inward], rows[outward], rows[forks]])
+        at = np.concatenate([at[rests], node["inner"][inward], node["inner"][outward] + 1, node["twin"][forks]])
     return rows, at
 
 
 def _leaves(points: np.ndarray, rulers: Sequence[Ruler]) -> Iterator[np.ndarray]:
     random = np.random.default_rng(0)
-    pending = [np.arange(len(points))]
+    pending = [(np.arange(len(points)), rulers)]
     while pending:
-        rows = pending.pop()
-        if len(rows) > LEAF_ROWS and (split := _best_split(points[rows], rulers, random)):
-            pending.extend(split.branches(points, rows))
-        elif len(rows) > 1:
+        rows, own = pending.pop()
+        splits = _splits(points[rows], own, LEAF_ROWS, random)
+        for split in splits:
+            pending.extend((branch, split.rulers_below(own)) for branch in split.branches(points, rows))
+        if not splits and len(rows) > 1:
             yield rows
 
 
