@@ -1,5 +1,6 @@
 """The Spark session that the command line and the tests use. Jobs also run on any session that the caller brings."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,15 @@ SETTINGS = {
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP, every short Python task waits some 40 ms for a delayed acknowledgement. The path of a socket must be very
+# short, which the working folders of a cluster's containers are not, so only local sessions get this by default.
+SOCKET_DIR = "/tmp"
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": SOCKET_DIR}
 
 
 def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings; `settings` overrides them."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    has_sockets = (master or "").partition("[")[0] == "local" and os.name == "posix" and os.access(SOCKET_DIR, os.W_OK)
+    chosen = {**SETTINGS, **(LOCAL_SETTINGS if has_sockets else {}), **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
