@@ -2,11 +2,15 @@
 
 Candidates are bucketed into cells by their nearest pivot. A search first looks in a query's own cell, which bounds the
 distance of its k-th neighbour, and then only in the cells that the triangle inequality cannot rule out (Lu et al.,
-"Efficient processing of k nearest neighbor joins using MapReduce", 2012). The approximate search also skips all but
-the nearest few of those cells, as many as a sample of exact searches shows to be needed.
+"Efficient processing of k nearest neighbor joins using MapReduce", 2012).
+
+A query is shuffled once per cell that it visits. So the cells of the exact search are as large as a task can hold, and
+`vector_balls` prunes within them. The approximate search has small cells, and skips all but the nearest few, as many as
+a sample of exact searches shows to be needed.
 """
 
 import math
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -20,19 +24,21 @@ from tabulark.functions.arrow import to_matrix
 from tabulark.functions.geometry import in_blocks, nearest_centre, recentre, squared_distances, squared_lengths
 from tabulark.operators.neighbors import common
 from tabulark.operators.neighbors.common import Candidates
+from tabulark.operators.neighbors.postings import Work
 from tabulark.operators.neighbors.scoring import TIE_WIDTH, nearest_pairs
+from tabulark.operators.neighbors.shards import SHARD, shard_size
+from tabulark.operators.neighbors.vector_balls import PRODUCT_ERROR, nearest_in_shard
 from tabulark.operators.ranking import repeatable_sample
-from tabulark.operators.tiles import TileSize, score_against_few, score_in_tiles
+from tabulark.operators.tiles import TileScorer, TileSize, score_against_few, score_in_tiles
 from tabulark.runtime import MAX_BROADCAST_BYTES, checkpoint
 
 CALIBRATION_QUERIES = 500
 
+_CELLS_PER_SHARD = 2
 _CELLS_PER_TILE = 8
 _SAMPLE_ROWS_PER_PIVOT = 16
 _PIVOT_STEPS = 5
 _MAX_PIVOT_COMPARISONS = 1_000_000_000
-# Relative to the vectors' spread: how far a distance from a matrix product can be from the true one.
-_PRODUCT_ERROR = 1e-6
 
 
 def nearest_vectors(
@@ -40,7 +46,8 @@ def nearest_vectors(
     k: int,
     metric: str = "euclidean",
     query_ids: DataFrame | None = None,
-    tile: TileSize = TileSize(),
+    tile: TileSize = SHARD,
+    work: Work | None = None,
 ) -> DataFrame:
     """The exact k nearest points of every point, or of those in `query_ids`. `points` is read more than once.
 
@@ -48,15 +55,22 @@ def nearest_vectors(
     """
     common.check_metrics([metric])
     points = _on_unit_sphere(points) if metric == "cosine" else points.select("id", "vector")
-    index = _CellIndex(points, k, metric, tile)
-    if index.size > tile.candidates:
-        index.place_in_cells()
-    queries = common.only_ids(points, query_ids)
+    candidates, queries = Candidates.among(points, ["vector"], k), common.only_ids(points, query_ids)
+    search = partial(nearest_in_shard, k=k, metric=metric, work=work or Work.counter(points.sparkSession))
+    shard, schema = _shard_for(candidates, tile), f"{common.neighbor_schema(points)}, rank_no int"
+    index = _CellIndex(candidates, k, metric, search, schema, shard)
+    if candidates.size > shard.candidates:
+        index.place_in_cells(math.ceil(candidates.size * _CELLS_PER_SHARD / shard.candidates))
+
+    def ranked(wanted: DataFrame) -> DataFrame:
+        found = index.search(wanted)
+        return found if index.cells is None else common.rank_neighbors(common.distinct_pairs(found), k)
+
     if metric == "euclidean":
-        return common.rank_neighbors(index.search(queries), k)
+        return ranked(queries)
     is_zero = F.element_at("vector", -1) == 1
-    ties = common.lowest_ids_as_neighbors(queries.where(is_zero), index.candidates, k, 1.0)
-    return common.rank_neighbors(index.search(queries.where(~is_zero)).unionByName(ties), k)
+    ties = common.lowest_ids_as_neighbors(queries.where(is_zero), candidates.rows, k, 1.0)
+    return ranked(queries.where(~is_zero)).unionByName(common.rank_neighbors(ties, k))
 
 
 def approximate_nearest_vectors(
@@ -64,9 +78,10 @@ def approximate_nearest_vectors(
 ) -> DataFrame:
     """For every point, k points with their true Euclidean distances, of which about `recall` are the k nearest."""
     points = points.select("id", "vector")
-    index = _CellIndex(points, k, "euclidean", tile)
-    if index.size > 1:
-        index.place_in_cells()
+    scoring = partial(score_tile, k=k, metric="euclidean"), common.neighbor_schema(points), tile
+    index = _CellIndex(Candidates.among(points, ["vector"], k), k, "euclidean", *scoring)
+    if (size := index.size) > 1:
+        index.place_in_cells(max(math.ceil(size * _CELLS_PER_TILE / tile.candidates), math.isqrt(size) // 2))
     return common.rank_neighbors(index.search(points, index.cells_needed_for(recall)), k)
 
 
@@ -85,7 +100,7 @@ class Cells(NamedTuple):
         """
         squares = squared_distances(vectors, self.pivots)
         distances = np.sqrt(squares)
-        margin = _PRODUCT_ERROR * (distances.max(axis=1, keepdims=True) + self.radii.max())
+        margin = PRODUCT_ERROR * (distances.max(axis=1, keepdims=True) + self.radii.max())
         reach = reach[:, None] + margin
         pivot_gaps = np.sqrt(squared_distances(self.pivots[squares.argmin(axis=1)], self.pivots)) + margin
         is_open = squares - squares.min(axis=1, keepdims=True) <= 2 * pivot_gaps * reach
@@ -99,13 +114,12 @@ class Cells(NamedTuple):
 class _CellIndex:
     """The candidates and their cells. Only the description of the cells is broadcast."""
 
-    def __init__(self, points: DataFrame, k: int, metric: str, tile: TileSize):
+    def __init__(self, candidates: Candidates, k: int, metric: str, score: TileScorer, schema: str, tile: TileSize):
         self.k = k
         self.metric = metric
-        self.scoring = partial(score_tile, k=k, metric=metric), common.neighbor_schema(points), tile
-        self.candidates, self.size, self.n_points = Candidates.among(points, ["vector"], k)
+        self.scoring = score, schema, tile
+        self.candidates, self.size, self.n_points = candidates
         self.cells = self.home = None
-        self.tile = tile
 
     def search(self, queries: DataFrame, max_cells: int | None = None) -> DataFrame:
         """Pairs that include each query's k nearest, or with `max_cells` its k nearest in that many cells."""
@@ -113,7 +127,7 @@ class _CellIndex:
             return score_against_few(queries, self.candidates, self.n_points, *self.scoring)
         queries = checkpoint(queries.withColumn("bucket", self.home["bucket"]))
         at_home = checkpoint(score_in_tiles(queries, self.candidates, *self.scoring))
-        bounded = common.with_radius(queries, at_home, self.k, math.inf)
+        bounded = common.with_radius(queries, at_home.drop("rank_no"), self.k, math.inf)
         radius = F.col("radius") + TIE_WIDTH
         reach = F.sqrt(2 * radius) if self.metric == "cosine" else radius
         other_cells = F.array_remove(cells_within_reach(self.cells, reach, max_cells), F.col("bucket"))
@@ -138,10 +152,9 @@ class _CellIndex:
             ranks.extend((squares <= to_neighbors_cell[:, None]).sum(axis=1))
         return int(np.quantile(ranks, recall, method="higher"))
 
-    def place_in_cells(self) -> None:
+    def place_in_cells(self, n_cells: int) -> None:
         """Put each candidate in the `bucket` of its nearest pivot. Until then, every query meets every candidate."""
-        by_tiles, root = math.ceil(self.size * _CELLS_PER_TILE / self.tile.candidates), math.isqrt(self.size)
-        pivots = choose_pivots(self.candidates, self.size, min(max(by_tiles, root // 2), 4 * root))
+        pivots = choose_pivots(self.candidates, self.size, min(n_cells, 4 * math.isqrt(self.size)))
         context = self.candidates.sparkSession.sparkContext
         self.home = home_cell(context.broadcast(pivots))
         placed = checkpoint(self.candidates.withColumn("home", self.home).select("id", "vector", "home.*"))
@@ -151,6 +164,13 @@ class _CellIndex:
         self.cells = context.broadcast((buckets, pivots[buckets], radii))
 
 
+def _shard_for(candidates: Candidates, tile: TileSize) -> TileSize:
+    """The tile with fewer candidates if vectors are long. A task takes as many queries, which shuffles the least."""
+    first = candidates.rows.select(F.size("vector")).first()
+    shard = shard_size(tile, 1, first[0] if first else 0)
+    return replace(shard, tiles_per_chunk=math.ceil(shard.candidates / shard.queries))
+
+
 def _on_unit_sphere(points: DataFrame) -> DataFrame:
     """Scale to length 1, where half the squared distance is the cosine distance. Zero points along an extra axis."""
     measured = points.withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"))
@@ -211,5 +231,5 @@ def score_tile(queries: pa.Table, candidates: pa.Table, *, k: int, metric: str)
         return from_squares(np.concatenate([squared_lengths(left[rows[b]] - right[columns[b]]) for b in blocks]))
 
     spread = np.sqrt(squared_lengths(np.vstack([left, right]) - right.mean(axis=0)).max())
-    error = from_squares((_PRODUCT_ERROR * spread) ** 2)
+    error = from_squares((PRODUCT_ERROR * spread) ** 2)
     return nearest_pairs(queries, candidates, from_squares(squared_distances(left, right)), k, error, refine)

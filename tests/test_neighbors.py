@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tabulark.functions.columns import RANKING_DECIMALS
 from tabulark.operators.filled_matrix import FilledMatrix
-from tabulark.operators.neighbors import long_rows, token_sets
+from tabulark.operators.neighbors import long_rows, token_sets, vector_balls
 from tabulark.operators.neighbors.common import METRICS
 from tabulark.operators.neighbors.deviations import Deviations
 from tabulark.operators.neighbors.filled_rows import nearest_filled_rows
@@ -47,6 +48,37 @@ def test_vector_search_is_exact(spark, vectors, metric, tile):
     assert_same_neighbors(found, nearest(ids, distance_matrix(vectors, metric), 5))
 
 
+@pytest.mark.parametrize("metric", METRICS)
+@pytest.mark.parametrize("scale", [1e-12, 1e-4, 1, 1e30])
+@pytest.mark.parametrize("ball_rows", [1, 40, 1024])
+def test_single_precision_loses_no_neighbour_at_any_scale(spark, vectors, metric, scale, ball_rows, monkeypatch):
+    monkeypatch.setattr(vector_balls, "BALL_ROWS", ball_rows)
+    monkeypatch.setattr(vector_balls, "QUERIES_AT_ONCE", 50)
+    barely_apart = 7 + 1e-7 * np.random.default_rng(9).normal(size=(60, 4))
+    matrix = scale * np.vstack([vectors[vectors.any(axis=1)], barely_apart])
+    if metric == "cosine":
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    table = pa.table({"id": np.arange(len(matrix)), "vector": matrix.tolist()})
+    found = vector_balls.nearest_in_shard(table, table, k=5, metric=metric, work=Work.counter(spark))
+
+    offsets = matrix[:, None] - matrix
+    squares = np.einsum("ijk,ijk->ij", offsets, offsets)
+    steps = np.floor((squares / 2 if metric == "cosine" else np.sqrt(squares)) * 10**RANKING_DECIMALS + 0.5)
+    np.fill_diagonal(steps, np.inf)
+    expected = np.argsort(steps / 10**RANKING_DECIMALS, kind="stable")[:, :5]
+    np.testing.assert_array_equal(found["neighbor"].to_numpy().reshape(-1, 5), expected)
+
+
+@pytest.mark.parametrize("dimensions, most_touched", [(3, 0.25), (32, 1)])
+def test_vector_search_measures_few_pairs_and_skips_far_balls(spark, dimensions, most_touched, monkeypatch):
+    monkeypatch.setattr(vector_balls, "BALL_ROWS", 128)
+    matrix, work = np.random.default_rng(10).normal(size=(4_000, dimensions)), Work.counter(spark)
+    points = spark.createDataFrame(pa.table({"id": np.arange(len(matrix)), "vector": matrix.tolist()}))
+    assert len(nearest_vectors(points, 5, work=work).toArrow()) == 5 * len(matrix)
+    assert work.touched.value <= most_touched * len(matrix) ** 2
+    assert work.scored.value < 0.01 * len(matrix) ** 2
+
+
 def test_vector_search_takes_struct_ids_and_a_subset_of_queries(spark, vectors):
     ids = [(name[0], 2000 - number) for number, name in enumerate(names(len(vectors)))]
     points = local_frame(spark, zip(ids, vectors.tolist()), "id struct<name: string, year: int>, vector array<double>")
