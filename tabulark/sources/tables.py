@@ -1,7 +1,8 @@
 """Finding input tables and writing result tables."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabulark.runtime import concurrently, new_folder
 from tabulark.sources.exports import read_export
-from tabulark.sources.files import matching
+from tabulark.sources.files import matching, on_file_system
 from tabulark.sources.schemas import SCHEMAS, MissingColumnsError, ddl
 
 _SUFFIXES = (".parquet", ".csv")
@@ -61,6 +62,17 @@ def write_table(df: DataFrame, path: str, rows_per_group: int | None = None, fol
     logger.info("wrote %s", path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder below the shared one, for a table that is needed only inside the block and removed after it."""
+    folder = new_folder(spark, purpose)
+    system, path = on_file_system(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 class Output:
     """The folder that a job writes to: the caller's, or a new one below the cluster's shared folder.
 
