@@ -2,7 +2,7 @@
 
 MLlib stops at depth 30, runs jobs for every level and holds all nodes in one process, which rules out fully grown
 trees on large tables. Here `binning` turns features into bytes, `trunks` splits each tree until its nodes fit a task,
-and tasks grow the rest of the `trees`. No node is ever collected. A 0/1 target makes a classifier of probabilities.
+and tasks grow the rest of the `trees`. No branch is ever collected. A 0/1 target makes a classifier of probabilities.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.arrow import to_lists
 from tabulark.models.binning import Census, take_census
 from tabulark.models.histogram_splits import SPLIT, best_splits
-from tabulark.models.parcels import FINAL, LARGE, SMALL, at_the_roots, unpacked
+from tabulark.models.parcels import FINAL, LARGE, SMALL, BinnedRows, at_the_roots, unpacked
 from tabulark.models.trees import TreeRules, Trees
 from tabulark.models.trunks import TASK_ROWS, Plot, finish, through_the_trunks
 from tabulark.operators.tiles import TileSize, score_in_tiles
@@ -87,10 +87,11 @@ class Forest:
             return parcels.groupBy("node").agg(F.sum("size").alias("n_members")).join(self.trunks, "node")
 
         guests = rows.selectExpr("id", "features", "0D AS target", "true AS is_guest")
-        ends, ballots = at_the_roots(guests, self.edges, self.n_trees, self.root_state, self.seed), []
         if self.root_state == LARGE:
-            _, ends = through_the_trunks(ends, stored_splits)
-            ballots.append(_ballots_of_final_nodes(ends, [ForestSettings(self.n_trees)]))
+            _, ends = through_the_trunks(BinnedRows.of(guests, self.edges, self.n_trees, self.seed), stored_splits)
+            ballots = [_ballots_of_final_nodes(ends, [ForestSettings(self.n_trees)])]
+        else:
+            ends, ballots = at_the_roots(guests, self.edges, self.n_trees, self.seed), []
         small = ends.where(F.col("state") == SMALL)
         parcels = small.selectExpr("node AS bucket", "xxhash64(members) AS id", "size", "members")
         branches = self.branches.selectExpr("node AS bucket", "node AS id", *Trees._fields)
@@ -137,9 +138,9 @@ def _grow_trunks(
     rows: DataFrame, census: Census, settings: ForestSettings, seed: int, task_rows: int
 ) -> tuple[list[DataFrame], DataFrame]:
     if census.n_rows <= task_rows:
-        return [], at_the_roots(rows, census.edges, settings.n_trees, SMALL, seed)
-    roots = at_the_roots(rows, census.edges, settings.n_trees, LARGE, seed)
-    return through_the_trunks(roots, partial(best_splits, rules=settings.rules, task_rows=task_rows))
+        return [], at_the_roots(rows, census.edges, settings.n_trees, seed)
+    binned = BinnedRows.of(rows, census.edges, settings.n_trees, seed)
+    return through_the_trunks(binned, partial(best_splits, rules=settings.rules, task_rows=task_rows))
 
 
 def _as_branches(plot: Plot, n_features: int) -> pa.RecordBatch:

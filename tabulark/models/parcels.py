@@ -6,7 +6,8 @@ Guests have weight 0: they only travel along to be predicted. A parcel also list
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import arrow_schema, to_matrix
+from tabulark.functions.workers import settle_worker
 from tabulark.models.binning import bin_codes
 from tabulark.models.trees import bootstrap_weights, child_keys, root_keys
 from tabulark.operators.joins import skewed_join
-from tabulark.runtime import spread
+from tabulark.runtime import checkpoint, spread
 
 # A node is too large for a task and is split from histograms, or fits one, or is large but cannot be split.
 LARGE, SMALL, FINAL = "large", "small", "final"
@@ -37,25 +39,71 @@ def unpacked(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[dict, np.ndarra
         yield parcel, np.frombuffer(packed.as_buffer(), _member_type(n_features))
 
 
-def at_the_roots(rows: DataFrame, edges: Sequence[np.ndarray], n_trees: int, state: str, seed: int) -> DataFrame:
-    """Parcels of the rows that each tree draws, and of all that are `is_guest`. Features are binned here, once."""
+def at_the_roots(rows: DataFrame, edges: Sequence[np.ndarray], n_trees: int, seed: int) -> DataFrame:
+    """Parcels of small roots: the rows that each tree draws, and all that are `is_guest`. Features are binned once."""
     schema = arrow_schema(_PARCEL)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            members, is_guest = np.zeros(len(batch), _member_type(len(edges))), np.array(batch["is_guest"])
-            members["id"], members["target"] = batch["id"], batch["target"]
-            members["codes"] = bin_codes(to_matrix(batch["features"]), edges)
+            members, is_guest = _as_members(batch, edges), np.array(batch["is_guest"])
             for trees in np.array_split(np.arange(n_trees), math.ceil(n_trees * len(batch) / ROWS_PER_GROUP)):
                 parcels, by_tree = [], bootstrap_weights(trees, members["id"], seed)
                 for tree, node, draws in zip(trees, root_keys(trees, seed), by_tree):
                     members["weight"] = draws * ~is_guest
-                    parcels.append((tree, node, state, [], [], members.compress(is_guest | (draws > 0))))
+                    parcels.append((tree, node, SMALL, [], [], members.compress(is_guest | (draws > 0))))
                 yield _as_batch(parcels, schema)
 
     return spread(rows.select("id", "features", "target", "is_guest")).mapInArrow(pack, _PARCEL)
 
 
+@dataclass(frozen=True)
+class BinnedRows:
+    """The rows of a forest with large roots, stored once for all its trees as `blocks` of members."""
+
+    blocks: DataFrame
+    n_trees: int
+    seed: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, edges: Sequence[np.ndarray], n_trees: int, seed: int) -> "BinnedRows":
+        """Bin and store rows with `id`, `features`, `target` and `is_guest`."""
+        block_rows = ROWS_PER_GROUP
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting = []
+            for batch in filter(len, batches):
+                waiting.append(_as_members(batch, edges))
+                if sum(map(len, waiting)) >= block_rows:
+                    yield _as_block(waiting)
+                    waiting = []
+            if waiting:
+                yield _as_block(waiting)
+
+        needed = spread(rows.select("id", "features", "target", "is_guest"))
+        return cls(checkpoint(needed.mapInArrow(pack, "size bigint, members binary")), n_trees, seed)
+
+    def large_below(self, splits: Sequence[dict], trees: Collection[int]) -> DataFrame:
+        """The parcels of these trees' large nodes that have no row in `splits` yet."""
+        return self._parcels(splits, trees, [LARGE])
+
+    def ends_below(self, splits: Sequence[dict]) -> DataFrame:
+        """The parcels of the small and the final nodes that `splits` lead to."""
+        return self._parcels(splits, range(self.n_trees), [SMALL, FINAL])
+
+    def _parcels(self, splits: Sequence[dict], trees: Collection[int], states: Sequence[str]) -> DataFrame:
+        """Tasks draw their blocks' rows again and send them down from the roots, which is cheaper than storing them."""
+        shared = self.blocks.sparkSession.sparkContext.broadcast({split["node"]: split for split in splits})
+        schema, tree_nos, seed = arrow_schema(_PARCEL), sorted(trees), self.seed
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            settle_worker()
+            for _, block in (pair for batch in batches for pair in unpacked(batch)):
+                for parcels in _sent_down(block, np.array(tree_nos), seed, shared.value, states):
+                    yield _as_batch(parcels, schema)
+
+        return self.blocks.mapInArrow(route, _PARCEL)
+
+
 def one_level_down(parcels: DataFrame, splits: DataFrame) -> DataFrame:
     """The parcels of the children of the nodes in `splits`, which also gives each node's `n_members`.
 
@@ -67,20 +115,58 @@ def one_level_down(parcels: DataFrame, splits: DataFrame) -> DataFrame:
     def divide(group: pa.Table) -> pa.Table:
         (split, *_), parts = zip(*unpacked(group))
         members = np.concatenate(parts)
-        if split["feature"] is None:
-            children = [(split["node"], FINAL, members["weight"] == 0)]
-        else:
-            goes_right = members["codes"][:, split["feature"]] > split["threshold"]
-            children = zip(child_keys(np.array([split["node"]])), split["child_states"], (~goes_right, goes_right))
+        children = _children(split, members["codes"].T, members["weight"], np.arange(len(members)))
         above = [*split["above_rows"], split["rows"]], [*split["above_values"], split["value"]]
-        parcels = [(split["tree"], node, state, *above, members.compress(own)) for node, state, own in children]
+        parcels = [(split["tree"], node, state, *above, members.take(own)) for node, state, own in children]
         return pa.table(_as_batch(parcels, schema))
 
     part = F.pmod(F.xxhash64("members"), F.ceil(F.col("n_members") / ROWS_PER_GROUP))
-    placed = skewed_join(parcels, splits.drop("tree"), "node").withColumn("part", part)
+    # Spark takes the parcels of all trees for as small as the rows that they came from, and would broadcast them.
+    placed = skewed_join(parcels, splits.drop("tree").hint("shuffle_hash"), "node").withColumn("part", part)
     return placed.groupBy("node", "part").applyInArrow(divide, _PARCEL)
 
 
+def _sent_down(
+    block: np.ndarray, trees: np.ndarray, seed: int, splits: Mapping[int, dict], states: Sequence[str]
+) -> Iterator[list[tuple]]:
+    """For each tree, the block's parcels at the nodes in one of the `states` where the splits end."""
+    ids, is_guest, columns = block["id"].copy(), block["weight"] == 0, np.ascontiguousarray(block["codes"].T)
+    for tree, root in zip(trees, root_keys(trees, seed)):
+        (draws,) = bootstrap_weights(np.array([tree]), ids, seed) * ~is_guest
+        pending, parcels = [(root, LARGE, np.flatnonzero(is_guest | (draws > 0)), [], [])], []
+        while pending:
+            node, state, places, above_rows, above_values = pending.pop()
+            if state == LARGE and (split := splits.get(node)):
+                above = [*above_rows, split["rows"]], [*above_values, split["value"]]
+                pending += [(*child, *above) for child in _children(split, columns, draws, places)]
+            elif state in states:
+                members = block.take(places)
+                members["weight"] = draws.take(places)
+                parcels.append((tree, node, state, above_rows, above_values, members))
+        yield parcels
+
+
+def _children(split: dict, columns: np.ndarray, weights: np.ndarray, places: np.ndarray) -> list[tuple]:
+    """The key and the state of each child of a node, with its part of the `places` of the node's members."""
+    if split["feature"] is None:
+        return [(split["node"], FINAL, places[weights[places] == 0])]
+    goes_right = columns[split["feature"]].take(places) > split["threshold"]
+    sides = places.compress(~goes_right), places.compress(goes_right)
+    return list(zip(child_keys(np.array([split["node"]])), split["child_states"], sides))
+
+
+def _as_members(batch: pa.RecordBatch, edges: Sequence[np.ndarray]) -> np.ndarray:
+    """Binned rows, with weight 1 unless they are guests."""
+    members = np.zeros(len(batch), _member_type(len(edges)))
+    members["id"], members["target"], members["weight"] = batch["id"], batch["target"], ~np.array(batch["is_guest"])
+    members["codes"] = bin_codes(to_matrix(batch["features"]), edges)
+    return members
+
+
+def _as_block(parts: Sequence[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({"size": [sum(map(len, parts))], "members": [b"".join(part.tobytes() for part in parts)]})
+
+
 def _member_type(n_features: int) -> np.dtype:
     return np.dtype([*_MEMBER, ("codes", "u1", (n_features,))])
 

@@ -1,8 +1,10 @@
 """How a forest's work is spread over the cluster (Panda et al., "PLANET", 2009).
 
 A tree's trunk is the part whose nodes hold too many rows for one task. All trunks grow together, a level per step, and
-every node that fits is then finished in one task. Both follow one rule, so `task_rows` does not change the trees. The
-trunks and the rows of their nodes are tables: the driver only learns whether another level is needed.
+every node that fits is then finished in one task. Both follow one rule, so `task_rows` does not change the trees.
+
+While the trunks have few nodes, those are sent to the rows, which stay where they are. Any further levels are tables,
+as are the rows of their nodes, so what the driver holds does not grow with the rows.
 """
 
 import math
@@ -16,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.models.parcels import LARGE, SMALL, one_level_down, unpacked
+from tabulark.models.parcels import LARGE, SMALL, BinnedRows, one_level_down, unpacked
 from tabulark.models.trees import Roots, TreeGrower, TreeRules, Trees
 from tabulark.runtime import checkpoint, parallelism
+from tabulark.sources.tables import Output
 
 TASK_ROWS = 100_000
+MAX_SHARED_SPLITS = 50_000
 
 _ROWS_PER_GROWTH_STEP = 70_000
 _GROWTH_STEPS_PER_TASK = 32
@@ -35,17 +39,42 @@ class Plot(NamedTuple):
     node_of_guest: np.ndarray
 
 
+def few_splits(splits: DataFrame, n_held: int = 0) -> list[dict] | None:
+    """The rows of `splits`, unless they and `n_held` others are too many to send to every task."""
+    room = MAX_SHARED_SPLITS - n_held
+    head = splits.limit(room + 1).toArrow()
+    return head.to_pylist() if len(head) <= room else None
+
+
 def through_the_trunks(
-    roots: DataFrame, find_splits: Callable[[DataFrame], DataFrame]
+    rows: BinnedRows, find_splits: Callable[[DataFrame], DataFrame]
 ) -> tuple[list[DataFrame], DataFrame]:
-    """Send parcels of large roots down until no node is large. Gives each level's splits, and the last parcels."""
-    large, all_splits, ends = roots, [], []
-    while not ends or not large.isEmpty():
+    """Send rows down from large roots until no node is large. Gives each level's splits, and the last parcels."""
+    all_splits, shared, growing = [], [], range(rows.n_trees)
+    while growing:
+        large = rows.large_below(shared, growing)
         all_splits.append(checkpoint(find_splits(large)))
-        level = checkpoint(one_level_down(large, all_splits[-1]))
-        large = level.where(F.col("state") == LARGE)
+        if (level := few_splits(all_splits[-1], len(shared))) is None:
+            lower_splits, ends = _down_by_joins(large, all_splits[-1], find_splits)
+            return all_splits + lower_splits, reduce(DataFrame.union, ends, rows.ends_below(shared))
+        shared += level
+        growing = {split["tree"] for split in level if LARGE in (split["child_states"] or ())}
+    return all_splits, rows.ends_below(shared)
+
+
+def _down_by_joins(
+    large: DataFrame, splits: DataFrame, find_splits: Callable[[DataFrame], DataFrame]
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """From large parcels and their splits: the splits of all further levels, and the last parcels of each."""
+    output, lower_splits, ends = Output(large.sparkSession, None, "trunks"), [], []
+    while True:
+        level = checkpoint(one_level_down(large, splits))
         ends.append(level.where(F.col("state") != LARGE))
-    return all_splits, reduce(DataFrame.union, ends)
+        if (large := level.where(F.col("state") == LARGE)).isEmpty():
+            return lower_splits, ends
+        # A written table has a true size. With a checkpoint, the digits of Spark's estimate would double every level.
+        splits = output.write(f"level_{len(ends)}", find_splits(large))
+        lower_splits.append(splits)
 
 
 def finish(

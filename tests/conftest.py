@@ -50,6 +50,20 @@ def settings(spark):
     change(dict(before))
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list:
+    """The tables that are checkpointed during one test."""
+    seen, kind = [], type(spark.range(0))
+    original = kind.checkpoint
+
+    def record(df):
+        seen.append(df)
+        return original(df)
+
+    monkeypatch.setattr(kind, "checkpoint", record)
+    return seen
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Write tables from lists of rows, in which columns that are left out are null, and return their folder."""

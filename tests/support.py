@@ -65,6 +65,18 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def broadcast_columns(df: DataFrame) -> set[str]:
+    """The columns that Spark plans to broadcast by its estimates, before it has measured anything."""
+    pending, names = [df._jdf.queryExecution().sparkPlan()], set()
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName().startswith("Broadcast"):
+            side = node.left() if node.buildSide().toString() == "BuildLeft" else node.right()
+            names.update(side.schema().fieldNames())
+    return names
+
+
 def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
