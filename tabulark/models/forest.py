@@ -19,7 +19,7 @@ from tabulark.models.binning import Census, take_census
 from tabulark.models.histogram_splits import SPLIT, best_splits
 from tabulark.models.parcels import FINAL, LARGE, SMALL, BinnedRows, at_the_roots, unpacked
 from tabulark.models.trees import TreeRules, Trees
-from tabulark.models.trunks import TASK_ROWS, Plot, finish, through_the_trunks
+from tabulark.models.trunks import TASK_ROWS, Plot, few_splits, finish, through_the_trunks
 from tabulark.operators.tiles import TileSize, score_in_tiles
 from tabulark.runtime import checkpoint, local_frame
 from tabulark.sources.tables import Output
@@ -33,6 +33,7 @@ _BRANCH = (
     "value array<double>, feature array<bigint>, threshold array<bigint>, gain array<double>, left array<bigint>"
 )
 _BALLOT = "id bigint, target double, totals array<double>, votes array<double>"
+_SCORED_FIELDS = ("value", "feature", "threshold", "left")
 _SCORING_TILE = TileSize(queries=16, candidates=1, in_slices=False, tiles_per_chunk=1)
 
 
@@ -81,23 +82,29 @@ class Forest:
         """`id` and the trees' mean `prediction` for rows with a unique `id` of any type and `features`."""
         if dict(rows.dtypes)["id"] != "bigint":
             numbered = checkpoint(rows.selectExpr("id AS name", "monotonically_increasing_id() AS id", "features"))
-            return numbered.join(self.predict(numbered), "id").selectExpr("name AS id", "prediction")
+            return self.with_prediction(numbered).selectExpr("name AS id", "prediction")
 
         def stored_splits(parcels: DataFrame) -> DataFrame:
             return parcels.groupBy("node").agg(F.sum("size").alias("n_members")).join(self.trunks, "node")
 
         guests = rows.selectExpr("id", "features", "0D AS target", "true AS is_guest")
         if self.root_state == LARGE:
-            _, ends = through_the_trunks(BinnedRows.of(guests, self.edges, self.n_trees, self.seed), stored_splits)
+            binned, splits = BinnedRows.of(guests, self.edges, self.n_trees, self.seed), few_splits(self.trunks)
+            ends = through_the_trunks(binned, stored_splits)[1] if splits is None else binned.ends_below(splits)
             ballots = [_ballots_of_final_nodes(ends, [ForestSettings(self.n_trees)])]
         else:
             ends, ballots = at_the_roots(guests, self.edges, self.n_trees, self.seed), []
         small = ends.where(F.col("state") == SMALL)
         parcels = small.selectExpr("node AS bucket", "xxhash64(members) AS id", "size", "members")
-        branches = self.branches.selectExpr("node AS bucket", "node AS id", *Trees._fields)
+        branches = self.branches.selectExpr("node AS bucket", "node AS id", *_SCORED_FIELDS)
         ballots.append(score_in_tiles(parcels, branches, _ballots_of_branch, _BALLOT, _SCORING_TILE))
         return _mean_votes(ballots, 1).selectExpr("id", "predictions[0] AS prediction")
 
+    def with_prediction(self, rows: DataFrame) -> DataFrame:
+        """Rows as `predict` takes them, with all their columns and the `prediction`."""
+        # Spark counts an array as one value, and would broadcast tables of features that are far too large for that.
+        return rows.join(self.predict(rows).hint("merge"), "id")
+
     def feature_shares(self) -> np.ndarray:
         """For each tree that splits, the share of its decrease in impurity that it owes to each feature."""
         of_branches = self.branches.selectExpr("tree", "posexplode(gains) AS (feature, gain)")
@@ -152,7 +159,7 @@ def _as_branches(plot: Plot, n_features: int) -> pa.RecordBatch:
 
 
 def _ballots_of_branch(parcels: pa.Table, branch: pa.Table) -> pa.Table:
-    tree = Trees(*(branch[name][0].values.to_numpy() for name in Trees._fields))
+    tree = Trees(*(branch[name][0].values.to_numpy() if name in _SCORED_FIELDS else None for name in Trees._fields))
     guests = np.concatenate([members for _, members in unpacked(parcels)])
     values = tree.value[tree.leaves(guests["codes"], np.zeros(len(guests), int))][:, None]
     columns = [guests["id"].copy(), guests["target"].copy(), to_lists(values), to_lists(np.ones_like(values))]

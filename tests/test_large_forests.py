@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import to_lists
 from tabulark.models import trunks
-from tabulark.models.forest import ForestSettings, held_out_predictions
+from tabulark.models.forest import Forest, ForestSettings, held_out_predictions
 from tabulark.models.trees import TreeRules
+from tabulark.sources.tables import Output
 from tests.support import broadcast_columns, frame
 
 FEW_TREES = ForestSettings(3, TreeRules(2))
@@ -40,3 +41,13 @@ def test_trunks_too_large_to_share_are_joined_without_broadcasting_rows(examples
     np.testing.assert_allclose(predicted(examples, [FEW_TREES], 70), whole)
     levels = stored_parcels(checkpointed)
     assert len(levels) > 1 and not any("members" in broadcast_columns(level) for level in levels)
+
+
+def test_a_stored_forest_scores_named_rows_without_broadcasting_them(spark, examples, checkpointed, out, monkeypatch):
+    forest = Forest.fit(examples.where(f"NOT {IS_TEST}"), FEW_TREES, Output(spark, out, "forest"), task_rows=100)
+    named = examples.where(IS_TEST).selectExpr("lpad(id, 3, '0') AS id", "features")
+    scored, expected = forest.predict(named), predicted(examples, [FEW_TREES], N_ROWS)[:, 0]
+    assert not stored_parcels(checkpointed) and not broadcast_columns(scored) & {"name", "members", "prediction"}
+    np.testing.assert_allclose(frame(scored, "id").prediction, expected)
+    monkeypatch.setattr(trunks, "MAX_SHARED_SPLITS", 0)
+    np.testing.assert_allclose(frame(forest.predict(named), "id").prediction, expected)
