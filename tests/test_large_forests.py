@@ -9,12 +9,16 @@ from tabulark.functions.arrow import to_lists
 from tabulark.models import trunks
 from tabulark.models.forest import Forest, ForestSettings, held_out_predictions
 from tabulark.models.trees import TreeRules
+from tabulark.plans.patients import diabetes
+from tabulark.plans.patients.report import diabetes_report
 from tabulark.sources.tables import Output
-from tests.support import broadcast_columns, frame
+from tests.support import broadcast_columns, frame, split_hashes
 
 FEW_TREES = ForestSettings(3, TreeRules(2))
 IS_TEST = "id % 5 = 0"
 N_ROWS = 300
+N_HELD_OUT = int(np.sum(split_hashes(range(N_ROWS)) % 5 == 0))
+SMALL_TASK = 140
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +55,17 @@ def test_a_stored_forest_scores_named_rows_without_broadcasting_them(spark, exam
     np.testing.assert_allclose(frame(scored, "id").prediction, expected)
     monkeypatch.setattr(trunks, "MAX_SHARED_SPLITS", 0)
     np.testing.assert_allclose(frame(forest.predict(named), "id").prediction, expected)
+
+
+@pytest.fixture
+def patients_dir(tables, monkeypatch) -> str:
+    """Screenings that are made up for the test."""
+    monkeypatch.setattr(diabetes, "DIABETES_FOREST", FEW_TREES)
+    values = np.random.default_rng(0).integers(99, size=(N_ROWS, len(diabetes.MEASUREMENTS))).tolist()
+    rows = [dict(zip(diabetes.MEASUREMENTS, own), patient_id=i, outcome=own[1] // 50) for i, own in enumerate(values)]
+    return tables(patients=rows)
+
+
+def test_the_diabetes_report_stores_its_rows_once(spark, patients_dir, checkpointed):
+    report = frame(diabetes_report(spark, patients_dir, n_samples=50, task_rows=SMALL_TASK), "local_importance")
+    assert report.feature.iloc[-1] == "glucose" and not stored_parcels(checkpointed)
