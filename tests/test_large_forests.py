@@ -1,5 +1,7 @@
 """Forests whose trees do not fit a task neither broadcast nor store a copy of the rows for every tree."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,6 +13,8 @@ from tabulark.models.forest import Forest, ForestSettings, held_out_predictions
 from tabulark.models.trees import TreeRules
 from tabulark.plans.patients import diabetes
 from tabulark.plans.patients.report import diabetes_report
+from tabulark.plans.tracts import comparison, forests
+from tabulark.sources.schemas import TRACT_FEATURES, TRACT_TARGET
 from tabulark.sources.tables import Output
 from tests.support import broadcast_columns, frame, split_hashes
 
@@ -69,3 +73,20 @@ def patients_dir(tables, monkeypatch) -> str:
 def test_the_diabetes_report_stores_its_rows_once(spark, patients_dir, checkpointed):
     report = frame(diabetes_report(spark, patients_dir, n_samples=50, task_rows=SMALL_TASK), "local_importance")
     assert report.feature.iloc[-1] == "glucose" and not stored_parcels(checkpointed)
+
+
+@pytest.fixture
+def tracts_dir(tables) -> str:
+    """Tracts that are made up for the test."""
+    values = np.random.default_rng(0).random((N_ROWS, len(TRACT_FEATURES))).tolist()
+    rows = [dict(zip(TRACT_FEATURES, own), tract_id=i) | {TRACT_TARGET: own[0]} for i, own in enumerate(values)]
+    return tables(census_tracts=rows, state_stats=[])
+
+
+def test_the_density_of_forest_predictions_stores_its_rows_once(spark, tracts_dir, checkpointed, monkeypatch):
+    no_networks = spark.range(0).selectExpr("'base' AS model_name", "0D AS prediction")
+    monkeypatch.setattr(comparison, "tract_networks", lambda *_: no_networks)
+    monkeypatch.setattr(comparison, "TRACT_FOREST", FEW_TREES)
+    monkeypatch.setattr(comparison, "forest_predictions", partial(forests.forest_predictions, task_rows=SMALL_TASK))
+    curve = frame(comparison.prediction_density(spark, tracts_dir).where("series = 'forest'"))
+    assert curve.n_rows.tolist() == [N_HELD_OUT] * 200 and not stored_parcels(checkpointed)
