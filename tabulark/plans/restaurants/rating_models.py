@@ -121,7 +121,8 @@ def rating_text_regression(
     embed = partial(checkpoint, _embed(rated, text_encoder(spark, data_dir, encoder)))
     embeddings, visits = concurrently(spark, [embed, partial(rated_visits, spark, data_dir)])
     answers = Encoding.fit(visits, PERSON_NUMBERS, RATING_CATEGORIES).vector()
-    text = F.col("embedding")
+    # Spark counts an array as one value, and would broadcast the embeddings of millions of reviews.
+    text, embeddings = F.col("embedding"), embeddings.hint("merge")
     inputs = {
         "profile": (visits, answers),
         "text": (rated.join(embeddings, "review_id"), text),
