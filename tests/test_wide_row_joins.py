@@ -4,6 +4,8 @@ import pytest
 
 from tabulark.models.holdout import Holdout
 from tabulark.plans.restaurants.rating_models import rating_text_regression
+from tabulark.plans.restaurants.report import _rating_models
+from tabulark.sources.reports import Report
 from tests.support import broadcast_columns, rows
 
 
@@ -27,3 +29,9 @@ def broadcast_to_fits(monkeypatch) -> list[set[str]]:
 def test_text_models_do_not_broadcast_the_embeddings(spark, reviews_dir, broadcast_to_fits):
     errors = dict(rows(rating_text_regression(spark, reviews_dir), "model_name", "test_mse"))
     assert errors["text"] == pytest.approx(0) and broadcast_to_fits == [set()] * 3
+
+
+def test_the_restaurant_report_does_not_broadcast_the_embeddings(spark, reviews_dir, broadcast_to_fits, out):
+    with Report(spark, out, "restaurant_report") as report:
+        figures = _rating_models(report, reviews_dir, None)
+    assert figures["text_mse"] == pytest.approx(0) and broadcast_to_fits == [set()] * 3
