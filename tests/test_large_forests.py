@@ -90,3 +90,9 @@ def test_the_density_of_forest_predictions_stores_its_rows_once(spark, tracts_di
     monkeypatch.setattr(comparison, "forest_predictions", partial(forests.forest_predictions, task_rows=SMALL_TASK))
     curve = frame(comparison.prediction_density(spark, tracts_dir).where("series = 'forest'"))
     assert curve.n_rows.tolist() == [N_HELD_OUT] * 200 and not stored_parcels(checkpointed)
+
+
+def test_the_tract_forest_stores_its_rows_once(spark, tracts_dir, checkpointed, monkeypatch):
+    monkeypatch.setattr(forests, "TRACT_FOREST", FEW_TREES)
+    assert forests.tract_forest(spark, tracts_dir, task_rows=SMALL_TASK).count() == N_HELD_OUT
+    assert not stored_parcels(checkpointed)
