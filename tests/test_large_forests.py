@@ -13,7 +13,7 @@ from tabulark.models.forest import Forest, ForestSettings, held_out_predictions
 from tabulark.models.trees import TreeRules
 from tabulark.plans.patients import diabetes
 from tabulark.plans.patients.report import diabetes_report
-from tabulark.plans.tracts import comparison, forests
+from tabulark.plans.tracts import comparison, forests, scoring
 from tabulark.sources.schemas import TRACT_FEATURES, TRACT_TARGET
 from tabulark.sources.tables import Output
 from tests.support import broadcast_columns, frame, split_hashes
@@ -96,3 +96,10 @@ def test_the_tract_forest_stores_its_rows_once(spark, tracts_dir, checkpointed,
     monkeypatch.setattr(forests, "TRACT_FOREST", FEW_TREES)
     assert forests.tract_forest(spark, tracts_dir, task_rows=SMALL_TASK).count() == N_HELD_OUT
     assert not stored_parcels(checkpointed)
+
+
+def test_saved_area_models_do_not_broadcast_feature_vectors(spark, tracts_dir, checkpointed, out, monkeypatch):
+    monkeypatch.setattr(scoring, "TRACT_FOREST", FEW_TREES)
+    assert scoring.tract_model_scoring(spark, tracts_dir, out, SMALL_TASK).dropna().count() == N_ROWS
+    scored = scoring.AreaModels.read(spark, out).score(spark.read.parquet(f"{tracts_dir}/census_tracts.parquet"))
+    assert not broadcast_columns(scored) & {"features", "_features"} and not stored_parcels(checkpointed)
