@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import to_lists
-from tabulark.models import trunks
+from tabulark.models import resampling, trunks
 from tabulark.models.forest import Forest, ForestSettings, held_out_predictions
 from tabulark.models.trees import TreeRules
 from tabulark.plans.patients import diabetes
@@ -103,3 +103,18 @@ def test_saved_area_models_do_not_broadcast_feature_vectors(spark, tracts_dir, c
     assert scoring.tract_model_scoring(spark, tracts_dir, out, SMALL_TASK).dropna().count() == N_ROWS
     scored = scoring.AreaModels.read(spark, out).score(spark.read.parquet(f"{tracts_dir}/census_tracts.parquet"))
     assert not broadcast_columns(scored) & {"features", "_features"} and not stored_parcels(checkpointed)
+
+
+def test_each_kind_of_large_forest_is_reduced_before_the_next(examples, checkpointed):
+    candidates = [FEW_TREES, ForestSettings(2, TreeRules(2, 4)), ForestSettings(2, TreeRules(2, max_depth=2))]
+    together = predicted(examples, candidates, 200)
+    assert [len(df.first().predictions) for df in checkpointed if "predictions" in df.columns] == [2, 1]
+    np.testing.assert_allclose(together, np.hstack([predicted(examples, [own], N_ROWS) for own in candidates]))
+
+
+def test_large_forests_take_their_folds_in_turn(examples, monkeypatch):
+    splits = resampling.Splits.holdouts(examples, seeds=[1, 2])
+    (side_by_side,) = splits.forest_errors([FEW_TREES], N_ROWS)
+    monkeypatch.setattr(resampling, "MAX_CONCURRENT_TREE_ROWS", N_ROWS)
+    monkeypatch.delattr(resampling, "concurrently")
+    assert splits.forest_errors([FEW_TREES], N_ROWS) == [pytest.approx(side_by_side)]
