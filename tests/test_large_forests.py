@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulark.functions.arrow import to_lists
-from tabulark.models import resampling, trunks
+from tabulark.models import resampling, trees, trunks
 from tabulark.models.forest import Forest, ForestSettings, held_out_predictions
 from tabulark.models.trees import TreeRules
 from tabulark.plans.patients import diabetes
@@ -118,3 +118,13 @@ def test_large_forests_take_their_folds_in_turn(examples, monkeypatch):
     monkeypatch.setattr(resampling, "MAX_CONCURRENT_TREE_ROWS", N_ROWS)
     monkeypatch.delattr(resampling, "concurrently")
     assert splits.forest_errors([FEW_TREES], N_ROWS) == [pytest.approx(side_by_side)]
+
+
+@pytest.mark.parametrize("min_leaf_rows", [1, 40])
+def test_counting_bins_finds_the_very_splits_of_sorting_rows(min_leaf_rows):
+    random, sizes = np.random.default_rng(0), np.array([300, 1_000, 700])
+    codes = (random.integers([2, 9, 60, 60], size=(sizes.sum(), 4)) * 4).astype(np.uint8)
+    grower = trees.TreeGrower(codes, random.integers(2, size=len(codes)).astype(float), TreeRules(2, min_leaf_rows))
+    level = trees._Level(sizes, random.permutation(len(codes)), random.integers(1, 4, len(codes)).astype(float))
+    given = level, np.zeros(3), np.ones(3), np.array([[0, 1], [2, 3], [3, 0]])
+    np.testing.assert_array_equal(grower._best_by_counting(*given), grower._best_of(*given))
