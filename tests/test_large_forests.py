@@ -14,6 +14,8 @@ from tabulark.models.trees import TreeRules
 from tabulark.plans.patients import diabetes
 from tabulark.plans.patients.report import diabetes_report
 from tabulark.plans.tracts import comparison, forests, scoring
+from tabulark.plans.tracts import report as tract_report
+from tabulark.sources.reports import Report
 from tabulark.sources.schemas import TRACT_FEATURES, TRACT_TARGET
 from tabulark.sources.tables import Output
 from tests.support import broadcast_columns, frame, split_hashes
@@ -128,3 +130,10 @@ def test_counting_bins_finds_the_very_splits_of_sorting_rows(min_leaf_rows):
     level = trees._Level(sizes, random.permutation(len(codes)), random.integers(1, 4, len(codes)).astype(float))
     given = level, np.zeros(3), np.ones(3), np.array([[0, 1], [2, 3], [3, 0]])
     np.testing.assert_array_equal(grower._best_by_counting(*given), grower._best_of(*given))
+
+
+def test_the_forest_of_the_tract_report_stores_its_rows_once(spark, tracts_dir, checkpointed, out, monkeypatch):
+    monkeypatch.setattr(tract_report, "TRACT_FOREST", FEW_TREES)
+    with Report(spark, out, "tract_report") as report:
+        (tested,) = tract_report._forest_predictions(report, tracts_dir, SMALL_TASK)
+    assert tested.count() == N_HELD_OUT and not stored_parcels(checkpointed)
