@@ -137,3 +137,8 @@ def test_the_forest_of_the_tract_report_stores_its_rows_once(spark, tracts_dir,
     with Report(spark, out, "tract_report") as report:
         (tested,) = tract_report._forest_predictions(report, tracts_dir, SMALL_TASK)
     assert tested.count() == N_HELD_OUT and not stored_parcels(checkpointed)
+
+
+def test_the_diabetes_forest_stores_its_rows_once(spark, patients_dir, checkpointed):
+    scored = frame(diabetes.diabetes_forest(spark, patients_dir, task_rows=SMALL_TASK))
+    assert len(scored) == N_HELD_OUT and scored.probability.between(0, 1).all() and not stored_parcels(checkpointed)
