@@ -12,11 +12,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tabulark.operators.neighbors.postings import ENTRIES_AT_ONCE, Entries, Leaders, Work, in_batches, numbered, spans
 from tabulark.operators.neighbors.scoring import TIE_WIDTH, id_order
 
 WORD_BITS = 64
+# An index takes ten times the memory of its sets, so a search for pairs builds it for this many tokens at a time.
+INDEXED_AT_ONCE = 1 << 19
 # Blocks of candidates grow by this factor, so that each is searched with a threshold that lets few of it through.
 _BLOCK_GROWTH = 4
 _MAX_BLOCK = 1 << 14
@@ -55,6 +58,11 @@ def similar_in_shard(larger: pa.Table, smaller: pa.Table, *, least: Fraction, n_
 
     Tokens are integers in order of rarity, and belong to the bucket that is their remainder by `n_shards`.
     """
+    parts = in_batches(pc.list_value_length(smaller["items"]).to_numpy(), INDEXED_AT_ONCE)
+    return pa.concat_tables(_similar_in_part(larger, smaller[part], least, n_shards, work) for part in parts)
+
+
+def _similar_in_part(larger: pa.Table, smaller: pa.Table, least: Fraction, n_shards: int, work: Work) -> pa.Table:
     left, right, tokens = numbered(larger, smaller, by_value=True)
     buckets, (left_order, right_order) = tokens.to_numpy() % n_shards, id_order(larger, smaller)
 

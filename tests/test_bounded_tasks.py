@@ -1,6 +1,15 @@
 """What a task holds, and what a job moves, stays bounded as the tables grow."""
 
+import tracemalloc
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+
+from tabulark.functions.arrow import to_lists
 from tabulark.models.training import dealt
+from tabulark.operators.neighbors import set_postings
+from tabulark.operators.neighbors.postings import Work
 
 
 def test_a_chunk_of_examples_is_shuffled_once_for_all_epochs(spark):
@@ -9,3 +18,20 @@ def test_a_chunk_of_examples_is_shuffled_once_for_all_epochs(spark):
         first = shards(1)
         assert first.count() == 2 and first.is_cached and shards(1) is first and shards(0) is not first
     assert not first.is_cached
+
+
+def with_peak_bytes(action) -> tuple:
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_shard_of_sets_is_indexed_in_parts(spark):
+    ids = np.arange(120_000)
+    items = to_lists(ids[:, None] % 30_000 * 20 + np.arange(20))
+    sets = pa.table({"id": ids, "n_copies": np.ones_like(ids), "bucket": np.zeros_like(ids), "items": items})
+    options = {"least": Fraction(1, 2), "n_shards": 1, "work": Work.counter(spark)}
+    pairs, peak = with_peak_bytes(lambda: set_postings.similar_in_shard(sets[-1:], sets, **options))
+    assert sorted(pairs["b"].to_pylist()) == [29_999, 59_999, 89_999] and peak < 3 * sets.nbytes
