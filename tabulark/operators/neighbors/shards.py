@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabulark.operators.joins import skewed_join
 from tabulark.operators.neighbors import common
 from tabulark.operators.tiles import TileScorer, TileSize, score_against_few, score_in_tiles
-from tabulark.runtime import checkpoint
+from tabulark.runtime import broadcast_if_small, checkpoint
 
 SHARD = TileSize(queries=512, candidates=1 << 17)
 MAX_SHARD_ENTRIES = 4_000_000
@@ -48,7 +48,8 @@ def search_shards(
 
     # Shards are left some room, since a full one would be cut in two.
     entries = checkpoint(_entries(rows, math.ceil(1.25 * n_rows / tile.candidates)))
-    homes = entries.where("is_last").select("id", "bucket")
+    # Spark counts a list as one value, and without hints would broadcast tables that hold all rows' items.
+    homes = entries.where("is_last").select("id", "bucket").hint("merge")
     shards, queries = (checkpoint(side.join(homes, "id")) for side in (candidates, queries))
     at_home = score_in_tiles(queries, shards, search, schema, tile)
     found = checkpoint(common.rank_neighbors(at_home, k).drop("rank_no"))
@@ -59,9 +60,10 @@ def search_shards(
         found = found.unionByName(common.lowest_ids_as_neighbors(loners, shards, k, unrelated))
 
     directory = entries.groupBy("item", F.col("bucket").alias("other")).agg(F.min("before").alias("floor"))
-    probes = entries.join(bounded.select("id", "radius"), "id").withColumn("reach", reach).where("reach >= 0")
-    promising = skewed_join(probes, directory, "item").where("floor <= reach AND other != bucket")
-    visits = checkpoint(promising.selectExpr("id", "other AS bucket").distinct()).join(bounded, "id")
+    probes = entries.hint("merge").join(bounded.select("id", "radius"), "id").withColumn("reach", reach)
+    promising = skewed_join(probes.where("reach >= 0"), directory.hint("merge"), "item")
+    promising = promising.where("floor <= reach AND other != bucket")
+    visits = checkpoint(promising.selectExpr("id", "other AS bucket").distinct()).join(bounded.hint("merge"), "id")
     elsewhere = score_in_tiles(visits, shards, search, schema, tile).drop("rank_no")
     return common.rank_neighbors(common.distinct_pairs(found.unionByName(elsewhere)), k)
 
@@ -71,7 +73,8 @@ def _entries(rows: DataFrame, n_shards: int) -> DataFrame:
     masses = "transform(weights, w -> w * w)" if "weights" in rows.columns else "array_repeat(1D, size(items))"
     own = rows.selectExpr("id", f"inline(arrays_zip(items, {masses})) AS (item, mass)")
     own = own.withColumn("item", F.xxhash64("item"))
-    counted = skewed_join(own, own.groupBy("item").count(), "item").selectExpr("id", "item", "mass", "count", "false")
+    counts = broadcast_if_small(own.groupBy("item").count())
+    counted = skewed_join(own.hint("merge"), counts, "item").selectExpr("id", "item", "mass", "count", "false")
     closed = rows.selectExpr("id", "0L item", "0D mass", "2L count", "true is_last").union(counted)
     rarest_first = Window.partitionBy("id").orderBy("is_last", "count", "item")
     whole = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -3,6 +3,8 @@
 import pytest
 
 from tabulark.models.holdout import Holdout
+from tabulark.operators.neighbors.token_sets import nearest_sets
+from tabulark.operators.tiles import TileSize
 from tabulark.plans.restaurants.rating_models import rating_text_regression
 from tabulark.plans.restaurants.report import _rating_models
 from tabulark.sources.reports import Report
@@ -35,3 +37,10 @@ def test_the_restaurant_report_does_not_broadcast_the_embeddings(spark, reviews_
     with Report(spark, out, "restaurant_report") as report:
         figures = _rating_models(report, reviews_dir, None)
     assert figures["text_mse"] == pytest.approx(0) and broadcast_to_fits == [set()] * 3
+
+
+def test_a_sharded_search_does_not_broadcast_the_sets(spark, checkpointed):
+    sets = spark.range(60).selectExpr("id", "array(string(id % 7), string(id % 11), string(id % 13)) AS tokens")
+    found = nearest_sets(sets, 2, tile=TileSize(queries=16, candidates=32))
+    assert not any(broadcast_columns(df) & {"items", "mass"} for df in (*checkpointed, found))
+    assert rows(found) == rows(nearest_sets(sets, 2))
