@@ -4,6 +4,7 @@ A charge is a transaction with an account, a merchant, an amount and a real time
 merchant by time and then id, and each is compared with the one directly before it. Copies of a transaction count once.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -19,12 +20,13 @@ from tabulark.operators.rates import label_rates_by_attribute
 from tabulark.plans.transactions.amounts import MONEY_COLUMNS, money_densities
 from tabulark.plans.transactions.cleaning import transaction_ts
 from tabulark.plans.transactions.fraud import CATEGORY_COLUMNS, CATEGORY_PAIR, FRAUD_RATE_NAMES, category_pair_rates
-from tabulark.runtime import checkpoint, local_frame
+from tabulark.runtime import checkpoint, local_frame, parallelism
 from tabulark.sources.csv_files import read_csv, write_csv
 from tabulark.sources.tables import Output, load
 
 MAX_GAP_SECONDS = 300
 MAX_AMOUNT_GAP = 0.01
+IDS_PER_TASK = 500_000
 
 CHARGE_KEYS = ("account_number", "merchant_name")
 TIME_ORDER = ("transaction_ts", "txn_id")
@@ -152,5 +154,8 @@ def fraud_by_time_of_day(spark: SparkSession, data_dir: str, include_hour_zero:
     """
     transactions = load(spark, data_dir, "card_transactions")
     part_of_day = time_range(transaction_ts(), include_hour_zero).alias("time_range")
-    counts = transactions.select("txn_id", "is_fraud", part_of_day).distinct().withColumn("n_transactions", F.lit(1))
+    # These rows compress so well that adaptive execution would give a single task many millions of ids to remember.
+    n_tasks = max(parallelism(transactions), math.ceil(transactions.count() / IDS_PER_TASK))
+    by_id = transactions.select("txn_id", "is_fraud", part_of_day).repartition(n_tasks, "txn_id")
+    counts = by_id.distinct().withColumn("n_transactions", F.lit(1))
     return time_of_day_counts(counts, repeated_charges(transactions), include_hour_zero)

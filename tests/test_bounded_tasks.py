@@ -1,5 +1,6 @@
 """What a task holds, and what a job moves, stays bounded as the tables grow."""
 
+import re
 import tracemalloc
 from fractions import Fraction
 
@@ -10,6 +11,8 @@ from tabulark.functions.arrow import to_lists
 from tabulark.models.training import dealt
 from tabulark.operators.neighbors import set_postings
 from tabulark.operators.neighbors.postings import Work
+from tabulark.plans.transactions import repeats
+from tests.support import charge, final_plan, rows
 
 
 def test_a_chunk_of_examples_is_shuffled_once_for_all_epochs(spark):
@@ -35,3 +38,12 @@ def test_a_full_shard_of_sets_is_indexed_in_parts(spark):
     options = {"least": Fraction(1, 2), "n_shards": 1, "work": Work.counter(spark)}
     pairs, peak = with_peak_bytes(lambda: set_postings.similar_in_shard(sets[-1:], sets, **options))
     assert sorted(pairs["b"].to_pylist()) == [29_999, 59_999, 89_999] and peak < 3 * sets.nbytes
+
+
+def test_tasks_that_drop_copies_of_transactions_grow_in_number(spark, tables, monkeypatch):
+    monkeypatch.setattr(repeats, "IDS_PER_TASK", 2)
+    n_ids = spark.sparkContext.defaultParallelism + 5
+    folder = tables(card_transactions=[charge(i, 3_600 + i) for i in range(n_ids)] * 2)
+    counts = repeats.fraud_by_time_of_day(spark, folder).where("n_transactions > 0")
+    assert re.search(rf"hashpartitioning\(txn_id#\w+, {n_ids}\), REPARTITION_BY_NUM", final_plan(counts))
+    assert rows(counts) == [("all", False, "midnight", n_ids), ("repeats", False, "midnight", n_ids - 1)]
