@@ -7,6 +7,7 @@ For rows u and v of groups g and h,
 so a distance needs only the two deviations, their products with the few base vectors, and the gaps between those.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from tabulark.runtime import checkpoint
 MAX_GROUPS = 100
 LONG_ROW_CELLS = 256
 
+# A distance takes several scratch values, so a tile's distances are computed in strips of about this many pairs.
+_PAIRS_AT_ONCE = 1 << 17
 # Relative to the terms of a squared distance: what is left of a true 0 after cancellation.
 _CANCELLATION = 1e-13
 # A safety margin, relative to the terms of a squared distance.
@@ -80,14 +83,12 @@ def nearest_by_products(
     queries: pa.Table, candidates: pa.Table, products: np.ndarray, gaps: np.ndarray, k: int, metrics: Sequence[str]
 ) -> pa.Table:
     """Each query's k nearest candidates of a tile in each `metric`, given the products of their deviations."""
-    left, right = _Side(queries), _Side(candidates)
-    scale = gaps[left.groups][:, right.groups] + left.squares[:, None] + right.squares
-    squares = scale + left.leads[:, right.groups] + right.leads.T[left.groups]
-    squares -= 2 * products
-    squares[squares <= _CANCELLATION * scale] = 0
-    found = []
+    right, step = _Side(candidates), math.ceil(_PAIRS_AT_ONCE / len(candidates))
+    strips = [(slice(at, at + step), _Side(queries[at : at + step])) for at in range(0, len(queries), step)]
+    distances, found = np.empty(products.shape), []
     for metric in metrics:
-        distances = np.sqrt(squares) if metric == "euclidean" else _cosine(squares, left.lengths, right.lengths)
+        for rows, left in strips:
+            distances[rows] = _distances(left, right, products[rows], gaps, metric)
         pairs = nearest_pairs(queries, candidates, distances, k)
         found.append(pairs.append_column("metric", pa.repeat(metric, len(pairs))))
     return pa.concat_tables(found)
@@ -104,6 +105,14 @@ class _Side:
         self.leads = 2 * (pulls[np.arange(len(rows)), self.groups, None] - pulls)
 
 
+def _distances(left: _Side, right: _Side, products: np.ndarray, gaps: np.ndarray, metric: str) -> np.ndarray:
+    scale = gaps[left.groups][:, right.groups] + left.squares[:, None] + right.squares
+    squares = scale + left.leads[:, right.groups] + right.leads.T[left.groups]
+    squares -= 2 * products
+    squares[squares <= _CANCELLATION * scale] = 0
+    return np.sqrt(squares) if metric == "euclidean" else _cosine(squares, left.lengths, right.lengths)
+
+
 def _cosine(squares: np.ndarray, left_lengths: np.ndarray, right_lengths: np.ndarray) -> np.ndarray:
     from_angle = np.maximum(squares - (left_lengths[:, None] - right_lengths) ** 2, 0)
     divisor = 2 * left_lengths[:, None] * right_lengths

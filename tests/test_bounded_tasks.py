@@ -10,6 +10,7 @@ import pyarrow as pa
 from tabulark.functions.arrow import to_lists
 from tabulark.models.training import dealt
 from tabulark.operators.neighbors import set_postings
+from tabulark.operators.neighbors.deviations import nearest_by_products
 from tabulark.operators.neighbors.postings import Work
 from tabulark.plans.transactions import repeats
 from tests.support import charge, final_plan, rows
@@ -47,3 +48,15 @@ def test_tasks_that_drop_copies_of_transactions_grow_in_number(spark, tables, mo
     counts = repeats.fraud_by_time_of_day(spark, folder).where("n_transactions > 0")
     assert re.search(rf"hashpartitioning\(txn_id#\w+, {n_ids}\), REPARTITION_BY_NUM", final_plan(counts))
     assert rows(counts) == [("all", False, "midnight", n_ids), ("repeats", False, "midnight", n_ids - 1)]
+
+
+def test_the_distances_of_a_full_tile_need_little_scratch_space():
+    ids = np.arange(4_096)
+    vectors, zeros = np.random.default_rng(0).normal(size=(len(ids), 4)), np.zeros_like(ids)
+    squares, products = (vectors**2).sum(axis=1), vectors[:512] @ vectors.T
+    columns = {"id": ids, "bucket": zeros, "group": zeros, "square": squares, "length": np.sqrt(squares)}
+    tile = pa.table(columns | {"pulls": to_lists(np.zeros((len(ids), 1)))})
+    given = tile[:512], tile, products, np.zeros((1, 1)), 1, ["euclidean", "cosine"]
+    found, peak = with_peak_bytes(lambda: nearest_by_products(*given))
+    assert found["neighbor"][:512].to_pylist() == np.argsort(squares - 2 * products)[:, 1].tolist()
+    assert peak < 4 * products.nbytes
