@@ -22,7 +22,7 @@ from tabulark.functions.columns import sql_double, sql_sum
 from tabulark.models.explanations.surrogate import surrogate_weights
 from tabulark.operators.joins import skewed_join
 from tabulark.operators.quantiles import numeric_series, summarize_exactly
-from tabulark.runtime import broadcast_if_small, checkpoint, spread
+from tabulark.runtime import checkpoint, spread
 
 N_SAMPLES = 5_000
 KERNEL_WIDTH_PER_ROOT_FEATURE = 0.75
@@ -74,8 +74,9 @@ def explain_rows(
     patterns = spread(checkpoint(binned.select("bins").distinct()))
     patterns = patterns.withColumn("fit", in_slices(fit, "array<double>", "bins", rows=16))
     weight = "fit[2 * feature_no] + prediction * fit[2 * feature_no + 1]"
+    # The predictions and the patterns both grow with the rows, and Spark's estimates of them are far too low.
     return (
-        skewed_join(binned.join(of_rows, "id"), broadcast_if_small(patterns), "bins")
+        skewed_join(binned.join(of_rows.hint("merge"), "id"), patterns.hint("merge"), "bins")
         .selectExpr("*", "posexplode(bins) AS (feature_no, bin_no)")
         .selectExpr("id", "feature_no", "bin_no", f"{weight} AS weight")
     )
