@@ -69,7 +69,7 @@ def probabilities(rows: DataFrame, forest: Forest | None) -> DataFrame:
     test = rows.where(is_held_out("id"))
     if not forest:
         return local_frame(rows.sparkSession, [], "patient_id bigint, outcome int, probability double, predicted int")
-    return test.join(forest.predict(test), "id").selectExpr(
+    return forest.with_prediction(test).selectExpr(
         "id AS patient_id", "int(target) AS outcome", "prediction AS probability", "int(prediction > 0.5) AS predicted"
     )
 

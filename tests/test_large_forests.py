@@ -142,3 +142,8 @@ def test_the_forest_of_the_tract_report_stores_its_rows_once(spark, tracts_dir,
 def test_the_diabetes_forest_stores_its_rows_once(spark, patients_dir, checkpointed):
     scored = frame(diabetes.diabetes_forest(spark, patients_dir, task_rows=SMALL_TASK))
     assert len(scored) == N_HELD_OUT and scored.probability.between(0, 1).all() and not stored_parcels(checkpointed)
+
+
+def test_the_diabetes_forest_does_not_broadcast_its_patients(spark, patients_dir):
+    scored = diabetes.diabetes_forest(spark, patients_dir)
+    assert not broadcast_columns(scored) & {"target", "prediction"} and scored.count() == N_HELD_OUT
