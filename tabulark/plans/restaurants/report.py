@@ -18,7 +18,7 @@ from tabulark.plans.restaurants.content import ContentRecommender
 from tabulark.plans.restaurants.ingest import load_reviews, review_attribute_counts
 from tabulark.plans.restaurants.people import NEIGHBOR_COLUMNS, PERSON_KEY, profiles
 from tabulark.plans.restaurants.rating_models import rating_text_regression
-from tabulark.runtime import concurrently, local_frame
+from tabulark.runtime import concurrently, local_frame, measured_broadcasts
 from tabulark.sources.reports import Report
 from tabulark.sources.tables import load
 
@@ -40,7 +40,7 @@ def restaurant_report(
     `sources.reports.read_report` opens the folder once it is complete.
     """
     encoder = text_encoder(spark, data_dir, encoder)
-    with Report(spark, output_dir, "restaurant_report") as report:
+    with measured_broadcasts(spark), Report(spark, output_dir, "restaurant_report") as report:
         chapters = (
             partial(_collaboration, report, data_dir, k),
             partial(_content, report, data_dir, k, encoder),

@@ -19,6 +19,8 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_CONCURRENT_ACTIONS = 8
+# In compressed bytes of a shuffle. The table that the driver builds from them is several times as large.
+MAX_AUTOMATIC_BROADCAST_BYTES = 256 << 10
 
 _VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 _OFFSET_BYTES = 4
@@ -115,6 +117,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return stored if rows is None else F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, the session broadcasts a side without a hint only after measuring it as tiny.
+
+    For jobs that run many joins at once. Spark's own limit is an estimate per join, but the driver holds their sum.
+    """
+    estimated, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    before = {name: spark.conf.get(name, None) for name in (estimated, measured)}
+    is_off = (before[measured] or before[estimated] or "").startswith("-")
+    spark.conf.set(estimated, -1)
+    spark.conf.set(measured, -1 if is_off else MAX_AUTOMATIC_BROADCAST_BYTES)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def parallelism(df: DataFrame) -> int:
     """The number of tasks that the cluster runs at once."""
     return df.sparkSession.sparkContext.defaultParallelism

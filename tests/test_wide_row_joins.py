@@ -3,10 +3,13 @@
 import pytest
 
 from tabulark.models.holdout import Holdout
+from tabulark.operators.neighbors.common import only_ids
 from tabulark.operators.neighbors.token_sets import nearest_sets
 from tabulark.operators.tiles import TileSize
+from tabulark.plans.restaurants import report as study
 from tabulark.plans.restaurants.rating_models import rating_text_regression
 from tabulark.plans.restaurants.report import _rating_models
+from tabulark.runtime import measured_broadcasts
 from tabulark.sources.reports import Report
 from tests.support import broadcast_columns, rows
 
@@ -44,3 +47,26 @@ def test_a_sharded_search_does_not_broadcast_the_sets(spark, checkpointed):
     found = nearest_sets(sets, 2, tile=TileSize(queries=16, candidates=32))
     assert not any(broadcast_columns(df) & {"items", "mass"} for df in (*checkpointed, found))
     assert rows(found) == rows(nearest_sets(sets, 2))
+
+
+def test_the_restaurant_report_broadcasts_nothing_on_an_estimate(spark, reviews_dir, monkeypatch):
+    def planned() -> set[str]:
+        return broadcast_columns(only_ids(spark.range(9), spark.range(3)))
+
+    def chapter(*_) -> dict:
+        seen.append(planned())
+        return dict.fromkeys(study._COUNTS + study._MEANS)
+
+    seen = []
+    for name in ("_collaboration", "_content", "_rating_models", "_overview"):
+        monkeypatch.setattr(study, name, chapter)
+    study.restaurant_report(spark, reviews_dir)
+    assert seen == [set()] * 4 and planned() == {"id"}
+
+
+def test_the_callers_broadcast_limits_come_back_after_an_error(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "3m"})
+    before = spark.conf.getAll
+    with pytest.raises(ValueError), measured_broadcasts(spark):
+        raise ValueError
+    assert spark.conf.getAll == before
