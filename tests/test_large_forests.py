@@ -147,3 +147,10 @@ def test_the_diabetes_forest_stores_its_rows_once(spark, patients_dir, checkpoin
 def test_the_diabetes_forest_does_not_broadcast_its_patients(spark, patients_dir):
     scored = diabetes.diabetes_forest(spark, patients_dir)
     assert not broadcast_columns(scored) & {"target", "prediction"} and scored.count() == N_HELD_OUT
+
+
+def test_the_tract_report_does_not_broadcast_its_tracts(spark, tracts_dir, out, monkeypatch):
+    monkeypatch.setattr(tract_report, "TRACT_FOREST", FEW_TREES)
+    with Report(spark, out, "tract_report") as report:
+        (tested,) = tract_report._forest_predictions(report, tracts_dir, N_ROWS)
+    assert not broadcast_columns(tested) & {"target", "prediction"} and tested.count() == N_HELD_OUT
