@@ -1,6 +1,7 @@
 """What the tasks of the sparse searches share: rows as sorted entries, running winners, and a count of the work."""
 
 from collections.abc import Iterator
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ from tabulark.functions.columns import RANKING_DECIMALS
 from tabulark.operators.neighbors.scoring import TIE_WIDTH, id_order
 
 ENTRIES_AT_ONCE = 1 << 17
+# An index takes ten times the memory of its rows, so a top-k search builds it for this many entries at a time.
+ENTRIES_PER_PART = 1 << 19
 
 
 class Work(NamedTuple):
@@ -90,6 +93,15 @@ class Leaders:
         self.given_radius = queries["radius"].to_numpy() if has_radius else np.full(len(queries), np.inf)
         # Complex numbers sort by their real part, the distance, and then by the imaginary one, the candidate.
         self.best = np.full((len(queries), k), complex(np.inf))
+        self.first_column = 0
+
+    def parts(self) -> Iterator["Leaders"]:
+        """Views of consecutive candidates with a bounded number of `items`, which all compete for the same places."""
+        for some in in_batches(pc.list_value_length(self.candidates["items"]).to_numpy(), ENTRIES_PER_PART):
+            part = copy(self)
+            part.candidates, part.candidate_order = self.candidates[some], self.candidate_order[some]
+            part.first_column += some.start
+            yield part
 
     def radius(self, rows: np.ndarray | slice, with_ties: bool = True) -> np.ndarray:
         """The distance beyond which no candidate can win. One with a higher id than all so far cannot win a tie."""
@@ -103,7 +115,7 @@ class Leaders:
         (changed, counts), k = np.unique(rows[may_win], return_counts=True), self.best.shape[1]
         rivals = np.full((len(changed), k + counts.max(initial=0)), complex(np.inf))
         rivals[:, :k] = self.best[changed]
-        rivals[spans(np.full(len(changed), k), counts)] = rounded + 1j * columns[may_win]
+        rivals[spans(np.full(len(changed), k), counts)] = rounded + 1j * (self.first_column + columns[may_win])
         rivals = np.sort(rivals, kind="stable")[:, : 2 * k]
         rivals[:, 1:][rivals[:, 1:] == rivals[:, :-1]] = np.inf
         self.best[changed] = np.sort(rivals, kind="stable")[:, :k]

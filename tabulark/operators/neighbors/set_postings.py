@@ -33,7 +33,14 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 def nearest_in_shard(queries: pa.Table, candidates: pa.Table, *, k: int, work: Work) -> pa.Table:
     """Each query's k nearest other sets, within its `radius` if the queries have that column."""
     leaders = Leaders(queries, candidates, k)
-    left, right, _ = numbered(queries, leaders.candidates)
+    for part in leaders.parts():
+        _nearest_in_part(part, k, work)
+    return leaders.pairs()
+
+
+def _nearest_in_part(leaders: Leaders, k: int, work: Work) -> None:
+    queries, candidates = leaders.queries, leaders.candidates
+    left, right, _ = numbered(queries, candidates)
     least = 1 - leaders.radius(slice(None))
     if (by_lists := least > 0).any():
         lists = _Lists(left, right, np.ones(len(right.items), bool), leaders.candidate_order, work)
@@ -43,14 +50,13 @@ def nearest_in_shard(queries: pa.Table, candidates: pa.Table, *, k: int, work: W
         for pairs in lists.merge(probes, starts, lengths * by_lists[left.rows[probes]], least):
             _offer(leaders, left, right, pairs)
 
-    start, stop = 0, max(WORD_BITS, k + 1)
+    start, stop = 0, max(WORD_BITS, k + 1, min(leaders.first_column, _MAX_BLOCK))
     while start < len(candidates) and not by_lists.all():
         block = _Bitmaps(left, right, np.arange(start, min(stop, len(candidates))), work)
         least = np.maximum(1 - leaders.radius(slice(None), with_ties=False), 0)
         for pairs in block.merge(np.flatnonzero(~by_lists), least):
             _offer(leaders, left, right, pairs)
         start, stop = stop, min(stop * _BLOCK_GROWTH, stop + _MAX_BLOCK)
-    return leaders.pairs()
 
 
 def similar_in_shard(larger: pa.Table, smaller: pa.Table, *, least: Fraction, n_shards: int, work: Work) -> pa.Table:

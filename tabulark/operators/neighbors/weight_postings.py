@@ -21,7 +21,10 @@ _MARGIN = 2e-5
 
 def nearest_in_shard(queries: pa.Table, candidates: pa.Table, *, k: int, metric: str, work: Work) -> pa.Table:
     """Each query's k nearest other vectors, within its `radius` if it has one. For the cosine, lengths are 1 or 0."""
-    return _Search(queries, candidates, k, metric, work).run()
+    leaders = Leaders(queries, candidates, k)
+    for part in leaders.parts():
+        _Search(part, k, metric, work).run()
+    return leaders.pairs()
 
 
 class _Side:
@@ -54,9 +57,9 @@ class _Side:
 
 
 class _Search:
-    def __init__(self, queries: pa.Table, candidates: pa.Table, k: int, metric: str, work: Work):
-        self.leaders, self.k, self.metric, self.work = Leaders(queries, candidates, k), k, metric, work
-        left, right, _ = numbered(queries, self.leaders.candidates)
+    def __init__(self, leaders: Leaders, k: int, metric: str, work: Work):
+        self.leaders, self.k, self.metric, self.work = leaders, k, metric, work
+        left, right, _ = numbered(leaders.queries, leaders.candidates)
         if min(left.weights.min(initial=0), right.weights.min(initial=0)) < 0:
             raise ValueError("weights must not be negative")
         # Items too rare to fill a block share a posting with the next ones.
@@ -66,7 +69,7 @@ class _Search:
         self.left, self.right = (_Side(side, lists, self.n_lists) for side in (left, right))
         self.left.sketches[:, -1], self.right.sketches[:, -1] = 1, -self.right.squares * (1 - _MARGIN) / 2
 
-    def run(self) -> pa.Table:
+    def run(self) -> None:
         for number in range(self.n_lists):
             self._read(*self.left.posting(number), *self.right.posting(number))
         # Without a shared item, only the lengths count, or for the cosine the ids.
@@ -76,7 +79,6 @@ class _Search:
         else:
             rows, lowest = rows[self.leaders.radius(rows) >= 1], columns[: self.k + 1]
             self._score(rows.repeat(len(lowest)), np.tile(lowest, len(rows)))
-        return self.leaders.pairs()
 
     def _limits(self, rows: np.ndarray) -> np.ndarray:
         """The largest squared distance at which a candidate can still win."""

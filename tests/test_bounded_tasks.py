@@ -3,13 +3,15 @@
 import re
 import tracemalloc
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tabulark.functions.arrow import to_lists
 from tabulark.models.training import dealt
-from tabulark.operators.neighbors import set_postings
+from tabulark.operators.neighbors import set_postings, weight_postings
 from tabulark.operators.neighbors.deviations import nearest_by_products
 from tabulark.operators.neighbors.postings import Work
 from tabulark.plans.transactions import repeats
@@ -41,6 +43,18 @@ def test_a_full_shard_of_sets_is_indexed_in_parts(spark):
     assert sorted(pairs["b"].to_pylist()) == [29_999, 59_999, 89_999] and peak < 3 * sets.nbytes
 
 
+@pytest.mark.parametrize("metric", ["jaccard", "euclidean", "cosine"])
+def test_the_nearest_rows_of_a_full_shard_are_searched_in_parts(spark, metric):
+    ids = np.arange(120_000)
+    items = ids[:, None] % 30_000 * 25 + np.arange(25)
+    shard, search = pa.table({"id": ids, "items": to_lists(items)}), set_postings.nearest_in_shard
+    if metric != "jaccard":
+        shard = shard.append_column("weights", to_lists(np.full(items.shape, 0.2)))
+        search = partial(weight_postings.nearest_in_shard, metric=metric)
+    found, peak = with_peak_bytes(lambda: search(shard[59_999:60_000], shard, k=5, work=Work.counter(spark)))
+    assert found["neighbor"].to_pylist() == [29_999, 89_999, 119_999, 0, 1] and peak < 3 * shard.nbytes
+
+
 def test_tasks_that_drop_copies_of_transactions_grow_in_number(spark, tables, monkeypatch):
     monkeypatch.setattr(repeats, "IDS_PER_TASK", 2)
     n_ids = spark.sparkContext.defaultParallelism + 5
