@@ -4,7 +4,9 @@ The cuts come from exact counts of all values, rounded to as many binary digits
 ones (Epicoco et al., "UDDSketch", 2020). Such counts add up to the same in any order, and an outlier is just one more.
 """
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -12,11 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabulark.functions.arrow import to_matrix
-from tabulark.operators.partials import reduce_partitions
+from tabulark.functions.workers import settle_worker
 
 BINS = 256
 MAX_COUNTED_VALUES = 8_192
 
+# Part 0 of a census is the number of rows, and each further part belongs to a feature.
+_PART = "part bigint, content binary"
+
 # The number of bits that were dropped, the distinct keys that remain, in order, and the count of each.
 Counts = tuple[int, np.ndarray, np.ndarray]
 
@@ -29,7 +34,10 @@ class Census(NamedTuple):
 
 
 def take_census(rows: DataFrame) -> Census:
-    """One pass over rows with `features` and `is_guest`. Guests have no say in the bins."""
+    """One pass over rows with `features` and `is_guest`. Guests have no say in the bins.
+
+    The partitions' counts meet in a task per feature, so the driver receives only the edges.
+    """
 
     def count(batch: pa.RecordBatch) -> tuple[int, list[Counts]]:
         values = to_matrix(batch["features"])[~batch["is_guest"].to_numpy(zero_copy_only=False)]
@@ -39,8 +47,19 @@ def take_census(rows: DataFrame) -> Census:
     def merge(left: tuple[int, list[Counts]], right: tuple[int, list[Counts]]) -> tuple[int, list[Counts]]:
         return left[0] + right[0], list(map(_added, left[1], right[1])) or left[1] or right[1]
 
-    n_rows, counts = reduce_partitions(rows.select("features", "is_guest"), count, merge, (0, []))
-    return Census(n_rows, [_edges(*own) for own in counts])
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
+        n_rows, counts = reduce(merge, map(count, filter(len, batches)), (0, []))
+        yield _as_parts(dict(enumerate([n_rows, *counts])))
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, contents = key[0].as_py(), (pickle.loads(own.as_py()) for batch in batches for own in batch["content"])
+        yield _as_parts({part: _edges(*reduce(_added, contents)) if part else sum(contents)})
+
+    partials = rows.select("features", "is_guest").mapInArrow(count_partition, _PART)
+    parts = sorted(partials.groupBy("part").applyInArrow(add_up, _PART).collect())
+    n_rows, *edges = [pickle.loads(content) for _, content in parts] or [0]
+    return Census(n_rows, edges)
 
 
 def bin_codes(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
@@ -48,6 +67,10 @@ def bin_codes(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     return np.column_stack([np.searchsorted(*pair) for pair in zip(edges, features.T, strict=True)]).astype(np.uint8)
 
 
+def _as_parts(contents: dict[int, object]) -> pa.RecordBatch:
+    return pa.record_batch({"part": list(contents), "content": list(map(pickle.dumps, contents.values()))})
+
+
 def _in_order(bits: np.ndarray) -> np.ndarray:
     """The bits of doubles as integers that sort like the doubles, and the other way round."""
     return bits ^ (bits >> 63 & np.iinfo(np.int64).max)

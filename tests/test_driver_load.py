@@ -1,10 +1,13 @@
 """Tables that grow with the input stay off the driver. All rows are made up for the test."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tabulark.functions.arrow import to_lists
+from tabulark.models.binning import BINS, take_census
 from tabulark.models.forest import Forest, ForestSettings
 from tabulark.plans.patients import diabetes
 from tabulark.sources.tables import Output
@@ -26,3 +29,28 @@ def screenings_and_forest(spark):
 def test_local_explanations_broadcast_neither_patients_nor_patterns(screenings_and_forest):
     explained = diabetes.local_explanations(*screenings_and_forest, n_samples=20)
     assert not broadcast_columns(explained) and explained.count() == N_HELD_OUT * len(diabetes.MEASUREMENTS)
+
+
+@pytest.fixture
+def fetched_bytes(spark, monkeypatch) -> list[int]:
+    """The size of each result that is collected during one test."""
+    sizes, kind = [], type(spark.range(0))
+
+    def recording(fetch):
+        def record(df):
+            sizes.append(len(pickle.dumps(result := fetch(df))))
+            return result
+
+        return record
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(kind, name, recording(getattr(kind, name)))
+    return sizes
+
+
+def test_a_census_collects_little_more_than_its_edges(spark, fetched_bytes):
+    rows = spark.range(40_000, numPartitions=8).selectExpr("array(rand(1), rand(2)) features", "id < 5000 is_guest")
+    census = take_census(rows)
+    assert census.n_rows == 40_000 and [len(own) for own in census.edges] == [BINS - 1] * 2
+    assert sum(fetched_bytes) < 2 * sum(own.nbytes for own in census.edges)
+    assert take_census(rows.where("is_guest")) == (5_000, []) and take_census(rows.limit(0)) == (0, [])
