@@ -10,6 +10,8 @@ from tabulark.functions.arrow import to_lists
 from tabulark.models.binning import BINS, take_census
 from tabulark.models.forest import Forest, ForestSettings
 from tabulark.plans.patients import diabetes
+from tabulark.plans.tracts import forests
+from tabulark.sources.schemas import TRACT_FEATURES, TRACT_TARGET
 from tabulark.sources.tables import Output
 from tests.support import broadcast_columns, split_hashes
 
@@ -54,3 +56,13 @@ def test_a_census_collects_little_more_than_its_edges(spark, fetched_bytes):
     assert census.n_rows == 40_000 and [len(own) for own in census.edges] == [BINS - 1] * 2
     assert sum(fetched_bytes) < 2 * sum(own.nbytes for own in census.edges)
     assert take_census(rows.where("is_guest")) == (5_000, []) and take_census(rows.limit(0)) == (0, [])
+
+
+def test_the_tract_forest_collects_less_than_a_byte_per_feature_value(spark, tables, fetched_bytes, monkeypatch):
+    values = np.random.default_rng(0).random((4_000, len(TRACT_FEATURES)))
+    named = (dict(zip(TRACT_FEATURES, own)) | {TRACT_TARGET: own[0]} for own in values.tolist())
+    folder = tables(census_tracts=[own | {"tract_id": i} for i, own in enumerate(named)])
+    monkeypatch.setattr(forests, "TRACT_FOREST", ForestSettings(2))
+    tested = forests.tract_forest(spark, folder, task_rows=3_000)
+    assert tested.count() == np.sum(split_hashes(range(len(values))) % 5 == 0)
+    assert sum(fetched_bytes) < values.size
