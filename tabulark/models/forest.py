@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.arrow import to_lists
 from tabulark.models.binning import Census, take_census
 from tabulark.models.histogram_splits import SPLIT, best_splits
-from tabulark.models.parcels import FINAL, LARGE, SMALL, BinnedRows, at_the_roots, unpacked
+from tabulark.models.parcels import FINAL, LARGE, SMALL, BinnedRows, Parcels, at_the_roots, unpacked
 from tabulark.models.trees import TreeRules, Trees
 from tabulark.models.trunks import TASK_ROWS, Plot, few_splits, finish, through_the_trunks
 from tabulark.operators.tiles import TileSize, score_in_tiles
@@ -84,8 +84,8 @@ class Forest:
             numbered = checkpoint(rows.selectExpr("id AS name", "monotonically_increasing_id() AS id", "features"))
             return self.with_prediction(numbered).selectExpr("name AS id", "prediction")
 
-        def stored_splits(parcels: DataFrame) -> DataFrame:
-            return parcels.groupBy("node").agg(F.sum("size").alias("n_members")).join(self.trunks, "node")
+        def stored_splits(parcels: Parcels) -> DataFrame:
+            return parcels.table().groupBy("node").agg(F.sum("size").alias("n_members")).join(self.trunks, "node")
 
         guests = rows.selectExpr("id", "features", "0D AS target", "true AS is_guest")
         if self.root_state == LARGE:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tabulark.functions.arrow import arrow_schema, to_lists, to_matrix
 from tabulark.models.binning import BINS
-from tabulark.models.parcels import LARGE, SMALL, unpacked
+from tabulark.models.parcels import LARGE, SMALL, Parcels, unpacked
 from tabulark.models.trees import TreeRules, feature_orders, split_scores
 
 MAX_HELD_NODES = 512
@@ -26,7 +26,7 @@ SPLIT = (
 Tally = tuple[np.ndarray, np.ndarray]
 
 
-def best_splits(parcels: DataFrame, rules: TreeRules, task_rows: int) -> DataFrame:
+def best_splits(parcels: Parcels, rules: TreeRules, task_rows: int) -> DataFrame:
     """A row of `SPLIT` for each node that has drawn rows. Tasks add up their own parcels and shuffle only the sums."""
     schema = arrow_schema(SPLIT)
 
@@ -45,7 +45,7 @@ def best_splits(parcels: DataFrame, rules: TreeRules, task_rows: int) -> DataFra
         if found := _best_split(*reduce(_add, parts), node, depth, rules, task_rows):
             yield pa.RecordBatch.from_pylist([{"tree": tree, "node": node, **found}], schema)
 
-    tallies = parcels.mapInArrow(tally_task, "tree bigint, node bigint, depth bigint, sums binary, lows array<double>")
+    tallies = parcels.map(tally_task, "tree bigint, node bigint, depth bigint, sums binary, lows array<double>")
     return tallies.groupBy("tree", "node", "depth").applyInArrow(choose, SPLIT)
 
 

@@ -6,7 +6,7 @@ Guests have weight 0: they only travel along to be predicted. A parcel also list
 """
 
 import math
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,8 @@ _PARCEL = (
 )
 _MEMBER = [("id", "<i8"), ("target", "<f8"), ("weight", "u1")]
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def unpacked(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[dict, np.ndarray]]:
     """Each parcel's other columns, and its members as a record array."""
@@ -56,6 +58,26 @@ def at_the_roots(rows: DataFrame, edges: Sequence[np.ndarray], n_trees: int, see
     return spread(rows.select("id", "features", "target", "is_guest")).mapInArrow(pack, _PARCEL)
 
 
+@dataclass(frozen=True)
+class Parcels:
+    """The parcels that tasks `make` from the rows of `source`, or without that step the parcels that it holds."""
+
+    source: DataFrame
+    make: Step | None = None
+
+    def table(self) -> DataFrame:
+        """A row per parcel, for Spark to shuffle."""
+        return self.source.mapInArrow(self.make, _PARCEL) if self.make else self.source
+
+    def map(self, step: Step, schema: str) -> DataFrame:
+        """What `step` makes of each task's parcels, in the worker that makes them.
+
+        As a step of its own it would take a second worker, and the JVM would buffer every tree's rows between the two.
+        """
+        make = self.make or iter
+        return self.source.mapInArrow(lambda batches: step(make(batches)), schema)
+
+
 @dataclass(frozen=True)
 class BinnedRows:
     """The rows of a forest with large roots, stored once for all its trees as `blocks` of members."""
@@ -82,15 +104,15 @@ class BinnedRows:
         needed = spread(rows.select("id", "features", "target", "is_guest"))
         return cls(checkpoint(needed.mapInArrow(pack, "size bigint, members binary")), n_trees, seed)
 
-    def large_below(self, splits: Sequence[dict], trees: Collection[int]) -> DataFrame:
+    def large_below(self, splits: Sequence[dict], trees: Collection[int]) -> Parcels:
         """The parcels of these trees' large nodes that have no row in `splits` yet."""
         return self._parcels(splits, trees, [LARGE])
 
     def ends_below(self, splits: Sequence[dict]) -> DataFrame:
         """The parcels of the small and the final nodes that `splits` lead to."""
-        return self._parcels(splits, range(self.n_trees), [SMALL, FINAL])
+        return self._parcels(splits, range(self.n_trees), [SMALL, FINAL]).table()
 
-    def _parcels(self, splits: Sequence[dict], trees: Collection[int], states: Sequence[str]) -> DataFrame:
+    def _parcels(self, splits: Sequence[dict], trees: Collection[int], states: Sequence[str]) -> Parcels:
         """Tasks draw their blocks' rows again and send them down from the roots, which is cheaper than storing them."""
         shared = self.blocks.sparkSession.sparkContext.broadcast({split["node"]: split for split in splits})
         schema, tree_nos, seed = arrow_schema(_PARCEL), sorted(trees), self.seed
@@ -101,7 +123,7 @@ class BinnedRows:
                 for parcels in _sent_down(block, np.array(tree_nos), seed, shared.value, states):
                     yield _as_batch(parcels, schema)
 
-        return self.blocks.mapInArrow(route, _PARCEL)
+        return Parcels(self.blocks, route)
 
 
 def one_level_down(parcels: DataFrame, splits: DataFrame) -> DataFrame:

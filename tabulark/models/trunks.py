@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.models.parcels import LARGE, SMALL, BinnedRows, one_level_down, unpacked
+from tabulark.models.parcels import LARGE, SMALL, BinnedRows, Parcels, one_level_down, unpacked
 from tabulark.models.trees import Roots, TreeGrower, TreeRules, Trees
 from tabulark.runtime import checkpoint, parallelism
 from tabulark.sources.tables import Output
@@ -47,7 +47,7 @@ def few_splits(splits: DataFrame, n_held: int = 0) -> list[dict] | None:
 
 
 def through_the_trunks(
-    rows: BinnedRows, find_splits: Callable[[DataFrame], DataFrame]
+    rows: BinnedRows, find_splits: Callable[[Parcels], DataFrame]
 ) -> tuple[list[DataFrame], DataFrame]:
     """Send rows down from large roots until no node is large. Gives each level's splits, and the last parcels."""
     all_splits, shared, growing = [], [], range(rows.n_trees)
@@ -55,7 +55,7 @@ def through_the_trunks(
         large = rows.large_below(shared, growing)
         all_splits.append(checkpoint(find_splits(large)))
         if (level := few_splits(all_splits[-1], len(shared))) is None:
-            lower_splits, ends = _down_by_joins(large, all_splits[-1], find_splits)
+            lower_splits, ends = _down_by_joins(large.table(), all_splits[-1], find_splits)
             return all_splits + lower_splits, reduce(DataFrame.union, ends, rows.ends_below(shared))
         shared += level
         growing = {split["tree"] for split in level if LARGE in (split["child_states"] or ())}
@@ -63,7 +63,7 @@ def through_the_trunks(
 
 
 def _down_by_joins(
-    large: DataFrame, splits: DataFrame, find_splits: Callable[[DataFrame], DataFrame]
+    large: DataFrame, splits: DataFrame, find_splits: Callable[[Parcels], DataFrame]
 ) -> tuple[list[DataFrame], list[DataFrame]]:
     """From large parcels and their splits: the splits of all further levels, and the last parcels of each."""
     output, lower_splits, ends = Output(large.sparkSession, None, "trunks"), [], []
@@ -73,7 +73,7 @@ def _down_by_joins(
         if (large := level.where(F.col("state") == LARGE)).isEmpty():
             return lower_splits, ends
         # A written table has a true size. With a checkpoint, the digits of Spark's estimate would double every level.
-        splits = output.write(f"level_{len(ends)}", find_splits(large))
+        splits = output.write(f"level_{len(ends)}", find_splits(Parcels(large)))
         lower_splits.append(splits)
 
 

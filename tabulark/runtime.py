@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,9 @@ MAX_AUTOMATIC_BROADCAST_BYTES = 256 << 10
 
 _VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 _OFFSET_BYTES = 4
+# Per session, the number of open `measured_broadcasts` blocks and the settings from before the first.
+_measuring: dict[SparkSession, tuple[int, dict[str, str | None]]] = {}
+_measuring_lock = threading.Lock()
 
 T = TypeVar("T")
 
@@ -123,20 +127,28 @@ def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Inside the block, the session broadcasts a side without a hint only after measuring it as tiny.
 
     For jobs that run many joins at once. Spark's own limit is an estimate per join, but the driver holds their sum.
+    Blocks of jobs that run side by side may overlap; the last one to end restores the settings.
     """
     estimated, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
-    before = {name: spark.conf.get(name, None) for name in (estimated, measured)}
-    is_off = (before[measured] or before[estimated] or "").startswith("-")
-    spark.conf.set(estimated, -1)
-    spark.conf.set(measured, -1 if is_off else MAX_AUTOMATIC_BROADCAST_BYTES)
+    with _measuring_lock:
+        current = {name: spark.conf.get(name, None) for name in (estimated, measured)}
+        n_open, before = _measuring.get(spark, (0, current))
+        is_off = (current[measured] or current[estimated] or "").startswith("-")
+        spark.conf.set(estimated, -1)
+        spark.conf.set(measured, -1 if is_off else MAX_AUTOMATIC_BROADCAST_BYTES)
+        _measuring[spark] = n_open + 1, before
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
+        with _measuring_lock:
+            if n_open := _measuring.pop(spark)[0] - 1:
+                _measuring[spark] = n_open, before
             else:
-                spark.conf.set(name, value)
+                for name, value in before.items():
+                    if value is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, value)
 
 
 def parallelism(df: DataFrame) -> int:

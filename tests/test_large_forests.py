@@ -38,6 +38,11 @@ def stored_parcels(checkpointed: list) -> list:
     return [df for df in checkpointed if {"tree", "members"} <= set(df.columns)]
 
 
+def columns_by_step(plan) -> list[set[str]]:
+    children = (plan.children().apply(i) for i in range(plan.children().size()))
+    return [set(plan.schema().fieldNames()), *(own for child in children for own in columns_by_step(child))]
+
+
 def predicted(examples, candidates: list[ForestSettings], task_rows: int) -> np.ndarray:
     tested = held_out_predictions(examples, F.expr(IS_TEST), candidates, task_rows=task_rows)
     return np.stack(frame(tested, "id").predictions)
@@ -100,6 +105,18 @@ def test_the_tract_forest_stores_its_rows_once(spark, tracts_dir, checkpointed,
     assert not stored_parcels(checkpointed)
 
 
+def test_the_tract_forest_splits_large_nodes_without_a_table_of_their_rows(
+    spark, tracts_dir, checkpointed, monkeypatch
+):
+    monkeypatch.setattr(forests, "TRACT_FOREST", FEW_TREES)
+    in_parts = frame(forests.tract_forest(spark, tracts_dir, task_rows=70), "tract_id")
+    levels = [df._jdf.queryExecution().optimizedPlan() for df in checkpointed if "child_states" in df.columns]
+    steps = [columns for level in levels for columns in columns_by_step(level)]
+    assert len(levels) > 1 and not any({"tree", "members"} <= columns for columns in steps)
+    whole = frame(forests.tract_forest(spark, tracts_dir), "tract_id")
+    np.testing.assert_allclose(in_parts, whole)
+
+
 def test_saved_area_models_do_not_broadcast_feature_vectors(spark, tracts_dir, checkpointed, out, monkeypatch):
     monkeypatch.setattr(scoring, "TRACT_FOREST", FEW_TREES)
     assert scoring.tract_model_scoring(spark, tracts_dir, out, SMALL_TASK).dropna().count() == N_ROWS

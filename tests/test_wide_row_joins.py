@@ -70,3 +70,14 @@ def test_the_callers_broadcast_limits_come_back_after_an_error(spark, settings):
     with pytest.raises(ValueError), measured_broadcasts(spark):
         raise ValueError
     assert spark.conf.getAll == before
+
+
+def test_overlapping_jobs_keep_the_broadcast_limits_until_the_last_one_ends(spark):
+    session = spark.newSession()
+    names = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    session.conf.set(names[0], "3m")
+    (first := measured_broadcasts(session)).__enter__()
+    with measured_broadcasts(session):
+        first.__exit__(None, None, None)
+        assert session.conf.get(names[0]) == "-1"
+    assert [session.conf.get(name, None) for name in names] == ["3m", None]
